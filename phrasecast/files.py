@@ -1,7 +1,6 @@
 """File operations on whichever file system a path belongs to: HDFS, an object store or a disk."""
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,13 +23,15 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"output already exists: {path}")
 
 
-def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names directly inside a folder, listed as they are asked for; none if it is missing."""
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it is missing."""
     file_system, location = hadoop_path(spark, folder)
-    if file_system.exists(location):
-        children = file_system.listStatusIterator(location)
-        while children.hasNext():
-            yield children.next().getPath().getName()
+    if not file_system.exists(location):
+        return []
+    # Joined inside the JVM, because fetching thousands of entries one by one takes seconds.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [path.rpartition("/")[2] for path in listing.split("\n") if path]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

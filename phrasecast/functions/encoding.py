@@ -40,15 +40,12 @@ def from_base64(encoded: Column) -> Column:
     return F.when(well_formed, F.try_validate_utf8(decoded))
 
 
-def collect_reply(label: Column, probability: Column, shown_as: Column) -> Column:
-    """Aggregate: the JSON list that an autocomplete client receives, likeliest word first.
+def reply_entry(label: Column, probability: Column, shown_as: Column) -> Column:
+    """One word of a reply. ``probability`` decides its place and ``shown_as`` is what is sent."""
+    order = (0.0 - probability).alias("order")
+    return F.struct(order, label.alias("label"), shown_as.alias("probability"))
 
-    ``probability`` orders the list and ``shown_as`` is its text in the reply. Rows with a null
-    label or probability are left out, so a group may give ``[]``.
-    """
-    entry = F.struct(
-        (0.0 - probability).alias("order"), label.alias("label"), shown_as.alias("probability")
-    )
-    usable = label.isNotNull() & probability.isNotNull()
-    ordered = F.sort_array(F.collect_list(F.when(usable, entry)))
-    return F.to_json(F.transform(ordered, lambda item: item.dropFields("order")))
+
+def reply_json(entries: Column) -> Column:
+    """The JSON list that an autocomplete client receives, likeliest word first."""
+    return F.to_json(F.transform(F.sort_array(entries), lambda entry: entry.dropFields("order")))

@@ -17,12 +17,19 @@ def last_words(phrase: Column | str, count: int = 1) -> Column:
 
 def drop_last_word(phrase: Column | str) -> Column:
     """The text before the last space; empty for a single word."""
-    return F.left(phrase, F.length(phrase) - F.length(last_words(phrase)) - 1)
+    kept = F.octet_length(phrase) - F.octet_length(last_words(phrase)) - 1
+    return F.substr(_bytes(phrase), F.lit(1), kept).cast("string")
 
 
 def drop_first_word(phrase: Column | str) -> Column:
     """The text after the first space; empty for a single word."""
-    return F.substr(phrase, F.length(F.substring_index(phrase, " ", 1)) + 2)
+    start = F.octet_length(F.substring_index(phrase, " ", 1)) + 2
+    return F.substr(_bytes(phrase), start).cast("string")
+
+
+def _bytes(phrase: Column | str) -> Column:
+    """Cutting bytes at a space is safe in UTF-8, and spares counting the characters."""
+    return (F.col(phrase) if isinstance(phrase, str) else phrase).cast("binary")
 
 
 def heads(phrase: Column | str, max_words: int) -> Column:

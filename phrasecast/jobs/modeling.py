@@ -153,22 +153,21 @@ def export_katz_model(lines: DataFrame, output: str) -> None:
 
 
 def export_pruned_model(
-    lines: DataFrame, test_lines: DataFrame, output: str, budget: int | float = 0.1
+    lines: DataFrame, test_lines: DataFrame, output: str, max_phrases: int | None = None
 ) -> PruningReport:
     """Write an entropy-pruned Katz model as ARPA text, and measure what the pruning costs.
 
-    ``budget`` is the number of multi-word phrases to keep or, as a float, their share.
+    ``max_phrases`` is the budget of multi-word phrases; by default, a tenth of them are kept.
     """
     files.require_absent(lines.sparkSession, output)
     estimates = backoff.katz_estimates(lines)
     full_size = estimates.where(F.col("n") > 1).count()
-    size = int(full_size * budget) if isinstance(budget, float) else budget
-    full = materialize(backoff.backoff_model(estimates))
+    size = full_size // 10 if max_phrases is None else min(max_phrases, full_size)
     pruned = materialize(backoff.backoff_model(backoff.prune_by_entropy(estimates, size)))
     write_arpa(pruned, output)
     return PruningReport(
-        full_size,
-        min(size, full_size),
-        backoff.perplexity(full, test_lines),
-        backoff.perplexity(pruned, test_lines),
+        full_phrases=full_size,
+        pruned_phrases=size,
+        full_perplexity=backoff.perplexity(backoff.backoff_model(estimates), test_lines),
+        pruned_perplexity=backoff.perplexity(pruned, test_lines),
     )

@@ -33,6 +33,12 @@ def look_up_term(spark: SparkSession, model: str, term: str) -> DataFrame:
     return suggest.suggest(read_model(spark, model), term)
 
 
+def reply_to_term(spark: SparkSession, model: str, term: str) -> str:
+    """The JSON reply to one term from a stored model."""
+    reply = suggest.suggestions_json(suggest.cells_of_term(read_model(spark, model), term)).first()
+    return reply.reply if reply else suggest.EMPTY_REPLY
+
+
 def answer_requests(spark: SparkSession, model: str, requests: str, output: str) -> None:
     """Store one JSON reply for every row of a table of requests."""
     asked = read_table(spark, requests, schema=schemas.TERM_REQUESTS)

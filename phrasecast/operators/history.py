@@ -60,9 +60,9 @@ def _timeline(cells: DataFrame, requests: DataFrame) -> DataFrame:
         .unionByName(loads.withColumn("kind", F.lit(_LOAD)), allowMissingColumns=True)
     )
     is_load = F.col("kind") == _LOAD
-    counted = with_running(
-        reusable(events), ["prefix"], [F.desc("at"), "kind"], later=sum_before(is_load.cast("int"))
-    )
+    newest_first = [F.desc("at"), "kind", "request_id", "word"]
+    loads_later = sum_before(is_load.cast("int"))
+    counted = with_running(reusable(events), ["prefix"], newest_first, later=loads_later)
     return counted.where(~is_load).withColumn("epoch", F.col("later") + 1).drop("later", "at")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.defaults import THRESHOLD, WORDS_PER_PREFIX
@@ -21,25 +21,21 @@ def sweep_settings(
     A word's rank does not depend on the threshold, so one ranking serves the whole grid.
     """
     pairs = continuations(counts, threshold=0)
-
-    def setting(threshold: int, top_n: int) -> Column:
-        frequent = F.col("cnt") > threshold
-        kept = frequent & (F.col("rank") <= top_n)
-        return F.struct(
-            F.lit(threshold).cast("long").alias("threshold"),
-            F.lit(top_n).cast("long").alias("top_n"),
-            sum_if(frequent & (F.col("rank") == 1), "cells").alias("prefixes"),
-            sum_if(kept, "cells").alias("cells"),
-            sum_if(kept, F.col("cells") * F.col("cnt")).alias("covered"),
-        )
-
-    grid = F.array(*[setting(threshold, top_n) for threshold in thresholds for top_n in top_ns])
+    tally = top_per_prefix(pairs, max(top_ns)).groupBy("rank", "cnt").agg(F.count("*").alias("size"))
+    # A row of zeros makes every setting appear, even when there are no phrases.
+    zeros = counts.sparkSession.range(1).select(*[F.lit(0).alias(name) for name in tally.columns])
+    frequent = F.col("cnt") > F.col("threshold")
+    kept = frequent & (F.col("rank") <= F.col("top_n"))
     return (
-        top_per_prefix(pairs, max(top_ns))
-        .groupBy("rank", "cnt")
-        .agg(F.count("*").alias("cells"))
-        .agg(grid.alias("grid"))
-        .select(F.inline("grid"))
+        tally.union(zeros)
+        .withColumn("threshold", F.explode(F.lit(list(thresholds)).cast("array<long>")))
+        .withColumn("top_n", F.explode(F.lit(list(top_ns)).cast("array<long>")))
+        .groupBy("threshold", "top_n")
+        .agg(
+            sum_if(frequent & (F.col("rank") == 1), "size").alias("prefixes"),
+            sum_if(kept, "size").alias("cells"),
+            sum_if(kept, F.col("size") * F.col("cnt")).alias("covered"),
+        )
         .withColumn("coverage", F.col("covered") / pairs.select(F.sum("cnt")).scalar())
         .drop("covered")
     )

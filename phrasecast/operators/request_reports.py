@@ -72,13 +72,12 @@ def top_missed_terms(
     top = materialize(top_overall(missed, [F.desc("visitors"), F.desc("requests"), "typed"], k))
 
     # As literals, the k terms filter the phrases before they are counted or read.
-    terms = [row.typed for row in top.select("typed").collect()]
+    terms = [F.lit(row.typed) for row in top.select("typed").collect()]
     phrase, prefix = F.col("phrase"), drop_last_word("phrase")
     is_term_itself = F.col("typed") == phrase
     evidence = (
         counts.where(phrase.isin(terms) | prefix.isin(terms))
         .withColumn("typed", F.explode(F.array(phrase, prefix)))
-        .where(F.col("typed").isin(terms))
         .groupBy("typed")
         .agg(
             sum_if(is_term_itself, "cnt").alias("corpus_cnt"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.functions.phrases import last_words
-from phrasecast.operators.cells import CELL, rank_suggestions, stored_prefixes
+from phrasecast.operators.cells import CELL, stored_prefixes
 from phrasecast.operators.request_reports import accepted_words
 from phrasecast.scaling.groups import with_rank
 from phrasecast.scaling.joins import lookup
@@ -24,12 +24,12 @@ class RankingQuality(NamedTuple):
 def rerank(
     model: DataFrame, requests: DataFrame, prior_strength: float = 3.0, sharing: float = 0.3
 ) -> DataFrame:
-    """Give every cell a learned ``score`` and a new ``rank``.
+    """Give every cell a learned ``score``, with the ``rank`` and ``probability`` that follow.
 
-    The score is a Dirichlet posterior count: the stored probability is worth ``prior_strength``
-    observations, every time a visitor chose the word after this prefix adds one, and every choice
-    after another term with the same last word adds ``sharing``. Without any observation a prefix
-    keeps its stored order.
+    The score is a Dirichlet posterior count: the stored probability, kept as ``prior``, is worth
+    ``prior_strength`` observations, every time a visitor chose the word after this prefix adds one,
+    and every choice after another term with the same last word adds ``sharing``. Without any
+    observation a prefix keeps its stored order.
     """
     accepted = reusable(accepted_words(requests))
     after_last_word = accepted.groupBy(last_words("prefix").alias("last_word"), "word").agg(
@@ -41,18 +41,20 @@ def rerank(
     scored = (
         lookup(cells, after_last_word, ["last_word", "word"])
         .join(accepted, CELL, "left")
-        .select(*CELL, "probability", score.alias("score"))
+        .select(*CELL, F.col("probability").alias("prior"), score.alias("score"))
     )
-    return with_rank(reusable(scored), ["prefix"], [F.desc("score"), F.desc("probability"), "word"])
+    totalled = with_totals(reusable(scored), ["prefix"], total=F.sum("score"))
+    ranked = with_rank(reusable(totalled), ["prefix"], [F.desc("score"), F.desc("prior"), "word"])
+    return ranked.withColumn("probability", F.col("score") / F.col("total")).drop("total")
 
 
 def ranking_quality(reranked: DataFrame, requests: DataFrame) -> RankingQuality:
     """Test the output of ``rerank`` and the stored order on labelled requests for its prefixes."""
-    ranks = rank_suggestions(reranked.withColumnRenamed("rank", "learned_rank"))
+    ranks = with_rank(reranked, ["prefix"], [F.desc("prior"), "word"], name="live_rank")
     examples = lookup(accepted_words(requests), stored_prefixes(reranked), ["prefix"], "left_semi")
     weight = F.col("accepted")
     means = [
-        F.sum(F.zeroifnull(weight / F.col(rank))) / F.sum(weight) for rank in ("learned_rank", "rank")
+        F.sum(F.zeroifnull(weight / F.col(rank))) / F.sum(weight) for rank in ("rank", "live_rank")
     ]
     totals = examples.join(ranks, CELL, "left").agg(F.zeroifnull(F.sum(weight)), *means)
     return RankingQuality(*totals.first())

@@ -9,6 +9,7 @@ from phrasecast.operators.ngrams import count_word_pairs
 from phrasecast.scaling.groups import top_per_group, with_rank
 from phrasecast.scaling.joins import lookup
 from phrasecast.scaling.scratch import materialize
+from phrasecast.scaling.sizes import before_fan_out
 
 _SIGNATURES = 16
 _LEADERS_PER_BUCKET = 3
@@ -83,7 +84,8 @@ def _unordered(candidates: DataFrame) -> DataFrame:
 
 def _compare(candidates: DataFrame, shares: DataFrame) -> DataFrame:
     """Each pair's exact ``similarity``, if positive, from the rarer word's shorter list."""
-    own = lookup(shares.withColumnRenamed("id", "rarer"), candidates, ["rarer"], "inner")
+    own = shares.withColumnRenamed("id", "rarer")
+    own = lookup(own, before_fan_out(candidates), ["rarer"], "inner")
     theirs = shares.toDF("commoner", "next_word", "their_share")
     return (
         lookup(own, theirs, ["commoner", "next_word"], "inner")

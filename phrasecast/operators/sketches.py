@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from phrasecast.defaults import MAX_WORDS
 from phrasecast.functions.phrases import phrase_length
 from phrasecast.operators.ngrams import expand_ngrams
-from phrasecast.scaling.sizes import never_broadcast
 
 
 def distinct_phrase_growth(lines: DataFrame, period: str, precision: int = 14) -> DataFrame:
@@ -103,7 +102,7 @@ def estimate_frequencies(sketch: DataFrame, texts: DataFrame, column: str) -> Da
     """An ``estimate`` of each distinct text's count from the sketch alone; it is never too low."""
     return (
         texts.select(column, _counters(column))
-        .join(never_broadcast(sketch), "counter", "left")
+        .join(sketch, "counter", "left")
         .groupBy(column)
         .agg(F.min(F.zeroifnull("cnt")).alias("estimate"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.defaults import MAX_CONTEXT_WORDS, WORDS_PER_PREFIX
-from phrasecast.functions.encoding import collect_reply, probability_text
+from phrasecast.functions.encoding import probability_text, reply_entry, reply_json
 from phrasecast.functions.phrases import tails
 from phrasecast.functions.text import normalize_letters, normalize_term
 from phrasecast.operators.cells import best_words, rank_suggestions
@@ -15,14 +15,16 @@ ERROR_REPLY = "error"
 EMPTY_REPLY = "[]"
 
 
-def suggest(model: DataFrame, term: str) -> DataFrame:
-    """The ranked next words of one term, as ``label``, ``probability`` and ``rank``.
-
-    Lookup is exact, so an unknown term gives no rows. The filter reaches the model's files.
-    """
+def cells_of_term(model: DataFrame, term: str) -> DataFrame:
+    """The model's rows for one term. Lookup is exact, and the filter reaches the model's files."""
     if term is None:
         raise ValueError("a term is required")
-    words = rank_suggestions(model.where(F.col("prefix") == normalize_term(F.lit(term))))
+    return model.where(F.col("prefix") == normalize_term(F.lit(term)))
+
+
+def suggest(model: DataFrame, term: str) -> DataFrame:
+    """The next words of one term as ``label``, ``probability`` and ``rank``; none if unknown."""
+    words = rank_suggestions(cells_of_term(model, term))
     return words.select(F.col("word").alias("label"), "probability", "rank")
 
 
@@ -43,8 +45,8 @@ def suggest_batch(model: DataFrame, requests: DataFrame) -> DataFrame:
 def suggestions_json(model: DataFrame) -> DataFrame:
     """The JSON ``reply`` of every ``prefix``, ready to be served."""
     probability = F.col("probability")
-    reply = collect_reply(F.col("word"), probability, probability_text(probability))
-    return model.groupBy("prefix").agg(reply.alias("reply"))
+    entry = reply_entry(F.col("word"), probability, probability_text(probability))
+    return model.groupBy("prefix").agg(reply_json(F.collect_list(entry)).alias("reply"))
 
 
 def reply_to_requests(model: DataFrame, requests: DataFrame) -> DataFrame:

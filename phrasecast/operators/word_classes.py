@@ -4,11 +4,12 @@ It follows Uszkoreit and Brants (2008): in each pass, part of the vocabulary mov
 to the class that would raise the mutual information most if all others stayed.
 """
 
-import json
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.defaults import require_int
@@ -85,60 +86,54 @@ def _links(pairs: DataFrame) -> DataFrame:
 
 
 def _contacts(links: DataFrame, classes: DataFrame, n_classes: int) -> tuple[DataFrame, np.ndarray]:
-    """How often each word meets each class on either side, and the class-by-class totals."""
+    """Each word's short list of the classes it ``meets``, and the class-by-class totals."""
     contacts = materialize(
         lookup(links, classes.toDF("other", "other_class"), ["other"], "inner")
         .groupBy("id", "side", "other_class")
         .agg(F.sum("cnt").alias("cnt"))
-        .join(classes, "id")
+        .groupBy("id")
+        .agg(
+            # Sorted, so that sums over the list come out the same in every run.
+            F.sort_array(F.collect_list(F.struct("side", "other_class", "cnt"))).alias("meets"),
+            sum_if(F.col("side") == _AS_FIRST, "cnt").alias("as_first"),
+            sum_if(F.col("side") == _AS_SECOND, "cnt").alias("as_second"),
+        )
+        .join(classes, "id", "left")
     )
+    as_first = contacts.select("class_id", F.inline("meets")).where(F.col("side") == _AS_FIRST)
     pair_counts = np.zeros((n_classes, n_classes))
-    as_first = contacts.where(F.col("side") == _AS_FIRST)
     for first, second, cnt in as_first.groupBy("class_id", "other_class").sum("cnt").collect():
         pair_counts[first, second] = cnt
     return contacts, pair_counts
 
 
 def _exchange(contacts: DataFrame, pair_counts: np.ndarray, pass_number: int) -> DataFrame:
-    """The ``class_id`` of every ``id`` after one pass."""
-    targets = range(len(pair_counts))
-    met_by_class = _constant(np.stack([pair_counts.T, pair_counts]))
-    scored = (
-        contacts.withColumn("met", met_by_class[F.col("side")][F.col("other_class")])
-        .groupBy("id", "class_id")
-        .agg(
-            F.array(*[F.sum(_growth("met", "cnt", target)) for target in targets]).alias("fit"),
-            sum_if(F.col("side") == _AS_FIRST, "cnt").alias("as_first"),
-            sum_if(F.col("side") == _AS_SECOND, "cnt").alias("as_second"),
-        )
-        .withColumn("firsts", _constant(pair_counts.sum(axis=1)))
-        .withColumn("seconds", _constant(pair_counts.sum(axis=0)))
-    )
-    gains = [
-        F.col("fit")[target]
-        - _growth("firsts", "as_first", target)
-        - _growth("seconds", "as_second", target)
-        for target in targets
-    ]
-    best = F.array_position("gains", F.array_max("gains")) - 1
-    moves = uniform_hash("id", F.lit(pass_number)) < _MOVING_SHARE
-    return scored.withColumn("gains", F.array(*gains)).select(
-        "id", F.when(moves, best).otherwise(F.col("class_id")).alias("class_id")
-    )
+    """The ``class_id`` of every ``id`` after one pass.
 
-
-def _growth(totals: str, own: str, target: int) -> Column:
-    """How much x log x of the target class's total grows when the word's own count joins it.
-
-    It is given in whole thousandths, whose sums do not depend on the order of addition.
+    Trying every class for every contact is dense arithmetic, which numpy does inside the tasks.
     """
-    others = f"({totals}[{target}] - if(class_id = {target}, {own}, 0))"
-    with_word = f"({others} + {own})"
-    growth = f"{with_word} * ln(greatest({with_word}, 1)) - {others} * ln(greatest({others}, 1))"
-    return F.expr(f"floor(1000 * ({growth}))")
+    met = np.stack([pair_counts.T, pair_counts])
+    firsts, seconds = pair_counts.sum(axis=1), pair_counts.sum(axis=0)
+    one_hot = np.eye(len(pair_counts))
+
+    def growth(totals: np.ndarray, own: pa.Array, current: np.ndarray) -> np.ndarray:
+        """Per target class, how much x log x of its total would owe to the word's own count."""
+        own = own.to_numpy()[:, None]
+        without = totals - own * one_hot[current]
+        joined = without + own
+        return joined * np.log(joined.clip(min=1)) - without * np.log(without.clip(min=1))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in batches:
+            current = words["class_id"].to_numpy()
+            owner = words["meets"].value_parent_indices().to_numpy()
+            side, other_class, cnt = words["meets"].flatten().flatten()
+            gains = -growth(firsts, words["as_first"], current)
+            gains -= growth(seconds, words["as_second"], current)
+            totals = met[side.to_numpy(), other_class.to_numpy()]
+            np.add.at(gains, owner, growth(totals, cnt, current[owner]))
+            chosen = np.where(words["moves"], gains.argmax(axis=1), current)
+            yield pa.record_batch([words["id"], chosen], names=["id", "class_id"])
 
-
-def _constant(values: np.ndarray) -> Column:
-    """A nested array of doubles that Spark folds into a single literal."""
-    nested = "array<" * values.ndim + "double" + ">" * values.ndim
-    return F.from_json(F.lit(json.dumps(values.tolist())), nested)
+    moves = uniform_hash("id", F.lit(pass_number)) < _MOVING_SHARE
+    return contacts.withColumn("moves", moves).mapInArrow(choose, "id BIGINT, class_id BIGINT")

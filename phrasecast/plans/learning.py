@@ -35,4 +35,4 @@ def suggestion_reranker(
     model, requests = dataset.path(data_dir, "model_cells"), dataset.path(data_dir, "term_requests")
     output = dataset.new_output(spark, "model")
     log.info("%s", rerank_model(spark, model, requests, output, test_from))
-    return read_model(spark, output).drop("probability")
+    return read_model(spark, output).select("prefix", "word", "score", "rank")

@@ -11,7 +11,7 @@ from phrasecast.sources import schemas
 from phrasecast.sources.models import write_model
 from phrasecast.streaming import answers, corpus, models, monitoring
 from phrasecast.streaming.batches import read_inbox
-from phrasecast.streaming.replay import DELIVERIES, arrival_periods, deliver, replay
+from phrasecast.streaming.replay import DELIVERIES, arrival_periods, catch_up, deliver, replay
 
 _ON_TIME = "logged_at <= requested_at + INTERVAL 1 HOUR"
 
@@ -46,7 +46,7 @@ def suggest_stream_reloading(spark: SparkSession, data_dir: str) -> DataFrame:
         for begin, end in arrival_periods(requests, arrival, DELIVERIES):
             write_model(live_model(cells.where(F.unix_micros("written_at") < end)), model)
             deliver(requests.where(arrival.between(begin, end - 1)), inbox)
-            query.processAllAvailable()
+            catch_up(query)
     finally:
         query.stop()
     return answers.answers(spark, output).read()

@@ -31,6 +31,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def before_fan_out(rows: DataFrame) -> DataFrame:
+    """Keep a small intermediate result on all cores, because the next step multiplies its rows.
+
+    Adaptive execution would otherwise merge it into a single task by its present size.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if is_small(rows) else rows
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that is derived from expanded text.
 

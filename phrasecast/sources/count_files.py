@@ -14,8 +14,9 @@ from phrasecast.sources.text import read_lines
 
 # How a column named line is taken apart. These are SQL text so that catalog views can share them.
 PHRASE_FIELD = r"substring_index(line, '\t', 1)"
-COUNT_FIELD = r"split_part(line, '\t', 2)"
-COUNT_VALUE = rf"if({COUNT_FIELD} RLIKE r'\A[0-9]{{1,12}}\z', try_cast({COUNT_FIELD} AS BIGINT), NULL)"
+COUNT_FIELD = r"substring_index(substring_index(line || '\t', '\t', 2), '\t', -1)"
+COUNT_DIGITS = r"\A[0-9]{1,12}\z"
+COUNT_VALUE = f"if({COUNT_FIELD} RLIKE r'{COUNT_DIGITS}', try_cast({COUNT_FIELD} AS BIGINT), NULL)"
 
 
 class MalformedCountLine(ValueError):

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasecast.functions.encoding import (
-    collect_reply,
     from_base64,
     parse_decimal,
     probability_text,
+    reply_entry,
+    reply_json,
     to_base64,
 )
 from phrasecast.sources.text import read_lines
@@ -26,55 +27,55 @@ _END_MARK = "end of body"
 def decode_cells(dumps: DataFrame, family: str = FAMILY) -> DataFrame:
     """One row per cell of each ``body``, and one for a body without cells.
 
-    In place of ``body`` come ``prefix``, ``word``, ``value`` (the probability as written) and
-    ``probability``, each null where it cannot be decoded, with ``cell_no`` and the ``reason`` why
-    the row is unusable, null if it is fine.
+    In place of ``body`` come ``cell_no``, then ``prefix``, ``word`` and ``probability``, each null
+    where it cannot be decoded, and the ``reason`` why the row is unusable, null if it is fine.
     """
-    carried = [name for name in dumps.columns if name != "body"]
-    # The parser stops after the first value. Only a mark behind the body shows nothing trails it.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    parsed = dumps.select(*carried, F.isnull("body").alias("no_body"), wrapped.alias("json"))
-
-    complete = _json_string(F.col("json"), "$[1]").eqNullSafe(_END_MARK)
-    listed = F.try_variant_get("json", "$[0].Row[0].Cell", "array<variant>")
-    single = F.try_variant_get("json", "$[0].Row[0].Cell", "variant")
-    rows = parsed.select(
-        *carried,
-        F.when(F.col("no_body"), "no_body").when(~complete, "not_json").alias("fault"),
-        from_base64(_json_string(F.col("json"), "$[0].Row[0].key")).alias("prefix"),
-        F.when(complete, F.coalesce(listed, F.when(single.isNotNull(), F.array(single)))).alias(
-            "cells"
-        ),
+    cells = _decode_bodies(dumps, family).select(
+        "*", F.posexplode_outer("cells").alias("index", "cell")
     )
-
-    column = from_base64(_json_string(F.col("cell"), "$.column"))
-    cells = (
-        rows.select("*", F.posexplode_outer("cells").alias("index", "cell"))
-        .withColumn("word", F.replace(column, F.lit(f"{family}:")))
-        .withColumn("value", from_base64(_json_string(F.col("cell"), "$['$']")))
-        .withColumn("probability", parse_decimal(F.col("value")))
-    )
-    fault = (
+    cell_fault = (
         F.when(F.isnull("prefix"), "bad_key")
         .when(F.isnull("index"), "no_cells")
-        .when(F.isnull("word"), "bad_column")
-        .when(F.isnull("value"), "bad_value")
+        .when(F.isnull("cell.word"), "bad_column")
+        .when(F.isnull("cell.value"), "bad_value")
         .when(F.isnull("probability"), "not_a_number")
     )
-    return cells.select(
-        *carried,
+    return cells.withColumn("probability", parse_decimal(F.col("cell.value"))).select(
+        *dumps.drop("body").columns,
         (F.col("index") + 1).alias("cell_no"),
         "prefix",
-        "word",
-        "value",
+        "cell.word",
         "probability",
-        F.coalesce("fault", fault).alias("reason"),
+        F.coalesce("body_fault", cell_fault).alias("reason"),
+    )
+
+
+def _decode_bodies(dumps: DataFrame, family: str) -> DataFrame:
+    """Add each body's ``body_fault``, its ``prefix``, and its ``cells`` as ``word`` and ``value``."""
+
+    def decode(cell: Column) -> Column:
+        word = F.replace(from_base64(_json_string(cell, "$.column")), F.lit(f"{family}:"))
+        value = from_base64(_json_string(cell, "$['$']"))
+        return F.struct(word.alias("word"), value.alias("value"))
+
+    # The parser stops after the first value. Only a mark behind the body shows nothing trails it.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
+    complete = _json_string(F.col("json"), "$[1]").eqNullSafe(_END_MARK)
+    listed = F.try_variant_get("json", "$[0].Row[0].Cell", "array<variant>")
+    single = F.array_compact(F.array(F.try_variant_get("json", "$[0].Row[0].Cell", "variant")))
+    cells = F.transform(F.coalesce(listed, single), decode)
+    return dumps.withColumn("json", wrapped).withColumns(
+        {
+            "body_fault": F.when(F.isnull("body"), "no_body").when(~complete, "not_json"),
+            "prefix": from_base64(_json_string(F.col("json"), "$[0].Row[0].key")),
+            "cells": F.when(complete, cells).otherwise(F.array()),
+        }
     )
 
 
 def decode_model_rows(dumps: DataFrame, family: str = FAMILY) -> DataFrame:
     """Every usable cell as ``prefix``, ``word`` and ``probability``, beside its dump's columns."""
-    return decode_cells(dumps, family).where(F.isnull("reason")).drop("value", "reason")
+    return decode_cells(dumps, family).where(F.isnull("reason")).drop("reason")
 
 
 def newest_cells(cells: DataFrame) -> DataFrame:
@@ -94,10 +95,15 @@ def unusable_cells(cells: DataFrame) -> DataFrame:
 
 
 def dump_replies(dumps: DataFrame, family: str = FAMILY) -> DataFrame:
-    """The autocomplete ``reply`` for each store response, with probabilities as they were written."""
-    reply = collect_reply(F.col("word"), F.col("probability"), F.col("value"))
-    cells = decode_cells(dumps.select("dump_id", "body"), family)
-    return cells.groupBy("dump_id").agg(reply.alias("reply"))
+    """The autocomplete ``reply`` for each store response, its probabilities as they are written."""
+
+    def entry(cell: Column) -> Column:
+        probability = parse_decimal(cell["value"])
+        usable = cell["word"].isNotNull() & probability.isNotNull()
+        return F.when(usable, reply_entry(cell["word"], probability, cell["value"]))
+
+    reply = reply_json(F.array_compact(F.transform("cells", entry)))
+    return _decode_bodies(dumps, family).select("dump_id", reply.alias("reply"))
 
 
 def encode_model_rows(model: DataFrame, family: str = FAMILY) -> DataFrame:

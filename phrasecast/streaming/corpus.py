@@ -45,10 +45,7 @@ def set_aside_lines(spark: SparkSession, output: str) -> BatchTable:
 
 
 def keep_daily_word_counts(
-    lines: DataFrame,
-    output: str,
-    every: str | None = None,
-    max_delay: timedelta = timedelta(days=1),
+    lines: DataFrame, output: str, every: str | None = None, max_delay_hours: int = 24
 ) -> StreamingQuery:
     """Count words per UTC day of writing, setting aside lines that took too long to arrive.
 
@@ -57,7 +54,7 @@ def keep_daily_word_counts(
     """
     counts = daily_word_counts(lines.sparkSession, output)
     set_aside = set_aside_lines(lines.sparkSession, output)
-    is_late = micros_between("written_at", "arrived_at") > micros(max_delay)
+    is_late = micros_between("written_at", "arrived_at") > micros(timedelta(hours=max_delay_hours))
     reason = F.when(F.isnull("written_at"), "undated").when(is_late, "late")
 
     def handle(batch: DataFrame, number: int) -> None:

@@ -28,7 +28,7 @@ def quarantined_lines(spark: SparkSession, output: str) -> BatchTable:
 
 
 def keep_model_current(
-    count_lines: DataFrame,
+    lines: DataFrame,
     output: str,
     every: str | None = None,
     threshold: int = THRESHOLD,
@@ -40,7 +40,7 @@ def keep_model_current(
     """
     require_int("threshold", threshold)
     require_int("top_n", top_n, minimum=1)
-    spark = count_lines.sparkSession
+    spark = lines.sparkSession
     sums = stored_counts(spark, f"{output}/counts")
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -51,7 +51,7 @@ def keep_model_current(
         rebuilt = language_model(counts, threshold, top_n).join(touched.distinct(), "prefix")
         refreshed_model(spark, output).append(number, rebuilt)
 
-    return for_each_batch(count_lines, output, handle, every)
+    return for_each_batch(lines, output, handle, every)
 
 
 def mirrored_cells(spark: SparkSession, output: str) -> BatchTable:

@@ -24,6 +24,13 @@ def deliver(rows: DataFrame, inbox: str) -> None:
     rows.write.mode("append").parquet(inbox)
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running query has handled everything that was delivered before this call."""
+    # The first wait can be ended by a trigger that had listed the inbox just before the delivery.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def replay(
     table: DataFrame,
     arrival: Column,

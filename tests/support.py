@@ -2,12 +2,13 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -74,7 +75,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for name in schemas.BY_TABLE:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
@@ -85,17 +86,25 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(actual, rows_of(expected))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; after an action, as it finally ran."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def write_text(folder: Path, **files: str) -> str:
+    """Make a folder of text files, with their line ends exactly as given."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in files.items():
+        (folder / f"{name}.txt").write_bytes(text.encode())
+    return str(folder)
+
+
+def write_table(path: Path, schema: str, rows: Iterable[tuple]) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), path)
+    return str(path)
+
+
+def part_files(folder: Path) -> list[list[str]]:
+    """The lines of each text file that Spark wrote to a folder, in the order of their names."""
+    return [part.read_bytes().decode().split("\n")[:-1] for part in sorted(folder.glob("part-*"))]
