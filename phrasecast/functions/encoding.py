@@ -10,17 +10,20 @@ DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 def probability_text(probability: Column) -> Column:
     """The shortest decimal that reads back equal: ``1.0``, ``0.25`` or ``1.0E-4``.
 
-    Java before version 19 prints needless digits for small powers of two, so shorter forms of
-    tiny values are tried first.
+    Java before version 19 prints needless digits for small powers of two, so for tiny values the
+    shorter decimals at and just above them are tried first.
     """
+
+    def if_faithful(value: Column, digits: int) -> Column:
+        printed = F.format_string(f"%.{digits - 1}E", value)
+        shortened = F.regexp_replace(printed, r"(?<=\d)0*E-0*", "E-")
+        return F.when(printed.try_cast("double") == probability, shortened)
+
     text = probability.cast("string")
-    shorter = [
-        F.regexp_replace(F.format_string(f"%.{digits}E", probability), r"(?<=\d)0*E-0*", "E-")
-        for digits in (14, 15)
-    ]
-    faithful = [F.when(form.try_cast("double") == probability, form) for form in shorter]
+    just_above = probability * (1 + 2.0**-52)
+    shorter = [if_faithful(probability, 15), if_faithful(probability, 16), if_faithful(just_above, 16)]
     tiny = (probability > 0) & (probability < 1e-7)
-    return F.when(tiny, F.coalesce(*faithful, text)).otherwise(text)
+    return F.when(tiny, F.coalesce(*shorter, text)).otherwise(text)
 
 
 def parse_decimal(text: Column) -> Column:

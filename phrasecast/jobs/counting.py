@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from phrasecast import files
 from phrasecast.defaults import MAX_WORDS, TOP_PHRASES
 from phrasecast.functions.text import tokenize_letters
 from phrasecast.operators.counts import merge_counts

@@ -103,8 +103,8 @@ def update_model(
 ) -> None:
     """Bring the stored model of ``old_counts`` up to date with new lines, deletions included.
 
-    Only prefixes that the new lines continue can change. The change set is published as the side
-    table ``changes``, for stores that mirror the model.
+    Only prefixes that the new lines continue can change. The changed probabilities are published
+    as the side table ``changes``, for stores that mirror the model.
     """
     added = materialize(count_ngrams(new_lines, min_n=2))
     touched = materialize(added.select(drop_last_word("phrase").alias("prefix")).distinct())
@@ -116,7 +116,8 @@ def update_model(
             language_model(counts, threshold, top_n).join(touched, "prefix", "left_semi"),
         )
     )
-    write_model(cells.apply_changes(old, changes), model, {CHANGES: changes})
+    visible = changes.where(F.col("action") != "recount").drop("new_cnt", "new_total")
+    write_model(cells.apply_changes(old, changes), model, {CHANGES: visible})
 
 
 def snapshot_model(spark: SparkSession, history: str, model: str) -> None:

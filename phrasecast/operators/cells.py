@@ -116,9 +116,10 @@ def model_drift(live: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def model_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes that turn ``old`` into ``new``.
+    """The cells that differ between two models, each with the ``action`` that it needs.
 
-    Both models need ``cnt`` and ``total``: probabilities are compared as exact fractions.
+    Probabilities are compared as exact fractions of ``cnt`` and ``total``. Besides ``insert``,
+    ``update`` and ``delete`` there is ``recount``, for new counts that give the same probability.
     """
     unequal = exact_product(F.col("old_cnt"), F.col("new_total")) != exact_product(
         F.col("new_cnt"), F.col("old_total")
@@ -127,6 +128,7 @@ def model_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         F.when(F.isnull("old_cnt"), "insert")
         .when(F.isnull("new_cnt"), "delete")
         .when(unequal, "update")
+        .when(F.col("old_cnt") != F.col("new_cnt"), "recount")
     )
     return (
         _side_by_side(old, new, "probability", "cnt", "total")

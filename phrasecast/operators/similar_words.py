@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from phrasecast.defaults import require_int
 from phrasecast.functions.numbers import uniform_hash
 from phrasecast.operators.ngrams import count_word_pairs
-from phrasecast.scaling.groups import top_per_group, with_rank
+from phrasecast.scaling.groups import top_per_group, with_rank, with_totals
 from phrasecast.scaling.joins import lookup
-from phrasecast.scaling.scratch import materialize
+from phrasecast.scaling.scratch import materialize, reusable
 from phrasecast.scaling.sizes import before_fan_out
 
 _SIGNATURES = 16
@@ -27,13 +27,10 @@ def similar_words(
     """
     require_int("k", k, minimum=1)
     pairs = materialize(count_word_pairs(lines).toDF("word", "next_word", "cnt"))
-    eligible = pairs.groupBy("word").agg(F.sum("cnt").alias("total")).where(F.col("total") >= min_pairs)
+    totals = pairs.groupBy("word").agg(F.sum("cnt").alias("total"))
+    eligible = totals.where(F.col("total") >= min_pairs)
     words = materialize(with_rank(eligible, [], [F.desc("total"), "word"], name="id"))
-    shares = materialize(
-        lookup(pairs, words, ["word"], "inner").select(
-            "id", "next_word", (F.col("cnt") / F.col("total")).alias("share")
-        )
-    )
+    shares = materialize(_common_shares(pairs, words))
 
     compared = materialize(_compare(_unordered(_hash_neighbours(shares)), shares))
     previous_sum = 0.0
@@ -50,6 +47,15 @@ def similar_words(
     return named.join(words, "id").select("word", "rank", "neighbour", "similarity")
 
 
+def _common_shares(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The ``share`` of each ``next_word`` after each ``id``, if it also follows another word."""
+    shares = lookup(pairs, words, ["word"], "inner").select(
+        "id", "next_word", (F.col("cnt") / F.col("total")).alias("share")
+    )
+    counted = with_totals(reusable(shares), ["next_word"], followed=F.count("*"))
+    return counted.where(F.col("followed") > 1).drop("followed")
+
+
 def _hash_neighbours(shares: DataFrame) -> DataFrame:
     """Candidates ``(id, other)``: each word with the commonest words that drew the same next word.
 

@@ -1,4 +1,4 @@
-"""Queries that judge the stored model by the request log."""
+"""Queries that measure the stored model against the request log."""
 
 from pyspark.sql import DataFrame, SparkSession
 

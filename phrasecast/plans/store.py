@@ -63,7 +63,7 @@ def incremental_model_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     write_model(model_from_lines(dataset.corpus(spark, data_dir)), stored)
     old_counts = dataset.corpus_counts(spark, data_dir)
     modeling.update_model(spark, stored, old_counts, dataset.fresh_lines(spark, data_dir))
-    return read_table(spark, stored, modeling.CHANGES).drop("new_cnt", "new_total")
+    return read_table(spark, stored, modeling.CHANGES)
 
 
 INCREMENTAL_MODEL_CHANGES_SQL = f"""

@@ -5,8 +5,8 @@ from phrasecast.scaling.joins import PREFILTER_SETTING
 from phrasecast.scaling.scratch import scratch_scope
 from phrasecast.scaling.sizes import SMALL_INPUT_SETTING
 from phrasecast.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_dataset import write_odd_dataset
+from tests.support import sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +66,17 @@ def as_if_large(configure):
 def at_both_scales(request):
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_dataset(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request):
+    """The sample dataset as it is, and the odd one as if it were huge."""
+    if request.param == "sample":
+        return sample_dir()
+    request.getfixturevalue("as_if_large")
+    return request.getfixturevalue("odd_dir")

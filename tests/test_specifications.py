@@ -5,7 +5,6 @@ import inspect
 import pytest
 
 from phrasecast.plans import named_queries
-from tests.odd_dataset import write_odd_dataset
 from tests.support import assert_matches_sql, sample_dir
 
 SPECIFIED = [
@@ -15,11 +14,6 @@ SPECIFIED = [
 ]
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_odd_dataset(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.mark.parametrize("query, sql", SPECIFIED)
 def test_on_sample_data(spark, query, sql):
     assert_matches_sql(query(spark, sample_dir()), sample_dir(), sql)
