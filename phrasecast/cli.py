@@ -120,7 +120,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command.job).replace("``", "")
-        options = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        options = commands.add_parser(name, help=summary, description=description)
         for parameter in inspect.signature(command.job).parameters.values():
             kind = _OPTION_KINDS.get(parameter.annotation, {})
             if parameter.default is not parameter.empty:
@@ -148,7 +149,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the arguments and run the command. A failure ends the process with a non-zero status."""
+    """Parse the arguments and run the command. A failure gives a non-zero exit status."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("phrasecast").setLevel(logging.INFO)

@@ -21,7 +21,8 @@ def probability_text(probability: Column) -> Column:
 
     text = probability.cast("string")
     just_above = probability * (1 + 2.0**-52)
-    shorter = [if_faithful(probability, 15), if_faithful(probability, 16), if_faithful(just_above, 16)]
+    attempts = [(probability, 15), (probability, 16), (just_above, 16)]
+    shorter = [if_faithful(value, digits) for value, digits in attempts]
     tiny = (probability > 0) & (probability < 1e-7)
     return F.when(tiny, F.coalesce(*shorter, text)).otherwise(text)
 

@@ -31,7 +31,7 @@ def text_to_suggestions(
 ) -> DataFrame:
     """Count a corpus, rank its phrases, build its model and answer every requested term.
 
-    The stages write ``counts``, ``top_phrases.tsv``, ``model`` and ``suggestions`` below ``output``.
+    Below ``output`` the stages write ``counts``, ``top_phrases.tsv``, ``model``, ``suggestions``.
     Running again with the same arguments keeps the finished stages and redoes the others. Returns
     the stored suggestions.
     """

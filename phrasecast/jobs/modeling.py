@@ -67,7 +67,8 @@ def load_into_model(
     Readers keep the old model until the load is complete, and loading twice changes no probability.
     """
     built, quarantine = _model_of_count_files(spark, counts, threshold, top_n, strict)
-    write_model(cells.upsert_model(read_model(spark, model), built), model, {QUARANTINE: quarantine})
+    loaded = cells.upsert_model(read_model(spark, model), built)
+    write_model(loaded, model, {QUARANTINE: quarantine})
 
 
 def _model_of_count_files(

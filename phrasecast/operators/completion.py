@@ -18,7 +18,7 @@ from phrasecast.operators.suggest import longest_context
 from phrasecast.scaling.groups import sum_before, top_per_group, with_running, with_totals
 from phrasecast.scaling.joins import lookup
 from phrasecast.scaling.scratch import materialize, reusable
-from phrasecast.scaling.sizes import spread
+from phrasecast.scaling.sizes import before_fan_out
 
 # Two probabilities closer than this ratio can give the same product in double precision.
 _NEAR_TIE = 1 - 2.0**-50
@@ -37,7 +37,7 @@ def greedy_completions(model: DataFrame, max_words: int = 10) -> DataFrame:
     beginnings = F.array_append(heads("prefix", MAX_CONTEXT_WORDS), F.col("prefix"))
     states = materialize(best.select(F.explode(beginnings).alias("prefix")).distinct())
 
-    moves = longest_context(spread(states).toDF("state"), "state", best).select("state", "step")
+    moves = longest_context(before_fan_out(states).toDF("state"), "state", best).drop("prefix")
     moves = materialize(moves)
     arrivals = longest_context(moves, F.concat_ws(" ", "state", "step.word"), states)
     paths = moves.join(arrivals.select("state", F.col("prefix").alias("end")), "state", "left")
@@ -119,7 +119,7 @@ def random_completions(model: DataFrame, max_words: int = 10, seed: int = 1) ->
     wheel = materialize(_wheel(reusable(model.select(*CELL, "probability"))))
     contexts = materialize(wheel.select("prefix", "slots").distinct())
     walks = [
-        spread(contexts).select(
+        before_fan_out(contexts).select(
             F.col("prefix").alias("start"), F.col("prefix").alias("text"), F.lit(0).alias("n_words")
         )
     ]
@@ -161,7 +161,10 @@ def _wheel(model: DataFrame) -> DataFrame:
 
     before = F.col("before").cast("decimal(36,24)")
     return placed.select(
-        *CELL, "slots", position(before).alias("low"), position(before + F.col("mass")).alias("high")
+        *CELL,
+        "slots",
+        position(before).alias("low"),
+        position(before + F.col("mass")).alias("high"),
     ).withColumn("slot", F.explode(F.sequence(F.floor("low"), F.ceil("high") - 1)))
 
 

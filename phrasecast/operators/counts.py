@@ -70,7 +70,8 @@ def count_of_counts(counts: DataFrame) -> DataFrame:
     """
     by_count = Window.partitionBy("n").orderBy("cnt")
     next_cnt = F.col("cnt") + 1
-    next_phrases = F.when(F.lead("cnt").over(by_count) == next_cnt, F.lead("phrases").over(by_count))
+    is_adjacent = F.lead("cnt").over(by_count) == next_cnt
+    next_phrases = F.when(is_adjacent, F.lead("phrases").over(by_count))
     return (
         counts.groupBy(phrase_length("phrase").alias("n"), "cnt")
         .agg(F.count("*").alias("phrases"))

@@ -48,7 +48,9 @@ def next_word_accuracy(
     )
 
 
-def keystroke_savings(model: DataFrame, texts: DataFrame, top_n: int = WORDS_PER_PREFIX) -> DataFrame:
+def keystroke_savings(
+    model: DataFrame, texts: DataFrame, top_n: int = WORDS_PER_PREFIX
+) -> DataFrame:
     """The keys that suggestions would save on each text, given as ``text_id`` and ``body``.
 
     A word is ``predicted`` if it is among the first ``top_n`` words of the longest stored prefix

@@ -12,6 +12,9 @@ from phrasecast.scaling.scratch import materialize, reusable
 # At one instant, requests see that instant's load, and a load's cells belong to it.
 _REQUEST, _CELL, _LOAD = 0, 1, 2
 
+# A block is the 2**level epochs of a prefix that start at index * 2**level.
+_BLOCK = ["prefix", "level", "index"]
+
 
 def suggest_as_of(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the ``n_words`` stored at its ``requested_at`` and the likeliest of them.
@@ -28,14 +31,18 @@ def suggest_as_of(cells: DataFrame, requests: DataFrame) -> DataFrame:
     ranges = with_running(versions, CELL, ["epoch"], newer=max_before(F.col("epoch")))
     candidate = F.struct((-F.col("probability")).alias("order"), "word", "probability")
     blocks = (
-        ranges.withColumn("block", F.explode(_tiles(F.zeroifnull("newer") + 1, F.col("epoch") + 1)))
-        .groupBy("prefix", "block")
+        _tiles(ranges, first=F.zeroifnull("newer") + 1, end=F.col("epoch") + 1)
+        .groupBy(*_BLOCK)
         .agg(F.count("*").alias("n_words"), F.min(candidate).alias("best"))
     )
-    epochs = asked.select("prefix", "epoch").distinct()
-    reads = epochs.withColumn("block", F.explode(_blocks_around(F.col("epoch"))))
+    reads = (
+        asked.select("prefix", "epoch")
+        .distinct()
+        .withColumn("level", _each_level(F.col("epoch")))
+        .withColumn("index", _at_level(F.col("epoch")))
+    )
     seen = (
-        lookup(reads, blocks, ["prefix", "block"], "inner")
+        lookup(reads, blocks, _BLOCK, "inner")
         .groupBy("prefix", "epoch")
         .agg(F.sum("n_words").alias("n_words"), F.min("best").alias("best"))
     )
@@ -66,32 +73,23 @@ def _timeline(cells: DataFrame, requests: DataFrame) -> DataFrame:
     return counted.where(~is_load).withColumn("epoch", F.col("later") + 1).drop("later", "at")
 
 
-def _block(level: Column, index: Column) -> Column:
-    """The epochs from ``index * 2**level`` up to the next multiple of ``2**level``."""
-    return F.struct(level.alias("level"), index.alias("index"))
-
-
-def _levels(number: Column) -> Column:
-    return F.sequence(F.lit(0), F.length(F.bin(number)) - 1)
-
-
-def _halved(number: Column, times: Column) -> Column:
-    return F.call_function("shiftright", number, times)
-
-
-def _blocks_around(epoch: Column) -> Column:
-    """The one block of each level that holds an epoch."""
-    return F.transform(_levels(epoch), lambda level: _block(level, _halved(epoch, level)))
+def _tiles(ranges: DataFrame, first: Column, end: Column) -> DataFrame:
+    """A row for each of the fewest blocks that cover the epochs from ``first`` until ``end``."""
+    low, high = _at_level(first - 1) + 1, _at_level(end)
+    # The whole blocks of a level pair up into those of the next, but for an odd one at either edge.
+    unpaired = F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1))
+    return (
+        ranges.withColumn("level", _each_level(end - first))
+        .withColumn("index", F.explode(F.when(low < high, unpaired)))
+        .where(F.col("index").isNotNull())
+    )
 
 
-def _tiles(first: Column, end: Column) -> Column:
-    """The fewest blocks that cover the epochs from ``first`` up to but not including ``end``."""
+def _each_level(size: Column) -> Column:
+    """A generator of the levels whose blocks are no larger than ``size``."""
+    return F.explode(F.sequence(F.lit(0), F.length(F.bin(size)) - 1))
 
-    def at_edges(level: Column) -> Column:
-        low, high = _halved(first - 1, level) + 1, _halved(end, level)
-        return F.array(
-            F.when((low < high) & (low % 2 == 1), _block(level, low)),
-            F.when((low < high) & (high % 2 == 1), _block(level, high - 1)),
-        )
 
-    return F.array_compact(F.flatten(F.transform(_levels(end - first), at_edges)))
+def _at_level(epoch: Column) -> Column:
+    """The index of the block that holds an epoch at the row's ``level``."""
+    return F.call_function("shiftright", epoch, F.col("level"))

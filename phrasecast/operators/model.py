@@ -69,7 +69,8 @@ def language_model(
     before the cut to ``top_n``, so a prefix's probabilities can sum to less than 1.
     """
     require_int("top_n", top_n, minimum=1)
-    top = heaviest_per_group(continuations(counts, threshold), [*by, "prefix"], "word", "cnt", top_n)
+    pairs = continuations(counts, threshold)
+    top = heaviest_per_group(pairs, [*by, "prefix"], "word", "cnt", top_n)
     probability = F.try_divide("cnt", "total").alias("probability")
     return top.select(*by, "prefix", "word", "cnt", "total", probability, "rank")
 
@@ -105,13 +106,15 @@ def recency_weighted_model(
     """
     require_int("top_n", top_n, minimum=1)
     latest = lines.select(F.max("written_at")).scalar()
-    age = F.least(whole_periods(micros_between("written_at", latest), half_life), F.lit(max_halvings))
+    half_lives = whole_periods(micros_between("written_at", latest), half_life)
+    age = F.least(half_lives, F.lit(max_halvings))
     dated = lines.where(F.col("written_at").isNotNull()).withColumn("weight", F.pow(0.5, age))
     weighted = (
         expand_ngrams(dated, ["weight"], min_n=2)
         .groupBy("phrase")
         .agg(F.count("*").alias("cnt"), F.sum("weight").alias("weight"))
     )
-    top = heaviest_per_group(continuations(weighted, threshold), ["prefix"], "word", "weight", top_n)
+    pairs = continuations(weighted, threshold)
+    top = heaviest_per_group(pairs, ["prefix"], "word", "weight", top_n)
     probability = (F.col("weight") / F.col("total")).alias("probability")
     return top.select("prefix", "word", "weight", probability, "rank")

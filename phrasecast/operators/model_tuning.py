@@ -21,7 +21,8 @@ def sweep_settings(
     A word's rank does not depend on the threshold, so one ranking serves the whole grid.
     """
     pairs = continuations(counts, threshold=0)
-    tally = top_per_prefix(pairs, max(top_ns)).groupBy("rank", "cnt").agg(F.count("*").alias("size"))
+    ranked = top_per_prefix(pairs, max(top_ns))
+    tally = ranked.groupBy("rank", "cnt").agg(F.count("*").alias("size"))
     # A row of zeros makes every setting appear, even when there are no phrases.
     zeros = counts.sparkSession.range(1).select(*[F.lit(0).alias(name) for name in tally.columns])
     frequent = F.col("cnt") > F.col("threshold")

@@ -10,7 +10,7 @@ from phrasecast.functions.text import normalize_letters
 from phrasecast.scaling.groups import max_before, with_running
 from phrasecast.scaling.joins import lookup
 from phrasecast.scaling.scratch import materialize, reusable
-from phrasecast.scaling.sizes import spread
+from phrasecast.scaling.sizes import before_fan_out
 
 
 def long_repeated_phrases(
@@ -32,7 +32,8 @@ def long_repeated_phrases(
         lines.select(normalize_letters("line").alias("text"), "file_id").dropna().distinct()
     )
     cuts = materialize(_cut_passages(holders, min_words, threshold))
-    suffixes = materialize(_open_suffixes(cuts.select("passage_id", "passage").distinct(), min_words))
+    passages = cuts.select("passage_id", "passage").distinct()
+    suffixes = materialize(_open_suffixes(passages, min_words))
     carriers = materialize(
         lookup(holders, cuts, ["text"], "inner").select("passage_id", "file_id").distinct()
     )
@@ -40,7 +41,7 @@ def long_repeated_phrases(
 
     itself = F.col("extension") == ""
     return (
-        lookup(spread(carriers), candidates, ["passage_id"], "inner")
+        lookup(before_fan_out(carriers), candidates, ["passage_id"], "inner")
         .groupBy("phrase", "extension")
         .agg(F.count_distinct("file_id").alias("files"))
         .groupBy("phrase")
@@ -76,7 +77,7 @@ def _cut_passages(holders: DataFrame, min_words: int, threshold: int) -> DataFra
         .agg(F.count("*").alias("files"))
         .withColumn("text_id", F.monotonically_increasing_id())
     )
-    seeds = _seeds(spread(texts), "text", min_words).select(
+    seeds = _seeds(before_fan_out(texts), "text", min_words).select(
         "text_id", "files", "start", F.xxhash64("seed").alias("seed")
     )
     recurring = seeds.groupBy("seed").agg(F.sum("files").alias("files"))
@@ -129,7 +130,7 @@ def _candidates(suffixes: DataFrame) -> DataFrame:
     lengths = (
         neighbours.select("seed", F.explode(endings).alias("n"))
         .groupBy("seed")
-        .agg(F.collect_set(F.col("n").cast("int")).alias("lengths"))  # no more than a line has words
+        .agg(F.collect_set(F.col("n").cast("int")).alias("lengths"))  # bounded by a line's length
     )
 
     # What a suffix shares with its sorted neighbour in the same passage is listed there already.
@@ -153,7 +154,8 @@ def _candidates(suffixes: DataFrame) -> DataFrame:
     )
 
 
-def _shared_words(first: str, second: str) -> Column:
-    """How many leading words two different phrases have in common."""
-    same = F.zip_with(F.split(first, " "), F.split(second, " "), lambda a, b: a.eqNullSafe(b))
-    return F.array_position(same, False) - 1
+def _shared_words(phrase: str, previous: str) -> Column:
+    """How many leading words a phrase has in common with a different one that sorts before it."""
+    same = F.zip_with(F.split(phrase, " "), F.split(previous, " "), lambda a, b: a.eqNullSafe(b))
+    continues = F.startswith(phrase, F.concat(previous, F.lit(" ")))
+    return F.when(continues, phrase_length(previous)).otherwise(F.array_position(same, False) - 1)

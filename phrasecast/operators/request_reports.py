@@ -92,7 +92,7 @@ def top_missed_terms(
 
 
 def accepted_words(requests: DataFrame) -> DataFrame:
-    """How often visitors went on with each ``word`` after typing each ``prefix``, as ``accepted``."""
+    """How often each ``word`` was ``accepted``: typed next by a visitor after each ``prefix``."""
     return (
         unique_requests(requests, "next_word")
         .dropna(subset=["term", "next_word"])

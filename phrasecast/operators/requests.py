@@ -9,7 +9,7 @@ from phrasecast.scaling.joins import lookup
 
 
 def unique_requests(requests: DataFrame, *columns: str) -> DataFrame:
-    """Each request once: ``request_id``, ``term``, the given columns and the lookup key ``typed``."""
+    """Each request once: ``request_id``, ``term``, the given columns and the key ``typed``."""
     once = requests.select("request_id", "term", *columns).distinct()
     return once.withColumn("typed", normalize_term("term"))
 
@@ -31,4 +31,5 @@ def term_demand(requests: DataFrame) -> DataFrame:
 def flag_stored(rows: DataFrame, model: DataFrame, text: Column, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether ``text`` is a prefix of the model."""
     known = stored_prefixes(model).select(F.col("prefix").alias("_text"), F.lit(True).alias(flag))
-    return lookup(rows.withColumn("_text", text), known, ["_text"]).drop("_text").fillna({flag: False})
+    flagged = lookup(rows.withColumn("_text", text), known, ["_text"])
+    return flagged.drop("_text").fillna({flag: False})

@@ -63,7 +63,9 @@ def _hash_neighbours(shares: DataFrame) -> DataFrame:
     similar words tend to draw alike. Linking to a few leaders keeps even a huge bucket linear.
     """
     draws = [
-        F.min_by(F.xxhash64("next_word"), -F.log(uniform_hash("next_word", F.lit(n))) / F.col("share"))
+        F.max_by(
+            F.xxhash64("next_word"), F.log(uniform_hash("next_word", F.lit(n))) / F.col("share")
+        )
         for n in range(_SIGNATURES)
     ]
     bucket = ["signature", "drawn"]

@@ -63,7 +63,8 @@ def longest_context(rows: DataFrame, text: Column | str, contexts: DataFrame) ->
 
     ``contexts`` has one row per prefix; its columns are added. Rows without a context drop out.
     """
-    endings = rows.select("*", F.posexplode(tails(text, MAX_CONTEXT_WORDS)).alias("_size", "prefix"))
+    ending = F.posexplode(tails(text, MAX_CONTEXT_WORDS))
+    endings = rows.select("*", ending.alias("_size", "prefix"))
     return (
         lookup(endings, contexts, ["prefix"], "inner")
         .groupBy(*rows.columns)

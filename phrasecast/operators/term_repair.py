@@ -12,11 +12,13 @@ from phrasecast.operators.requests import term_demand, typed_terms
 from phrasecast.scaling.groups import top_per_group
 from phrasecast.scaling.joins import lookup, prefilter
 from phrasecast.scaling.scratch import materialize
-from phrasecast.scaling.sizes import never_broadcast, spread
+from phrasecast.scaling.sizes import before_fan_out, never_broadcast
 
 # Longer words are looked up by this many leading letters and then compared in full.
 _INDEXED_LETTERS = 16
 
+_TERM_IS_LONGER, _TERM_IS_SHORTER = -1, -2
+
 
 def complete_partial_words(
     counts: DataFrame,
@@ -58,47 +60,48 @@ def correct_typos(model: DataFrame, requests: DataFrame) -> DataFrame:
     """
     demand = term_demand(requests).withColumnRenamed("typed", "text")
     labels = model.groupBy(F.col("prefix").alias("text")).agg(of_likeliest("word").alias("label"))
-    texts = spread(materialize(labels.join(demand, "text", "full")))
+    texts = before_fan_out(materialize(labels.join(demand, "text", "full")))
     prefixes = texts.where(F.col("label").isNotNull())
     longest = prefixes.select(F.max(F.length("text"))).scalar()
     unknown = texts.where(F.isnull("label") & F.length("text").between(1, longest + 1))
 
+    key = ["key_hash", "edit", "rest"]
     candidate = F.struct((-F.zeroifnull("requests")).alias("order"), "text", "label")
     near = (
-        _edit_keys(prefixes, whole="term_is_longer", shortened="term_is_shorter")
-        .groupBy("edit", "rest")
+        _edit_keys(prefixes, whole=_TERM_IS_LONGER, shortened=_TERM_IS_SHORTER)
+        .groupBy(*key)
         .agg(F.count("*").alias("found"), F.min(candidate).alias("best"))
     )
-    term_keys = _edit_keys(unknown.select("text"), "term_is_shorter", "term_is_longer")
+    terms = _edit_keys(unknown.select("text"), whole=_TERM_IS_SHORTER, shortened=_TERM_IS_LONGER)
     # A key is shared by at most one term per character and position, so this join cannot be hot.
     return (
-        term_keys.join(never_broadcast(near), ["edit", "rest"])
+        terms.join(never_broadcast(near), key)
         .groupBy(F.col("text").alias("typed"))
         .agg(F.sum("found").alias("candidates"), F.min("best").alias("best"))
         .select("typed", "candidates", F.col("best.text").alias("corrected"), "best.label")
     )
 
 
-def _edit_keys(texts: DataFrame, whole: str, shortened: str) -> DataFrame:
+def _edit_keys(texts: DataFrame, whole: int, shortened: int) -> DataFrame:
     """Add the keys ``(edit, rest)`` on which a text meets the texts one edit away.
 
-    ``whole`` and ``shortened`` name the edits in which this side keeps or loses a character.
-    In a replacement both lose one, at the same position.
+    ``whole`` and ``shortened`` are the edits in which this side keeps or loses a character. In a
+    replacement both sides lose one, and ``edit`` is its position. ``key_hash`` makes keys quick to
+    sort.
     """
-
-    def key(edit: Column, rest: Column) -> Column:
-        return F.struct(edit.alias("edit"), rest.alias("rest"))
-
-    def without(position: Column) -> Column:
-        return F.concat(F.left("text", position - 1), F.substr("text", position + 1))
-
-    shorter = F.coalesce(F.transform(count_up(1, F.length("text")), without), F.array())
-    keys = F.concat(
-        F.array(key(F.lit(whole), F.col("text"))),
-        F.transform(F.array_distinct("shorter"), lambda rest: key(F.lit(shortened), rest)),
-        F.transform("shorter", lambda rest, position: key(position.cast("string"), rest)),
+    position = F.col("position")
+    rest = F.concat(F.left("text", position - 1), F.substr("text", position + 1))
+    # Dropping any character of a run leaves the same text, so only the run's last one counts.
+    ends_run = F.substring("text", position, 1) != F.substring("text", position + 1, 1)
+    edits = F.when(position == 0, F.array(F.lit(whole))).otherwise(
+        F.array(position, F.when(ends_run, shortened))
+    )
+    return (
+        texts.withColumn("position", F.explode(count_up(0, F.length("text"))))
+        .select(*texts.columns, rest.alias("rest"), F.explode(edits).alias("edit"))
+        .where(F.col("edit").isNotNull())
+        .withColumn("key_hash", F.xxhash64("edit", "rest"))
     )
-    return texts.withColumn("shorter", shorter).select(*texts.columns, F.inline(keys))
 
 
 def split_joined_words(
@@ -116,7 +119,7 @@ def split_joined_words(
         "word",
         F.log(F.col("cnt") / all_words).alias("score"),
     )
-    terms = (
+    terms = materialize(
         typed_terms(requests)
         .where(F.col("typed").rlike(r"\A[a-z]+\z"))
         .join(known.select(F.col("word").alias("typed")), "typed", "left_anti")
@@ -124,8 +127,10 @@ def split_joined_words(
 
     start, letters = F.col("start"), F.length("typed")
     pieces = (
-        terms.withColumn("start", F.explode(count_up(0, letters - 1)))
-        .withColumn("size", F.explode(count_up(1, F.least(letters - start, F.lit(_INDEXED_LETTERS)))))
+        before_fan_out(terms)
+        .withColumn("start", F.explode(count_up(0, letters - 1)))
+        .withColumn("room", F.least(letters - start, F.lit(_INDEXED_LETTERS)))
+        .withColumn("size", F.explode(count_up(1, F.col("room"))))
         .select("typed", "start", F.substr("typed", start + 1, "size").alias("piece"))
     )
     found = lookup(never_broadcast(pieces), known, ["piece"], "inner").where(
@@ -159,4 +164,5 @@ def _best_divisions(endings: Column) -> Column:
         return F.array_insert(best, ending["end"] + 1, choice)
 
     nothing_yet = F.array(F.struct(F.lit(0.0), F.lit(None)))
-    return F.aggregate(endings, nothing_yet.cast("array<struct<score:double,words:string>>"), extend)
+    divisions = "array<struct<score: double, words: string>>"
+    return F.aggregate(endings, nothing_yet.cast(divisions), extend)

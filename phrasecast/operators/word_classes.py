@@ -1,6 +1,6 @@
 """Clustering words into classes that behave alike, by a parallel exchange algorithm.
 
-It follows Uszkoreit and Brants (2008): in each pass, part of the vocabulary moves at once, each word
+After Uszkoreit and Brants (2008): in each pass, part of the vocabulary moves at once, each word
 to the class that would raise the mutual information most if all others stayed.
 """
 
@@ -76,7 +76,7 @@ def mutual_information(pair_counts: np.ndarray) -> float:
 
 
 def _links(pairs: DataFrame) -> DataFrame:
-    """Every pair from the view of each of its words: ``id``, its ``side``, ``other`` and ``cnt``."""
+    """Every pair as each of its words sees it: ``id``, its ``side``, ``other`` and ``cnt``."""
     first, second = F.xxhash64("first_word"), F.xxhash64("second_word")
     views = [
         F.struct(word.alias("id"), F.lit(side).alias("side"), other.alias("other"))

@@ -26,7 +26,8 @@ def count_words(
 ) -> DataFrame:
     """How often each ``word`` occurs, as ``cnt``, separately for each ``by`` group."""
     words = F.explode(tokenize_whitespace(cleaned_line(case_sensitive, patterns)))
-    return lines.select(*by, words.alias("word")).groupBy(*by, "word").agg(F.count("*").alias("cnt"))
+    occurrences = lines.select(*by, words.alias("word"))
+    return occurrences.groupBy(*by, "word").agg(F.count("*").alias("cnt"))
 
 
 def clean_lines(

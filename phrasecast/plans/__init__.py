@@ -1,6 +1,6 @@
 """Named queries over a dataset: a folder of Parquet tables, described in ``dataset``.
 
-Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. Where plain SQL can state
+Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. Where SQL can state
 its result, a constant ``<NAME>_SQL`` beside it does so in DuckDB's dialect, as a specification that
 the tests hold the query to. Queries that store something do so in the shared scratch folder.
 """

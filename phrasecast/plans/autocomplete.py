@@ -37,7 +37,8 @@ SELECT word AS label, probability, rank FROM ({sql.model_of('counts')}) WHERE pr
 
 def suggest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged request with ranked suggestion rows, marking hits, misses and errors."""
-    return answering.suggest_batch(dataset.model(spark, data_dir), dataset.requests(spark, data_dir))
+    model, requests = dataset.model(spark, data_dir), dataset.requests(spark, data_dir)
+    return answering.suggest_batch(model, requests)
 
 
 SUGGEST_BATCH_SQL = f"""
@@ -146,9 +147,11 @@ gaps AS (
     SELECT prefix, left(prefix, j) AS head, substr(prefix, j + 2) AS tail
     FROM (SELECT prefix, unnest(range(length(prefix))) AS j FROM live WHERE rank = 1)),
 near AS (
-    SELECT typed, prefix FROM terms JOIN gaps ON head = left(typed, i) AND tail = substr(typed, i + 1)
+    SELECT typed, prefix
+    FROM terms JOIN gaps ON head = left(typed, i) AND tail = substr(typed, i + 1)
     UNION
-    SELECT typed, prefix FROM terms JOIN gaps ON head = left(typed, i) AND tail = substr(typed, i + 2)
+    SELECT typed, prefix
+    FROM terms JOIN gaps ON head = left(typed, i) AND tail = substr(typed, i + 2)
     UNION
     SELECT typed, prefix FROM terms JOIN live ON prefix = left(typed, i) || substr(typed, i + 2))
 SELECT near.typed, count(*) OVER (PARTITION BY near.typed) AS candidates, prefix AS corrected,

@@ -103,7 +103,8 @@ def incremental_count_update(spark: SparkSession, data_dir: str) -> DataFrame:
     path = dataset.new_output(spark, "counts")
     stored = counting.stored_counts(spark, path)
     old_batch, new_batch = 0, 1
-    stored.append(old_batch, counts.merge_counts(count_files.usable_counts(_lines(spark, data_dir))))
+    old_counts = counts.merge_counts(count_files.usable_counts(_lines(spark, data_dir)))
+    stored.append(old_batch, old_counts)
     counting.add_to_counts(spark, path, new_batch, dataset.fresh_lines(spark, data_dir))
     return stored.unmerged().groupBy("phrase").agg(
         sum_if(F.col("batch") == old_batch, "cnt").alias("old_cnt"),

@@ -50,7 +50,7 @@ FROM outcomes GROUP BY request_day, outcome
 
 
 def top_missed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 100 most wanted terms that the model lacks, and show which a rebuild would answer."""
+    """Rank the 100 most wanted terms that the model lacks; show which a rebuild would answer."""
     return request_reports.top_missed_terms(
         dataset.table(spark, data_dir, "model_cells"),
         dataset.requests(spark, data_dir),
@@ -97,7 +97,8 @@ HOT_PREFIX_CACHE_SQL = f"""
 WITH {sql.REQUESTS}
 SELECT prefix, hits, row_number() OVER hotter AS rank,
        sum(hits) OVER hotter / sum(hits) OVER () AS coverage
-FROM (SELECT typed AS prefix, count(*) AS hits FROM requests WHERE typed {sql.IS_STORED} GROUP BY ALL)
+FROM (SELECT typed AS prefix, count(*) AS hits
+      FROM requests WHERE typed {sql.IS_STORED} GROUP BY typed)
 WINDOW hotter AS (ORDER BY hits DESC, prefix)
 QUALIFY 5 * (sum(hits) OVER hotter - hits) < 4 * sum(hits) OVER ()
 """

@@ -13,7 +13,8 @@ def spaced_words(text: str) -> str:
 
 def full_lower(text: str) -> str:
     """Unicode lowercasing with the two special cases that DuckDB lacks: dotted I, final sigma."""
-    sigmas = rf"regexp_replace({text}, '([\p{{Lu}}\p{{Ll}}])Σ([^\p{{Lu}}\p{{Ll}}]|$)', '\1ς\2', 'g')"
+    final_sigma = r"([\p{Lu}\p{Ll}])Σ([^\p{Lu}\p{Ll}]|$)"
+    sigmas = rf"regexp_replace({text}, '{final_sigma}', '\1ς\2', 'g')"
     return f"lower(replace({sigmas}, 'İ', 'i' || chr(775)))"
 
 
@@ -39,7 +40,8 @@ def probability_text(value: str) -> str:
     """A probability in the notation of replies: ``0.25`` or, below 0.001, ``1.0E-4``."""
     digits = f"trim(replace(split_part({value}::VARCHAR, 'e', 1), '.', ''), '0')"
     exponent = f"split_part(printf('%.15e', {value}), 'e', 2)::INT"
-    scientific = f"{digits}[1] || '.' || coalesce(nullif({digits}[2:], ''), '0') || 'E' || {exponent}"
+    fraction = f"coalesce(nullif({digits}[2:], ''), '0')"
+    scientific = f"{digits}[1] || '.' || {fraction} || 'E' || {exponent}"
     return f"CASE WHEN {value} >= 0.001 THEN {value}::VARCHAR ELSE {scientific} END"
 
 

@@ -136,7 +136,8 @@ GROUP BY prefix HAVING stale_words > 0
 
 
 def _decoded(json: str) -> str:
-    return f"CASE WHEN json_type({json}) = 'VARCHAR' THEN try(decode(from_base64({json} ->> '$'))) END"
+    text = f"try(decode(from_base64({json} ->> '$')))"
+    return f"CASE WHEN json_type({json}) = 'VARCHAR' THEN {text} END"
 
 
 _DUMP_CELLS = rf"""
@@ -154,7 +155,8 @@ decoded AS (
     FROM listed),
 dump_cells AS (
     SELECT *, try_cast(written AS DOUBLE) AS probability FROM decoded
-    WHERE word IS NOT NULL AND regexp_full_match(written, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))"""
+    WHERE word IS NOT NULL
+      AND regexp_full_match(written, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))"""
 
 
 def decode_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +213,7 @@ encoded AS (
                        "$" := to_base64(encode({sql.probability_text('probability')}))) AS cell
     FROM live)
 SELECT prefix, to_json(struct_pack("Row" := [struct_pack(
-           "key" := to_base64(encode(prefix)), "Cell" := list(cell ORDER BY word))]))::VARCHAR AS body
+           "key" := to_base64(encode(prefix)),
+           "Cell" := list(cell ORDER BY word))]))::VARCHAR AS body
 FROM encoded GROUP BY prefix
 """

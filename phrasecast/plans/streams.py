@@ -37,7 +37,8 @@ def suggest_stream_reloading(spark: SparkSession, data_dir: str) -> DataFrame:
     The log's time span is cut into periods. For each, the model as of its end is published and its
     requests are then delivered; ``model_version`` shows which load answered a request.
     """
-    cells, requests = dataset.table(spark, data_dir, "model_cells"), dataset.requests(spark, data_dir)
+    cells = dataset.table(spark, data_dir, "model_cells")
+    requests = dataset.requests(spark, data_dir)
     model, inbox, output = (scratch_folder(spark) for _ in range(3))
     stream = read_inbox(spark, inbox, schemas.TERM_REQUESTS)
     arrival = F.unix_micros("logged_at")
@@ -158,10 +159,12 @@ def stream_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_HIT_RATES_SQL = f"""
 WITH {sql.REQUESTS},
 windowed AS (
-    SELECT to_timestamp((floor(epoch(requested_at) / 900) - unnest(range(4))) * 900) AS window_start,
+    SELECT to_timestamp((floor(epoch(requested_at) / 900) - unnest(range(4))) * 900)
+           AS window_start,
            term IS NULL AS error, coalesce(typed {sql.IS_STORED}, false) AS hit
     FROM requests WHERE {_ON_TIME})
-SELECT window_start, count(*) FILTER (hit) AS hits, count(*) FILTER (NOT hit AND NOT error) AS misses,
+SELECT window_start, count(*) FILTER (hit) AS hits,
+       count(*) FILTER (NOT hit AND NOT error) AS misses,
        count(*) FILTER (error) AS errors, hits / count(*) AS hit_rate
 FROM windowed GROUP BY window_start
 """

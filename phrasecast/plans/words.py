@@ -54,7 +54,9 @@ def word_count_skip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns = dataset.table(spark, data_dir, "skip_patterns").withColumnRenamed("pattern", "line")
     skip_files = [dataset.as_text_files(patterns.dropna())]
     output = dataset.new_output(spark, "counts")
-    report = count_words_in_files(spark, corpus, output, case_sensitive=False, skip_files=skip_files)
+    report = count_words_in_files(
+        spark, corpus, output, case_sensitive=False, skip_files=skip_files
+    )
     log.info("%s", report)
     return read_counts(spark, output, key="word")
 

@@ -15,8 +15,8 @@ _SALTS_PER_GROUP = 1024
 
 
 def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows with their ``rank``. Each task hands on only its own first ``k``."""
-    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    """The first ``k`` rows with their ``rank``. Only those ``k`` rows pass through the window."""
+    rank = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(k).withColumn("rank", rank.cast("long"))
 
 
@@ -111,7 +111,7 @@ def with_running(
     """
 
     def earlier(partition: Sequence[str], ordering: Order):
-        window = Window.partitionBy(*(partition or [F.lit(0)])).orderBy(*ordering)
+        window = Window.partitionBy(*partition).orderBy(*ordering)
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
     def run(part: DataFrame, partition: Sequence[str], start: Callable[[str], Column]):
@@ -136,12 +136,12 @@ def with_running(
         per_slice = sliced.groupBy(*keys, "_slice").agg(
             *[figure.aggregate(figure.value).alias(name) for name, figure in figures.items()]
         )
+        # There are fewer slices than shuffle partitions plus hot keys, so this table is tiny.
         slices_before = earlier(keys, ["_slice._number"])
         starts = per_slice.select(
             "_slice",
             *[f.aggregate(F.col(n)).over(slices_before).alias(f"_{n}") for n, f in figures.items()],
         )
-        # There are fewer slices than shuffle partitions plus hot keys.
         started = sliced.join(F.broadcast(starts), "_slice")
         return run(started, ["_slice"], lambda name: F.col(f"_{name}")).drop(*starts.columns)
 

@@ -1,12 +1,17 @@
 """Decisions that depend on how much data a DataFrame reads. None of them runs a Spark job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_SETTING = "spark.phrasecast.smallInputBytes"
 _SMALL_INPUT_BYTES = 16 << 20
 _BYTES_PER_SCAN_TASK = 128 << 20
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process, as in tests and trials."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the files or cached rows behind a DataFrame; huge if it is unknown."""
     sources = rows.select("*")._jdf.queryExecution().withCachedData().collectLeaves()

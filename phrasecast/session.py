@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from phrasecast import files
+from phrasecast.scaling.sizes import is_local
 
 # Phrase counting shuffles roughly this many bytes per byte of text.
 _SHUFFLE_GROWTH = 30
@@ -33,7 +34,10 @@ def size_shuffles(spark: SparkSession, *inputs: str) -> None:
 
     Adaptive execution merges partitions that turn out small, but it cannot split an aggregation's.
     """
-    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
         size = sum(files.size_in_bytes(spark, path) for path in inputs if files.exists(spark, path))
         needed = size * _SHUFFLE_GROWTH // _BYTES_PER_SHUFFLE_PARTITION
-        spark.conf.set("spark.sql.shuffle.partitions", needed + spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        least = cores if is_local(spark) else max(cores, int(spark.conf.get(setting)))
+        spark.conf.set(setting, max(needed, least))

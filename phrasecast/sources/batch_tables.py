@@ -79,8 +79,10 @@ class BatchTable:
         return [compacted], list(takewhile(lambda v: v.number > compacted.number, batches))
 
     def _scan(self, parts: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, batch BIGINT")
-        return reader.parquet(*[part.folder for part in parts])
+        stored = f"{self.schema}, batch BIGINT"
+        if not parts:
+            return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{stored}>>))")
+        return self.spark.read.schema(stored).parquet(*[part.folder for part in parts])
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
         stamped = rows.to(StructType.fromDDL(self.schema)).withColumn(

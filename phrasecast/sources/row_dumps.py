@@ -51,7 +51,7 @@ def decode_cells(dumps: DataFrame, family: str = FAMILY) -> DataFrame:
 
 
 def _decode_bodies(dumps: DataFrame, family: str) -> DataFrame:
-    """Add each body's ``body_fault``, its ``prefix``, and its ``cells`` as ``word`` and ``value``."""
+    """Add ``body_fault``, ``prefix``, and the array ``cells`` of ``word`` and ``value``."""
 
     def decode(cell: Column) -> Column:
         word = F.replace(from_base64(_json_string(cell, "$.column")), F.lit(f"{family}:"))
@@ -120,7 +120,7 @@ def encode_model_rows(model: DataFrame, family: str = FAMILY) -> DataFrame:
 def read_exported_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The ``prefix`` and ``body`` of each line of text files that hold one body per line."""
     key = F.get_json_object("line", "$.Row[0].key")
-    return read_lines(spark, folder).select(from_base64(key).alias("prefix"), F.col("line").alias("body"))
+    return read_lines(spark, folder).select(from_base64(key), "line").toDF("prefix", "body")
 
 
 def _json_string(json: Column, path: str) -> Column:

@@ -24,6 +24,9 @@ def write_lines(lines: DataFrame, folder: str, folder_per: str | None = None) ->
 
 def read_skip_patterns(spark: SparkSession, *paths: str) -> list[str]:
     """The patterns in the given files, one per line. Fails on a file that cannot be read."""
+    for path in paths:
+        if not read_lines(spark, path).inputFiles():
+            raise FileNotFoundError(f"no pattern file at {path}; names starting . or _ are hidden")
     return collect_patterns(read_lines(spark, *paths).toDF("pattern")) if paths else []
 
 

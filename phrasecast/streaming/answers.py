@@ -38,7 +38,8 @@ def answer_stream(
             raise FileNotFoundError(f"no published model at {model}")
         cells = spark.read.parquet(f"{version.folder}/{MAIN_PART}")
         asked_for = prefilter(cells, "prefix", batch.select(normalize_term("term").alias("typed")))
-        answered = suggest_batch(asked_for, batch).withColumn("model_version", F.lit(version.number))
+        answered = suggest_batch(asked_for, batch)
+        answered = answered.withColumn("model_version", F.lit(version.number))
         answers(spark, output).append(number, answered)
 
     return for_each_batch(requests.select("request_id", "term"), output, handle, every)

@@ -1,12 +1,14 @@
 """Reading an inbox of arriving files and handling it batch by batch."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from phrasecast.scaling.scratch import scratch_scope
+from phrasecast.scaling.sizes import is_local
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -25,6 +27,20 @@ def read_inbox(
     return reader.load(inbox)
 
 
+def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows that repeat the key of a row just before them, ahead of ``dropDuplicates``.
+
+    On a stream, that operator shuffles every row, so a flood of copies would all reach one task.
+    """
+    key_names = list(keys)
+
+    def thin(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield chunk.filter(~chunk.select(key_names).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def for_each_batch(
     stream: DataFrame, output: str, handle: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:
@@ -36,7 +52,7 @@ def for_each_batch(
     def run(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            # State is saved only if the batch is computed, even when its results are stored already.
+            # State is saved only if the batch is computed, so compute even one that is stored.
             batch.count()
             with scratch_scope(batch.sparkSession):
                 handle(batch, number)
@@ -47,11 +63,12 @@ def for_each_batch(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).trigger(**trigger)
     defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _unless_set(spark, defaults):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 

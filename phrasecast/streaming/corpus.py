@@ -12,7 +12,7 @@ from phrasecast.operators.ngrams import count_ngrams
 from phrasecast.operators.words import count_words
 from phrasecast.sources import schemas
 from phrasecast.sources.batch_tables import BatchTable, summing
-from phrasecast.streaming.batches import for_each_batch
+from phrasecast.streaming.batches import for_each_batch, thin_copies
 
 
 def phrase_counts(spark: SparkSession, output: str) -> BatchTable:
@@ -27,7 +27,8 @@ def keep_phrase_counts(lines: DataFrame, output: str, every: str | None = None)
     good. The counts themselves are kept in a table and not in the state.
     """
     counts = phrase_counts(lines.sparkSession, output)
-    new_lines = lines.select("file_id", "byte_offset", "line").dropDuplicates(["file_id", "byte_offset"])
+    line_key = ["file_id", "byte_offset"]
+    new_lines = thin_copies(lines.select(*line_key, "line"), line_key).dropDuplicates(line_key)
     return for_each_batch(
         new_lines, output, lambda batch, number: counts.append(number, count_ngrams(batch)), every
     )

@@ -60,7 +60,7 @@ def mirrored_cells(spark: SparkSession, output: str) -> BatchTable:
 
 
 def mirror_cells(cells: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Upsert cell writes into a table. ``written_at`` decides, so late or repeated ones do no harm."""
+    """Upsert cell writes into a table. ``written_at`` decides, so late copies do no harm."""
     mirror = mirrored_cells(cells.sparkSession, output)
     return for_each_batch(
         cells, output, lambda batch, number: mirror.append(number, live_model(batch)), every

@@ -13,7 +13,7 @@ from phrasecast.operators.sessions import SESSION_GAP, merge_sessions, single_re
 from phrasecast.scaling.groups import top_per_group
 from phrasecast.sources import schemas
 from phrasecast.sources.batch_tables import BatchTable, replacing, summing
-from phrasecast.streaming.batches import for_each_batch
+from phrasecast.streaming.batches import for_each_batch, thin_copies
 
 MAX_DELAY = timedelta(hours=1)
 """A request that is logged longer than this after it was made is late."""
@@ -23,10 +23,16 @@ LOG_DISORDER = timedelta(hours=1)
 
 
 def _first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each request once. A copy has the ``logged_at`` of its original, so one that comes after the
-    watermark has passed is dropped as well."""
-    marked = requests.withWatermark("logged_at", f"{int(LOG_DISORDER.total_seconds())} seconds")
-    return marked.dropDuplicates(["request_id", "logged_at"])
+    """Each request once.
+
+    A copy has the ``logged_at`` of its original, so the watermark drops one that comes too late
+    for the state to remember.
+    """
+    return (
+        thin_copies(requests, ["request_id"])
+        .withWatermark("logged_at", f"{LOG_DISORDER.total_seconds():.0f} seconds")
+        .dropDuplicates(["request_id", "logged_at"])
+    )
 
 
 def _is_late() -> Column:
@@ -89,14 +95,15 @@ def keep_top_terms(
 ) -> StreamingQuery:
     """Keep each UTC day's ``k`` most requested terms current.
 
-    A request counts once however late it or its copies come, so every id stays in the on-disk state.
+    A request counts once however late it or its copies come, so its id stays in the on-disk state.
     """
     spark = requests.sparkSession
     schema = "request_day DATE, typed STRING, requests BIGINT"
     demand = BatchTable(spark, f"{output}/demand", schema, summing("request_day", "typed"))
 
     def handle(batch: DataFrame, number: int) -> None:
-        demand.append(number, batch.groupBy("request_day", "typed").agg(F.count("*").alias("requests")))
+        arrived = batch.groupBy("request_day", "typed").agg(F.count("*").alias("requests"))
+        demand.append(number, arrived)
         days = F.broadcast(demand.last_batch().select("request_day").distinct())  # calendar-sized
         affected = demand.read().join(days, "request_day", "left_semi")
         ranking = top_per_group(affected, ["request_day"], [F.desc("requests"), "typed"], k)
@@ -107,18 +114,20 @@ def keep_top_terms(
         utc_date("requested_at").alias("request_day"),
         normalize_term("term").alias("typed"),
     )
-    new_terms = terms.where(F.col("typed") != "").dropDuplicates(["request_id"])
-    return for_each_batch(new_terms, output, handle, every)
+    counted = thin_copies(terms.where(F.col("typed") != ""), ["request_id"])
+    return for_each_batch(counted.dropDuplicates(["request_id"]), output, handle, every)
 
 
 def typing_sessions(spark: SparkSession, output: str) -> BatchTable:
     """The sessions that ``track_typing_sessions`` keeps. Once ``closed``, a row never changes."""
 
     def drop_superseded(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("closed") | (F.col("batch") == rows.select(F.max("batch")).scalar()))
+        last_batch = rows.select(F.max("batch")).scalar()
+        return rows.where(F.col("closed") | (F.col("batch") == last_batch))
 
     schema = (
-        "visitor_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, requests BIGINT, hits BIGINT, "
+        "visitor_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, "
+        "requests BIGINT, hits BIGINT, "
         "last_request_id BIGINT, last_term STRING, closed BOOLEAN"
     )
     return BatchTable(spark, f"{output}/sessions", schema, drop_superseded)

@@ -11,7 +11,7 @@ from pathlib import Path
 from phrasecast.sources import schemas
 from tests.support import at, write_table
 
-WORDS = ["vu", "vu", "vu", "ek", "ek", "ol", "ith", "thou", "kelvin", "kel", "vin", "a", "ab", "abc"]
+WORDS = "vu vu vu ek ek ol ith thou kelvin kel vin a ab abc".split()
 
 ODD_LINES = [
     None,
@@ -134,7 +134,8 @@ def write_odd_dataset(folder: Path) -> str:
         hours = dice.choice([0, 23.99, 167.99, 168, 170, 336, 24 * 7 * 15])
         written = dice.choice([None] + [at(hours=hours)] * 9)
         arrived = at(hours=hours + dice.choice([-30, 0, 1, 24, 24.001, 70]))
-        corpus.append((dice.choice([0, 0, 0, 1, 2, 3, 4, 5]), number, dice.choice(folders), written, arrived, line))
+        file_id = dice.choice([0, 0, 0, 1, 2, 3, 4, 5])
+        corpus.append((file_id, number, dice.choice(folders), written, arrived, line))
 
     endings = ["\n", "\r", "\r\n", "\n\r"]
     texts = [None, "", "\n", "\r\n\r\n", "vu ek", "vu ek", "a\x0bb\fc\u2028d\n\n"] + [
@@ -147,7 +148,9 @@ def write_odd_dataset(folder: Path) -> str:
     prefixes = ["vu"] * 30 + ["é", "", "Vu", "a b c d e", "vu  ek"] + [phrase(4) for _ in range(50)]
     probabilities = [1.0, 0.5, 0.5, 0.25, 1 / 3, 0.001, 1e-4, 2.5e-9]
     cells = {
-        (prefix, dice.choice([*WORDS, 'q"\\', "é"]), at(days=dice.randint(0, 6))): dice.choice(probabilities)
+        (prefix, dice.choice([*WORDS, 'q"\\', "é"]), at(days=dice.randint(0, 6))): (
+            dice.choice(probabilities)
+        )
         for prefix in prefixes * 3
     }
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from phrasecast import cli
+from phrasecast.plans import named_queries
 from phrasecast.session import size_shuffles
 from phrasecast.sources import schemas
 from phrasecast.streaming.models import mirrored_cells
@@ -25,14 +26,16 @@ def test_from_text_files_to_a_reply(command, tmp_path):
     corpus = write_text(tmp_path / "corpus", a="to be\nto be\nto be\nto go\n")
     command("count-phrases", corpus, tmp_path / "counts", "--max-words", 2)
     command("build-model", tmp_path / "counts", tmp_path / "model", "--threshold", 0, "--top-n", 1)
-    assert command("suggest", tmp_path / "model", " TO") == '[{"label":"be","probability":"0.75"}]\n'
+    reply = command("suggest", tmp_path / "model", " TO")
+    assert reply == '[{"label":"be","probability":"0.75"}]\n'
     assert command("suggest", tmp_path / "model", "be") == "[]\n"
 
 
 def test_reports_are_printed_as_json(command, tmp_path):
     corpus, skip = write_text(tmp_path / "corpus", a="A b a"), write_text(tmp_path / "skip", a="a")
     options = ["--no-case-sensitive", "--skip-files", skip]
-    assert json.loads(command("count-words", corpus, tmp_path / "out", *options)) == {"input_words": 1}
+    printed = command("count-words", corpus, tmp_path / "out", *options)
+    assert json.loads(printed) == {"input_words": 1}
 
 
 def test_a_stream_command_works_through_its_inbox(spark, command, tmp_path):
@@ -70,3 +73,10 @@ def test_a_failed_command_ends_with_a_failure_status(tmp_path):
     )
     assert finished.returncode != 0
     assert "output already exists" in finished.stderr
+
+
+def test_every_command_and_query_is_documented():
+    repository = Path(cli.__file__).parents[1]
+    for page, names in [("README.md", cli.COMMANDS), ("docs/queries.md", named_queries())]:
+        text = (repository / page).read_text()
+        assert [name for name in names if f"`{name}`" not in text] == []

@@ -105,6 +105,9 @@ def test_word_job_fails_on_bad_pattern_files(spark, tmp_path):
     corpus, output = write_text(tmp_path / "in", a=""), str(tmp_path / "out")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         counting.count_words_in_files(spark, corpus, output, skip_files=[str(tmp_path / "none")])
+    hidden = write_text(tmp_path / "hidden", _list="a") + "/_list.txt"
+    with pytest.raises(FileNotFoundError):
+        counting.count_words_in_files(spark, corpus, output, skip_files=[hidden])
     invalid = write_text(tmp_path / "skip", list="(unclosed")
     with pytest.raises(ValueError, match="unclosed"):
         counting.count_words_in_files(spark, corpus, output, skip_files=[invalid])
@@ -117,7 +120,9 @@ def test_count_files_keep_awkward_keys(spark, tmp_path):
     assert_same_rows(count_files.read_counts(spark, str(tmp_path / "out"), strict=True), rows)
 
 
-@pytest.mark.parametrize("line, fault", [("a b", "no_count"), ("12", "no_count"), ("a\tx", "bad_count")])
+@pytest.mark.parametrize(
+    "line, fault", [("a b", "no_count"), ("12", "no_count"), ("a\tx", "bad_count")]
+)
 def test_a_strict_read_names_the_fault(spark, tmp_path, line, fault):
     folder = write_text(tmp_path, counts=f"a b\t3\textra\n{line}\n")
     assert rows_of(count_files.read_counts(spark, folder)) == [("a b", 3)]
@@ -126,7 +131,10 @@ def test_a_strict_read_names_the_fault(spark, tmp_path, line, fault):
 
 
 def test_merge_job_reports_skipped_lines(spark, tmp_path):
-    runs = [write_text(tmp_path / "1", a="a\t1\n\t2\nbad\n"), write_text(tmp_path / "2", a="a\t4\n\n")]
+    runs = [
+        write_text(tmp_path / "1", a="a\t1\n\t2\nbad\n"),
+        write_text(tmp_path / "2", a="a\t4\n\n"),
+    ]
     report = counting.merge_count_files(spark, runs, str(tmp_path / "out"))
     assert written_counts(tmp_path / "out") == {"a": 5, "": 2}
     assert report == counting.MergeReport(merged_lines=3, skipped_lines=2)

@@ -69,7 +69,8 @@ def test_patterns_apply_in_order_and_inside_words(evaluate):
 
 def test_long_pattern_lists_keep_their_order(evaluate):
     patterns = [f"<{number}>" for number in range(400)]
-    evaluate(lambda line: text.remove_patterns(line, patterns), {"<39<1>9><<399>1>": "<1>", None: None})
+    cases = {"<39<1>9><<399>1>": "<1>", None: None}
+    evaluate(lambda line: text.remove_patterns(line, patterns), cases)
 
 
 def test_terms_are_only_trimmed_and_ascii_lowercased(evaluate):
@@ -80,7 +81,8 @@ def test_terms_are_only_trimmed_and_ascii_lowercased(evaluate):
 def test_phrases_split_at_their_outer_spaces(evaluate):
     evaluate(phrases.drop_last_word, {"é 😀 c": "é 😀", "a": "", "a ": "a", " a": "", "a  b": "a "})
     evaluate(phrases.drop_first_word, {"é 😀 c": "😀 c", "a": "", "a ": "", " a": "a"})
-    evaluate(lambda phrase: phrases.tails(phrase, 3), {"a b c d": ["d", "c d", "b c d"], "a": ["a"]})
+    endings = {"a b c d": ["d", "c d", "b c d"], "a": ["a"]}
+    evaluate(lambda phrase: phrases.tails(phrase, 3), endings)
 
 
 def test_probabilities_are_printed_in_their_shortest_form(spark, evaluate):
@@ -89,7 +91,8 @@ def test_probabilities_are_printed_in_their_shortest_form(spark, evaluate):
 
     dice = random.Random(1)
     values = [2.0**-n for n in range(90)] + [dice.random() ** 9 for _ in range(2000)]
-    printed = frame(spark, "p DOUBLE", zip(values)).select("p", encoding.probability_text(F.col("p")))
+    as_text = encoding.probability_text(F.col("p")).alias("text")
+    printed = frame(spark, "p DOUBLE", zip(values)).select("p", as_text)
     assert [row for row in printed.collect() if Decimal(row[1]) != Decimal(repr(row[0]))] == []
 
 

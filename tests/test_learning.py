@@ -24,7 +24,8 @@ def class_information(pairs, class_of):
         firsts[class_of(first)] += cnt
         seconds[class_of(second)] += cnt
     total = pairs.total()
-    return sum(n / total * math.log2(n * total / firsts[a] / seconds[b]) for (a, b), n in joint.items())
+    bits = [n * math.log2(n * total / firsts[a] / seconds[b]) for (a, b), n in joint.items()]
+    return sum(bits) / total
 
 
 def test_word_classes_triple_the_information_of_the_baseline(spark):

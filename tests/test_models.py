@@ -111,7 +111,8 @@ def test_cleanup_moves_stale_cells_aside_and_then_finds_none(spark, tmp_path):
 
 def test_one_folders_model_is_read_alone(spark, tmp_path):
     words = {None: "none", "": "empty", "a/b": "slash", "a_b": "bar", "A_B": "capital"}
-    lines = frame(spark, "folder STRING, line STRING", [(f, f"go {w}") for f, w in words.items()] * 3)
+    rows = [(folder, f"go {word}") for folder, word in words.items()]
+    lines = frame(spark, "folder STRING, line STRING", rows * 3)
     models.write_folder_models(model_from_lines(lines, by=["folder"]), str(tmp_path))
     for folder, word in words.items():
         alone = models.read_folder_model(spark, str(tmp_path), folder)

@@ -31,7 +31,8 @@ def test_a_model_reads_its_counts_once_and_salts_its_prefixes(counts):
 
 
 def test_rankings_are_cut_before_the_shuffle(spark):
-    assert "TakeOrderedAndProject(limit=100" in physical_plan(corpus.top_ngrams(spark, sample_dir()))
+    overall = physical_plan(corpus.top_ngrams(spark, sample_dir()))
+    assert "TakeOrderedAndProject(limit=100" in overall
     assert "row_number(), 5, Partial" in physical_plan(models.top_per_prefix(spark, sample_dir()))
 
 

@@ -57,7 +57,8 @@ def test_hot_keys_are_found_from_a_sample(spark, configure):
 def test_running_figures_equal_a_window(skewed, keys):
     order = [F.desc("cnt"), "item"]
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    expected = skewed.select("*", F.zeroifnull(F.sum("cnt").over(earlier)), F.max("item").over(earlier))
+    summed, most = F.zeroifnull(F.sum("cnt").over(earlier)), F.max("item").over(earlier)
+    expected = skewed.select("*", summed, most)
     figures = {"summed": groups.sum_before(F.col("cnt")), "most": groups.max_before(F.col("item"))}
     assert_same_rows(groups.with_running(skewed, keys, order, **figures), rows_of(expected))
 
@@ -72,7 +73,8 @@ def test_the_heaviest_items_carry_the_total_of_all(skewed):
     group = Window.partitionBy("key")
     rank = F.row_number().over(group.orderBy(F.desc("cnt"), "item")).alias("rank")
     expected = skewed.select("*", rank, F.sum("cnt").over(group)).where("rank <= 2")
-    assert_same_rows(groups.heaviest_per_group(skewed, ["key"], "item", "cnt", 2), rows_of(expected))
+    heaviest = groups.heaviest_per_group(skewed, ["key"], "item", "cnt", 2)
+    assert_same_rows(heaviest, rows_of(expected))
 
 
 def test_a_prefilter_stands_down_when_its_keys_are_too_many_to_broadcast(spark, skewed, configure):

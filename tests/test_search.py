@@ -98,20 +98,28 @@ def test_typo_candidates_are_exactly_those_one_edit_away(spark):
 def test_history_of_a_prefix_with_hundreds_of_loads(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     dice = random.Random(4)
-    cells = [("a", f"w{dice.randrange(40)}", dice.randint(1, 9) / 9, at(hours=h)) for h in range(300)]
+    loads = [at(hours=hour) for hour in range(300)]
+    cells = [("a", f"w{dice.randrange(40)}", dice.randint(1, 9) / 9, load) for load in loads]
     requests = [(n, None, at(hours=n / 2), at(), "A", None) for n in range(-2, 603)]
     expected = []
     for number, _, moment, *_ in requests:
         seen = {word: probability for _, word, probability, written in cells if written <= moment}
         best = min(seen, key=lambda word: (-seen[word], word), default=None)
         expected.append((number, len(seen), best, seen.get(best)))
-    history, log = frame(spark, schemas.MODEL_CELLS, cells), frame(spark, schemas.TERM_REQUESTS, requests)
+    history = frame(spark, schemas.MODEL_CELLS, cells)
+    log = frame(spark, schemas.TERM_REQUESTS, requests)
     assert_same_rows(suggest_as_of(history, log), expected)
 
 
 def test_greedy_completion_remembers_words_beyond_the_current_context(spark):
-    model = frame(spark, CELLS, [("a", "b", 0.5), ("b", "c", 0.5), ("c", "x", 1.0), ("a b c", "y", 1.0)])
-    expected = [("a", "b c y", 3, 0.25), ("b", "c x", 2, 0.5), ("c", "x", 1, 1.0), ("a b c", "y", 1, 1.0)]
+    cells = [("a", "b", 0.5), ("b", "c", 0.5), ("c", "x", 1.0), ("a b c", "y", 1.0)]
+    model = frame(spark, CELLS, cells)
+    expected = [
+        ("a", "b c y", 3, 0.25),
+        ("b", "c x", 2, 0.5),
+        ("c", "x", 1, 1.0),
+        ("a b c", "y", 1, 1.0),
+    ]
     assert_same_rows(completion.greedy_completions(model), expected)
 
 
@@ -144,7 +152,8 @@ def test_draws_depend_on_the_seed_alone(spark):
 
 def test_draws_are_proportional_and_independent(spark):
     weights = {"a": 0.9, "b": 0.3, "c": 0.2, "d": 0.1}
-    cells = [(prefix, *entry) for prefix in [*map(str, range(5000)), *weights] for entry in weights.items()]
+    prefixes = [*map(str, range(5000)), *weights]
+    cells = [(prefix, *entry) for prefix in prefixes for entry in weights.items()]
     drawn = rows_of(completion.random_completions(frame(spark, CELLS, cells), max_words=2))
     found = Counter(words for _, words, _ in drawn)
     assert len(found) == 16

@@ -20,7 +20,7 @@ THE_REPLY = (
 
 @pytest.fixture
 def model(spark):
-    cells = [("the", "cat", 0.3), ("the", 'é"/', 1e-4), ("the", "ant", 0.2), ("the cat", "sat", 1.0)]
+    cells = [("the", "cat", 0.3), ("the", 'é"/', 1e-4), ("the", "ant", 0.2), ("the cat", "sat", 1)]
     return frame(spark, "prefix STRING, word STRING, probability DOUBLE", cells)
 
 
@@ -62,7 +62,8 @@ def test_import_quarantines_each_fault_with_its_reason(spark, tmp_path):
     # Damaged responses, made up for the test.
     cells = [cell("ek", "0.5"), {"$": "MQ=="}, {"column": "YQ==", "$": "%"}, cell("ol", "many")]
     bodies = [body("vu", cells), None, "Not found", '{"Row":[]}', body("vu", [])]
-    dumps = write_table(tmp_path / "dumps", schemas.ROW_DUMPS, [(n, at(), b) for n, b in enumerate(bodies)])
+    fetches = [(number, at(), text) for number, text in enumerate(bodies)]
+    dumps = write_table(tmp_path / "dumps", schemas.ROW_DUMPS, fetches)
     model = str(tmp_path / "model")
     serving.import_dumps(spark, dumps, model)
     assert rows_of(read_model(spark, model)) == [("vu", "ek", 0.5, 0)]

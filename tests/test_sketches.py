@@ -63,7 +63,7 @@ def test_count_quantiles_of_more_values_than_the_summary_holds(spark):
 def test_the_prefix_filter_never_hides_a_stored_term(spark, data_dir):
     stored = brute_force.live_model(data_dir)
     terms = brute_force.typed_terms(brute_force.column(data_dir, "term_requests", "term"))
-    passes = {typed: maybe for typed, _, maybe in rows_of(approximate.prefix_filter(spark, data_dir))}
+    passes = dict(rows_of(approximate.prefix_filter(spark, data_dir).drop("requests")))
     assert passes.keys() == terms
     assert all(passes[term] for term in terms & stored.keys())
     assert sum(passes[term] for term in terms - stored.keys()) <= 5

@@ -80,7 +80,7 @@ def test_katz_entries_are_the_discounted_counts_and_sum_to_one(spark, data_dir):
     corpus, _ = corpus_and_fresh_lines(data_dir)
     sentences = [["<s>", *words, "</s>"] for words in map(brute_force.words_of, corpus) if words]
     counts = Counter(run for sentence in sentences for run in brute_force.runs(sentence))
-    model = BackoffModel([row[1:] for row in rows_of(smoothing.katz_backoff_export(spark, data_dir))])
+    model = BackoffModel(rows_of(smoothing.katz_backoff_export(spark, data_dir).drop("n")))
     assert model.probability.keys() == counts.keys() | {("<unk>",)}
     model.assert_is_normalized()
 

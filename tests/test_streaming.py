@@ -57,7 +57,7 @@ def test_answers_are_neither_lost_nor_doubled(spark, tmp_path, feed, output):
     model = str(tmp_path / "model")
     write_model(frame(spark, CELLS, [("a", "x", 1.0)]), model)
     for rows in ([request(1, "A"), request(2, None)], [request(1, "A"), request(3, "b")]):
-        feed(lambda stream: answers.answer_stream(stream, model, output), schemas.TERM_REQUESTS, rows)
+        feed(lambda s: answers.answer_stream(s, model, output), schemas.TERM_REQUESTS, rows)
     stored = answers.answers(spark, output).read().select("request_id", "status", "label")
     assert rows_of(stored) == [(1, "hit", "x")] * 2 + [(2, "error", None), (3, "miss", None)]
 
@@ -90,9 +90,10 @@ def test_a_redelivered_line_counts_once_however_late(spark, feed, output):
 
 def test_late_and_undated_lines_go_to_a_side_table(spark, feed, output):
     on_time = (1, 0, None, at(hours=23), at(hours=47), "Hi,")
-    late, undated = (2, 0, None, at(), at(hours=24.001), "late"), (3, 0, None, None, at(), "undated")
+    late = (2, 0, None, at(), at(hours=24.001), "late")
+    undated = (3, 0, None, None, at(), "undated")
     for rows in ([on_time, late], [on_time, undated]):
-        feed(lambda stream: corpus.keep_daily_word_counts(stream, output), schemas.CORPUS_LINES, rows)
+        feed(lambda s: corpus.keep_daily_word_counts(s, output), schemas.CORPUS_LINES, rows)
     assert rows_of(corpus.daily_word_counts(spark, output).read()) == [(date(2025, 3, 3), "Hi,", 2)]
     set_aside = corpus.set_aside_lines(spark, output).read()
     assert rows_of(set_aside) == [(*late, "late"), (*undated, "undated")]
@@ -105,13 +106,15 @@ def test_small_counts_add_up_and_push_other_words_out(spark, feed, output):
         return models.refreshed_model(spark, output).read()
 
     untouched = ("b", "z", 9, 1.0, 1)
-    assert_same_rows(arrive("a x\t3", "a y\t2", "b z\t9", "bad"), [("a", "x", 3, 1.0, 1), untouched])
+    first = arrive("a x\t3", "a y\t2", "b z\t9", "bad")
+    assert_same_rows(first, [("a", "x", 3, 1.0, 1), untouched])
     assert_same_rows(arrive("a y\t2"), [("a", "y", 4, 4 / 7, 1), untouched])
     assert rows_of(models.quarantined_lines(spark, output).read()) == [(1, 3, "bad", "no_count")]
 
 
 def test_an_older_cell_never_overwrites_a_newer_one(spark, feed, output):
-    newer, older, late_insert = ("a", "x", 0.2, at(days=2)), ("a", "x", 0.9, at()), ("a", "y", 0.1, at())
+    newer, older = ("a", "x", 0.2, at(days=2)), ("a", "x", 0.9, at())
+    late_insert = ("a", "y", 0.1, at())
     for rows in ([newer, newer], [older, late_insert]):
         feed(lambda stream: models.mirror_cells(stream, output), schemas.MODEL_CELLS, rows)
     assert rows_of(models.mirrored_cells(spark, output).read()) == [newer, late_insert]
@@ -143,7 +146,8 @@ def test_late_requests_reorder_their_own_day(spark, feed, output):
 
 def test_a_delayed_request_joins_two_open_sessions(spark, feed, output):
     def job(stream):
-        return monitoring.track_typing_sessions(stream, frame(spark, CELLS, [("a", "x", 1.0)]), output)
+        model = frame(spark, CELLS, [("a", "x", 1.0)])
+        return monitoring.track_typing_sessions(stream, model, output)
 
     def arrive(*rows):
         feed(job, schemas.TERM_REQUESTS, rows)
