@@ -8,6 +8,7 @@ from phrasecast.operators.requests import unique_requests
 from phrasecast.scaling.groups import max_before, sum_before, with_running
 from phrasecast.scaling.joins import lookup
 from phrasecast.scaling.scratch import materialize, reusable
+from phrasecast.scaling.sizes import never_broadcast
 
 # At one instant, requests see that instant's load, and a load's cells belong to it.
 _REQUEST, _CELL, _LOAD = 0, 1, 2
@@ -42,7 +43,7 @@ def suggest_as_of(cells: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("index", _at_level(F.col("epoch")))
     )
     seen = (
-        lookup(reads, blocks, _BLOCK, "inner")
+        lookup(reads, never_broadcast(blocks), _BLOCK, "inner")
         .groupBy("prefix", "epoch")
         .agg(F.sum("n_words").alias("n_words"), F.min("best").alias("best"))
     )

@@ -89,7 +89,7 @@ def _cut_passages(holders: DataFrame, min_words: int, threshold: int) -> DataFra
         .withColumn("stretch", stretch)
         .groupBy("text_id", "stretch")
         .agg(F.min("start").alias("start"), F.count("*").cast("int").alias("seeds"))
-        .join(texts, "text_id")
+        .join(texts, "text_id", "left")
         .select("text", passage.alias("passage"))
         .withColumn("passage_id", F.unhex(F.sha2("passage", 256)))
     )
@@ -110,7 +110,7 @@ def _open_suffixes(passages: DataFrame, min_words: int) -> DataFrame:
         lookup(seeds, materialize(openers), ["seed"], "left_semi")
         .groupBy("passage_id")
         .agg(F.collect_list(F.struct("start", "seed", "before")).alias("starts"))
-        .join(passages, "passage_id")
+        .join(passages, "passage_id", "left")
         .withColumn("words", F.split("passage", " "))
         .select("passage_id", "words", F.inline("starts"))
         .select("passage_id", "seed", "before", suffix.alias("suffix"))

@@ -1,6 +1,8 @@
 """Finding words that are followed by the same words, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.defaults import require_int
@@ -11,38 +13,32 @@ from phrasecast.scaling.joins import lookup
 from phrasecast.scaling.scratch import materialize, reusable
 from phrasecast.scaling.sizes import before_fan_out
 
+log = logging.getLogger(__name__)
+
 _SIGNATURES = 16
 _LEADERS_PER_BUCKET = 3
+_PROBE_WORDS = 100
+_MAX_PASSES = 12
 
 
 def similar_words(
-    lines: DataFrame, k: int = 5, min_pairs: int = 50, min_gain: float = 0.015
+    lines: DataFrame, k: int = 5, min_pairs: int = 50, target_recall: float = 0.97
 ) -> DataFrame:
     """For each ``word`` that starts at least ``min_pairs`` pairs, its ``k`` nearest by ``rank``.
 
     ``similarity`` is the Bhattacharyya coefficient of the next-word shares of word and
     ``neighbour``. Its values are exact; the search is approximate. Weighted min-hashes give each
-    word its first candidates. It then tries its neighbours' neighbours (Dong et al., 2011) until
-    the summed similarity grows by less than ``min_gain``.
+    word its first candidates, and it then tries its neighbours' neighbours (Dong et al., 2011).
+
+    A fixed number of probe words are searched exhaustively. The search goes on, and widens when it
+    stalls, until their neighbours reach ``target_recall`` of the best possible summed similarity.
     """
     require_int("k", k, minimum=1)
     pairs = materialize(count_word_pairs(lines).toDF("word", "next_word", "cnt"))
     totals = pairs.groupBy("word").agg(F.sum("cnt").alias("total"))
     eligible = totals.where(F.col("total") >= min_pairs)
     words = materialize(with_rank(eligible, [], [F.desc("total"), "word"], name="id"))
-    shares = materialize(_common_shares(pairs, words))
-
-    compared = materialize(_compare(_unordered(_hash_neighbours(shares)), shares))
-    previous_sum = 0.0
-    while True:
-        nearest = materialize(_nearest(compared, k))
-        summed = nearest.agg(F.sum("similarity")).first()[0] or 0.0
-        if summed - previous_sum <= min_gain * summed:
-            break
-        previous_sum = summed
-        untried = _unordered(_two_steps(nearest)).join(compared, ["rarer", "commoner"], "left_anti")
-        compared = compared.union(materialize(_compare(untried, shares)))
-
+    nearest = _search(materialize(_common_shares(pairs, words)), k, target_recall)
     named = lookup(nearest, words.select("id", "word").toDF("other", "neighbour"), ["other"])
     return named.join(words, "id").select("word", "rank", "neighbour", "similarity")
 
@@ -56,54 +52,93 @@ def _common_shares(pairs: DataFrame, words: DataFrame) -> DataFrame:
     return counted.where(F.col("followed") > 1).drop("followed")
 
 
-def _hash_neighbours(shares: DataFrame) -> DataFrame:
-    """Candidates ``(id, other)``: each word with the commonest words that drew the same next word.
+def _search(shares: DataFrame, k: int, target_recall: float) -> DataFrame:
+    """The ``k`` best ``other`` words that can be found for each ``id``."""
+    probes = shares.select("id").distinct().orderBy(F.xxhash64("id")).take(_PROBE_WORDS)
+    is_probe = F.col("id").isin([probe.id for probe in probes])
+    attainable = _summed(_best(_compare_with_all(shares, is_probe), k))
+
+    compared = materialize(_compare(_hash_neighbours(shares, seed=0), shares))
+    width, previous_recall = k, 0.0
+    for number in range(1, _MAX_PASSES + 1):
+        recall = _summed(_best(_links(compared).where(is_probe), k)) / attainable if probes else 1.0
+        if recall >= target_recall or number == _MAX_PASSES:
+            break
+        stalled = recall - previous_recall < target_recall - recall
+        width, previous_recall = width + k * stalled, recall
+        candidates = _two_steps(materialize(_best(_links(compared), width)))
+        if stalled:
+            candidates = candidates.union(_hash_neighbours(shares, seed=number))
+        untried = candidates.subtract(compared.select("rarer", "commoner"))
+        compared = compared.union(materialize(_compare(untried, shares)))
+    level = logging.INFO if recall >= target_recall else logging.WARNING
+    log.log(level, "estimated neighbour recall after %d passes: %.3f", number, recall)
+    return materialize(_best(_links(compared), k))
+
+
+def _hash_neighbours(shares: DataFrame, seed: int) -> DataFrame:
+    """Candidate pairs: each word with the commonest words that drew the same next word.
 
     A signature draws one next word in proportion to its share, by the same lots for all words, so
     similar words tend to draw alike. Linking to a few leaders keeps even a huge bucket linear.
     """
-    draws = [
-        F.max_by(
-            F.xxhash64("next_word"), F.log(uniform_hash("next_word", F.lit(n))) / F.col("share")
-        )
-        for n in range(_SIGNATURES)
-    ]
+
+    def draw(signature: int) -> Column:
+        lot = F.log(uniform_hash("next_word", F.lit(seed * _SIGNATURES + signature)))
+        return F.max_by(F.xxhash64("next_word"), lot / F.col("share"))
+
     bucket = ["signature", "drawn"]
     members = materialize(
         shares.groupBy("id")
-        .agg(F.array(*draws).alias("draws"))
+        .agg(F.array(*map(draw, range(_SIGNATURES))).alias("draws"))
         .select("id", F.posexplode("draws").alias(*bucket))
     )
     leaders = top_per_group(members, bucket, ["id"], _LEADERS_PER_BUCKET)
-    return lookup(members, leaders.select(*bucket, F.col("id").alias("other")), bucket, "inner")
+    leaders = leaders.select(*bucket, F.col("id").alias("other"))
+    return _as_pairs(lookup(members, leaders, bucket, "inner"))
 
 
 def _two_steps(nearest: DataFrame) -> DataFrame:
-    """Candidates ``(id, other)``: each word with the neighbours of its neighbours."""
+    """Candidate pairs: each word with the neighbours of its neighbours."""
     links = nearest.select("id", "other")
-    return lookup(links.toDF("id", "via"), links.toDF("via", "other"), ["via"], "inner")
+    return _as_pairs(lookup(links.toDF("id", "via"), links.toDF("via", "other"), ["via"], "inner"))
 
 
-def _unordered(candidates: DataFrame) -> DataFrame:
-    """Each pair of different words once. Ids rise as words get rarer."""
+def _as_pairs(links: DataFrame) -> DataFrame:
+    """Each pair of different words once, as ``rarer`` and ``commoner``. Ids rise with rarity."""
     pair = [F.greatest("id", "other").alias("rarer"), F.least("id", "other").alias("commoner")]
-    return candidates.where(F.col("id") != F.col("other")).select(*pair).distinct()
+    return links.where(F.col("id") != F.col("other")).select(*pair).distinct()
+
+
+def _links(compared: DataFrame) -> DataFrame:
+    """Each compared pair from the view of both of its words, as ``id`` and ``other``."""
+    both_ways = F.explode(F.create_map("rarer", "commoner", "commoner", "rarer"))
+    return compared.select(both_ways.alias("id", "other"), "similarity")
 
 
 def _compare(candidates: DataFrame, shares: DataFrame) -> DataFrame:
     """Each pair's exact ``similarity``, if positive, from the rarer word's shorter list."""
     own = shares.withColumnRenamed("id", "rarer")
-    own = lookup(own, before_fan_out(candidates), ["rarer"], "inner")
-    theirs = shares.toDF("commoner", "next_word", "their_share")
-    return (
-        lookup(own, theirs, ["commoner", "next_word"], "inner")
-        .groupBy("rarer", "commoner")
-        .agg(F.sum(F.sqrt(F.col("share") * F.col("their_share"))).alias("similarity"))
-    )
+    own = lookup(own, before_fan_out(reusable(candidates)), ["rarer"], "inner")
+    theirs = shares.withColumnsRenamed({"id": "commoner", "share": "their_share"})
+    matches = lookup(own, theirs, ["commoner", "next_word"], "inner")
+    return matches.groupBy("rarer", "commoner").agg(_similarity())
 
 
-def _nearest(compared: DataFrame, k: int) -> DataFrame:
-    """Each word's ``k`` best among all that it has been compared with."""
-    both_ways = F.explode(F.create_map("rarer", "commoner", "commoner", "rarer"))
-    links = compared.select(both_ways.alias("id", "other"), "similarity")
+def _compare_with_all(shares: DataFrame, is_probe: Column) -> DataFrame:
+    """The ``similarity`` of each probe ``id`` to every ``other`` word."""
+    theirs = before_fan_out(shares).withColumnsRenamed({"id": "other", "share": "their_share"})
+    matches = lookup(theirs, shares.where(is_probe), ["next_word"], "inner")
+    return matches.where(F.col("id") != F.col("other")).groupBy("id", "other").agg(_similarity())
+
+
+def _similarity() -> Column:
+    return F.sum(F.sqrt(F.col("share") * F.col("their_share"))).alias("similarity")
+
+
+def _best(links: DataFrame, k: int) -> DataFrame:
     return top_per_group(links, ["id"], [F.desc("similarity"), "other"], k)
+
+
+def _summed(links: DataFrame) -> float:
+    return links.agg(F.sum("similarity")).first()[0] or 0.0

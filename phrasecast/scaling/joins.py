@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from phrasecast.scaling.hot_keys import hot_keys
 
 PREFILTER_SETTING = "spark.phrasecast.maxPrefilterKeys"
-_MAX_PREFILTER_KEYS = 4_000_000
+_MAX_PREFILTER_KEYS = 2_000_000
 
 
 def lookup(

@@ -9,7 +9,9 @@ from phrasecast.scaling.sizes import is_local
 
 # Phrase counting shuffles roughly this many bytes per byte of text.
 _SHUFFLE_GROWTH = 30
-_BYTES_PER_SHUFFLE_PARTITION = 1 << 30
+_BYTES_PER_PARTITION = 1 << 30
+# With more, shuffle blocks get too small to fetch efficiently; larger partitions spill instead.
+_MAX_PARTITIONS = 100_000
 
 
 def build_session(
@@ -37,7 +39,7 @@ def size_shuffles(spark: SparkSession, *inputs: str) -> None:
     setting = "spark.sql.shuffle.partitions"
     if spark.conf.get(setting, None) is None:
         size = sum(files.size_in_bytes(spark, path) for path in inputs if files.exists(spark, path))
-        needed = size * _SHUFFLE_GROWTH // _BYTES_PER_SHUFFLE_PARTITION
+        needed = min(size * _SHUFFLE_GROWTH // _BYTES_PER_PARTITION, _MAX_PARTITIONS)
         cores = spark.sparkContext.defaultParallelism
         least = cores if is_local(spark) else max(cores, int(spark.conf.get(setting)))
         spark.conf.set(setting, max(needed, least))
