@@ -26,6 +26,9 @@ from phrasecast.streaming.batches import read_inbox
 
 Reader = Callable[[SparkSession, str], DataFrame]
 
+# A stream works through a large backlog in steps of this size, so a failure costs only one step.
+_BYTES_PER_BATCH = 64 << 30
+
 
 class Command(NamedTuple):
     """A job, and how to turn a path into each of its DataFrame parameters."""
@@ -52,7 +55,7 @@ def _text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _inbox(schema: str) -> Reader:
-    return lambda spark, path: read_inbox(spark, path, schema)
+    return lambda spark, path: read_inbox(spark, path, schema, _BYTES_PER_BATCH)
 
 
 _CORPUS_INBOX = {"lines": _inbox(schemas.CORPUS_LINES)}

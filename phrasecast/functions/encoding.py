@@ -11,20 +11,20 @@ def probability_text(probability: Column) -> Column:
     """The shortest decimal that reads back equal: ``1.0``, ``0.25`` or ``1.0E-4``.
 
     Java before version 19 prints needless digits for small powers of two, so for tiny values the
-    shorter decimals at and just above them are tried first.
+    neighbouring decimals of 15 and 16 digits are tried first.
     """
+    text = probability.cast("string")
+    mantissa = F.substring_index(text, "E", 1).cast("decimal(20,18)")
+    exponent = F.substring_index(text, "E", -1)
 
-    def if_faithful(value: Column, digits: int) -> Column:
-        printed = F.format_string(f"%.{digits - 1}E", value)
-        shortened = F.regexp_replace(printed, r"(?<=\d)0*E-0*", "E-")
-        return F.when(printed.try_cast("double") == probability, shortened)
+    def if_faithful(shorter: Column) -> Column:
+        digits = F.regexp_replace(shorter.cast("string"), r"(?<=\d)0+$", "")
+        candidate = F.concat_ws("E", digits, exponent)
+        return F.when(candidate.try_cast("double") == probability, candidate)
 
-    text = probability.cast("string")
-    just_above = probability * (1 + 2.0**-52)
-    attempts = [(probability, 15), (probability, 16), (just_above, 16)]
-    shorter = [if_faithful(value, digits) for value, digits in attempts]
+    neighbours = [F.bround(mantissa, 14), F.bround(mantissa, 15), F.ceil(mantissa, 15)]
     tiny = (probability > 0) & (probability < 1e-7)
-    return F.when(tiny, F.coalesce(*shorter, text)).otherwise(text)
+    return F.when(tiny, F.coalesce(*map(if_faithful, neighbours), text)).otherwise(text)
 
 
 def parse_decimal(text: Column) -> Column:

@@ -32,13 +32,10 @@ def expand_ngrams(
     Rows have the ``keep`` columns, ``word_no`` (where the run starts, from 1), ``n`` and
     ``phrase``. ``words`` replaces the usual tokenizer with another array of words.
     """
-    require_int("min_n", min_n, minimum=1)
-    require_int("max_n", max_n, minimum=min_n)
-    n, word_no, size = F.col("n"), F.col("word_no"), F.array_size("words")
+    n, word_no = F.col("n"), F.col("word_no")
     return (
-        lines.select(*keep, (tokenize_letters("line") if words is None else words).alias("words"))
-        .withColumn("n", F.explode(count_up(min_n, F.least(F.zeroifnull(size), F.lit(max_n)))))
-        .withColumn("word_no", F.explode(F.sequence(F.lit(1), size - n + 1)))
+        _each_length(lines, keep, min_n, max_n, words)
+        .withColumn("word_no", F.explode(_starts()))
         .select(
             *keep,
             word_no.cast("long"),
@@ -48,6 +45,28 @@ def expand_ngrams(
     )
 
 
+def distinct_ngrams(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each ``phrase`` of a line once, however often the line repeats it, without a shuffle."""
+    phrases = F.transform(_starts(), lambda start: word_run("words", start, F.col("n")))
+    per_length = _each_length(lines, keep, 1, MAX_WORDS, words=None)
+    return per_length.select(*keep, F.explode(F.array_distinct(phrases)).alias("phrase"))
+
+
+def _each_length(
+    lines: DataFrame, keep: Sequence[str], min_n: int, max_n: int, words: Column | None
+) -> DataFrame:
+    """Each line's ``words``, once for every phrase length ``n`` that fits into it."""
+    require_int("min_n", min_n, minimum=1)
+    require_int("max_n", max_n, minimum=min_n)
+    words = tokenize_letters("line") if words is None else words
+    lengths = count_up(min_n, F.least(F.zeroifnull(F.array_size("words")), F.lit(max_n)))
+    return lines.select(*keep, words.alias("words")).withColumn("n", F.explode(lengths))
+
+
+def _starts() -> Column:
+    return F.sequence(F.lit(1), F.array_size("words") - F.col("n") + 1)
+
+
 def count_ngrams(
     lines: DataFrame,
     by: Sequence[str] = (),

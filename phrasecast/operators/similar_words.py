@@ -93,8 +93,11 @@ def _hash_neighbours(shares: DataFrame, seed: int) -> DataFrame:
         .agg(F.array(*map(draw, range(_SIGNATURES))).alias("draws"))
         .select("id", F.posexplode("draws").alias(*bucket))
     )
-    leaders = top_per_group(members, bucket, ["id"], _LEADERS_PER_BUCKET)
-    leaders = leaders.select(*bucket, F.col("id").alias("other"))
+    commonest = top_per_group(members, bucket, ["id"], _LEADERS_PER_BUCKET).select(*bucket, "id")
+    # A word can be alone in all its buckets, so the first also gets its next word's keenest users.
+    keenest = top_per_group(shares, ["next_word"], [F.desc("share"), "id"], _LEADERS_PER_BUCKET)
+    keenest = keenest.select(F.lit(0), F.xxhash64("next_word"), "id")
+    leaders = commonest.union(keenest).withColumnRenamed("id", "other")
     return _as_pairs(lookup(members, leaders, bucket, "inner"))
 
 

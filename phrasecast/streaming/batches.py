@@ -14,17 +14,13 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def read_inbox(
-    spark: SparkSession,
-    inbox: str,
-    schema: str,
-    file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    spark: SparkSession, inbox: str, schema: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that arrive in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(inbox)
+    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(inbox)
 
 
 def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,12 +1,9 @@
 import pytest
 
-from phrasecast.scaling.hot_keys import ROWS_PER_TASK_SETTING
-from phrasecast.scaling.joins import PREFILTER_SETTING
 from phrasecast.scaling.scratch import scratch_scope
-from phrasecast.scaling.sizes import SMALL_INPUT_SETTING
 from phrasecast.session import build_session
 from tests.odd_dataset import write_odd_dataset
-from tests.support import sample_dir
+from tests.support import AS_IF_LARGE, sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +11,11 @@ def spark_session(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            # Thousands of tiny jobs run fastest with quick compilation and small memory pages.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.memory": "3g",
+            "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and off the hour, so that any dependence on the time zone shows.
@@ -51,15 +52,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make tiny inputs take the paths of huge ones: salting and slicing, and no broadcasts."""
-    configure(
-        {
-            SMALL_INPUT_SETTING: 0,
-            ROWS_PER_TASK_SETTING: 4,
-            PREFILTER_SETTING: 0,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["small", "large"])

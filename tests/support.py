@@ -13,10 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from phrasecast.scaling.hot_keys import ROWS_PER_TASK_SETTING
+from phrasecast.scaling.joins import PREFILTER_SETTING
+from phrasecast.scaling.sizes import SMALL_INPUT_SETTING
 from phrasecast.sources import schemas
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
+# Settings that make tiny inputs take the paths of huge ones: salting and slicing, no broadcasts.
+AS_IF_LARGE = {
+    SMALL_INPUT_SETTING: 0,
+    ROWS_PER_TASK_SETTING: 4,
+    PREFILTER_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def at(**elapsed: float) -> datetime:
     """A moment after a Monday's midnight, UTC."""

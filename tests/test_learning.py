@@ -66,7 +66,9 @@ def assert_neighbours_are_nearly_the_best(spark, data_dir):
     np.fill_diagonal(exact, 0)
 
     found = rows_of(learning.similar_words(spark, data_dir))
-    for word in row_of:
+    have_neighbours = {word for word, row in row_of.items() if exact[row].max() > 0}
+    assert {row[0] for row in found} == have_neighbours
+    for word in have_neighbours:
         _, ranks, neighbours, values = zip(*[row for row in found if row[0] == word])
         assert ranks == tuple(range(1, len(set(neighbours)) + 1)) and len(ranks) <= 5
         assert values == tuple(sorted(values, reverse=True)) and min(values) > 0

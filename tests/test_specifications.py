@@ -1,25 +1,42 @@
 """Every named query that has SQL gives the columns, types and rows that the SQL states."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from phrasecast.plans import named_queries
-from tests.support import assert_matches_sql, sample_dir
+from phrasecast.scaling.scratch import scratch_scope
+from tests.support import AS_IF_LARGE, assert_matches_sql, sample_dir
 
-SPECIFIED = [
-    pytest.param(query, sql, id=name)
+SPECIFIED = {
+    name: (query, sql)
     for name, query in named_queries().items()
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 
 
-@pytest.mark.parametrize("query, sql", SPECIFIED)
-def test_on_sample_data(spark, query, sql):
-    assert_matches_sql(query(spark, sample_dir()), sample_dir(), sql)
+@pytest.fixture(scope="module")
+def comparisons(request, spark_session, odd_dir):
+    """The selected comparisons, run side by side because each keeps only one core busy."""
+    setups = {"sample": (sample_dir(), {}), "odd_rows_with_hot_keys": (odd_dir, AS_IF_LARGE)}
 
+    def compare(name, data):
+        (query, sql), (data_dir, settings) = SPECIFIED[name], setups[data]
+        session = spark_session.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        with scratch_scope(session):
+            assert_matches_sql(query(session, data_dir), data_dir, sql)
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("query, sql", SPECIFIED)
-def test_on_odd_rows_with_hot_keys(spark, odd_dir, query, sql):
-    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", SPECIFIED)
+@pytest.mark.parametrize("data", ["sample", "odd_rows_with_hot_keys"])
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
