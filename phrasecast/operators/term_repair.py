@@ -41,9 +41,11 @@ def complete_partial_words(
     wanted = prefilter(
         counts, shortest_stem("phrase"), terms.select(shortest_stem("typed").alias("stem"))
     )
-    stem_lengths = count_up(shortest_stem_length("phrase"), F.length("phrase") - 1)
+    longest_stem = F.least(F.length("phrase") - 1, terms.select(F.max(F.length("typed"))).scalar())
+    stem_lengths = count_up(shortest_stem_length("phrase"), F.col("longest_stem"))
     completions = (
         filter_min_count(wanted, threshold)
+        .withColumn("longest_stem", longest_stem)
         .withColumn("stem_length", F.explode(stem_lengths))
         .select(F.left("phrase", "stem_length").alias("typed"), "phrase", "cnt")
     )

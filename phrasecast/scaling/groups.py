@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from phrasecast.scaling.hot_keys import hot_keys
@@ -23,7 +23,7 @@ def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank``.
 
-    Spark applies the cut before the shuffle too, so a hot group sends ``k`` rows per task.
+    For ``k`` up to 1,000 Spark cuts before the shuffle too: a hot group sends ``k`` rows per task.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     kept = rows.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -54,7 +54,9 @@ def heaviest_per_group(
     )
 
 
-def _place_and_sum(window, value: Column, place_name: str, sum_name: str) -> dict[str, Column]:
+def _place_and_sum(
+    window: WindowSpec, value: Column, place_name: str, sum_name: str
+) -> dict[str, Column]:
     """Both figures over one ordered window, so that they share a sort."""
     everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return {
@@ -89,6 +91,10 @@ class Running(NamedTuple):
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec, start: Column) -> Column:
+        """The figure over a window, going on from ``start``, which may be null."""
+        return self.combine(start, self.aggregate(self.value).over(window))
+
 
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows, 0 for the first."""
@@ -110,44 +116,48 @@ def with_running(
     read several times.
     """
 
-    def earlier(partition: Sequence[str], ordering: Order):
-        window = Window.partitionBy(*partition).orderBy(*ordering)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    def run(part: DataFrame, partition: Sequence[str], start: Callable[[str], Column]):
-        window = earlier(partition, order)
-        return part.withColumns(
-            {
-                name: figure.combine(start(name), figure.aggregate(figure.value).over(window))
-                for name, figure in figures.items()
-            }
-        )
-
     def by_window(part: DataFrame) -> DataFrame:
-        return run(part, keys, lambda name: F.lit(None))
+        window = _rows_before(keys, order)
+        return part.withColumns({name: f.over(window, F.lit(None)) for name, f in figures.items()})
 
     def by_slices(part: DataFrame) -> DataFrame:
-        # Range bounds differ from one evaluation to the next, so the slices are written down.
-        sliced = materialize(
-            part.repartitionByRange(*keys, *order).withColumn(
-                "_slice", F.struct(F.spark_partition_id().alias("_number"), *keys)
-            )
-        )
-        per_slice = sliced.groupBy(*keys, "_slice").agg(
-            *[figure.aggregate(figure.value).alias(name) for name, figure in figures.items()]
-        )
-        # There are fewer slices than shuffle partitions plus hot keys, so this table is tiny.
-        slices_before = earlier(keys, ["_slice._number"])
-        starts = per_slice.select(
-            "_slice",
-            *[f.aggregate(F.col(n)).over(slices_before).alias(f"_{n}") for n, f in figures.items()],
-        )
-        started = sliced.join(F.broadcast(starts), "_slice")
-        return run(started, ["_slice"], lambda name: F.col(f"_{name}")).drop(*starts.columns)
+        return _running_in_slices(part, keys, order, figures)
 
     return _by_heat(rows, keys, by_window, by_slices) if keys else by_slices(rows)
 
 
+def _running_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, figures: dict[str, Running]
+) -> DataFrame:
+    # Range bounds differ from one evaluation to the next, so the slices are written down.
+    slice_id = F.struct(F.spark_partition_id().alias("_number"), *keys)
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", slice_id))
+
+    # There are fewer slices than shuffle partitions plus hot keys, so these tables are tiny.
+    per_slice = sliced.groupBy(*keys, "_slice").agg(
+        *[figure.aggregate(figure.value).alias(name) for name, figure in figures.items()]
+    )
+    slices_before = _rows_before(keys, ["_slice._number"])
+    starts = per_slice.select(
+        "_slice",
+        *[
+            figure.aggregate(F.col(name)).over(slices_before).alias(f"_start_{name}")
+            for name, figure in figures.items()
+        ],
+    )
+
+    window = _rows_before(["_slice"], order)
+    return (
+        sliced.join(F.broadcast(starts), "_slice")
+        .withColumns({name: f.over(window, F.col(f"_start_{name}")) for name, f in figures.items()})
+        .drop(*starts.columns)
+    )
+
+
+def _rows_before(keys: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
     """Number all rows of each group from 1, however large the group is."""
     counted = with_running(rows, keys, order, _earlier=sum_before(F.lit(1)))

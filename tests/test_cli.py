@@ -31,6 +31,13 @@ def test_from_text_files_to_a_reply(command, tmp_path):
     assert command("suggest", tmp_path / "model", "be") == "[]\n"
 
 
+def test_a_model_from_a_text_column(command, tmp_path):
+    table = write_table(tmp_path / "posts", "body STRING", [("to be\nto",), (None,)] * 3)
+    command("model-from-table", table, "body", tmp_path / "model")
+    assert command("suggest", tmp_path / "model", "to") == '[{"label":"be","probability":"1.0"}]\n'
+    assert command("suggest", tmp_path / "model", "be") == "[]\n"
+
+
 def test_reports_are_printed_as_json(command, tmp_path):
     corpus, skip = write_text(tmp_path / "corpus", a="A b a"), write_text(tmp_path / "skip", a="a")
     options = ["--no-case-sensitive", "--skip-files", skip]

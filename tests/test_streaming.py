@@ -9,7 +9,7 @@ from phrasecast.sources import schemas
 from phrasecast.sources.batch_tables import BatchTable
 from phrasecast.sources.models import write_model
 from phrasecast.streaming import answers, corpus, models, monitoring
-from phrasecast.streaming.batches import read_inbox
+from phrasecast.streaming.batches import read_inbox, thin_copies
 from phrasecast.streaming.replay import catch_up, deliver
 from tests.support import assert_same_rows, at, frame, rows_of
 
@@ -53,6 +53,13 @@ def request(number, term, minutes=0.0, delay=0.0, visitor=1):
     return number, visitor, at(minutes=minutes), at(minutes=minutes + delay), term, None
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    flood = spark.range(30_000, numPartitions=2).selectExpr("greatest(id, 29990) AS key")
+    thinned = rows_of(thin_copies(flood, ["key"]))
+    assert len(thinned) < 20
+    assert set(thinned) == set(rows_of(flood))
+
+
 def test_answers_are_neither_lost_nor_doubled(spark, tmp_path, feed, output):
     model = str(tmp_path / "model")
     write_model(frame(spark, CELLS, [("a", "x", 1.0)]), model)
