@@ -74,6 +74,7 @@ COMMANDS = {
     "snapshot-model": Command(modeling.snapshot_model),
     "remove-stale-words": Command(modeling.remove_stale_words),
     "rerank-model": Command(modeling.rerank_model),
+    "kneser-ney": Command(modeling.store_kneser_ney_model, {"lines": _text}),
     "export-arpa": Command(modeling.export_katz_model, {"lines": _text}),
     "prune-arpa": Command(modeling.export_pruned_model, {"lines": _text, "test_lines": _text}),
     "suggest": Command(print_reply),

@@ -11,16 +11,17 @@ from phrasecast.defaults import THRESHOLD, WORDS_PER_PREFIX, require_int
 from phrasecast.functions.phrases import drop_last_word
 from phrasecast.operators import backoff, cells, reranking
 from phrasecast.operators.counts import merge_counts
+from phrasecast.operators.kneser_ney import kneser_ney_model
 from phrasecast.operators.model import language_model, model_from_texts
 from phrasecast.operators.ngrams import count_ngrams
 from phrasecast.scaling.joins import prefilter
-from phrasecast.scaling.scratch import materialize
+from phrasecast.scaling.scratch import materialize, scratch_scope
 from phrasecast.scaling.sizes import spread
 from phrasecast.sources import schemas
 from phrasecast.sources.arpa import write_arpa
 from phrasecast.sources.count_files import malformed_lines, usable_counts
 from phrasecast.sources.models import read_model, write_model
-from phrasecast.sources.tables import read_table
+from phrasecast.sources.tables import publish_table, read_table
 from phrasecast.sources.text import read_lines
 
 # The side tables that are published together with a model.
@@ -148,10 +149,17 @@ def rerank_model(
     return reranking.ranking_quality(read_model(spark, output), log.where(is_test))
 
 
+def store_kneser_ney_model(lines: DataFrame, output: str) -> None:
+    """Estimate an interpolated Kneser-Ney model of the lines and store it for lookup by phrase."""
+    with scratch_scope(lines.sparkSession):
+        publish_table(kneser_ney_model(lines), output, ["phrase"])
+
+
 def export_katz_model(lines: DataFrame, output: str) -> None:
     """Estimate a Katz back-off model of the lines and write it to a new folder as ARPA text."""
     files.require_absent(lines.sparkSession, output)
-    write_arpa(materialize(backoff.backoff_model(backoff.katz_estimates(lines))), output)
+    with scratch_scope(lines.sparkSession):
+        write_arpa(materialize(backoff.backoff_model(backoff.katz_estimates(lines))), output)
 
 
 def export_pruned_model(
@@ -162,14 +170,15 @@ def export_pruned_model(
     ``max_phrases`` is the budget of multi-word phrases; by default, a tenth of them are kept.
     """
     files.require_absent(lines.sparkSession, output)
-    estimates = backoff.katz_estimates(lines)
-    full_size = estimates.where(F.col("n") > 1).count()
-    size = full_size // 10 if max_phrases is None else min(max_phrases, full_size)
-    pruned = materialize(backoff.backoff_model(backoff.prune_by_entropy(estimates, size)))
-    write_arpa(pruned, output)
-    return PruningReport(
-        full_phrases=full_size,
-        pruned_phrases=size,
-        full_perplexity=backoff.perplexity(backoff.backoff_model(estimates), test_lines),
-        pruned_perplexity=backoff.perplexity(pruned, test_lines),
-    )
+    with scratch_scope(lines.sparkSession):
+        estimates = backoff.katz_estimates(lines)
+        full_size = estimates.where(F.col("n") > 1).count()
+        size = full_size // 10 if max_phrases is None else min(max_phrases, full_size)
+        pruned = materialize(backoff.backoff_model(backoff.prune_by_entropy(estimates, size)))
+        write_arpa(pruned, output)
+        return PruningReport(
+            full_phrases=full_size,
+            pruned_phrases=size,
+            full_perplexity=backoff.perplexity(backoff.backoff_model(estimates), test_lines),
+            pruned_perplexity=backoff.perplexity(pruned, test_lines),
+        )
