@@ -11,6 +11,19 @@ from phrasecast.scaling.hot_keys import hot_keys
 PREFILTER_SETTING = "spark.phrasecast.maxPrefilterKeys"
 _MAX_PREFILTER_KEYS = 2_000_000
 
+BROADCAST_SETTING = "spark.phrasecast.maxBroadcastBytes"
+_MAX_BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark a join side for broadcast if its rows' sizes add up to little; else it is shuffled.
+
+    This reads the table once, which is worth it where the other side holds whole texts.
+    """
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_MAX_BROADCAST_BYTES)))
+    size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= limit else table
+
 
 def lookup(
     rows: DataFrame,

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from phrasecast.files import hadoop_path
 from phrasecast.scaling.sizes import is_local, is_small
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -58,9 +60,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and gives Spark a true size to plan the following joins with.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, then remove the scratch tables it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _store(compute(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    """The table replaces the shuffle files behind it, so Spark may free those at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(f"{folder}/rows")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def reusable(rows: DataFrame) -> DataFrame:

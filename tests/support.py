@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from phrasecast.scaling.hot_keys import ROWS_PER_TASK_SETTING
-from phrasecast.scaling.joins import PREFILTER_SETTING
+from phrasecast.scaling.joins import BROADCAST_SETTING, PREFILTER_SETTING
 from phrasecast.scaling.sizes import SMALL_INPUT_SETTING
 from phrasecast.sources import schemas
 
@@ -25,6 +25,7 @@ AS_IF_LARGE = {
     SMALL_INPUT_SETTING: 0,
     ROWS_PER_TASK_SETTING: 4,
     PREFILTER_SETTING: 0,
+    BROADCAST_SETTING: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
