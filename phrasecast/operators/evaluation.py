@@ -10,7 +10,7 @@ from phrasecast.functions.text import tokenize_letters
 from phrasecast.operators.model import continuations, split_prefix, top_per_prefix
 from phrasecast.operators.ngrams import count_ngrams, expand_ngrams, text_lines
 from phrasecast.operators.suggest import shortlists
-from phrasecast.scaling.joins import lookup, prefilter
+from phrasecast.scaling.joins import expand_and_lookup, lookup, prefilter
 from phrasecast.scaling.scratch import materialize
 from phrasecast.scaling.sizes import never_broadcast
 
@@ -56,12 +56,14 @@ def keystroke_savings(
     A word is ``predicted`` if it is among the first ``top_n`` words of the longest stored prefix
     before it. Typing a word costs its length plus a space; choosing a suggestion costs one key.
     """
-    lines = text_lines(texts, "body", keep=["text_id"])
-    occurrences = split_prefix(expand_ngrams(lines, ["text_id", "line_no"], min_n=2))
+
+    def occurrences(lines: DataFrame) -> DataFrame:
+        return split_prefix(expand_ngrams(lines, ["text_id", "line_no"], min_n=2))
+
     offers = shortlists(model, top_n).select("prefix", F.col("offers.word").alias("offered"))
     saved = F.when(F.array_contains("offered", F.col("word")), F.length("word"))
     savings = (
-        lookup(occurrences, offers, ["prefix"])
+        expand_and_lookup(text_lines(texts, "body", ["text_id"]), occurrences, offers, ["prefix"])
         .select("*", F.when(F.col("offered").isNotNull(), F.col("n")).alias("known_n"))
         .groupBy("text_id", "line_no", F.col("word_no") + F.col("n"))
         .agg(F.max_by(saved, "known_n").alias("saved"))

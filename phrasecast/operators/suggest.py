@@ -8,7 +8,7 @@ from phrasecast.functions.encoding import probability_text, reply_entry, reply_j
 from phrasecast.functions.phrases import tails
 from phrasecast.functions.text import normalize_letters, normalize_term
 from phrasecast.operators.cells import best_words, rank_suggestions
-from phrasecast.scaling.joins import lookup
+from phrasecast.scaling.joins import expand_and_lookup, lookup
 
 # What a client receives when it sends no term, and when its term is not in the model.
 ERROR_REPLY = "error"
@@ -63,10 +63,9 @@ def longest_context(rows: DataFrame, text: Column | str, contexts: DataFrame) ->
 
     ``contexts`` has one row per prefix; its columns are added. Rows without a context drop out.
     """
-    ending = F.posexplode(tails(text, MAX_CONTEXT_WORDS))
-    endings = rows.select("*", ending.alias("_size", "prefix"))
+    ending = F.posexplode(tails(text, MAX_CONTEXT_WORDS)).alias("_size", "prefix")
     return (
-        lookup(endings, contexts, ["prefix"], "inner")
+        expand_and_lookup(rows, lambda x: x.select("*", ending), contexts, ["prefix"], "inner")
         .groupBy(*rows.columns)
         .agg(F.max_by(F.struct(*contexts.columns), "_size").alias("_context"))
         .select(*rows.columns, "_context.*")

@@ -1,7 +1,7 @@
 """Finding the keys that hold more rows than one task should take."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +17,21 @@ MAX_HOT_KEYS = 10_000
 _SIGHTINGS_PER_TASK = 100
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], expand: Callable[[DataFrame], DataFrame] | None = None
+) -> dict[int, int]:
     """Map the ``xxhash64`` of each hot key to the number of tasks that its rows would fill.
 
     The figures are estimates from one narrow pass over the keys. They only steer where rows go,
-    never which rows come out.
+    never which rows come out. With ``expand``, the keys are those of the expanded rows.
     """
     if is_small(rows):
         return {}
     rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
     fraction = min(1.0, _SIGHTINGS_PER_TASK / rows_per_task)
+    sample = rows.sample(fraction, seed=0)
     hottest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
+        (expand(sample) if expand else sample)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .agg((F.count("*") / (fraction * rows_per_task)).alias("tasks"))
         .where(F.col("tasks") > 1)

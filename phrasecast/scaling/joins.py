@@ -1,15 +1,17 @@
 """Joins that stay balanced when a few keys hold most of the rows, as words and terms do."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.scaling.hot_keys import hot_keys
+from phrasecast.scaling.sizes import is_small
 
-PREFILTER_SETTING = "spark.phrasecast.maxPrefilterKeys"
-_MAX_PREFILTER_KEYS = 2_000_000
+PREFILTER_SETTING = "spark.phrasecast.prefilterWords"
+_PREFILTER_WORDS = 2_000_000
+_MAX_LISTED_KEYS = 100
 
 BROADCAST_SETTING = "spark.phrasecast.maxBroadcastBytes"
 _MAX_BROADCAST_BYTES = 32 << 20
@@ -39,9 +41,26 @@ def lookup(
     to broadcast a table that it measures as small. A large ``rows`` is read twice, unless
     ``keys_from`` offers a cheaper way to see the same keys.
     """
+    hot = hot_keys(rows if keys_from is None else keys_from, on)
+    return _salted_join(rows, table, on, how, hot)
+
+
+def expand_and_lookup(
+    rows: DataFrame,
+    expand: Callable[[DataFrame], DataFrame],
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+) -> DataFrame:
+    """A ``lookup`` of ``expand(rows)``, whose hot keys are found by expanding only a sample."""
+    return _salted_join(expand(rows), table, on, how, hot_keys(rows, on, expand))
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: dict[int, int]
+) -> DataFrame:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps rows of its left side only, so it cannot be {how!r}")
-    hot = hot_keys(rows if keys_from is None else keys_from, on)
     if not hot:
         return rows.join(table, list(on), how)
 
@@ -65,12 +84,36 @@ def lookup(
 def prefilter(rows: DataFrame, key: Column | str, wanted: DataFrame) -> DataFrame:
     """Thin out rows whose key is not in the one-column table ``wanted``, ahead of a real join.
 
-    If ``wanted`` is counted to be small, its 8-byte hashes are broadcast and Spark applies them
-    below any aggregation in ``rows``, so unwanted phrases are never shuffled. Otherwise nothing is
-    removed. Either way every wanted row stays, and some others may.
+    The wanted keys become a Bloom filter with a fixed number of 64-bit words, which is broadcast.
+    Spark applies it below any aggregation in ``rows``, so unwanted phrases are never shuffled.
+    Every wanted row stays. The share of others that stay grows gradually with the distinct keys.
     """
-    limit = int(rows.sparkSession.conf.get(PREFILTER_SETTING, str(_MAX_PREFILTER_KEYS)))
-    if wanted.count() > limit:
+    n_words = int(rows.sparkSession.conf.get(PREFILTER_SETTING, str(_PREFILTER_WORDS)))
+    if n_words == 0:
         return rows
-    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+    def word_and_bits(hashed: Column) -> tuple[Column, Column]:
+        places = [F.shiftrightunsigned(hashed, shift).bitwiseAND(63) for shift in (52, 58)]
+        one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), x) for x in places)
+        return F.pmod(hashed, F.lit(n_words)), one.bitwiseOR(other)
+
+    word, bits = word_and_bits(F.xxhash64(*wanted.columns))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = word_and_bits(F.xxhash64(key))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def only_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows whose key is in ``wanted``, whose one column names the key.
+
+    A few keys become a filter, with which the scan of a sorted table skips nearly all of it.
+    """
+    (key,) = wanted.columns
+    keys = wanted.distinct()
+    if not is_small(rows):
+        listed = [row[0] for row in keys.take(_MAX_LISTED_KEYS + 1)]
+        if len(listed) <= _MAX_LISTED_KEYS:
+            return rows.where(F.col(key).isin(listed))
+        rows = prefilter(rows, key, wanted)
+    return rows.join(keys, key, "left_semi").select(*rows.columns)

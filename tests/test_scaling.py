@@ -8,10 +8,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from phrasecast.files import exists
 from phrasecast.scaling import groups
 from phrasecast.scaling.hot_keys import ROWS_PER_TASK_SETTING, hot_keys
-from phrasecast.scaling.joins import PREFILTER_SETTING, lookup, prefilter
-from phrasecast.scaling.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from phrasecast.scaling.joins import PREFILTER_SETTING, lookup, only_keys, prefilter
+from phrasecast.scaling.scratch import (
+    materialize,
+    materialize_result,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -77,11 +84,32 @@ def test_the_heaviest_items_carry_the_total_of_all(skewed):
     assert_same_rows(heaviest, rows_of(expected))
 
 
-def test_a_prefilter_stands_down_when_its_keys_are_too_many_to_broadcast(spark, skewed, configure):
-    wanted = frame(spark, "wanted STRING", [("hot",), ("absent",)])
-    assert prefilter(skewed, "key", wanted).count() == 100
-    configure({PREFILTER_SETTING: 1})
-    assert prefilter(skewed, "key", wanted) is skewed
+def test_a_prefilter_weakens_gradually_and_loses_nothing(spark, configure):
+    rows, wanted = spark.range(10_000), spark.range(50_000).select(F.col("id") % 200)
+    kept = []
+    for n_words in (1000, 10, 1):
+        configure({PREFILTER_SETTING: n_words})
+        kept.append({key for key, in rows_of(prefilter(rows, "id", wanted))})
+    assert all(keys >= set(range(200)) for keys in kept)
+    assert len(kept[0]) < 220 < len(kept[1]) < 5000 < len(kept[2])
+
+
+@pytest.mark.usefixtures("at_both_scales")
+@pytest.mark.parametrize("n_keys", [0, 3, 500])
+def test_only_keys_is_exact_for_few_keys_and_for_many(spark, n_keys):
+    wanted = spark.range(n_keys)
+    assert rows_of(only_keys(spark.range(1000), wanted.union(wanted))) == rows_of(wanted)
+
+
+def test_a_result_outlives_the_tables_it_was_made_from(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert rows_of(materialize_result(spark, compute)) == [(1,), (2,)]
+    assert not any(exists(spark, path) for path in steps[0].inputFiles())
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
