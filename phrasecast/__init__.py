@@ -3,6 +3,10 @@
 The names here cover the path from text to suggestions. Everything else is in the subpackages.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from phrasecast.operators.cells import live_model, model_rows, rank_suggestions, upsert_model
 from phrasecast.operators.counts import merge_counts, top_ngrams
 from phrasecast.operators.model import language_model, model_from_lines, model_from_texts
@@ -11,12 +15,16 @@ from phrasecast.operators.suggest import reply_to_requests, suggest, suggest_bat
 from phrasecast.operators.words import count_words
 from phrasecast.scaling.scratch import scratch_scope
 from phrasecast.session import build_session
-from phrasecast.sources.count_files import export_top, read_counts, write_counts
+from phrasecast.sources.count_files import export_top, write_counts
+from phrasecast.sources.counts import read_counts
 from phrasecast.sources.models import read_model, write_model
 from phrasecast.sources.tables import read_table
 from phrasecast.sources.text import read_lines, read_skip_patterns
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
+
+# Task code travels with each job, so executors need only numpy, pyarrow and the like installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
     "build_session",

@@ -12,14 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from phrasecast.jobs import counting, end_to_end, modeling, serving
+from phrasecast.jobs import counting, end_to_end, modeling, serving, upkeep
 from phrasecast.plans import named_queries
 from phrasecast.scaling.scratch import scratch_scope
 from phrasecast.scaling.sizes import spread
 from phrasecast.session import build_session, size_shuffles
 from phrasecast.sources import schemas
-from phrasecast.sources.count_files import read_counts
-from phrasecast.sources.tables import read_table
+from phrasecast.sources.counts import read_counts
+from phrasecast.sources.models import read_cells
 from phrasecast.sources.text import read_lines
 from phrasecast.streaming import answers, corpus, models, monitoring
 from phrasecast.streaming.batches import read_inbox
@@ -66,6 +66,7 @@ COMMANDS = {
     "count-words": Command(counting.count_words_in_files),
     "merge-counts": Command(counting.merge_count_files),
     "add-counts": Command(counting.add_to_counts, {"lines": _text}),
+    "add-count-files": Command(counting.add_count_files),
     "top-phrases": Command(counting.export_top_phrases),
     "build-model": Command(modeling.build_model),
     "model-from-table": Command(modeling.build_model_from_table),
@@ -86,6 +87,9 @@ COMMANDS = {
     "cache-prefixes": Command(serving.cache_hot_prefixes),
     "prefix-filter": Command(serving.store_prefix_filter),
     "text-to-suggestions": Command(end_to_end.text_to_suggestions),
+    "keep-model-store": Command(upkeep.keep_model_store, {"cells": _inbox(schemas.MODEL_CELLS)}),
+    "keep-count-store": Command(upkeep.keep_count_store, {**_CORPUS_INBOX, "new_lines": _text}),
+    "migrate-store": Command(upkeep.migrate_store),
     "stream-answers": Command(answers.answer_stream, _REQUEST_INBOX),
     "stream-phrase-counts": Command(corpus.keep_phrase_counts, _CORPUS_INBOX),
     "stream-word-counts": Command(corpus.keep_daily_word_counts, _CORPUS_INBOX),
@@ -93,10 +97,10 @@ COMMANDS = {
     "stream-cells": Command(models.mirror_cells, {"cells": _inbox(schemas.MODEL_CELLS)}),
     "stream-top-terms": Command(monitoring.keep_top_terms, _REQUEST_INBOX),
     "stream-hit-rates": Command(
-        monitoring.monitor_hit_rates, {**_REQUEST_INBOX, "model": read_table}
+        monitoring.monitor_hit_rates, {**_REQUEST_INBOX, "model": read_cells}
     ),
     "stream-sessions": Command(
-        monitoring.track_typing_sessions, {**_REQUEST_INBOX, "model": read_table}
+        monitoring.track_typing_sessions, {**_REQUEST_INBOX, "model": read_cells}
     ),
     "query": Command(run_query),
 }

@@ -1,6 +1,7 @@
 """File operations on whichever file system a path belongs to: HDFS, an object store or a disk."""
 
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -53,3 +54,13 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not file_system.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+def starts_with(spark: SparkSession, uri: str, prefix: bytes) -> bool:
+    """Whether a file, named by a URI as ``inputFiles`` gives it, starts with some bytes."""
+    file_system, location = hadoop_path(spark, unquote(uri))
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+    finally:
+        stream.close()

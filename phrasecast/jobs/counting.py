@@ -1,6 +1,7 @@
 """Jobs that make, merge and rank counts."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,9 +13,17 @@ from phrasecast.operators.counts import merge_counts
 from phrasecast.operators.ngrams import count_ngrams
 from phrasecast.operators.words import count_words
 from phrasecast.scaling.sizes import spread
-from phrasecast.sources.batch_tables import BatchTable, summing
+from phrasecast.sources.batch_tables import find_table
 from phrasecast.sources.catalog import temporary_counts_table
-from phrasecast.sources.count_files import export_top, parse_count_lines, write_counts
+from phrasecast.sources.count_files import export_top, write_counts
+from phrasecast.sources.counts import (
+    PHRASE_COUNTS,
+    count_file_folder,
+    count_records,
+    malformed_records,
+    stored_counts,
+)
+from phrasecast.sources.tables import publish_table
 from phrasecast.sources.text import read_lines, read_skip_patterns
 
 
@@ -67,7 +76,7 @@ def merge_count_files(spark: SparkSession, inputs: Sequence[str], output: str) -
     """Add up the count files of several runs into a new folder, skipping malformed lines."""
     # Malformed lines form the group of the null phrase, so one pass both merges and reports.
     merged = (
-        parse_count_lines(read_lines(spark, *inputs))
+        reduce(DataFrame.union, [count_records(spark, path) for path in inputs])
         .groupBy("phrase")
         .agg(F.sum("cnt").alias("cnt"), F.count("*").alias("lines"))
     )
@@ -83,14 +92,31 @@ def merge_count_files(spark: SparkSession, inputs: Sequence[str], output: str) -
 
 
 def export_top_phrases(spark: SparkSession, counts: str, output: str, k: int = TOP_PHRASES) -> None:
-    """Rank the phrases in a folder of count files and save the first ``k`` as one ordered file."""
-    with temporary_counts_table(spark, counts) as table:
-        export_top(merge_counts(spark.table(table).where("cnt IS NOT NULL")), output, k)
+    """Rank the phrases in count files or a count table, and save the first ``k`` as one file."""
 
+    def export(table: DataFrame) -> None:
+        sums = "SELECT phrase, sum(cnt) AS cnt FROM {table} WHERE cnt IS NOT NULL GROUP BY phrase"
+        export_top(spark.sql(sums, table=table), output, k)
 
-def stored_counts(spark: SparkSession, path: str) -> BatchTable:
-    """A count table that grows by batches of new text."""
-    return BatchTable(spark, path, "phrase STRING, cnt BIGINT", summing("phrase"))
+    if stored := find_table(spark, counts, PHRASE_COUNTS):
+        export(stored_counts(spark, stored).unmerged())
+    else:
+        with temporary_counts_table(spark, count_file_folder(spark, counts)) as name:
+            export(spark.table(name))
+
+
+def add_count_files(
+    spark: SparkSession, path: str, batch: int, counts: str, quarantine: str
+) -> bool:
+    """Add count files to a stored count table, and publish their malformed lines as a table.
+
+    ``batch`` is as for ``add_to_counts``.
+    """
+    table, records = stored_counts(spark, path), count_records(spark, counts)
+    last = table.last_number()
+    if last is None or last < batch:
+        publish_table(malformed_records(records), quarantine)
+    return table.append(batch, merge_counts(records.where("cnt IS NOT NULL")))
 
 
 def add_to_counts(spark: SparkSession, path: str, batch: int, lines: DataFrame) -> bool:

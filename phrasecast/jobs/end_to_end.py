@@ -14,7 +14,7 @@ from phrasecast.operators.model import language_model
 from phrasecast.operators.requests import term_demand
 from phrasecast.operators.suggest import shortlists
 from phrasecast.sources import schemas
-from phrasecast.sources.count_files import export_top, read_counts
+from phrasecast.sources.count_files import export_top, read_written_counts
 from phrasecast.sources.models import read_model, write_model
 from phrasecast.sources.tables import current_version, publish, publish_table, read_table
 
@@ -37,7 +37,7 @@ def text_to_suggestions(
     """
     require_int("threshold", threshold)
     require_int("top_n", top_n, minimum=1)
-    _claim(spark, output, corpus=corpus, requests=requests, threshold=threshold, top_n=top_n)
+    claim_output(spark, output, corpus=corpus, requests=requests, threshold=threshold, top_n=top_n)
     counts, model, suggestions = (f"{output}/{name}" for name in ("counts", "model", "suggestions"))
     top_phrases = f"{output}/top_phrases.tsv"
 
@@ -55,7 +55,7 @@ def text_to_suggestions(
         publish_table(_suggestions_per_term(read_model(spark, model), asked, top_n), suggestions)
 
     unless_finished(counts, count)
-    stored_counts = read_counts(spark, current_version(spark, counts).folder)
+    stored_counts = read_written_counts(spark, current_version(spark, counts).folder)
     if not files.exists(spark, top_phrases):
         export_top(stored_counts, top_phrases)
     built = language_model(stored_counts, threshold, top_n)
@@ -64,7 +64,7 @@ def text_to_suggestions(
     return read_table(spark, suggestions)
 
 
-def _claim(spark: SparkSession, output: str, **arguments: object) -> None:
+def claim_output(spark: SparkSession, output: str, **arguments: object) -> None:
     """Record the run's arguments, so that stages made from others are never taken as finished."""
     path, text = f"{output}/arguments.json", json.dumps(arguments)
     if not files.exists(spark, path):

@@ -19,13 +19,13 @@ from phrasecast.scaling.scratch import materialize, scratch_scope
 from phrasecast.scaling.sizes import spread
 from phrasecast.sources import schemas
 from phrasecast.sources.arpa import write_arpa
-from phrasecast.sources.count_files import malformed_lines, usable_counts
-from phrasecast.sources.models import read_model, write_model
+from phrasecast.sources.counts import count_records, malformed_records
+from phrasecast.sources.models import read_cells, read_model, require_columns, write_model
 from phrasecast.sources.tables import publish_table, read_table
-from phrasecast.sources.text import read_lines
 
 # The side tables that are published together with a model.
 QUARANTINE = "quarantine"
+ACTIONS = "actions"
 CHANGES = "changes"
 REMOVED = "removed"
 
@@ -47,11 +47,11 @@ def build_model(
     top_n: int = WORDS_PER_PREFIX,
     strict: bool = False,
 ) -> None:
-    """Turn count files into a stored model, replacing any earlier one as a whole.
+    """Turn count files or a count table into a stored model, replacing any earlier one as a whole.
 
     Malformed lines go to the model's ``quarantine`` side table, or fail the job if ``strict``.
     """
-    built, quarantine = _model_of_count_files(spark, counts, threshold, top_n, strict)
+    built, quarantine = _model_of_counts(spark, counts, threshold, top_n, strict)
     write_model(built, model, {QUARANTINE: quarantine})
 
 
@@ -62,24 +62,29 @@ def load_into_model(
     threshold: int = THRESHOLD,
     top_n: int = WORDS_PER_PREFIX,
     strict: bool = False,
+    output: str | None = None,
 ) -> None:
-    """Build a model from count files and upsert its cells into an existing stored model.
+    """Build a model from counts and upsert its cells into an existing stored model.
 
-    Readers keep the old model until the load is complete, and loading twice changes no probability.
+    Loaded cells date from one second after the store's latest, and kept cells keep their dates. The
+    side table ``actions`` tells which cells were inserted, replaced or kept. Readers keep the old
+    model until the load is complete, and loading twice changes no probability. The result becomes
+    the model's next version, or that of ``output``, which a stream's table or plain files need.
     """
-    built, quarantine = _model_of_count_files(spark, counts, threshold, top_n, strict)
-    loaded = cells.upsert_model(read_model(spark, model), built)
-    write_model(loaded, model, {QUARANTINE: quarantine})
+    built, quarantine = _model_of_counts(spark, counts, threshold, top_n, strict)
+    loaded = materialize(cells.load_version(read_model(spark, model), built))
+    side_tables = {QUARANTINE: quarantine, ACTIONS: loaded.select(*cells.CELL, "action")}
+    write_model(loaded.drop("action"), output or model, side_tables)
 
 
-def _model_of_count_files(
+def _model_of_counts(
     spark: SparkSession, counts: str, threshold: int, top_n: int, strict: bool
 ) -> tuple[DataFrame, DataFrame]:
     require_int("threshold", threshold)
     require_int("top_n", top_n, minimum=1)
-    lines = read_lines(spark, counts)
-    built = language_model(merge_counts(usable_counts(lines, strict)), threshold, top_n)
-    return built, malformed_lines(lines.select("_metadata.file_path", "line"))
+    records = count_records(spark, counts, strict)
+    built = language_model(merge_counts(records.where("cnt IS NOT NULL")), threshold, top_n)
+    return built, malformed_records(records)
 
 
 def build_model_from_table(
@@ -106,12 +111,13 @@ def update_model(
     """Bring the stored model of ``old_counts`` up to date with new lines, deletions included.
 
     Only prefixes that the new lines continue can change. The changed probabilities are published
-    as the side table ``changes``, for stores that mirror the model.
+    as the side table ``changes``, for stores that mirror the model. The model must still have its
+    counts, which one that was loaded into, imported or cleaned up has not.
     """
+    old = require_columns(read_model(spark, model), ["cnt", "total"], model)
     added = materialize(count_ngrams(new_lines, min_n=2))
     touched = materialize(added.select(drop_last_word("phrase").alias("prefix")).distinct())
     counts = merge_counts(prefilter(old_counts, drop_last_word("phrase"), touched), added)
-    old = read_model(spark, model)
     changes = materialize(
         cells.model_changes(
             old.join(touched, "prefix", "left_semi"),
@@ -124,7 +130,7 @@ def update_model(
 
 def snapshot_model(spark: SparkSession, history: str, model: str) -> None:
     """Compact a history of cell versions into a ranked snapshot, replacing any earlier one."""
-    write_model(cells.snapshot(read_table(spark, history, schema=schemas.MODEL_CELLS)), model)
+    write_model(cells.snapshot(read_cells(spark, history)), model)
 
 
 def remove_stale_words(spark: SparkSession, history: str, model: str) -> DataFrame:
@@ -132,7 +138,7 @@ def remove_stale_words(spark: SparkSession, history: str, model: str) -> DataFra
 
     Those go to the side table ``removed``. Returns a description of the prefixes they distorted.
     """
-    live = cells.live_model(read_table(spark, history, schema=schemas.MODEL_CELLS))
+    live = read_model(spark, history).select(*cells.CELL, "probability", "written_at")
     marked = materialize(cells.mark_stale(live))
     removed = marked.where("stale").drop("stale")
     write_model(marked.where("NOT stale").drop("stale"), model, {REMOVED: removed})

@@ -15,7 +15,7 @@ from phrasecast.scaling.joins import lookup
 from phrasecast.scaling.scratch import materialize
 from phrasecast.scaling.sizes import spread
 from phrasecast.sources import row_dumps, schemas
-from phrasecast.sources.models import read_model, write_model
+from phrasecast.sources.models import read_cells, read_model, write_model
 from phrasecast.sources.tables import publish_table, read_table
 
 CACHED_PREFIXES = "prefixes"
@@ -55,17 +55,26 @@ def store_wide_rows(spark: SparkSession, model: str, output: str) -> None:
     publish_table(model_rows(read_model(spark, model)), output, ["prefix"])
 
 
-def import_dumps(spark: SparkSession, dumps: str, model: str) -> None:
-    """Decode a table of store responses into a stored model, with a ``quarantine`` side table."""
+def decoded_dumps(spark: SparkSession, dumps: str, family: str) -> DataFrame:
+    """Every cell of a stored table of store responses, usable or not."""
     responses = spread(read_table(spark, dumps, schema=schemas.ROW_DUMPS))
-    cells = materialize(row_dumps.decode_cells(responses))
+    return row_dumps.decode_cells(responses, family)
+
+
+def import_dumps(
+    spark: SparkSession, dumps: str, model: str, family: str = row_dumps.FAMILY
+) -> None:
+    """Decode a table of store responses into a stored model, with a ``quarantine`` side table."""
+    cells = materialize(decoded_dumps(spark, dumps, family))
     write_model(row_dumps.newest_cells(cells), model, {QUARANTINE: row_dumps.unusable_cells(cells)})
 
 
-def export_dumps(spark: SparkSession, model: str, output: str) -> None:
+def export_dumps(
+    spark: SparkSession, model: str, output: str, family: str = row_dumps.FAMILY
+) -> None:
     """Write a model to a new folder as text files with one JSON row per line, for bulk loading."""
     files.require_absent(spark, output)
-    row_dumps.encode_model_rows(read_model(spark, model)).select("body").write.text(output)
+    row_dumps.encode_model_rows(read_model(spark, model), family).select("body").write.text(output)
 
 
 def cache_hot_prefixes(
@@ -80,6 +89,6 @@ def cache_hot_prefixes(
 
 def store_prefix_filter(spark: SparkSession, model: str, output: str) -> FilterReport:
     """Store a compact filter that tells which terms are surely not in a model."""
-    prefix_filter = build_prefix_filter(read_table(spark, model))
+    prefix_filter = build_prefix_filter(read_cells(spark, model))
     version = publish_table(prefix_filter.hint("rebalance"), output)
     return FilterReport(files.size_in_bytes(spark, version.folder))

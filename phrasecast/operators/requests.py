@@ -19,6 +19,11 @@ def typed_terms(requests: DataFrame) -> DataFrame:
     return requests.select(normalize_term("term").alias("typed")).distinct().where("typed != ''")
 
 
+def requested_prefixes(requests: DataFrame) -> DataFrame:
+    """The ``prefix`` that each request with a term asks for."""
+    return requests.select(normalize_term("term").alias("prefix")).dropna()
+
+
 def term_demand(requests: DataFrame) -> DataFrame:
     """The number of ``requests`` for each normalized term ``typed``, the empty one included."""
     return (

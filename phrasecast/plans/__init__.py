@@ -24,6 +24,7 @@ from phrasecast.plans import (
     store,
     streams,
     text,
+    upkeep,
     words,
 )
 
@@ -44,6 +45,7 @@ MODULES = (
     learning,
     approximate,
     streams,
+    upkeep,
 )
 
 

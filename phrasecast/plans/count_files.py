@@ -39,7 +39,7 @@ def write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the well-formed count lines as clean, sorted count files, and read those back."""
     output = dataset.new_output(spark, "counts")
     count_files.write_counts(count_files.usable_counts(_lines(spark, data_dir)), output)
-    return count_files.read_counts(spark, output)
+    return count_files.read_written_counts(spark, output)
 
 
 WRITE_COUNTS_SQL = f"WITH {sql.PARSED_COUNTS} SELECT phrase, cnt FROM parsed WHERE cnt IS NOT NULL"
@@ -74,7 +74,7 @@ def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     output = dataset.new_output(spark, "counts")
     log.info("%s", counting.merge_count_files(spark, [dataset.as_text_files(lines)], output))
     runs = counts.runs_per_phrase(count_files.usable_counts(lines))
-    return count_files.read_counts(spark, output).join(runs, "phrase", "left")
+    return count_files.read_written_counts(spark, output).join(runs, "phrase", "left")
 
 
 MERGE_COUNTS_SQL = f"""

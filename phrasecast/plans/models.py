@@ -28,7 +28,7 @@ def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = dataset.as_text_files(dataset.table(spark, data_dir, "count_lines"))
     output = dataset.new_output(spark, "model")
     modeling.build_model(spark, counts, output)
-    return models.read_model(spark, output)
+    return models.read_model(spark, output).drop("written_at")
 
 
 LANGUAGE_MODEL_JOB_SQL = f"""
@@ -40,7 +40,7 @@ def write_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus's model for lookup by prefix, and read it back."""
     output = dataset.new_output(spark, "model")
     models.write_model(model.model_from_lines(dataset.corpus(spark, data_dir)), output)
-    return models.read_model(spark, output)
+    return models.read_model(spark, output).drop("written_at")
 
 
 WRITE_MODEL_SQL = f"WITH {sql.COUNTS} SELECT {_MODEL_COLUMNS} FROM ({sql.model_of('counts')})"

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from phrasecast.jobs import modeling, serving
 from phrasecast.operators import cells
-from phrasecast.operators.model import model_from_lines
+from phrasecast.operators.model import language_model, model_from_lines
+from phrasecast.operators.ngrams import count_ngrams
 from phrasecast.plans import dataset, sql
+from phrasecast.scaling.scratch import materialize
 from phrasecast.scaling.sizes import spread
 from phrasecast.sources import row_dumps
 from phrasecast.sources.models import read_model, write_model
@@ -19,7 +21,8 @@ def model_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     write_model(dataset.model(spark, data_dir), stored)
     counts = dataset.as_text_files(dataset.table(spark, data_dir, "count_lines"))
     modeling.load_into_model(spark, counts, stored)
-    return read_model(spark, stored)
+    actions = read_table(spark, stored, modeling.ACTIONS)
+    return read_model(spark, stored).drop("written_at").join(actions, cells.CELL)
 
 
 _UPSERTED = """
@@ -60,8 +63,8 @@ FROM live FULL JOIN built USING (prefix, word) GROUP BY prefix
 def incremental_model_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the corpus's stored model with the fresh texts, and read the change set back."""
     stored = dataset.new_output(spark, "model")
-    write_model(model_from_lines(dataset.corpus(spark, data_dir)), stored)
-    old_counts = dataset.corpus_counts(spark, data_dir)
+    old_counts = materialize(count_ngrams(dataset.corpus(spark, data_dir), min_n=2))
+    write_model(language_model(old_counts), stored)
     modeling.update_model(spark, stored, old_counts, dataset.fresh_lines(spark, data_dir))
     return read_table(spark, stored, modeling.CHANGES)
 
@@ -140,7 +143,7 @@ def _decoded(json: str) -> str:
     return f"CASE WHEN json_type({json}) = 'VARCHAR' THEN {text} END"
 
 
-_DUMP_CELLS = rf"""
+DUMP_CELLS = rf"""
 WITH bodies AS (
     SELECT dump_id, fetched_at, CASE WHEN json_valid(body) THEN body -> '$.Row[0]' END AS first_row
     FROM row_dumps),
@@ -165,7 +168,7 @@ def decode_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("dump_id", "prefix", "word", "probability")
 
 
-DECODE_MODEL_ROWS_SQL = f"""{_DUMP_CELLS}
+DECODE_MODEL_ROWS_SQL = f"""{DUMP_CELLS}
 SELECT dump_id, prefix, word, probability FROM dump_cells WHERE prefix IS NOT NULL
 """
 
@@ -174,10 +177,10 @@ def dump_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import store responses as a stored model, quarantining the undecodable, and read it back."""
     output = dataset.new_output(spark, "model")
     serving.import_dumps(spark, dataset.path(data_dir, "row_dumps"), output)
-    return read_model(spark, output)
+    return read_model(spark, output).drop("written_at")
 
 
-DUMP_IMPORT_JOB_SQL = f"""{_DUMP_CELLS}
+DUMP_IMPORT_JOB_SQL = f"""{DUMP_CELLS}
 SELECT prefix, word, probability, dump_id FROM dump_cells WHERE prefix IS NOT NULL
 QUALIFY 1 = row_number() OVER (
     PARTITION BY prefix, word ORDER BY fetched_at DESC, dump_id DESC, probability DESC)
@@ -189,7 +192,7 @@ def dump_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_dumps.dump_replies(spread(dataset.table(spark, data_dir, "row_dumps")))
 
 
-DUMP_REPLIES_SQL = f"""{_DUMP_CELLS},
+DUMP_REPLIES_SQL = f"""{DUMP_CELLS},
 replies AS (
     SELECT dump_id, to_json(list(struct_pack(label := word, probability := written)
                                  ORDER BY probability DESC, word, written))::VARCHAR AS reply

@@ -1,17 +1,22 @@
 """Queries that backfill a streaming job from a whole table, and read what the job stored."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasecast.functions.times import micros, whole_periods
 from phrasecast.operators.cells import live_model
 from phrasecast.plans import dataset, sql
 from phrasecast.plans.autocomplete import SUGGEST_BATCH_SQL
 from phrasecast.scaling.scratch import scratch_folder
 from phrasecast.sources import schemas
-from phrasecast.sources.models import write_model
+from phrasecast.sources.models import read_model, write_model
 from phrasecast.streaming import answers, corpus, models, monitoring
 from phrasecast.streaming.batches import read_inbox
-from phrasecast.streaming.replay import DELIVERIES, arrival_periods, catch_up, deliver, replay
+from phrasecast.streaming.replay import catch_up, deliver, replay
+
+RELOAD_INTERVAL = timedelta(days=4)
 
 _ON_TIME = "logged_at <= requested_at + INTERVAL 1 HOUR"
 
@@ -31,22 +36,25 @@ def suggest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 SUGGEST_STREAM_SQL = SUGGEST_BATCH_SQL
 
 
-def suggest_stream_reloading(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_stream_reloading(
+    spark: SparkSession, data_dir: str, reload_every: timedelta = RELOAD_INTERVAL
+) -> DataFrame:
     """Answer the request stream with one running query while new model loads are published.
 
-    The log's time span is cut into periods. For each, the model as of its end is published and its
-    requests are then delivered; ``model_version`` shows which load answered a request.
+    At the start of each interval in which requests are logged, the cells written up to then are
+    published as a load. So no answer knows the future, and ``model_version`` names its load.
     """
     cells = dataset.table(spark, data_dir, "model_cells")
     requests = dataset.requests(spark, data_dir)
     model, inbox, output = (scratch_folder(spark) for _ in range(3))
     stream = read_inbox(spark, inbox, schemas.TERM_REQUESTS)
-    arrival = F.unix_micros("logged_at")
+    opens = whole_periods(F.unix_micros("logged_at"), reload_every) * micros(reload_every)
+    reloads = sorted(row[0] for row in requests.select(opens).distinct().collect())  # a calendar
     query = answers.answer_stream(stream, model, output, every="100 milliseconds")
     try:
-        for begin, end in arrival_periods(requests, arrival, DELIVERIES):
-            write_model(live_model(cells.where(F.unix_micros("written_at") < end)), model)
-            deliver(requests.where(arrival.between(begin, end - 1)), inbox)
+        for moment in reloads:
+            write_model(live_model(cells.where(F.unix_micros("written_at") <= moment)), model)
+            deliver(requests.where(opens == moment), inbox)
             catch_up(query)
     finally:
         query.stop()
@@ -54,24 +62,22 @@ def suggest_stream_reloading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUGGEST_STREAM_RELOADING_SQL = f"""
-WITH span AS (
-    SELECT epoch_us(min(logged_at)) AS first, epoch_us(max(logged_at)) + 1 - first AS length,
-           unnest(range(1, {DELIVERIES} + 1)) AS model_version
+WITH timed AS (
+    SELECT *, floor(epoch(logged_at) / {RELOAD_INTERVAL.total_seconds()})
+              * {RELOAD_INTERVAL.total_seconds()} AS opens
     FROM term_requests),
 periods AS (
-    SELECT model_version, first + length * (model_version - 1) // {DELIVERIES} AS opens,
-           first + length * model_version // {DELIVERIES} AS closes
-    FROM span),
+    SELECT opens, row_number() OVER (ORDER BY opens) AS model_version FROM timed GROUP BY opens),
 loads AS (
     SELECT model_version, prefix, word, arg_max(probability, written_at) AS probability
-    FROM periods JOIN model_cells ON epoch_us(written_at) < closes GROUP BY ALL),
+    FROM periods JOIN model_cells ON epoch(written_at) <= opens GROUP BY ALL),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY model_version, prefix ORDER BY probability DESC, word)
               AS rank
     FROM loads),
 asked AS (
     SELECT request_id, {sql.typed('term')} AS prefix, model_version
-    FROM term_requests JOIN periods ON epoch_us(logged_at) BETWEEN opens AND closes - 1)
+    FROM timed JOIN periods USING (opens))
 SELECT request_id,
        CASE WHEN prefix IS NULL THEN 'error' WHEN word IS NULL THEN 'miss' ELSE 'hit' END AS status,
        word AS label, probability, rank, model_version
@@ -123,7 +129,7 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("line_no"),
         lambda lines: models.keep_model_current(lines, output),
     )
-    return models.refreshed_model(spark, output).read()
+    return read_model(spark, output).select("prefix", "word", "cnt", "probability", "rank")
 
 
 STREAM_MODEL_REFRESH_SQL = f"""
@@ -200,7 +206,7 @@ def stream_typing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.unix_micros("logged_at"),
         lambda requests: monitoring.track_typing_sessions(requests, cells, output),
     )
-    return monitoring.typing_sessions(spark, output).read().drop("last_request_id", "closed")
+    return monitoring.typing_sessions(spark, output).read().drop("last_request_id")
 
 
 STREAM_TYPING_SESSIONS_SQL = f"""

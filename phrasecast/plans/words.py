@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from phrasecast.jobs.counting import count_words_in_files
 from phrasecast.operators.words import clean_lines, count_words, pattern_impact, total_input_words
 from phrasecast.plans import dataset, sql
-from phrasecast.sources.count_files import read_counts
+from phrasecast.sources.count_files import read_written_counts
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the word count from text files to count files, and read those back."""
     output = dataset.new_output(spark, "counts")
     count_words_in_files(spark, dataset.as_text_files(dataset.corpus(spark, data_dir)), output)
-    return read_counts(spark, output, key="word")
+    return read_written_counts(spark, output, key="word")
 
 
 WORD_COUNT_JOB_SQL = WORD_COUNT_SQL
@@ -58,7 +58,7 @@ def word_count_skip_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, corpus, output, case_sensitive=False, skip_files=skip_files
     )
     log.info("%s", report)
-    return read_counts(spark, output, key="word")
+    return read_written_counts(spark, output, key="word")
 
 
 WORD_COUNT_SKIP_JOB_SQL = WORD_COUNT_FILTERED_SQL

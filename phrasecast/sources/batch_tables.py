@@ -1,6 +1,7 @@
 """Stored tables that grow by numbered batches, for streams and incremental loads."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
@@ -10,18 +11,14 @@ from pyspark.sql.types import StructType
 
 from phrasecast import files
 from phrasecast.defaults import require_int
-from phrasecast.sources.tables import (
-    Version,
-    commit,
-    current_version,
-    finished_versions,
-    write_parquet,
-)
+from phrasecast.sources.tables import Version, commit, finished_versions, write_parquet
 
 Merge = Callable[[DataFrame], DataFrame]
 
 _MIN_BATCHES_TO_COMPACT = 8
 _MAX_UNCOMPACTED_BATCHES = 256
+# Batches lie in subfolders by number, so that an append lists only the newest ones.
+_BATCHES_PER_SHELF = 256
 
 
 @dataclass(frozen=True)
@@ -31,25 +28,33 @@ class BatchTable:
     Appending writes only the batch, and appending the same number again does nothing, which makes
     retries safe. Once the batches outweigh the last compacted copy they are folded into a new
     one, so the cost of upkeep follows the input and not the size of the table. Without ``merge``
-    the table is just its batches. ``merge`` sees the batch number in the column ``batch``.
+    the table is just its batches, and those of a full shelf are packed together once. ``merge``
+    sees the batch number in the column ``batch``. Files are in the order of ``sort_by``, and
+    ``content`` is the name by which ``find_table`` knows the table.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Merge | None = None
+    sort_by: Sequence[str] = ()
+    content: str | None = None
 
     def append(self, batch: int, rows: DataFrame) -> bool:
         """Store a batch unless it is stored already; tells whether it was new."""
         require_int("batch", batch, minimum=0)
-        stored = finished_versions(self.spark, self.path, "batch")
+        stored = self._stored("batch")
         not_older = [version.number for version in takewhile(lambda v: v.number >= batch, stored)]
         if batch in not_older:
             return False
         if not_older:
             raise ValueError(f"batch {batch} comes after batch {not_older[0]} of {self.path}")
+        if self.content and not files.exists(self.spark, _marker(self.path, self.content)):
+            files.write_small_file(self.spark, _marker(self.path, self.content), "")
         self._write("batch", batch, rows)
-        if self.merge and self._compaction_is_due():
+        if not self.merge:
+            self._pack_last_full_shelf()
+        elif self._compaction_is_due():
             self._write("compacted", batch, self.read())
         return True
 
@@ -60,20 +65,39 @@ class BatchTable:
 
     def unmerged(self) -> DataFrame:
         """The last compacted copy and the batches since, each row with its ``batch``."""
+        if not self.merge:
+            return self._scan([part for shelf in self._shelves() for part in self._on_shelf(shelf)])
         compacted, batches = self._parts()
         return self._scan(compacted + batches)
 
     def last_batch(self) -> DataFrame:
         """The rows of the newest batch alone."""
-        newest = current_version(self.spark, self.path, "batch")
+        newest = next(self._stored("batch"), None)
         return self._scan([newest] if newest else []).drop("batch")
 
+    def last_number(self) -> int | None:
+        """The number of the newest batch, if there is one."""
+        return next((version.number for version in self._stored("batch")), None)
+
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    def _shelves(self) -> list[str]:
+        names = [n for n in files.child_names(self.spark, self.path) if re.match(r"shelf-\d+$", n)]
+        names.sort(key=lambda name: -int(name.removeprefix("shelf-")))
+        # Tables of release 0.1 have their oldest batches at the top.
+        return [*(f"{self.path}/{name}" for name in names), self.path]
+
+    def _stored(self, kind: str) -> Iterator[Version]:
+        """Newest first; a shelf is listed only when the iteration gets to it."""
+        return (v for shelf in self._shelves() for v in finished_versions(self.spark, shelf, kind))
+
+    def _on_shelf(self, shelf: str) -> list[Version]:
+        packed = list(finished_versions(self.spark, shelf, "packed"))
+        return packed or list(finished_versions(self.spark, shelf, "batch"))
+
     def _parts(self) -> tuple[list[Version], list[Version]]:
-        compacted = current_version(self.spark, self.path, "compacted")
-        batches = finished_versions(self.spark, self.path, "batch")
+        compacted, batches = next(self._stored("compacted"), None), self._stored("batch")
         if compacted is None:
             return [], list(batches)
         return [compacted], list(takewhile(lambda v: v.number > compacted.number, batches))
@@ -85,10 +109,18 @@ class BatchTable:
         return self.spark.read.schema(stored).parquet(*[part.folder for part in parts])
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        stamped = rows.to(StructType.fromDDL(self.schema)).withColumn(
-            "batch", F.lit(batch).cast("long")
-        )
-        commit(self.spark, self.path, kind, batch, lambda folder: write_parquet(stamped, folder))
+        rows = rows.to(StructType.fromDDL(self.schema))
+        if self.sort_by:
+            ranged = rows if kind == "batch" else rows.repartitionByRange(*self.sort_by)
+            rows = ranged.sortWithinPartitions(*self.sort_by)
+        stamped = rows.withColumn("batch", F.lit(batch).cast("long"))
+        shelf = f"{self.path}/shelf-{batch // _BATCHES_PER_SHELF:06d}"
+        commit(self.spark, shelf, kind, batch, lambda folder: write_parquet(stamped, folder))
+
+    def _pack_last_full_shelf(self) -> None:
+        for shelf in self._shelves()[:-1][1:2]:
+            if len(parts := self._on_shelf(shelf)) > 1:
+                self._write("packed", parts[0].number, self._scan(parts))
 
     def _compaction_is_due(self) -> bool:
         compacted, batches = self._parts()
@@ -100,6 +132,18 @@ class BatchTable:
         return sum(files.size_in_bytes(self.spark, part.folder) for part in parts)
 
 
+def find_table(spark: SparkSession, path: str, content: str) -> str | None:
+    """The batch table with some content at a path, or in the output folder of a stream there."""
+    is_stream_output = files.exists(spark, f"{path}/checkpoint")
+    inside = files.child_names(spark, path) if is_stream_output else []
+    places = [path, *(f"{path}/{name}" for name in inside)]
+    return next((place for place in places if files.exists(spark, _marker(place, content))), None)
+
+
+def _marker(path: str, content: str) -> str:
+    return f"{path}/_holds-{content}"
+
+
 def summing(*keys: str) -> Merge:
     """Batches add up: all other columns are summed by key."""
 

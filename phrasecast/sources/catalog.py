@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from phrasecast import files
-from phrasecast.sources.count_files import COUNT_VALUE, PHRASE_FIELD
+from phrasecast.sources.count_files import PHRASE_FIELD, count_digits, count_value
 
 
 def declare_counts_table(spark: SparkSession, name: str, folder: str, by_run: bool = False) -> None:
@@ -27,7 +27,8 @@ def declare_counts_table(spark: SparkSession, name: str, folder: str, by_run: bo
     spark.sql(f"CREATE TABLE {name}_lines (line STRING) USING text {layout} LOCATION '{quoted}'")
     if by_run:
         spark.catalog.recoverPartitions(f"{name}_lines")
-    columns = f"{PHRASE_FIELD} AS phrase, {COUNT_VALUE} AS cnt" + (", run_id" if by_run else "")
+    count = count_value(count_digits(spark, folder))
+    columns = f"{PHRASE_FIELD} AS phrase, {count} AS cnt" + (", run_id" if by_run else "")
     spark.sql(f"CREATE VIEW {name} AS SELECT {columns} FROM {name}_lines")
 
 

@@ -1,38 +1,56 @@
 """Count files: lines of ``key<TAB>count`` without header, quoting or escaping.
 
 They go through Spark's text source, because its CSV source alters empty keys and keys with quotes.
+Counts from elsewhere may have 12 digits. Folders written here carry a marker that lifts this limit,
+so no sum is lost on its way from one job to the next.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasecast import files
 from phrasecast.defaults import TOP_PHRASES
 from phrasecast.functions.text import split_lines
 from phrasecast.operators.counts import top_ngrams
-from phrasecast.sources.text import read_lines
+from phrasecast.sources.text import BYTE_ORDER_MARK, read_lines, readable_line
 
 # How a column named line is taken apart. These are SQL text so that catalog views can share them.
 PHRASE_FIELD = r"substring_index(line, '\t', 1)"
 COUNT_FIELD = r"substring_index(substring_index(line || '\t', '\t', 2), '\t', -1)"
-COUNT_DIGITS = r"\A[0-9]{1,12}\z"
-COUNT_VALUE = f"if({COUNT_FIELD} RLIKE r'{COUNT_DIGITS}', try_cast({COUNT_FIELD} AS BIGINT), NULL)"
+
+INPUT_DIGITS = 12
+BIGINT_DIGITS = 19
+WIDE_COUNTS_MARKER = "_WIDE_COUNTS"
 
 
 class MalformedCountLine(ValueError):
     """A strict read met a line without a usable count."""
 
 
-def parse_count_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+def count_value(digits: int) -> str:
+    """SQL for a line's count; null unless it is a number of at most so many ASCII digits."""
+    is_number = rf"{COUNT_FIELD} RLIKE r'\A[0-9]{{1,{digits}}}\z'"
+    return f"if({is_number}, try_cast({COUNT_FIELD} AS BIGINT), NULL)"
+
+
+def count_digits(spark: SparkSession, folder: str) -> int:
+    """How many digits the counts in a folder may have."""
+    is_wide = files.exists(spark, f"{folder}/{WIDE_COUNTS_MARKER}")
+    return BIGINT_DIGITS if is_wide else INPUT_DIGITS
+
+
+def parse_count_lines(
+    lines: DataFrame, strict: bool = False, digits: int = INPUT_DIGITS
+) -> DataFrame:
     """Add ``status``, ``phrase`` and ``cnt`` to rows with a ``line``.
 
-    A count is 1 to 12 ASCII digits and further fields are ignored. ``status`` is ``ok``,
+    A count is 1 to ``digits`` ASCII digits and further fields are ignored. ``status`` is ``ok``,
     ``no_count`` or ``bad_count``; for the last two, ``phrase`` and ``cnt`` are null. With
     ``strict``, the lines are checked at once and any such line raises ``MalformedCountLine``.
     """
     is_ok = F.col("cnt").isNotNull()
     fault = F.when(F.expr(COUNT_FIELD) != "", "bad_count").otherwise("no_count")
-    parsed = lines.withColumn("cnt", F.expr(COUNT_VALUE)).select(
+    parsed = lines.withColumn("cnt", F.expr(count_value(digits))).select(
         *lines.columns,
         F.when(is_ok, "ok").otherwise(fault).alias("status"),
         F.when(is_ok, F.expr(PHRASE_FIELD)).alias("phrase"),
@@ -54,11 +72,14 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return faulty.select(*lines.columns, F.col("status").alias("reason"))
 
 
-def read_counts(
-    spark: SparkSession, *paths: str, key: str = "phrase", strict: bool = False
-) -> DataFrame:
-    """One ``(key, cnt)`` row per well-formed line of the given count files."""
-    return usable_counts(read_lines(spark, *paths), strict).toDF(key, "cnt")
+def read_written_counts(spark: SparkSession, folder: str, key: str = "phrase") -> DataFrame:
+    """Every row that ``write_counts`` was given. A line that is no such row fails the read."""
+    return read_lines(spark, folder).select(F.expr(PHRASE_FIELD).alias(key), _written_count())
+
+
+def _written_count() -> Column:
+    complaint = F.raise_error(F.concat(F.lit("damaged count line: "), "line"))
+    return F.coalesce(F.expr(count_value(BIGINT_DIGITS)), complaint).alias("cnt")
 
 
 def write_counts(counts: DataFrame, folder: str, key: str = "phrase") -> None:
@@ -67,7 +88,9 @@ def write_counts(counts: DataFrame, folder: str, key: str = "phrase") -> None:
     The folder gets its ``_SUCCESS`` marker only when every file is in place.
     """
     files.require_absent(counts.sparkSession, folder)
-    counts.sortWithinPartitions(key).select(F.concat_ws("\t", key, "cnt")).write.text(folder)
+    lines = counts.sortWithinPartitions(key).select(readable_line(F.concat_ws("\t", key, "cnt")))
+    files.write_small_file(counts.sparkSession, f"{folder}/{WIDE_COUNTS_MARKER}", "")
+    lines.write.mode("append").text(folder)
 
 
 def export_top(counts: DataFrame, path: str, k: int = TOP_PHRASES) -> None:
@@ -75,13 +98,15 @@ def export_top(counts: DataFrame, path: str, k: int = TOP_PHRASES) -> None:
     files.require_absent(counts.sparkSession, path)
     report = sorted(top_ngrams(counts, k).collect())
     text = "".join(f"{row.phrase}\t{row.cnt}\n" for row in report)
-    files.write_small_file(counts.sparkSession, path, text)
+    spare_mark = BYTE_ORDER_MARK if text.startswith(BYTE_ORDER_MARK) else ""
+    files.write_small_file(counts.sparkSession, path, spare_mark + text)
 
 
 def read_top(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported ranking; ``rank`` is the line number."""
+    text = F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}", "")
     lines = spark.read.text(path, wholetext=True).select(
-        F.posexplode(split_lines("value")).alias("index", "line")
+        F.posexplode(split_lines(text)).alias("index", "line")
     )
     rank = (F.col("index") + 1).cast("long")
-    return usable_counts(lines).select(rank.alias("rank"), "phrase", "cnt")
+    return lines.select(rank.alias("rank"), F.expr(PHRASE_FIELD).alias("phrase"), _written_count())

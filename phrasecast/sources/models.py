@@ -1,12 +1,32 @@
-"""Next-word models on storage, laid out for lookup by prefix."""
+"""Next-word models on storage, laid out for lookup by prefix.
 
-from collections.abc import Mapping
+Every stored model has ``prefix``, ``word``, ``probability`` and ``written_at``, and may have more.
+The readers take a published model, the output of a stream that keeps one, or plain Parquet files of
+cell versions. Anything else raises ``UnknownLayout``.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasecast.operators.cells import live_model
-from phrasecast.sources.tables import MAIN_PART, publish, publish_table, read_table, write_parquet
+from phrasecast.operators.cells import CELL, live_model
+from phrasecast.sources import schemas
+from phrasecast.sources.batch_tables import BatchTable, find_table, replacing
+from phrasecast.sources.tables import (
+    MAIN_PART,
+    UnknownLayout,
+    current_version,
+    holds_plain_files,
+    is_parquet,
+    publish,
+    publish_table,
+    read_table,
+    write_parquet,
+)
+
+MODEL_COLUMNS = (*CELL, "probability", "written_at")
 
 _FOLDER_MODELS = (
     "folder STRING, prefix STRING, word STRING, cnt BIGINT, total BIGINT, probability DOUBLE, "
@@ -14,21 +34,82 @@ _FOLDER_MODELS = (
 )
 
 
+class StoredModel(NamedTuple):
+    """A model as it stood at one instant."""
+
+    live: DataFrame
+    """One row per prefix and word."""
+    cells: DataFrame
+    """Those rows and any older versions of them that the store holds."""
+    version: int | None
+    """The number of the last version or batch; plain files have none."""
+
+
 def write_model(
     model: DataFrame, path: str, side_tables: Mapping[str, DataFrame] | None = None
 ) -> None:
-    """Replace the stored model as a whole, sorted so that a lookup reads one key range."""
-    publish_table(model, path, ["prefix", "word"], side_tables)
+    """Replace the stored model as a whole, sorted so that a lookup reads one key range.
+
+    A model without ``written_at`` is stamped with the present time.
+    """
+    if "written_at" not in model.columns:
+        model = model.withColumn("written_at", F.current_timestamp())
+    publish_table(require_columns(model, MODEL_COLUMNS, path), path, CELL, side_tables)
+
+
+def cell_table(spark: SparkSession, path: str) -> BatchTable:
+    """A model that grows by batches of cell writes."""
+    return BatchTable(spark, path, schemas.MODEL_CELLS, live_model, CELL, "model-cells")
+
+
+def prefix_table(spark: SparkSession, path: str) -> BatchTable:
+    """A model in which each batch replaces all words of some prefixes."""
+    schema = f"{schemas.MODEL_CELLS}, cnt BIGINT, rank BIGINT"
+    return BatchTable(spark, path, schema, replacing("prefix"), CELL, "model-prefixes")
+
+
+def open_model(spark: SparkSession, path: str) -> StoredModel:
+    """The present state of a stored model, in any of its layouts."""
+    if version := current_version(spark, path):
+        rows = _read_cell_files(spark, f"{version.folder}/{MAIN_PART}")
+        return StoredModel(rows, rows, version.number)
+    if found := find_table(spark, path, "model-cells"):
+        table = cell_table(spark, found)
+        return StoredModel(table.read(), table.unmerged().drop("batch"), table.last_number())
+    if found := find_table(spark, path, "model-prefixes"):
+        table = prefix_table(spark, found)
+        rows = table.read()
+        return StoredModel(rows, rows, table.last_number())
+    if not holds_plain_files(spark, path):
+        raise FileNotFoundError(f"no finished model at {path}")
+    history = _read_cell_files(spark, path)
+    return StoredModel(live_model(history), history, None)
 
 
 def read_model(spark: SparkSession, path: str) -> DataFrame:
-    """A stored model with one row per prefix and word.
+    """A stored model with one row per prefix and word."""
+    return open_model(spark, path).live
 
-    A raw cell history, which has ``written_at`` but is not ranked, is reduced to its newest cells.
-    """
-    stored = read_table(spark, path)
-    is_history = "written_at" in stored.columns and "rank" not in stored.columns
-    return live_model(stored) if is_history else stored
+
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """All cell versions that a stored model holds."""
+    return open_model(spark, path).cells
+
+
+def require_columns(model: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+    """Refuse a model that lacks a column, which would otherwise read as null."""
+    if missing := [name for name in columns if name not in model.columns]:
+        raise UnknownLayout(f"the model at {path} has no {' or '.join(missing)}")
+    return model
+
+
+def _read_cell_files(spark: SparkSession, path: str) -> DataFrame:
+    if not is_parquet(spark, path):
+        raise UnknownLayout(f"{path} holds no model")
+    found = require_columns(spark.read.parquet(path), MODEL_COLUMNS, path)
+    # Times are UTC, also in files that do not say so.
+    dated = found.withColumn("written_at", F.col("written_at").cast("timestamp_ltz"))
+    return spark.read.schema(dated.schema).parquet(path)
 
 
 def write_folder_models(models: DataFrame, path: str) -> None:

@@ -21,7 +21,7 @@ from phrasecast.sources.text import read_lines
 FAMILY = "prob"
 """The column family that holds the probabilities."""
 
-_END_MARK = "end of body"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_cells(dumps: DataFrame, family: str = FAMILY) -> DataFrame:
@@ -59,8 +59,11 @@ def _decode_bodies(dumps: DataFrame, family: str) -> DataFrame:
         return F.struct(word.alias("word"), value.alias("value"))
 
     # The parser stops after the first value. Only a mark behind the body shows nothing trails it.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    complete = _json_string(F.col("json"), "$[1]").eqNullSafe(_END_MARK)
+    # The mark is the body's hash, which the body cannot hold itself.
+    mark = F.hex(F.xxhash64("body"))
+    text = F.format_string('[%s,"%s"]', "body", mark)
+    wrapped = F.coalesce(F.try_parse_json(text), F.try_parse_json(_without_repeated_keys(text)))
+    complete = _json_string(F.col("json"), "$[1]").eqNullSafe(mark)
     listed = F.try_variant_get("json", "$[0].Row[0].Cell", "array<variant>")
     single = F.array_compact(F.array(F.try_variant_get("json", "$[0].Row[0].Cell", "variant")))
     cells = F.transform(F.coalesce(listed, single), decode)
@@ -73,6 +76,16 @@ def _decode_bodies(dumps: DataFrame, family: str) -> DataFrame:
     )
 
 
+def _without_repeated_keys(wrapped: Column) -> Column:
+    """A wrapped body reduced to the known fields. Variants refuse a repeated key; JSON does not."""
+    body, mark = (F.get(F.from_json(wrapped, "ARRAY<STRING>", _STRICT_JSON), i) for i in (0, 1))
+    rows = F.from_json(body, "Row ARRAY<STRUCT<key: STRING, Cell: STRING>>")["Row"]
+    cells = "ARRAY<STRUCT<column: STRING, `$`: STRING>>"
+    known = F.transform(rows, lambda row: row.withField("Cell", F.from_json(row["Cell"], cells)))
+    rewritten = F.format_string('[%s,"%s"]', F.to_json(F.struct(known.alias("Row"))), mark)
+    return F.when(wrapped.rlike(r"\A\[\s*\{"), rewritten)
+
+
 def decode_model_rows(dumps: DataFrame, family: str = FAMILY) -> DataFrame:
     """Every usable cell as ``prefix``, ``word`` and ``probability``, beside its dump's columns."""
     return decode_cells(dumps, family).where(F.isnull("reason")).drop("reason")
@@ -85,7 +98,8 @@ def newest_cells(cells: DataFrame) -> DataFrame:
         cells.where(F.isnull("reason"))
         .groupBy("prefix", "word")
         .agg(winner.alias("winner"))
-        .select("prefix", "word", "winner.probability", "winner.dump_id")
+        .select("prefix", "word", "winner.probability", "winner.dump_id", "winner.fetched_at")
+        .withColumnRenamed("fetched_at", "written_at")
     )
 
 
@@ -106,10 +120,15 @@ def dump_replies(dumps: DataFrame, family: str = FAMILY) -> DataFrame:
     return _decode_bodies(dumps, family).select("dump_id", reply.alias("reply"))
 
 
+def cell_column(family: str) -> Column:
+    """The encoded column name of each row's ``word``."""
+    return to_base64(F.concat(F.lit(f"{family}:"), "word"))
+
+
 def encode_model_rows(model: DataFrame, family: str = FAMILY) -> DataFrame:
     """One JSON ``body`` per ``prefix``, with its cells in word order."""
     cell = F.struct(
-        to_base64(F.concat(F.lit(f"{family}:"), "word")).alias("column"),
+        cell_column(family).alias("column"),
         to_base64(probability_text(F.col("probability"))).alias("$"),
     )
     cells = F.sort_array(F.collect_list(F.struct("word", cell.alias("cell"))))["cell"]

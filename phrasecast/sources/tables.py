@@ -18,6 +18,10 @@ from phrasecast import files
 MAIN_PART = "rows"
 
 
+class UnknownLayout(ValueError):
+    """A path holds something other than what a job needs."""
+
+
 class Version(NamedTuple):
     """One finished write."""
 
@@ -57,7 +61,7 @@ def commit(
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Version:
     """Make whatever ``write`` puts into the folder it is given the table's next version."""
-    if _holds_plain_files(spark, path):
+    if holds_plain_files(spark, path):
         raise FileExistsError(f"{path} holds files that are not versions of a table")
     current = current_version(spark, path)
     return commit(spark, path, "version", current.number + 1 if current else 1, write)
@@ -98,12 +102,19 @@ def read_table(
 ) -> DataFrame:
     """The current rows, or a side table, of a published table. Plain Parquet is read as it is."""
     reader = spark.read.schema(schema) if schema else spark.read
-    if part == MAIN_PART and _holds_plain_files(spark, path):
+    if part == MAIN_PART and holds_plain_files(spark, path):
         return reader.parquet(path)
     if current := current_version(spark, path):
         return reader.parquet(f"{current.folder}/{part}")
     raise FileNotFoundError(f"no finished table at {path}")
 
 
-def _holds_plain_files(spark: SparkSession, path: str) -> bool:
+def holds_plain_files(spark: SparkSession, path: str) -> bool:
+    """Whether a path holds anything but versions of a table."""
     return any(not n.startswith(("version-", "_", ".")) for n in files.child_names(spark, path))
+
+
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a Parquet file or a folder of them, judged by one file's first bytes."""
+    names = spark.read.text(path).inputFiles() if files.exists(spark, path) else []
+    return bool(names) and files.starts_with(spark, names[0], b"PAR1\x15")

@@ -1,9 +1,11 @@
 """Plain text files: the corpus and the lists of skip patterns."""
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BYTE_ORDER_MARK = "\ufeff"
+
 MAX_PATTERNS = 10_000
 """Patterns become literals of the query plan, so there is a limit to how many are accepted."""
 
@@ -19,7 +21,18 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 def write_lines(lines: DataFrame, folder: str, folder_per: str | None = None) -> None:
     """Write the ``line`` column as text files, optionally in one subfolder per column value."""
     partitions = [folder_per] if folder_per else []
-    lines.select("line", *partitions).write.partitionBy(partitions).text(folder)
+    line = readable_line(F.col("line"))
+    lines.select(line, *partitions).write.partitionBy(partitions).text(folder)
+
+
+def readable_line(line: Column) -> Column:
+    """A line as it must be written in order to be read back unchanged.
+
+    Readers drop U+FEFF from the start of a file, so a task's first line gets one to spare.
+    """
+    is_first = F.monotonically_increasing_id() % (1 << 33) == 0
+    at_risk = is_first & line.startswith(BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line).alias("line")
 
 
 def read_skip_patterns(spark: SparkSession, *paths: str) -> list[str]:

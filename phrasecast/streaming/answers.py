@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from phrasecast.functions.text import normalize_term
+from phrasecast.operators.requests import requested_prefixes
 from phrasecast.operators.suggest import suggest_batch
-from phrasecast.scaling.joins import prefilter
+from phrasecast.scaling.joins import only_keys
 from phrasecast.sources.batch_tables import BatchTable
-from phrasecast.sources.tables import MAIN_PART, current_version
+from phrasecast.sources.models import open_model
 from phrasecast.streaming.batches import for_each_batch
 
 _ANSWERS = (
@@ -25,21 +25,18 @@ def answers(spark: SparkSession, output: str) -> BatchTable:
 def answer_stream(
     requests: DataFrame, model: str, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Answer every arriving request row from a published model, as ``suggest_batch`` would.
+    """Answer every arriving request row from a stored model, as ``suggest_batch`` would.
 
     Each batch uses the model's newest finished version and notes it as ``model_version``, so a new
-    load takes effect without a restart, and a load in progress is never seen.
+    load takes effect without a restart, and a load in progress is never seen. Only the prefixes
+    that a batch asks for are ranked.
     """
     spark = requests.sparkSession
 
     def handle(batch: DataFrame, number: int) -> None:
-        version = current_version(spark, model)
-        if version is None:
-            raise FileNotFoundError(f"no published model at {model}")
-        cells = spark.read.parquet(f"{version.folder}/{MAIN_PART}")
-        asked_for = prefilter(cells, "prefix", batch.select(normalize_term("term").alias("typed")))
-        answered = suggest_batch(asked_for, batch)
-        answered = answered.withColumn("model_version", F.lit(version.number))
+        stored = open_model(batch.sparkSession, model)
+        answered = suggest_batch(only_keys(stored.live, requested_prefixes(batch)), batch)
+        answered = answered.withColumn("model_version", F.lit(stored.version).cast("long"))
         answers(spark, output).append(number, answered)
 
     return for_each_batch(requests.select("request_id", "term"), output, handle, every)

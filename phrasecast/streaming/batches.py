@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phrasecast.scaling.scratch import scratch_scope
@@ -27,14 +28,14 @@ def thin_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows that repeat the key of a row just before them, ahead of ``dropDuplicates``.
 
     On a stream, that operator shuffles every row, so a flood of copies would all reach one task.
+    Spark has no partial step for it. Only the keys leave the JVM for this one.
     """
-    key_names = list(keys)
 
-    def thin(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield chunk.filter(~chunk.select(key_names).to_pandas().duplicated().to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first(key: pa.Array) -> pa.Array:
+        return pa.array(~pa.RecordBatch.from_struct_array(key).to_pandas().duplicated())
 
-    return stream.mapInArrow(thin, stream.schema)
+    return stream.where(is_first.asNondeterministic()(F.struct(*keys)))
 
 
 def for_each_batch(

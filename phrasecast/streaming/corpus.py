@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phrasecast.functions.times import micros, micros_between, utc_date
-from phrasecast.jobs.counting import stored_counts
 from phrasecast.operators.ngrams import count_ngrams
 from phrasecast.operators.words import count_words
 from phrasecast.sources import schemas
 from phrasecast.sources.batch_tables import BatchTable, summing
+from phrasecast.sources.counts import stored_counts
 from phrasecast.streaming.batches import for_each_batch, thin_copies
 
 
@@ -20,18 +20,23 @@ def phrase_counts(spark: SparkSession, output: str) -> BatchTable:
     return stored_counts(spark, f"{output}/counts")
 
 
-def keep_phrase_counts(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def keep_phrase_counts(
+    lines: DataFrame, output: str, every: str | None = None, first_batch: int = 0
+) -> StreamingQuery:
     """Keep phrase counts current, counting each ``file_id`` and ``byte_offset`` only once.
 
     A line may be redelivered at any later time, so the two numbers stay in the on-disk state for
-    good. The counts themselves are kept in a table and not in the state.
+    good. The counts themselves are kept in a table and not in the state. The stream numbers its
+    batches there from ``first_batch``, so that others may have started the table.
     """
     counts = phrase_counts(lines.sparkSession, output)
     line_key = ["file_id", "byte_offset"]
     new_lines = thin_copies(lines.select(*line_key, "line"), line_key).dropDuplicates(line_key)
-    return for_each_batch(
-        new_lines, output, lambda batch, number: counts.append(number, count_ngrams(batch)), every
-    )
+
+    def handle(batch: DataFrame, number: int) -> None:
+        counts.append(first_batch + number, count_ngrams(batch))
+
+    return for_each_batch(new_lines, output, handle, every)
 
 
 def daily_word_counts(spark: SparkSession, output: str) -> BatchTable:

@@ -1,25 +1,24 @@
 """Keeping a stored model current while counts or cell writes arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phrasecast.defaults import THRESHOLD, WORDS_PER_PREFIX, require_int
-from phrasecast.functions.phrases import drop_last_word
-from phrasecast.jobs.counting import stored_counts
-from phrasecast.operators.cells import live_model
+from phrasecast.operators.cells import CELL, live_model
 from phrasecast.operators.counts import merge_counts
-from phrasecast.operators.model import drop_unigrams, language_model
-from phrasecast.scaling.joins import prefilter
+from phrasecast.operators.model import drop_unigrams, language_model, split_prefix
+from phrasecast.scaling.joins import only_keys
 from phrasecast.sources import schemas
-from phrasecast.sources.batch_tables import BatchTable, replacing
+from phrasecast.sources.batch_tables import BatchTable, summing
 from phrasecast.sources.count_files import malformed_lines, usable_counts
+from phrasecast.sources.models import cell_table, prefix_table
 from phrasecast.streaming.batches import for_each_batch
 
 
 def refreshed_model(spark: SparkSession, output: str) -> BatchTable:
     """The model that ``keep_model_current`` keeps."""
-    schema = "prefix STRING, word STRING, cnt BIGINT, probability DOUBLE, rank BIGINT"
-    return BatchTable(spark, f"{output}/model", schema, replacing("prefix"))
+    return prefix_table(spark, f"{output}/model")
 
 
 def quarantined_lines(spark: SparkSession, output: str) -> BatchTable:
@@ -36,19 +35,21 @@ def keep_model_current(
 ) -> StreamingQuery:
     """Add arriving count lines to stored sums, and rebuild the prefixes that they touch.
 
-    The sums keep phrases below the threshold too, since later batches can lift them over it.
+    The sums keep phrases below the threshold too, since later batches can lift them over it. They
+    are laid out by prefix, and only those of the touched prefixes are added up and ranked.
     """
     require_int("threshold", threshold)
     require_int("top_n", top_n, minimum=1)
     spark = lines.sparkSession
-    sums = stored_counts(spark, f"{output}/counts")
+    schema = "prefix STRING, word STRING, cnt BIGINT"
+    sums = BatchTable(spark, f"{output}/sums", schema, summing(*CELL), CELL)
 
     def handle(batch: DataFrame, number: int) -> None:
         quarantined_lines(spark, output).append(number, malformed_lines(batch))
-        sums.append(number, merge_counts(drop_unigrams(usable_counts(batch))))
-        touched = sums.last_batch().select(drop_last_word("phrase").alias("prefix"))
-        counts = prefilter(sums.read(), drop_last_word("phrase"), touched)
-        rebuilt = language_model(counts, threshold, top_n).join(touched.distinct(), "prefix")
+        sums.append(number, split_prefix(merge_counts(drop_unigrams(usable_counts(batch)))))
+        touched = only_keys(sums.unmerged(), sums.last_batch().select("prefix"))
+        counts = merge_counts(touched.withColumn("phrase", F.concat_ws(" ", *CELL)))
+        rebuilt = language_model(counts, threshold, top_n).withColumn("written_at", F.now())
         refreshed_model(spark, output).append(number, rebuilt)
 
     return for_each_batch(lines, output, handle, every)
@@ -56,7 +57,7 @@ def keep_model_current(
 
 def mirrored_cells(spark: SparkSession, output: str) -> BatchTable:
     """The live model that ``mirror_cells`` keeps."""
-    return BatchTable(spark, f"{output}/cells", schemas.MODEL_CELLS, live_model)
+    return cell_table(spark, f"{output}/cells")
 
 
 def mirror_cells(cells: DataFrame, output: str, every: str | None = None) -> StreamingQuery:

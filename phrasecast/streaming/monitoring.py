@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from phrasecast.functions.text import normalize_term
 from phrasecast.functions.times import micros, micros_between, utc_date
-from phrasecast.operators.requests import flag_stored
-from phrasecast.operators.sessions import SESSION_GAP, merge_sessions, single_request_sessions
+from phrasecast.operators.requests import flag_stored, requested_prefixes
+from phrasecast.operators.sessions import merge_sessions, single_request_sessions
 from phrasecast.scaling.groups import top_per_group
+from phrasecast.scaling.joins import only_keys
 from phrasecast.sources import schemas
 from phrasecast.sources.batch_tables import BatchTable, replacing, summing
 from phrasecast.streaming.batches import for_each_batch, thin_copies
@@ -18,21 +19,16 @@ from phrasecast.streaming.batches import for_each_batch, thin_copies
 MAX_DELAY = timedelta(hours=1)
 """A request that is logged longer than this after it was made is late."""
 
-LOG_DISORDER = timedelta(hours=1)
-"""How far the stream may depart from ``logged_at`` order. It bounds the state that is kept."""
-
 
 def _first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each request once.
+    """Each request once, in whatever order it and its copies come. Its id stays in the state."""
+    return thin_copies(requests, ["request_id"]).dropDuplicates(["request_id"])
 
-    A copy has the ``logged_at`` of its original, so the watermark drops one that comes too late
-    for the state to remember.
-    """
-    return (
-        thin_copies(requests, ["request_id"])
-        .withWatermark("logged_at", f"{LOG_DISORDER.total_seconds():.0f} seconds")
-        .dropDuplicates(["request_id", "logged_at"])
-    )
+
+def _with_hits(requests: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``hit``, looking at no more of the model than the requests ask for."""
+    asked_for = only_keys(model, requested_prefixes(requests))
+    return flag_stored(requests, asked_for, normalize_term("term"), "hit")
 
 
 def _is_late() -> Column:
@@ -71,7 +67,7 @@ def monitor_hit_rates(
         on_time = batch.where(~_is_late()).select("requested_at", "term")
         hit, error = F.col("hit"), F.isnull("term")
         outcomes = (
-            flag_stored(on_time, model, normalize_term("term"), "hit")
+            _with_hits(on_time, model)
             .groupBy(F.window("requested_at", window, slide)["start"].alias("window_start"))
             .agg(
                 F.count_if(hit).alias("hits"),
@@ -99,13 +95,13 @@ def keep_top_terms(
     """
     spark = requests.sparkSession
     schema = "request_day DATE, typed STRING, requests BIGINT"
-    demand = BatchTable(spark, f"{output}/demand", schema, summing("request_day", "typed"))
+    key = ["request_day", "typed"]
+    demand = BatchTable(spark, f"{output}/demand", schema, summing(*key), key)
 
     def handle(batch: DataFrame, number: int) -> None:
         arrived = batch.groupBy("request_day", "typed").agg(F.count("*").alias("requests"))
         demand.append(number, arrived)
-        days = F.broadcast(demand.last_batch().select("request_day").distinct())  # calendar-sized
-        affected = demand.read().join(days, "request_day", "left_semi")
+        affected = only_keys(demand.read(), demand.last_batch().select("request_day"))
         ranking = top_per_group(affected, ["request_day"], [F.desc("requests"), "typed"], k)
         daily_top_terms(spark, output).append(number, ranking)
 
@@ -114,23 +110,16 @@ def keep_top_terms(
         utc_date("requested_at").alias("request_day"),
         normalize_term("term").alias("typed"),
     )
-    counted = thin_copies(terms.where(F.col("typed") != ""), ["request_id"])
-    return for_each_batch(counted.dropDuplicates(["request_id"]), output, handle, every)
+    return for_each_batch(_first_deliveries(terms.where("typed != ''")), output, handle, every)
 
 
 def typing_sessions(spark: SparkSession, output: str) -> BatchTable:
-    """The sessions that ``track_typing_sessions`` keeps. Once ``closed``, a row never changes."""
-
-    def drop_superseded(rows: DataFrame) -> DataFrame:
-        last_batch = rows.select(F.max("batch")).scalar()
-        return rows.where(F.col("closed") | (F.col("batch") == last_batch))
-
+    """The sessions that ``track_typing_sessions`` keeps."""
     schema = (
         "visitor_id BIGINT, started_at TIMESTAMP, ended_at TIMESTAMP, "
-        "requests BIGINT, hits BIGINT, "
-        "last_request_id BIGINT, last_term STRING, closed BOOLEAN"
+        "requests BIGINT, hits BIGINT, last_request_id BIGINT, last_term STRING"
     )
-    return BatchTable(spark, f"{output}/sessions", schema, drop_superseded)
+    return BatchTable(spark, f"{output}/sessions", schema, merge_sessions, ["visitor_id"])
 
 
 def track_typing_sessions(
@@ -138,18 +127,13 @@ def track_typing_sessions(
 ) -> StreamingQuery:
     """Group each visitor's on-time requests into sessions, and count the hits in each.
 
-    Every batch stores the sessions that it closes and all that are still open, and the next batch
-    goes on from those. So the latest sessions can be read at once, without waiting for more input.
+    Every batch stores the sessions of its own requests, and the table joins those that touch. So
+    the latest sessions can be read at once, and a request may arrive after any delay.
     """
     sessions = typing_sessions(requests.sparkSession, output)
 
     def handle(batch: DataFrame, number: int) -> None:
-        arrived = single_request_sessions(flag_stored(batch, model, normalize_term("term"), "hit"))
-        still_open = sessions.last_batch().where(~F.col("closed")).drop("closed")
-        silence = micros_between("ended_at", batch.select(F.max("logged_at")).scalar())
-        closed = F.coalesce(silence > micros(SESSION_GAP + MAX_DELAY + LOG_DISORDER), F.lit(False))
-        merged = merge_sessions(still_open.unionByName(arrived))
-        sessions.append(number, merged.withColumn("closed", closed))
+        sessions.append(number, merge_sessions(single_request_sessions(_with_hits(batch, model))))
 
     counted = requests.where(F.col("visitor_id").isNotNull() & ~_is_late())
     return for_each_batch(_first_deliveries(counted), output, handle, every)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from phrasecast import files
 from phrasecast.scaling.scratch import scratch_folder
 from phrasecast.streaming.batches import read_inbox
 
@@ -43,3 +44,12 @@ def replay(
     for begin, end in arrival_periods(table, arrival, deliveries):
         deliver(table.where(arrival.between(begin, end - 1)), inbox)
         start_job(stream).awaitTermination()
+
+
+def backlog(table: DataFrame, arrival: Column, deliveries: int = DELIVERIES) -> DataFrame:
+    """A whole table as a stream that waits in an inbox, to be read in several batches."""
+    spark, inbox = table.sparkSession, scratch_folder(table.sparkSession)
+    for begin, end in arrival_periods(table, arrival, deliveries):
+        deliver(table.where(arrival.between(begin, end - 1)), inbox)
+    bytes_per_batch = files.size_in_bytes(spark, inbox) // deliveries
+    return read_inbox(spark, inbox, table.schema.toDDL(), bytes_per_batch)

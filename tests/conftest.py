@@ -1,5 +1,6 @@
 import pytest
 
+from phrasecast import cli
 from phrasecast.scaling.scratch import scratch_scope
 from phrasecast.session import build_session
 from tests.odd_dataset import write_odd_dataset
@@ -73,3 +74,12 @@ def data_dir(request):
         return sample_dir()
     request.getfixturevalue("as_if_large")
     return request.getfixturevalue("odd_dir")
+
+
+@pytest.fixture
+def command(spark, capsys):
+    def run(*arguments):
+        cli.run(spark, cli.build_parser().parse_args([str(argument) for argument in arguments]))
+        return capsys.readouterr().out
+
+    return run

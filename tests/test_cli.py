@@ -13,15 +13,6 @@ from phrasecast.streaming.models import mirrored_cells
 from tests.support import at, rows_of, sample_dir, write_table, write_text
 
 
-@pytest.fixture
-def command(spark, capsys):
-    def run(*arguments):
-        cli.run(spark, cli.build_parser().parse_args([str(argument) for argument in arguments]))
-        return capsys.readouterr().out
-
-    return run
-
-
 def test_from_text_files_to_a_reply(command, tmp_path):
     corpus = write_text(tmp_path / "corpus", a="to be\nto be\nto be\nto go\n")
     command("count-phrases", corpus, tmp_path / "counts", "--max-words", 2)

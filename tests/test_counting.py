@@ -6,6 +6,7 @@ from phrasecast.jobs import counting
 from phrasecast.operators.counts import inconsistent_counts, merge_counts
 from phrasecast.operators.ngrams import count_ngrams, expand_ngrams, text_lines
 from phrasecast.sources import catalog, count_files
+from phrasecast.sources.counts import read_counts
 from phrasecast.sources.text import read_lines
 from tests import brute_force
 from tests.odd_dataset import ODD_LINES
@@ -117,7 +118,7 @@ def test_word_job_fails_on_bad_pattern_files(spark, tmp_path):
 def test_count_files_keep_awkward_keys(spark, tmp_path):
     rows = [("", 1), ('"hi"', 2), (" a, b ", 0), ("\\N", 2**35), ("#é\0\u2028\x0b", 5)]
     count_files.write_counts(frame(spark, "phrase STRING, cnt BIGINT", rows), str(tmp_path / "out"))
-    assert_same_rows(count_files.read_counts(spark, str(tmp_path / "out"), strict=True), rows)
+    assert_same_rows(read_counts(spark, str(tmp_path / "out"), strict=True), rows)
 
 
 @pytest.mark.parametrize(
@@ -125,9 +126,9 @@ def test_count_files_keep_awkward_keys(spark, tmp_path):
 )
 def test_a_strict_read_names_the_fault(spark, tmp_path, line, fault):
     folder = write_text(tmp_path, counts=f"a b\t3\textra\n{line}\n")
-    assert rows_of(count_files.read_counts(spark, folder)) == [("a b", 3)]
+    assert rows_of(read_counts(spark, folder)) == [("a b", 3)]
     with pytest.raises(count_files.MalformedCountLine, match=fault):
-        count_files.read_counts(spark, folder, strict=True)
+        read_counts(spark, folder, strict=True)
 
 
 def test_merge_job_reports_skipped_lines(spark, tmp_path):

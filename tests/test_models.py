@@ -66,7 +66,7 @@ def test_malformed_lines_are_quarantined_or_fatal(spark, tmp_path):
     assert not (tmp_path / "model").exists()
 
     modeling.build_model(spark, counts, model)
-    assert rows_of(models.read_model(spark, model)) == [("a", "b", 3, 3, 1.0, 1)]
+    assert rows_of(models.read_model(spark, model).drop("written_at")) == [("a", "b", 3, 3, 1.0, 1)]
     quarantine = rows_of(read_table(spark, model, modeling.QUARANTINE))
     assert [(path[-5:], line, reason) for path, line, reason in quarantine] == [
         ("a.txt", "a c\tmany", "bad_count"),
@@ -80,7 +80,9 @@ def test_a_load_keeps_old_words_and_can_be_repeated(spark, tmp_path):
     counts = write_text(tmp_path / "counts", a="the dog\t27\nthe cat\t3\n")
     for dog_action in ("inserted", "replaced"):
         modeling.load_into_model(spark, counts, model)
-        assert rows_of(models.read_model(spark, model)) == [
+        actions = read_table(spark, model, modeling.ACTIONS)
+        loaded = models.read_model(spark, model).drop("written_at")
+        assert rows_of(loaded.join(actions, ["prefix", "word"])) == [
             ("the", "ant", 0.2, "kept"),
             ("the", "cat", 0.1, "replaced"),
             ("the", "dog", 0.9, dog_action),
@@ -93,7 +95,8 @@ def test_an_updated_model_equals_a_rebuilt_one(spark, tmp_path, data_dir):
     model = str(tmp_path)
     models.write_model(model_from_lines(old), model)
     modeling.update_model(spark, model, count_ngrams(old), new)
-    assert_same_rows(models.read_model(spark, model), rows_of(model_from_lines(old.union(new))))
+    updated = models.read_model(spark, model).drop("written_at")
+    assert_same_rows(updated, rows_of(model_from_lines(old.union(new))))
     actions = read_table(spark, model, modeling.CHANGES).select("action").distinct()
     assert rows_of(actions) == [("delete",), ("insert",), ("update",)]
 

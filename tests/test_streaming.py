@@ -1,17 +1,19 @@
 """Streaming jobs, restarted for every delivery and made to repeat every batch."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
+from phrasecast.plans import streams
 from phrasecast.sources import schemas
 from phrasecast.sources.batch_tables import BatchTable
-from phrasecast.sources.models import write_model
+from phrasecast.sources.models import read_model, write_model
 from phrasecast.streaming import answers, corpus, models, monitoring
 from phrasecast.streaming.batches import read_inbox, thin_copies
 from phrasecast.streaming.replay import catch_up, deliver
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, physical_plan, rows_of, write_table
 
 CELLS = "prefix STRING, word STRING, probability DOUBLE"
 
@@ -110,7 +112,7 @@ def test_small_counts_add_up_and_push_other_words_out(spark, feed, output):
     def arrive(*lines):
         rows = [(1, number, line) for number, line in enumerate(lines)]
         feed(lambda s: models.keep_model_current(s, output, top_n=1), schemas.COUNT_LINES, rows)
-        return models.refreshed_model(spark, output).read()
+        return read_model(spark, output).select("prefix", "word", "cnt", "probability", "rank")
 
     untouched = ("b", "z", 9, 1.0, 1)
     first = arrive("a x\t3", "a y\t2", "b z\t9", "bad")
@@ -162,10 +164,63 @@ def test_a_delayed_request_joins_two_open_sessions(spark, feed, output):
 
     ten = at(minutes=10)
     assert arrive(request(1, "a"), request(2, None, minutes=10)) == [
-        (1, at(), at(), 1, 1, "a", False),
-        (1, ten, ten, 1, 0, None, False),
+        (1, at(), at(), 1, 1, "a"),
+        (1, ten, ten, 1, 0, None),
     ]
     assert arrive(request(3, "a", minutes=5, delay=60), request(4, "b", minutes=600)) == [
-        (1, at(), ten, 3, 2, None, True),
-        (1, at(hours=10), at(hours=10), 1, 0, "b", False),
+        (1, at(), ten, 3, 2, None),
+        (1, at(hours=10), at(hours=10), 1, 0, "b"),
     ]
+    assert arrive(request(5, "c", minutes=15)) == [
+        (1, at(), at(minutes=15), 4, 2, "c"),
+        (1, at(hours=10), at(hours=10), 1, 0, "b"),
+    ]
+
+
+def test_no_request_is_lost_when_deliveries_interleave(spark, tmp_path, inbox):
+    log = [request(n, "a", minutes=4 * n, delay=61 * (n % 50 == 49)) for n in range(600)]
+    model, rates, sessions = frame(spark, CELLS, []), str(tmp_path / "r"), str(tmp_path / "s")
+    stream = read_inbox(spark, inbox, schemas.TERM_REQUESTS)
+    for part in range(3):
+        deliver(frame(spark, schemas.TERM_REQUESTS, log[part::3] + log[:9]), inbox)
+        monitoring.monitor_hit_rates(stream, model, rates).awaitTermination()
+        monitoring.track_typing_sessions(stream, model, sessions).awaitTermination()
+    assert sum(row.misses for row in monitoring.read_hit_rates(spark, rates).collect()) == 4 * 588
+    assert monitoring.late_requests(spark, rates).read().count() == 12
+    found = monitoring.typing_sessions(spark, sessions).read().select("requests")
+    assert rows_of(found) == [(49,)] * 12
+
+
+def test_reloading_never_answers_from_the_future(spark, tmp_path):
+    cells = [("a", "x", 1 / day, at(days=day - 0.5)) for day in (1, 2, 4)]
+    write_table(tmp_path / "model_cells.parquet", schemas.MODEL_CELLS, cells)
+    log = [request(day, "a", minutes=1440 * day + 1) for day in range(4)]
+    write_table(tmp_path / "term_requests.parquet", schemas.TERM_REQUESTS, log)
+    found = streams.suggest_stream_reloading(spark, str(tmp_path), timedelta(days=1))
+    answered = rows_of(found.select("request_id", "probability", "model_version"))
+    assert answered == [(0, None, 1), (1, 1.0, 2), (2, 0.5, 3), (3, 0.5, 4)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", ["answers", "hit_rates", "sessions", "refresh"])
+def test_a_batch_reads_only_its_own_prefixes(spark, tmp_path, inbox, output, monkeypatch, job):
+    model, plans, write = str(tmp_path / "model"), [], DataFrameWriter.parquet
+    write_model(frame(spark, CELLS, [("a", "x", 1.0), ("b", "y", 1.0)]), model)
+    start = {
+        "answers": lambda s: answers.answer_stream(s, model, output),
+        "hit_rates": lambda s: monitoring.monitor_hit_rates(s, read_model(spark, model), output),
+        "sessions": lambda s: monitoring.track_typing_sessions(s, read_model(spark, model), output),
+        "refresh": lambda s: models.keep_model_current(s, output),
+    }[job]
+    schema, row = schemas.TERM_REQUESTS, request(1, "A")
+    if job == "refresh":
+        schema, row = schemas.COUNT_LINES, (1, 1, "a x\t3")
+
+    def record(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    deliver(frame(spark, schema, [row]), inbox)
+    start(read_inbox(spark, inbox, schema)).awaitTermination()
+    assert "EqualTo(prefix,a)" in next(plan for plan in plans if "FileScan parquet [prefix" in plan)

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from phrasecast import files
 from phrasecast.sources.batch_tables import BatchTable, replacing, summing
 from phrasecast.sources.tables import publish_table, read_table
 from tests.support import frame, rows_of, write_table
@@ -79,3 +80,15 @@ def test_compaction_changes_no_content(spark, tmp_path, merge, expected):
         table.append(batch, frame(spark, COUNTS, [("all", batch)]))
     assert rows_of(table.read()) == expected
     assert table.unmerged().count() == 5
+
+
+def test_an_append_lists_only_recent_batches_and_old_ones_get_packed(spark, tmp_path, monkeypatch):
+    table, numbers = BatchTable(spark, str(tmp_path), COUNTS), [0, 1, 2, 300, 600, 601]
+    for number in numbers[:-1]:
+        table.append(number, frame(spark, COUNTS, [("a", number)]))
+    listed, child_names = [], files.child_names
+    monkeypatch.setattr(files, "child_names", lambda s, x: listed.append(x) or child_names(s, x))
+    table.append(601, frame(spark, COUNTS, [("a", 601)]))
+    assert listed and not any("shelf-000000" in folder for folder in listed)
+    assert rows_of(table.read()) == [("a", number) for number in numbers]
+    assert not any("shelf-000000/batch" in path for path in table.read().inputFiles())
