@@ -1,15 +1,15 @@
-"""Recurring phrases of any length, found in a fixed number of steps."""
+"""Recurring phrases of any length, in work that grows about linearly with it."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasecast.defaults import MAX_WORDS, THRESHOLD, require_int
 from phrasecast.functions.numbers import count_up
-from phrasecast.functions.phrases import phrase_length, word_run
+from phrasecast.functions.phrases import word_run
 from phrasecast.functions.text import normalize_letters
-from phrasecast.scaling.groups import max_before, with_running
+from phrasecast.operators.branch_points import END, branch_points
 from phrasecast.scaling.joins import lookup
-from phrasecast.scaling.scratch import materialize, reusable
+from phrasecast.scaling.scratch import materialize
 from phrasecast.scaling.sizes import before_fan_out
 
 
@@ -24,36 +24,41 @@ def long_repeated_phrases(
     1. Lines are cut down to passages, in which every run of ``min_words`` words (a seed) recurs.
        Copies of a passage are handled once.
     2. A result can only start and end where its occurrences differ in the neighbouring word. Such
-       starts show in the seeds, and such ends between neighbours in sorted order.
-    3. Files are counted for just those candidates and their one-word extensions.
+       starts show in the seeds, and such ends are the branch points of the suffixes from there.
+    3. Files are counted for just those candidates and their one-word extensions. Text is built
+       for the results alone.
     """
     require_int("min_words", min_words, minimum=1)
-    holders = materialize(
-        lines.select(normalize_letters("line").alias("text"), "file_id").dropna().distinct()
+    worded = lines.select(normalize_letters("line").alias("text"), "file_id").dropna()
+    holders = materialize(worded.distinct().withColumn("text_id", _digest("text")))
+    texts = materialize(
+        holders.groupBy("text_id", "text")
+        .agg(F.count("*").alias("files"))
+        .withColumn("text_no", F.monotonically_increasing_id())
     )
-    cuts = materialize(_cut_passages(holders, min_words, threshold))
-    passages = cuts.select("passage_id", "passage").distinct()
-    suffixes = materialize(_open_suffixes(passages, min_words))
+    cuts = materialize(_cut_passages(texts, min_words, threshold))
+    hashes = F.transform(F.split("passage", " "), lambda word: F.xxhash64(word))
+    passages = materialize(cuts.drop("text_id").distinct().withColumn("hashes", hashes))
     carriers = materialize(
-        lookup(holders, cuts, ["text"], "inner").select("passage_id", "file_id").distinct()
+        lookup(holders, cuts, ["text_id"], "inner").select("passage_id", "file_id").distinct()
     )
-    candidates = materialize(_candidates(suffixes))
-
-    itself = F.col("extension") == ""
+    branches = branch_points(_open_suffixes(passages, min_words), passages, min_words)
+    phrase = word_run("words", F.col("start") + 1, F.col("n"))
     return (
-        lookup(before_fan_out(carriers), candidates, ["passage_id"], "inner")
-        .groupBy("phrase", "extension")
-        .agg(F.count_distinct("file_id").alias("files"))
-        .groupBy("phrase")
-        .agg(
-            F.max(F.when(itself, F.col("files"))).alias("n_files"),
-            F.max(F.when(itself, 0).otherwise(F.col("files"))).alias("extended_files"),
-        )
-        .where(F.col("n_files") > F.greatest("extended_files", F.lit(threshold)))
-        .select("phrase", phrase_length("phrase").alias("n"), "n_files")
+        _closed_phrases(branches, carriers, threshold)
+        .groupBy("passage_id")
+        .agg(F.collect_list(F.struct("start", "n", "n_files")).alias("found"))
+        .join(passages, "passage_id")
+        .withColumn("words", F.split("passage", " "))
+        .select("words", F.inline("found"))
+        .select(phrase.alias("phrase"), F.col("n").cast("long"), "n_files")
     )
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(text))
+
+
 def _seeds(texts: DataFrame, column: str, min_words: int) -> DataFrame:
     """Add a row for each ``seed`` of a text, with its ``start`` and the word ``before`` it."""
     start = F.col("start")
@@ -66,96 +71,63 @@ def _seeds(texts: DataFrame, column: str, min_words: int) -> DataFrame:
     )
 
 
-def _cut_passages(holders: DataFrame, min_words: int, threshold: int) -> DataFrame:
-    """Each ``text`` with its longest stretches of recurring seeds, as ``passage``.
+def _cut_passages(texts: DataFrame, min_words: int, threshold: int) -> DataFrame:
+    """Each ``text_id`` with its longest stretches of recurring seeds, as ``passage``.
 
     Seeds are counted by hash, and a file once per text. Both can only overcount, which lengthens
     a passage but loses no phrase.
     """
-    texts = materialize(
-        holders.groupBy("text")
-        .agg(F.count("*").alias("files"))
-        .withColumn("text_id", F.monotonically_increasing_id())
-    )
     seeds = _seeds(before_fan_out(texts), "text", min_words).select(
-        "text_id", "files", "start", F.xxhash64("seed").alias("seed")
+        "text_no", "files", "start", F.xxhash64("seed").alias("seed")
     )
     recurring = seeds.groupBy("seed").agg(F.sum("files").alias("files"))
     recurring = materialize(recurring.where(F.col("files") > threshold).select("seed"))
-    stretch = F.col("start") - F.row_number().over(Window.partitionBy("text_id").orderBy("start"))
-    passage = word_run(F.split("text", " "), F.col("start"), F.col("seeds") + min_words - 1)
+    stretch = F.col("start") - F.row_number().over(Window.partitionBy("text_no").orderBy("start"))
+    passage = word_run("words", F.col("start"), F.col("seeds") + min_words - 1)
     return (
         lookup(seeds.drop("files"), recurring, ["seed"], "left_semi")
         .withColumn("stretch", stretch)
-        .groupBy("text_id", "stretch")
+        .groupBy("text_no", "stretch")
         .agg(F.min("start").alias("start"), F.count("*").cast("int").alias("seeds"))
-        .join(texts, "text_id", "left")
-        .select("text", passage.alias("passage"))
-        .withColumn("passage_id", F.unhex(F.sha2("passage", 256)))
+        .groupBy("text_no")
+        .agg(F.collect_list(F.struct("start", "seeds")).alias("stretches"))
+        .join(texts, "text_no", "left")
+        .withColumn("words", F.split("text", " "))
+        .select("text_id", "words", F.inline("stretches"))
+        .select("text_id", passage.alias("passage"))
+        .withColumn("passage_id", _digest("passage"))
     )
 
 
-def _varies_before() -> Column:
-    """Aggregate: whether no single word precedes all these occurrences."""
-    return F.bool_or(F.isnull("before")) | (F.min("before") != F.max("before"))
-
-
 def _open_suffixes(passages: DataFrame, min_words: int) -> DataFrame:
-    """The rest of each passage, as ``suffix``, from every place where a result could start."""
-    passages = reusable(passages)
-    seeds = _seeds(passages, "passage", min_words)
-    openers = seeds.groupBy("seed").agg(_varies_before().alias("opens")).where("opens")
-    suffix = word_run("words", F.col("start"), F.array_size("words"))
-    return (
-        lookup(seeds, materialize(openers), ["seed"], "left_semi")
-        .groupBy("passage_id")
-        .agg(F.collect_list(F.struct("start", "seed", "before")).alias("starts"))
-        .join(passages, "passage_id", "left")
-        .withColumn("words", F.split("passage", " "))
-        .select("passage_id", "words", F.inline("starts"))
-        .select("passage_id", "seed", "before", suffix.alias("suffix"))
-    )
-
-
-def _candidates(suffixes: DataFrame) -> DataFrame:
-    """The phrases that each passage could contribute, with each ``extension`` that they have there.
-
-    The empty extension stands for the phrase itself.
-    """
-    distinct = reusable(suffixes.groupBy("seed", "suffix").agg(_varies_before().alias("opens")))
-    neighbours = with_running(distinct, ["seed"], ["suffix"], previous=max_before(F.col("suffix")))
-    endings = F.array(
-        _shared_words("suffix", "previous"), F.when(F.col("opens"), phrase_length("suffix"))
-    )
-    lengths = (
-        neighbours.select("seed", F.explode(endings).alias("n"))
-        .groupBy("seed")
-        .agg(F.collect_set(F.col("n").cast("int")).alias("lengths"))  # bounded by a line's length
-    )
-
-    # What a suffix shares with its sorted neighbour in the same passage is listed there already.
-    # Skipping it keeps a passage that repeats itself over and over from costing its length squared.
-    within_passage = Window.partitionBy("passage_id", "seed", "before").orderBy("suffix")
-    fresh = suffixes.withColumn("previous", F.lag("suffix").over(within_passage)).select(
-        *suffixes.columns, F.zeroifnull(_shared_words("suffix", "previous")).alias("listed")
-    )
-    n = F.col("n")
-    extensions = F.array(
-        F.lit(""), F.concat("before", F.lit(" ")), F.concat(F.lit(" "), F.get("words", n))
+    """The places where a result could start: no single word precedes all uses of their seed."""
+    seeds = _seeds(passages.drop("hashes"), "passage", min_words).select(
+        "passage_id",
+        F.xxhash64("seed").alias("seed"),
+        (F.col("start") - 1).alias("start"),
+        F.when(F.isnull("before"), END).otherwise(F.xxhash64("before")).alias("before"),
     )
-    return (
-        lookup(fresh, lengths, ["seed"], "inner", keys_from=suffixes)
-        .withColumn("words", F.split("suffix", " "))
-        .withColumn("n", F.explode("lengths"))
-        .where(n.between(F.col("listed"), F.array_size("words")))
-        .select("passage_id", word_run("words", 1, n).alias("phrase"), extensions.alias("around"))
-        .select("passage_id", "phrase", F.explode("around").alias("extension"))
-        .dropna()
+    opens = (F.min("before") != F.max("before")) | (F.min("before") == END)
+    openers = seeds.groupBy("seed").agg(opens.alias("opens")).where("opens")
+    return lookup(seeds, materialize(openers), ["seed"], "left_semi").drop("seed")
+
+
+def _closed_phrases(branches: DataFrame, carriers: DataFrame, threshold: int) -> DataFrame:
+    """One place and ``n_files`` of each frequent candidate that no extension keeps whole."""
+    to_the_right = F.when(~F.col("ends"), F.xxhash64("tail"))
+    extensions = F.posexplode(F.array(F.lit(END), F.nullif("before", F.lit(END)), to_the_right))
+    readings = branches.select("passage_id", "head", extensions.alias("side", "extension")).dropna()
+    itself = F.col("side") == 0
+    closed = (
+        lookup(before_fan_out(carriers), readings, ["passage_id"], "inner")
+        .groupBy("head", "side", "extension")
+        .agg(F.count_distinct("file_id").alias("files"))
+        .groupBy("head")
+        .agg(
+            F.max(F.when(itself, F.col("files"))).alias("n_files"),
+            F.max(F.when(itself, 0).otherwise(F.col("files"))).alias("extended_files"),
+        )
+        .where(F.col("n_files") > F.greatest("extended_files", F.lit(threshold)))
     )
-
-
-def _shared_words(phrase: str, previous: str) -> Column:
-    """How many leading words a phrase has in common with a different one that sorts before it."""
-    same = F.zip_with(F.split(phrase, " "), F.split(previous, " "), lambda a, b: a.eqNullSafe(b))
-    continues = F.startswith(phrase, F.concat(previous, F.lit(" ")))
-    return F.when(continues, phrase_length(previous)).otherwise(F.array_position(same, False) - 1)
+    places = branches.groupBy("head").agg(F.min(F.struct("passage_id", "start", "n")).alias("at"))
+    return closed.join(places, "head").select("at.*", "n_files")

@@ -1,5 +1,6 @@
 """Helping with terms that exact lookup misses: half-typed, mistyped or typed without spaces."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from phrasecast.scaling.sizes import before_fan_out, never_broadcast
 
 # Longer words are looked up by this many leading letters and then compared in full.
 _INDEXED_LETTERS = 16
+# A term is searched in stretches of this many letters, so that no row carries all of it.
+_STRETCH_LETTERS = 128
 
 _TERM_IS_LONGER, _TERM_IS_SHORTER = -1, -2
 
@@ -112,59 +115,69 @@ def split_joined_words(
     """The likeliest division of each unknown term into known ``words``, with its log probability.
 
     ``vocabulary`` has ``word`` and ``cnt``; known words are those above the threshold. A join finds
-    every known word inside every term, and each term then picks its best chain of them.
+    every known word inside every term, by the term's number and an offset. Each term then picks its
+    best chain of them, in time linear in its length.
     """
     vocabulary = materialize(vocabulary)
     all_words = vocabulary.select(F.sum("cnt")).scalar()
     known = filter_min_count(vocabulary, threshold).select(
         F.left("word", F.lit(_INDEXED_LETTERS)).alias("piece"),
-        "word",
+        F.substr("word", F.lit(_INDEXED_LETTERS + 1)).alias("rest"),
         F.log(F.col("cnt") / all_words).alias("score"),
     )
     terms = materialize(
         typed_terms(requests)
         .where(F.col("typed").rlike(r"\A[a-z]+\z"))
-        .join(known.select(F.col("word").alias("typed")), "typed", "left_anti")
+        .join(known.select(F.concat("piece", "rest").alias("typed")), "typed", "left_anti")
+        .withColumn("term_no", F.monotonically_increasing_id())
     )
-
-    start, letters = F.col("start"), F.length("typed")
-    pieces = (
-        before_fan_out(terms)
-        .withColumn("start", F.explode(count_up(0, letters - 1)))
-        .withColumn("room", F.least(letters - start, F.lit(_INDEXED_LETTERS)))
-        .withColumn("size", F.explode(count_up(1, F.col("room"))))
-        .select("typed", "start", F.substr("typed", start + 1, "size").alias("piece"))
-    )
-    found = lookup(never_broadcast(pieces), known, ["piece"], "inner").where(
-        F.substr("typed", start + 1, F.length("word")) == F.col("word")
-    )
-    endings = (
-        found.groupBy("typed", (start + F.length("word")).alias("end"))
-        .agg(F.collect_list(F.struct("start", "word", "score")).alias("options"))
-        .groupBy("typed")
-        .agg(F.sort_array(F.collect_list(F.struct("end", "options"))).alias("endings"))
-    )
-    whole_term = F.array_compact(F.slice(_best_divisions(F.col("endings")), letters + 1, 1))
-    return endings.select("typed", F.inline(whole_term)).select(
-        "typed", "words", F.col("score").alias("log_probability")
+    option = F.struct("start", F.length("piece").alias("size"), "rest", "score")
+    options = (
+        lookup(never_broadcast(_pieces(terms)), known, ["piece"], "inner")
+        .groupBy("term_no")
+        .agg(F.sort_array(F.collect_list(option)).alias("options"))
     )
 
+    @F.arrow_udf("ARRAY<STRUCT<words: STRING, log_probability: DOUBLE>>")
+    def divisions(typed: pa.Array, found: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct({"words": pa.string(), "log_probability": pa.float64()}))
+        best = [_best_division(term.as_py(), words.as_py()) for term, words in zip(typed, found)]
+        return pa.array(best, kind)
 
-def _best_divisions(endings: Column) -> Column:
-    """An array whose element i is the best division of the first i letters, null if none exists."""
+    return terms.join(options, "term_no").select("typed", F.inline(divisions("typed", "options")))
 
-    def extend(best: Column, ending: Column) -> Column:
-        def through(option: Column) -> Column:
-            before = F.get(best, option["start"])
-            longer = F.struct(
-                (before["score"] + option["score"]).alias("score"),
-                F.concat_ws(" ", before["words"], option["word"]).alias("words"),
-            )
-            return F.when(before.isNotNull(), longer)
 
-        choice = F.array_max(F.transform(ending["options"], through))
-        return F.array_insert(best, ending["end"] + 1, choice)
+def _pieces(terms: DataFrame) -> DataFrame:
+    """Every ``piece`` of up to ``_INDEXED_LETTERS`` letters, with its ``term_no`` and ``start``."""
+    first, step = F.col("first"), F.col("step")
+    firsts = F.sequence(F.lit(0), F.octet_length("letters") - 1, F.lit(_STRETCH_LETTERS))
+    stretch = F.substring("letters", first + 1, _STRETCH_LETTERS + _INDEXED_LETTERS - 1)
+    stretches = (
+        terms.select("term_no", F.col("typed").cast("binary").alias("letters"))
+        .withColumn("first", F.explode(firsts))
+        .select("term_no", "first", stretch.cast("string").alias("stretch"))
+    )
+    length = F.octet_length("stretch")
+    return (
+        before_fan_out(stretches)
+        .withColumn("step", F.explode(count_up(0, F.least(length, F.lit(_STRETCH_LETTERS)) - 1)))
+        .withColumn("size", F.explode(count_up(1, F.least(length - step, F.lit(_INDEXED_LETTERS)))))
+        .withColumn("piece", F.substr("stretch", step + 1, "size"))
+        .select("term_no", (first + step).alias("start"), "piece")
+    )
+
 
-    nothing_yet = F.array(F.struct(F.lit(0.0), F.lit(None)))
-    divisions = "array<struct<score: double, words: string>>"
-    return F.aggregate(endings, nothing_yet.cast(divisions), extend)
+def _best_division(typed: str, options: list[dict]) -> list[tuple[str, float]]:
+    """The best chain of words through a term, if there is one. ``options`` are ordered by start."""
+    best = {0: (0.0, 0)}  # by end: the score, and where the last word starts
+    for start, size, rest, score in map(dict.values, options):
+        if start in best and typed.startswith(rest, start + size):
+            end, through = start + size + len(rest), (best[start][0] + score, start)
+            best[end] = max(through, best.get(end, through))
+    if len(typed) not in best:
+        return []
+    words, end = [], len(typed)
+    while end:
+        words.append(typed[best[end][1] : end])
+        end = best[end][1]
+    return [(" ".join(reversed(words)), best[len(typed)][0])]

@@ -10,7 +10,7 @@ import pytest
 from phrasecast.operators import completion
 from phrasecast.operators.history import suggest_as_of
 from phrasecast.operators.repeats import long_repeated_phrases
-from phrasecast.operators.term_repair import correct_typos
+from phrasecast.operators.term_repair import correct_typos, split_joined_words
 from phrasecast.plans import autocomplete, corpus, dataset
 from phrasecast.plans.completion import generate_text
 from phrasecast.sources import schemas
@@ -56,6 +56,22 @@ def test_long_repeats_that_nest_overlap_and_loop(spark):
     assert_same_rows(found, expected)
 
 
+def test_a_line_that_repeats_one_word_fifty_thousand_times(spark):
+    lines = [(file_id, "la " * n) for file_id, n in enumerate([50_000, 50_000, 50_001, 40_000])]
+    found = long_repeated_phrases(frame(spark, "file_id BIGINT, line STRING", lines))
+    assert rows_of(found) == [(" ".join(["la"] * n), n, x) for n, x in [(40_000, 4), (50_000, 3)]]
+
+
+def test_a_term_of_twenty_thousand_letters_is_divided(spark):
+    long_word = "x" * 16 + "y" * 984
+    counts = [("ab", 50), ("a", 10), ("b", 10), (long_word, 20), ("x" * 16 + "z", 10)]
+    words = ["ab"] * 5000 + [long_word] + ["ab"] * 4500
+    requests = frame(spark, TERMS, [(1, "".join(words)), (2, "".join(words) + "q")])
+    found = split_joined_words(frame(spark, "word STRING, cnt BIGINT", counts), requests)
+    score = 9500 * math.log(0.5) + math.log(0.2)
+    assert_same_rows(found, [("".join(words), " ".join(words), score)])
+
+
 def test_joined_words_get_their_likeliest_division(spark, data_dir):
     counts = brute_force.count_runs(brute_force.column(data_dir, "corpus_lines", "line"), [1])
     scores = {word: math.log(n / counts.total()) for (word,), n in counts.items() if n > 2}
