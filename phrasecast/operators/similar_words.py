@@ -1,6 +1,8 @@
 """Finding words that are followed by the same words, without comparing all pairs."""
 
 import logging
+import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,12 @@ log = logging.getLogger(__name__)
 
 _SIGNATURES = 16
 _LEADERS_PER_BUCKET = 3
-_PROBE_WORDS = 100
-_MAX_PASSES = 12
+_MIN_PROBE_WORDS, _MAX_PROBE_WORDS = 100, 2000
+_MAX_FRUITLESS_PASSES = 5
+
+
+class RecallNotReached(RuntimeError):
+    """The search stopped improving while it was still below its target."""
 
 
 def similar_words(
@@ -30,8 +36,9 @@ def similar_words(
     ``neighbour``. Its values are exact; the search is approximate. Weighted min-hashes give each
     word its first candidates, and it then tries its neighbours' neighbours (Dong et al., 2011).
 
-    A fixed number of probe words are searched exhaustively. The search goes on, and widens when it
-    stalls, until their neighbours reach ``target_recall`` of the best possible summed similarity.
+    Some probe words, more in a larger vocabulary, are searched exhaustively. The search goes on,
+    and widens when it stalls, until their neighbours reach ``target_recall`` of the best possible
+    summed similarity. If widening no longer helps before that, it raises ``RecallNotReached``.
     """
     require_int("k", k, minimum=1)
     pairs = materialize(count_word_pairs(lines).toDF("word", "next_word", "cnt"))
@@ -54,16 +61,22 @@ def _common_shares(pairs: DataFrame, words: DataFrame) -> DataFrame:
 
 def _search(shares: DataFrame, k: int, target_recall: float) -> DataFrame:
     """The ``k`` best ``other`` words that can be found for each ``id``."""
-    probes = shares.select("id").distinct().orderBy(F.xxhash64("id")).take(_PROBE_WORDS)
+    ids = shares.select("id").distinct()
+    n_probes = min(max(_MIN_PROBE_WORDS, 2 * math.isqrt(ids.count())), _MAX_PROBE_WORDS)
+    probes = ids.orderBy(F.xxhash64("id")).take(n_probes)
     is_probe = F.col("id").isin([probe.id for probe in probes])
     attainable = _summed(_best(_compare_with_all(shares, is_probe), k))
 
     compared = materialize(_compare(_hash_neighbours(shares, seed=0), shares))
-    width, previous_recall = k, 0.0
-    for number in range(1, _MAX_PASSES + 1):
+    width, previous_recall, fruitless = k, 0.0, 0
+    for number in count(1):
         recall = _summed(_best(_links(compared).where(is_probe), k)) / attainable if probes else 1.0
-        if recall >= target_recall or number == _MAX_PASSES:
+        recall = round(recall, 9)
+        if recall >= target_recall:
             break
+        fruitless = 0 if recall > previous_recall else fruitless + 1
+        if fruitless == _MAX_FRUITLESS_PASSES:
+            raise RecallNotReached(f"recall stays at {recall:.3f}, below {target_recall}")
         stalled = recall - previous_recall < target_recall - recall
         width, previous_recall = width + k * stalled, recall
         candidates = _two_steps(materialize(_best(_links(compared), width)))
@@ -71,8 +84,7 @@ def _search(shares: DataFrame, k: int, target_recall: float) -> DataFrame:
             candidates = candidates.union(_hash_neighbours(shares, seed=number))
         untried = candidates.subtract(compared.select("rarer", "commoner"))
         compared = compared.union(materialize(_compare(untried, shares)))
-    level = logging.INFO if recall >= target_recall else logging.WARNING
-    log.log(level, "estimated neighbour recall after %d passes: %.3f", number, recall)
+    log.info("estimated neighbour recall after %d passes: %.3f", number, recall)
     return materialize(_best(_links(compared), k))
 
 

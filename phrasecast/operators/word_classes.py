@@ -4,12 +4,14 @@ After Uszkoreit and Brants (2008): in each pass, part of the vocabulary moves at
 to the class that would raise the mutual information most if all others stayed.
 """
 
+import warnings
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from phrasecast.defaults import require_int
@@ -22,9 +24,17 @@ from phrasecast.scaling.scratch import materialize
 # If all words moved together they would chase each other and never settle.
 _MOVING_SHARE = 0.75
 
+# Below its target, the search ends only when no single move gains this share of the quality.
+_SETTLED_GAIN = 0.005
+_MAX_SETBACKS = 4
+
 _AS_FIRST, _AS_SECOND = 0, 1
 
 
+class TargetMissed(UserWarning):
+    """The best classes that could be found are below the target, which may be out of reach."""
+
+
 class WordClasses(NamedTuple):
     """Rows of ``word``, ``cnt`` and ``class_id``, with their quality and the starting point's.
 
@@ -36,13 +46,26 @@ class WordClasses(NamedTuple):
     baseline: float
 
 
+class _State(NamedTuple):
+    classes: DataFrame
+    contacts: DataFrame
+    pair_counts: np.ndarray
+    quality: float
+
+
 def learn_word_classes(
-    lines: DataFrame, n_classes: int = 32, max_passes: int = 20, min_gain: float = 0.03
+    lines: DataFrame,
+    n_classes: int = 32,
+    max_passes: int = 20,
+    min_gain: float = 0.03,
+    target_factor: float = 3.0,
 ) -> WordClasses:
-    """Assign every word to a class, until a pass improves the quality by less than ``min_gain``.
+    """Assign every word to a class, aiming at ``target_factor`` times the baseline's quality.
 
-    At the start the most frequent words have a class each and all others share the last. Only the
-    class-by-class table of pair counts is ever collected.
+    At the start the most frequent words have a class each and all others share the last. Once on
+    target, the search ends after ``max_passes`` or a pass that gains less than ``min_gain``. Below
+    target it goes on until no single word's move helps, and then warns with ``TargetMissed``. Only
+    the class-by-class table of pair counts is ever collected.
     """
     require_int("n_classes", n_classes, minimum=2)
     vocabulary = materialize(count_vocabulary(lines).withColumn("id", F.xxhash64("word")))
@@ -52,19 +75,32 @@ def learn_word_classes(
     classes = vocabulary.select("id").distinct().join(leaders, "id", "left")
     classes = materialize(classes.select("id", start.alias("class_id")))
 
-    contacts, pair_counts = _contacts(links, classes, n_classes)
-    baseline = quality = mutual_information(pair_counts)
-    for number in range(max_passes):
-        moved = materialize(_exchange(contacts, pair_counts, number))
-        contacts, pair_counts = _contacts(links, moved, n_classes)
-        gain = mutual_information(pair_counts) - quality
-        if gain > 0:
-            classes, quality = moved, quality + gain
-        if 0 <= gain <= min_gain * quality:
+    def evaluated(assignment: DataFrame) -> _State:
+        contacts, pair_counts = _contacts(links, assignment, n_classes)
+        return _State(assignment, contacts, pair_counts, mutual_information(pair_counts))
+
+    best = evaluated(classes)
+    baseline, setbacks = best.quality, 0
+    for number in count():
+        share = _MOVING_SHARE / 2**setbacks
+        tried = evaluated(materialize(_exchange(best.contacts, best.pair_counts, number, share)))
+        gain = tried.quality - best.quality
+        best = tried if gain > 0 else best
+        setbacks += gain <= _SETTLED_GAIN * best.quality
+        is_done = 0 <= gain <= min_gain * best.quality or number + 1 >= max_passes
+        if setbacks == _MAX_SETBACKS or (is_done and best.quality >= target_factor * baseline):
+            break
+    while best.quality < target_factor * baseline:
+        move = _best_single_move(best, links)
+        if move is None or move.gain <= _SETTLED_GAIN * best.quality + 1e-12:
+            shortfall = f"{best.quality:.4f} bits is under {target_factor} times {baseline:.4f}"
+            warnings.warn(shortfall, TargetMissed, stacklevel=2)
             break
+        moved = F.when(F.col("id") == move.id, move.class_id).otherwise(F.col("class_id"))
+        best = evaluated(materialize(best.classes.withColumn("class_id", moved)))
 
-    assignment = vocabulary.join(classes, "id", "left").fillna({"class_id": n_classes - 1})
-    return WordClasses(assignment.select("word", "cnt", "class_id"), quality, baseline)
+    assignment = vocabulary.join(best.classes, "id", "left").fillna({"class_id": n_classes - 1})
+    return WordClasses(assignment.select("word", "cnt", "class_id"), best.quality, baseline)
 
 
 def mutual_information(pair_counts: np.ndarray) -> float:
@@ -107,8 +143,10 @@ def _contacts(links: DataFrame, classes: DataFrame, n_classes: int) -> tuple[Dat
     return contacts, pair_counts
 
 
-def _exchange(contacts: DataFrame, pair_counts: np.ndarray, pass_number: int) -> DataFrame:
-    """The ``class_id`` of every ``id`` after one pass.
+def _exchange(
+    contacts: DataFrame, pair_counts: np.ndarray, pass_number: int, share: float
+) -> DataFrame:
+    """The ``class_id`` of every ``id`` after a pass in which some ``share`` of them may move.
 
     Trying every class for every contact is dense arithmetic, which numpy does inside the tasks.
     """
@@ -135,5 +173,51 @@ def _exchange(contacts: DataFrame, pair_counts: np.ndarray, pass_number: int) ->
             chosen = np.where(words["moves"], gains.argmax(axis=1), current)
             yield pa.record_batch([words["id"], chosen], names=["id", "class_id"])
 
-    moves = uniform_hash("id", F.lit(pass_number)) < _MOVING_SHARE
+    moves = uniform_hash("id", F.lit(pass_number)) < share
     return contacts.withColumn("moves", moves).mapInArrow(choose, "id BIGINT, class_id BIGINT")
+
+
+def _best_single_move(state: _State, links: DataFrame) -> Row | None:
+    """The ``id`` and ``class_id`` of the move that alone would ``gain`` the most bits, exactly."""
+    pair_counts = state.pair_counts
+
+    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                words = batch[start : start + 1000]
+                found = _exact_gains(words, pair_counts)
+                columns = [words["id"], found.argmax(axis=1), found.max(axis=1)]
+                yield pa.record_batch(columns, names=["id", "class_id", "gain"])
+
+    echoes = links.where((F.col("id") == F.col("other")) & (F.col("side") == _AS_FIRST))
+    words = state.contacts.join(echoes.select("id", F.col("cnt").alias("echoes")), "id", "left")
+    moves = words.fillna({"echoes": 0}).mapInArrow(gains, "id BIGINT, class_id BIGINT, gain DOUBLE")
+    return moves.orderBy(F.desc("gain"), "id").first()
+
+
+def _exact_gains(words: pa.RecordBatch, pair_counts: np.ndarray) -> np.ndarray:
+    """Per word and class, the change of mutual information if the word alone moved there."""
+    each, current = np.arange(len(words)), words["class_id"].to_numpy()
+    echoes = words["echoes"].to_numpy()
+    side, other_class, cnt = (field.to_numpy() for field in words["meets"].flatten().flatten())
+    met = np.zeros((2, len(words), len(pair_counts)))
+    met[side, words["meets"].value_parent_indices().to_numpy(), other_class] = cnt
+    met[:, each, current] -= echoes  # a word's pairs with itself move along with it
+    followers, leaders = met
+
+    without = np.tile(pair_counts, (len(words), 1, 1))
+    without[each, current, :] -= followers
+    without[each, :, current] -= leaders
+    without[each, current, current] -= echoes
+
+    def growth(totals: np.ndarray, added: np.ndarray) -> np.ndarray:
+        joined = totals + added
+        return joined * np.log2(joined.clip(min=1)) - totals * np.log2(totals.clip(min=1))
+
+    own = without.diagonal(axis1=1, axis2=2)
+    worth = growth(without, followers[:, None, :]).sum(2) - growth(own, followers)
+    worth += growth(without, leaders[:, :, None]).sum(1) - growth(own, leaders)
+    worth += growth(own, followers + leaders + echoes[:, None])
+    worth -= growth(without.sum(2), words["as_first"].to_numpy()[:, None])
+    worth -= growth(without.sum(1), words["as_second"].to_numpy()[:, None])
+    return (worth - worth[each, current][:, None]) / pair_counts.sum()

@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -6,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from phrasecast.jobs.modeling import rerank_model
-from phrasecast.operators.word_classes import learn_word_classes
+from phrasecast.operators.similar_words import RecallNotReached, similar_words
+from phrasecast.operators.word_classes import TargetMissed, learn_word_classes
 from phrasecast.plans import dataset, learning
 from phrasecast.sources.models import read_model
 from tests import brute_force
-from tests.support import rows_of, sample_dir
+from tests.support import lines_frame, rows_of, sample_dir
 
 
 def corpus_runs(data_dir, n):
@@ -52,6 +54,23 @@ def test_word_classes_do_not_depend_on_partitioning(spark, odd_dir, request):
     assert len(plain) == len(corpus_runs(odd_dir, 1))
 
 
+def test_classes_below_target_are_announced_and_no_single_move_improves_them(spark):
+    dice = random.Random(1)
+    lines = ["a b c " * 30, *(" ".join(dice.choices("abcdeffghh", k=6)) for _ in range(9))]
+    with pytest.warns(TargetMissed):
+        learned = learn_word_classes(lines_frame(spark, lines), n_classes=4)
+    classes = {word: class_id for word, _, class_id in rows_of(learned.assignment)}
+    pairs = brute_force.count_runs(lines, [2])
+    moves = [classes | {word: class_id} for word in classes for class_id in range(4)]
+    assert learned.quality >= learned.baseline
+    assert max(class_information(pairs, moved.get) for moved in moves) <= 1.01 * learned.quality
+
+
+def test_a_search_that_cannot_reach_its_target_says_so(spark):
+    with pytest.raises(RecallNotReached, match="1.000"):
+        similar_words(lines_frame(spark, ["a x", "b x"]), min_pairs=1, target_recall=1.5)
+
+
 def assert_neighbours_are_nearly_the_best(spark, data_dir):
     pairs, totals = corpus_runs(data_dir, 2), Counter()
     for (word, _), cnt in pairs.items():
