@@ -41,10 +41,13 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def slices(values: pa.Array) -> list[slice]:
-    """Cut strings or binaries into runs of about ``SLICE_BYTES``."""
+    """Cut strings, binaries or lists into runs of about ``SLICE_BYTES``; an item counts as 4."""
     if len(values) == 0:
         return []
-    ends = np.cumsum(to_numpy(pc.binary_length(values)))
+    if pa.types.is_list(values.type):
+        ends = 4 * np.cumsum(to_numpy(pc.fill_null(values.value_lengths(), 0)))
+    else:
+        ends = np.cumsum(to_numpy(pc.binary_length(values)))
     cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)])]
 
@@ -83,6 +86,12 @@ def from_raw_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) ->
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def hash_strings(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    encoded = to_numpy(values.cast(pa.large_binary()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64)
+
+
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit values that mixes all their bits (the SplitMix64 finaliser)."""
     mixed = (hashes ^ (hashes >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -118,8 +127,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
-        distinct = to_numpy(self.distinct.cast(pa.large_binary()))
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[self.codes]
+        return hash_strings(self.distinct)[self.codes]
 
     def positions(self) -> np.ndarray:
         """The place of each word in its text, from 0."""

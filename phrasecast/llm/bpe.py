@@ -1,26 +1,41 @@
 """Byte-level BPE through a table of distinct words.
 
 Spark splits the texts into words, the tokenizer encodes each distinct word of the corpus once, and
-the ids are joined back to every position. The commonest words, which are all the skew there is,
-join by broadcast. The long tail joins by shuffle and then fills the gaps that it left in its texts.
-Decoding joins each id with its piece.
+the ids are joined back to every position. The commonest words, which are all the skew there is, are
+broadcast and joined where the texts lie. The long tail joins by shuffle, and then fills the gaps
+that it left in its texts. Decoding joins each id with its piece.
+
+The two broadcast joins run on Arrow lists, which spares a Spark row for every word and token.
 """
 
 import json
-from collections.abc import Callable, Iterator
+import os
+import re
+from collections.abc import Iterator
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from phrasecast.llm.batches import as_lists, offsets_of, raw_bytes, sliced, to_numpy
-from phrasecast.llm.columns import or_empty, unpack_row
+from phrasecast.llm.batches import (
+    as_lists,
+    hash_strings,
+    offsets_of,
+    raw_bytes,
+    sliced,
+    slices,
+    to_numpy,
+)
+from phrasecast.llm.columns import or_empty, unpack_row, with_fields
 from phrasecast.scaling.scratch import materialize
 from phrasecast.scaling.sizes import before_fan_out, never_broadcast
 
@@ -31,8 +46,8 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 def split_words(text: Column) -> Column:
-    """Cut a text after each run of non-space characters, where no token can span the cut."""
-    return F.regexp_extract_all(text, F.lit(r"(?U)\s*+\S++|\s++"), 0)
+    """Cut a text where no token can span the cut: before white space and a word's final . or ,"""
+    return F.regexp_extract_all(text, F.lit(r"(?U)\s*+(?:\pL++(?:[^\s.,]\S*+)?|\S++)|\s++"), 0)
 
 
 def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -41,17 +56,19 @@ def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(definition)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        tokenizer = None
         for words in batches:
-            ids = [tokenizer.encode(w, add_special_tokens=False).ids for w in to_numpy(words)]
-            yield pa.array(ids, pa.list_(pa.int32()))
+            tokenizer = tokenizer or Tokenizer.from_str(definition)
+            found = tokenizer.encode_batch_fast(to_numpy(words).tolist(), add_special_tokens=False)
+            yield pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
 
     words = docs.select(F.explode(split_words(or_empty("text"))).alias("word"))
     counts = before_fan_out(words.groupBy("word").agg(F.count("*").alias("cnt")))
     return counts.withColumn("ids", encoded("word"))
 
 
-def encode(docs: DataFrame, tokenizer_file: str, common_words: int = 400_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, common_words: int = 1_000_000) -> DataFrame:
     """Replace ``text`` by ``ids``, exactly those that the tokenizer gives the whole text.
 
     No special token is added, but one that is spelled out in a text gets its id. A null or empty
@@ -59,10 +76,11 @@ def encode(docs: DataFrame, tokenizer_file: str, common_words: int = 400_000) ->
     an empty table stays empty. The broadcast holds at most ``common_words`` words of at most 32
     bytes; that number does not affect the result.
     """
-    gap = max(_pieces(_read_definition(tokenizer_file))) + 1
+    gap = len(_pieces(_read_definition(tokenizer_file)))
     table = materialize(word_table(docs, tokenizer_file))
-    short = table.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
-    common = F.broadcast(materialize(_commonest(short, common_words)))
+    is_common = _is_common(table, common_words)
+    lexicon = _Lexicon.of(table.where(is_common), gap)
+    common = docs.sparkSession.sparkContext.broadcast(tuple(lexicon))
 
     text = or_empty("text")
     texts = docs.select(
@@ -70,16 +88,16 @@ def encode(docs: DataFrame, tokenizer_file: str, common_words: int = 400_000) ->
         F.struct("*").dropFields("text").alias("row"),
         split_words(text).alias("words"),
     )
-    with_gaps = _common_ids(texts, common, gap)
-    rare = materialize(_rare_ids(texts, common, table))
-    joined = before_fan_out(with_gaps.join(rare.hint("shuffle_hash"), "key", "left").drop("key"))
+    rare = materialize(_rare_ids(texts, common, table.where(~is_common)))
+    joined = _common_ids(texts, common).join(rare.hint("shuffle_hash"), "key", "left").drop("key")
 
     def fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "packed"):
             ids = _filled(batch["packed"], batch["rare_ids"], gap)
             yield pa.record_batch({"row": batch["row"], "ids": ids})
 
-    return unpack_row(joined.mapInArrow(fill_gaps, _row_and(texts, "ids ARRAY<INT>")))
+    schema = _schema(texts.select("row"), "ids ARRAY<INT>")
+    return unpack_row(before_fan_out(joined).mapInArrow(fill_gaps, schema))
 
 
 def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -89,55 +107,83 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     after a cut inside a character, become U+FFFD.
     """
     pieces = _pieces(_read_definition(tokenizer_file))
-    table = pa.table({"item": pa.array(list(pieces), pa.int32()), "value": list(pieces.values())})
-    vocabulary = F.broadcast(rows.sparkSession.createDataFrame(table))  # one row per token
+    unknown = len(pieces)
+    by_id = pa.array([*pieces, b""], pa.binary())
+
+    @F.arrow_udf("string")
+    def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in (batch[part] for batch in batches for part in slices(batch)):
+            ids = to_numpy(pc.fill_null(lists.flatten(), unknown))
+            data, offsets = raw_bytes(by_id.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+            texts = np.split(data, offsets[_list_offsets(lists)[1:-1]])
+            yield pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
+
+    return with_fields(rows, F.struct(spelled("ids").alias("text")))
+
+
+class _Lexicon(NamedTuple):
+    """The broadcast part of the word table. A last row, whose one id is the gap, is for all others."""
 
-    def spell(found: pa.Array, bounds: np.ndarray) -> pa.Array:
-        data, offsets = raw_bytes(pc.fill_null(found, b""))
-        texts = np.split(data, offsets[bounds[1:-1]])
-        return pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
+    hashes: pd.Index
+    words: pa.Array
+    ids: pa.ListArray
 
-    lists = rows.select(F.struct("*").alias("row"), F.col("ids").alias("items"))
-    return unpack_row(_join_by_position(lists, vocabulary, spell, "text STRING"))
+    @classmethod
+    def of(cls, table: DataFrame, gap: int) -> "_Lexicon":
+        words, ids = (column.combine_chunks() for column in table.select("word", "ids").toArrow())
+        narrow = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(gap)))
+        ids = pa.concat_arrays([ids.cast(narrow), pa.array([[gap]], narrow)])
+        return cls(pd.Index(hash_strings(words)), pa.concat_arrays([words, pa.array([""])]), ids)
 
+    def rows_of(self, words: pa.Array) -> np.ndarray:
+        """The row that each word joins with. A match by hash is confirmed by the word itself."""
+        encoded, last = words.dictionary_encode(), len(self.hashes)
+        rows = self.hashes.get_indexer(hash_strings(encoded.dictionary)) % (last + 1)
+        is_same = to_numpy(pc.equal(self.words.take(rows), encoded.dictionary))
+        return np.where(is_same, rows, last)[to_numpy(encoded.indices)]
 
-def _commonest(table: DataFrame, limit: int) -> DataFrame:
-    """All words above the lowest count that at most ``limit`` words exceed."""
-    # A corpus of n words has under sqrt(2n) different counts.
-    sizes = table.groupBy("cnt").count().orderBy(F.desc("cnt")).limit(limit + 1).toArrow()
-    too_many = np.cumsum(sizes["count"].to_numpy()) > limit
-    cutoff = sizes["cnt"].to_numpy()[too_many].max(initial=0)
-    return table.where(F.col("cnt") > int(cutoff)).select("word", "ids")
 
+def _is_common(table: DataFrame, limit: int) -> Column:
+    """Short words above the lowest count that at most ``limit`` of them exceed."""
+    is_short = F.octet_length("word") <= _MAX_COMMON_WORD_BYTES
+    sizes = table.where(is_short).groupBy("cnt").count().orderBy(F.desc("cnt")).limit(limit + 1)
+    counts, n_words = (column.to_numpy() for column in sizes.toArrow())
+    return is_short & (F.col("cnt") > int(counts[np.cumsum(n_words) > limit].max(initial=0)))
 
-def _common_ids(texts: DataFrame, common: DataFrame, gap: int) -> DataFrame:
-    """Per text, the ids of its common words with ``gap`` for each other word.
+
+def _common_ids(texts: DataFrame, common: Broadcast) -> DataFrame:
+    """Per text, the ids of its common words with a gap for each other word.
 
     These lists are nearly all that is shuffled, so they travel narrow and compressed.
     """
 
-    def pack(found: pa.ListArray, bounds: np.ndarray) -> pa.Array:
-        is_gap = to_numpy(found.is_null())
-        offsets = offsets_of(to_numpy(pc.fill_null(found.value_lengths(), 1)))
-        is_id = np.ones(offsets[-1], bool)
-        is_id[offsets[:-1][is_gap]] = False
-        ids = np.full(offsets[-1], gap, np.min_scalar_type(gap))
-        ids[is_id] = to_numpy(found.flatten())
-        compress = zstandard.ZstdCompressor().compress
-        return pa.array(map(compress, np.split(ids, offsets[bounds[1:-1]])), pa.binary())
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, compress = _Lexicon(*common.value), zstandard.ZstdCompressor().compress
+        for batch in sliced(batches, "words"):
+            found = lexicon.ids.take(lexicon.rows_of(batch["words"].flatten()))
+            cuts = _list_offsets(found)[_list_offsets(batch["words"])[1:-1]]
+            packed = pa.array(map(compress, np.split(to_numpy(found.flatten()), cuts)), pa.binary())
+            yield batch.drop_columns("words").append_column("packed", packed)
 
-    lists = texts.select(F.struct("key", "row").alias("row"), F.col("words").alias("items"))
-    packed = _join_by_position(lists, common.toDF("item", "value"), pack, "packed BINARY")
-    return packed.select("row.*", "packed")
+    return texts.mapInArrow(join, _schema(texts.drop("words"), "packed BINARY"))
 
 
-def _rare_ids(texts: DataFrame, common: DataFrame, table: DataFrame) -> DataFrame:
+def _rare_ids(texts: DataFrame, common: Broadcast, tail: DataFrame) -> DataFrame:
     """Per text, the id lists of the words that are not common, in the order of their positions."""
-    places = texts.select("key", F.posexplode_outer("words").alias("position", "word"))
-    rare = places.join(common.select("word"), "word", "left_anti")
+
+    def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = _Lexicon(*common.value)
+        for batch in sliced(batches, "words"):
+            words, offsets = batch["words"].flatten(), _list_offsets(batch["words"])
+            rare = np.flatnonzero(lexicon.rows_of(words) == len(lexicon.hashes))
+            rows = np.searchsorted(offsets, rare, side="right") - 1
+            columns = [batch["key"].take(rows), rare - offsets[rows], words.take(rare)]
+            yield pa.record_batch(columns, ["key", "position", "word"])
+
+    schema = _schema(texts.select("key"), "position BIGINT, word STRING")
+    places = never_broadcast(texts.drop("row").mapInArrow(unmatched, schema))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    found = never_broadcast(rare).join(table, "word")
-    return found.groupBy("key").agg(in_order["ids"].alias("rare_ids"))
+    return places.join(tail, "word").groupBy("key").agg(in_order["ids"].alias("rare_ids"))
 
 
 def _filled(packed: pa.Array, rare_ids: pa.ListArray, gap: int) -> pa.ListArray:
@@ -153,51 +199,12 @@ def _filled(packed: pa.Array, rare_ids: pa.ListArray, gap: int) -> pa.ListArray:
     return as_lists(ids, offsets_of(widths)[offsets_of([len(one) for one in lists])])
 
 
-def _join_by_position(
-    lists: DataFrame,
-    table: DataFrame,
-    combine: Callable[[pa.Array, np.ndarray], pa.Array],
-    result: str,
-) -> DataFrame:
-    """Join each of the ``items`` of a ``row`` with a broadcast table of ``item`` and ``value``.
-
-    A broadcast join leaves rows in order, so the values of a list are put together again without
-    a shuffle. ``combine`` gets those of some whole lists, and the bounds between the lists.
-    """
-    schema = _row_and(lists, result)
-    names = schema.names
-
-    def whole_lists(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        batch = pa.concat_batches(parts)
-        starts = np.flatnonzero(to_numpy(batch["row"].is_valid()))
-        bounds = np.append(starts, len(batch))
-        expected = np.arange(len(batch)) - np.repeat(starts, np.diff(bounds))
-        if not np.array_equal(to_numpy(batch["position"]), expected):
-            raise RuntimeError("the join did not keep its rows in order")
-        return pa.record_batch([batch["row"].take(starts), combine(batch["value"], bounds)], names)
-
-    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_list: list[pa.RecordBatch] = []
-        for batch in batches:
-            starts = np.flatnonzero(to_numpy(batch["position"]) == 0)
-            if len(starts) and (open_list or starts[-1]):
-                yield whole_lists([*open_list, batch[: starts[-1]]])
-                open_list, batch = [], batch[starts[-1] :]
-            open_list.append(batch)
-        if open_list:
-            yield whole_lists(open_list)
-
-    position = F.coalesce("position", F.lit(0))
-    return (
-        lists.select("row", F.posexplode_outer("items").alias("position", "item"))
-        .join(table, "item", "left")
-        .select(position.alias("position"), F.when(position == 0, F.col("row")).alias("row"), "value")
-        .mapInArrow(regroup, schema)
-    )
+def _list_offsets(lists: pa.ListArray) -> np.ndarray:
+    return offsets_of(to_numpy(pc.fill_null(lists.value_lengths(), 0)))
 
 
-def _row_and(rows: DataFrame, column: str) -> StructType:
-    return StructType([rows.schema["row"], *StructType.fromDDL(column)]).toNullable()
+def _schema(passed: DataFrame, added: str) -> StructType:
+    return StructType([*passed.schema, *StructType.fromDDL(added)]).toNullable()
 
 
 def _read_definition(tokenizer_file: str) -> dict:
@@ -205,7 +212,7 @@ def _read_definition(tokenizer_file: str) -> dict:
     definition = json.loads(Path(tokenizer_file).read_bytes())
     splitter = definition.get("pre_tokenizer") or {}
     spans_words = any(
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+        token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
         for token in definition["added_tokens"]
     )
     by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
@@ -214,10 +221,11 @@ def _read_definition(tokenizer_file: str) -> dict:
     return definition | {"truncation": None, "padding": None}
 
 
-def _pieces(definition: dict) -> dict[int, bytes]:
+def _pieces(definition: dict) -> list[bytes]:
     """The bytes that each id stands for."""
     hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
     as_bytes = {0x100 + place: byte for place, byte in enumerate(hidden)}
     vocabulary = definition["model"]["vocab"]
     pieces = {i: piece.translate(as_bytes).encode("latin-1") for piece, i in vocabulary.items()}
-    return pieces | {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+    pieces |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+    return [pieces.get(i, b"") for i in range(max(pieces) + 1)]
