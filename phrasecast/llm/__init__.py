@@ -16,10 +16,3 @@
 Operators that add columns keep every input row, repeated ones included, and replace input columns
 of the same names. The rest of the library does not depend on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors need only numpy, pyarrow and the like installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

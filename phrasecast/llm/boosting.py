@@ -15,7 +15,7 @@ _MIN_GAIN = 0.5
 
 
 class Forest(NamedTuple):
-    """Complete binary trees in heap order: node ``i`` has the children ``2i + 1`` and ``2i + 2``."""
+    """Complete binary trees in heap order: node ``i`` has children ``2i + 1`` and ``2i + 2``."""
 
     features: np.ndarray
     """Per tree and inner node, the feature that it tests."""

@@ -35,7 +35,7 @@ from phrasecast.llm.batches import (
     slices,
     to_numpy,
 )
-from phrasecast.llm.columns import or_empty, unpack_row, with_fields
+from phrasecast.llm.columns import or_empty, restore, set_aside, with_fields
 from phrasecast.scaling.scratch import materialize
 from phrasecast.scaling.sizes import before_fan_out, never_broadcast
 
@@ -82,10 +82,10 @@ def encode(docs: DataFrame, tokenizer_file: str, common_words: int = 1_000_000)
     lexicon = _Lexicon.of(table.where(is_common), gap)
     common = docs.sparkSession.sparkContext.broadcast(tuple(lexicon))
 
-    text = or_empty("text")
+    text, others = or_empty("text"), docs.drop("text")
     texts = docs.select(
         F.struct("doc_id", F.xxhash64(text).alias("text_hash")).alias("key"),
-        F.struct("*").dropFields("text").alias("row"),
+        *set_aside(others),
         split_words(text).alias("words"),
     )
     rare = materialize(_rare_ids(texts, common, table.where(~is_common)))
@@ -94,10 +94,10 @@ def encode(docs: DataFrame, tokenizer_file: str, common_words: int = 1_000_000)
     def fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "packed"):
             ids = _filled(batch["packed"], batch["rare_ids"], gap)
-            yield pa.record_batch({"row": batch["row"], "ids": ids})
+            yield batch.drop_columns(["packed", "rare_ids"]).append_column("ids", ids)
 
-    schema = _schema(texts.select("row"), "ids ARRAY<INT>")
-    return unpack_row(before_fan_out(joined).mapInArrow(fill_gaps, schema))
+    schema = _schema(texts.drop("key", "words"), "ids ARRAY<INT>")
+    return restore(before_fan_out(joined).mapInArrow(fill_gaps, schema), others, "ids")
 
 
 def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -114,7 +114,8 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in (batch[part] for batch in batches for part in slices(batch)):
             ids = to_numpy(pc.fill_null(lists.flatten(), unknown))
-            data, offsets = raw_bytes(by_id.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+            joined = by_id.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+            data, offsets = raw_bytes(joined)
             texts = np.split(data, offsets[_list_offsets(lists)[1:-1]])
             yield pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
 
@@ -122,7 +123,7 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 class _Lexicon(NamedTuple):
-    """The broadcast part of the word table. A last row, whose one id is the gap, is for all others."""
+    """The broadcast part of the word table. All other words share a last row, the gap."""
 
     hashes: pd.Index
     words: pa.Array
@@ -181,7 +182,7 @@ def _rare_ids(texts: DataFrame, common: Broadcast, tail: DataFrame) -> DataFrame
             yield pa.record_batch(columns, ["key", "position", "word"])
 
     schema = _schema(texts.select("key"), "position BIGINT, word STRING")
-    places = never_broadcast(texts.drop("row").mapInArrow(unmatched, schema))
+    places = never_broadcast(texts.select("key", "words").mapInArrow(unmatched, schema))
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
     return places.join(tail, "word").groupBy("key").agg(in_order["ids"].alias("rare_ids"))
 

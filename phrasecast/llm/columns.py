@@ -17,17 +17,20 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
     The struct passes through a generator, so later filters cannot make Spark compute it twice.
     """
-    return unpack_row(rows.select(F.struct("*").alias("row"), F.inline(F.array(fields))))
+    both = rows.select(*set_aside(rows), F.inline(F.array(fields)))
+    return restore(both, rows, *both.columns[len(rows.columns) :])
 
 
-def unpack_row(packed: DataFrame) -> DataFrame:
-    """Open the struct ``row``, in which input columns were safe from name clashes.
+def set_aside(rows: DataFrame) -> list[Column]:
+    """All columns under numbered names, which cannot clash with an operator's own."""
+    quoted = [name.replace("`", "``") for name in rows.columns]
+    return [F.col(f"`{name}`").alias(f"input{number}") for number, name in enumerate(quoted)]
 
-    The other columns follow its fields, and replace those of the same names.
-    """
-    added = [name for name in packed.columns if name != "row"]
-    inputs = [name for name in packed.schema["row"].dataType.names if name.lower() not in added]
-    return packed.select(*[F.col("row")[name].alias(name) for name in inputs], *added)
+
+def restore(result: DataFrame, rows: DataFrame, *added: str) -> DataFrame:
+    """The columns set aside from ``rows``, then ``added``, which replace any namesakes."""
+    kept = [(number, name) for number, name in enumerate(rows.columns) if name.lower() not in added]
+    return result.select(*[F.col(f"input{number}").alias(name) for number, name in kept], *added)
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from phrasecast.llm.columns import or_empty, unpack_row
+from phrasecast.llm.columns import or_empty, restore, set_aside
 from phrasecast.scaling.groups import sum_before, with_running
 from phrasecast.scaling.scratch import materialize, materialize_result
 
@@ -64,7 +64,8 @@ def mix_sources(
     size = F.regexp_count(or_empty("text"), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     shuffled = F.xxhash64(F.lit(seed), "doc_id", or_empty("text"))
     sized = docs.select(
-        F.struct("*").alias("row"),
+        *set_aside(docs),
+        "doc_id",
         F.struct(F.col("source").cast("string").alias("source")).alias("key"),
         F.shiftright(shuffled, 64 - n_slices.bit_length()).alias("slice"),
         shuffled.alias("shuffled"),
@@ -72,7 +73,7 @@ def mix_sources(
     )
     slices = materialize_result(spark, lambda: _plan_slices(sized, schedules, budget, max_epochs))
 
-    in_slice = Window.partitionBy("key", "slice").orderBy("shuffled", "row.doc_id", "size")
+    in_slice = Window.partitionBy("key", "slice").orderBy("shuffled", "doc_id", "size")
     offset = F.col("slice_offset") + _sum_so_far("size", in_slice) - F.col("size")
     middle = F.col("offset") + F.col("size") / 2
     copies = F.ceil(F.try_divide(F.col("target") - middle, "source_size")).cast("int")
@@ -85,8 +86,7 @@ def mix_sources(
         .withColumn("position", _moment_of(share_given, F.col("weights"), F.col("demand")))
         .orderBy(F.asc_nulls_last("position"), "key", "epoch", "offset")
     )
-    added = ["size", "source_size", "target", "offset", "epoch", "position"]
-    return unpack_row(placed.select("row", *added))
+    return restore(placed, docs, "size", "source_size", "target", "offset", "epoch", "position")
 
 
 def _schedule(weights: Weights) -> Column:

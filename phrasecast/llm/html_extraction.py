@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.llm.batches import slices
-from phrasecast.llm.columns import or_empty, unpack_row
+from phrasecast.llm.columns import or_empty, restore, set_aside, with_fields
 from phrasecast.llm.html_tokens import parse
 from phrasecast.llm.wrappers import Part, extract_blocks, infer_wrapper
 from phrasecast.scaling.groups import top_per_group
@@ -64,15 +64,18 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
         def extract(html: str, stored: str | None) -> str:
             page = parse(html)
-            return "\n".join(extract_blocks(load(stored) if stored else infer_wrapper([page]), page))
+            wrapper = load(stored) if stored else infer_wrapper([page])
+            return "\n".join(extract_blocks(wrapper, page))
 
         for htmls, stored in batches:
             for part in slices(htmls):
                 texts = map(extract, htmls[part].to_pylist(), stored[part].to_pylist())
                 yield pa.array(list(texts), pa.string())
 
-    size = F.octet_length("host") + F.octet_length("wrapper")
-    by_host = broadcast_if_small(wrappers.select("host", "wrapper"), size)
-    keyed = pages.select(F.struct("*").alias("row"), host_of("url").alias("host"))
-    text = F.explode(F.array(main_text(or_empty(F.col("row.html")), "wrapper")))
-    return unpack_row(lookup(keyed, by_host, ["host"]).select("row", text.alias("text")))
+    own = "wrapper".ljust(max(map(len, pages.columns)) + 1, "_")  # unlike any input column
+    size = F.octet_length("host") + F.octet_length(own)
+    by_host = broadcast_if_small(wrappers.select("host", F.col("wrapper").alias(own)), size)
+    keyed = pages.select(*set_aside(pages), host_of("url").alias("host"))
+    matched = restore(lookup(keyed, by_host, ["host"]), pages, own)
+    text = main_text(or_empty("html"), own).alias("text")
+    return with_fields(matched, F.struct(text)).drop(own)

@@ -153,7 +153,7 @@ def _decoded(text: str) -> str:
 
 
 def _label_and_role(tag: str, attributes: str) -> tuple[str, str]:
-    """A label is the tag with its first class or id, without digits, which vary from page to page."""
+    """A label is the tag with its first class or id, without digits, which vary by page."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     label = f"{tag}.{re.sub('[0-9]+', '', names[0])}" if names else tag

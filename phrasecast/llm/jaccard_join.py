@@ -212,4 +212,5 @@ def _open_blocks(members: DataFrame, roots: DataFrame) -> DataFrame | None:
     if largest.isEmpty():
         return None
     settled = (F.col("group") == F.col("largest.group")).alias("settled")
-    return materialize(lookup(grouped, largest, ["block"], "inner").select(*grouped.columns, settled))
+    still_open = lookup(grouped, largest, ["block"], "inner")
+    return materialize(still_open.select(*grouped.columns, settled))

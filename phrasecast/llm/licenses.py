@@ -97,7 +97,7 @@ class _Notice(NamedTuple):
         words, *keys = (_phrase_ids(x, vocabulary) for x in (template.text, *template.key_phrases))
         max_edits = int(len(words) * max_altered)
         if not 0 <= max_edits <= len(words) - 2 or not all(map(len, keys)):
-            raise ValueError(f"{template.label} needs two fixed words, and words in its key phrases")
+            raise ValueError(f"{template.label} needs two fixed words, and no empty key phrase")
         return cls(template.label, words, keys, max_edits)
 
     def match(self, text: np.ndarray, start: int) -> float:
@@ -110,7 +110,8 @@ class _Notice(NamedTuple):
         places = np.arange(len(window) + 1)
         edits = np.zeros_like(places)
         for word in self.words:
-            edits = np.append(edits[0] + 1, np.minimum(edits[1:] + 1, edits[:-1] + (window != word)))
+            dropped, replaced = edits + 1, edits[:-1] + (window != word)
+            edits = np.append(dropped[0], np.minimum(dropped[1:], replaced))
             edits = np.minimum.accumulate(edits - places) + places
         return 1 - edits.min() / len(self.words) if edits.min() <= self.max_edits else 0.0
 

@@ -17,11 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from phrasecast.llm.batches import as_lists, offsets_of, to_numpy
 from phrasecast.scaling.scratch import materialize
 from phrasecast.scaling.sizes import never_broadcast
 
+_NEIGHBOURS = pa.schema(
+    {"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()}
+)
 _PAIRS_AT_ONCE = 1 << 20
 # Up to here, sums of int8 products are exact in float32, for which matrix products are fast.
 _MAX_FLOAT32_DIMENSIONS = 2**24 // 127**2
@@ -69,10 +73,7 @@ def nearest_neighbours(
         .mapInArrow(search_tiles, "query_id BIGINT, scores ARRAY<DOUBLE>, ids ARRAY<BIGINT>")
         .repartition("query_id")
         .sortWithinPartitions("query_id")
-        .mapInArrow(
-            lambda batches: _merge_tiles(batches, k),
-            "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE",
-        )
+        .mapInArrow(lambda batches: _merge_tiles(batches, k), from_arrow_schema(_NEIGHBOURS))
     )
 
 
@@ -177,6 +178,5 @@ def _merge_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
             for rank, (score, negated_id) in enumerate(sorted(heap, reverse=True), 1):
                 yield query_id, rank, -negated_id, score
 
-    kinds = {"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()}
     for rows in batched(ranked(), 10_000):
-        yield pa.record_batch([list(column) for column in zip(*rows)], schema=pa.schema(kinds))
+        yield pa.record_batch([list(column) for column in zip(*rows)], schema=_NEIGHBOURS)

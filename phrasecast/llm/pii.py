@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.llm.boosting import Forest, fit_forest
-from phrasecast.llm.columns import bind, or_empty, running, unpack_row, with_fields
+from phrasecast.llm.columns import bind, or_empty, restore, running, set_aside, with_fields
 from phrasecast.llm.pii_candidates import (
     KINDS,
     TRIGGER,
@@ -94,15 +94,15 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """
     text = F.col("text")
     searched = F.when(or_empty(text).rlike(TRIGGER), or_empty(text))
-    texts = docs.select(F.struct("*").alias("row"), F.explode(F.array(searched)).alias("text"))
+    texts = docs.select(*set_aside(docs), F.explode(F.array(searched)).alias("text"))
     proposals = F.struct(
         F.when(text.isNotNull(), certain_spans(text)).alias("certain"),
         F.when(text.isNotNull(), candidate_spans(text)).alias("candidates"),
     )
     certain = F.transform("certain", lambda span: _finding(span, True, F.lit(1.0)))
     spans = _outermost(F.concat(certain, _selected("candidates", detector)))
-    found = texts.select("row", F.inline(F.array(proposals)))
-    return unpack_row(found.select("row", F.explode(F.array(spans)).alias("spans")))
+    found = with_fields(with_fields(texts, proposals), F.struct(spans.alias("spans")))
+    return restore(found, docs, "spans")
 
 
 def redact(found: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def candidate_spans(text: Column) -> Column:
 
     def described(spans: Column) -> Column:
         def within(wide: Column) -> Column:
-            return F.transform(spans, lambda span: span.withField("features", _features(span, wide)))
+            return F.transform(spans, lambda x: x.withField("features", _features(x, wide)))
 
         return bind(fixed_width(F.when(F.size(spans) > 0, text)), within)
 

@@ -46,7 +46,7 @@ _FAMILIES = (
     (None, ("~~~~~@#.##.#", "~~~-~~~@##.#.#", "## @ #.##", "~~~~ @ ##.##"), _NEUTRAL),
     (
         "ip",
-        ("2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%%", "fe80::%%%%", "2%%%:%%::#"),
+        ("2%%%" + ":%%%%" * 7, "2%%%:%%%::%%%%:%%%", "fe80::%%%%", "2%%%:%%::#"),
         (*_NEUTRAL, "client ", "IP address "),
     ),
     (None, ("1#:3#:4#", "#:2#:5#", "#:#:#", "0#:1#:2#:###"), (*_NEUTRAL, "at ", "from ")),
@@ -65,9 +65,11 @@ _FAMILIES = (
         (*_NEUTRAL, *_AFTER_NUMBER, *_PHONE_LEADS),
     ),
     ("phone", ("+# (###) ###-####", "(0##) #### ####", "0# ## ## ## ##"), _NEUTRAL),
-    ("phone", ("!#########", "0### ######", "!##-####", "0##/#######", "### ### ###"), _PHONE_LEADS),
+    ("phone", ("!#########", "0### ######", "!##-####"), _PHONE_LEADS),
+    ("phone", ("0##/#######", "### ### ###"), _PHONE_LEADS),
     (None, ("20##-0#-1#", "1#.0#.20##", "19##-20##", "19## 19## 20##", "20##0#1#"), _NEUTRAL),
-    (None, ("!# ### ###", "!##.###.###", "!####.##", "## ## ## ##", "###-###", "##.######"), _NEUTRAL),
+    (None, ("!# ### ###", "!##.###.###", "!####.##", "##.######"), _NEUTRAL),
+    (None, ("## ## ## ##", "###-###"), _NEUTRAL),
     (None, ("!#####", "!#######", "!########", "!#########", "!###########"), _NEUTRAL),
     (None, ("!##-!##-####", "!#########", "###-##-####", "#########", "978-#-###-#####-#"), _GOODS),
     ("national_id", ("###-##-####",), (*_NEUTRAL, *_ID_LEADS)),

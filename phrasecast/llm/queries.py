@@ -1,10 +1,12 @@
 """Each operator applied to a whole table of a dataset, with its usual parameters.
 
 A query takes a session and the dataset's folder. The tokenizer files are looked for in the folder
-that the environment variable ``TOKENIZER_DIR`` names.
+that the environment variable ``TOKENIZER_DIR`` names. Constants named ``*_SQL`` state a result, or
+its columns that need no model, in DuckDB's dialect; the tests hold the queries to them.
 """
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from phrasecast.llm import bpe, curriculum, pii
 from phrasecast.llm.html_extraction import extract_main_text, infer_wrappers
 from phrasecast.llm.jaccard_join import near_duplicate_groups
+from phrasecast.llm.license_templates import BASE_PHRASES
 from phrasecast.llm.licenses import scan_licenses
 from phrasecast.llm.neighbours import nearest_neighbours
 from phrasecast.llm.pii_candidates import CERTAIN, KINDS
@@ -61,6 +64,34 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(docs, fit_log_ratios(docs, trusted_ids(spark, data_dir))).drop("text")
 
 
+RULE_COUNTS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')]
+           AS lines
+    FROM documents),
+placed AS (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
+windows AS (
+    SELECT doc_id, place,
+           list(word) OVER (PARTITION BY doc_id ORDER BY place
+                            ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS eight
+    FROM placed),
+twice AS (
+    SELECT * FROM windows WHERE len(eight) = 8
+    QUALIFY count(*) OVER (PARTITION BY doc_id, eight) > 1),
+covered AS (
+    SELECT doc_id, count(DISTINCT place) AS n
+    FROM (SELECT doc_id, place + unnest(range(8)) AS place FROM twice) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     docs = table(spark, data_dir, "documents", "doc_id", "text")
@@ -81,6 +112,34 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, width=3, threshold=0.9)
 
 
+_LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+JACCARD_COMPONENTS_SQL = rf"""
+WITH RECURSIVE placed AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place,
+           unnest(words) AS word
+    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words
+          FROM documents)),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 2, 1)),
+sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+    FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common >= 90 * (x.n + y.n - common)),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION
+    SELECT doc_id, b FROM reached JOIN links ON a = other)
+SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other) AS component_id
+FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, and when it first and last does."""
     docs = table(spark, data_dir, "documents", "doc_id", "text", "source")
@@ -109,12 +168,48 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+NEAREST_VECTORS_SQL = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+      AND list_bool_or([x <> 0 FOR x IN embedding])),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector) AS score
+    FROM usable q JOIN usable c ON len(q.vector) = len(c.vector) AND q.vec_id <> c.vec_id
+    WHERE q.vec_id % 20 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names."""
     found = scan_licenses(table(spark, data_dir, "documents", "doc_id", "text")).drop("text")
     return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
 
 
+LICENSE_MENTIONS_SQL = rf"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents),
+onwards AS (
+    SELECT doc_id, place - 1 AS place,
+           string_agg(word || ' ', '') OVER (PARTITION BY doc_id ORDER BY place
+                                             ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split)),
+mentions AS (
+    SELECT doc_id, count(*) AS n, min(place) AS first_word, max(place) AS last_word,
+           string_agg(DISTINCT label, ',' ORDER BY label) AS found
+    FROM onwards JOIN (VALUES {", ".join(map(str, BASE_PHRASES.items()))}) base(phrase, label)
+         ON starts_with(ahead, phrase || ' ')
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_base, first_word, last_word,
+       coalesce(found, '') AS base_labels
+FROM split LEFT JOIN mentions USING (doc_id)
+"""
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of each document's well-formed personal data, and all spans found."""
     docs = table(spark, data_dir, "documents", "doc_id", "text")

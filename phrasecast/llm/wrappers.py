@@ -252,4 +252,5 @@ def _length(node: Node) -> int:
 
 
 def _has_article(node: Node) -> bool:
-    return node.role == ARTICLE or (node.role != FURNITURE and any(map(_has_article, node.children)))
+    inside = node.children if node.role != FURNITURE else []
+    return node.role == ARTICLE or any(map(_has_article, inside))
