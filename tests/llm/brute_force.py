@@ -122,12 +122,13 @@ def well_formed_spans(text: str | None) -> list[tuple[str, int, int]]:
 
     def luhn(value):
         backwards = digits(value)[::-1]
-        return (sum(backwards[::2]) + sum(sum(divmod(2 * d, 10)) for d in backwards[1::2])) % 10 == 0
+        doubled = [sum(divmod(2 * digit, 10)) for digit in backwards[1::2]]
+        return sum(backwards[::2] + doubled) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(value)),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda x: 13 <= len(digits(x)) <= 19 and luhn(x)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
     return [
