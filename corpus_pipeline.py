@@ -7,6 +7,7 @@ All but the last return the columns that they were given. An empty table stays e
 """
 
 import argparse
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from phrasecast.scaling.scratch import materialize_result, scratch_scope
 from phrasecast.scaling.sizes import spread
 from phrasecast.session import build_session, size_shuffles
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null, empty and very short texts.
@@ -28,7 +31,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     Repeated rows all stay or all go, and nulls in other columns do not matter.
     """
     log_ratios = fit_log_ratios(spread(docs), queries.trusted_ids(spark, data_dir))
-    return judge_quality(_beside_row(docs, "text"), log_ratios).where("kept").select("row.*")
+    return _same_columns(docs, lambda rows: judge_quality(rows, log_ratios).where("kept"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,12 +48,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Every row stays, and a null text stays null.
     """
     detector = pii.train_detector(synthetic_examples(spark))
-    redacted = pii.redact(pii.find_personal_data(_beside_row(docs, "text"), detector))
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-        row = row.withField("n_chars", n_chars)
-    return redacted.select(row.alias("row")).select("row.*")
+    n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
+
+    def redacted(rows: DataFrame) -> DataFrame:
+        changed = pii.redact(pii.find_personal_data(rows, detector))
+        return changed.withColumn("n_chars", n_chars) if "n_chars" in rows.columns else changed
+
+    return _same_columns(docs, redacted)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,10 +62,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     A null source is a source of its own, repeated rows count apart, and wordless texts go.
     """
-    keyed = _beside_row(docs, "doc_id", "text", "source")
-    slim = keyed.withColumn("row", F.col("row").withField("text", F.lit("")))
-    mix = curriculum.mix_sources(slim, curriculum.in_turn(*queries.SCHEDULES))
-    return mix.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    schedules = curriculum.in_turn(*queries.SCHEDULES)
+    return _same_columns(docs, lambda rows: curriculum.mix_sources(rows, schedules))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -102,9 +104,10 @@ def main() -> None:
         run(spark, arguments.data_dir).write.parquet(arguments.output)
 
 
-def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
-    """An operator's input, beside a copy of the row that its output columns cannot clash with."""
-    return spread(docs).select(*columns, F.struct("*").alias("row"))
+def _same_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator and drop what it adds, without letting that replace any extra column."""
+    names = [x if x in DOCUMENT_COLUMNS else f"extra{i}" for i, x in enumerate(docs.columns)]
+    return operator(spread(docs).toDF(*names)).select(names).toDF(*docs.columns)
 
 
 if __name__ == "__main__":
