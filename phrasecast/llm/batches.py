@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,11 +18,23 @@ from phrasecast.llm.columns import or_empty, with_fields
 SLICE_BYTES = 2 << 20
 """Texts are processed about this many bytes at a time, and a longer text as a whole."""
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session send Python two slices at a time, unless a batch size was chosen.
+
+    A batch is held several times over outside the heap, and Spark's own size is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
 def annotate(docs: DataFrame, schema: str, compute: Callable[[pa.Array], Columns]) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from a slice of ``text``."""
+    use_small_batches(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -48,7 +60,7 @@ def slices(values: pa.Array) -> list[slice]:
         ends = 4 * np.cumsum(to_numpy(pc.fill_null(values.value_lengths(), 0)))
     else:
         ends = np.cumsum(to_numpy(pc.binary_length(values)))
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends[:-1] // SLICE_BYTES, prepend=0)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)])]
 
 

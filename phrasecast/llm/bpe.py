@@ -34,6 +34,7 @@ from phrasecast.llm.batches import (
     sliced,
     slices,
     to_numpy,
+    use_small_batches,
 )
 from phrasecast.llm.columns import or_empty, restore, set_aside, with_fields
 from phrasecast.scaling.scratch import materialize
@@ -76,6 +77,7 @@ def encode(docs: DataFrame, tokenizer_file: str, common_words: int = 1_000_000)
     an empty table stays empty. The broadcast holds at most ``common_words`` words of at most 32
     bytes; that number does not affect the result.
     """
+    use_small_batches(docs.sparkSession)
     gap = len(_pieces(_read_definition(tokenizer_file)))
     table = materialize(word_table(docs, tokenizer_file))
     is_common = _is_common(table, common_words)
@@ -106,6 +108,7 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     Null and unknown ids spell nothing, and so does a null list. Bytes that are no valid UTF-8, as
     after a cut inside a character, become U+FFFD.
     """
+    use_small_batches(rows.sparkSession)
     pieces = _pieces(_read_definition(tokenizer_file))
     unknown = len(pieces)
     by_id = pa.array([*pieces, b""], pa.binary())

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasecast.llm.batches import slices
+from phrasecast.llm.batches import slices, use_small_batches
 from phrasecast.llm.columns import or_empty, restore, set_aside, with_fields
 from phrasecast.llm.html_tokens import parse
 from phrasecast.llm.wrappers import Part, extract_blocks, infer_wrapper
@@ -72,6 +72,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
                 texts = map(extract, htmls[part].to_pylist(), stored[part].to_pylist())
                 yield pa.array(list(texts), pa.string())
 
+    use_small_batches(pages.sparkSession)
     own = "wrapper".ljust(max(map(len, pages.columns)) + 1, "_")  # unlike any input column
     size = F.octet_length("host") + F.octet_length(own)
     by_host = broadcast_if_small(wrappers.select("host", F.col("wrapper").alias(own)), size)

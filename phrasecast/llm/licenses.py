@@ -28,6 +28,7 @@ from phrasecast.llm.batches import (
     raw_bytes,
     sliced,
     to_numpy,
+    use_small_batches,
 )
 from phrasecast.llm.columns import or_empty
 from phrasecast.llm.license_templates import BASE_PHRASES, TEMPLATES, Template
@@ -165,6 +166,7 @@ def _document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
             holders += np.bincount(uses % n_ids, minlength=n_ids)
         yield pa.record_batch({"id": np.arange(n_ids), "holders": holders})
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(or_empty("text").alias("text"))
     partial = texts.mapInArrow(count, "id BIGINT, holders BIGINT")
     sums = dict(partial.groupBy("id").agg(F.sum("holders")).collect())  # one per template word

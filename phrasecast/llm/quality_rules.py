@@ -15,7 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasecast.llm.batches import Columns, Words, annotate, raw_bytes, scramble, sliced, to_numpy
+from phrasecast.llm.batches import (
+    Columns,
+    Words,
+    annotate,
+    raw_bytes,
+    scramble,
+    sliced,
+    to_numpy,
+    use_small_batches,
+)
 from phrasecast.llm.columns import or_empty
 from phrasecast.llm.text_statistics import basic_counts
 from phrasecast.scaling.joins import broadcast_if_small
@@ -49,6 +58,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16)
         used = np.flatnonzero(raw)
         yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})
 
+    use_small_batches(docs.sparkSession)
     marks = trusted.select("doc_id", F.lit(True).alias("mark")).distinct()
     sums = (
         docs.select("doc_id", or_empty("text").alias("text"))
