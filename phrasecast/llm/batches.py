@@ -1,6 +1,7 @@
 """Vectorised work on texts inside Spark tasks: bounded slices, words and their hashes."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -32,6 +33,18 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task give freed memory back to the system, since its worker lives on afterwards."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 def annotate(docs: DataFrame, schema: str, compute: Callable[[pa.Array], Columns]) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from a slice of ``text``."""
     use_small_batches(docs.sparkSession)
@@ -39,6 +52,7 @@ def annotate(docs: DataFrame, schema: str, compute: Callable[[pa.Array], Columns
     fields = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
+    @releasing_memory
     def from_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(texts):
@@ -53,11 +67,11 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def slices(values: pa.Array) -> list[slice]:
-    """Cut strings, binaries or lists into runs of about ``SLICE_BYTES``; an item counts as 4."""
+    """Cut strings, binaries or lists into runs of about ``SLICE_BYTES``; an item counts as 8."""
     if len(values) == 0:
         return []
     if pa.types.is_list(values.type):
-        ends = 4 * np.cumsum(to_numpy(pc.fill_null(values.value_lengths(), 0)))
+        ends = 8 * np.cumsum(to_numpy(pc.fill_null(values.value_lengths(), 0)))
     else:
         ends = np.cumsum(to_numpy(pc.binary_length(values)))
     cuts = np.flatnonzero(np.diff(ends[:-1] // SLICE_BYTES, prepend=0)) + 1

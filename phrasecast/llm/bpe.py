@@ -12,11 +12,11 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -24,20 +24,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from phrasecast.llm.batches import (
     as_lists,
     hash_strings,
     offsets_of,
     raw_bytes,
+    releasing_memory,
     sliced,
     slices,
     to_numpy,
     use_small_batches,
 )
 from phrasecast.llm.columns import or_empty, restore, set_aside, with_fields
-from phrasecast.scaling.scratch import materialize
+from phrasecast.scaling.scratch import materialize, materialize_result
 from phrasecast.scaling.sizes import before_fan_out, never_broadcast
 
 _MAX_COMMON_WORD_BYTES = 32
@@ -56,12 +57,12 @@ def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = json.dumps(_read_definition(tokenizer_file))
 
     @F.arrow_udf("array<int>")
+    @releasing_memory
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         tokenizer = None
-        for words in batches:
-            tokenizer = tokenizer or Tokenizer.from_str(definition)
-            found = tokenizer.encode_batch_fast(to_numpy(words).tolist(), add_special_tokens=False)
+        for words in (some for batch in batches for some in batched(to_numpy(batch), 1000)):
+            tokenizer = tokenizer or _word_encoder(json.loads(definition))
+            found = tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
             yield pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
 
     words = docs.select(F.explode(split_words(or_empty("text"))).alias("word"))
@@ -77,22 +78,28 @@ def encode(docs: DataFrame, tokenizer_file: str, common_words: int = 1_000_000)
     an empty table stays empty. The broadcast holds at most ``common_words`` words of at most 32
     bytes; that number does not affect the result.
     """
-    use_small_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    use_small_batches(spark)
     gap = len(_pieces(_read_definition(tokenizer_file)))
-    table = materialize(word_table(docs, tokenizer_file))
-    is_common = _is_common(table, common_words)
-    lexicon = _Lexicon.of(table.where(is_common), gap)
-    common = docs.sparkSession.sparkContext.broadcast(tuple(lexicon))
-
     text, others = or_empty("text"), docs.drop("text")
     texts = docs.select(
         F.struct("doc_id", F.xxhash64(text).alias("text_hash")).alias("key"),
         *set_aside(others),
         split_words(text).alias("words"),
     )
-    rare = materialize(_rare_ids(texts, common, table.where(~is_common)))
+    common = None
+
+    def split_word_table() -> DataFrame:
+        nonlocal common
+        table = materialize(word_table(docs, tokenizer_file))
+        is_common = _is_common(table, common_words)
+        common = spark.sparkContext.broadcast(_Lexicon.pack(table.where(is_common), gap))
+        return _rare_ids(texts, common, table.where(~is_common))
+
+    rare = materialize_result(spark, split_word_table)
     joined = _common_ids(texts, common).join(rare.hint("shuffle_hash"), "key", "left").drop("key")
 
+    @releasing_memory
     def fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "packed"):
             ids = _filled(batch["packed"], batch["rare_ids"], gap)
@@ -114,6 +121,7 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     by_id = pa.array([*pieces, b""], pa.binary())
 
     @F.arrow_udf("string")
+    @releasing_memory
     def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in (batch[part] for batch in batches for part in slices(batch)):
             ids = to_numpy(pc.fill_null(lists.flatten(), unknown))
@@ -128,21 +136,32 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 class _Lexicon(NamedTuple):
     """The broadcast part of the word table. All other words share a last row, the gap."""
 
-    hashes: pd.Index
+    hashes: np.ndarray
     words: pa.Array
     ids: pa.ListArray
 
-    @classmethod
-    def of(cls, table: DataFrame, gap: int) -> "_Lexicon":
+    @staticmethod
+    def pack(table: DataFrame, gap: int) -> bytes:
+        """The rows in hash order, compressed. Only a running task holds them unpacked."""
         words, ids = (column.combine_chunks() for column in table.select("word", "ids").toArrow())
         narrow = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(gap)))
-        ids = pa.concat_arrays([ids.cast(narrow), pa.array([[gap]], narrow)])
-        return cls(pd.Index(hash_strings(words)), pa.concat_arrays([words, pa.array([""])]), ids)
+        rows = pa.table({"hash": hash_strings(words), "word": words, "ids": ids.cast(narrow)})
+        last = pa.table([[0], [""], [[gap]]], schema=rows.schema)
+        packed, zstd = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(packed, rows.schema, options=zstd) as writer:
+            writer.write_table(pa.concat_tables([rows.sort_by("hash"), last]).combine_chunks())
+        return packed.getvalue().to_pybytes()
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> "_Lexicon":
+        one_thread = pa.ipc.IpcReadOptions(use_threads=False)
+        hashes, words, ids = pa.ipc.open_stream(packed, options=one_thread).read_next_batch()
+        return cls(to_numpy(hashes)[:-1], words, ids)
 
     def rows_of(self, words: pa.Array) -> np.ndarray:
         """The row that each word joins with. A match by hash is confirmed by the word itself."""
         encoded, last = words.dictionary_encode(), len(self.hashes)
-        rows = self.hashes.get_indexer(hash_strings(encoded.dictionary)) % (last + 1)
+        rows = np.searchsorted(self.hashes, hash_strings(encoded.dictionary))
         is_same = to_numpy(pc.equal(self.words.take(rows), encoded.dictionary))
         return np.where(is_same, rows, last)[to_numpy(encoded.indices)]
 
@@ -161,8 +180,9 @@ def _common_ids(texts: DataFrame, common: Broadcast) -> DataFrame:
     These lists are nearly all that is shuffled, so they travel narrow and compressed.
     """
 
+    @releasing_memory
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, compress = _Lexicon(*common.value), zstandard.ZstdCompressor().compress
+        lexicon, compress = _Lexicon.unpack(common.value), zstandard.ZstdCompressor().compress
         for batch in sliced(batches, "words"):
             found = lexicon.ids.take(lexicon.rows_of(batch["words"].flatten()))
             cuts = _list_offsets(found)[_list_offsets(batch["words"])[1:-1]]
@@ -175,8 +195,9 @@ def _common_ids(texts: DataFrame, common: Broadcast) -> DataFrame:
 def _rare_ids(texts: DataFrame, common: Broadcast, tail: DataFrame) -> DataFrame:
     """Per text, the id lists of the words that are not common, in the order of their positions."""
 
+    @releasing_memory
     def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = _Lexicon(*common.value)
+        lexicon = _Lexicon.unpack(common.value)
         for batch in sliced(batches, "words"):
             words, offsets = batch["words"].flatten(), _list_offsets(batch["words"])
             rare = np.flatnonzero(lexicon.rows_of(words) == len(lexicon.hashes))
@@ -220,9 +241,23 @@ def _read_definition(tokenizer_file: str) -> dict:
         for token in definition["added_tokens"]
     )
     by_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    if not by_words or splitter["add_prefix_space"] or definition["normalizer"] or spans_words:
+    is_plain = by_words and not splitter["add_prefix_space"] and not definition["normalizer"]
+    if not is_plain or spans_words or definition["model"]["type"] != "BPE":
         raise ValueError("the tokenizer must be byte-level BPE that leaves its input as it is")
-    return definition | {"truncation": None, "padding": None}
+    return definition
+
+
+def _word_encoder(definition: dict) -> Tokenizer:
+    """The tokenizer without its cache, which distinct words never hit, in little memory."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+    model, added = definition["model"], definition["added_tokens"]
+    vocabulary = model["vocab"] | {token["content"]: token.pop("id") for token in added}
+    merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    whole_words = model.get("ignore_merges", False)
+    encoder = Tokenizer(models.BPE(vocabulary, merges, cache_capacity=0, ignore_merges=whole_words))
+    encoder.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    encoder.add_tokens([AddedToken(**token) for token in added])
+    return encoder
 
 
 def _pieces(definition: dict) -> list[bytes]:
