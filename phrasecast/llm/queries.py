@@ -241,3 +241,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_quality(measured, fit_quality_model(measured, labels.where(~held_out)))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+QUERIES = (
+    quality_verdicts,
+    bpe_round_trip,
+    token_counts,
+    jaccard_components,
+    source_mix,
+    main_text,
+    nearest_vectors,
+    license_scan,
+    personal_data,
+    quality_scores,
+)

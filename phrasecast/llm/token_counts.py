@@ -32,6 +32,7 @@ from phrasecast.llm.batches import (
 
 _SPACE_MARK = "▁"
 _MAX_REMEMBERED = 400_000
+_MAX_REMEMBERED_CHARS = 32
 
 
 def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFrame:
@@ -140,7 +141,8 @@ class PrefixCounter:
         keys = to_numpy(segments).tolist()
         previous, last_pieces, counts, steps = "", [""], [0], bytearray()
         # In sorted order, a segment inherits the rows of the prefix it shares with the one before.
-        for key in sorted(key for key in keys if key not in self._steps):
+        unknown = sorted(key for key in keys if key not in self._steps)
+        for key in unknown:
             segment = str(key, "utf-32-le")
             shared = len(commonprefix((previous, segment)))
             del last_pieces[shared + 1 :], counts[shared + 1 :], steps[shared:]
@@ -151,7 +153,11 @@ class PrefixCounter:
                 counts.append(counts[end - len(piece)] + tokens)
                 steps.append((counts[end] - counts[end - 1]) & 0xFF)
             self._steps[key], previous = bytes(steps), segment
-        return pa.array([self._steps[key] for key in keys], pa.binary())
+        found = pa.array([self._steps[key] for key in keys], pa.binary())
+        for key in unknown:
+            if len(key) > 4 * _MAX_REMEMBERED_CHARS:
+                del self._steps[key]
+        return found
 
     def _last_piece(self, segment: str, end: int, last_pieces: list[str]) -> str:
         scores, follows = self._scores, self._follows
