@@ -98,14 +98,18 @@ def _contenders(model: DataFrame, width: int) -> DataFrame:
     """Per ``prefix``, the few ``options`` that can enter a beam; no other word can ever win.
 
     They are the ``width`` likeliest words, and any so nearly as likely that their scores may tie.
+    Scores that underflow to zero all tie, so the first ``width`` words in order count too.
     """
     likeliest = top_per_group(model, ["prefix"], [F.desc("probability")], width)
     floors = likeliest.groupBy("prefix").agg((F.min("probability") * _NEAR_TIE).alias("floor"))
     close = lookup(model, floors, ["prefix"], "inner").where("probability >= floor")
+    earliest = top_per_group(model, ["prefix"], ["word"], width).select(model.columns)
     return (
         top_per_group(close, ["prefix", "probability"], ["word"], width)
+        .select(model.columns)
+        .union(earliest)
         .groupBy("prefix")
-        .agg(F.collect_list(F.struct("word", "probability")).alias("options"))
+        .agg(F.collect_set(F.struct("word", "probability")).alias("options"))
     )
 
 
@@ -148,12 +152,12 @@ def _wheel(model: DataFrame) -> DataFrame:
 
     A word owns the stretch from ``low`` to ``high`` and is listed under each unit ``slot`` that it
     touches. A draw thus meets about two words, however many its prefix has. Sums are decimal so
-    that they do not depend on the order of addition.
+    that they do not depend on the order of addition. Masses are relative to the likeliest word's,
+    which makes their 24 digits finer than any draw, however small the probabilities are.
     """
-    mass = F.greatest("probability", F.lit(1e-24)).cast("decimal(26,24)")
-    sized = with_totals(
-        model.withColumn("mass", mass), ["prefix"], total=F.sum("mass"), slots=F.count("*")
-    )
+    mass = (F.col("probability") / F.col("peak")).cast("decimal(26,24)")
+    scaled = with_totals(model, ["prefix"], peak=F.max("probability")).withColumn("mass", mass)
+    sized = with_totals(reusable(scaled), ["prefix"], total=F.sum("mass"), slots=F.count("*"))
     placed = with_running(reusable(sized), ["prefix"], ["word"], before=sum_before(F.col("mass")))
 
     def position(summed_mass: Column) -> Column:

@@ -147,6 +147,12 @@ def test_a_beam_breaks_ties_that_only_appear_in_the_product(spark):
     assert rows_of(beam) == [("s", 1, "t a", first * lower)]
 
 
+def test_a_beam_breaks_ties_between_scores_that_underflow(spark):
+    model = frame(spark, CELLS, [("s", "t", 1e-200), ("t", "a", 1e-201), ("t", "z", 1e-200)])
+    beam = completion.beam_completions(model, frame(spark, TERMS, [(1, "s")]), width=1, max_words=2)
+    assert rows_of(beam) == [("s", 1, "t a", 0.0)]
+
+
 def test_generated_text_follows_the_model_to_its_end(spark, data_dir):
     model = brute_force.live_model(data_dir)
     generated = rows_of(generate_text(spark, data_dir))
@@ -169,7 +175,7 @@ def test_draws_depend_on_the_seed_alone(spark):
 def test_draws_are_proportional_and_independent(spark):
     weights = {"a": 0.9, "b": 0.3, "c": 0.2, "d": 0.1}
     prefixes = [*map(str, range(5000)), *weights]
-    cells = [(prefix, *entry) for prefix in prefixes for entry in weights.items()]
+    cells = [(x, word, p * 1e-10 ** len(x)) for x in prefixes for word, p in weights.items()]
     drawn = rows_of(completion.random_completions(frame(spark, CELLS, cells), max_words=2))
     found = Counter(words for _, words, _ in drawn)
     assert len(found) == 16
