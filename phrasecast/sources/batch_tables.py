@@ -85,8 +85,7 @@ class BatchTable:
     def _shelves(self) -> list[str]:
         names = [n for n in files.child_names(self.spark, self.path) if re.match(r"shelf-\d+$", n)]
         names.sort(key=lambda name: -int(name.removeprefix("shelf-")))
-        # Tables of release 0.1 have their oldest batches at the top.
-        return [*(f"{self.path}/{name}" for name in names), self.path]
+        return [f"{self.path}/{name}" for name in names]
 
     def _stored(self, kind: str) -> Iterator[Version]:
         """Newest first; a shelf is listed only when the iteration gets to it."""
@@ -118,7 +117,7 @@ class BatchTable:
         commit(self.spark, shelf, kind, batch, lambda folder: write_parquet(stamped, folder))
 
     def _pack_last_full_shelf(self) -> None:
-        for shelf in self._shelves()[:-1][1:2]:
+        for shelf in self._shelves()[1:2]:
             if len(parts := self._on_shelf(shelf)) > 1:
                 self._write("packed", parts[0].number, self._scan(parts))
 

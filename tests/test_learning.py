@@ -47,9 +47,10 @@ def test_word_classes_triple_the_information_of_the_baseline(spark):
 
 def test_word_classes_do_not_depend_on_partitioning(spark, odd_dir, request):
     lines = dataset.corpus(spark, odd_dir)
-    plain = rows_of(learn_word_classes(lines, n_classes=4, max_passes=3).assignment)
+    three_passes = {"n_classes": 4, "max_passes": 3, "target_factor": 1}
+    plain = rows_of(learn_word_classes(lines, **three_passes).assignment)
     request.getfixturevalue("as_if_large")
-    salted = learn_word_classes(lines.repartition(3), n_classes=4, max_passes=3)
+    salted = learn_word_classes(lines.repartition(3), **three_passes)
     assert rows_of(salted.assignment) == plain
     assert len(plain) == len(corpus_runs(odd_dir, 1))
 
