@@ -66,7 +66,7 @@ def test_import_quarantines_each_fault_with_its_reason(spark, tmp_path):
     dumps = write_table(tmp_path / "dumps", schemas.ROW_DUMPS, fetches)
     model = str(tmp_path / "model")
     serving.import_dumps(spark, dumps, model)
-    assert rows_of(read_model(spark, model)) == [("vu", "ek", 0.5, 0)]
+    assert rows_of(read_model(spark, model)) == [("vu", "ek", 0.5, 0, at())]
     assert rows_of(read_table(spark, model, modeling.QUARANTINE)) == [
         (0, 2, "bad_column"),
         (0, 3, "bad_value"),

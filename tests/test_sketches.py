@@ -9,6 +9,7 @@ from phrasecast.jobs.serving import store_prefix_filter
 from phrasecast.operators.prefix_filter import check_prefix_filter
 from phrasecast.operators.sketches import count_quantiles
 from phrasecast.plans import approximate, sql
+from phrasecast.sources.models import write_model
 from phrasecast.sources.tables import read_table
 from tests import brute_force
 from tests.support import rows_of, run_sql
@@ -71,7 +72,8 @@ def test_the_prefix_filter_never_hides_a_stored_term(spark, data_dir):
 
 def test_a_large_prefix_filter_is_small_and_selective(spark, tmp_path):
     texts = spark.range(400_000).select("id", F.hex("id").alias("prefix"))
-    texts.where("id < 200000").write.parquet(str(tmp_path / "model"))
+    cells = texts.where("id < 200000").withColumns({"word": F.lit("a"), "probability": F.lit(1.0)})
+    write_model(cells, str(tmp_path / "model"))
     report = store_prefix_filter(spark, str(tmp_path / "model"), str(tmp_path / "filter"))
     checked = check_prefix_filter(read_table(spark, str(tmp_path / "filter")), texts, "prefix")
     passed = dict(checked.where("maybe_stored").groupBy(F.col("id") < 200_000).count().collect())
