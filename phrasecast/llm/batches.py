@@ -33,14 +33,19 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
 
 
+def release_memory() -> None:
+    """Give the memory that this process has freed back to the system."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """Make a task give freed memory back to the system, since its worker lives on afterwards."""
+    """Make a task release memory at its end, since its worker lives on afterwards."""
 
     @wraps(task)
     def run(batches: Iterator) -> Iterator:
         yield from task(batches)
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
 
     return run
 

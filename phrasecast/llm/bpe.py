@@ -31,6 +31,7 @@ from phrasecast.llm.batches import (
     hash_strings,
     offsets_of,
     raw_bytes,
+    release_memory,
     releasing_memory,
     sliced,
     slices,
@@ -94,6 +95,7 @@ def encode(docs: DataFrame, tokenizer_file: str, common_words: int = 1_000_000)
         table = materialize(word_table(docs, tokenizer_file))
         is_common = _is_common(table, common_words)
         common = spark.sparkContext.broadcast(_Lexicon.pack(table.where(is_common), gap))
+        release_memory()
         return _rare_ids(texts, common, table.where(~is_common))
 
     rare = materialize_result(spark, split_word_table)
@@ -145,7 +147,8 @@ class _Lexicon(NamedTuple):
         """The rows in hash order, compressed. Only a running task holds them unpacked."""
         words, ids = (column.combine_chunks() for column in table.select("word", "ids").toArrow())
         narrow = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(gap)))
-        rows = pa.table({"hash": hash_strings(words), "word": words, "ids": ids.cast(narrow)})
+        hashes = pa.chunked_array([hash_strings(words[x]) for x in slices(words)], pa.uint64())
+        rows = pa.table({"hash": hashes, "word": words, "ids": ids.cast(narrow)})
         last = pa.table([[0], [""], [[gap]]], schema=rows.schema)
         packed, zstd = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
         with pa.ipc.new_stream(packed, rows.schema, options=zstd) as writer:
