@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from itertools import pairwise
 from typing import NamedTuple
 
 TEXT = "#text"
@@ -81,6 +82,8 @@ class _Open(NamedTuple):
     children: list[Node]
     pieces: list[tuple[str, bool]]
     """The text since the last block tag, each piece with whether it lies in a link."""
+    may_be_layout: bool = False
+    """Whether this is visible furniture, which may yet turn out to enclose the whole page."""
 
 
 class _Builder:
@@ -100,16 +103,20 @@ class _Builder:
             while self._open[-1].tag in {"p", *_IMPLIED_ENDS.get(tag, ())}:
                 self._close()
             self._end_text()
-            node = Node(*_label_and_role(tag, attributes), [])
+            values = _attribute_values(attributes)
+            node = Node(*_label_and_role(tag, values), [])
+            if node.role in (ARTICLE, MAIN):
+                self._recognise_layout(node.role)
             siblings = self._open[-1].children
             if len(self._open) < _MAX_DEPTH:
                 siblings.append(node)
-                self._enter(tag, node.children)
+                self._enter(tag, node.children, node.role == FURNITURE and not _is_hidden(values))
             else:  # deeper blocks join their ancestor's children, which bounds all recursion
                 self._enter(tag, [] if node.role == FURNITURE else siblings)
         elif tag not in _VOID and not attributes.endswith("/"):
             # Inline furniture swallows its content without breaking the text around it.
-            if self._n_open[tag] or _label_and_role(tag, attributes)[1] == FURNITURE:
+            _, role = _label_and_role(tag, _attribute_values(attributes))
+            if self._n_open[tag] or role == FURNITURE:
                 self._enter(tag, [])
 
     def end(self, tag: str) -> None:
@@ -126,8 +133,14 @@ class _Builder:
             self._close()
         return Node("html", PLAIN, children)
 
-    def _enter(self, tag: str, children: list[Node]) -> None:
-        self._open.append(_Open(tag, children, []))
+    def _recognise_layout(self, role: str) -> None:
+        """What encloses the main element is no furniture, and nor is a form around an article."""
+        for outer, inner in pairwise(self._open[:_MAX_DEPTH]):
+            if inner.may_be_layout and (role == MAIN or inner.tag == "form"):
+                outer.children[-1] = outer.children[-1]._replace(role=PLAIN)
+
+    def _enter(self, tag: str, children: list[Node], may_be_layout: bool = False) -> None:
+        self._open.append(_Open(tag, children, [], may_be_layout))
         self._n_open[tag] += 1
 
     def _close(self) -> str:
@@ -137,7 +150,7 @@ class _Builder:
         return tag
 
     def _end_text(self) -> None:
-        _, children, pieces = self._open[-1]
+        _, children, pieces, _ = self._open[-1]
         if pieces and (text := " ".join("".join(piece for piece, _ in pieces).split())):
             unlinked = "".join(piece for piece, in_link in pieces if not in_link)
             is_link = any(in_link for _, in_link in pieces) and not any(map(str.isalnum, unlinked))
@@ -152,17 +165,25 @@ def _decoded(text: str) -> str:
     return html.unescape(text)
 
 
-def _label_and_role(tag: str, attributes: str) -> tuple[str, str]:
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+
+
+def _label_and_role(tag: str, values: dict[str, str]) -> tuple[str, str]:
     """A label is the tag with its first class or id, without digits, which vary by page."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     label = f"{tag}.{re.sub('[0-9]+', '', names[0])}" if names else tag
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if is_hidden or tag in _FURNITURE_TAGS or any(map(_names_furniture, names)):
+    is_main = "main" in (tag, values.get("role"))
+    is_named_furniture = tag in _FURNITURE_TAGS or any(map(_names_furniture, names))
+    if _is_hidden(values) or (is_named_furniture and not is_main):
         return label, FURNITURE
     if tag == "article" or values.get("itemprop") == "articlebody":
         return label, ARTICLE
-    return label, MAIN if "main" in (tag, values.get("role")) else PLAIN
+    return label, MAIN if is_main else PLAIN
 
 
 def _names_furniture(name: str) -> bool:

@@ -240,7 +240,8 @@ def _article_blocks(article: Part, node: Node) -> list[str]:
             if child.label != TEXT:
                 yield from blocks(inner, child)
                 continue
-            is_template = has_slots and inner is not None and inner.is_constant
+            is_fixed = inner is not None and inner.is_constant and inner.text == child.text
+            is_template = has_slots and is_fixed
             if keeps_all or not (is_template or (child.is_link and is_menu_like)):
                 yield child.text
 

@@ -76,6 +76,25 @@ def test_an_article_that_all_sampled_pages_share_is_no_template():
     assert extract_blocks(infer_wrapper(pages), pages[0]) == ["Same", "Same too"]
 
 
+def test_new_wording_stays_where_the_sample_showed_only_template_text():
+    wrapper = infer_wrapper(parse(unmarked_page(n)) for n in range(8))
+    corrected = unmarked_page(9).replace("Thanks for reading!", "Correction: it was Tuesday.")
+    assert extract_blocks(wrapper, parse(corrected)) == [*story(9), "Correction: it was Tuesday."]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page><div><nav>Home</nav><article>{}</article></div></form>",
+        '<div class="sidebar-left"><aside>More</aside><main>{}</main></div>',
+        '<main class="sidebar-right">{}<form><p>Sign up</p></form></main>',
+        "<div hidden><main><p>A view that is not shown just now</p></main></div><main>{}</main>",
+    ],
+)
+def test_a_layout_around_the_article_is_no_furniture(layout):
+    assert alone(layout.format("<h1>Title</h1><p>Body</p>")) == ["Title", "Body"]
+
+
 def test_huge_deep_and_broken_pages():
     tags = ["p", "h2", "pre", "p", "blockquote", "h3", "div"]
     many = "".join(f"<{tags[i * i % 7]}>{i}</{tags[i * i % 7]}>" for i in range(20_000))
