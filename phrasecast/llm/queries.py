@@ -144,14 +144,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, and when it first and last does."""
     docs = table(spark, data_dir, "documents", "doc_id", "text", "source")
     mix = curriculum.mix_sources(docs, curriculum.in_turn(*SCHEDULES), keep_unused=True)
+    # Repeated rows without words share an offset, so their group is unfolded again.
     return (
         mix.groupBy("doc_id", "size", "source_size", "target", "source", "offset")
         .agg(
             (F.count("position") * F.col("size")).alias("taken"),
             F.min("position").alias("first_position"),
             F.max("position").alias("last_position"),
+            F.count_if(F.zeroifnull("epoch") == 0).alias("rows"),
         )
-        .drop("source", "offset")
+        .withColumn("rows", F.explode(F.sequence(F.lit(1), "rows")))
+        .drop("source", "offset", "rows")
     )
 
 

@@ -40,6 +40,13 @@ def test_targets_are_shared_out_again_until_none_exceeds_its_cap(spark, tmp_path
     assert all(abs(given[source] - target) <= 4.5 for source, target in targets.items())
 
 
+def test_the_report_keeps_repeated_rows_even_without_words(spark, tmp_path):
+    rows = [(1, "a b", "s"), (2, "", "s"), (None, None, None)] * 2
+    write_table(tmp_path / "documents.parquet", SOURCED, rows)
+    found = queries.source_mix(spark, str(tmp_path)).select("doc_id", "taken")
+    assert rows_of(found) == [(1, 2), (1, 4), (2, 0), (2, 0), (None, 0), (None, 0)]
+
+
 def test_each_source_arrives_as_its_schedule_demands(spark):
     schedules = {"early": [2, 0], "late": [0, 0, 4], "steady": [1]}
     docs = frame(spark, SOURCED, corpus(dict.fromkeys([*schedules, "unnamed"], 500)))
