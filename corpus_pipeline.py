@@ -69,11 +69,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Per row, its token ``ids`` with their digests and that of the text that they decode to.
 
-    Repeated rows stay repeated, and a null text has no ids.
+    ``sequence`` is the row's place in the stored mix, from 0; it is null for rows that were never
+    stored. Repeated rows stay repeated, and a null text has no ids.
     """
     tokenizer = queries.tokenizer_file(queries.BYTE_BPE_FILE)
-    decoded = bpe.decode(bpe.encode(spread(docs.select("doc_id", "text")), tokenizer), tokenizer)
-    return decoded.select("doc_id", *queries.round_trip_digests(), "ids")
+    texts = spread(curriculum.with_sequence(docs).select("doc_id", "text", "sequence"))
+    decoded = bpe.decode(bpe.encode(texts, tokenizer), tokenizer)
+    return decoded.select("doc_id", *queries.round_trip_digests(), "ids", "sequence")
 
 
 STAGES = [
@@ -101,7 +103,7 @@ def main() -> None:
     spark = build_session()
     size_shuffles(spark, dataset.path(arguments.data_dir, "documents"))
     with scratch_scope(spark):
-        run(spark, arguments.data_dir).write.parquet(arguments.output)
+        run(spark, arguments.data_dir).orderBy("sequence").write.parquet(arguments.output)
 
 
 def _same_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:

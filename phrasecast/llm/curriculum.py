@@ -10,11 +10,13 @@ reaches its middle, and a range sort by that position interleaves the sources.
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from phrasecast.llm.columns import or_empty, restore, set_aside
 from phrasecast.scaling.groups import sum_before, with_running
+from phrasecast.scaling.joins import broadcast_if_small
 from phrasecast.scaling.scratch import materialize, materialize_result
 
 Weights = Sequence[float]
@@ -89,6 +91,32 @@ def mix_sources(
     return restore(placed, docs, "size", "source_size", "target", "offset", "epoch", "position")
 
 
+def with_sequence(stored: DataFrame) -> DataFrame:
+    """Add ``sequence``, each row's place from 0 in a mix that is read back from Parquet.
+
+    Spark reads files in any order, and later shuffles mix the rows further, so the training order
+    has to travel as a column. It follows from the files' names and the rows' places in them, and
+    not from how the scan is split. Rows that come from no Parquet scan get null.
+    """
+    try:
+        origin = stored.metadataColumn("_metadata")
+        path, place = origin["file_path"].alias("path"), origin["row_index"].alias("place")
+        located = stored.select(*set_aside(stored), path, place)
+    except AnalysisException:
+        return stored.withColumn("sequence", F.lit(None).cast("long"))
+
+    def file_starts() -> DataFrame:
+        sizes = materialize(located.groupBy("path").count())
+        # A longer name comes later, because part numbers outgrow their five digits.
+        by_name = [F.length("path"), "path"]
+        ordered = with_running(sizes, [], by_name, start=sum_before(F.col("count")))
+        return ordered.select(F.xxhash64("path").alias("file"), "start").hint("rebalance")
+
+    starts = broadcast_if_small(materialize_result(stored.sparkSession, file_starts), row_bytes=16)
+    numbered = located.withColumn("file", F.xxhash64("path")).join(starts, "file", "left")
+    return restore(numbered.withColumn("sequence", F.expr("start + place")), stored, "sequence")
+
+
 def _schedule(weights: Weights) -> Column:
     if not weights or not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("a schedule needs weights that are finite and not negative")

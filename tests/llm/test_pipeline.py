@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from phrasecast.scaling.scratch import materialize
 from tests.llm.support import BYTE_BPE, CLASHING, DOCUMENTS, ODD_ROWS, junk, prose, write_dataset
 from tests.support import frame
 
@@ -23,6 +24,16 @@ def test_the_decisions_of_every_stage_reach_the_tokens(spark, tmp_path):
     assert per_source == {0: 40, 1: 13, 2: 27, 3: 40}
 
 
+def test_the_tokens_keep_the_training_order_of_the_mix(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    data_dir = write_dataset(tmp_path, [prose(i, 5 + i) for i in range(60)])
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    mix = corpus_pipeline.mix_sources(spark, docs, data_dir)
+    tokens = corpus_pipeline.tokenize(spark, materialize(mix), data_dir)
+    found = sorted((row.sequence, row.doc_id) for row in tokens.collect())
+    assert found == list(enumerate(row.doc_id for row in mix.collect()))
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_returns_its_columns(spark, tmp_path, name, stage, rows):
