@@ -1,7 +1,7 @@
 """Plain text files: the corpus and the lists of skip patterns."""
 
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -20,9 +20,10 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str, folder_per: str | None = None) -> None:
     """Write the ``line`` column as text files, optionally in one subfolder per column value."""
-    partitions = [folder_per] if folder_per else []
-    line = readable_line(F.col("line"))
-    lines.select(line, *partitions).write.partitionBy(partitions).text(folder)
+    if folder_per:
+        _readable_per_folder(lines, folder_per).write.partitionBy(folder_per).text(folder)
+    else:
+        lines.select(readable_line(F.col("line"))).write.text(folder)
 
 
 def readable_line(line: Column) -> Column:
@@ -35,6 +36,27 @@ def readable_line(line: Column) -> Column:
     return F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line).alias("line")
 
 
+def _readable_per_folder(lines: DataFrame, folder_per: str) -> DataFrame:
+    """As ``readable_line``, where a task starts one file in each subfolder.
+
+    The few lines that start with U+FEFF go to tasks of their own; no other line is shuffled.
+    """
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    line = F.col("line")
+    is_marked = line.startswith(BYTE_ORDER_MARK).eqNullSafe(True)
+    in_file = Window.partitionBy("_task", folder_per).orderBy(line)
+    spared = F.when(F.col("_place") == 1, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    marked = (
+        lines.where(is_marked)
+        .withColumn("_task", F.spark_partition_id() % n_tasks)
+        .repartitionById(n_tasks, "_task")
+        .withColumn("_place", F.row_number().over(in_file))
+        .select(spared.alias("line"), folder_per, "_place")
+    )
+    plain = lines.where(~is_marked).select("line", folder_per, F.lit(0).alias("_place"))
+    return plain.union(marked).sortWithinPartitions(folder_per, "_place").drop("_place")
+
+
 def read_skip_patterns(spark: SparkSession, *paths: str) -> list[str]:
     """The patterns in the given files, one per line. Fails on a file that cannot be read."""
     for path in paths:

@@ -12,9 +12,10 @@ from phrasecast.sources import row_dumps, schemas
 from phrasecast.sources.count_files import read_written_counts
 from phrasecast.sources.models import read_model
 from phrasecast.sources.tables import UnknownLayout, current_version, read_table
+from phrasecast.sources.text import write_lines
 from phrasecast.streaming.answers import answers
 from phrasecast.streaming.batches import read_inbox
-from tests.support import at, frame, lines_frame, rows_of, write_table, write_text
+from tests.support import at, frame, lines_frame, ordered, rows_of, write_table, write_text
 
 OLD_CELLS = [("the", "ant", 0.2, at()), ("the", "cat", 0.3, at()), ("a", "bee", 1.0, at(days=1))]
 LOADED_AT = at(days=1, seconds=1)
@@ -73,6 +74,14 @@ def test_a_leading_zero_width_space_survives_the_files(spark, tmp_path):
     assert rows_of(ranking) == [(1, word, 5)]
 
 
+def test_a_leading_zero_width_space_survives_the_folders_of_runs(spark, tmp_path):
+    texts = ["\ufeffab\t1", "\ufeff", "\ufeff\ufeffcd\t2"]
+    rows = [(run, text) for run in range(12) for text in texts * 2] + [(0, "ab\t1"), (12, "")]
+    folder = str(tmp_path / "runs")
+    write_lines(frame(spark, "run_id INT, line STRING", rows).repartition(3), folder, "run_id")
+    assert rows_of(spark.read.text(folder).select("run_id", "value")) == ordered(rows)
+
+
 def test_a_model_is_built_loaded_cleaned_snapshot_and_served(spark, command, tmp_path):
     model = str(tmp_path / "model")
 
