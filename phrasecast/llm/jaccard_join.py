@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from phrasecast.llm import shingles
 from phrasecast.llm.components import smallest_reachable
 from phrasecast.llm.signature_trees import SignatureTree
-from phrasecast.scaling.joins import lookup
+from phrasecast.scaling.joins import broadcast_if_small, lookup
 from phrasecast.scaling.scratch import materialize, materialize_result
 
 CHUNK_TOKENS = 400_000
@@ -91,16 +91,26 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """Keep the document with the smallest id of each group, with all its columns.
 
     Of several rows with that id, the one with the longest text stays. Rows without an id all stay.
+    While the ids that lose a row are few enough to broadcast, no other text is shuffled.
     """
     groups = near_duplicate_groups(docs, width, threshold)
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    repeated = rows.groupBy("doc_id").count().where("count > 1")
+    losing = materialize(
+        groups.join(repeated, "doc_id", "left").where("doc_id != component_id OR count > 1")
+    )
+
+    def by_ids(ids: DataFrame, how: str) -> DataFrame:
+        return rows.join(broadcast_if_small(ids.select("doc_id"), row_bytes=8), "doc_id", how)
+
     order = F.desc(F.length("row.text")), "row.text", F.col("row").dropFields("text").cast("string")
     firsts = (
-        docs.select("doc_id", F.struct("*").alias("row"))
-        .join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+        by_ids(losing.where("doc_id = component_id"), "left_semi")
         .withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy(*order)))
         .where("place = 1")
     )
-    return firsts.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    kept = by_ids(losing, "left_anti").union(firsts.drop("place"))
+    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 class _Join(NamedTuple):
