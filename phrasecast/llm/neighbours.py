@@ -4,13 +4,16 @@ Queries and corpus are dealt into blocks of bounded size, and each pair of block
 tile multiplies int8 codes, which gives every inner product to within a known error. A pair survives
 only if its upper bound reaches the query's k-th best lower bound. Survivors are recomputed from the
 original vectors, and a heap per query merges the tiles. The bounds are rigorous, so recall is 1.
+
+Where tiles outnumber the shuffle's partitions, blocks travel in bands. A block is then copied once
+per band of the other side, and a query leaves a task with one list for a whole band of the corpus.
 """
 
 import heapq
 import math
 from collections.abc import Iterator
 from itertools import batched, groupby
-from operator import itemgetter
+from operator import itemgetter, neg
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +29,10 @@ from phrasecast.scaling.sizes import never_broadcast
 _NEIGHBOURS = pa.schema(
     {"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()}
 )
+_BEST_LISTS = "query_id BIGINT, scores ARRAY<DOUBLE>, ids ARRAY<BIGINT>"
 _PAIRS_AT_ONCE = 1 << 20
+# The join holds one band of the corpus in memory.
+_MAX_BAND_BLOCKS = 8
 # Up to here, sums of int8 products are exact in float32, for which matrix products are fast.
 _MAX_FLOAT32_DIMENSIONS = 2**24 // 127**2
 
@@ -47,30 +53,27 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_blocks, n_query_blocks = _blocks(queries, block_values)
+    query_blocks, n_query_blocks = _blocks(queries, block_values, least_values=k)
     corpus_blocks, n_corpus_blocks = _blocks(corpus, block_values)
+    n_partitions = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    band = min(math.isqrt(n_query_blocks * n_corpus_blocks // n_partitions), _MAX_BAND_BLOCKS) or 1
 
     def copied(blocks: DataFrame, side: str, other_side: str, n_others: int) -> DataFrame:
-        others = F.explode(F.sequence(F.lit(0), F.lit(n_others - 1)))
+        others = F.explode(F.sequence(F.lit(0), F.lit((n_others - 1) // band)))
         return blocks.select(
             "dimensions",
-            F.col("number").alias(f"{side}_number"),
-            others.alias(f"{other_side}_number"),
+            (F.col("number") / band).cast("int").alias(f"{side}_band"),
+            others.alias(f"{other_side}_band"),
             F.struct(*_Block._fields).alias(side),
         )
 
-    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in zip(batch["query"], batch["corpus"]):
-                yield from _search_tile(_Block.read(left), _Block.read(right), k)
-
     return (
         never_broadcast(copied(query_blocks, "query", "corpus", n_corpus_blocks))
         .join(
             copied(corpus_blocks, "corpus", "query", n_query_blocks),
-            ["dimensions", "query_number", "corpus_number"],
+            ["dimensions", "query_band", "corpus_band"],
         )
-        .mapInArrow(search_tiles, "query_id BIGINT, scores ARRAY<DOUBLE>, ids ARRAY<BIGINT>")
+        .mapInArrow(lambda batches: _search_tiles(batches, k), _BEST_LISTS)
         .repartition("query_id")
         .sortWithinPartitions("query_id")
         .mapInArrow(lambda batches: _merge_tiles(batches, k), from_arrow_schema(_NEIGHBOURS))
@@ -103,8 +106,34 @@ class _Block(NamedTuple):
         return cls(ids, vectors.reshape(len(ids), -1), codes.reshape(len(ids), -1), *figures)
 
 
-def _blocks(table: DataFrame, block_values: int) -> tuple[DataFrame, int]:
-    """One row per block and vector length, and the number of blocks."""
+class _Best(NamedTuple):
+    """A row per query with its best pairs so far, best first. Open places score minus infinity."""
+
+    scores: np.ndarray
+    ids: np.ndarray
+    filled: np.ndarray
+
+    @classmethod
+    def empty(cls, *shape: int) -> "_Best":
+        return cls(np.full(shape, -np.inf), np.zeros(shape, np.int64), np.zeros(shape, bool))
+
+    def add(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        rows = np.concatenate([np.nonzero(self.filled)[0], rows])
+        scores = np.concatenate([self.scores[self.filled], scores])
+        ids = np.concatenate([self.ids[self.filled], ids])
+        order = np.lexsort((ids, -scores, rows))
+        ranks = np.arange(len(rows)) - offsets_of(np.bincount(rows))[rows[order]]
+        stays = ranks < self.ids.shape[1]
+        kept = order[stays]
+        places = rows[kept], ranks[stays]
+        self.scores[places], self.ids[places], self.filled[places] = scores[kept], ids[kept], True
+
+
+def _blocks(table: DataFrame, block_values: int, least_values: int = 1) -> tuple[DataFrame, int]:
+    """One row per block and vector length, and the number of blocks.
+
+    A vector counts as at least ``least_values`` components, which leaves room for its results.
+    """
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     is_nonzero = F.exists("embedding", lambda x: x != 0)
     precision = "float" if table.select("embedding").dtypes[0][1] == "array<float>" else "double"
@@ -114,7 +143,8 @@ def _blocks(table: DataFrame, block_values: int) -> tuple[DataFrame, int]:
         .agg(F.max("embedding").cast(f"array<{precision}>").alias("vector"))
         .withColumn("dimensions", F.size("vector"))
     )
-    n_blocks = math.ceil((vectors.agg(F.sum("dimensions")).first()[0] or 1) / block_values)
+    n_values = vectors.agg(F.sum(F.greatest("dimensions", F.lit(least_values)))).first()[0]
+    n_blocks = math.ceil((n_values or 1) / block_values)
 
     def pack(group: pa.Table) -> pa.Table:
         values = to_numpy(group["vector"].combine_chunks().flatten())
@@ -130,38 +160,52 @@ def _blocks(table: DataFrame, block_values: int) -> tuple[DataFrame, int]:
     return dealt.groupBy("dimensions", "number").applyInArrow(pack, schema), n_blocks
 
 
-def _search_tile(queries: _Block, corpus: _Block, k: int) -> Iterator[pa.RecordBatch]:
-    """Per query, its best ``k`` of the block, best first."""
+def _search_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Per query, its best ``k`` of each run of tiles that have its block in common."""
+    tiles = (tile for batch in batches for tile in zip(batch["query"], batch["corpus"]))
+    # An id lies in one block only, so the first id tells the block.
+    for _, run in groupby(tiles, lambda tile: tile[0]["ids"][0]):
+        best = None
+        for queries, corpus in (map(_Block.read, tile) for tile in run):
+            best = best or _Best.empty(len(queries.ids), k)
+            _search_tile(queries, corpus, best)
+        bounds = offsets_of(best.filled.sum(axis=1))
+        lists = [as_lists(field[best.filled], bounds) for field in (best.scores, best.ids)]
+        yield pa.record_batch([queries.ids, *lists], ["query_id", "scores", "ids"])
+
+
+def _search_tile(queries: _Block, corpus: _Block, best: _Best) -> None:
+    """Bring the best pairs of each query up to date with one more block."""
     exact_type = np.float32 if corpus.codes.shape[1] <= _MAX_FLOAT32_DIMENSIONS else np.float64
     corpus = corpus._replace(codes=corpus.codes.astype(exact_type))
     step = max(1, _PAIRS_AT_ONCE // len(corpus.ids))
     for start in range(0, len(queries.ids), step):
         some = _Block(*(field[start : start + step] for field in queries))
-        rows, columns = _survivors(some, corpus, k)
+        known = _Best(*(field[start : start + step] for field in best))
+        rows, columns = _survivors(some, corpus, known)
         scores = np.zeros(len(rows))
         for left, right in zip(some.vectors.T.astype(np.float64), corpus.vectors.T):
             scores += left[rows] * right[columns]
-        ids = corpus.ids[columns]
-        counts = np.bincount(rows, minlength=len(some.ids))
-        best = np.lexsort((ids, -scores, rows))[np.arange(len(rows)) - offsets_of(counts)[rows] < k]
-        bounds = offsets_of(np.minimum(counts, k))
-        found = [some.ids, as_lists(scores[best], bounds), as_lists(ids[best], bounds)]
-        yield pa.record_batch(found, ["query_id", "scores", "ids"])
+        known.add(rows, scores, corpus.ids[columns])
+
 
+def _survivors(queries: _Block, corpus: _Block, known: _Best) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that the error bounds cannot rule out of a query's best.
 
-def _survivors(queries: _Block, corpus: _Block, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that the error bounds cannot rule out of a query's best ``k``."""
+    They have to reach its k-th best score so far or, until it has one, the k-th best lower bound.
+    """
     products = queries.codes.astype(corpus.codes.dtype) @ corpus.codes.T
     estimates = products * queries.scales[:, None] * corpus.scales
     # By Cauchy-Schwarz, |q.x - q'.x'| <= |q| |x - x'| + |q - q'| |x'|.
     query_terms = np.column_stack([queries.norms, queries.errors])
     bounds = query_terms @ np.stack([corpus.errors, corpus.norms + corpus.errors])
     is_other = queries.ids[:, None] != corpus.ids
-    if len(corpus.ids) <= k:
-        return np.nonzero(is_other)
-    lower = np.where(is_other, estimates - bounds, -np.inf)
-    lower.partition(-k, axis=1)
-    return np.nonzero(is_other & ~(estimates + bounds < lower[:, [-k]]))
+    k, floors = known.ids.shape[1], known.scores[:, [-1]]
+    if len(corpus.ids) > k and not known.filled.all():
+        lower = np.where(is_other, estimates - bounds, -np.inf)
+        lower.partition(-k, axis=1)
+        floors = lower[:, [-k]]
+    return np.nonzero(is_other & ~(estimates + bounds < floors))
 
 
 def _merge_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -172,9 +216,11 @@ def _merge_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
         for query_id, tiles in groupby(lists, itemgetter(0)):
             heap: list[tuple[float, int]] = []
             for _, scores, ids in tiles:
-                for score, vec_id in zip(scores, ids):
-                    push = heapq.heappush if len(heap) < k else heapq.heappushpop
-                    push(heap, (score, -vec_id))
+                for entry in zip(scores, map(neg, ids)):
+                    if len(heap) < k:
+                        heapq.heappush(heap, entry)
+                    elif heapq.heappushpop(heap, entry) is entry:
+                        break  # the rest of the list is worse still
             for rank, (score, negated_id) in enumerate(sorted(heap, reverse=True), 1):
                 yield query_id, rank, -negated_id, score
 

@@ -27,6 +27,17 @@ def test_recall_is_one_against_brute_force(spark, block_values):
     assert rows_of(found) == ordered(brute_force.nearest(vectors, range(0, len(vectors), 5), 7))
 
 
+@pytest.mark.parametrize("n_partitions", [1, 5], ids=["long bands", "short bands"])
+def test_ties_and_negative_scores_hold_across_the_blocks_of_a_band(spark, configure, n_partitions):
+    configure({"spark.sql.shuffle.partitions": n_partitions})
+    coarse = np.random.default_rng(2).integers(1, 4, (300, 3)).astype(float)
+    coarse[::20] *= -1
+    vectors = dict(enumerate(coarse.tolist()))
+    table = frame(spark, VECTORS, vectors.items())
+    found = nearest_neighbours(table.where("vec_id % 10 = 0"), table, 20, block_values=70)
+    assert rows_of(found) == ordered(brute_force.nearest(vectors, range(0, 300, 10), 20))
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, [1.0]), (1, [1.0]), (2, [2.0]), (2, [3.0]), (None, [9.0])]
     table = frame(spark, VECTORS, rows)
