@@ -12,8 +12,9 @@ PLAIN, FURNITURE, ARTICLE, MAIN = "plain", "furniture", "article", "main"
 _MAX_DEPTH = 60
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|title|textarea)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<raw>script|style|title|textarea)(?=[\s/>])[^>]*+
+         (?:(?<=/)>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z))
       | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
          (?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)
       | <[!?][^>]*+(?:>|\Z)
@@ -28,6 +29,7 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
     "pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BREAKS = frozenset("body br head hr html".split())
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset(
@@ -50,8 +52,11 @@ _FURNITURE_NAMES = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies reply search "
     "share sidebar social sponsor sponsored subscribe widget".split()
 )
-# A class that starts with one of these describes the page, as "has-sidebar" does.
-_QUALIFIERS = frozenset("category has is no tag with without".split())
+# A class with one of these describes the page, as "has-sidebar" and "comments-open" do.
+_QUALIFIERS = frozenset(
+    "category closed disabled enabled has is layout no open tag with without".split()
+)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Node(NamedTuple):
@@ -91,15 +96,19 @@ class _Builder:
         self._open = [_Open("", [], [])]
         self._n_open: Counter[str] = Counter()
         self._in_link = False
+        self._in_code = False
 
     def add_text(self, text: str) -> None:
         self._open[-1].pieces.append((_decoded(text), self._in_link))
 
     def start(self, tag: str, attributes: str) -> None:
         self._in_link |= tag == "a"
+        self._in_code = tag in ("code", "pre") or (self._in_code and tag not in _BLOCKS)
         if tag in _BREAKS:
             self._end_text()
         elif tag in _BLOCKS:
+            if self._is_left_open_in(tag):
+                self._close()
             while self._open[-1].tag in {"p", *_IMPLIED_ENDS.get(tag, ())}:
                 self._close()
             self._end_text()
@@ -115,12 +124,14 @@ class _Builder:
                 self._enter(tag, [] if node.role == FURNITURE else siblings)
         elif tag not in _VOID and not attributes.endswith("/"):
             # Inline furniture swallows its content without breaking the text around it.
-            _, role = _label_and_role(tag, _attribute_values(attributes))
+            # In a listing, a class such as "comment" only tells how to colour the code.
+            _, role = _label_and_role(tag, {} if self._in_code else _attribute_values(attributes))
             if self._n_open[tag] or role == FURNITURE:
                 self._enter(tag, [])
 
     def end(self, tag: str) -> None:
         self._in_link &= tag != "a" and tag not in _BLOCKS
+        self._in_code &= tag != "code" and tag not in _BLOCKS
         if self._n_open[tag]:
             while self._close() != tag:
                 pass
@@ -133,6 +144,12 @@ class _Builder:
             self._close()
         return Node("html", PLAIN, children)
 
+    def _is_left_open_in(self, tag: str) -> bool:
+        """Whether inline markup is still open in a paragraph or item that this start tag ends."""
+        inner = self._open[-1].tag
+        is_inline = inner != "" and inner not in _BLOCKS and inner not in _FURNITURE_TAGS
+        return is_inline and tag in ("p", *_IMPLIED_ENDS) and self._open[-2].tag == tag
+
     def _recognise_layout(self, role: str) -> None:
         """What encloses the main element is no furniture, and nor is a form around an article."""
         for outer, inner in pairwise(self._open[:_MAX_DEPTH]):
@@ -166,26 +183,33 @@ def _decoded(text: str) -> str:
 
 
 def _attribute_values(attributes: str) -> dict[str, str]:
-    return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
 
 
 def _is_hidden(values: dict[str, str]) -> bool:
-    return "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    style = values.get("style", "").lower().replace(" ", "")
+    return "hidden" in values or "display:none" in style or "visibility:hidden" in style
 
 
 def _label_and_role(tag: str, values: dict[str, str]) -> tuple[str, str]:
-    """A label is the tag with its first class or id, without digits, which vary by page."""
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    label = f"{tag}.{re.sub('[0-9]+', '', names[0])}" if names else tag
-    is_main = "main" in (tag, values.get("role"))
+    """A label is the tag with its first class or id, without digits, which vary by page.
+
+    A heading's id does not count, since it merely repeats the wording, as in "related-work".
+    """
+    keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(key, "") for key in keys).split()
+    label = f"{tag}.{re.sub('[0-9]+', '', names[0].lower())}" if names else tag
+    is_main = "main" in (tag, values.get("role", "").lower())
     is_named_furniture = tag in _FURNITURE_TAGS or any(map(_names_furniture, names))
     if _is_hidden(values) or (is_named_furniture and not is_main):
         return label, FURNITURE
-    if tag == "article" or values.get("itemprop") == "articlebody":
+    if tag == "article" or values.get("itemprop", "").lower() == "articlebody":
         return label, ARTICLE
     return label, MAIN if is_main else PLAIN
 
 
 def _names_furniture(name: str) -> bool:
-    words = re.findall("[a-z]+", name)
-    return _QUALIFIERS.isdisjoint(words) and not _FURNITURE_NAMES.isdisjoint(words[:1] + words[-1:])
+    """The first word can tell, or the last, or all together: ad-slot, mainNav, SideBar."""
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    telling = [*words[:1], *words[-1:], "".join(words)]
+    return _QUALIFIERS.isdisjoint(words) and not _FURNITURE_NAMES.isdisjoint(telling)

@@ -87,6 +87,7 @@ def test_new_wording_stays_where_the_sample_showed_only_template_text():
     [
         "<form id=page><div><nav>Home</nav><article>{}</article></div></form>",
         '<div class="sidebar-left"><aside>More</aside><main>{}</main></div>',
+        '<div class="layout-sidebar"><article class="post comments-open">{}</article></div>',
         '<main class="sidebar-right">{}<form><p>Sign up</p></form></main>',
         "<div hidden><main><p>A view that is not shown just now</p></main></div><main>{}</main>",
     ],
@@ -95,6 +96,41 @@ def test_a_layout_around_the_article_is_no_furniture(layout):
     assert alone(layout.format("<h1>Title</h1><p>Body</p>")) == ["Title", "Body"]
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<!-->",
+        "<!--->",
+        "<!-- no --!>",
+        '<script src="a.js" />',
+        "<script>no</script defer>",
+        "<script>'</scripts>no'</SCRIPT\n>",
+        "<svg><title/></svg>",
+    ],
+)
+def test_comments_and_scripts_end_in_all_their_ways(opening):
+    assert alone(f"{opening}<p>Body</p><!-- no --><script>no</script>") == ["Body"]
+
+
+def test_heading_anchors_and_coloured_code_are_no_furniture():
+    page = """<article><h2 id="related-work">Related work</h2>
+        <pre><span class="hljs-comment"># why</span> x = 1</pre>
+        <p><code><i class="comment">// so</i></code> it is<i class="ad">no</i></p></article>"""
+    assert alone(page) == ["Related work", "# why x = 1", "// so it is"]
+
+
+def test_an_unclosed_advert_ends_with_its_paragraph_or_item():
+    page = "<article><p>a <span class=ad>no<p>b<ul><li>c <b class=promo>no<li>d</ul></article>"
+    assert alone(page) == ["a", "b", "c", "d"]
+
+
+def test_furniture_is_named_in_any_case():
+    names = ["cookieBanner", "mainNav", "SideBar", "TOP-AD", "GDPRNotice"]
+    furniture = "".join(f'<div ID="{name}">no</div>' for name in names)
+    hidden = '<p style="Visibility: Hidden">no</p>'
+    assert alone(f'{furniture}{hidden}<p class="hasSidebar loadMore">Body</p>') == ["Body"]
+
+
 def test_huge_deep_and_broken_pages():
     tags = ["p", "h2", "pre", "p", "blockquote", "h3", "div"]
     many = "".join(f"<{tags[i * i % 7]}>{i}</{tags[i * i % 7]}>" for i in range(20_000))
