@@ -33,10 +33,21 @@ def _creative_commons(code: str, name: str) -> list[Template]:
     return [
         Template(f"cc-{code}-{version}", f"{publisher} {terms} {version}", (f"{terms} {version}",))
         for publisher, terms in (("", f"CC {code}"), ("Creative Commons", name))
-        for version in ("3.0", "4.0")
+        for version in ("2.0", "2.5", "3.0", "4.0")
     ]
 
 
+def _spdx(identifier: str) -> Template:
+    tag = f"SPDX-License-Identifier: {identifier}"
+    return Template(identifier.lower(), tag, (tag,))
+
+
+# How the SPDX identifiers in file headers begin; "BSD-3-Clause" and "GPL-2.0-only" go on.
+_SPDX_IDENTIFIERS = (
+    "AGPL-3.0 Apache-2.0 BSD BSL-1.0 CC0-1.0 EPL-2.0 GFDL GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 "
+    "MIT MPL-2.0 Unlicense Zlib"
+).split()
+
 # The names and standard notices of common licences, in their publishers' words.
 TEMPLATES = (
     *_gnu("gpl-2.0", "GNU General Public License", "2"),
@@ -88,4 +99,5 @@ TEMPLATES = (
         ("unencumbered software", "public domain"),
     ),
     Template("all-rights-reserved", "All rights reserved", ("All rights reserved",)),
+    *map(_spdx, _SPDX_IDENTIFIERS),
 )

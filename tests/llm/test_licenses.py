@@ -51,6 +51,17 @@ def test_notices_may_be_reworded_but_need_their_key_phrases_and_order(spark):
     ]
 
 
+def test_tags_in_file_headers_name_their_licence_and_version(spark):
+    headers = {
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0"],
+        "# SPDX-License-Identifier: LGPL-3.0-only": ["lgpl-3.0"],
+        "/* spdx-license-identifier: (BSD-3-Clause) */": ["bsd"],
+        "SPDX-License-Identifier: GPL-1.0": [],
+        "an SPDX license identifier, as they say at MIT": [],
+    }
+    assert in_id_order(scan_licenses(documents(spark, headers)), "labels") == [*headers.values()]
+
+
 def test_the_index_loses_no_match_of_an_exhaustive_alignment(spark):
     dice, notice = random.Random(3), list("abcdeabfghijckl")
 
