@@ -19,7 +19,6 @@ from phrasecast.scaling.sizes import spread
 from phrasecast.session import build_session, size_shuffles
 from phrasecast.sources import schemas
 from phrasecast.sources.counts import read_counts
-from phrasecast.sources.models import read_cells
 from phrasecast.sources.text import read_lines
 from phrasecast.streaming import answers, corpus, models, monitoring
 from phrasecast.streaming.batches import read_inbox
@@ -96,12 +95,8 @@ COMMANDS = {
     "stream-model": Command(models.keep_model_current, {"lines": _inbox(schemas.COUNT_LINES)}),
     "stream-cells": Command(models.mirror_cells, {"cells": _inbox(schemas.MODEL_CELLS)}),
     "stream-top-terms": Command(monitoring.keep_top_terms, _REQUEST_INBOX),
-    "stream-hit-rates": Command(
-        monitoring.monitor_hit_rates, {**_REQUEST_INBOX, "model": read_cells}
-    ),
-    "stream-sessions": Command(
-        monitoring.track_typing_sessions, {**_REQUEST_INBOX, "model": read_cells}
-    ),
+    "stream-hit-rates": Command(monitoring.monitor_hit_rates, _REQUEST_INBOX),
+    "stream-sessions": Command(monitoring.track_typing_sessions, _REQUEST_INBOX),
     "query": Command(run_query),
 }
 

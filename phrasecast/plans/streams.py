@@ -153,7 +153,7 @@ STREAM_CELL_UPSERTS_SQL = f"WITH {sql.LIVE} SELECT prefix, word, probability, wr
 
 def stream_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor hits, misses and errors over sliding one-hour windows of the request stream."""
-    cells, output = dataset.table(spark, data_dir, "model_cells"), scratch_folder(spark)
+    cells, output = dataset.path(data_dir, "model_cells"), scratch_folder(spark)
     replay(
         dataset.requests(spark, data_dir),
         F.unix_micros("logged_at"),
@@ -200,7 +200,7 @@ QUALIFY rank <= 10
 
 def stream_typing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the request stream into visitors' typing sessions, with the hits in each."""
-    cells, output = dataset.table(spark, data_dir, "model_cells"), scratch_folder(spark)
+    cells, output = dataset.path(data_dir, "model_cells"), scratch_folder(spark)
     replay(
         dataset.requests(spark, data_dir),
         F.unix_micros("logged_at"),

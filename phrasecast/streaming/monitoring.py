@@ -14,6 +14,7 @@ from phrasecast.scaling.groups import top_per_group
 from phrasecast.scaling.joins import only_keys
 from phrasecast.sources import schemas
 from phrasecast.sources.batch_tables import BatchTable, replacing, summing
+from phrasecast.sources.models import read_cells
 from phrasecast.streaming.batches import for_each_batch, thin_copies
 
 MAX_DELAY = timedelta(hours=1)
@@ -25,9 +26,9 @@ def _first_deliveries(requests: DataFrame) -> DataFrame:
     return thin_copies(requests, ["request_id"]).dropDuplicates(["request_id"])
 
 
-def _with_hits(requests: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``hit``, looking at no more of the model than the requests ask for."""
-    asked_for = only_keys(model, requested_prefixes(requests))
+def _with_hits(requests: DataFrame, model: str) -> DataFrame:
+    """Add ``hit``, looking at no more of the newest stored model than the requests ask for."""
+    asked_for = only_keys(read_cells(requests.sparkSession, model), requested_prefixes(requests))
     return flag_stored(requests, asked_for, normalize_term("term"), "hit")
 
 
@@ -53,13 +54,16 @@ def late_requests(spark: SparkSession, output: str) -> BatchTable:
 
 def monitor_hit_rates(
     requests: DataFrame,
-    model: DataFrame,
+    model: str,
     output: str,
     every: str | None = None,
     window: str = "1 hour",
     slide: str = "15 minutes",
 ) -> StreamingQuery:
-    """Count hits, misses and errors in sliding windows of ``requested_at``."""
+    """Count hits, misses and errors in sliding windows of ``requested_at``.
+
+    Each batch is held against the stored model as it is then, so a load counts without a restart.
+    """
     spark = requests.sparkSession
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -123,12 +127,13 @@ def typing_sessions(spark: SparkSession, output: str) -> BatchTable:
 
 
 def track_typing_sessions(
-    requests: DataFrame, model: DataFrame, output: str, every: str | None = None
+    requests: DataFrame, model: str, output: str, every: str | None = None
 ) -> StreamingQuery:
     """Group each visitor's on-time requests into sessions, and count the hits in each.
 
     Every batch stores the sessions of its own requests, and the table joins those that touch. So
-    the latest sessions can be read at once, and a request may arrive after any delay.
+    the latest sessions can be read at once, and a request may arrive after any delay. A hit is a
+    term that the stored model has when the request's batch runs.
     """
     sessions = typing_sessions(requests.sparkSession, output)
 

@@ -23,6 +23,12 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def model_of_a(spark, tmp_path):
+    write_model(frame(spark, CELLS, [("a", "x", 1.0)]), str(tmp_path / "model"))
+    return str(tmp_path / "model")
+
+
 @pytest.fixture
 def inbox(tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": 2})
@@ -129,9 +135,9 @@ def test_an_older_cell_never_overwrites_a_newer_one(spark, feed, output):
     assert rows_of(models.mirrored_cells(spark, output).read()) == [newer, late_insert]
 
 
-def test_each_request_lies_in_four_windows_unless_it_is_late(spark, feed, output):
+def test_each_request_lies_in_four_windows_unless_it_is_late(spark, feed, model_of_a, output):
     def job(stream):
-        return monitoring.monitor_hit_rates(stream, frame(spark, CELLS, [("a", "x", 1.0)]), output)
+        return monitoring.monitor_hit_rates(stream, model_of_a, output)
 
     late = request(4, "a", delay=60.01)
     feed(job, schemas.TERM_REQUESTS, [request(1, " A"), request(2, None, minutes=15)])
@@ -142,6 +148,21 @@ def test_each_request_lies_in_four_windows_unless_it_is_late(spark, feed, output
     assert rows_of(monitoring.late_requests(spark, output).read()) == [late]
 
 
+def test_a_running_monitor_notices_a_new_load(spark, inbox, model_of_a, output):
+    stream = read_inbox(spark, inbox, schemas.TERM_REQUESTS)
+    query = monitoring.monitor_hit_rates(stream, model_of_a, output, every="100 milliseconds")
+    try:
+        deliver(frame(spark, schemas.TERM_REQUESTS, [request(1, "b")]), inbox)
+        catch_up(query)
+        write_model(frame(spark, CELLS, [("b", "y", 1.0)]), model_of_a)
+        deliver(frame(spark, schemas.TERM_REQUESTS, [request(2, "b")]), inbox)
+        catch_up(query)
+    finally:
+        query.stop()
+    windows = monitoring.read_hit_rates(spark, output)
+    assert rows_of(windows.select("hits", "misses")) == [(1, 1)] * 4
+
+
 def test_late_requests_reorder_their_own_day(spark, feed, output):
     def arrive(*rows):
         feed(lambda s: monitoring.keep_top_terms(s, output, k=1), schemas.TERM_REQUESTS, rows)
@@ -153,10 +174,9 @@ def test_late_requests_reorder_their_own_day(spark, feed, output):
     assert arrive(first[0], request(5, "B", delay=99999)) == [(monday, 1, "b", 2), tuesday]
 
 
-def test_a_delayed_request_joins_two_open_sessions(spark, feed, output):
+def test_a_delayed_request_joins_two_open_sessions(spark, feed, model_of_a, output):
     def job(stream):
-        model = frame(spark, CELLS, [("a", "x", 1.0)])
-        return monitoring.track_typing_sessions(stream, model, output)
+        return monitoring.track_typing_sessions(stream, model_of_a, output)
 
     def arrive(*rows):
         feed(job, schemas.TERM_REQUESTS, rows)
@@ -179,7 +199,8 @@ def test_a_delayed_request_joins_two_open_sessions(spark, feed, output):
 
 def test_no_request_is_lost_when_deliveries_interleave(spark, tmp_path, inbox):
     log = [request(n, "a", minutes=4 * n, delay=61 * (n % 50 == 49)) for n in range(600)]
-    model, rates, sessions = frame(spark, CELLS, []), str(tmp_path / "r"), str(tmp_path / "s")
+    model, rates, sessions = (str(tmp_path / name) for name in ("model", "rates", "sessions"))
+    write_model(frame(spark, CELLS, []), model)
     stream = read_inbox(spark, inbox, schemas.TERM_REQUESTS)
     for part in range(3):
         deliver(frame(spark, schemas.TERM_REQUESTS, log[part::3] + log[:9]), inbox)
@@ -208,8 +229,8 @@ def test_a_batch_reads_only_its_own_prefixes(spark, tmp_path, inbox, output, mon
     write_model(frame(spark, CELLS, [("a", "x", 1.0), ("b", "y", 1.0)]), model)
     start = {
         "answers": lambda s: answers.answer_stream(s, model, output),
-        "hit_rates": lambda s: monitoring.monitor_hit_rates(s, read_model(spark, model), output),
-        "sessions": lambda s: monitoring.track_typing_sessions(s, read_model(spark, model), output),
+        "hit_rates": lambda s: monitoring.monitor_hit_rates(s, model, output),
+        "sessions": lambda s: monitoring.track_typing_sessions(s, model, output),
         "refresh": lambda s: models.keep_model_current(s, output),
     }[job]
     schema, row = schemas.TERM_REQUESTS, request(1, "A")
