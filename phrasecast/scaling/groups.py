@@ -12,6 +12,7 @@ from phrasecast.scaling.scratch import materialize
 Order = Sequence[Column | str]
 
 _SALTS_PER_GROUP = 1024
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
@@ -23,11 +24,17 @@ def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank``.
 
-    For ``k`` up to 1,000 Spark cuts before the shuffle too: a hot group sends ``k`` rows per task.
+    A hot group comes together with at most ``k`` rows from each task. For ``k`` up to 1,000 Spark
+    makes that cut before the shuffle; a larger one takes a shuffle of its own.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    kept = rows.withColumn("rank", rank).where(F.col("rank") <= k)
-    return kept.withColumn("rank", F.col("rank").cast("long"))
+
+    def firsts(part: DataFrame, *by: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return part.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    if k > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        rows = firsts(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task")
+    return firsts(rows.drop("_task"), *keys).withColumn("rank", F.col("rank").cast("long"))
 
 
 def heaviest_per_group(

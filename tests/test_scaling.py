@@ -19,7 +19,7 @@ from phrasecast.scaling.scratch import (
     scratch_scope,
     shared_folder,
 )
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 
 @pytest.fixture
@@ -76,6 +76,15 @@ def test_group_totals_equal_a_window(skewed):
     assert_same_rows(groups.with_totals(skewed, ["key"], total=F.sum("cnt")), rows_of(expected))
 
 
+@pytest.mark.parametrize("k, cut", [(1000, "Partial"), (1001, "_task")])
+def test_a_top_list_of_any_length_is_cut_before_its_group_comes_together(spark, k, cut):
+    rows = spark.range(9000, numPartitions=3).withColumn("key", F.col("id") >= 5)
+    top = groups.top_per_group(rows, ["key"], [F.desc(F.col("id") % 7), "id"], k)
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc(F.col("id") % 7), "id"))
+    assert_same_rows(top, rows_of(rows.withColumn("rank", rank).where(F.col("rank") <= k)))
+    assert cut in physical_plan(top)
+
+
 def test_the_heaviest_items_carry_the_total_of_all(skewed):
     group = Window.partitionBy("key")
     rank = F.row_number().over(group.orderBy(F.desc("cnt"), "item")).alias("rank")
