@@ -3,13 +3,15 @@
 import uuid
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` objects for a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,8 +33,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     # Joined inside the JVM, because fetching thousands of entries one by one takes seconds.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    entries = file_system.listStatus(location)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return [path.rpartition("/")[2] for path in listing.split("\n") if path]
 
 
@@ -46,7 +49,7 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create one UTF-8 file. It gets its name only once it is whole."""
     require_absent(spark, path)
     file_system, location = hadoop_path(spark, path)
-    draft = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f"_{uuid.uuid4().hex}")
+    draft = _java_class(spark, _PATH_CLASS)(location.getParent(), f"_{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -64,3 +67,8 @@ def starts_with(spark: SparkSession, uri: str, prefix: bytes) -> bool:
         return bytes(stream.readNBytes(len(prefix))) == prefix
     finally:
         stream.close()
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    """Asked for by its whole name; a chain of attributes searches all jars for each package."""
+    return getattr(spark._jvm, name)
