@@ -7,6 +7,7 @@ slots hold the site's prose.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import cycle
@@ -15,9 +16,6 @@ from typing import NamedTuple
 from phrasecast.llm.html_tokens import ARTICLE, FURNITURE, MAIN, TEXT, Node
 
 _MAX_UNIT = 3
-_LOOKAHEAD = 12
-# A wrapper records this many groups per element. What it does not record is read as a slot.
-_MAX_GROUPS = 48
 # A text is part of the template once it stood unchanged on this many pages.
 _MIN_PAGES_FOR_CONSTANT = 3
 _ARTICLE_SHARE = 0.8
@@ -124,27 +122,33 @@ def _runs(nodes: list[Node], known_units: set[tuple[str, ...]]) -> list[_Run]:
 
 
 def _align(groups: list[Group], nodes: list[Node]) -> Iterator[tuple[Group | None, _Run | None]]:
-    """Pair groups with runs. After a mismatch, skip as little as brings both sides into step."""
-    units = [group.unit for group in groups]
-    runs = _runs(nodes, set(units))
+    """Pair groups with the runs of some nodes."""
+    return _pair(groups, _runs(nodes, {group.unit for group in groups}))
+
+
+def _pair[T: (Group, _Run)](
+    groups: list[Group], others: list[T]
+) -> Iterator[tuple[Group | None, T | None]]:
+    """Pair equal units. After a mismatch, skip as little as brings both sides into step."""
+    places: dict[tuple[str, ...], list[int]] = {}
+    for place, group in enumerate(groups):
+        places.setdefault(group.unit, []).append(place)
     i = j = 0
-    while i < len(groups) and j < len(runs):
-        if units[i] == runs[j].unit:
-            yield groups[i], runs[j]
-            i, j = i + 1, j + 1
-            continue
-        in_step = [
-            (a + b, a, b)
-            for a, unit in enumerate(units[i : i + _LOOKAHEAD])
-            for b, run in enumerate(runs[j : j + _LOOKAHEAD])
-            if unit == run.unit
-        ]
-        _, skipped_groups, skipped_runs = min(in_step, default=(1, 0, 1))
-        yield from ((group, None) for group in groups[i : i + skipped_groups])
-        yield from ((None, run) for run in runs[j : j + skipped_runs])
-        i, j = i + skipped_groups, j + skipped_runs
-    yield from ((group, None) for group in groups[i:])
-    yield from ((None, run) for run in runs[j:])
+    while True:
+        next_i, next_j = len(groups), len(others)
+        for b in range(j, len(others)):
+            if i + b > next_i + next_j:
+                break
+            found = places.get(others[b].unit, [])
+            at = bisect_left(found, i)
+            if at < len(found) and found[at] + b <= next_i + next_j:
+                next_i, next_j = found[at], b
+        yield from ((group, None) for group in groups[i:next_i])
+        yield from ((None, other) for other in others[j:next_j])
+        if next_i == len(groups):
+            return
+        yield groups[next_i], others[next_j]
+        i, j = next_i + 1, next_j + 1
 
 
 def _part_for(node: Node) -> Part:
@@ -156,12 +160,9 @@ def _generalise(part: Part, node: Node, page_bit: int) -> None:
     if part.text != node.text:
         part.text = None
     part.prose += 0 if node.is_link else len(node.text)
-    groups, room = [], _MAX_GROUPS - len(part.groups)
+    groups = []
     for group, run in _align(part.groups, node.children):
         if group is None:
-            room -= 1
-            if room < 0:
-                continue
             group = Group(list(map(_part_for, run.nodes[: len(run.unit)])), part.pages != 0)
         groups.append(group)
         if run is None:

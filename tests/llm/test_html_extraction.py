@@ -161,3 +161,11 @@ def test_sample_pages_give_the_blocks_of_their_article_element(spark):
     pages = rows_of(spark.read.parquet(f"{sample_dir('sf0.01')}/pages.parquet"))
     expected = [(page_id, url, blocks(page), len(blocks(page))) for page_id, url, page in pages]
     assert rows_of(queries.main_text(spark, sample_dir("sf0.01"))) == expected
+
+
+@pytest.mark.parametrize("layout", ["<article>{}</article>", "<div class=story>{}</div>"])
+@pytest.mark.parametrize("kind", ["modal", "widget"])
+def test_an_article_is_found_after_any_number_of_different_siblings(layout, kind):
+    siblings = "".join(f'<div class="{kind}-{"x" * n}"></div>' for n in range(1, 61))
+    article = layout.format("".join(f"<p>{text}</p>" for text in story(3)))
+    assert alone(f"<div class=intro><p>Welcome</p></div>{siblings}{article}") == story(3)
