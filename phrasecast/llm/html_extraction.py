@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from phrasecast.llm.batches import slices, use_small_batches
 from phrasecast.llm.columns import or_empty, restore, set_aside, with_fields
 from phrasecast.llm.html_tokens import parse
-from phrasecast.llm.wrappers import Part, extract_blocks, infer_wrapper
-from phrasecast.scaling.groups import top_per_group
+from phrasecast.llm.wrappers import (
+    Outline,
+    Part,
+    extract_blocks,
+    fit_wrapper,
+    infer_wrapper,
+    merge_wrappers,
+    shared_parts,
+)
 from phrasecast.scaling.joins import broadcast_if_small, lookup
 from phrasecast.scaling.scratch import materialize
 
@@ -22,27 +29,44 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(or_empty(url), pattern, 1))
 
 
-def infer_wrappers(pages: DataFrame, pages_per_host: int = 16) -> DataFrame:
-    """Per ``host``, its ``wrapper`` as JSON and as a readable ``expression``.
+def infer_wrappers(pages: DataFrame, pages_per_host: int = 256) -> DataFrame:
+    """Per ``host``, the ``wrapper`` of all its pages as JSON and as a readable ``expression``.
 
-    A wrapper is fitted on at most ``pages_per_host`` pages, chosen by hash before the shuffle, so
-    a host of any size costs the same. Equal pages among them count once.
+    A host's pages are dealt by hash into lots of about ``pages_per_host``, so a large host is
+    fitted in many tasks, and the wrappers of its lots are merged. Only outlines are shuffled, in
+    which long texts are digests. Pages that are equal but for their furniture count once.
     """
 
-    def infer(sample: pa.Table) -> pa.Table:
-        longest_first = sorted(set(sample["html"].to_pylist()), key=lambda x: (-len(x), x))
-        wrapper = infer_wrapper(map(parse, longest_first))
-        described = {"wrapper": [wrapper.to_json()], "expression": [str(wrapper)]}
-        return pa.table({"host": sample["host"][:1], **described})
+    @F.arrow_udf("string")
+    def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for htmls in batches:
+            for part in slices(htmls):
+                parsed = map(parse, htmls[part].to_pylist())
+                yield pa.array([Outline.of(page).to_json() for page in parsed], pa.string())
+
+    def fit(lot: pa.Table) -> pa.Table:
+        longest_first = sorted(lot["outline"].to_pylist(), key=lambda x: (-len(x), x))
+        wrapper = fit_wrapper(map(Outline.from_json, longest_first))
+        return pa.table({"host": lot["host"][:1], "wrapper": [wrapper.to_json()]})
 
-    candidates = pages.select(
-        host_of("url").alias("host"),
-        or_empty("html").alias("html"),
-        F.xxhash64(or_empty("url"), or_empty("html")).alias("lot"),
+    def merge(lots: pa.Table) -> pa.Table:
+        longest_first = sorted(lots["wrapper"].to_pylist(), key=lambda x: (-len(x), x))
+        wrapper = merge_wrappers(map(Part.from_json, longest_first))
+        described = {"wrapper": [shared_parts(wrapper).to_json()], "expression": [str(wrapper)]}
+        return pa.table({"host": lots["host"][:1], **described})
+
+    use_small_batches(pages.sparkSession)
+    outlined = pages.select(host_of("url").alias("host"), outline(or_empty("html")))
+    outlines = materialize(outlined.toDF("host", "outline").distinct())
+    n_lots = outlines.groupBy("host").agg(F.ceil(F.count("*") / pages_per_host).alias("n_lots"))
+    dealt = lookup(outlines, broadcast_if_small(n_lots, F.octet_length("host") + 8), ["host"])
+    partial = (
+        dealt.select("host", "outline", F.pmod(F.xxhash64("outline"), "n_lots").alias("lot"))
+        .groupBy("host", "lot")
+        .applyInArrow(fit, "host STRING, wrapper STRING")
     )
-    sample = top_per_group(candidates, ["host"], ["lot"], pages_per_host)
     schema = "host STRING, wrapper STRING, expression STRING"
-    return materialize(sample.groupBy("host").applyInArrow(infer, schema))
+    return materialize(partial.groupBy("host").applyInArrow(merge, schema))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -51,9 +75,10 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left
     out, as is text that belongs to the host's template. Character references are decoded, white
     space in a block becomes one space, and ``<br>`` ends a block. What a page has beyond its
-    wrapper is read as one more optional slot, so the sample behind the wrapper loses no text.
+    wrapper is read as one more optional slot. Where a page has prose blocks, further parts or
+    unusual text beside the host's usual article element, the element around them all is taken.
 
-    A page whose host has no wrapper, or that follows another template, is its own sample. Pages
+    A page whose host has no wrapper, or that follows another template, is read by itself. Pages
     without a ``url`` form one host. Null or empty ``html`` gives the empty text, of equally long
     articles the first is taken, and an empty table stays empty.
     """

@@ -2,28 +2,72 @@
 
 The first page is the first wrapper, and each further page generalises it where the two disagree.
 Different texts in one place make a slot. Tags that follow one another in copies make a repeated
-group, and tags that only one side has make an optional group. The article is then the element whose
-slots hold the site's prose.
+group, and tags that only one side has make an optional group. Wrappers of different pages merge in
+the same way. A page's article is then the one of its elements whose slots hold the site's prose.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields, replace
+from functools import cached_property
 from itertools import cycle
 from typing import NamedTuple
 
-from phrasecast.llm.html_tokens import ARTICLE, FURNITURE, MAIN, TEXT, Node
+import xxhash
+
+from phrasecast.llm.html_tokens import ARTICLE, FURNITURE, MAIN, PLAIN, TEXT, Node
 
 _MAX_UNIT = 3
 # A text is part of the template once it stood unchanged on this many pages.
 _MIN_PAGES_FOR_CONSTANT = 3
+# On a large site, a few rewordings must not turn template text into a slot on all its pages.
+_MIN_LEAD_FOR_CONSTANT = 0.9
+# What fewer of an element's pages have is those pages' own content, even if they agree on it.
+_USUAL_SHARE = 1 / 8
 _ARTICLE_SHARE = 0.8
 _PROSE_TAGS = frozenset(
     "blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre td th ul".split()
 )
 
 
+class Outline(NamedTuple):
+    """A page or one of its nodes without furniture, measured for alignment."""
+
+    label: str
+    role: str
+    children: list["Outline"]
+    wording: str
+    """A short text itself, or the digest of a long one."""
+    prose: int
+    """The characters outside links, here and below."""
+    text: str = ""
+
+    @staticmethod
+    def of(node: Node) -> "Outline":
+        children = [Outline.of(child) for child in node.children if child.role != FURNITURE]
+        text = node.text
+        wording = text if len(text) <= 16 else f"#{xxhash.xxh3_64_hexdigest(text.encode())}"
+        prose = (0 if node.is_link else len(text)) + sum(child.prose for child in children)
+        return Outline(node.label, node.role, children, wording, prose, text)
+
+    def to_json(self) -> str:
+        """All that a wrapper learns from, which leaves out the full texts."""
+
+        def listed(node: Outline) -> list:
+            return [node.label, node.role, [*map(listed, node.children)], node.wording, node.prose]
+
+        return json.dumps(listed(self), separators=(",", ":"))
+
+    @staticmethod
+    def from_json(text: str) -> "Outline":
+        def built(listed: list) -> Outline:
+            label, role, children, wording, prose = listed
+            return Outline(label, role, [*map(built, children)], wording, prose)
+
+        return built(json.loads(text))
+
+
 @dataclass
 class Group:
     """A sequence of parts that may be optional, repeated or both."""
@@ -32,7 +76,7 @@ class Group:
     optional: bool = False
     repeated: bool = False
 
-    @property
+    @cached_property
     def unit(self) -> tuple[str, ...]:
         return tuple(part.label for part in self.parts)
 
@@ -48,26 +92,50 @@ class Part:
 
     label: str
     role: str
-    text: str | None
-    """A text's wording, or ``None`` once it has varied."""
     groups: list[Group] = field(default_factory=list)
     pages: int = 0
-    """One bit for each page that had this part."""
+    """How many pages had this part."""
+    copies: int = 0
+    """How often they had it."""
     prose: int = 0
-    """The characters outside links that those pages had here."""
-    leads_to_article: bool = False
+    """The characters outside links that they had here and below."""
+    wording: str = ""
+    """The wording that leads a majority vote among the copies of a text."""
+    lead: int = 0
+    """Its votes that no other wording has cancelled."""
+
+    @property
+    def is_slot(self) -> bool:
+        return self.lead < _MIN_LEAD_FOR_CONSTANT * self.copies
 
     @property
     def is_constant(self) -> bool:
-        return bool(self.text) and self.pages.bit_count() >= _MIN_PAGES_FOR_CONSTANT
+        return self.label == TEXT and not self.is_slot and self.pages >= _MIN_PAGES_FOR_CONSTANT
+
+    @cached_property
+    def slot_prose(self) -> int:
+        """In a finished wrapper, the prose that is not the template's own."""
+        if self.label == TEXT:
+            return 0 if self.is_constant else self.prose
+        return sum(inner.slot_prose for inner in _inner(self))
+
+    @cached_property
+    def declared_prose(self) -> int:
+        """In a finished wrapper, the prose inside elements that call themselves article or main."""
+        if self.role in (ARTICLE, MAIN):
+            return self.pages + self.prose
+        return sum(inner.declared_prose for inner in _inner(self))
 
     def __str__(self) -> str:
         if self.label == TEXT:
-            return self.text or TEXT
+            return TEXT if self.is_slot else self.wording
         return f"<{self.label}>{''.join(map(str, self.groups))}</>"
 
     def to_json(self) -> str:
-        return json.dumps(self, default=vars, separators=(",", ":"))
+        def stored(value: Part | Group) -> dict:
+            return {x.name: getattr(value, x.name) for x in fields(value)}
+
+        return json.dumps(self, default=stored, separators=(",", ":"))
 
     @staticmethod
     def from_json(text: str) -> "Part":
@@ -75,22 +143,39 @@ class Part:
 
 
 def infer_wrapper(pages: Iterable[Node]) -> Part:
-    """The wrapper of one or more parsed pages, with the way to the article marked."""
-    pages = list(pages)
-    wrapper = _part_for(pages[0])
-    for number, page in enumerate(pages):
-        _generalise(wrapper, page, 1 << number)
-    _mark_article(wrapper, slots_only=_prose(wrapper, True) > 0)
+    """The wrapper of some parsed pages."""
+    return fit_wrapper(map(Outline.of, pages))
+
+
+def fit_wrapper(pages: Iterable[Outline]) -> Part:
+    """The wrapper of the pages with these outlines."""
+    wrapper = Part("html", PLAIN)
+    for page in pages:
+        _generalise(wrapper, page, set())
     return wrapper
 
 
+def merge_wrappers(wrappers: Iterable[Part]) -> Part:
+    """One wrapper for the pages behind several, which are used up."""
+    merged = Part("html", PLAIN)
+    for wrapper in wrappers:
+        _merge(merged, wrapper)
+    return merged
+
+
+def shared_parts(part: Part) -> Part:
+    """A wrapper without what a single page had, since that is read from the page itself."""
+    shared = [group for group in part.groups if group.parts[0].pages > 1]
+    return replace(part, groups=[replace(x, parts=[*map(shared_parts, x.parts)]) for x in shared])
+
+
 def extract_blocks(wrapper: Part, page: Node) -> list[str]:
-    """The texts of a page's article. A page of another template gets a wrapper of its own."""
-    part, node = _find_article(wrapper, page)
-    blocks = _article_blocks(part, node) if node else []
-    if not blocks or (node.role != ARTICLE and _has_article(page)):
-        part, node = _find_article(infer_wrapper([page]), page)
-        return _article_blocks(part, node) if node else []
+    """The texts of a page's article. Where the wrapper finds none, the page gets its own."""
+    outline = Outline.of(page)
+    part, node = _find_article(wrapper, outline)
+    blocks = _article_blocks(part, node)
+    if not blocks or (node.role != ARTICLE and _has_article(outline)):
+        return _article_blocks(*_find_article(fit_wrapper([outline]), outline))
     return blocks
 
 
@@ -98,10 +183,10 @@ class _Run(NamedTuple):
     """Consecutive nodes of a page that are one or more copies of a sequence of labels."""
 
     unit: tuple[str, ...]
-    nodes: list[Node]
+    nodes: list[Outline]
 
 
-def _runs(nodes: list[Node], known_units: set[tuple[str, ...]]) -> list[_Run]:
+def _runs(nodes: list[Outline], known_units: set[tuple[str, ...]]) -> list[_Run]:
     """Fold tandem repeats. A unit that the wrapper knows is recognised even in a single copy."""
     labels = tuple(node.label for node in nodes)
     runs, start = [], 0
@@ -121,7 +206,7 @@ def _runs(nodes: list[Node], known_units: set[tuple[str, ...]]) -> list[_Run]:
     return runs
 
 
-def _align(groups: list[Group], nodes: list[Node]) -> Iterator[tuple[Group | None, _Run | None]]:
+def _align(groups: list[Group], nodes: list[Outline]) -> Iterator[tuple[Group | None, _Run | None]]:
     """Pair groups with the runs of some nodes."""
     return _pair(groups, _runs(nodes, {group.unit for group in groups}))
 
@@ -151,108 +236,160 @@ def _pair[T: (Group, _Run)](
         i, j = next_i + 1, next_j + 1
 
 
-def _part_for(node: Node) -> Part:
-    return Part(node.label, node.role, node.text)
-
-
-def _generalise(part: Part, node: Node, page_bit: int) -> None:
+def _generalise(part: Part, node: Outline, seen_on_page: set[int]) -> None:
     """Widen a part so that it matches one more node."""
-    if part.text != node.text:
-        part.text = None
-    part.prose += 0 if node.is_link else len(node.text)
+    if node.label == TEXT:
+        _vote(part, node.wording, 1)
+    else:
+        groups = []
+        for group, run in _align(part.groups, node.children):
+            if group is None:
+                parts = [Part(child.label, child.role) for child in run.nodes[: len(run.unit)]]
+                group = Group(parts, part.pages != 0)
+            groups.append(group)
+            if run is None:
+                group.optional = True
+                continue
+            group.repeated |= len(run.nodes) > len(run.unit)
+            for inner, child in zip(cycle(group.parts), run.nodes):
+                _generalise(inner, child, seen_on_page)
+        part.groups = groups
+    part.pages += id(part) not in seen_on_page
+    part.copies += 1
+    part.prose += node.prose
+    seen_on_page.add(id(part))
+
+
+def _merge(part: Part, other: Part) -> None:
+    """Widen a part so that it matches all that another does, which stems from other pages."""
+    _vote(part, other.wording, other.lead)
     groups = []
-    for group, run in _align(part.groups, node.children):
-        if group is None:
-            group = Group(list(map(_part_for, run.nodes[: len(run.unit)])), part.pages != 0)
+    for ours, theirs in _pair(part.groups, other.groups):
+        group = ours or theirs
         groups.append(group)
-        if run is None:
-            group.optional = True
+        if ours is None or theirs is None:
+            group.optional |= part.pages != 0
             continue
-        group.repeated |= len(run.nodes) > len(run.unit)
-        for inner, child in zip(cycle(group.parts), run.nodes):
-            _generalise(inner, child, page_bit)
+        group.optional |= theirs.optional
+        group.repeated |= theirs.repeated
+        for inner, counterpart in zip(ours.parts, theirs.parts):
+            _merge(inner, counterpart)
     part.groups = groups
-    part.pages |= page_bit
+    part.pages += other.pages
+    part.copies += other.copies
+    part.prose += other.prose
+
+
+def _vote(part: Part, wording: str, votes: int) -> None:
+    part.lead += votes if wording == part.wording else -votes
+    if part.lead < 0:
+        part.wording, part.lead = wording, -part.lead
 
 
 def _inner(part: Part) -> list[Part]:
-    return [inner for group in part.groups for inner in group.parts if inner.role != FURNITURE]
+    return [inner for group in part.groups for inner in group.parts]
+
+
+def _is_prose(label: str) -> bool:
+    return label.partition(".")[0] in _PROSE_TAGS
+
+
+class _Match(NamedTuple):
+    """A node of a page with the part that it matches, if any."""
+
+    part: Part | None
+    node: Outline
 
 
-def _prose(part: Part, slots_only: bool) -> int:
-    own = 0 if slots_only and part.is_constant else part.prose
-    return own + sum(_prose(inner, slots_only) for inner in _inner(part))
+def _matched(part: Part | None, node: Outline) -> Iterator[_Match]:
+    for group, run in _align(part.groups if part else [], node.children):
+        if run:
+            yield from map(_Match, cycle(group.parts if group else [None]), run.nodes)
+
+
+def _find_article(wrapper: Part, page: Outline) -> _Match:
+    """Descend towards a declared article, or else while one container holds nearly all prose.
+
+    The way is chosen among this page's elements, so an odd page changes no other page's way.
+    """
+    here = _Match(wrapper, page)
+    slots_only = wrapper.slot_prose > 0
+    while here.node.role != ARTICLE and here.node.children:
+        children = list(_matched(*here))
+        if declared := [child for child in children if _declared_prose(child.node)]:
+            here = max(declared, key=_declared_rank)
+        elif here.node.role != MAIN and (container := _sole_container(children, slots_only)):
+            here = container
+        else:
+            break
+    return here
 
 
-def _declared_prose(part: Part) -> int:
+def _declared_prose(node: Outline) -> int:
     """The prose inside elements that call themselves article or main; an empty one counts 1."""
-    if part.role in (ARTICLE, MAIN):
-        return 1 + _prose(part, False)
-    return sum(map(_declared_prose, _inner(part)))
-
-
-def _mark_article(part: Part, slots_only: bool) -> None:
-    """Descend towards a declared article, or else while one container holds nearly all prose."""
-    part.leads_to_article = True
-    inner = _inner(part)
-    if part.role == ARTICLE or not inner:
-        return
-    declared = max(inner, key=_declared_prose)
-    if _declared_prose(declared):
-        _mark_article(declared, slots_only)
-        return
-    fullest = max(inner, key=lambda candidate: _prose(candidate, slots_only))
-    is_single = any(g.parts[0] is fullest and not g.repeated for g in part.groups)
-    has_own_prose = any(_is_prose(x.label) and _prose(x, slots_only) for x in inner)
-    holds_most = _prose(fullest, slots_only) >= _ARTICLE_SHARE * _prose(part, slots_only)
-    if fullest.groups and is_single and holds_most and not has_own_prose and part.role != MAIN:
-        _mark_article(fullest, slots_only)
+    if node.role in (ARTICLE, MAIN):
+        return 1 + node.prose
+    return sum(map(_declared_prose, node.children))
 
 
-def _is_prose(label: str) -> bool:
-    return label.partition(".")[0] in _PROSE_TAGS
+def _declared_rank(match: _Match) -> tuple[float, int]:
+    """The site's usual article comes first. Of repeated ones, such as teasers, the longest does."""
+    part, own = match.part, _declared_prose(match.node)
+    return part.declared_prose / part.pages if part and part.declared_prose else own, own
 
 
-def _matched(part: Part | None, node: Node) -> Iterator[tuple[Part | None, Node]]:
-    """A node's children other than furniture, each with the part that it matches, if any."""
-    for group, run in _align(part.groups if part else [], node.children):
-        pairs = zip(cycle(group.parts if group else [None]), run.nodes if run else [])
-        yield from ((inner, child) for inner, child in pairs if child.role != FURNITURE)
+def _sole_container(children: list[_Match], slots_only: bool) -> _Match | None:
+    """The child that usually holds nearly all prose, unless the article goes on beside it."""
+    weights = [
+        (part.slot_prose if slots_only else part.prose) / part.pages if part else node.prose
+        for part, node in children
+    ]
+    fullest = children[weights.index(max(weights))]
+    if not fullest.node.children or max(weights) < _ARTICLE_SHARE * sum(weights):
+        return None
+    pages = fullest.part.pages if fullest.part else 1
+
+    def continues_article(part: Part | None, node: Outline) -> bool:
+        is_unusual = pages > 1 and not _is_usual(part, pages)
+        if not (is_unusual or _is_prose(node.label) or node.label == fullest.node.label):
+            return False
+        return _has_own_prose(part, node, pages) if slots_only else node.prose > 0
+
+    return None if any(continues_article(*x) for x in children if x is not fullest) else fullest
 
 
-def _find_article(part: Part, node: Node) -> tuple[Part, Node | None]:
-    """Follow the marked way. Of repeated elements, such as teasers, the longest is taken."""
-    while any(inner.leads_to_article for inner in _inner(part)):
-        ways = [pair for pair in _matched(part, node) if pair[0] and pair[0].leads_to_article]
-        if not ways:
-            return part, None
-        part, node = max(ways, key=lambda way: _length(way[1]))
-    return part, node
+def _is_usual(part: Part | None, pages: int) -> bool:
+    return part is not None and part.pages >= _USUAL_SHARE * pages
 
 
-def _article_blocks(article: Part, node: Node) -> list[str]:
+def _is_fixed(part: Part | None, text: Outline, pages: int) -> bool:
+    return _is_usual(part, pages) and part.is_constant and part.wording == text.wording
+
+
+def _has_own_prose(part: Part | None, node: Outline, pages: int) -> bool:
+    if node.label == TEXT:
+        return node.prose > 0 and not _is_fixed(part, node, pages)
+    return any(_has_own_prose(*child, pages) for child in _matched(part, node))
+
+
+def _article_blocks(article: Part | None, node: Outline) -> list[str]:
     """All texts but the template's own and link lists; a declared article keeps all its prose."""
-    has_slots, is_declared = _prose(article, True) > 0, node.role == ARTICLE
+    has_slots, is_declared = article is not None and article.slot_prose > 0, node.role == ARTICLE
 
-    def blocks(part: Part | None, element: Node) -> Iterator[str]:
+    def blocks(part: Part | None, element: Outline) -> Iterator[str]:
         keeps_all = is_declared and _is_prose(element.label)
         is_menu_like = element.label.partition(".")[0] in ("li", "div", "td", "html")
         for inner, child in _matched(part, element):
             if child.label != TEXT:
                 yield from blocks(inner, child)
                 continue
-            is_fixed = inner is not None and inner.is_constant and inner.text == child.text
-            is_template = has_slots and is_fixed
-            if keeps_all or not (is_template or (child.is_link and is_menu_like)):
+            is_template = has_slots and _is_fixed(inner, child, article.pages)
+            is_link = child.prose == 0
+            if keeps_all or not (is_template or (is_link and is_menu_like)):
                 yield child.text
 
     return list(blocks(article, node))
 
 
-def _length(node: Node) -> int:
-    return 0 if node.role == FURNITURE else len(node.text) + sum(map(_length, node.children))
-
-
-def _has_article(node: Node) -> bool:
-    inside = node.children if node.role != FURNITURE else []
-    return node.role == ARTICLE or any(map(_has_article, inside))
+def _has_article(node: Outline) -> bool:
+    return node.role == ARTICLE or any(map(_has_article, node.children))

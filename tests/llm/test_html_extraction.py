@@ -169,3 +169,46 @@ def test_an_article_is_found_after_any_number_of_different_siblings(layout, kind
     siblings = "".join(f'<div class="{kind}-{"x" * n}"></div>' for n in range(1, 61))
     article = layout.format("".join(f"<p>{text}</p>" for text in story(3)))
     assert alone(f"<div class=intro><p>Welcome</p></div>{siblings}{article}") == story(3)
+
+
+def story_page(n, before="", after=""):
+    text = "".join(f"<p>{block}</p>" for block in story(n))
+    return (
+        f"<div class=date>Day {n}</div>"
+        f"<div class=story>{before}<div class=text>{text}</div>{after}</div>"
+    )
+
+
+ODD_STORIES = [
+    (story_page(3, before="<p>Lead</p>"), ["Lead", *story(3)]),
+    (story_page(3, after="<ul><li>One<li>Two</ul>"), [*story(3), "One", "Two"]),
+    (story_page(3, after="<blockquote>Quote</blockquote>"), [*story(3), "Quote"]),
+    (story_page(3, after="<div class=text><p>Part two</p></div>"), [*story(3), "Part two"]),
+    (story_page(3, after="<div class=update><p>Later</p></div>"), [*story(3), "Later"]),
+]
+
+
+@pytest.mark.parametrize("page, blocks", ODD_STORIES, ids=range(len(ODD_STORIES)))
+def test_an_unseen_page_keeps_its_prose_beside_the_usual_article(page, blocks):
+    wrapper = infer_wrapper(parse(story_page(n)) for n in range(16))
+    assert extract_blocks(wrapper, parse(page)) == blocks
+
+
+def test_every_page_of_a_large_host_is_fitted_and_read_whole(spark):
+    cases = [*((story_page(n), story(n)) for n in range(600)), *ODD_STORIES]
+    rows = [(n, f"http://site.example/{n}", page) for n, (page, _) in enumerate(cases)]
+    pages = frame(spark, PAGES, rows)
+    wrappers = infer_wrappers(pages)
+    found = dict(rows_of(extract_main_text(pages, wrappers).select("page_id", "text")))
+    assert found == {n: "\n".join(blocks) for n, (_, blocks) in enumerate(cases)}
+    ((_, stored, expression),) = rows_of(wrappers)
+    assert Part.from_json(stored).pages == len(cases) and "<blockquote>" in expression
+    assert rows_of(infer_wrappers(pages.union(pages).repartition(5))) == rows_of(wrappers)
+
+
+def test_a_few_pages_of_a_large_host_neither_make_nor_break_template_text():
+    quoted = [unmarked_page(n).replace("<div>T", "<pre>Quote</pre><div>T") for n in (1, 2, 3)]
+    reworded = unmarked_page(4).replace("liable", "sorry").replace("Thanks", "Cheers")
+    wrapper = infer_wrapper(map(parse, [reworded, *map(unmarked_page, range(5, 100)), *quoted]))
+    assert extract_blocks(wrapper, parse(quoted[0])) == [*story(1), "Quote"]
+    assert extract_blocks(wrapper, parse(unmarked_page(5))) == story(5)
