@@ -6,77 +6,66 @@ length. Text like the trusted documents scores near or above 0, and menus, shout
 noise score far below.
 """
 
-import string
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phrasecast.llm.batches import (
-    Columns,
-    Words,
-    annotate,
-    raw_bytes,
-    scramble,
-    sliced,
-    to_numpy,
-    use_small_batches,
+from phrasecast.llm.batches import Columns, Words, annotate, use_small_batches
+from phrasecast.llm.columns import or_empty, restore, set_aside
+from phrasecast.llm.ngram_ratios import (
+    RatioTable,
+    count_ngrams,
+    enough_buckets,
+    frequent_ratios,
+    hashed_ngrams,
+    mean_log_ratios,
+    text_key,
 )
-from phrasecast.llm.columns import or_empty
 from phrasecast.llm.text_statistics import basic_counts
-from phrasecast.scaling.joins import broadcast_if_small
+from phrasecast.scaling.joins import broadcast_if_small, broadcast_limit, lookup
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-_VERDICT = (
+_RULES = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, "
-    "n_repeat_words BIGINT, base_failed BOOLEAN, kept BOOLEAN, log_ratio DOUBLE"
+    "n_repeat_words BIGINT, base_failed BOOLEAN"
 )
-_PUNCTUATION_OR_ZERO = np.array([b * (chr(b) in string.punctuation) for b in range(256)], np.uint64)
+_VERDICT = f"{_RULES}, kept BOOLEAN, log_ratio DOUBLE"
 
 
-def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 16) -> np.ndarray:
+def fit_log_ratios(
+    docs: DataFrame, trusted: DataFrame, buckets: int | None = None
+) -> np.ndarray | RatioTable:
     """The log of each bucket's probability in trusted documents over that in all of ``docs``.
 
     ``trusted`` lists ``doc_id`` values; nulls, repeats and unknown ids in it have no effect. Every
-    document is counted, and each task sends at most ``buckets`` sums. Both multinomials get the
-    same smoothing mass, so a bucket with little evidence has a ratio near 0, and without trusted
-    text all ratios are 0.
-    """
-
-    def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros((2, buckets), np.int64)
-        for batch in sliced(batches, "text"):
-            is_trusted = to_numpy(batch["trusted"])
-            for rows, found in _hashed_ngrams(Words.split(batch["text"]), buckets):
-                raw += np.bincount(found, minlength=buckets)
-                target += np.bincount(found[is_trusted[rows]], minlength=buckets)
-        used = np.flatnonzero(raw)
-        yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})
+    document is counted. Both multinomials get the same smoothing mass, so a bucket with little
+    evidence has a ratio near 0, and without trusted text all ratios are 0.
 
+    Collisions pull ratios towards 0, so by default ``buckets`` grows with the distinct n-grams.
+    The ratios come as an array if that is small enough to broadcast, and else stay in Spark.
+    """
     use_small_batches(docs.sparkSession)
     marks = trusted.select("doc_id", F.lit(True).alias("mark")).distinct()
-    sums = (
+    texts = (
         docs.select("doc_id", or_empty("text").alias("text"))
         .join(broadcast_if_small(marks, row_bytes=16), "doc_id", "left")
         .select("text", F.col("mark").isNotNull().alias("trusted"))
-        .mapInArrow(count_buckets, "bucket BIGINT, raw BIGINT, target BIGINT")
-        .groupBy("bucket")
-        .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
-        .toArrow()
     )
-    bucket, raw, target = (column.to_numpy() for column in sums.columns)
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    log_ratios = np.zeros(buckets)
-    log_ratios[bucket] = np.log((target + 1) / (expected + 1))
+    table = count_ngrams(texts, buckets or enough_buckets(docs))
+    if 8 * table.buckets > broadcast_limit(docs.sparkSession):
+        return table
+    used, ratios = frequent_ratios(table, min_count=1)
+    log_ratios = np.zeros(table.buckets)
+    log_ratios[used] = ratios
     return log_ratios
 
 
-def judge_quality(docs: DataFrame, log_ratios: np.ndarray, threshold: float = -0.5) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, log_ratios: np.ndarray | RatioTable, threshold: float = -0.5
+) -> DataFrame:
     """Add a verdict to every document, with the figures behind it.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` are counts
@@ -85,46 +74,38 @@ def judge_quality(docs: DataFrame, log_ratios: np.ndarray, threshold: float = -0
     ``threshold``; a tie is kept. A null or empty text has all figures 0 and fails. Equal texts get
     equal verdicts, and an empty table stays empty.
     """
+    if isinstance(log_ratios, RatioTable):
+        return _judge_by_join(docs, log_ratios, threshold)
 
     def verdicts(texts: pa.Array) -> Columns:
         words = Words.split(texts)
-        counts = basic_counts(texts, words)
-        repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words.counts
-        base_failed = (words.counts < MIN_WORDS) | repetitive
+        rules = _apply_rules(texts, words)
         log_ratio = _mean_log_ratio(words, log_ratios)
-        kept = ~base_failed & (log_ratio >= threshold)
-        return counts | {"base_failed": base_failed, "kept": kept, "log_ratio": log_ratio}
+        kept = ~rules["base_failed"] & (log_ratio >= threshold)
+        return rules | {"kept": kept, "log_ratio": log_ratio}
 
     return annotate(docs, _VERDICT, verdicts)
 
 
+def _judge_by_join(docs: DataFrame, table: RatioTable, threshold: float) -> DataFrame:
+    ruled = annotate(docs, _RULES, lambda texts: _apply_rules(texts, Words.split(texts)))
+    means = broadcast_if_small(mean_log_ratios(docs, table), row_bytes=64)
+    keyed = ruled.select(*set_aside(ruled), text_key(), "base_failed")
+    scored = lookup(keyed, means, ["key"], keys_from=docs.select(text_key()))
+    kept = ~F.col("base_failed") & (F.col("log_ratio") >= threshold)
+    return restore(scored.withColumn("kept", kept), ruled, "kept", "log_ratio")
+
+
+def _apply_rules(texts: pa.Array, words: Words) -> Columns:
+    counts = basic_counts(texts, words)
+    repetitive = 100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words.counts
+    return counts | {"base_failed": (words.counts < MIN_WORDS) | repetitive}
+
+
 def _mean_log_ratio(words: Words, log_ratios: np.ndarray) -> np.ndarray:
     n_texts = len(words.counts)
     total, n_ngrams = np.zeros((2, n_texts))
-    for rows, found in _hashed_ngrams(words, len(log_ratios)):
+    for rows, found in hashed_ngrams(words, len(log_ratios)):
         total += np.bincount(rows, log_ratios[found], n_texts)
         n_ngrams += np.bincount(rows, minlength=n_texts)
     return total / np.maximum(n_ngrams, 1)
-
-
-def _hashed_ngrams(words: Words, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text and bucket of each unigram and bigram, first of words and then of their shapes."""
-    adjacent = words.rows[1:] == words.rows[:-1]
-    for unigrams in (words.hashes(), _shape_hashes(words)):
-        bigrams = scramble(unigrams[:-1] * np.uint64(3) + unigrams[1:])[adjacent]
-        yield words.rows, (unigrams % np.uint64(buckets)).view(np.int64)
-        yield words.rows[1:][adjacent], (bigrams % np.uint64(buckets)).view(np.int64)
-
-
-def _shape_hashes(words: Words) -> np.ndarray:
-    """A shape is whether a word is in capitals, and the punctuation in its last two bytes.
-
-    Noise is spread over countless rare words but over only a few shapes, which are well counted.
-    """
-    data, offsets = raw_bytes(words.distinct)
-    shapes = to_numpy(pc.utf8_is_upper(words.distinct)).astype(np.uint64) + np.uint64(1)
-    for back in (1, 2):
-        long_enough = np.diff(offsets) >= back
-        shapes <<= np.uint64(8)
-        shapes[long_enough] += _PUNCTUATION_OR_ZERO[data[offsets[1:][long_enough] - back]]
-    return scramble(shapes)[words.codes]

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasecast.scaling.hot_keys import hot_keys
@@ -17,12 +17,17 @@ BROADCAST_SETTING = "spark.phrasecast.maxBroadcastBytes"
 _MAX_BROADCAST_BYTES = 32 << 20
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(_MAX_BROADCAST_BYTES)))
+
+
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Mark a join side for broadcast if its rows' sizes add up to little; else it is shuffled.
 
     This reads the table once, which is worth it where the other side holds whole texts.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_MAX_BROADCAST_BYTES)))
+    limit = broadcast_limit(table.sparkSession)
     size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(table) if size <= limit else table
 

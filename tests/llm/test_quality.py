@@ -8,6 +8,7 @@ from phrasecast.llm import queries
 from phrasecast.llm.boosting import fit_forest
 from phrasecast.llm.quality_classifier import fit_quality_model, score_quality, with_statistics
 from phrasecast.llm.quality_rules import fit_log_ratios, judge_quality
+from phrasecast.scaling.joins import BROADCAST_SETTING
 from tests.llm import brute_force
 from tests.llm.support import (
     ODD_TEXTS,
@@ -59,6 +60,34 @@ def test_the_ratio_depends_neither_on_length_nor_on_partitioning(spark):
     assert not fit_log_ratios(docs, trusted.limit(0)).any()
 
 
+@pytest.mark.parametrize("n_texts", [100, 5000])
+def test_the_same_spam_is_rejected_in_a_small_and_a_large_corpus(spark, n_texts):
+    # The texts and the keyword spam are made up for the test; only their words tell them apart.
+    def texts(stem, n_words, count):
+        numbers = np.random.default_rng(0).integers(n_words, size=(count, 400)).tolist()
+        return [" ".join(f"{stem}{number}" for number in row) for row in numbers]
+
+    docs = documents(spark, [*texts("word", 3000, n_texts), *texts("offer", 50, 20)])
+    trusted = docs.where(f"doc_id < {n_texts} AND doc_id % 3 = 0")
+    judged = judge_quality(docs, fit_log_ratios(docs, trusted))
+    assert in_id_order(judged, "kept") == [True] * n_texts + [False] * 20
+
+
+@pytest.mark.parametrize("limit", [0, 20_000])
+def test_ratios_that_stay_in_spark_score_like_broadcast_ones(spark, configure, limit):
+    texts = [*map(prose, range(40)), *map(junk, range(6)), *ODD_TEXTS]
+    docs = documents(spark, texts)
+    trusted = docs.where("doc_id < 20")
+    judged = documents(spark, [*texts, "words never counted"])
+    judged = judged.union(judged)
+    expected = in_id_order(judge_quality(judged, fit_log_ratios(docs, trusted)), "log_ratio")
+    configure({BROADCAST_SETTING: limit})
+    table = fit_log_ratios(docs, trusted)
+    assert not isinstance(table, np.ndarray)
+    assert in_id_order(judge_quality(judged, table), "log_ratio") == pytest.approx(expected)
+    assert judge_quality(docs.limit(0), fit_log_ratios(docs.limit(0), trusted)).isEmpty()
+
+
 def test_verdicts_match_their_sql_and_the_labels(spark):
     data_dir = sample_dir("sf0.01")
     verdicts = queries.quality_verdicts(spark, data_dir)
