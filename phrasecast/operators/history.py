@@ -55,6 +55,39 @@ def suggest_as_of(cells: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def suggest_as_logged(cells: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer every request row like ``suggest_batch``, from the cells stored at its ``logged_at``.
+
+    Epochs and blocks are those of ``suggest_as_of``. Only epochs that are asked for are ranked.
+    """
+    logged = requests.withColumn("requested_at", F.col("logged_at"))
+    timeline = materialize(_timeline(cells, logged))
+    asked = timeline.where(F.col("kind") == _REQUEST).select("request_id", "prefix", "epoch")
+    versions = timeline.where(F.col("kind") == _CELL).select(*CELL, "probability", "epoch")
+
+    ranges = with_running(versions, CELL, ["epoch"], newer=max_before(F.col("epoch")))
+    tiles = _tiles(ranges, first=F.zeroifnull("newer") + 1, end=F.col("epoch") + 1)
+    reads = (
+        asked.select("prefix", "epoch")
+        .distinct()
+        .withColumn("level", _each_level(F.col("epoch")))
+        .withColumn("index", _at_level(F.col("epoch")))
+    )
+    words = never_broadcast(tiles.select(*_BLOCK, "word", "probability"))
+    seen = reusable(lookup(reads, words, _BLOCK, "inner"))
+    best_first = [F.desc("probability"), "word"]
+    ranked = with_running(seen, ["prefix", "epoch"], best_first, ahead=sum_before(F.lit(1)))
+    rows = lookup(requests.select("request_id"), asked, ["request_id"])
+    status = F.when(F.isnull("prefix"), "error").when(F.isnull("word"), "miss").otherwise("hit")
+    return lookup(rows, never_broadcast(ranked), ["prefix", "epoch"]).select(
+        "request_id",
+        status.alias("status"),
+        F.col("word").alias("label"),
+        "probability",
+        (F.col("ahead") + 1).cast("long").alias("rank"),
+    )
+
+
 def _timeline(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Requests and cell versions, each with its ``epoch``: one more than the loads after it."""
     versions = cells.select(*CELL, "probability", F.col("written_at").alias("at")).distinct()

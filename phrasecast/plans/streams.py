@@ -41,8 +41,9 @@ def suggest_stream_reloading(
 ) -> DataFrame:
     """Answer the request stream with one running query while new model loads are published.
 
-    At the start of each interval in which requests are logged, the cells written up to then are
-    published as a load. So no answer knows the future, and ``model_version`` names its load.
+    Each request is answered from all loads written by its ``logged_at``, and from no later one.
+    For each interval in which requests are logged, the model at its start is published along with
+    the loads during it. The interval only decides ``model_version``, which names that publication.
     """
     cells = dataset.table(spark, data_dir, "model_cells")
     requests = dataset.requests(spark, data_dir)
@@ -50,10 +51,13 @@ def suggest_stream_reloading(
     stream = read_inbox(spark, inbox, schemas.TERM_REQUESTS)
     opens = whole_periods(F.unix_micros("logged_at"), reload_every) * micros(reload_every)
     reloads = sorted(row[0] for row in requests.select(opens).distinct().collect())  # a calendar
-    query = answers.answer_stream(stream, model, output, every="100 milliseconds")
+    written = F.unix_micros("written_at")
+    query = answers.answer_stream_as_logged(stream, model, output, every="100 milliseconds")
     try:
         for moment in reloads:
-            write_model(live_model(cells.where(F.unix_micros("written_at") <= moment)), model)
+            loads = cells.where(written.between(moment + 1, moment + micros(reload_every) - 1))
+            at_start = live_model(cells.where(written <= moment))
+            write_model(at_start, model, {answers.LATER_LOADS: loads})
             deliver(requests.where(opens == moment), inbox)
             catch_up(query)
     finally:
@@ -68,20 +72,20 @@ WITH timed AS (
     FROM term_requests),
 periods AS (
     SELECT opens, row_number() OVER (ORDER BY opens) AS model_version FROM timed GROUP BY opens),
-loads AS (
-    SELECT model_version, prefix, word, arg_max(probability, written_at) AS probability
-    FROM periods JOIN model_cells ON epoch(written_at) <= opens GROUP BY ALL),
+asked AS (
+    SELECT request_id, {sql.typed('term')} AS prefix, logged_at, model_version
+    FROM timed JOIN periods USING (opens)),
+seen AS (
+    SELECT prefix, logged_at, word, arg_max(probability, written_at) AS probability
+    FROM asked JOIN model_cells USING (prefix) WHERE written_at <= logged_at GROUP BY ALL),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY model_version, prefix ORDER BY probability DESC, word)
+    SELECT *, row_number() OVER (PARTITION BY prefix, logged_at ORDER BY probability DESC, word)
               AS rank
-    FROM loads),
-asked AS (
-    SELECT request_id, {sql.typed('term')} AS prefix, model_version
-    FROM timed JOIN periods USING (opens))
+    FROM seen)
 SELECT request_id,
        CASE WHEN prefix IS NULL THEN 'error' WHEN word IS NULL THEN 'miss' ELSE 'hit' END AS status,
        word AS label, probability, rank, model_version
-FROM asked LEFT JOIN ranked USING (model_version, prefix)
+FROM asked LEFT JOIN ranked USING (prefix, logged_at)
 """
 
 

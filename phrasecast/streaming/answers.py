@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from phrasecast.operators.history import suggest_as_logged
 from phrasecast.operators.requests import requested_prefixes
 from phrasecast.operators.suggest import suggest_batch
 from phrasecast.scaling.joins import only_keys
+from phrasecast.sources import schemas
 from phrasecast.sources.batch_tables import BatchTable
 from phrasecast.sources.models import open_model
+from phrasecast.sources.tables import MAIN_PART, current_version
 from phrasecast.streaming.batches import for_each_batch
 
+LATER_LOADS = "later_loads"
+"""The side table of a published model that holds the cell versions written after it."""
+
 _ANSWERS = (
     "request_id BIGINT, status STRING, label STRING, probability DOUBLE, rank BIGINT, "
     "model_version BIGINT"
@@ -40,3 +46,26 @@ def answer_stream(
         answers(spark, output).append(number, answered)
 
     return for_each_batch(requests.select("request_id", "term"), output, handle, every)
+
+
+def answer_stream_as_logged(
+    requests: DataFrame, model: str, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Like ``answer_stream``, for batches that span many loads, as in a backfill.
+
+    Each version of the model comes with ``LATER_LOADS``. A request sees the version and exactly
+    those of the loads that were written by its ``logged_at``.
+    """
+    spark = requests.sparkSession
+
+    def handle(batch: DataFrame, number: int) -> None:
+        version = current_version(batch.sparkSession, model)
+        if version is None:
+            raise FileNotFoundError(f"no finished model at {model}")
+        parts = [f"{version.folder}/{part}" for part in (MAIN_PART, LATER_LOADS)]
+        cells = batch.sparkSession.read.schema(schemas.MODEL_CELLS).parquet(*parts)
+        answered = suggest_as_logged(only_keys(cells, requested_prefixes(batch)), batch)
+        answered = answered.withColumn("model_version", F.lit(version.number).cast("long"))
+        answers(spark, output).append(number, answered)
+
+    return for_each_batch(requests.select("request_id", "term", "logged_at"), output, handle, every)

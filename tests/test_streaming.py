@@ -222,6 +222,23 @@ def test_reloading_never_answers_from_the_future(spark, tmp_path):
     assert answered == [(0, None, 1), (1, 1.0, 2), (2, 0.5, 3), (3, 0.5, 4)]
 
 
+def test_reloading_uses_each_load_however_close_they_lie(spark, tmp_path):
+    loads = [("x", 0.5, 1), ("y", 0.25, 2), ("x", 0.125, 3)]
+    cells = [("a", word, probability, at(minutes=minute)) for word, probability, minute in loads]
+    write_table(tmp_path / "model_cells.parquet", schemas.MODEL_CELLS, cells)
+    log = [request(minute, "a", minutes=minute) for minute in range(4)]
+    write_table(tmp_path / "term_requests.parquet", schemas.TERM_REQUESTS, log)
+    found = streams.suggest_stream_reloading(spark, str(tmp_path))
+    assert rows_of(found.select("request_id", "rank", "label")) == [
+        (0, None, None),
+        (1, 1, "x"),
+        (2, 1, "x"),
+        (2, 2, "y"),
+        (3, 1, "y"),
+        (3, 2, "x"),
+    ]
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("job", ["answers", "hit_rates", "sessions", "refresh"])
 def test_a_batch_reads_only_its_own_prefixes(spark, tmp_path, inbox, output, monkeypatch, job):
