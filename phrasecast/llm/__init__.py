@@ -11,6 +11,9 @@
 ``bpe``                   Token ids and back, through a table of distinct words
 ``token_counts``          The exact token count of every prefix
 ``neighbours``            Nearest vectors, through int8 tiles
+``exact_search``          Highest integer inner products, through a bit-sliced index
+``periodic_runs``         Words that repeat back to back, through suffix arrays
+``prefix_trie``           Openings that conversations share, through digests of blocks
 ========================  ==============================================================
 
 Operators that add columns keep every input row, repeated ones included, and replace input columns

@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasecast.llm import bpe, curriculum, pii
+from phrasecast.llm.exact_search import build_index, search_index
 from phrasecast.llm.html_extraction import extract_main_text, infer_wrappers
 from phrasecast.llm.jaccard_join import near_duplicate_groups
 from phrasecast.llm.license_templates import BASE_PHRASES
 from phrasecast.llm.licenses import scan_licenses
 from phrasecast.llm.neighbours import nearest_neighbours
+from phrasecast.llm.periodic_runs import find_runs
 from phrasecast.llm.pii_candidates import CERTAIN, KINDS
 from phrasecast.llm.pii_examples import synthetic_examples
+from phrasecast.llm.prefix_trie import prefix_trie
 from phrasecast.llm.quality_classifier import fit_quality_model, score_quality, with_statistics
 from phrasecast.llm.quality_rules import fit_log_ratios, judge_quality
 from phrasecast.llm.token_counts import count_tokens
@@ -246,6 +249,36 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
+def exact_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, its 20 highest inner products in steps of 1/64."""
+    vectors = table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+EXACT_TOP_SCORES_SQL = """
+WITH quantised AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS steps FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])),
+scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.steps, c.steps)::BIGINT AS score
+    FROM quantised q JOIN quantised c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 20 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scored QUALIFY rank <= 20
+"""
+
+
+def collapsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's runs of repeating words, and its text with one copy of each."""
+    return find_runs(table(spark, data_dir, "documents", "doc_id", "text")).drop("text")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with what sharing it would save."""
+    return prefix_trie(spark.read.parquet(dataset.path(data_dir, "conversations"))).nodes
+
+
 QUERIES = (
     quality_verdicts,
     bpe_round_trip,
@@ -257,4 +290,7 @@ QUERIES = (
     license_scan,
     personal_data,
     quality_scores,
+    exact_top_scores,
+    collapsed_documents,
+    conversation_trie,
 )

@@ -5,7 +5,7 @@ import re
 import string
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -137,3 +137,61 @@ def well_formed_spans(text: str | None) -> list[tuple[str, int, int]]:
         for match in re.finditer(pattern, text or "")
         if is_valid(match[0])
     ]
+
+
+def periodic_runs(text: str | None, min_words: int, min_copies: int) -> tuple[list[tuple], str]:
+    """Each run's start, length and period, and the words that are left."""
+    words, periods = words_of(text), {}
+    for period in range(1, len(words) // 2 + 1):
+        echoes = groupby(range(len(words) - period), lambda i: words[i] == words[i + period])
+        for places in (list(places) for is_echo, places in echoes if is_echo):
+            periods.setdefault((places[0], len(places) + period), period)
+    runs = [(*run, q) for run, q in periods.items() if run[1] >= max(min_words, min_copies * q)]
+    dropped = {i for start, length, q in runs for i in range(start + q, start + length)}
+    kept = " ".join(word for i, word in enumerate(words) if i not in dropped)
+    return sorted(runs, key=lambda run: (run[0], run[2])), kept
+
+
+def turn_sequences(rows: list[tuple]) -> dict[int, tuple]:
+    """Each conversation's roles and texts, from rows of id, turn, role and text."""
+    turns = [(c, t is not None, t or 0, r or "", x or "") for c, t, r, x in rows if c is not None]
+    return {c: tuple(x[3:] for x in its) for c, its in groupby(sorted(turns), lambda x: x[0])}
+
+
+def trie_nodes(conversations: dict[int, tuple]) -> list[tuple]:
+    """Per node: smallest member, depth, parent, members, children, leaves and saved code points."""
+    members: dict[tuple, list[int]] = {}
+    for conv_id, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members.setdefault(turns[:depth], []).append(conv_id)
+    children = Counter(path[:-1] for path in members if path)
+
+    def node(path: tuple) -> tuple:
+        subtree = [other for other in members if other[: len(path)] == path]
+        return (
+            min(members[path]),
+            len(path),
+            min(members[path[:-1]]) if path else None,
+            len(members[path]),
+            children[path],
+            sum(children[other] == 0 for other in subtree),
+            sum((len(members[other]) - 1) * len(other[-1][1]) for other in subtree if other),
+        )
+
+    return list(map(node, members))
+
+
+def top_scores(queries: list[tuple], corpus: list[tuple], k: int, scale: float) -> list[tuple]:
+    """Query, rank, id and score of the highest inner products of quantised vectors."""
+
+    def quantised(rows: list[tuple]) -> dict[int, list[int]]:
+        present = [(i, v) for i, v in rows if i is not None and v is not None and None not in v]
+        finite = sorted((i, v) for i, v in present if all(map(math.isfinite, v)))
+        return {i: [math.floor(scale * x) for x in v] for i, v in finite}
+
+    found, candidates = [], quantised(corpus)
+    for query_id, query in quantised(queries).items():
+        others = [(i, v) for i, v in candidates.items() if i != query_id]
+        best = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in others)[:k]
+        found += [(query_id, rank, i, -loss) for rank, (loss, i) in enumerate(best, 1)]
+    return found
