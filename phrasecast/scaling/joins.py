@@ -1,17 +1,20 @@
 """Joins that stay balanced when a few keys hold most of the rows, as words and terms do."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DateType, NumericType, StringType, TimestampType
 
 from phrasecast.scaling.hot_keys import hot_keys
-from phrasecast.scaling.sizes import is_small
+from phrasecast.scaling.sizes import is_broadcast, is_small
 
 PREFILTER_SETTING = "spark.phrasecast.prefilterWords"
 _PREFILTER_WORDS = 2_000_000
 _MAX_LISTED_KEYS = 100
+_BYTES_PER_KEY = 16
+_SALTED_BYTES = 64
 
 BROADCAST_SETTING = "spark.phrasecast.maxBroadcastBytes"
 _MAX_BROADCAST_BYTES = 32 << 20
@@ -44,9 +47,9 @@ def lookup(
     The rows of each hot key are salted over as many tasks as they need, and that key's side of
     the table is copied to each of them. All other keys are joined as usual, and Spark remains free
     to broadcast a table that it measures as small. A large ``rows`` is read twice, unless
-    ``keys_from`` offers a cheaper way to see the same keys.
+    ``keys_from`` offers a cheaper way to see the same keys or the table is marked for broadcast.
     """
-    hot = hot_keys(rows if keys_from is None else keys_from, on)
+    hot = {} if is_broadcast(table) else hot_keys(rows if keys_from is None else keys_from, on)
     return _salted_join(rows, table, on, how, hot)
 
 
@@ -81,11 +84,21 @@ def _salted_join(
         return tagged.select(*side.columns, salt.alias("_salt"))
 
     # The partition number spreads identical rows and, unlike a random salt, survives a retry.
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), n_salts)
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_narrow_values(rows)), n_salts)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     return salted(rows, one_salt).join(salted(table, every_salt), [*on, "_salt"], how).drop("_salt")
 
 
+def _narrow_values(rows: DataFrame) -> Iterator[Column]:
+    """What tells rows apart cheaply: numbers, times and the ends of texts, but nothing nested."""
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            yield F.substr(F.col(field.name).cast("binary"), F.lit(-_SALTED_BYTES))
+            yield F.octet_length(field.name)
+        elif isinstance(field.dataType, NumericType | DateType | TimestampType):
+            yield F.col(field.name)
+
+
 def prefilter(rows: DataFrame, key: Column | str, wanted: DataFrame) -> DataFrame:
     """Thin out rows whose key is not in the one-column table ``wanted``, ahead of a real join.
 
@@ -112,13 +125,19 @@ def prefilter(rows: DataFrame, key: Column | str, wanted: DataFrame) -> DataFram
 def only_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Exactly the rows whose key is in ``wanted``, whose one column names the key.
 
-    A few keys become a filter, with which the scan of a sorted table skips nearly all of it.
+    A few keys become a filter, with which the scan of a sorted table skips nearly all of it. More
+    are broadcast if they measure little, so that ``rows`` are not shuffled. Beyond that, only the
+    rows that pass a Bloom filter are.
     """
     (key,) = wanted.columns
     keys = wanted.distinct()
     if not is_small(rows):
-        listed = [row[0] for row in keys.take(_MAX_LISTED_KEYS + 1)]
-        if len(listed) <= _MAX_LISTED_KEYS:
-            return rows.where(F.col(key).isin(listed))
-        rows = prefilter(rows, key, wanted)
+        key_bytes = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_KEY
+        n_keys, size = keys.agg(F.count("*"), F.sum(key_bytes)).first()
+        if n_keys <= _MAX_LISTED_KEYS:
+            return rows.where(F.col(key).isin([row[0] for row in keys.collect()]))
+        if size <= broadcast_limit(rows.sparkSession):
+            keys = F.broadcast(keys)
+        else:
+            rows = prefilter(rows, key, wanted)
     return rows.join(keys, key, "left_semi").select(*rows.columns)

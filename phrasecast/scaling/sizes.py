@@ -45,6 +45,12 @@ def before_fan_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small(rows) else rows
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether a join side was just marked for broadcast."""
+    top = rows._jdf.queryExecution().analyzed()
+    return top.nodeName() == "ResolvedHint" and "broadcast" in top.hints().toString()
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that is derived from expanded text.
 

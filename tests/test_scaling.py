@@ -52,6 +52,16 @@ def test_a_lookup_spreads_even_identical_rows(spark):
     assert max(sizes) < 1600
 
 
+@pytest.mark.usefixtures("split_finely")
+def test_a_hot_lookup_carries_any_column_and_salts_no_broadcast(spark, skewed):
+    rows = skewed.selectExpr("*", "map('a', item) AS headers", "parse_json('[1]') AS extra")
+    table = frame(spark, "key STRING, found INT", [("hot", 1)])
+    salted = lookup(rows, table, ["key"], "inner")
+    assert sorted(row.headers["a"] for row in salted.collect()) == list(range(100))
+    assert "_salt" in physical_plan(salted)
+    assert "_salt" not in physical_plan(lookup(rows, F.broadcast(table), ["key"]))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_hot_keys_are_found_from_a_sample(spark, configure):
     configure({ROWS_PER_TASK_SETTING: 10_000})
