@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.defaults import THRESHOLD, WORDS_PER_PREFIX
+from phrasecast.functions.fingerprints import HALVES, Fingerprints, by_character, next_character
 from phrasecast.functions.numbers import count_up
 from phrasecast.functions.phrases import last_words
 from phrasecast.operators.cells import of_likeliest
@@ -12,7 +13,7 @@ from phrasecast.operators.model import filter_min_count
 from phrasecast.operators.requests import term_demand, typed_terms
 from phrasecast.scaling.groups import top_per_group
 from phrasecast.scaling.joins import lookup, prefilter
-from phrasecast.scaling.scratch import materialize
+from phrasecast.scaling.scratch import materialize, reusable
 from phrasecast.scaling.sizes import before_fan_out, never_broadcast
 
 # Longer words are looked up by this many leading letters and then compared in full.
@@ -31,29 +32,27 @@ def complete_partial_words(
 ) -> DataFrame:
     """For each term ``typed``, the most frequent phrases that only lengthen its last word.
 
-    Each phrase is listed under every stem it completes, which makes this an equality join.
+    Each phrase is listed under every stem it completes, which makes this an equality join. Stems
+    travel as fingerprints and phrases as numbers, so the work is linear in a word's length.
     """
-    terms = materialize(typed_terms(requests))
+    terms, prints = _numbered(typed_terms(requests)), Fingerprints.at_random()
 
-    def shortest_stem_length(text: str) -> Column:
-        return F.length(text) - F.length(last_words(text)) + 1
+    def first_stem(text: str) -> Column:
+        return F.left(text, F.length(text) - F.length(last_words(text)) + 1)
 
-    def shortest_stem(text: str) -> Column:
-        return F.left(text, shortest_stem_length(text))
+    def stems(texts: DataFrame, text: str) -> DataFrame:
+        started = texts.withColumns(prints.of_start(first_stem(text)))
+        letters = by_character(started, F.substr(last_words(text), F.lit(2)), *HALVES)
+        return letters.withColumns(prints.so_far()).withColumn("is_whole", F.isnull("character"))
 
-    wanted = prefilter(
-        counts, shortest_stem("phrase"), terms.select(shortest_stem("typed").alias("stem"))
-    )
-    longest_stem = F.least(F.length("phrase") - 1, terms.select(F.max(F.length("typed"))).scalar())
-    stem_lengths = count_up(shortest_stem_length("phrase"), F.col("longest_stem"))
-    completions = (
-        filter_min_count(wanted, threshold)
-        .withColumn("longest_stem", longest_stem)
-        .withColumn("stem_length", F.explode(stem_lengths))
-        .select(F.left("phrase", "stem_length").alias("typed"), "phrase", "cnt")
-    )
-    best = top_per_group(completions, ["typed"], [F.desc("cnt"), "phrase"], top_n)
-    return best.join(terms, "typed", "left_semi").select("typed", "rank", "phrase", "cnt")
+    wanted = prefilter(counts, first_stem("phrase"), terms.select(first_stem("typed").alias("stem")))
+    frequent = materialize(filter_min_count(wanted, threshold).select("phrase", "cnt"))
+    phrases = _numbered(frequent.orderBy(F.desc("cnt"), "phrase"))
+    best = top_per_group(stems(phrases, "phrase").where("NOT is_whole"), HALVES, ["number"], top_n)
+    asked = stems(terms, "typed").where("is_whole").join(terms, "number").select("typed", *HALVES)
+    # A phrase completes at most one term per letter, so neither join can be hot.
+    completed = asked.join(never_broadcast(best), HALVES).join(phrases, "number")
+    return completed.select("typed", "rank", "phrase", "cnt")
 
 
 def correct_typos(model: DataFrame, requests: DataFrame) -> DataFrame:
@@ -61,51 +60,58 @@ def correct_typos(model: DataFrame, requests: DataFrame) -> DataFrame:
 
     ``candidates`` is their number, ``corrected`` the most requested of them and ``label`` its best
     next word. Terms and prefixes meet on keys that drop one character. Each near pair shares
-    exactly one key, so prefixes are summarized per key and no pairs are ever listed.
+    exactly one key, so prefixes are summarized per key and no pairs are ever listed. Keys travel
+    as fingerprints and texts as numbers, so the work is linear in a text's length.
     """
     demand = term_demand(requests).withColumnRenamed("typed", "text")
     labels = model.groupBy(F.col("prefix").alias("text")).agg(of_likeliest("word").alias("label"))
-    texts = before_fan_out(materialize(labels.join(demand, "text", "full")))
+    texts = _numbered(labels.join(demand, "text", "full").orderBy(F.desc("requests"), "text"))
     prefixes = texts.where(F.col("label").isNotNull())
     longest = prefixes.select(F.max(F.length("text"))).scalar()
     unknown = texts.where(F.isnull("label") & F.length("text").between(1, longest + 1))
 
-    key = ["key_hash", "edit", "rest"]
-    candidate = F.struct((-F.zeroifnull("requests")).alias("order"), "text", "label")
+    key, prints = [*HALVES, "edit"], Fingerprints.at_random()
     near = (
-        _edit_keys(prefixes, whole=_TERM_IS_LONGER, shortened=_TERM_IS_SHORTER)
+        _edit_keys(prefixes, prints, whole=_TERM_IS_LONGER, shortened=_TERM_IS_SHORTER)
         .groupBy(*key)
-        .agg(F.count("*").alias("found"), F.min(candidate).alias("best"))
+        .agg(F.count("*").alias("found"), F.min("number").alias("best"))
     )
-    terms = _edit_keys(unknown.select("text"), whole=_TERM_IS_SHORTER, shortened=_TERM_IS_LONGER)
     # A key is shared by at most one term per character and position, so this join cannot be hot.
-    return (
-        terms.join(never_broadcast(near), key)
-        .groupBy(F.col("text").alias("typed"))
+    matched = (
+        _edit_keys(unknown, prints, whole=_TERM_IS_SHORTER, shortened=_TERM_IS_LONGER)
+        .join(never_broadcast(near), key)
+        .groupBy("number")
         .agg(F.sum("found").alias("candidates"), F.min("best").alias("best"))
-        .select("typed", "candidates", F.col("best.text").alias("corrected"), "best.label")
+        .join(unknown.select("number", F.col("text").alias("typed")), "number")
     )
+    chosen = prefixes.select("number", "text", "label").toDF("best", "corrected", "label")
+    corrected = lookup(reusable(matched), chosen, ["best"], "inner")
+    return corrected.select("typed", "candidates", "corrected", "label")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Store rows with a ``number`` that rises in their order, though not without gaps."""
+    return materialize(rows.withColumn("number", F.monotonically_increasing_id()))
 
 
-def _edit_keys(texts: DataFrame, whole: int, shortened: int) -> DataFrame:
-    """Add the keys ``(edit, rest)`` on which a text meets the texts one edit away.
+def _edit_keys(texts: DataFrame, prints: Fingerprints, whole: int, shortened: int) -> DataFrame:
+    """Each text's ``number`` with the keys on which it meets the texts one edit away.
 
-    ``whole`` and ``shortened`` are the edits in which this side keeps or loses a character. In a
-    replacement both sides lose one, and ``edit`` is its position. ``key_hash`` makes keys quick to
-    sort.
+    A key is an ``edit`` and the fingerprint of what that leaves. ``whole`` and ``shortened`` are
+    the edits in which this side keeps or loses a character. In a replacement both sides lose one,
+    and ``edit`` is its position.
     """
-    position = F.col("position")
-    rest = F.concat(F.left("text", position - 1), F.substr("text", position + 1))
+    character = F.col("character")
     # Dropping any character of a run leaves the same text, so only the run's last one counts.
-    ends_run = F.substring("text", position, 1) != F.substring("text", position + 1, 1)
-    edits = F.when(position == 0, F.array(F.lit(whole))).otherwise(
-        F.array(position, F.when(ends_run, shortened))
+    ends_run = ~character.eqNullSafe(next_character())
+    edits = F.when(character.isNull(), F.array(F.lit(whole))).otherwise(
+        F.array("position", F.when(ends_run, shortened))
     )
     return (
-        texts.withColumn("position", F.explode(count_up(0, F.length("text"))))
-        .select(*texts.columns, rest.alias("rest"), F.explode(edits).alias("edit"))
+        by_character(texts, F.col("text"))
+        .withColumns(prints.without_character() | {"edits": edits})
+        .select("number", *HALVES, F.explode("edits").alias("edit"))
         .where(F.col("edit").isNotNull())
-        .withColumn("key_hash", F.xxhash64("edit", "rest"))
     )
 
 

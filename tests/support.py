@@ -103,6 +103,13 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What all jobs so far have written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def write_text(folder: Path, **files: str) -> str:
     """Make a folder of text files, with their line ends exactly as given."""
     folder.mkdir(parents=True, exist_ok=True)
