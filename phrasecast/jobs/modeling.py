@@ -1,6 +1,6 @@
 """Jobs that build and maintain stored next-word models."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from phrasecast import files
 from phrasecast.defaults import THRESHOLD, WORDS_PER_PREFIX, require_int
 from phrasecast.functions.phrases import drop_last_word
+from phrasecast.functions.times import micros
 from phrasecast.operators import backoff, cells, reranking
 from phrasecast.operators.counts import merge_counts
 from phrasecast.operators.kneser_ney import kneser_ney_model
@@ -20,7 +21,14 @@ from phrasecast.scaling.sizes import spread
 from phrasecast.sources import schemas
 from phrasecast.sources.arpa import write_arpa
 from phrasecast.sources.counts import count_records, malformed_records
-from phrasecast.sources.models import read_cells, read_model, require_columns, write_model
+from phrasecast.sources.models import (
+    append_load,
+    latest_write,
+    read_cells,
+    read_model,
+    require_columns,
+    write_model,
+)
 from phrasecast.sources.tables import publish_table, read_table
 
 # The side tables that are published together with a model.
@@ -29,6 +37,8 @@ ACTIONS = "actions"
 CHANGES = "changes"
 REMOVED = "removed"
 
+_LOAD_STEP = timedelta(seconds=1)
+
 
 class PruningReport(NamedTuple):
     """The number of multi-word phrases and the held-out perplexity, before and after pruning."""
@@ -66,15 +76,20 @@ def load_into_model(
 ) -> None:
     """Build a model from counts and upsert its cells into an existing stored model.
 
-    Loaded cells date from one second after the store's latest, and kept cells keep their dates. The
-    side table ``actions`` tells which cells were inserted, replaced or kept. Readers keep the old
-    model until the load is complete, and loading twice changes no probability. The result becomes
-    the model's next version, or that of ``output``, which a stream's table or plain files need.
+    Only the new cells are written, dated one second after the store's latest. The side table
+    ``actions`` tells which of them were inserted and which replaced another; all other cells are
+    kept with their dates. Readers keep the old model until the load is complete, and loading twice
+    changes no probability. With ``output``, the model is copied there and loaded there, which a
+    stream's table or plain files need.
     """
     built, quarantine = _model_of_counts(spark, counts, threshold, top_n, strict)
-    loaded = materialize(cells.load_version(read_model(spark, model), built))
-    side_tables = {QUARANTINE: quarantine, ACTIONS: loaded.select(*cells.CELL, "action")}
-    write_model(loaded.drop("action"), output or model, side_tables)
+    latest = latest_write(spark, model)
+    moment = F.timestamp_micros(F.lit(0 if latest is None else latest + micros(_LOAD_STEP)))
+    with scratch_scope(spark):
+        loaded = materialize(built.select(*cells.CELL, "probability", moment.alias("written_at")))
+        actions = cells.load_actions(read_model(spark, model, loaded.select("prefix")), loaded)
+        onto = read_model(spark, model) if output and output != model else None
+        append_load(loaded, output or model, {QUARANTINE: quarantine, ACTIONS: actions}, onto)
 
 
 def _model_of_counts(
@@ -114,7 +129,8 @@ def update_model(
     as the side table ``changes``, for stores that mirror the model. The model must still have its
     counts, which one that was loaded into, imported or cleaned up has not.
     """
-    old = require_columns(read_model(spark, model), ["cnt", "total"], model)
+    old = read_model(spark, model)
+    require_columns(old.columns, ["cnt", "total"], model)
     added = materialize(count_ngrams(new_lines, min_n=2))
     touched = materialize(added.select(drop_last_word("phrase").alias("prefix")).distinct())
     counts = merge_counts(prefilter(old_counts, drop_last_word("phrase"), touched), added)

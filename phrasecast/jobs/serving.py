@@ -11,6 +11,7 @@ from phrasecast.operators import suggest
 from phrasecast.operators.cells import model_rows
 from phrasecast.operators.prefix_filter import build_prefix_filter
 from phrasecast.operators.request_reports import hottest_prefixes
+from phrasecast.operators.requests import requested_prefixes
 from phrasecast.scaling.joins import lookup
 from phrasecast.scaling.scratch import materialize
 from phrasecast.scaling.sizes import spread
@@ -29,20 +30,27 @@ class FilterReport(NamedTuple):
 
 
 def look_up_term(spark: SparkSession, model: str, term: str) -> DataFrame:
-    """The ranked next words of one term in a stored model."""
-    return suggest.suggest(read_model(spark, model), term)
+    """The ranked next words of one term in a stored model, read from that term's bucket."""
+    return suggest.suggest(_model_of_term(spark, model, term), term)
 
 
 def reply_to_term(spark: SparkSession, model: str, term: str) -> str:
     """The JSON reply to one term from a stored model."""
-    reply = suggest.suggestions_json(suggest.cells_of_term(read_model(spark, model), term)).first()
+    cells = suggest.cells_of_term(_model_of_term(spark, model, term), term)
+    reply = suggest.suggestions_json(cells).first()
     return reply.reply if reply else suggest.EMPTY_REPLY
 
 
+def _model_of_term(spark: SparkSession, model: str, term: str) -> DataFrame:
+    request = spark.sql("VALUES (CAST(:term AS STRING)) AS request(term)", {"term": term})
+    return read_model(spark, model, requested_prefixes(request))
+
+
 def answer_requests(spark: SparkSession, model: str, requests: str, output: str) -> None:
     """Store one JSON reply for every row of a table of requests."""
     asked = read_table(spark, requests, schema=schemas.TERM_REQUESTS)
-    publish_table(suggest.reply_to_requests(read_model(spark, model), asked), output)
+    wanted = read_model(spark, model, requested_prefixes(asked))
+    publish_table(suggest.rendered_replies(wanted, asked), output)
 
 
 def render_replies(spark: SparkSession, model: str, output: str) -> None:

@@ -11,7 +11,6 @@ from phrasecast.jobs import counting, modeling, serving
 from phrasecast.jobs.end_to_end import claim_output
 from phrasecast.operators.cells import CELL, differing_cells
 from phrasecast.operators.requests import requested_prefixes
-from phrasecast.scaling.joins import only_keys
 from phrasecast.scaling.scratch import materialize
 from phrasecast.sources import row_dumps, schemas
 from phrasecast.sources.models import read_cells, read_model, write_model
@@ -57,7 +56,7 @@ def keep_model_store(cells: DataFrame, counts: str, requests: str, output: str)
         step()
     if not current_version(spark, answers):
         asked = requested_prefixes(read_table(spark, requests, schema=schemas.TERM_REQUESTS))
-        publish_table(only_keys(read_model(spark, model), asked).drop("versions"), answers)
+        publish_table(read_model(spark, model, asked).drop("versions"), answers)
     return read_table(spark, answers)
 
 

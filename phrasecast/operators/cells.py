@@ -66,26 +66,19 @@ def upsert_model(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Nothing is deleted or renormalized, so a prefix can keep words that the new model dropped.
     """
-    return _side_by_side(old, new, "probability").select(*CELL, *_upserted())
-
-
-def load_version(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``upsert_model`` for dated cells: those of ``new`` are a second later than all of ``old``."""
-    latest = old.agg(F.max(F.unix_micros("written_at"))).first()[0]
-    stamp = F.timestamp_micros(F.lit(0 if latest is None else latest + 1_000_000))
-    written_at = F.coalesce("new_written_at", "old_written_at").alias("written_at")
-    both = _side_by_side(old, new.withColumn("written_at", stamp), "probability", "written_at")
-    return both.select(*CELL, *_upserted(), written_at)
-
-
-def _upserted() -> list[Column]:
     action = (
         F.when(F.isnull("old_probability"), "inserted")
         .when(F.isnull("new_probability"), "kept")
         .otherwise("replaced")
     )
-    probability = F.coalesce("new_probability", "old_probability")
-    return [probability.alias("probability"), action.alias("action")]
+    probability = F.coalesce("new_probability", "old_probability").alias("probability")
+    return _side_by_side(old, new, "probability").select(*CELL, probability, action.alias("action"))
+
+
+def load_actions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``action`` of each cell of ``new`` in ``upsert_model``; the kept cells are not listed."""
+    stored = old.select(*CELL, F.lit("replaced").alias("action"))
+    return new.select(*CELL).join(stored, CELL, "left").fillna({"action": "inserted"})
 
 
 def differing_cells(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from phrasecast.functions.encoding import probability_text, reply_entry, reply_j
 from phrasecast.functions.phrases import tails
 from phrasecast.functions.text import normalize_letters, normalize_term
 from phrasecast.operators.cells import best_words, rank_suggestions
-from phrasecast.scaling.joins import expand_and_lookup, lookup
+from phrasecast.operators.requests import requested_prefixes
+from phrasecast.scaling.joins import expand_and_lookup, lookup, only_keys
 
 # What a client receives when it sends no term, and when its term is not in the model.
 ERROR_REPLY = "error"
@@ -32,8 +33,13 @@ def suggest_batch(model: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every request row with ``status``, ``label``, ``probability`` and ``rank``.
 
     A ``hit`` gives one row per word. A ``miss``, or an ``error`` for a missing term, gives a single
-    row without a word, so every request appears.
+    row without a word, so every request appears. Only the prefixes that are asked for are ranked.
     """
+    return ranked_answers(only_keys(model, requested_prefixes(requests)), requests)
+
+
+def ranked_answers(model: DataFrame, requests: DataFrame) -> DataFrame:
+    """``suggest_batch`` for a model that is narrowed to the requested prefixes already."""
     asked = requests.select("request_id", normalize_term("term").alias("prefix"))
     words = rank_suggestions(model.select("prefix", "word", "probability"))
     status = F.when(F.isnull("prefix"), "error").when(F.isnull("rank"), "miss").otherwise("hit")
@@ -50,7 +56,12 @@ def suggestions_json(model: DataFrame) -> DataFrame:
 
 
 def reply_to_requests(model: DataFrame, requests: DataFrame) -> DataFrame:
-    """The ``reply`` text for every request row. Each prefix is rendered once, not per request."""
+    """The ``reply`` text for every request row. Each requested prefix is rendered once."""
+    return rendered_replies(only_keys(model, requested_prefixes(requests)), requests)
+
+
+def rendered_replies(model: DataFrame, requests: DataFrame) -> DataFrame:
+    """``reply_to_requests`` for a model that is narrowed to the requested prefixes already."""
     asked = requests.select("request_id", normalize_term("term").alias("prefix"))
     fallback = F.when(F.isnull("prefix"), ERROR_REPLY).otherwise(EMPTY_REPLY)
     return lookup(asked, suggestions_json(model), ["prefix"]).select(

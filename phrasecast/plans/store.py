@@ -22,7 +22,8 @@ def model_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = dataset.as_text_files(dataset.table(spark, data_dir, "count_lines"))
     modeling.load_into_model(spark, counts, stored)
     actions = read_table(spark, stored, modeling.ACTIONS)
-    return read_model(spark, stored).drop("written_at").join(actions, cells.CELL)
+    loaded = read_model(spark, stored).drop("written_at").join(actions, cells.CELL, "left")
+    return loaded.fillna({"action": "kept"})
 
 
 _UPSERTED = """

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasecast.functions.times import micros, whole_periods
-from phrasecast.operators.cells import live_model
 from phrasecast.plans import dataset, sql
 from phrasecast.plans.autocomplete import SUGGEST_BATCH_SQL
 from phrasecast.scaling.scratch import scratch_folder
 from phrasecast.sources import schemas
-from phrasecast.sources.models import read_model, write_model
+from phrasecast.sources.models import cell_history, read_model, write_model
 from phrasecast.streaming import answers, corpus, models, monitoring
 from phrasecast.streaming.batches import read_inbox
 from phrasecast.streaming.replay import catch_up, deliver, replay
@@ -21,10 +20,16 @@ RELOAD_INTERVAL = timedelta(days=4)
 _ON_TIME = "logged_at <= requested_at + INTERVAL 1 HOUR"
 
 
+def _published_model(spark: SparkSession, data_dir: str) -> str:
+    """Where the live model lies once it is stored in buckets, as streams should read it."""
+    model = dataset.new_output(spark, "model")
+    write_model(dataset.model(spark, data_dir), model)
+    return model
+
+
 def suggest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer autocomplete requests from the stored model as they arrive."""
-    model, output = dataset.new_output(spark, "model"), scratch_folder(spark)
-    write_model(dataset.model(spark, data_dir), model)
+    model, output = _published_model(spark, data_dir), scratch_folder(spark)
     replay(
         dataset.requests(spark, data_dir),
         F.unix_micros("logged_at"),
@@ -42,8 +47,8 @@ def suggest_stream_reloading(
     """Answer the request stream with one running query while new model loads are published.
 
     Each request is answered from all loads written by its ``logged_at``, and from no later one.
-    For each interval in which requests are logged, the model at its start is published along with
-    the loads during it. The interval only decides ``model_version``, which names that publication.
+    For each interval in which requests are logged, the loads up to its end are appended to the
+    model. The interval only decides ``model_version``, which is the number of that append.
     """
     cells = dataset.table(spark, data_dir, "model_cells")
     requests = dataset.requests(spark, data_dir)
@@ -54,10 +59,11 @@ def suggest_stream_reloading(
     written = F.unix_micros("written_at")
     query = answers.answer_stream_as_logged(stream, model, output, every="100 milliseconds")
     try:
-        for moment in reloads:
-            loads = cells.where(written.between(moment + 1, moment + micros(reload_every) - 1))
-            at_start = live_model(cells.where(written <= moment))
-            write_model(at_start, model, {answers.LATER_LOADS: loads})
+        pending = cells
+        for number, moment in enumerate(reloads, 1):
+            closes = moment + micros(reload_every)
+            cell_history(spark, model).append(number, pending.where(written < closes))
+            pending = cells.where(written >= closes)
             deliver(requests.where(opens == moment), inbox)
             catch_up(query)
     finally:
@@ -157,11 +163,11 @@ STREAM_CELL_UPSERTS_SQL = f"WITH {sql.LIVE} SELECT prefix, word, probability, wr
 
 def stream_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor hits, misses and errors over sliding one-hour windows of the request stream."""
-    cells, output = dataset.path(data_dir, "model_cells"), scratch_folder(spark)
+    model, output = _published_model(spark, data_dir), scratch_folder(spark)
     replay(
         dataset.requests(spark, data_dir),
         F.unix_micros("logged_at"),
-        lambda requests: monitoring.monitor_hit_rates(requests, cells, output),
+        lambda requests: monitoring.monitor_hit_rates(requests, model, output),
     )
     return monitoring.read_hit_rates(spark, output)
 
@@ -204,11 +210,11 @@ QUALIFY rank <= 10
 
 def stream_typing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the request stream into visitors' typing sessions, with the hits in each."""
-    cells, output = dataset.path(data_dir, "model_cells"), scratch_folder(spark)
+    model, output = _published_model(spark, data_dir), scratch_folder(spark)
     replay(
         dataset.requests(spark, data_dir),
         F.unix_micros("logged_at"),
-        lambda requests: monitoring.track_typing_sessions(requests, cells, output),
+        lambda requests: monitoring.track_typing_sessions(requests, model, output),
     )
     return monitoring.typing_sessions(spark, output).read().drop("last_request_id")
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from phrasecast import files
 from phrasecast.defaults import require_int
+from phrasecast.sources.buckets import read_buckets, write_buckets
 from phrasecast.sources.tables import Version, commit, finished_versions, write_parquet
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -29,8 +31,8 @@ class BatchTable:
     retries safe. Once the batches outweigh the last compacted copy they are folded into a new
     one, so the cost of upkeep follows the input and not the size of the table. Without ``merge``
     the table is just its batches, and those of a full shelf are packed together once. ``merge``
-    sees the batch number in the column ``batch``. Files are in the order of ``sort_by``, and
-    ``content`` is the name by which ``find_table`` knows the table.
+    sees the batch number in the column ``batch``. Files are in the order of ``sort_by`` and in
+    buckets of its first column, and ``content`` is the name by which ``find_table`` knows the table.
     """
 
     spark: SparkSession
@@ -58,17 +60,17 @@ class BatchTable:
             self._write("compacted", batch, self.read())
         return True
 
-    def read(self) -> DataFrame:
-        """The table's content as of now."""
-        rows = self.unmerged()
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table's content as of now, or that of some values of the first ``sort_by`` column."""
+        rows = self.unmerged(keys)
         return (self.merge(rows) if self.merge else rows).select(*self._columns())
 
-    def unmerged(self) -> DataFrame:
+    def unmerged(self, keys: DataFrame | None = None) -> DataFrame:
         """The last compacted copy and the batches since, each row with its ``batch``."""
         if not self.merge:
-            return self._scan([part for shelf in self._shelves() for part in self._on_shelf(shelf)])
+            return self._scan([x for shelf in self._shelves() for x in self._on_shelf(shelf)], keys)
         compacted, batches = self._parts()
-        return self._scan(compacted + batches)
+        return self._scan(compacted + batches, keys)
 
     def last_batch(self) -> DataFrame:
         """The rows of the newest batch alone."""
@@ -101,20 +103,16 @@ class BatchTable:
             return [], list(batches)
         return [compacted], list(takewhile(lambda v: v.number > compacted.number, batches))
 
-    def _scan(self, parts: Sequence[Version]) -> DataFrame:
-        stored = f"{self.schema}, batch BIGINT"
-        if not parts:
-            return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{stored}>>))")
-        return self.spark.read.schema(stored).parquet(*[part.folder for part in parts])
+    def _scan(self, parts: Sequence[Version], keys: DataFrame | None = None) -> DataFrame:
+        folders = [part.folder for part in parts]
+        return read_buckets(self.spark, folders, f"{self.schema}, batch BIGINT", keys)
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
         rows = rows.to(StructType.fromDDL(self.schema))
-        if self.sort_by:
-            ranged = rows if kind == "batch" else rows.repartitionByRange(*self.sort_by)
-            rows = ranged.sortWithinPartitions(*self.sort_by)
         stamped = rows.withColumn("batch", F.lit(batch).cast("long"))
+        write = partial(write_buckets, sort_by=self.sort_by) if self.sort_by else write_parquet
         shelf = f"{self.path}/shelf-{batch // _BATCHES_PER_SHELF:06d}"
-        commit(self.spark, shelf, kind, batch, lambda folder: write_parquet(stamped, folder))
+        commit(self.spark, shelf, kind, batch, partial(write, stamped))
 
     def _pack_last_full_shelf(self) -> None:
         for shelf in self._shelves()[1:2]:

@@ -1,29 +1,40 @@
-"""Next-word models on storage, laid out for lookup by prefix.
+"""Next-word models on storage, in buckets by prefix.
 
 Every stored model has ``prefix``, ``word``, ``probability`` and ``written_at``, and may have more.
 The readers take a published model, the output of a stream that keeps one, or plain Parquet files of
 cell versions. Anything else raises ``UnknownLayout``.
+
+A published model is a whole version and the loads that were appended to it. A load writes only its
+own cells, and a lookup reads only the buckets of its own prefixes.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
+from phrasecast import files
 from phrasecast.operators.cells import CELL, live_model
+from phrasecast.scaling.joins import only_keys
 from phrasecast.sources import schemas
 from phrasecast.sources.batch_tables import BatchTable, find_table, replacing
+from phrasecast.sources.buckets import read_buckets, stored_schema, write_buckets
 from phrasecast.sources.tables import (
+    LOAD_REPORTS,
+    LOADS,
     MAIN_PART,
     UnknownLayout,
+    Version,
     current_version,
     holds_plain_files,
     is_parquet,
     publish,
-    publish_table,
     read_table,
     write_parquet,
+    write_side_tables,
 )
 
 MODEL_COLUMNS = (*CELL, "probability", "written_at")
@@ -42,19 +53,76 @@ class StoredModel(NamedTuple):
     cells: DataFrame
     """Those rows and any older versions of them that the store holds."""
     version: int | None
-    """The number of the last version or batch; plain files have none."""
+    """The number of the last version, load or batch; plain files have none."""
 
 
 def write_model(
     model: DataFrame, path: str, side_tables: Mapping[str, DataFrame] | None = None
 ) -> None:
-    """Replace the stored model as a whole, sorted so that a lookup reads one key range.
+    """Replace the stored model, its loads included, as a whole.
 
     A model without ``written_at`` is stamped with the present time.
     """
     if "written_at" not in model.columns:
         model = model.withColumn("written_at", F.current_timestamp())
-    publish_table(require_columns(model, MODEL_COLUMNS, path), path, CELL, side_tables)
+    require_columns(model.columns, MODEL_COLUMNS, path)
+
+    def write(folder: str) -> None:
+        write_buckets(model, f"{folder}/{MAIN_PART}", CELL)
+        write_side_tables(side_tables, folder)
+
+    publish(model.sparkSession, path, write, after=published_number(model.sparkSession, path))
+
+
+def append_load(
+    cells: DataFrame,
+    path: str,
+    side_tables: Mapping[str, DataFrame] | None = None,
+    onto: DataFrame | None = None,
+) -> None:
+    """Add cells that are later than all of a published model's, without touching its files.
+
+    Readers see all of the load or none. With ``onto``, that model and the load together become the
+    next whole version instead.
+    """
+    spark = cells.sparkSession
+    last = published_number(spark, path)
+
+    def load(version: str) -> None:
+        def write(report: str) -> None:
+            write_side_tables(side_tables, report)
+            _loads(spark, version).append(last + 1, cells)
+
+        publish(spark, f"{version}/{LOAD_REPORTS}", write)
+
+    def copy_and_load(version: str) -> None:
+        write_buckets(onto.select(*MODEL_COLUMNS), f"{version}/{MAIN_PART}", CELL)
+        load(version)
+
+    if onto is not None:
+        publish(spark, path, copy_and_load, after=last)
+    elif current := current_version(spark, path):
+        load(current.folder)
+    else:
+        raise UnknownLayout(f"{path} is no published model, so a load needs another output")
+
+
+def published_number(spark: SparkSession, path: str) -> int:
+    """The number of a published model's last version or load; 0 if there is none."""
+    version = current_version(spark, path)
+    return (_loads(spark, version.folder).last_number() or version.number) if version else 0
+
+
+def latest_write(spark: SparkSession, path: str) -> int | None:
+    """A stored model's latest ``written_at`` in microseconds. After a load, only that is read."""
+
+    def latest(cells: DataFrame) -> int | None:
+        return cells.agg(F.max(F.unix_micros("written_at"))).first()[0]
+
+    version = current_version(spark, path)
+    is_loaded = version and _loads(spark, version.folder).last_number()
+    of_load = latest(_loads(spark, version.folder).last_batch()) if is_loaded else None
+    return latest(read_cells(spark, path)) if of_load is None else of_load
 
 
 def cell_table(spark: SparkSession, path: str) -> BatchTable:
@@ -62,54 +130,80 @@ def cell_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, schemas.MODEL_CELLS, live_model, CELL, "model-cells")
 
 
+def cell_history(spark: SparkSession, path: str) -> BatchTable:
+    """Like ``cell_table``, but compacting it keeps every version, for reading as of any time."""
+    return replace(cell_table(spark, path), merge=lambda versions: versions)
+
+
 def prefix_table(spark: SparkSession, path: str) -> BatchTable:
     """A model in which each batch replaces all words of some prefixes."""
     schema = f"{schemas.MODEL_CELLS}, cnt BIGINT, rank BIGINT"
     return BatchTable(spark, path, schema, replacing("prefix"), CELL, "model-prefixes")
 
 
-def open_model(spark: SparkSession, path: str) -> StoredModel:
-    """The present state of a stored model, in any of its layouts."""
+def open_model(spark: SparkSession, path: str, prefixes: DataFrame | None = None) -> StoredModel:
+    """The present state of a stored model, in any of its layouts.
+
+    ``prefixes``, a table with the one column ``prefix``, narrows it to exactly those. Only their
+    buckets are read then; plain files have none and are filtered as they are scanned.
+    """
     if version := current_version(spark, path):
-        rows = _read_cell_files(spark, f"{version.folder}/{MAIN_PART}")
-        return StoredModel(rows, rows, version.number)
+        return _open_published(spark, version, prefixes)
     if found := find_table(spark, path, "model-cells"):
         table = cell_table(spark, found)
-        return StoredModel(table.read(), table.unmerged().drop("batch"), table.last_number())
+        cells = table.unmerged(prefixes).drop("batch")
+        return StoredModel(live_model(cells), cells, table.last_number())
     if found := find_table(spark, path, "model-prefixes"):
         table = prefix_table(spark, found)
-        rows = table.read()
+        rows = table.read(prefixes)
         return StoredModel(rows, rows, table.last_number())
     if not holds_plain_files(spark, path):
         raise FileNotFoundError(f"no finished model at {path}")
-    history = _read_cell_files(spark, path)
+    if not is_parquet(spark, path):
+        raise UnknownLayout(f"{path} holds no model")
+    history = spark.read.schema(_model_schema(spark.read.parquet(path).schema, path)).parquet(path)
+    history = history if prefixes is None else only_keys(history, prefixes)
     return StoredModel(live_model(history), history, None)
 
 
-def read_model(spark: SparkSession, path: str) -> DataFrame:
-    """A stored model with one row per prefix and word."""
-    return open_model(spark, path).live
+def read_model(spark: SparkSession, path: str, prefixes: DataFrame | None = None) -> DataFrame:
+    """A stored model, or its part for some ``prefixes``, with one row per prefix and word."""
+    return open_model(spark, path, prefixes).live
 
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """All cell versions that a stored model holds."""
-    return open_model(spark, path).cells
+def read_cells(spark: SparkSession, path: str, prefixes: DataFrame | None = None) -> DataFrame:
+    """All cell versions that a stored model holds, or those of some ``prefixes``."""
+    return open_model(spark, path, prefixes).cells
 
 
-def require_columns(model: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+def require_columns(present: Sequence[str], needed: Sequence[str], path: str) -> None:
     """Refuse a model that lacks a column, which would otherwise read as null."""
-    if missing := [name for name in columns if name not in model.columns]:
+    if missing := [name for name in needed if name not in present]:
         raise UnknownLayout(f"the model at {path} has no {' or '.join(missing)}")
-    return model
 
 
-def _read_cell_files(spark: SparkSession, path: str) -> DataFrame:
-    if not is_parquet(spark, path):
-        raise UnknownLayout(f"{path} holds no model")
-    found = require_columns(spark.read.parquet(path), MODEL_COLUMNS, path)
-    # Times are UTC, also in files that do not say so.
-    dated = found.withColumn("written_at", F.col("written_at").cast("timestamp_ltz"))
-    return spark.read.schema(dated.schema).parquet(path)
+def _loads(spark: SparkSession, version: str) -> BatchTable:
+    return cell_table(spark, f"{version}/{LOADS}")
+
+
+def _open_published(
+    spark: SparkSession, version: Version, prefixes: DataFrame | None
+) -> StoredModel:
+    folder, loads = f"{version.folder}/{MAIN_PART}", _loads(spark, version.folder)
+    if not files.exists(spark, folder):
+        raise UnknownLayout(f"{version.folder} holds no model")
+    whole = read_buckets(spark, [folder], _model_schema(stored_schema(folder), folder), prefixes)
+    if (last_load := loads.last_number()) is None:
+        return StoredModel(whole, whole, version.number)
+    cells = whole.select(*MODEL_COLUMNS).union(loads.unmerged(prefixes).drop("batch"))
+    return StoredModel(live_model(cells), cells, last_load)
+
+
+def _model_schema(found: StructType, path: str) -> str:
+    """The schema to read a model's files with. Times are UTC, also in files that do not say so."""
+    require_columns(found.names, MODEL_COLUMNS, path)
+    moment = StructField("written_at", TimestampType())
+    return StructType([moment if field.name == moment.name else field for field in found]).toDDL()
 
 
 def write_folder_models(models: DataFrame, path: str) -> None:

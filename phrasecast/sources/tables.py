@@ -16,6 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from phrasecast import files
 
 MAIN_PART = "rows"
+LOADS = "loads"
+"""Inside a version of a model, the cells that were loaded on top of it."""
+LOAD_REPORTS = "load_reports"
+"""Inside a version of a model, a table whose versions hold the side tables of those loads."""
+BUCKET_COLUMN = "bucket_of_"
+"""With the number of buckets appended, the partition column of a bucketed part."""
 
 
 class UnknownLayout(ValueError):
@@ -59,12 +65,17 @@ def commit(
     return Version(number, folder)
 
 
-def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Version:
-    """Make whatever ``write`` puts into the folder it is given the table's next version."""
+def publish(
+    spark: SparkSession, path: str, write: Callable[[str], None], after: int = 0
+) -> Version:
+    """Make whatever ``write`` puts into the folder it is given the table's next version.
+
+    Its number is the lowest that is above both the current one and ``after``.
+    """
     if holds_plain_files(spark, path):
         raise FileExistsError(f"{path} holds files that are not versions of a table")
     current = current_version(spark, path)
-    return commit(spark, path, "version", current.number + 1 if current else 1, write)
+    return commit(spark, path, "version", max(current.number if current else 0, after) + 1, write)
 
 
 def write_parquet(
@@ -91,22 +102,36 @@ def publish_table(
 
     def write(folder: str) -> None:
         write_parquet(rows, f"{folder}/{MAIN_PART}", sort_by)
-        for name, side_table in (side_tables or {}).items():
-            write_parquet(side_table, f"{folder}/{name}")
+        write_side_tables(side_tables, folder)
 
     return publish(rows.sparkSession, path, write)
 
 
+def write_side_tables(side_tables: Mapping[str, DataFrame] | None, folder: str) -> None:
+    """Write each table as a part of a version, under its name."""
+    for name, side_table in (side_tables or {}).items():
+        write_parquet(side_table, f"{folder}/{name}")
+
+
 def read_table(
     spark: SparkSession, path: str, part: str = MAIN_PART, schema: str | None = None
 ) -> DataFrame:
-    """The current rows, or a side table, of a published table. Plain Parquet is read as it is."""
+    """The current rows, or a side table, of a published table. Plain Parquet is read as it is.
+
+    A model that was loaded into has the side tables of its last load, and needs ``read_model``.
+    """
     reader = spark.read.schema(schema) if schema else spark.read
     if part == MAIN_PART and holds_plain_files(spark, path):
         return reader.parquet(path)
-    if current := current_version(spark, path):
-        return reader.parquet(f"{current.folder}/{part}")
-    raise FileNotFoundError(f"no finished table at {path}")
+    current = current_version(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no finished table at {path}")
+    if files.exists(spark, f"{current.folder}/{LOADS}"):
+        if part == MAIN_PART:
+            raise UnknownLayout(f"{path} is a model with later loads; read it with read_model")
+        current = current_version(spark, f"{current.folder}/{LOAD_REPORTS}") or current
+    rows = reader.parquet(f"{current.folder}/{part}")
+    return rows.drop(*[name for name in rows.columns if name.startswith(BUCKET_COLUMN)])
 
 
 def holds_plain_files(spark: SparkSession, path: str) -> bool:

@@ -1,22 +1,18 @@
 """Answering autocomplete requests as they arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phrasecast.operators.history import suggest_as_logged
 from phrasecast.operators.requests import requested_prefixes
-from phrasecast.operators.suggest import suggest_batch
-from phrasecast.scaling.joins import only_keys
-from phrasecast.sources import schemas
+from phrasecast.operators.suggest import ranked_answers
 from phrasecast.sources.batch_tables import BatchTable
-from phrasecast.sources.models import open_model
-from phrasecast.sources.tables import MAIN_PART, current_version
+from phrasecast.sources.models import StoredModel, open_model
 from phrasecast.streaming.batches import for_each_batch
 
-LATER_LOADS = "later_loads"
-"""The side table of a published model that holds the cell versions written after it."""
-
 _ANSWERS = (
     "request_id BIGINT, status STRING, label STRING, probability DOUBLE, rank BIGINT, "
     "model_version BIGINT"
@@ -33,19 +29,15 @@ def answer_stream(
 ) -> StreamingQuery:
     """Answer every arriving request row from a stored model, as ``suggest_batch`` would.
 
-    Each batch uses the model's newest finished version and notes it as ``model_version``, so a new
-    load takes effect without a restart, and a load in progress is never seen. Only the prefixes
-    that a batch asks for are ranked.
+    Each batch uses the model's newest finished version or load and notes it as ``model_version``,
+    so a load takes effect without a restart, and one in progress is never seen. A batch reads only
+    the buckets of its own prefixes, and only those prefixes' cells leave the scan.
     """
-    spark = requests.sparkSession
 
-    def handle(batch: DataFrame, number: int) -> None:
-        stored = open_model(batch.sparkSession, model)
-        answered = suggest_batch(only_keys(stored.live, requested_prefixes(batch)), batch)
-        answered = answered.withColumn("model_version", F.lit(stored.version).cast("long"))
-        answers(spark, output).append(number, answered)
+    def answer(stored: StoredModel, batch: DataFrame) -> DataFrame:
+        return ranked_answers(stored.live, batch)
 
-    return for_each_batch(requests.select("request_id", "term"), output, handle, every)
+    return _start(requests.select("request_id", "term"), model, output, every, answer)
 
 
 def answer_stream_as_logged(
@@ -53,19 +45,28 @@ def answer_stream_as_logged(
 ) -> StreamingQuery:
     """Like ``answer_stream``, for batches that span many loads, as in a backfill.
 
-    Each version of the model comes with ``LATER_LOADS``. A request sees the version and exactly
-    those of the loads that were written by its ``logged_at``.
+    A request sees exactly the cells that were written by its ``logged_at``, so the model has to
+    keep their older versions, as a ``cell_history`` does.
     """
-    spark = requests.sparkSession
+
+    def answer(stored: StoredModel, batch: DataFrame) -> DataFrame:
+        return suggest_as_logged(stored.cells, batch)
+
+    return _start(requests.select("request_id", "term", "logged_at"), model, output, every, answer)
+
+
+def _start(
+    requests: DataFrame,
+    model: str,
+    output: str,
+    every: str | None,
+    answer: Callable[[StoredModel, DataFrame], DataFrame],
+) -> StreamingQuery:
+    table = answers(requests.sparkSession, output)
 
     def handle(batch: DataFrame, number: int) -> None:
-        version = current_version(batch.sparkSession, model)
-        if version is None:
-            raise FileNotFoundError(f"no finished model at {model}")
-        parts = [f"{version.folder}/{part}" for part in (MAIN_PART, LATER_LOADS)]
-        cells = batch.sparkSession.read.schema(schemas.MODEL_CELLS).parquet(*parts)
-        answered = suggest_as_logged(only_keys(cells, requested_prefixes(batch)), batch)
-        answered = answered.withColumn("model_version", F.lit(version.number).cast("long"))
-        answers(spark, output).append(number, answered)
-
-    return for_each_batch(requests.select("request_id", "term", "logged_at"), output, handle, every)
+        stored = open_model(batch.sparkSession, model, requested_prefixes(batch))
+        version = F.lit(stored.version).cast("long")
+        table.append(number, answer(stored, batch).withColumn("model_version", version))
+
+    return for_each_batch(requests, output, handle, every)

@@ -8,7 +8,6 @@ from phrasecast.defaults import THRESHOLD, WORDS_PER_PREFIX, require_int
 from phrasecast.operators.cells import CELL, live_model
 from phrasecast.operators.counts import merge_counts
 from phrasecast.operators.model import drop_unigrams, language_model, split_prefix
-from phrasecast.scaling.joins import only_keys
 from phrasecast.sources import schemas
 from phrasecast.sources.batch_tables import BatchTable, summing
 from phrasecast.sources.count_files import malformed_lines, usable_counts
@@ -36,7 +35,7 @@ def keep_model_current(
     """Add arriving count lines to stored sums, and rebuild the prefixes that they touch.
 
     The sums keep phrases below the threshold too, since later batches can lift them over it. They
-    are laid out by prefix, and only those of the touched prefixes are added up and ranked.
+    lie in buckets by prefix, and only those of the touched prefixes are read, added up and ranked.
     """
     require_int("threshold", threshold)
     require_int("top_n", top_n, minimum=1)
@@ -47,7 +46,7 @@ def keep_model_current(
     def handle(batch: DataFrame, number: int) -> None:
         quarantined_lines(spark, output).append(number, malformed_lines(batch))
         sums.append(number, split_prefix(merge_counts(drop_unigrams(usable_counts(batch)))))
-        touched = only_keys(sums.unmerged(), sums.last_batch().select("prefix"))
+        touched = sums.unmerged(sums.last_batch().select("prefix"))
         counts = merge_counts(touched.withColumn("phrase", F.concat_ws(" ", *CELL)))
         rebuilt = language_model(counts, threshold, top_n).withColumn("written_at", F.now())
         refreshed_model(spark, output).append(number, rebuilt)

@@ -11,7 +11,6 @@ from phrasecast.functions.times import micros, micros_between, utc_date
 from phrasecast.operators.requests import flag_stored, requested_prefixes
 from phrasecast.operators.sessions import merge_sessions, single_request_sessions
 from phrasecast.scaling.groups import top_per_group
-from phrasecast.scaling.joins import only_keys
 from phrasecast.sources import schemas
 from phrasecast.sources.batch_tables import BatchTable, replacing, summing
 from phrasecast.sources.models import read_cells
@@ -28,7 +27,7 @@ def _first_deliveries(requests: DataFrame) -> DataFrame:
 
 def _with_hits(requests: DataFrame, model: str) -> DataFrame:
     """Add ``hit``, looking at no more of the newest stored model than the requests ask for."""
-    asked_for = only_keys(read_cells(requests.sparkSession, model), requested_prefixes(requests))
+    asked_for = read_cells(requests.sparkSession, model, requested_prefixes(requests))
     return flag_stored(requests, asked_for, normalize_term("term"), "hit")
 
 
@@ -105,7 +104,7 @@ def keep_top_terms(
     def handle(batch: DataFrame, number: int) -> None:
         arrived = batch.groupBy("request_day", "typed").agg(F.count("*").alias("requests"))
         demand.append(number, arrived)
-        affected = only_keys(demand.read(), demand.last_batch().select("request_day"))
+        affected = demand.read(demand.last_batch().select("request_day"))
         ranking = top_per_group(affected, ["request_day"], [F.desc("requests"), "typed"], k)
         daily_top_terms(spark, output).append(number, ranking)
 

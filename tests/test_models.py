@@ -82,8 +82,8 @@ def test_a_load_keeps_old_words_and_can_be_repeated(spark, tmp_path):
         modeling.load_into_model(spark, counts, model)
         actions = read_table(spark, model, modeling.ACTIONS)
         loaded = models.read_model(spark, model).drop("written_at")
-        assert rows_of(loaded.join(actions, ["prefix", "word"])) == [
-            ("the", "ant", 0.2, "kept"),
+        assert rows_of(loaded.join(actions, ["prefix", "word"], "full")) == [
+            ("the", "ant", 0.2, None),
             ("the", "cat", 0.1, "replaced"),
             ("the", "dog", 0.9, dog_action),
         ]
