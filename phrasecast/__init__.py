@@ -15,13 +15,14 @@ from phrasecast.operators.suggest import reply_to_requests, suggest, suggest_bat
 from phrasecast.operators.words import count_words
 from phrasecast.scaling.scratch import scratch_scope
 from phrasecast.session import build_session
+from phrasecast.sources.catalog import declare_counts_table, drop_counts_table
 from phrasecast.sources.count_files import export_top, write_counts
 from phrasecast.sources.counts import read_counts
 from phrasecast.sources.models import read_model, write_model
 from phrasecast.sources.tables import read_table
 from phrasecast.sources.text import read_lines, read_skip_patterns
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # Task code travels with each job, so executors need only numpy, pyarrow and the like installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,6 +31,8 @@ __all__ = [
     "build_session",
     "count_ngrams",
     "count_words",
+    "declare_counts_table",
+    "drop_counts_table",
     "expand_ngrams",
     "export_top",
     "language_model",

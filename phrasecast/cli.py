@@ -17,7 +17,7 @@ from phrasecast.plans import named_queries
 from phrasecast.scaling.scratch import scratch_scope
 from phrasecast.scaling.sizes import spread
 from phrasecast.session import build_session, size_shuffles
-from phrasecast.sources import schemas
+from phrasecast.sources import catalog, schemas
 from phrasecast.sources.counts import read_counts
 from phrasecast.sources.text import read_lines
 from phrasecast.streaming import answers, corpus, models, monitoring
@@ -67,6 +67,8 @@ COMMANDS = {
     "add-counts": Command(counting.add_to_counts, {"lines": _text}),
     "add-count-files": Command(counting.add_count_files),
     "top-phrases": Command(counting.export_top_phrases),
+    "declare-counts": Command(catalog.declare_counts_table),
+    "drop-counts": Command(catalog.drop_counts_table),
     "build-model": Command(modeling.build_model),
     "model-from-table": Command(modeling.build_model_from_table),
     "load-model": Command(modeling.load_into_model),

@@ -14,15 +14,9 @@ from phrasecast.operators.ngrams import count_ngrams
 from phrasecast.operators.words import count_words
 from phrasecast.scaling.sizes import spread
 from phrasecast.sources.batch_tables import find_table
-from phrasecast.sources.catalog import temporary_counts_table
+from phrasecast.sources.catalog import summed_counts, temporary_counts_table
 from phrasecast.sources.count_files import export_top, write_counts
-from phrasecast.sources.counts import (
-    PHRASE_COUNTS,
-    count_file_folder,
-    count_records,
-    malformed_records,
-    stored_counts,
-)
+from phrasecast.sources.counts import PHRASE_COUNTS, count_records, malformed_records, stored_counts
 from phrasecast.sources.tables import publish_table
 from phrasecast.sources.text import read_lines, read_skip_patterns
 
@@ -93,16 +87,11 @@ def merge_count_files(spark: SparkSession, inputs: Sequence[str], output: str) -
 
 def export_top_phrases(spark: SparkSession, counts: str, output: str, k: int = TOP_PHRASES) -> None:
     """Rank the phrases in count files or a count table, and save the first ``k`` as one file."""
-
-    def export(table: DataFrame) -> None:
-        sums = "SELECT phrase, sum(cnt) AS cnt FROM {table} WHERE cnt IS NOT NULL GROUP BY phrase"
-        export_top(spark.sql(sums, table=table), output, k)
-
     if stored := find_table(spark, counts, PHRASE_COUNTS):
-        export(stored_counts(spark, stored).unmerged())
+        export_top(stored_counts(spark, stored).read(), output, k)
     else:
-        with temporary_counts_table(spark, count_file_folder(spark, counts)) as name:
-            export(spark.table(name))
+        with temporary_counts_table(spark, counts) as name:
+            export_top(summed_counts(spark, name), output, k)
 
 
 def add_count_files(

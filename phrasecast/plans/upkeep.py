@@ -1,15 +1,20 @@
 """Queries that take a model store or a count store through its whole upkeep."""
 
 import logging
+from contextlib import ExitStack
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phrasecast.jobs import upkeep
+from phrasecast.jobs import counting, upkeep
+from phrasecast.operators.counts import merge_counts
+from phrasecast.operators.words import count_words
 from phrasecast.plans import dataset, sql
 from phrasecast.plans.store import DUMP_CELLS
 from phrasecast.scaling.scratch import scratch_folder
-from phrasecast.sources.count_files import read_top
+from phrasecast.sources.catalog import rank_counts_table, temporary_counts_table
+from phrasecast.sources.count_files import read_top, usable_counts, write_counts
 from phrasecast.sources.models import read_model
 from phrasecast.sources.row_dumps import FAMILY, cell_column
 from phrasecast.streaming.replay import backlog
@@ -69,6 +74,47 @@ FROM sums QUALIFY rank <= 100
 """
 
 
+def count_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare SQL tables over word counts, runs and a growing count table, and rank each by name.
+
+    The fresh texts join the count table after it is declared, and another session does the ranking.
+    """
+    root = scratch_folder(spark)
+    paths = {label: f"{root}/{label}" for label in ("words", "runs", "store")}
+    usable = usable_counts(dataset.table(spark, data_dir, "count_lines"))
+    write_counts(count_words(dataset.corpus(spark, data_dir)), paths["words"], key="word")
+    write_counts(merge_counts(usable, by=["run_id"]), paths["runs"], folder_per="run_id")
+    counting.add_count_files(spark, paths["store"], 0, paths["runs"], f"{root}/quarantine")
+
+    analyst, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    analyst.conf.set(partitions, spark.conf.get(partitions))
+    with ExitStack() as declared:
+        names = {
+            label: declared.enter_context(temporary_counts_table(spark, path, label == "runs"))
+            for label, path in paths.items()
+        }
+        counting.add_to_counts(spark, paths["store"], 1, dataset.fresh_lines(spark, data_dir))
+        rankings = [
+            rank_counts_table(analyst, name).select(F.lit(label).alias("table_name"), "*")
+            for label, name in names.items()
+        ]
+        reduce(DataFrame.union, rankings).write.parquet(f"{root}/rankings")
+    return spark.read.parquet(f"{root}/rankings")
+
+
+COUNT_CATALOG_JOB_SQL = f"""
+WITH {sql.MERGED_COUNTS}, {sql.FRESH_PHRASES},
+counted(table_name, phrase, cnt) AS (
+    SELECT 'words', unnest({sql.spaced_words('line')}), 1 FROM corpus_lines
+    UNION ALL SELECT unnest(['runs', 'store']), * FROM merged
+    UNION ALL SELECT 'store', phrase, 1 FROM fresh_phrases),
+sums AS (SELECT table_name, phrase, sum(cnt)::BIGINT AS cnt FROM counted GROUP BY ALL)
+SELECT table_name, row_number() OVER (whole ORDER BY cnt DESC, phrase) AS rank, phrase, cnt,
+       count(*) OVER whole AS phrases, (sum(cnt) OVER whole)::BIGINT AS total_cnt
+FROM sums WINDOW whole AS (PARTITION BY table_name) QUALIFY rank <= 100
+"""
+
+
 def store_migration_job(
     spark: SparkSession, data_dir: str, read_family: str = FAMILY, write_family: str = "f1"
 ) -> DataFrame:

@@ -1,57 +1,125 @@
-"""Count files as a SQL table, read where they lie."""
+"""Any counting output as a SQL table, read where it lies.
+
+The tables are permanent, so every session of the same catalog finds them by name and needs nothing
+from this library to query them.
+"""
 
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from phrasecast import files
-from phrasecast.sources.count_files import PHRASE_FIELD, count_digits, count_value
+from phrasecast.defaults import TOP_PHRASES, require_int
+from phrasecast.sources.batch_tables import find_table
+from phrasecast.sources.count_files import PHRASE_FIELD, count_by_origin, sql_text
+from phrasecast.sources.counts import CONTENTS, PHRASE_COUNTS, find_count_files
+
+_DESCRIPTION = "Counts by phrase, read in place"
 
 
-def declare_counts_table(spark: SparkSession, name: str, folder: str, by_run: bool = False) -> None:
-    """Make the count files below a folder queryable as ``name (phrase, cnt)``, without a copy.
+def declare_counts_table(spark: SparkSession, name: str, counts: str, by_run: bool = False) -> None:
+    """Make count files or a growing count table queryable as ``name (phrase, cnt)``, without a copy.
 
-    There is one row per line, and ``cnt`` is null where the line has no usable count. The raw
-    lines are the external table ``<name>_lines``. With ``by_run``, the folder holds one
-    ``run_id=N`` subfolder per counting run and ``run_id`` becomes a partition column.
+    Over files of phrase or word counts, there is one row per line of all files below the folder,
+    and ``cnt`` is null where the line has no usable count. The raw lines are the external table
+    ``<name>_lines``. With ``by_run``, the folder holds one ``run_id=N`` subfolder per counting run
+    and ``run_id`` becomes a partition column; ``REPAIR TABLE <name>_lines`` adds later runs.
+
+    Over a count table there is one row per phrase, and each query sees all batches finished by then.
     """
     _require_identifier(name)
-    file_system, location = files.hadoop_path(spark, folder)
-    if not file_system.exists(location):
-        raise FileNotFoundError(f"no count files at {folder}")
-    quoted = re.sub(r"(['\\])", r"\\\1", file_system.makeQualified(location).toString())
-    layout = "PARTITIONED BY (run_id BIGINT)" if by_run else "OPTIONS (recursiveFileLookup true)"
-    spark.sql(f"CREATE TABLE {name}_lines (line STRING) USING text {layout} LOCATION '{quoted}'")
-    if by_run:
-        spark.catalog.recoverPartitions(f"{name}_lines")
-    count = count_value(count_digits(spark, folder))
-    columns = f"{PHRASE_FIELD} AS phrase, {count} AS cnt" + (", run_id" if by_run else "")
-    spark.sql(f"CREATE VIEW {name} AS SELECT {columns} FROM {name}_lines")
+    if not files.exists(spark, counts):
+        raise FileNotFoundError(f"no counts at {counts}")
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"there is a table {name} already")
+    store = find_table(spark, counts, PHRASE_COUNTS)
+    if store and by_run:
+        raise ValueError(f"the count table at {counts} keeps no runs apart")
+    query = _store_query(spark, store) if store else _declare_lines(spark, name, counts, by_run)
+    spark.sql(f"CREATE VIEW {name} COMMENT {sql_text(_DESCRIPTION)} AS {query}")
 
 
 def drop_counts_table(spark: SparkSession, name: str) -> None:
-    """Take a counts table out of the catalog. It is external, so its files stay."""
+    """Take a counts table out of the catalog. Its files stay."""
     _require_identifier(name)
-    if spark.catalog.getTable(f"{name}_lines").tableType != "EXTERNAL":
-        raise ValueError(f"{name} was not declared over count files")
+    catalog, lines = spark.catalog, f"{name}_lines"
+    has_lines = catalog.tableExists(lines) and catalog.getTable(lines).tableType == "EXTERNAL"
+    if not has_lines and catalog.getTable(name).description != _DESCRIPTION:
+        raise ValueError(f"{name} was not declared over counts")
     spark.sql(f"DROP VIEW IF EXISTS {name}")
-    spark.sql(f"DROP TABLE {name}_lines")
+    if has_lines:
+        spark.sql(f"DROP TABLE {lines}")
 
 
 @contextmanager
-def temporary_counts_table(spark: SparkSession, folder: str, by_run: bool = False) -> Iterator[str]:
+def temporary_counts_table(spark: SparkSession, counts: str, by_run: bool = False) -> Iterator[str]:
     """Declare a counts table under a unique name for the length of a block."""
     name = f"phrase_counts_{uuid.uuid4().hex}"
-    declare_counts_table(spark, name, folder, by_run)
+    declare_counts_table(spark, name, counts, by_run)
     try:
         yield name
     finally:
         drop_counts_table(spark, name)
 
 
+def summed_counts(spark: SparkSession, name: str) -> DataFrame:
+    """A counts table with one row per ``phrase`` that has a usable ``cnt``."""
+    _require_identifier(name)
+    usable = f"FROM {name} WHERE cnt IS NOT NULL"
+    return spark.sql(f"SELECT phrase, sum(cnt) AS cnt {usable} GROUP BY phrase")
+
+
+def rank_counts_table(spark: SparkSession, name: str, k: int = TOP_PHRASES) -> DataFrame:
+    """A table's first ``k`` phrases, beside its number of ``phrases`` and its ``total_cnt``.
+
+    The table is read once: the ranking and the totals share the shuffle of its sums.
+    """
+    require_int("k", k, minimum=1)
+    ranking = """
+        SELECT bigint(row_number() OVER (ORDER BY cnt DESC, phrase)) AS rank, phrase, cnt, whole.*
+        FROM (SELECT *, (SELECT struct(count(*) AS phrases, sum(cnt) AS total_cnt) FROM {sums})
+                        AS whole
+              FROM {sums} ORDER BY cnt DESC, phrase LIMIT {k})"""
+    return spark.sql(ranking, sums=summed_counts(spark, name), k=k)
+
+
+def _declare_lines(spark: SparkSession, name: str, counts: str, by_run: bool) -> str:
+    """Declare the table of raw lines, and return the query that parses it."""
+    folder, listed = find_count_files(spark, counts)
+    layout = "PARTITIONED BY (run_id BIGINT)" if by_run else "OPTIONS (recursiveFileLookup true)"
+    location = sql_text(_qualified(spark, folder))
+    spark.sql(f"CREATE TABLE {name}_lines (line STRING) USING text {layout} LOCATION {location}")
+    if by_run:
+        spark.catalog.recoverPartitions(f"{name}_lines")
+    count = count_by_origin(spark, listed, "_metadata.file_path")
+    columns = f"{PHRASE_FIELD} AS phrase, {count} AS cnt" + (", run_id" if by_run else "")
+    return f"SELECT {columns} FROM {name}_lines"
+
+
+def _store_query(spark: SparkSession, store: str) -> str:
+    """The sums over the folders that a count table's newest list of contents names.
+
+    The query reads paths and not external tables, whose listings each session would keep. Folders
+    that were compacted away are skipped by the statistics of their ``batch``.
+    """
+    folders = _qualified(spark, store).replace("`", "``") + "/shelf-*/*"
+    return f"""
+        WITH contents AS (SELECT split(max(value), ' ') AS entries FROM text.`{folders}/{CONTENTS}`)
+        SELECT phrase, sum(cnt) AS cnt FROM parquet.`{folders}`
+        WHERE batch >= (SELECT bigint(entries[1]) FROM contents)
+          AND substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)
+              IN (SELECT explode(entries) FROM contents)
+        GROUP BY phrase"""
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, location = files.hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _require_identifier(name: str) -> None:
     if not re.fullmatch(r"\w+(\.\w+)*", name, re.ASCII):
         raise ValueError(f"not a table name: {name!r}")

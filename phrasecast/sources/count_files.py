@@ -1,10 +1,16 @@
 """Count files: lines of ``key<TAB>count`` without header, quoting or escaping.
 
 They go through Spark's text source, because its CSV source alters empty keys and keys with quotes.
-Counts from elsewhere may have 12 digits. Folders written here carry a marker that lifts this limit,
-so no sum is lost on its way from one job to the next.
+Counts from elsewhere may have 12 digits. The files written here have names that lift this limit,
+wherever they are moved or read from, so no sum is lost on its way from one job to the next. An empty
+file ``_WIDE_COUNTS`` lifts it for the files of its folder, and ``_WIDE_COUNTS-<name>`` for one.
 """
 
+import re
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +18,7 @@ from phrasecast import files
 from phrasecast.defaults import TOP_PHRASES
 from phrasecast.functions.text import split_lines
 from phrasecast.operators.counts import top_ngrams
-from phrasecast.sources.text import BYTE_ORDER_MARK, read_lines, readable_line
+from phrasecast.sources.text import BYTE_ORDER_MARK, read_lines, write_lines
 
 # How a column named line is taken apart. These are SQL text so that catalog views can share them.
 PHRASE_FIELD = r"substring_index(line, '\t', 1)"
@@ -20,8 +26,12 @@ COUNT_FIELD = r"substring_index(substring_index(line || '\t', '\t', 2), '\t', -1
 
 INPUT_DIGITS = 12
 BIGINT_DIGITS = 19
+WIDE_FILE_NAME = "part-wide"
 WIDE_COUNTS_MARKER = "_WIDE_COUNTS"
 
+# Listings and scans put different numbers of slashes after the scheme of a file's address.
+_SCHEME = "^[^/]*/+"
+
 
 class MalformedCountLine(ValueError):
     """A strict read met a line without a usable count."""
@@ -33,24 +43,53 @@ def count_value(digits: int) -> str:
     return f"if({is_number}, try_cast({COUNT_FIELD} AS BIGINT), NULL)"
 
 
-def count_digits(spark: SparkSession, folder: str) -> int:
-    """How many digits the counts in a folder may have."""
-    is_wide = files.exists(spark, f"{folder}/{WIDE_COUNTS_MARKER}")
-    return BIGINT_DIGITS if is_wide else INPUT_DIGITS
+def count_by_origin(spark: SparkSession, listed: Sequence[str], file_path: str) -> str:
+    """SQL for a line's count, as wide as its own file allows.
+
+    ``listed`` has the files as ``inputFiles`` names them, and ``file_path`` is SQL for a line's.
+    """
+    is_wide = f"startswith(substring_index({file_path}, '/', -1), '{WIDE_FILE_NAME}-')"
+    if marked := [sql_text(re.sub(_SCHEME, "", place)) for place in _marked(spark, listed)]:
+        for ending in ("$", "/[^/]*$"):
+            place = f"regexp_replace({file_path}, '{_SCHEME}|{ending}', '')"
+            is_wide += f" OR {place} IN ({', '.join(marked)})"
+    return f"if({is_wide}, {count_value(BIGINT_DIGITS)}, {count_value(INPUT_DIGITS)})"
+
+
+def _marked(spark: SparkSession, listed: Sequence[str]) -> list[str]:
+    """The folders and single files, among those with other names, that have a marker."""
+    by_folder: dict[str, list[str]] = {}
+    for folder, _, name in (address.rpartition("/") for address in listed):
+        if not name.startswith(f"{WIDE_FILE_NAME}-"):
+            by_folder.setdefault(folder, []).append(name)
+
+    def marked_in(folder: str) -> list[str]:
+        present = set(files.child_names(spark, unquote(folder)))
+        names = [x for x in by_folder[folder] if f"{WIDE_COUNTS_MARKER}-{unquote(x)}" in present]
+        return [folder] if WIDE_COUNTS_MARKER in present else [f"{folder}/{x}" for x in names]
+
+    with ThreadPoolExecutor() as listings:
+        return [place for places in listings.map(marked_in, by_folder) for place in places]
+
+
+def sql_text(text: str) -> str:
+    """A string as a SQL literal."""
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
 
 
 def parse_count_lines(
-    lines: DataFrame, strict: bool = False, digits: int = INPUT_DIGITS
+    lines: DataFrame, strict: bool = False, count: str = count_value(INPUT_DIGITS)
 ) -> DataFrame:
     """Add ``status``, ``phrase`` and ``cnt`` to rows with a ``line``.
 
-    A count is 1 to ``digits`` ASCII digits and further fields are ignored. ``status`` is ``ok``,
-    ``no_count`` or ``bad_count``; for the last two, ``phrase`` and ``cnt`` are null. With
-    ``strict``, the lines are checked at once and any such line raises ``MalformedCountLine``.
+    A count is 1 to 12 ASCII digits, unless ``count`` is other SQL for it, and further fields are
+    ignored. ``status`` is ``ok``, ``no_count`` or ``bad_count``; for the last two, ``phrase`` and
+    ``cnt`` are null. With ``strict``, the lines are checked at once and any such line raises
+    ``MalformedCountLine``.
     """
     is_ok = F.col("cnt").isNotNull()
     fault = F.when(F.expr(COUNT_FIELD) != "", "bad_count").otherwise("no_count")
-    parsed = lines.withColumn("cnt", F.expr(count_value(digits))).select(
+    parsed = lines.withColumn("cnt", F.expr(count)).select(
         *lines.columns,
         F.when(is_ok, "ok").otherwise(fault).alias("status"),
         F.when(is_ok, F.expr(PHRASE_FIELD)).alias("phrase"),
@@ -82,24 +121,32 @@ def _written_count() -> Column:
     return F.coalesce(F.expr(count_value(BIGINT_DIGITS)), complaint).alias("cnt")
 
 
-def write_counts(counts: DataFrame, folder: str, key: str = "phrase") -> None:
-    """Write count files, each in key order, into a folder that must not exist yet.
+def write_counts(
+    counts: DataFrame, folder: str, key: str = "phrase", folder_per: str | None = None
+) -> None:
+    """Write count files into a folder that must not exist yet.
 
-    The folder gets its ``_SUCCESS`` marker only when every file is in place.
+    Each file is in key order, unless ``folder_per`` asks for one subfolder per value of a column
+    such as ``run_id``. The folder gets its ``_SUCCESS`` marker only when every file is in place.
     """
     files.require_absent(counts.sparkSession, folder)
-    lines = counts.sortWithinPartitions(key).select(readable_line(F.concat_ws("\t", key, "cnt")))
-    files.write_small_file(counts.sparkSession, f"{folder}/{WIDE_COUNTS_MARKER}", "")
-    lines.write.mode("append").text(folder)
+    rows = counts if folder_per else counts.sortWithinPartitions(key)
+    lines = rows.withColumn("line", F.concat_ws("\t", key, "cnt"))
+    write_lines(lines, folder, folder_per, WIDE_FILE_NAME)
 
 
 def export_top(counts: DataFrame, path: str, k: int = TOP_PHRASES) -> None:
     """Save the ``k`` most frequent phrases as a single count file, in rank order."""
-    files.require_absent(counts.sparkSession, path)
+    spark = counts.sparkSession
+    files.require_absent(spark, path)
     report = sorted(top_ngrams(counts, k).collect())
     text = "".join(f"{row.phrase}\t{row.cnt}\n" for row in report)
     spare_mark = BYTE_ORDER_MARK if text.startswith(BYTE_ORDER_MARK) else ""
-    files.write_small_file(counts.sparkSession, path, spare_mark + text)
+    folder, slash, name = path.rpartition("/")
+    marker = f"{folder}{slash}{WIDE_COUNTS_MARKER}-{name}"
+    if any(row.cnt >= 10**INPUT_DIGITS for row in report) and not files.exists(spark, marker):
+        files.write_small_file(spark, marker, "")
+    files.write_small_file(spark, path, spare_mark + text)
 
 
 def read_top(spark: SparkSession, path: str) -> DataFrame:

@@ -5,18 +5,37 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phrasecast import files
 from phrasecast.sources.batch_tables import BatchTable, find_table, summing
-from phrasecast.sources.count_files import count_digits, parse_count_lines
+from phrasecast.sources.count_files import count_by_origin, parse_count_lines
 from phrasecast.sources.tables import UnknownLayout, current_version, is_parquet
 from phrasecast.sources.text import read_lines
 
 PHRASE_COUNTS = "phrase-counts"
 
+CONTENTS = "_contents/folders.txt"
+"""One line: the numbers of the newest and the oldest folder that count, and the names of all."""
 
-def stored_counts(spark: SparkSession, path: str) -> BatchTable:
+
+class CountTable(BatchTable):
+    """A batch table that also lists its contents for plain SQL, which sees no success markers."""
+
+    def append(self, batch: int, rows: DataFrame) -> bool:
+        """Store a batch. Repeating an append that was stopped midway makes up for its list too."""
+        is_new = super().append(batch, rows)
+        compacted, batches = self._parts()
+        parts = batches + compacted
+        names = [part.folder.rpartition("/")[2] for part in parts]
+        if not files.exists(self.spark, contents := f"{parts[0].folder}/{CONTENTS}"):
+            line = " ".join([f"{parts[0].number:019d}", str(parts[-1].number), *names])
+            files.write_small_file(self.spark, contents, line)
+        return is_new
+
+
+def stored_counts(spark: SparkSession, path: str) -> CountTable:
     """A count table that grows by batches of new text."""
     schema = "phrase STRING, cnt BIGINT"
-    return BatchTable(spark, path, schema, summing("phrase"), ["phrase"], PHRASE_COUNTS)
+    return CountTable(spark, path, schema, summing("phrase"), ["phrase"], PHRASE_COUNTS)
 
 
 def count_records(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
@@ -29,9 +48,9 @@ def count_records(spark: SparkSession, path: str, strict: bool = False) -> DataF
         origin = [F.lit(None).cast("string").alias(name) for name in ("file_path", "line")]
         rows = stored_counts(spark, table).unmerged()
         return rows.select(*origin, F.lit("ok").alias("status"), "phrase", "cnt")
-    folder = count_file_folder(spark, path)
+    folder, listed = find_count_files(spark, path)
     lines = read_lines(spark, folder).select("_metadata.file_path", "line")
-    return parse_count_lines(lines, strict, count_digits(spark, folder))
+    return parse_count_lines(lines, strict, count_by_origin(spark, listed, "file_path"))
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
@@ -50,12 +69,12 @@ def read_counts(
     return records.where(F.col("cnt").isNotNull()).select(F.col("phrase").alias(key), "cnt")
 
 
-def count_file_folder(spark: SparkSession, path: str) -> str:
-    """The folder of text files that a path stands for: itself, or its current version."""
+def find_count_files(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """The folder that a path stands for, itself or its current version, and the files below it."""
     version = current_version(spark, path)
     folder = version.folder if version else path
     names = read_lines(spark, folder).inputFiles()
     is_binary = any(name.endswith((".parquet", ".orc")) for name in names)
     if is_binary or (names and is_parquet(spark, unquote(names[0]))):
         raise UnknownLayout(f"{path} holds neither count files nor a table of phrase counts")
-    return folder
+    return folder, names

@@ -18,12 +18,18 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return reader.schema("line STRING").text(list(paths))
 
 
-def write_lines(lines: DataFrame, folder: str, folder_per: str | None = None) -> None:
-    """Write the ``line`` column as text files, optionally in one subfolder per column value."""
+def write_lines(
+    lines: DataFrame, folder: str, folder_per: str | None = None, file_name: str = "part"
+) -> None:
+    """Write the ``line`` column as text files, optionally in one subfolder per column value.
+
+    The files' names start with ``file_name``.
+    """
     if folder_per:
-        _readable_per_folder(lines, folder_per).write.partitionBy(folder_per).text(folder)
+        writer = _readable_per_folder(lines, folder_per).write.partitionBy(folder_per)
     else:
-        lines.select(readable_line(F.col("line"))).write.text(folder)
+        writer = lines.select(readable_line(F.col("line"))).write
+    writer.option("mapreduce.output.basename", file_name).text(folder)
 
 
 def readable_line(line: Column) -> Column:
