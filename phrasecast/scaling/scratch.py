@@ -60,18 +60,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and gives Spark a true size to plan the following joins with.
     """
-    return _store(rows, scratch_folder(rows.sparkSession))
+    return store_in(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``compute`` returns, then remove the scratch tables it made on the way."""
     folder = scratch_folder(spark)
     with scratch_scope(spark):
-        return _store(compute(), folder)
+        return store_in(compute(), folder)
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    """The table replaces the shuffle files behind it, so Spark may free those at once."""
+def store_in(rows: DataFrame, folder: str) -> DataFrame:
+    """Materialize rows in a scratch folder that was made earlier, perhaps in an outer scope.
+
+    The table replaces the shuffle files behind it, so Spark may free those at once.
+    """
     spark = rows.sparkSession
     before = spark.conf.get(_FREE_SHUFFLES_SETTING)
     spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
