@@ -71,21 +71,23 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
 
 
-def slices(values: pa.Array) -> list[slice]:
-    """Cut strings, binaries or lists into runs of about ``SLICE_BYTES``; an item counts as 8."""
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
+    """Cut strings, binaries or lists into runs of about ``size`` bytes; an item counts as 8."""
     if len(values) == 0:
         return []
     if pa.types.is_list(values.type):
         ends = 8 * np.cumsum(to_numpy(pc.fill_null(values.value_lengths(), 0)))
     else:
         ends = np.cumsum(to_numpy(pc.binary_length(values)))
-    cuts = np.flatnonzero(np.diff(ends[:-1] // SLICE_BYTES, prepend=0)) + 1
+    cuts = np.flatnonzero(np.diff(ends[:-1] // size, prepend=0)) + 1
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)])]
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches, cut so that each holds about ``SLICE_BYTES`` of one column."""
-    return (batch[part] for batch in batches for part in slices(batch[column]))
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that each holds about ``size`` bytes of one column."""
+    return (batch[part] for batch in batches for part in slices(batch[column], size))
 
 
 def to_numpy(values: pa.Array) -> np.ndarray:

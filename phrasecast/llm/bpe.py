@@ -1,11 +1,13 @@
 """Byte-level BPE through a table of distinct words.
 
 Spark splits the texts into words, the tokenizer encodes each distinct word of the corpus once, and
-the ids are joined back to every position. The commonest words, which are all the skew there is, are
-broadcast and joined where the texts lie. The long tail joins by shuffle, and then fills the gaps
-that it left in its texts. Decoding joins each id with its piece.
+the ids are joined back to every position. The texts are read twice. The first pass counts the
+words. The second stores each text as the ranks of its common words, a byte or two each, and the
+list of its rare ones. The common words, which are all the skew there is, get their ids by
+broadcast. The long tail joins by shuffle, and then fills the gaps that it left in its texts.
+Decoding joins each id with its piece.
 
-The two broadcast joins run on Arrow lists, which spares a Spark row for every word and token.
+The broadcast joins run on Arrow lists, which spares a Spark row for every word and token.
 """
 
 import json
@@ -19,7 +21,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from phrasecast.llm.batches import (
+    SLICE_BYTES,
     as_lists,
+    from_raw_bytes,
     hash_strings,
     offsets_of,
     raw_bytes,
@@ -39,10 +42,13 @@ from phrasecast.llm.batches import (
     use_small_batches,
 )
 from phrasecast.llm.columns import or_empty, restore, set_aside, with_fields
-from phrasecast.scaling.scratch import materialize, materialize_result
+from phrasecast.scaling.joins import lookup
+from phrasecast.scaling.scratch import materialize, scratch_folder, scratch_scope, store_in
 from phrasecast.scaling.sizes import before_fan_out, never_broadcast
 
 _MAX_COMMON_WORD_BYTES = 32
+_GAP = 0
+"""The rank that stands for any word that is not common."""
 
 # The bytes that a byte-level vocabulary spells as themselves. The others take U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -75,47 +81,41 @@ def encode(docs: DataFrame, tokenizer_file: str, common_words: int = 1_000_000)
     """Replace ``text`` by ``ids``, exactly those that the tokenizer gives the whole text.
 
     No special token is added, but one that is spelled out in a text gets its id. A null or empty
-    text has no ids. Each input row gives one row, even where ``doc_id`` is null or repeated, and
-    an empty table stays empty. The broadcast holds at most ``common_words`` words of at most 32
-    bytes; that number does not affect the result.
+    text has no ids. Each input row gives one row, repeated ones too, and an empty table stays
+    empty. Other columns pass through whatever they hold, unless they are named ``ids``. A very long
+    text needs about 40 bytes of memory per byte. The broadcast holds at most ``common_words`` words
+    of at most 32 bytes; that number does not affect the result.
     """
-    spark = docs.sparkSession
+    spark, others = docs.sparkSession, docs.drop("text")
     use_small_batches(spark)
-    gap = len(_pieces(_read_definition(tokenizer_file)))
-    text, others = or_empty("text"), docs.drop("text")
-    texts = docs.select(
-        F.struct("doc_id", F.xxhash64(text).alias("text_hash")).alias("key"),
-        *set_aside(others),
-        split_words(text).alias("words"),
-    )
-    common = None
-
-    def split_word_table() -> DataFrame:
-        nonlocal common
+    texts = docs.select(*set_aside(others), split_words(or_empty("text")).alias("words"))
+    ranked_folder, rare_folder = scratch_folder(spark), scratch_folder(spark)
+    with scratch_scope(spark):
         table = materialize(word_table(docs, tokenizer_file))
         is_common = _is_common(table, common_words)
-        common = spark.sparkContext.broadcast(_Lexicon.pack(table.where(is_common), gap))
+        lexicon, ids_by_rank = map(spark.sparkContext.broadcast, _pack(table.where(is_common)))
         release_memory()
-        return _rare_ids(texts, common, table.where(~is_common))
-
-    rare = materialize_result(spark, split_word_table)
-    joined = _common_ids(texts, common).join(rare.hint("shuffle_hash"), "key", "left").drop("key")
+        ranked = store_in(_ranked(texts, lexicon), ranked_folder)
+        rare = store_in(_rare_ids(ranked, table.where(~is_common)), rare_folder)
+    joined = ranked.join(rare.hint("shuffle_hash"), "row", "left").drop("row", "rare_words")
 
     @releasing_memory
-    def fill_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "packed"):
-            ids = _filled(batch["packed"], batch["rare_ids"], gap)
-            yield batch.drop_columns(["packed", "rare_ids"]).append_column("ids", ids)
+    def with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (common_ids,) = _unpacked(ids_by_rank.value)
+        for batch in sliced(batches, "ranks", SLICE_BYTES // 4):
+            ids = _joined_ids(batch["ranks"], common_ids, batch["rare_ids"].flatten())
+            yield batch.drop_columns(["ranks", "rare_ids"]).append_column("ids", ids)
 
-    schema = _schema(texts.drop("key", "words"), "ids ARRAY<INT>")
-    return restore(before_fan_out(joined).mapInArrow(fill_gaps, schema), others, "ids")
+    schema = _schema(texts.drop("words"), "ids ARRAY<INT>")
+    return restore(before_fan_out(joined).mapInArrow(with_ids, schema), others, "ids")
 
 
 def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``text``, which the ``ids`` of each row spell, special tokens included.
 
     Null and unknown ids spell nothing, and so does a null list. Bytes that are no valid UTF-8, as
-    after a cut inside a character, become U+FFFD.
+    after a cut inside a character, become U+FFFD. Every row stays, and so does every column but an
+    earlier ``text``.
     """
     use_small_batches(rows.sparkSession)
     pieces = _pieces(_read_definition(tokenizer_file))
@@ -136,37 +136,45 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 class _Lexicon(NamedTuple):
-    """The broadcast part of the word table. All other words share a last row, the gap."""
+    """The common words in the order of their hashes, and a last row that all others share."""
 
-    hashes: np.ndarray
+    hashes: pa.Array
     words: pa.Array
-    ids: pa.ListArray
-
-    @staticmethod
-    def pack(table: DataFrame, gap: int) -> bytes:
-        """The rows in hash order, compressed. Only a running task holds them unpacked."""
-        words, ids = (column.combine_chunks() for column in table.select("word", "ids").toArrow())
-        narrow = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(gap)))
-        hashes = pa.chunked_array([hash_strings(words[x]) for x in slices(words)], pa.uint64())
-        rows = pa.table({"hash": hashes, "word": words, "ids": ids.cast(narrow)})
-        last = pa.table([[0], [""], [[gap]]], schema=rows.schema)
-        packed, zstd = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-        with pa.ipc.new_stream(packed, rows.schema, options=zstd) as writer:
-            writer.write_table(pa.concat_tables([rows.sort_by("hash"), last]).combine_chunks())
-        return packed.getvalue().to_pybytes()
-
-    @classmethod
-    def unpack(cls, packed: bytes) -> "_Lexicon":
-        one_thread = pa.ipc.IpcReadOptions(use_threads=False)
-        hashes, words, ids = pa.ipc.open_stream(packed, options=one_thread).read_next_batch()
-        return cls(to_numpy(hashes)[:-1], words, ids)
-
-    def rows_of(self, words: pa.Array) -> np.ndarray:
-        """The row that each word joins with. A match by hash is confirmed by the word itself."""
-        encoded, last = words.dictionary_encode(), len(self.hashes)
-        rows = np.searchsorted(self.hashes, hash_strings(encoded.dictionary))
-        is_same = to_numpy(pc.equal(self.words.take(rows), encoded.dictionary))
-        return np.where(is_same, rows, last)[to_numpy(encoded.indices)]
+    ranks: pa.Array
+
+    def ranks_of(self, words: pa.Array) -> np.ndarray:
+        """The rank that each word joins with. A match by hash is confirmed by the word itself."""
+        hashes = hash_strings(words)
+        order, ranks = np.argsort(hashes), np.empty(len(words), np.uint32)
+        rows = np.searchsorted(to_numpy(self.hashes)[:-1], hashes[order])
+        is_same = to_numpy(pc.equal(self.words.take(rows), words.take(order)))
+        ranks[order] = np.where(is_same, to_numpy(self.ranks)[rows], _GAP)
+        return ranks
+
+
+def _pack(common: DataFrame) -> tuple[bytes, bytes]:
+    """The lexicon, and the ids of each rank. Only a running task holds them unpacked."""
+    table = common.select("word", "cnt", "ids").toArrow().sort_by([("cnt", "descending")])
+    words, ids = table["word"].combine_chunks(), table["ids"].combine_chunks()
+    del table
+    by_rank = _packed(pa.table([pa.chunked_array([pa.array([[]], ids.type), ids])], ["ids"]))
+    hashes = pa.chunked_array([hash_strings(words[x]) for x in slices(words)], pa.uint64())
+    ranks = np.arange(1, len(words) + 1, dtype=np.uint32)
+    rows = pa.table([hashes, words, ranks], _Lexicon._fields).sort_by("hashes")
+    last = pa.table([[0], [""], [_GAP]], schema=rows.schema)
+    return _packed(pa.concat_tables([rows, last])), by_rank
+
+
+def _packed(table: pa.Table) -> bytes:
+    packed, zstd = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(packed, table.schema, options=zstd) as writer:
+        writer.write_table(table.combine_chunks())
+    return packed.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes) -> list[pa.Array]:
+    one_thread = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(packed, options=one_thread).read_next_batch().columns
 
 
 def _is_common(table: DataFrame, limit: int) -> Column:
@@ -177,54 +185,61 @@ def _is_common(table: DataFrame, limit: int) -> Column:
     return is_short & (F.col("cnt") > int(counts[np.cumsum(n_words) > limit].max(initial=0)))
 
 
-def _common_ids(texts: DataFrame, common: Broadcast) -> DataFrame:
-    """Per text, the ids of its common words with a gap for each other word.
-
-    These lists are nearly all that is shuffled, so they travel narrow and compressed.
-    """
+def _ranked(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
+    """Replace ``words`` by their ``ranks`` and the ``rare_words`` of the gaps, and add a ``row``."""
 
     @releasing_memory
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, compress = _Lexicon.unpack(common.value), zstandard.ZstdCompressor().compress
-        for batch in sliced(batches, "words"):
-            found = lexicon.ids.take(lexicon.rows_of(batch["words"].flatten()))
-            cuts = _list_offsets(found)[_list_offsets(batch["words"])[1:-1]]
-            packed = pa.array(map(compress, np.split(to_numpy(found.flatten()), cuts)), pa.binary())
-            yield batch.drop_columns("words").append_column("packed", packed)
-
-    return texts.mapInArrow(join, _schema(texts.drop("words"), "packed BINARY"))
-
-
-def _rare_ids(texts: DataFrame, common: Broadcast, tail: DataFrame) -> DataFrame:
-    """Per text, the id lists of the words that are not common, in the order of their positions."""
-
-    @releasing_memory
-    def unmatched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = _Lexicon.unpack(common.value)
+        common = _Lexicon(*_unpacked(lexicon.value))
         for batch in sliced(batches, "words"):
-            words, offsets = batch["words"].flatten(), _list_offsets(batch["words"])
-            rare = np.flatnonzero(lexicon.rows_of(words) == len(lexicon.hashes))
-            rows = np.searchsorted(offsets, rare, side="right") - 1
-            columns = [batch["key"].take(rows), rare - offsets[rows], words.take(rare)]
-            yield pa.record_batch(columns, ["key", "position", "word"])
-
-    schema = _schema(texts.select("key"), "position BIGINT, word STRING")
-    places = never_broadcast(texts.select("key", "words").mapInArrow(unmatched, schema))
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    return places.join(tail, "word").groupBy("key").agg(in_order["ids"].alias("rare_ids"))
-
-
-def _filled(packed: pa.Array, rare_ids: pa.ListArray, gap: int) -> pa.ListArray:
-    """Unpack id lists, and put the n-th list of rare ids in place of the n-th gap."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    lists = [np.frombuffer(decompress(one), np.min_scalar_type(gap)) for one in to_numpy(packed)]
-    known = np.concatenate(lists).astype(np.int32)
-    fillings = rare_ids.flatten()
-    widths = np.ones(len(known), np.int64)
-    widths[known == gap] = to_numpy(fillings.value_lengths())
-    ids = np.repeat(known, widths)
-    ids[ids == gap] = to_numpy(fillings.flatten())
-    return as_lists(ids, offsets_of(widths)[offsets_of([len(one) for one in lists])])
+            lists = batch["words"]
+            words, offsets = lists.flatten().dictionary_encode(), _list_offsets(lists)
+            ranks, codes = common.ranks_of(words.dictionary), to_numpy(words.indices)
+            data, starts = raw_bytes(_as_varints(ranks).take(codes))
+            gaps = np.flatnonzero((ranks == _GAP)[codes])
+            rare_words = as_lists(words.dictionary.take(codes[gaps]), np.searchsorted(gaps, offsets))
+            passed = batch.drop_columns("words").append_column("rare_words", rare_words)
+            yield passed.append_column("ranks", from_raw_bytes(data, starts[offsets], pa.binary()))
+
+    schema = _schema(texts.drop("words"), "rare_words ARRAY<STRING>, ranks BINARY")
+    return texts.mapInArrow(join, schema).withColumn("row", F.monotonically_increasing_id())
+
+
+def _rare_ids(ranked: DataFrame, tail: DataFrame) -> DataFrame:
+    """Per ``row``, the id lists of its rare words, in the order of their positions."""
+    places = ranked.select("row", F.posexplode("rare_words").alias("position", "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"].alias("rare_ids")
+    return lookup(never_broadcast(places), tail, ["word"], "inner").groupBy("row").agg(in_order)
+
+
+def _joined_ids(texts: pa.Array, common: pa.ListArray, rare: pa.ListArray) -> pa.ListArray:
+    """The ids of each text's ranks, with the n-th list of rare ids in place of the n-th gap."""
+    ranks, offsets = _from_varints(texts)
+    found, gaps = common.take(ranks), np.flatnonzero(ranks == _GAP)
+    starts, n_rare = _list_offsets(found), to_numpy(rare.value_lengths())
+    ids = np.insert(to_numpy(found.flatten()), np.repeat(starts[gaps], n_rare), rare.flatten())
+    return as_lists(ids, starts[offsets] + offsets_of(n_rare)[np.searchsorted(gaps, offsets)])
+
+
+def _as_varints(numbers: np.ndarray) -> pa.Array:
+    """Each number in groups of seven bits, lowest first; all bytes but its last have the eighth."""
+    groups = numbers[:, None] >> np.arange(0, 32, 7, dtype=np.uint32)
+    is_used = groups > 0
+    is_used[:, 0] = True
+    used = groups[is_used]
+    data = np.where(used < 0x80, used, used | 0x80).astype(np.uint8)
+    return from_raw_bytes(data, np.flatnonzero(np.append(True, used < 0x80)), pa.binary())
+
+
+def _from_varints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in some binaries end to end, and the offsets that divide them."""
+    data, offsets = raw_bytes(texts)
+    lasts = np.flatnonzero(data < 0x80)
+    numbers, widths = data[lasts].astype(np.uint32), np.diff(lasts, prepend=-1)
+    for back in range(1, widths.max(initial=0)):
+        wider = np.flatnonzero(widths > back)
+        numbers[wider] = numbers[wider] << 7 | data[lasts[wider] - back] & 0x7F
+    return numbers, np.searchsorted(lasts, offsets)
 
 
 def _list_offsets(lists: pa.ListArray) -> np.ndarray:

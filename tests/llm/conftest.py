@@ -1,9 +1,24 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from phrasecast.llm.pii import train_detector
 from phrasecast.llm.pii_examples import synthetic_examples
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
 def detector(spark_session):
     return train_detector(synthetic_examples(spark_session))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -43,6 +44,23 @@ def test_ids_equal_the_library_however_many_words_are_broadcast(spark, tokenizer
     assert in_id_order(decoded, "ids", "text") == expected
 
 
+def test_the_texts_are_split_only_twice(spark, written_plans):
+    encoded = bpe.encode(documents(spark, TEXTS).repartition(2), BYTE_BPE, common_words=50)
+    plans = [*written_plans, physical_plan(encoded)]
+    assert sum(plan.count("regexp_extract_all") for plan in plans) == 2
+
+
+def test_ranks_of_any_size_come_back_from_their_bytes():
+    ranks = np.array([0, 1, 127, 128, 16_383, 16_384, 2**21, 2**28, 2**32 - 1, 0], np.uint32)
+    packed = bpe._as_varints(ranks)
+    assert list(map(len, packed.to_pylist())) == [1, 1, 1, 2, 2, 3, 4, 5, 5, 1]
+    assert bpe._from_varints(packed)[0].tolist() == ranks.tolist()
+
+
+def test_texts_without_any_word_have_no_ids(spark):
+    assert in_id_order(bpe.encode(documents(spark, [None, ""]), BYTE_BPE), "ids") == [[], []]
+
+
 def test_rows_that_share_an_id_keep_their_own_words(spark):
     rows = [(1, "alpha beta"), (1, "alpha beta"), (1, "gamma"), (None, "delta"), (None, "alpha")]
     encoded = bpe.encode(frame(spark, "doc_id BIGINT, text STRING", rows), BYTE_BPE, common_words=0)
