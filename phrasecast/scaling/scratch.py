@@ -70,7 +70,7 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return store_in(compute(), folder)
 
 
-def store_in(rows: DataFrame, folder: str) -> DataFrame:
+def store_in(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     """Materialize rows in a scratch folder that was made earlier, perhaps in an outer scope.
 
     The table replaces the shuffle files behind it, so Spark may free those at once.
@@ -79,7 +79,8 @@ def store_in(rows: DataFrame, folder: str) -> DataFrame:
     before = spark.conf.get(_FREE_SHUFFLES_SETTING)
     spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
     try:
-        rows.write.parquet(f"{folder}/rows")
+        writer = rows.write.option("compression", compression) if compression else rows.write
+        writer.parquet(f"{folder}/rows")
     finally:
         spark.conf.set(_FREE_SHUFFLES_SETTING, before)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
