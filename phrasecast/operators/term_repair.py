@@ -45,7 +45,8 @@ def complete_partial_words(
         letters = by_character(started, F.substr(last_words(text), F.lit(2)), *HALVES)
         return letters.withColumns(prints.so_far()).withColumn("is_whole", F.isnull("character"))
 
-    wanted = prefilter(counts, first_stem("phrase"), terms.select(first_stem("typed").alias("stem")))
+    first_stems = terms.select(first_stem("typed").alias("stem"))
+    wanted = prefilter(counts, first_stem("phrase"), first_stems)
     frequent = materialize(filter_min_count(wanted, threshold).select("phrase", "cnt"))
     phrases = _numbered(frequent.orderBy(F.desc("cnt"), "phrase"))
     best = top_per_group(stems(phrases, "phrase").where("NOT is_whole"), HALVES, ["number"], top_n)

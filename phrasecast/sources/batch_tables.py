@@ -32,7 +32,7 @@ class BatchTable:
     one, so the cost of upkeep follows the input and not the size of the table. Without ``merge``
     the table is just its batches, and those of a full shelf are packed together once. ``merge``
     sees the batch number in the column ``batch``. Files are in the order of ``sort_by`` and in
-    buckets of its first column, and ``content`` is the name by which ``find_table`` knows the table.
+    buckets of its first column, and ``find_table`` knows the table by the name ``content``.
     """
 
     spark: SparkSession

@@ -21,14 +21,14 @@ _DESCRIPTION = "Counts by phrase, read in place"
 
 
 def declare_counts_table(spark: SparkSession, name: str, counts: str, by_run: bool = False) -> None:
-    """Make count files or a growing count table queryable as ``name (phrase, cnt)``, without a copy.
+    """Make count files or a growing count table queryable as ``name (phrase, cnt)``, in place.
 
     Over files of phrase or word counts, there is one row per line of all files below the folder,
     and ``cnt`` is null where the line has no usable count. The raw lines are the external table
     ``<name>_lines``. With ``by_run``, the folder holds one ``run_id=N`` subfolder per counting run
     and ``run_id`` becomes a partition column; ``REPAIR TABLE <name>_lines`` adds later runs.
 
-    Over a count table there is one row per phrase, and each query sees all batches finished by then.
+    Over a count table there is one row per phrase, and each query sees all finished batches.
     """
     _require_identifier(name)
     if not files.exists(spark, counts):

@@ -2,8 +2,8 @@
 
 They go through Spark's text source, because its CSV source alters empty keys and keys with quotes.
 Counts from elsewhere may have 12 digits. The files written here have names that lift this limit,
-wherever they are moved or read from, so no sum is lost on its way from one job to the next. An empty
-file ``_WIDE_COUNTS`` lifts it for the files of its folder, and ``_WIDE_COUNTS-<name>`` for one.
+wherever they are moved or read from, so no sum is lost on its way from one job to the next. An
+empty file ``_WIDE_COUNTS`` lifts it for the files of its folder, ``_WIDE_COUNTS-<name>`` for one.
 """
 
 import re

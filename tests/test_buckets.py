@@ -88,7 +88,8 @@ def test_a_batch_of_prefixes_reads_only_their_buckets_and_shuffles_no_cell(spark
 
 def test_one_term_reads_one_bucket(spark, model, batch):
     ruin_other_buckets(model)
-    assert len({*map(bucket_of, read_cells(spark, model, prefix_frame(spark, "z")).inputFiles())}) == 1
+    opened = read_cells(spark, model, prefix_frame(spark, ["unknown"])).inputFiles()
+    assert len(set(map(bucket_of, opened))) == 1
     found = serving.look_up_term(spark, model, f" {batch[0].upper()}")
     assert rows_of(found) == [("x", 0.75, 1), ("y", 0.25, 2)]
     assert rows_of(read_model(spark, model, prefix_frame(spark, []))) == []
@@ -143,10 +144,11 @@ def test_a_hot_prefix_is_written_by_several_tasks(spark, tmp_path, configure):
     write_model(frame(spark, schemas.MODEL_CELLS, cells), str(tmp_path))
     assert max(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 1500
     assert rows_of(read_table(spark, str(tmp_path))) == ordered(cells)
-    assert read_model(spark, str(tmp_path), prefix_frame(spark, [*"abcdefg", "the"])).count() == 4000
+    also_empty_buckets = prefix_frame(spark, [*"abcdefg", "the"])
+    assert read_model(spark, str(tmp_path), also_empty_buckets).count() == 4000
 
 
-def test_a_load_writes_only_its_own_cells_and_reads_only_their_buckets(spark, tmp_path, model, batch):
+def test_a_load_writes_its_own_cells_and_reads_only_their_buckets(spark, tmp_path, model, batch):
     def load(name, prefixes):
         lines = "".join(f"{prefix} y\t9\n{prefix} {name}\t3\n" for prefix in prefixes)
         before = sizes(model)
@@ -203,8 +205,9 @@ def test_a_streams_table_takes_no_load_in_place(spark, tmp_path):
 def test_a_history_keeps_its_versions_through_compaction(spark, tmp_path, configure):
     configure({SMALL_INPUT_SETTING: 1 << 20})
     versions = [("a", "x", 1 / day, at(days=day)) for day in range(1, 10)]
+    history = cell_history(spark, str(tmp_path))
     for number, version in enumerate(versions):
-        cell_history(spark, str(tmp_path)).append(number, frame(spark, schemas.MODEL_CELLS, [version]))
+        history.append(number, frame(spark, schemas.MODEL_CELLS, [version]))
     stored = open_model(spark, str(tmp_path))
     assert any("compacted" in path for path in stored.cells.inputFiles())
     assert (rows_of(stored.cells), rows_of(stored.live)) == (versions, versions[-1:])

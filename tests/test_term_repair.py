@@ -1,4 +1,4 @@
-"""Typos and half-typed words, against exhaustive versions and at lengths of thousands of letters."""
+"""Typos and half-typed words, against exhaustive versions and with thousands of letters."""
 
 import random
 
@@ -49,7 +49,8 @@ def test_completions_equal_an_exhaustive_search(spark):
 
 def mistyped(spark, word):
     terms = [word[:777] + word[778:], word[:-9] + "!" + word[-9:], "!" + word[1:], "!!" + word[2:]]
-    found = correct_typos(frame(spark, CELLS, [(word, "x", 1.0)]), frame(spark, TERMS, enumerate(terms)))
+    requests = frame(spark, TERMS, enumerate(terms))
+    found = correct_typos(frame(spark, CELLS, [(word, "x", 1.0)]), requests)
     assert rows_of(found) == ordered((term, 1, word, "x") for term in terms[:3])
 
 
