@@ -53,24 +53,50 @@ _GAP = 0
 # The bytes that a byte-level vocabulary spells as themselves. The others take U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# Unicode's white space beyond ASCII, each character's UTF-8 as a little-endian number.
+_WIDE_SPACES = [
+    int.from_bytes(chr(code).encode(), "little")
+    for code in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+]
+
 
 def split_words(text: Column) -> Column:
-    """Cut a text where no token can span the cut: before white space and a word's final . or ,"""
-    return F.regexp_extract_all(text, F.lit(r"(?U)\s*+(?:\pL++(?:[^\s.,]\S*+)?|\S++)|\s++"), 0)
+    """Cut a text where no token can span the cut: before white space, and between A-z and . or ,"""
+    word = r"(?U)\s*+\S[^\s.,]*+(?:(?<![A-Za-z])[.,][^\s.,]*+)*+|\s++"
+    return F.regexp_extract_all(text, F.lit(word), 0)
 
 
-def word_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Each distinct ``word`` of the texts with its count ``cnt`` and its token ``ids``."""
+def cut_words(texts: pa.Array) -> pa.ListArray:
+    """``split_words`` inside a task, as offsets into the texts' own bytes."""
+    data, offsets = raw_bytes(texts)
+    is_space = (data == 0x20) | (data - np.uint8(0x09) < 5)
+    leads = np.flatnonzero(data >= 0xC2)
+    leads = leads[np.isin(data[leads], [space & 0xFF for space in _WIDE_SPACES])]
+    for steps in (np.arange(2), np.arange(3)):
+        spelled = data.take(leads[:, None] + steps, mode="clip") @ 256**steps
+        is_space[leads[np.isin(spelled, _WIDE_SPACES), None] + steps] = True
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-1] = is_space[1:] > is_space[:-1]
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_start[marks] = (data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26
+    is_start[offsets] = True
+    starts = np.flatnonzero(is_start)
+    return as_lists(from_raw_bytes(data, starts, pa.string()), np.searchsorted(starts, offsets))
+
+
+def word_table(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFrame:
+    """Each distinct ``word`` with its count ``cnt`` and its token ``ids``, as a list or packed."""
     definition = json.dumps(_read_definition(tokenizer_file))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary" if packed else "array<int>")
     @releasing_memory
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = None
         for words in (some for batch in batches for some in batched(to_numpy(batch), 1000)):
             tokenizer = tokenizer or _word_encoder(json.loads(definition))
             found = tokenizer.encode_batch_fast(list(words), add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
+            ids = pa.array([encoding.ids for encoding in found], pa.list_(pa.int32()))
+            yield _joined(_as_varints(to_numpy(ids.values)), _list_offsets(ids)) if packed else ids
 
     words = docs.select(F.explode(split_words(or_empty("text"))).alias("word"))
     counts = before_fan_out(words.groupBy("word").agg(F.count("*").alias("cnt")))
@@ -88,14 +114,14 @@ def encode(docs: DataFrame, tokenizer_file: str, common_words: int = 1_000_000)
     """
     spark, others = docs.sparkSession, docs.drop("text")
     use_small_batches(spark)
-    texts = docs.select(*set_aside(others), split_words(or_empty("text")).alias("words"))
+    texts = docs.select(*set_aside(others), or_empty("text").alias("text"))
     ranked_folder, rare_folder = scratch_folder(spark), scratch_folder(spark)
     with scratch_scope(spark):
-        table = materialize(word_table(docs, tokenizer_file))
+        table = materialize(word_table(docs, tokenizer_file, packed=True))
         is_common = _is_common(table, common_words)
         lexicon, ids_by_rank = map(spark.sparkContext.broadcast, _pack(table.where(is_common)))
         release_memory()
-        ranked = store_in(_ranked(texts, lexicon), ranked_folder)
+        ranked = store_in(_ranked(texts, lexicon), ranked_folder, compression="zstd")
         rare = store_in(_rare_ids(ranked, table.where(~is_common)), rare_folder)
     joined = ranked.join(rare.hint("shuffle_hash"), "row", "left").drop("row", "rare_words")
 
@@ -106,7 +132,7 @@ def encode(docs: DataFrame, tokenizer_file: str, common_words: int = 1_000_000)
             ids = _joined_ids(batch["ranks"], common_ids, batch["rare_ids"].flatten())
             yield batch.drop_columns(["ranks", "rare_ids"]).append_column("ids", ids)
 
-    schema = _schema(texts.drop("words"), "ids ARRAY<INT>")
+    schema = _schema(texts.drop("text"), "ids ARRAY<INT>")
     return restore(before_fan_out(joined).mapInArrow(with_ids, schema), others, "ids")
 
 
@@ -155,9 +181,11 @@ class _Lexicon(NamedTuple):
 def _pack(common: DataFrame) -> tuple[bytes, bytes]:
     """The lexicon, and the ids of each rank. Only a running task holds them unpacked."""
     table = common.select("word", "cnt", "ids").toArrow().sort_by([("cnt", "descending")])
-    words, ids = table["word"].combine_chunks(), table["ids"].combine_chunks()
+    packed_ids = [pa.array([b""]), *(batch["ids"] for batch in table.to_batches(1 << 16))]
+    lists = (as_lists(*_from_varints(some)) for some in packed_ids)
+    by_rank = _packed(pa.table({"ids": pa.chunked_array(lists)}))
+    words = table["word"].combine_chunks()
     del table
-    by_rank = _packed(pa.table([pa.chunked_array([pa.array([[]], ids.type), ids])], ["ids"]))
     hashes = pa.chunked_array([hash_strings(words[x]) for x in slices(words)], pa.uint64())
     ranks = np.arange(1, len(words) + 1, dtype=np.uint32)
     rows = pa.table([hashes, words, ranks], _Lexicon._fields).sort_by("hashes")
@@ -186,22 +214,21 @@ def _is_common(table: DataFrame, limit: int) -> Column:
 
 
 def _ranked(texts: DataFrame, lexicon: Broadcast) -> DataFrame:
-    """Replace ``words`` by their ``ranks`` and the ``rare_words`` of the gaps, and add a ``row``."""
+    """Replace ``text`` by its words' ``ranks``, the gaps' ``rare_words`` and a unique ``row``."""
 
     @releasing_memory
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = _Lexicon(*_unpacked(lexicon.value))
-        for batch in sliced(batches, "words"):
-            lists = batch["words"]
+        for batch in sliced(batches, "text"):
+            lists = cut_words(batch["text"])
             words, offsets = lists.flatten().dictionary_encode(), _list_offsets(lists)
             ranks, codes = common.ranks_of(words.dictionary), to_numpy(words.indices)
-            data, starts = raw_bytes(_as_varints(ranks).take(codes))
             gaps = np.flatnonzero((ranks == _GAP)[codes])
-            rare_words = as_lists(words.dictionary.take(codes[gaps]), np.searchsorted(gaps, offsets))
-            passed = batch.drop_columns("words").append_column("rare_words", rare_words)
-            yield passed.append_column("ranks", from_raw_bytes(data, starts[offsets], pa.binary()))
+            rare = as_lists(words.dictionary.take(codes[gaps]), np.searchsorted(gaps, offsets))
+            passed = batch.drop_columns("text").append_column("rare_words", rare)
+            yield passed.append_column("ranks", _joined(_as_varints(ranks).take(codes), offsets))
 
-    schema = _schema(texts.drop("words"), "rare_words ARRAY<STRING>, ranks BINARY")
+    schema = _schema(texts.drop("text"), "rare_words ARRAY<STRING>, ranks BINARY")
     return texts.mapInArrow(join, schema).withColumn("row", F.monotonically_increasing_id())
 
 
@@ -212,13 +239,22 @@ def _rare_ids(ranked: DataFrame, tail: DataFrame) -> DataFrame:
     return lookup(never_broadcast(places), tail, ["word"], "inner").groupBy("row").agg(in_order)
 
 
-def _joined_ids(texts: pa.Array, common: pa.ListArray, rare: pa.ListArray) -> pa.ListArray:
-    """The ids of each text's ranks, with the n-th list of rare ids in place of the n-th gap."""
-    ranks, offsets = _from_varints(texts)
+def _joined_ids(texts: pa.Array, common: pa.ListArray, rare: pa.Array) -> pa.ListArray:
+    """The ids of each text's ranks, with the n-th rare word's in place of the n-th gap."""
+    (ranks, offsets), (rare_ids, rare_starts) = _from_varints(texts), _from_varints(rare)
     found, gaps = common.take(ranks), np.flatnonzero(ranks == _GAP)
-    starts, n_rare = _list_offsets(found), to_numpy(rare.value_lengths())
-    ids = np.insert(to_numpy(found.flatten()), np.repeat(starts[gaps], n_rare), rare.flatten())
-    return as_lists(ids, starts[offsets] + offsets_of(n_rare)[np.searchsorted(gaps, offsets)])
+    if len(gaps) != len(rare):
+        raise RuntimeError("a word is not in the word table; did the texts change between passes?")
+    starts = _list_offsets(found)
+    places = np.repeat(starts[gaps], np.diff(rare_starts))
+    ids = np.insert(to_numpy(found.flatten()), places, rare_ids).view(np.int32)
+    return as_lists(ids, starts[offsets] + rare_starts[np.searchsorted(gaps, offsets)])
+
+
+def _joined(binaries: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Consecutive runs of binaries, each as one."""
+    data, starts = raw_bytes(binaries)
+    return from_raw_bytes(data, starts[offsets], pa.binary())
 
 
 def _as_varints(numbers: np.ndarray) -> pa.Array:

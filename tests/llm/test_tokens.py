@@ -1,8 +1,10 @@
 """BPE and prefix counts, against the tokenizers' own libraries."""
 
 import hashlib
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -44,10 +46,18 @@ def test_ids_equal_the_library_however_many_words_are_broadcast(spark, tokenizer
     assert in_id_order(decoded, "ids", "text") == expected
 
 
-def test_the_texts_are_split_only_twice(spark, written_plans):
+def test_the_texts_are_read_only_twice(spark, written_plans):
     encoded = bpe.encode(documents(spark, TEXTS).repartition(2), BYTE_BPE, common_words=50)
     plans = [*written_plans, physical_plan(encoded)]
-    assert sum(plan.count("regexp_extract_all") for plan in plans) == 2
+    assert sum("makeValid" in plan for plan in plans) == 2
+
+
+def test_both_passes_cut_the_same_words_around_every_character(spark):
+    characters = [chr(code) for code in range(0x10100) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"a{x}.{x} b," for x in some) for some in batched(characters, 500)]
+    texts += [text or "" for text in TEXTS] + ["1." * 100_000]
+    split = documents(spark, texts).withColumn("words", bpe.split_words(F.col("text")))
+    assert in_id_order(split, "words") == bpe.cut_words(pa.array(texts)).to_pylist()
 
 
 def test_ranks_of_any_size_come_back_from_their_bytes():
