@@ -1,5 +1,6 @@
 """The main text of web pages, cut out by a wrapper that is inferred for each host."""
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -7,13 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasecast.defaults import require_int
+from phrasecast.llm.articles import extract_blocks
 from phrasecast.llm.batches import slices, use_small_batches
 from phrasecast.llm.columns import or_empty, restore, set_aside, with_fields
 from phrasecast.llm.html_tokens import parse
 from phrasecast.llm.wrappers import (
     Outline,
     Part,
-    extract_blocks,
+    blur_rare_parts,
     fit_wrapper,
     infer_wrapper,
     merge_wrappers,
@@ -22,6 +25,8 @@ from phrasecast.llm.wrappers import (
 from phrasecast.scaling.joins import broadcast_if_small, lookup
 from phrasecast.scaling.scratch import materialize
 
+_PARTIAL_WRAPPERS = "host STRING, lot BIGINT, wrapper STRING"
+
 
 def host_of(url: Column | str) -> Column:
     """The lowercase host of an address, with or without a scheme; empty if there is none."""
@@ -29,13 +34,15 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.regexp_extract(or_empty(url), pattern, 1))
 
 
-def infer_wrappers(pages: DataFrame, pages_per_host: int = 256) -> DataFrame:
+def infer_wrappers(pages: DataFrame, pages_per_host: int = 256, fan_in: int = 32) -> DataFrame:
     """Per ``host``, the ``wrapper`` of all its pages as JSON and as a readable ``expression``.
 
     A host's pages are dealt by hash into lots of about ``pages_per_host``, so a large host is
-    fitted in many tasks, and the wrappers of its lots are merged. Only outlines are shuffled, in
-    which long texts are digests. Pages that are equal but for their furniture count once.
+    fitted in many tasks. Their wrappers are merged in a tree, ``fan_in`` at a time, and rare parts
+    are blurred at every step, so no task's input grows with the host. Only outlines are shuffled,
+    in which long texts are digests. Pages that are equal but for small furniture count once.
     """
+    require_int("fan_in", fan_in, minimum=2)
 
     @F.arrow_udf("string")
     def outline(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -44,29 +51,42 @@ def infer_wrappers(pages: DataFrame, pages_per_host: int = 256) -> DataFrame:
                 parsed = map(parse, htmls[part].to_pylist())
                 yield pa.array([Outline.of(page).to_json() for page in parsed], pa.string())
 
-    def fit(lot: pa.Table) -> pa.Table:
-        longest_first = sorted(lot["outline"].to_pylist(), key=lambda x: (-len(x), x))
-        wrapper = fit_wrapper(map(Outline.from_json, longest_first))
-        return pa.table({"host": lot["host"][:1], "wrapper": [wrapper.to_json()]})
-
-    def merge(lots: pa.Table) -> pa.Table:
-        longest_first = sorted(lots["wrapper"].to_pylist(), key=lambda x: (-len(x), x))
-        wrapper = merge_wrappers(map(Part.from_json, longest_first))
-        described = {"wrapper": [shared_parts(wrapper).to_json()], "expression": [str(wrapper)]}
-        return pa.table({"host": lots["host"][:1], **described})
-
     use_small_batches(pages.sparkSession)
     outlined = pages.select(host_of("url").alias("host"), outline(or_empty("html")))
     outlines = materialize(outlined.toDF("host", "outline").distinct())
     n_lots = outlines.groupBy("host").agg(F.ceil(F.count("*") / pages_per_host).alias("n_lots"))
     dealt = lookup(outlines, broadcast_if_small(n_lots, F.octet_length("host") + 8), ["host"])
-    partial = (
-        dealt.select("host", "outline", F.pmod(F.xxhash64("outline"), "n_lots").alias("lot"))
-        .groupBy("host", "lot")
-        .applyInArrow(fit, "host STRING, wrapper STRING")
-    )
+    lots = dealt.select("host", "outline", F.pmod(F.xxhash64("outline"), "n_lots").alias("lot"))
+    partial = lots.groupBy("host", "lot").applyInArrow(_fit_lot, _PARTIAL_WRAPPERS)
+    most_lots = n_lots.agg(F.max("n_lots")).first()[0] or 0
+    while (most_lots := math.ceil(most_lots / fan_in)) > 1:
+        wider = partial.withColumn("lot", F.floor(F.col("lot") / fan_in))
+        partial = wider.groupBy("host", "lot").applyInArrow(_merge_lots, _PARTIAL_WRAPPERS)
     schema = "host STRING, wrapper STRING, expression STRING"
-    return materialize(partial.groupBy("host").applyInArrow(merge, schema))
+    return materialize(partial.groupBy("host").applyInArrow(_finish_host, schema))
+
+
+def _fit_lot(lot: pa.Table) -> pa.Table:
+    wrapper = blur_rare_parts(fit_wrapper(map(Outline.from_json, _longest_first(lot["outline"]))))
+    return lot.select(["host", "lot"])[:1].append_column("wrapper", [[wrapper.to_json()]])
+
+
+def _merge_lots(lots: pa.Table) -> pa.Table:
+    return lots.select(["host", "lot"])[:1].append_column("wrapper", [[_merged(lots).to_json()]])
+
+
+def _finish_host(lots: pa.Table) -> pa.Table:
+    wrapper = _merged(lots)
+    described = {"expression": [str(wrapper)], "wrapper": [shared_parts(wrapper).to_json()]}
+    return pa.table({"host": lots["host"][:1], **described})
+
+
+def _merged(lots: pa.Table) -> Part:
+    return blur_rare_parts(merge_wrappers(map(Part.from_json, _longest_first(lots["wrapper"]))))
+
+
+def _longest_first(texts: pa.ChunkedArray) -> list[str]:
+    return sorted(texts.to_pylist(), key=lambda text: (-len(text), text))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -79,8 +99,10 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     unusual text beside the host's usual article element, the element around them all is taken.
 
     A page whose host has no wrapper, or that follows another template, is read by itself. Pages
-    without a ``url`` form one host. Null or empty ``html`` gives the empty text, of equally long
-    articles the first is taken, and an empty table stays empty.
+    without a ``url`` form one host. Null or empty ``html`` gives the empty text, articles side by
+    side are parts of one, and an empty table stays empty. Every row stays, repeated ones too. Other
+    columns pass through whatever they hold, unless they are named ``text``. A page of any length
+    and depth is read whole, in about 100 bytes of memory per byte at worst.
     """
 
     @F.arrow_udf("string")

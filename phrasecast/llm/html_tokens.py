@@ -3,13 +3,14 @@
 import html
 import re
 from collections import Counter
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 TEXT = "#text"
-PLAIN, FURNITURE, ARTICLE, MAIN = "plain", "furniture", "article", "main"
 
-_MAX_DEPTH = 60
+# What an element's markup claims it to be. A name says furniture, and a doubtful one merely may.
+PLAIN, ARTICLE, MAIN, NAMED, DOUBTFUL, HIDDEN = "plain article main named doubtful hidden".split()
 
 _TOKEN = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -22,6 +23,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING_ATTRIBUTE = re.compile(r"(?:class|id|itemprop|role|style)\s*=|hidden", re.IGNORECASE)
 
 # Elements by their part in a page, after the HTML standard.
 _BLOCKS = frozenset(
@@ -46,12 +48,23 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 # Words that sites use in classes, ids and ARIA roles for what surrounds an article.
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply search "
-    "share sidebar social sponsor sponsored subscribe widget".split()
+_FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent "
+    "contentinfo cookie cookies footer masthead nav navbar newsletter pagination popup promo "
+    "sidebar sponsored subscribe".split()
 )
+# More of them, which an article may just as well be about.
+_EVERYDAY_WORDS = frozenset(
+    "alert banner complementary dialog header menu navigation notice related replies reply search "
+    "share social sponsor widget".split()
+)
+# Words that only say where or in what form something is shown.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container content form gdpr global icons "
+    "inner item items left legal links list main media mobile news page panel posts primary "
+    "privacy right section site stories this tools top wrap wrapper".split()
+)
+_CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 # A class with one of these describes the page, as "has-sidebar" and "comments-open" do.
 _QUALIFIERS = frozenset(
     "category closed disabled enabled has is layout no open tag with without".split()
@@ -69,8 +82,18 @@ class Node(NamedTuple):
     is_link: bool = False
 
 
+def preorder[T](
+    top: T, children: Callable[[T], Sequence[T]] = attrgetter("children")
+) -> Iterator[T]:
+    """A tree's nodes in page order, at any depth."""
+    waiting = [top]
+    while waiting:
+        yield (node := waiting.pop())
+        waiting += reversed(children(node))
+
+
 def parse(page: str) -> Node:
-    """The page's blocks. Inline markup dissolves into its text; scripts and comments vanish."""
+    """The page's blocks. Inline markup dissolves into its text; what is never shown vanishes."""
     builder = _Builder()
     for _, end, tag, attributes, text in (match.groups() for match in _TOKEN.finditer(page)):
         if text:
@@ -87,8 +110,6 @@ class _Open(NamedTuple):
     children: list[Node]
     pieces: list[tuple[str, bool]]
     """The text since the last block tag, each piece with whether it lies in a link."""
-    may_be_layout: bool = False
-    """Whether this is visible furniture, which may yet turn out to enclose the whole page."""
 
 
 class _Builder:
@@ -112,21 +133,15 @@ class _Builder:
             while self._open[-1].tag in {"p", *_IMPLIED_ENDS.get(tag, ())}:
                 self._close()
             self._end_text()
-            values = _attribute_values(attributes)
-            node = Node(*_label_and_role(tag, values), [])
-            if node.role in (ARTICLE, MAIN):
-                self._recognise_layout(node.role)
-            siblings = self._open[-1].children
-            if len(self._open) < _MAX_DEPTH:
-                siblings.append(node)
-                self._enter(tag, node.children, node.role == FURNITURE and not _is_hidden(values))
-            else:  # deeper blocks join their ancestor's children, which bounds all recursion
-                self._enter(tag, [] if node.role == FURNITURE else siblings)
+            node = Node(*_label_and_role(tag, attributes, self._n_open["article"] > 0), [])
+            if node.role != HIDDEN:
+                self._open[-1].children.append(node)
+            self._enter(tag, node.children)
         elif tag not in _VOID and not attributes.endswith("/"):
             # Inline furniture swallows its content without breaking the text around it.
             # In a listing, a class such as "comment" only tells how to colour the code.
-            _, role = _label_and_role(tag, {} if self._in_code else _attribute_values(attributes))
-            if self._n_open[tag] or role == FURNITURE:
+            _, role = _label_and_role(tag, "" if self._in_code else attributes)
+            if self._n_open[tag] or role in (NAMED, HIDDEN):
                 self._enter(tag, [])
 
     def end(self, tag: str) -> None:
@@ -150,14 +165,8 @@ class _Builder:
         is_inline = inner != "" and inner not in _BLOCKS and inner not in _FURNITURE_TAGS
         return is_inline and tag in ("p", *_IMPLIED_ENDS) and self._open[-2].tag == tag
 
-    def _recognise_layout(self, role: str) -> None:
-        """What encloses the main element is no furniture, and nor is a form around an article."""
-        for outer, inner in pairwise(self._open[:_MAX_DEPTH]):
-            if inner.may_be_layout and (role == MAIN or inner.tag == "form"):
-                outer.children[-1] = outer.children[-1]._replace(role=PLAIN)
-
-    def _enter(self, tag: str, children: list[Node], may_be_layout: bool = False) -> None:
-        self._open.append(_Open(tag, children, [], may_be_layout))
+    def _enter(self, tag: str, children: list[Node]) -> None:
+        self._open.append(_Open(tag, children, []))
         self._n_open[tag] += 1
 
     def _close(self) -> str:
@@ -167,10 +176,13 @@ class _Builder:
         return tag
 
     def _end_text(self) -> None:
-        _, children, pieces, _ = self._open[-1]
-        if pieces and (text := " ".join("".join(piece for piece, _ in pieces).split())):
-            unlinked = "".join(piece for piece, in_link in pieces if not in_link)
-            is_link = any(in_link for _, in_link in pieces) and not any(map(str.isalnum, unlinked))
+        _, children, pieces = self._open[-1]
+        if not pieces:
+            return
+        texts, in_link = zip(*pieces)
+        if text := " ".join("".join(texts).split()):
+            unlinked = (char for piece, linked in pieces if not linked for char in piece)
+            is_link = any(in_link) and not any(map(str.isalnum, unlinked))
             children.append(Node(TEXT, PLAIN, [], text, is_link))
         pieces.clear()
 
@@ -191,25 +203,44 @@ def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or "display:none" in style or "visibility:hidden" in style
 
 
-def _label_and_role(tag: str, values: dict[str, str]) -> tuple[str, str]:
+def _label_and_role(tag: str, attributes: str, in_article: bool = False) -> tuple[str, str]:
     """A label is the tag with its first class or id, without digits, which vary by page.
 
-    A heading's id does not count, since it merely repeats the wording, as in "related-work".
+    A heading's id does not count, since it merely repeats the wording, as in "related-work". The
+    header of an article holds its headline and lead, and is no furniture.
     """
+    is_furniture = tag in _FURNITURE_TAGS and not (in_article and tag == "header")
+    role = NAMED if is_furniture else tag if tag in (ARTICLE, MAIN) else PLAIN
+    if not _TELLING_ATTRIBUTE.search(attributes):
+        return tag, role
+    values = _attribute_values(attributes)
     keys = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
     names = " ".join(values.get(key, "") for key in keys).split()
     label = f"{tag}.{re.sub('[0-9]+', '', names[0].lower())}" if names else tag
-    is_main = "main" in (tag, values.get("role", "").lower())
-    is_named_furniture = tag in _FURNITURE_TAGS or any(map(_names_furniture, names))
-    if _is_hidden(values) or (is_named_furniture and not is_main):
-        return label, FURNITURE
-    if tag == "article" or values.get("itemprop", "").lower() == "articlebody":
+    claims = {_claim(name, in_article) for name in names}
+    if _is_hidden(values):
+        return label, HIDDEN
+    if MAIN in (tag, values.get("role", "").lower()):
+        return label, MAIN
+    # After a first name such as "content", another such as "sidebar-right" describes the layout.
+    if role == NAMED or (NAMED in claims and names[0].lower() not in _CONTENT_NAMES):
+        return label, NAMED
+    if role == ARTICLE or values.get("itemprop", "").lower() == "articlebody":
         return label, ARTICLE
-    return label, MAIN if is_main else PLAIN
+    return label, PLAIN if claims <= {PLAIN} or tag == "section" else DOUBTFUL
+
 
+def _claim(name: str, in_article: bool) -> str:
+    """The first word can tell, or the last, or all together: ad-slot, mainNav, SideBar.
 
-def _names_furniture(name: str) -> bool:
-    """The first word can tell, or the last, or all together: ad-slot, mainNav, SideBar."""
+    An everyday word is sure only among words for layout: related-posts, but not related-work.
+    """
     words = [word.lower() for word in _NAME_WORD.findall(name)]
-    telling = [*words[:1], *words[-1:], "".join(words)]
-    return _QUALIFIERS.isdisjoint(words) and not _FURNITURE_NAMES.isdisjoint(telling)
+    telling = {*words[:1], *words[-1:], "".join(words)} - {"header" if in_article else None}
+    if not _QUALIFIERS.isdisjoint(words):
+        return PLAIN
+    if telling & _FURNITURE_WORDS:
+        return NAMED
+    if telling & _EVERYDAY_WORDS:
+        return DOUBTFUL if set(words) - _EVERYDAY_WORDS - _LAYOUT_WORDS - _CONTENT_NAMES else NAMED
+    return PLAIN

@@ -3,69 +3,84 @@
 The first page is the first wrapper, and each further page generalises it where the two disagree.
 Different texts in one place make a slot. Tags that follow one another in copies make a repeated
 group, and tags that only one side has make an optional group. Wrappers of different pages merge in
-the same way. A page's article is then the one of its elements whose slots hold the site's prose.
+the same way. All trees are walked with explicit stacks, so pages may be nested to any depth.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field, fields, replace
+from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import cycle
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import xxhash
 
-from phrasecast.llm.html_tokens import ARTICLE, FURNITURE, MAIN, PLAIN, TEXT, Node
+from phrasecast.llm.html_tokens import ARTICLE, MAIN, NAMED, PLAIN, TEXT, Node, preorder
+
+STORY_CHARS = 400
+"""A single shorter text under a furniture's name cannot be told from an advert."""
 
-_MAX_UNIT = 3
 # A text is part of the template once it stood unchanged on this many pages.
 _MIN_PAGES_FOR_CONSTANT = 3
 # On a large site, a few rewordings must not turn template text into a slot on all its pages.
 _MIN_LEAD_FOR_CONSTANT = 0.9
-# What fewer of an element's pages have is those pages' own content, even if they agree on it.
-_USUAL_SHARE = 1 / 8
-_ARTICLE_SHARE = 0.8
-_PROSE_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre td th ul".split()
-)
+# A wrapper that is passed on has at most about this many times the parts of an average page.
+_RARITY = 64
 
 
 class Outline(NamedTuple):
-    """A page or one of its nodes without furniture, measured for alignment."""
+    """A page or one of its nodes, measured for alignment."""
 
     label: str
-    role: str
     children: list["Outline"]
     wording: str
     """A short text itself, or the digest of a long one."""
     prose: int
     """The characters outside links, here and below."""
+    role: str = PLAIN
     text: str = ""
+    n_texts: int = 0
+    """The texts outside links, here and below."""
+    is_marked: bool = False
+    """Whether a headline, an article or the main element is here or below."""
 
     @staticmethod
-    def of(node: Node) -> "Outline":
-        children = [Outline.of(child) for child in node.children if child.role != FURNITURE]
-        text = node.text
-        wording = text if len(text) <= 16 else f"#{xxhash.xxh3_64_hexdigest(text.encode())}"
-        prose = (0 if node.is_link else len(text)) + sum(child.prose for child in children)
-        return Outline(node.label, node.role, children, wording, prose, text)
+    def of(page: Node) -> "Outline":
+        """Named furniture is left out only where it has too little to be the story."""
+        built: list[Outline] = []
+        for label, role, inner, text, is_link in reversed(list(preorder(page))):
+            if label == TEXT:
+                wording = text if len(text) <= 16 else f"#{xxhash.xxh3_64_hexdigest(text.encode())}"
+                prose = 0 if is_link else len(text)
+                built.append(Outline(label, [], wording, prose, role, text, int(not is_link)))
+                continue
+            children, prose, n_texts = [], 0, 0
+            is_marked = role in (ARTICLE, MAIN) or label.startswith("h1")
+            for _ in inner:
+                child = built.pop()
+                if child.role != NAMED or child.may_be_story:
+                    children.append(child)
+                    prose, n_texts = prose + child.prose, n_texts + child.n_texts
+                    is_marked |= child.is_marked
+            built.append(Outline(label, children, "", prose, role, "", n_texts, is_marked))
+        return built[0]
+
+    @property
+    def may_be_story(self) -> bool:
+        return self.is_marked or self.n_texts > 1 or self.prose >= STORY_CHARS
 
     def to_json(self) -> str:
         """All that a wrapper learns from, which leaves out the full texts."""
-
-        def listed(node: Outline) -> list:
-            return [node.label, node.role, [*map(listed, node.children)], node.wording, node.prose]
-
-        return json.dumps(listed(self), separators=(",", ":"))
+        listed = [[x.label, len(x.children), x.wording, x.prose] for x in preorder(self)]
+        return json.dumps(listed, separators=(",", ":"))
 
     @staticmethod
     def from_json(text: str) -> "Outline":
-        def built(listed: list) -> Outline:
-            label, role, children, wording, prose = listed
-            return Outline(label, role, [*map(built, children)], wording, prose)
-
-        return built(json.loads(text))
+        built: list[Outline] = []
+        for label, n_children, wording, prose in reversed(json.loads(text)):
+            built.append(Outline(label, [built.pop() for _ in range(n_children)], wording, prose))
+        return built[0]
 
 
 @dataclass
@@ -80,10 +95,9 @@ class Group:
     def unit(self) -> tuple[str, ...]:
         return tuple(part.label for part in self.parts)
 
-    def __str__(self) -> str:
-        body = "".join(map(str, self.parts))
-        quantifier = ["", "?", "+", "*"][self.optional + 2 * self.repeated]
-        return f"({body}){quantifier}" if quantifier else body
+    @property
+    def quantifier(self) -> str:
+        return ["", "?", "+", "*"][self.optional + 2 * self.repeated]
 
 
 @dataclass
@@ -91,7 +105,6 @@ class Part:
     """An element or a text of a template. The part for the whole page is the wrapper."""
 
     label: str
-    role: str
     groups: list[Group] = field(default_factory=list)
     pages: int = 0
     """How many pages had this part."""
@@ -104,42 +117,52 @@ class Part:
     lead: int = 0
     """Its votes that no other wording has cancelled."""
 
+    @property
+    def children(self) -> list["Part"]:
+        return [inner for group in self.groups for inner in group.parts]
+
+    @property
+    def is_known(self) -> bool:
+        return self.pages >= _MIN_PAGES_FOR_CONSTANT
+
     @property
     def is_slot(self) -> bool:
         return self.lead < _MIN_LEAD_FOR_CONSTANT * self.copies
 
     @property
     def is_constant(self) -> bool:
-        return self.label == TEXT and not self.is_slot and self.pages >= _MIN_PAGES_FOR_CONSTANT
-
-    @cached_property
-    def slot_prose(self) -> int:
-        """In a finished wrapper, the prose that is not the template's own."""
-        if self.label == TEXT:
-            return 0 if self.is_constant else self.prose
-        return sum(inner.slot_prose for inner in _inner(self))
-
-    @cached_property
-    def declared_prose(self) -> int:
-        """In a finished wrapper, the prose inside elements that call themselves article or main."""
-        if self.role in (ARTICLE, MAIN):
-            return self.pages + self.prose
-        return sum(inner.declared_prose for inner in _inner(self))
+        return self.label == TEXT and not self.is_slot and self.is_known
 
     def __str__(self) -> str:
-        if self.label == TEXT:
-            return TEXT if self.is_slot else self.wording
-        return f"<{self.label}>{''.join(map(str, self.groups))}</>"
+        def spelling(item: Part | Group | str) -> list:
+            if isinstance(item, str):
+                return []
+            if isinstance(item, Group):
+                return ["(", *item.parts, f"){item.quantifier}"] if item.quantifier else item.parts
+            if item.label == TEXT:
+                return [item.wording if item.wording and not item.is_slot else TEXT]
+            return [f"<{item.label}>", *item.groups, "</>"]
+
+        return "".join(item for item in preorder(self, spelling) if isinstance(item, str))
 
     def to_json(self) -> str:
-        def stored(value: Part | Group) -> dict:
-            return {x.name: getattr(value, x.name) for x in fields(value)}
+        def stored(part: Part) -> list:
+            groups = [[len(x.parts), int(x.optional), int(x.repeated)] for x in part.groups]
+            figures = part.pages, part.copies, part.prose, part.wording, part.lead
+            return [part.label, groups, *figures]
 
-        return json.dumps(self, default=stored, separators=(",", ":"))
+        return json.dumps([*map(stored, preorder(self))], separators=(",", ":"))
 
     @staticmethod
     def from_json(text: str) -> "Part":
-        return json.loads(text, object_hook=lambda x: Group(**x) if "parts" in x else Part(**x))
+        built: list[Part] = []
+        for label, shapes, *figures in reversed(json.loads(text)):
+            groups = [
+                Group([built.pop() for _ in range(n_parts)], bool(optional), bool(repeated))
+                for n_parts, optional, repeated in shapes
+            ]
+            built.append(Part(label, groups, *figures))
+        return built[0]
 
 
 def infer_wrapper(pages: Iterable[Node]) -> Part:
@@ -149,34 +172,65 @@ def infer_wrapper(pages: Iterable[Node]) -> Part:
 
 def fit_wrapper(pages: Iterable[Outline]) -> Part:
     """The wrapper of the pages with these outlines."""
-    wrapper = Part("html", PLAIN)
+    wrapper = Part("html")
     for page in pages:
-        _generalise(wrapper, page, set())
+        waiting, seen = [(wrapper, page)], set()
+        while waiting:
+            waiting += reversed(_generalise(*waiting.pop(), seen))
     return wrapper
 
 
 def merge_wrappers(wrappers: Iterable[Part]) -> Part:
     """One wrapper for the pages behind several, which are used up."""
-    merged = Part("html", PLAIN)
+    merged = Part("html")
     for wrapper in wrappers:
-        _merge(merged, wrapper)
+        waiting = [(merged, wrapper)]
+        while waiting:
+            waiting += _merge(*waiting.pop())
     return merged
 
 
-def shared_parts(part: Part) -> Part:
-    """A wrapper without what a single page had, since that is read from the page itself."""
-    shared = [group for group in part.groups if group.parts[0].pages > 1]
-    return replace(part, groups=[replace(x, parts=[*map(shared_parts, x.parts)]) for x in shared])
+def blur_rare_parts(wrapper: Part) -> Part:
+    """Bound a wrapper's size: of what few pages had in an element, only each bare tag is kept."""
+    for part in preorder(wrapper):
+        groups, blurred = [], {}
+        for group in part.groups:
+            if group.parts[0].pages * _RARITY > wrapper.pages:
+                groups.append(group)
+                continue
+            for tag in (label.partition(".")[0] for label in group.unit):
+                if tag in blurred:
+                    blurred[tag].repeated = True
+                else:
+                    groups.append(blurred.setdefault(tag, Group([Part(tag)], True, group.repeated)))
+        part.groups = groups
+    return wrapper
+
 
+def shared_parts(wrapper: Part) -> Part:
+    """Take out what at most one page had, since that is read from the page itself."""
+    for part in preorder(wrapper):
+        part.groups = [group for group in part.groups if group.parts[0].pages > 1]
+    return wrapper
+
+
+def matching_parts(part: Part | None, nodes: list[Outline]) -> list[Part | None]:
+    """For each child of a node that matches a part, the inner part that it matches, if any."""
+    if part is None:
+        return [None] * len(nodes)
+    if _is_plain_match(part.groups, nodes) and part.groups[0].parts[0].pages:
+        return part.groups[0].parts
+    matches: list[Part | None] = []
+    for group, run in _align(part.groups, nodes):
+        if run:
+            is_match = group is not None and group.parts[0].pages > 0
+            matches += islice(cycle(group.parts if is_match else [None]), len(run.nodes))
+    return matches
 
-def extract_blocks(wrapper: Part, page: Node) -> list[str]:
-    """The texts of a page's article. Where the wrapper finds none, the page gets its own."""
-    outline = Outline.of(page)
-    part, node = _find_article(wrapper, outline)
-    blocks = _article_blocks(part, node)
-    if not blocks or (node.role != ARTICLE and _has_article(outline)):
-        return _article_blocks(*_find_article(fit_wrapper([outline]), outline))
-    return blocks
+
+def _is_plain_match(groups: list[Group], nodes: list[Outline]) -> bool:
+    """Whether there is nothing to align, as in most paragraphs."""
+    return len(nodes) == len(groups) == 1 and groups[0].unit == (nodes[0].label,)
 
 
 class _Run(NamedTuple):
@@ -186,18 +240,27 @@ class _Run(NamedTuple):
     nodes: list[Outline]
 
 
-def _runs(nodes: list[Outline], known_units: set[tuple[str, ...]]) -> list[_Run]:
-    """Fold tandem repeats. A unit that the wrapper knows is recognised even in a single copy."""
+def _runs(nodes: list[Outline], groups: list[Group]) -> list[_Run]:
+    """Fold tandem repeats of any width; a unit reaches up to the next node with its first label.
+
+    A unit that the wrapper knows is recognised even in a single copy.
+    """
     labels = tuple(node.label for node in nodes)
+    widths, last_seen = [1] * len(labels), {}
+    for place, label in enumerate(labels):
+        if label in last_seen:
+            widths[last_seen[label]] = place - last_seen[label]
+        last_seen[label] = place
+    known: dict[str, list[tuple[str, ...]]] = {}
+    for unit in dict.fromkeys(group.unit for group in groups if len(group.parts) > 1):
+        known.setdefault(unit[0], []).append(unit)
+
     runs, start = [], 0
     while start < len(labels):
-        for width in range(1, min(_MAX_UNIT, len(labels) - start) + 1):
-            unit = labels[start : start + width]
-            follows = labels[start + width : start + 2 * width]
-            if unit == follows or (width > 1 and unit in known_units):
-                break
-        else:
-            unit = labels[start : start + 1]
+        unit = labels[start : start + widths[start]]
+        if unit != labels[start + len(unit) : start + 2 * len(unit)]:
+            fitting = (x for x in known.get(unit[0], ()) if x == labels[start : start + len(x)])
+            unit = next(fitting, unit[:1])
         stop = start + len(unit)
         while labels[stop : stop + len(unit)] == unit:
             stop += len(unit)
@@ -206,9 +269,11 @@ def _runs(nodes: list[Outline], known_units: set[tuple[str, ...]]) -> list[_Run]
     return runs
 
 
-def _align(groups: list[Group], nodes: list[Outline]) -> Iterator[tuple[Group | None, _Run | None]]:
+def _align(groups: list[Group], nodes: list[Outline]) -> Iterable[tuple[Group | None, _Run | None]]:
     """Pair groups with the runs of some nodes."""
-    return _pair(groups, _runs(nodes, {group.unit for group in groups}))
+    if _is_plain_match(groups, nodes):
+        return [(groups[0], _Run(groups[0].unit, nodes))]
+    return _pair(groups, _runs(nodes, groups))
 
 
 def _pair[T: (Group, _Run)](
@@ -236,34 +301,33 @@ def _pair[T: (Group, _Run)](
         i, j = next_i + 1, next_j + 1
 
 
-def _generalise(part: Part, node: Outline, seen_on_page: set[int]) -> None:
-    """Widen a part so that it matches one more node."""
+def _generalise(part: Part, node: Outline, seen_on_page: set[int]) -> list[tuple[Part, Outline]]:
+    """Widen a part so that it matches one more node; returns the pairs to go on with inside."""
+    inside = []
     if node.label == TEXT:
         _vote(part, node.wording, 1)
     else:
         groups = []
         for group, run in _align(part.groups, node.children):
-            if group is None:
-                parts = [Part(child.label, child.role) for child in run.nodes[: len(run.unit)]]
-                group = Group(parts, part.pages != 0)
+            group = group or Group([*map(Part, run.unit)], part.pages != 0)
             groups.append(group)
             if run is None:
                 group.optional = True
                 continue
             group.repeated |= len(run.nodes) > len(run.unit)
-            for inner, child in zip(cycle(group.parts), run.nodes):
-                _generalise(inner, child, seen_on_page)
+            inside += zip(cycle(group.parts), run.nodes)
         part.groups = groups
     part.pages += id(part) not in seen_on_page
     part.copies += 1
     part.prose += node.prose
     seen_on_page.add(id(part))
+    return inside
 
 
-def _merge(part: Part, other: Part) -> None:
-    """Widen a part so that it matches all that another does, which stems from other pages."""
+def _merge(part: Part, other: Part) -> list[tuple[Part, Part]]:
+    """Widen a part so that it matches all that another does; returns the pairs inside."""
     _vote(part, other.wording, other.lead)
-    groups = []
+    groups, inside = [], []
     for ours, theirs in _pair(part.groups, other.groups):
         group = ours or theirs
         groups.append(group)
@@ -272,124 +336,15 @@ def _merge(part: Part, other: Part) -> None:
             continue
         group.optional |= theirs.optional
         group.repeated |= theirs.repeated
-        for inner, counterpart in zip(ours.parts, theirs.parts):
-            _merge(inner, counterpart)
+        inside += zip(ours.parts, theirs.parts)
     part.groups = groups
     part.pages += other.pages
     part.copies += other.copies
     part.prose += other.prose
+    return inside
 
 
 def _vote(part: Part, wording: str, votes: int) -> None:
     part.lead += votes if wording == part.wording else -votes
     if part.lead < 0:
         part.wording, part.lead = wording, -part.lead
-
-
-def _inner(part: Part) -> list[Part]:
-    return [inner for group in part.groups for inner in group.parts]
-
-
-def _is_prose(label: str) -> bool:
-    return label.partition(".")[0] in _PROSE_TAGS
-
-
-class _Match(NamedTuple):
-    """A node of a page with the part that it matches, if any."""
-
-    part: Part | None
-    node: Outline
-
-
-def _matched(part: Part | None, node: Outline) -> Iterator[_Match]:
-    for group, run in _align(part.groups if part else [], node.children):
-        if run:
-            yield from map(_Match, cycle(group.parts if group else [None]), run.nodes)
-
-
-def _find_article(wrapper: Part, page: Outline) -> _Match:
-    """Descend towards a declared article, or else while one container holds nearly all prose.
-
-    The way is chosen among this page's elements, so an odd page changes no other page's way.
-    """
-    here = _Match(wrapper, page)
-    slots_only = wrapper.slot_prose > 0
-    while here.node.role != ARTICLE and here.node.children:
-        children = list(_matched(*here))
-        if declared := [child for child in children if _declared_prose(child.node)]:
-            here = max(declared, key=_declared_rank)
-        elif here.node.role != MAIN and (container := _sole_container(children, slots_only)):
-            here = container
-        else:
-            break
-    return here
-
-
-def _declared_prose(node: Outline) -> int:
-    """The prose inside elements that call themselves article or main; an empty one counts 1."""
-    if node.role in (ARTICLE, MAIN):
-        return 1 + node.prose
-    return sum(map(_declared_prose, node.children))
-
-
-def _declared_rank(match: _Match) -> tuple[float, int]:
-    """The site's usual article comes first. Of repeated ones, such as teasers, the longest does."""
-    part, own = match.part, _declared_prose(match.node)
-    return part.declared_prose / part.pages if part and part.declared_prose else own, own
-
-
-def _sole_container(children: list[_Match], slots_only: bool) -> _Match | None:
-    """The child that usually holds nearly all prose, unless the article goes on beside it."""
-    weights = [
-        (part.slot_prose if slots_only else part.prose) / part.pages if part else node.prose
-        for part, node in children
-    ]
-    fullest = children[weights.index(max(weights))]
-    if not fullest.node.children or max(weights) < _ARTICLE_SHARE * sum(weights):
-        return None
-    pages = fullest.part.pages if fullest.part else 1
-
-    def continues_article(part: Part | None, node: Outline) -> bool:
-        is_unusual = pages > 1 and not _is_usual(part, pages)
-        if not (is_unusual or _is_prose(node.label) or node.label == fullest.node.label):
-            return False
-        return _has_own_prose(part, node, pages) if slots_only else node.prose > 0
-
-    return None if any(continues_article(*x) for x in children if x is not fullest) else fullest
-
-
-def _is_usual(part: Part | None, pages: int) -> bool:
-    return part is not None and part.pages >= _USUAL_SHARE * pages
-
-
-def _is_fixed(part: Part | None, text: Outline, pages: int) -> bool:
-    return _is_usual(part, pages) and part.is_constant and part.wording == text.wording
-
-
-def _has_own_prose(part: Part | None, node: Outline, pages: int) -> bool:
-    if node.label == TEXT:
-        return node.prose > 0 and not _is_fixed(part, node, pages)
-    return any(_has_own_prose(*child, pages) for child in _matched(part, node))
-
-
-def _article_blocks(article: Part | None, node: Outline) -> list[str]:
-    """All texts but the template's own and link lists; a declared article keeps all its prose."""
-    has_slots, is_declared = article is not None and article.slot_prose > 0, node.role == ARTICLE
-
-    def blocks(part: Part | None, element: Outline) -> Iterator[str]:
-        keeps_all = is_declared and _is_prose(element.label)
-        is_menu_like = element.label.partition(".")[0] in ("li", "div", "td", "html")
-        for inner, child in _matched(part, element):
-            if child.label != TEXT:
-                yield from blocks(inner, child)
-                continue
-            is_template = has_slots and _is_fixed(inner, child, article.pages)
-            is_link = child.prose == 0
-            if keeps_all or not (is_template or (is_link and is_menu_like)):
-                yield child.text
-
-    return list(blocks(article, node))
-
-
-def _has_article(node: Outline) -> bool:
-    return node.role == ARTICLE or any(map(_has_article, node.children))

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from phrasecast.llm import queries
+from phrasecast.llm.articles import extract_blocks
 from phrasecast.llm.html_extraction import extract_main_text, infer_wrappers
 from phrasecast.llm.html_tokens import parse
-from phrasecast.llm.wrappers import Part, extract_blocks, infer_wrapper
+from phrasecast.llm.wrappers import Part, blur_rare_parts, infer_wrapper, merge_wrappers
 from tests.llm.support import prose, scribbles
 from tests.support import frame, rows_of, sample_dir
 
@@ -212,3 +213,110 @@ def test_a_few_pages_of_a_large_host_neither_make_nor_break_template_text():
     wrapper = infer_wrapper(map(parse, [reworded, *map(unmarked_page, range(5, 100)), *quoted]))
     assert extract_blocks(wrapper, parse(quoted[0])) == [*story(1), "Quote"]
     assert extract_blocks(wrapper, parse(unmarked_page(5))) == story(5)
+
+
+def long_story(n):
+    return [f"Story {n}", *(" ".join(prose(100 * n + i, 30).split()) for i in range(10))]
+
+
+def filled(layout, n):
+    """A layout with the story's ``title`` and ``first``, ``second`` and ``third`` parts."""
+    title, *blocks = long_story(n)
+    first, second, third = (
+        "".join(f"<p>{text}</p>" for text in part) for part in (blocks[:1], blocks[1:6], blocks[6:])
+    )
+    remarks = [prose(-100 * n - i, 90) for i in range(12)]
+    return layout.format(
+        title=title,
+        first=first,
+        second=second,
+        third=third,
+        body=first + second + third,
+        story=f"<h1>{title}</h1>{first}{second}{third}",
+        line=f"Read on about case {n}",
+        chatter="".join(f"<p>{text}</p>" for text in remarks),
+        posts="".join(f"<article><h4>Reader {n}</h4><p>{text}</p></article>" for text in remarks),
+    )
+
+
+MISLEADING_LAYOUTS = [
+    '<main><article class="post topic-social">{story}</article></main>',
+    '<div class="content sidebar-right"><article>{story}</article></div>',
+    '<div class="sidebar-right"><article>{story}</article><div class=ad>{line}</div></div>',
+    "<form id=aspnetForm><div id=content>{story}</div></form>",
+    "<form id=aspnetForm><div id=content><h2>{title}</h2>{body}</div></form>",
+    "<div>{story}</div><article><p>{line}</p></article>",
+    "<main><article><h1>{line}</h1></article><div class=x><h2>{title}</h2>{body}</div></main>",
+    "<article><h1>{title}</h1><section id=binary-search>{first}</section>"
+    "<section id=related-work>{second}</section><section id=social-history>{third}</section>"
+    "<section id=related-posts><p>{line}</p></section></article>",
+    "<article><header class=entry-header><h1>{title}</h1>{first}</header>{second}{third}</article>",
+    "<main><h1>{title}</h1>{first}<article>{second}{third}</article></main>",
+    "<main><header><h1>{title}</h1></header><article>{body}</article></main>",
+    "<main><article><h1>{title}</h1>{first}{second}</article><article>{third}</article>"
+    "<article><h2><a href=/>Next</a></h2><p>{line}</p></article></main>",
+    "<nav><a href=/>Home</a><div>{story}</div>",
+    "<article>{story}</article><div class=comments><h2>{line}</h2>{chatter}</div>",
+    "<article>{story}</article><div class=voices>{chatter}</div>",
+    "<div class=x><h2>{title}</h2>{body}</div><section id=comments>{posts}</section>",
+    *("<div>" * n + "<form><article>{story}</article><p>{line}</p></form>" for n in (59, 70, 500)),
+]
+
+
+def assert_site_reads(layout):
+    frame_of_site = "<header><h1>Site</h1><p>All the news</p></header>{}<footer>Imprint</footer>"
+    pages = [parse(frame_of_site.format(filled(layout, n))) for n in range(40)]
+    wrapper = infer_wrapper(pages)
+    assert [extract_blocks(wrapper, page) for page in pages] == [*map(long_story, range(40))]
+
+
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS, ids=range(len(MISLEADING_LAYOUTS)))
+def test_misleading_tags_and_names_cost_no_article_text(layout):
+    assert alone(filled(layout, 1)) == long_story(1)
+    assert_site_reads(layout)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=content><p>Welcome!</p></div><div class=sidebar><h2>{title}</h2>{body}</div>",
+        "<div class=story>{line}</div><div id=comments><p>{title}</p>{body}</div>",
+        "<aside><div class=promo><h3>{title}</h3>{body}<div class=ad>{line}</div></div></aside>",
+        "<article><h1>{title}</h1>{first}<div id=binary-search>{second}</div>{third}</article>",
+        "<div class=page-header><h1>{title}</h1></div><div class=x>{body}</div>",
+    ],
+)
+def test_the_wrapper_alone_finds_a_story_under_a_furnitures_name(layout):
+    assert alone(filled(layout, 1)) != long_story(1)
+    assert_site_reads(layout)
+
+
+def test_repeats_of_any_width_are_folded():
+    record = "<h3>a{0}</h3><p>b{0}</p><pre>c{0}</pre><h4>d{0}</h4><div>e{0}</div>"
+    wrapper = infer_wrapper([parse("".join(map(record.format, range(3))))])
+    unit = "".join(f"<{tag}>#text</>" for tag in ("h3", "p", "pre", "h4", "div"))
+    assert str(wrapper) == f"<html>({unit})+</>"
+
+
+def sectioned_page(n):
+    names = scribbles(n, ["ka", "lo", "mi", "ne", "ru"], 3, 12)
+    sections = "".join(f"<section id={name}><p>Part {n}{name}</p></section>" for name in names)
+    return f"<article><h1>Story {n}</h1>{sections}</article>"
+
+
+def test_a_wrapper_that_is_passed_on_does_not_grow_with_the_host():
+    lots = [map(sectioned_page, range(start, start + 256)) for start in range(0, 2048, 256)]
+    wrappers = [blur_rare_parts(infer_wrapper(map(parse, lot))) for lot in lots]
+    assert max(len(wrapper.to_json()) for wrapper in wrappers) < 3000
+    assert len(blur_rare_parts(merge_wrappers(wrappers)).to_json()) < 3000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_host_is_merged_in_a_tree_with_deep_pages_and_a_map_column(spark):
+    htmls = [*map(unmarked_page, range(60)), "<div>" * 5000 + "<article><p>Deep</p></article>No"]
+    rows = [(n, "http://site.example/", page) for n, page in enumerate(htmls)]
+    pages = frame(spark, PAGES, rows).withColumn("headers", F.expr("map('etag', page_id)"))
+    wrappers = infer_wrappers(pages, pages_per_host=6, fan_in=3)
+    assert Part.from_json(wrappers.first().wrapper).pages == 61
+    found = extract_main_text(pages, wrappers).select("headers.etag", "text")
+    assert dict(rows_of(found)) == {n: "\n".join(story(n)) for n in range(60)} | {60: "Deep"}
