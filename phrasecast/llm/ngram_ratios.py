@@ -1,9 +1,15 @@
-"""Log-likelihood ratios of hashed n-grams, in a table that grows with the corpus.
+"""Log-likelihood ratios of hashed n-grams, in a table that grows with the trusted texts.
 
-The buckets are cut into shards, one row each. Tasks and shards exchange compressed arrays, one for
-each slice of texts and shard, since a row for each n-gram would be many times the corpus.
+Each multinomial is taken over its own total, and the trusted one is smoothed by mixing in a fixed
+share of the raw one. An n-gram that no trusted text has therefore gets the same low ratio, however
+small a part of the corpus is trusted.
+
+The buckets are cut into at most 4,096 shards, one row each. Tasks and shards exchange compressed
+arrays, since a row for each n-gram would be many times the corpus. Where the session has more
+shuffle partitions than there are shards, each shard's traffic is divided among several lanes.
 """
 
+import math
 import string
 from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
@@ -23,8 +29,12 @@ from phrasecast.llm.columns import or_empty
 from phrasecast.scaling.joins import broadcast_limit
 from phrasecast.scaling.scratch import materialize
 
-_BUCKETS_PER_NGRAM = 4
-_MIN_BUCKETS = 1 << 16
+RAW_SHARE = 0.02
+"""The weight of the raw multinomial in the smoothed trusted one."""
+
+_BUCKETS_PER_NGRAM = 8
+_MIN_BUCKETS = 1 << 20
+_MAX_BUCKETS = 1 << 34
 _MIN_SHARDS = 64
 _MAX_SHARD_WIDTH = 1 << 22
 _SKETCH_SIZE = 4096
@@ -33,20 +43,38 @@ _PUNCTUATION_OR_ZERO = np.array([b * (chr(b) in string.punctuation) for b in ran
 _Batches = Iterator[pa.RecordBatch]
 
 
+class Totals(NamedTuple):
+    """The n-grams of all texts, and those of the two halves of the trusted ones."""
+
+    raw: int
+    one_half: int
+    other_half: int
+
+    @property
+    def unseen(self) -> float:
+        """The log ratio of an n-gram that no trusted text has; 0 if there are no such texts."""
+        return math.log(RAW_SHARE) if self.one_half or self.other_half else 0.0
+
+    def gains(self, raw: np.ndarray, trusted: np.ndarray, all_trusted: int) -> np.ndarray:
+        """How far the log ratios of used buckets lie above ``unseen``."""
+        odds = (trusted / max(all_trusted, 1)) / (raw / self.raw)
+        return np.log1p(odds * (1 - RAW_SHARE) / RAW_SHARE)
+
+
 class RatioTable(NamedTuple):
     """The counts behind the ratios, stored in Spark."""
 
     shards: DataFrame
-    """Per ``shard``, ``data``: its used buckets with their raw and their trusted counts."""
+    """Per ``shard``, ``data``: its used buckets, with counts as in ``Totals``."""
     buckets: int
-    n_ngrams: int
-    trusted_share: float
+    totals: Totals
 
 
 def enough_buckets(docs: DataFrame) -> int:
-    """A power of two that leaves most of the corpus's distinct n-grams a bucket of their own.
+    """A power of two, of which the distinct n-grams of some texts fill an eighth at most.
 
-    Their number is estimated from the smallest hashes of all documents, to within a few percent.
+    Their number is estimated from the smallest hashes of all these texts, to within a few percent.
+    Beyond two billion of them the table gets fuller instead, which ``fair_threshold`` allows for.
     """
 
     @releasing_memory
@@ -64,54 +92,94 @@ def enough_buckets(docs: DataFrame) -> int:
     sketch = hashes.orderBy("fraction").limit(_SKETCH_SIZE)
     n_hashes, largest = sketch.agg(F.count("*"), F.max("fraction")).first()
     n_distinct = n_hashes if n_hashes < _SKETCH_SIZE else int(n_hashes / largest)
-    return max(_MIN_BUCKETS, 1 << (_BUCKETS_PER_NGRAM * n_distinct).bit_length())
+    return min(max(_MIN_BUCKETS, 1 << (_BUCKETS_PER_NGRAM * n_distinct).bit_length()), _MAX_BUCKETS)
 
 
 def count_ngrams(texts: DataFrame, buckets: int) -> RatioTable:
-    """Count the n-grams of every ``text``, and apart from that those of the ``trusted`` ones."""
-    width = _shard_width(buckets)
+    """Count the n-grams of every ``text``, and apart from that those of the ``trusted`` ones.
+
+    Trusted texts are dealt into two halves by their hashes, so that copies stay together.
+    """
+    width, n_kinds = _shard_width(buckets), len(Totals._fields)
 
     @releasing_memory
     def count(batches: _Batches) -> _Batches:
         for batch in sliced(batches, "text"):
-            is_trusted = to_numpy(batch["trusted"])
+            kinds = to_numpy(batch["kind"])
             ngrams = hashed_ngrams(Words.split(batch["text"]), buckets)
-            cells = np.concatenate([2 * found + is_trusted[rows] for rows, found in ngrams])
-            if pieces := _by_shard(*np.unique(cells, return_counts=True), 2 * width):
+            cells = np.concatenate([n_kinds * found + kinds[rows] for rows, found in ngrams])
+            if pieces := _by_shard(*np.unique(cells, return_counts=True), n_kinds * width):
                 yield pa.record_batch({"shard": [*pieces], "data": [*pieces.values()]})
 
-    def add_up(shard: int, pieces: Iterator[dict]) -> _Batches:
-        counts = np.zeros(2 * width, np.int64)
+    def summed(pieces: Iterator[dict]) -> np.ndarray:
+        counts = np.zeros(n_kinds * width, np.int64)
         for piece in pieces:
             gaps, more = _unpack(piece["data"], 2)
             counts[np.cumsum(gaps)] += more
-        used = np.flatnonzero(counts[::2] | counts[1::2])
-        target = counts[2 * used + 1]
-        raw = counts[2 * used] + target
-        data = _pack(np.diff(used, prepend=0), raw, target)
-        totals = {"raw": [raw.sum()], "target": [target.sum()]}
+        return counts
+
+    def add_up_lane(key: tuple[int, int], pieces: Iterator[dict]) -> _Batches:
+        used = np.flatnonzero(counts := summed(pieces))
+        data = _pack(np.diff(used, prepend=0), counts[used])
+        yield pa.record_batch({"shard": key[:1], "data": [data]})
+
+    def add_up_shard(shard: int, pieces: Iterator[dict]) -> _Batches:
+        untrusted, *halves = summed(pieces).reshape(-1, n_kinds).T
+        used = np.flatnonzero(raw := untrusted + sum(halves))
+        counts = [column[used] for column in (raw, *halves)]
+        totals = {name: [column.sum()] for name, column in zip(Totals._fields, counts)}
+        data = _pack(np.diff(used, prepend=0), *counts)
         yield pa.record_batch({"shard": [shard], "data": [data], **totals})
 
-    pieces = texts.mapInArrow(count, "shard BIGINT, data BINARY")
-    schema = "shard BIGINT, data BINARY, raw BIGINT, target BIGINT"
-    shards = materialize(_per_group(pieces, ["shard"], add_up, schema))
-    raw, target = shards.agg(F.sum("raw"), F.sum("target")).first()
-    return RatioTable(shards.select("shard", "data"), buckets, raw or 0, target / raw if raw else 0)
+    kind = F.when(F.col("trusted"), 1 + F.pmod(F.xxhash64("text"), F.lit(2))).otherwise(0)
+    schema = "shard BIGINT, data BINARY"
+    pieces = texts.select("text", kind.alias("kind")).mapInArrow(count, schema)
+    if (n_lanes := _n_lanes(texts, buckets)) > 1:
+        laned = pieces.withColumn("lane", F.spark_partition_id() % n_lanes)
+        pieces = _per_group(laned, ["shard", "lane"], [], add_up_lane, schema)
+    schema += "".join(f", {name} BIGINT" for name in Totals._fields)
+    shards = materialize(_per_group(pieces, ["shard"], [], add_up_shard, schema))
+    totals = Totals(*shards.agg(*[F.zeroifnull(F.sum(name)) for name in Totals._fields]).first())
+    return RatioTable(shards.select("shard", "data"), buckets, totals)
 
 
-def frequent_ratios(table: RatioTable, min_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that were counted at least so often, in ascending order, and their ratios."""
-    width, share = _shard_width(table.buckets), table.trusted_share
+def fair_threshold(table: RatioTable) -> float:
+    """Halfway between the mean log ratios of held-out trusted text and of random words.
+
+    For the first, each half of the trusted texts is scored by the counts of the other. For the
+    second, words fall into any bucket, and their shapes, the other half of all n-grams, score 0.
+    """
+    totals = table.totals
+
+    @releasing_memory
+    def score(batches: _Batches) -> _Batches:
+        for row in _rows(batches):
+            _, raw, one, other = _unpack(row["data"], 4)
+            held_out = one * totals.gains(raw, other, totals.other_half)
+            held_out += other * totals.gains(raw, one, totals.one_half)
+            anywhere = totals.gains(raw, one + other, totals.one_half + totals.other_half)
+            yield pa.record_batch({"held_out": [held_out.sum()], "anywhere": [anywhere.sum()]})
+
+    per_shard = table.shards.mapInArrow(score, "held_out DOUBLE, anywhere DOUBLE").toArrow()
+    held_out, anywhere = (math.fsum(column.to_pylist()) for column in per_shard.columns)
+    trusted = totals.unseen + held_out / max(totals.one_half + totals.other_half, 1)
+    random_words = (totals.unseen + anywhere / table.buckets) / 2
+    return (trusted + random_words) / 2
+
+
+def frequent_gains(table: RatioTable, min_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that were counted at least so often, in ascending order, and their gains."""
+    width, totals = _shard_width(table.buckets), table.totals
 
     @releasing_memory
     def pick(batches: _Batches) -> _Batches:
         for row in _rows(batches):
-            used, raw, ratios = _read_shard(row["data"], share)
+            used, raw, gains = _read_shard(row["data"], totals)
             chosen = raw >= min_count
             buckets = row["shard"] * width + used[chosen]
-            yield pa.record_batch({"bucket": buckets, "ratio": ratios[chosen]})
+            yield pa.record_batch({"bucket": buckets, "gain": gains[chosen]})
 
-    picked = table.shards.mapInArrow(pick, "bucket BIGINT, ratio DOUBLE").toArrow()
+    picked = table.shards.mapInArrow(pick, "bucket BIGINT, gain DOUBLE").toArrow()
     return tuple(column.to_numpy() for column in picked.sort_by("bucket").columns)
 
 
@@ -125,9 +193,9 @@ def mean_log_ratios(docs: DataFrame, table: RatioTable) -> DataFrame:
 
     Frequent buckets are broadcast, and all others are looked up in their shards.
     """
-    buckets, width, share = table.buckets, _shard_width(table.buckets), table.trusted_share
+    buckets, width, counted = table.buckets, _shard_width(table.buckets), table.totals
     room = max(broadcast_limit(docs.sparkSession) // 16, 1)
-    frequent, their_ratios = frequent_ratios(table, table.n_ngrams // room + 1)
+    frequent, their_gains = frequent_gains(table, counted.raw // room + 1)
 
     @releasing_memory
     def ask(batches: _Batches) -> _Batches:
@@ -139,7 +207,7 @@ def mean_log_ratios(docs: DataFrame, table: RatioTable) -> DataFrame:
             for rows, found in hashed_ngrams(Words.split(batch["text"]), buckets):
                 places = to_numpy(pc.index_in(found, pa.array(frequent)).fill_null(-1))
                 known = places >= 0
-                totals += np.bincount(rows[known], their_ratios[places[known]], len(keys))
+                totals += np.bincount(rows[known], their_gains[places[known]], len(keys))
                 n_ngrams += np.bincount(rows, minlength=len(keys))
                 rare.append(found[~known] * len(keys) + rows[~known])
             pieces = _by_shard(*np.divmod(np.sort(np.concatenate(rare)), len(keys)), width)
@@ -150,16 +218,17 @@ def mean_log_ratios(docs: DataFrame, table: RatioTable) -> DataFrame:
                 {"shard": [*pieces], "data": [*pieces.values()], "slice": [name] * len(pieces)}
             )
 
-    def answer(shard: int, pieces: Iterator[dict]) -> _Batches:
-        ratios = np.zeros(width if shard >= 0 else 0)
+    def answer(key: tuple[int, int], pieces: Iterator[dict]) -> _Batches:
+        shard, _ = key
+        gains = np.zeros(width if shard >= 0 else 0)
         for piece in pieces:
             if piece["slice"] is None:
-                used, _, stored = _read_shard(piece["data"], share)
-                ratios[used] = stored
+                used, _, stored = _read_shard(piece["data"], counted)
+                gains[used] = stored
                 continue
             if shard >= 0:
                 gaps, rows = _unpack(piece["data"], 2)
-                sums = np.bincount(rows, ratios[np.cumsum(gaps)])
+                sums = np.bincount(rows, gains[np.cumsum(gaps)])
                 rows = np.flatnonzero(sums)
                 piece["data"] = _pack(np.diff(rows, prepend=0), sums[rows])
             yield pa.RecordBatch.from_pylist([piece])
@@ -174,13 +243,19 @@ def mean_log_ratios(docs: DataFrame, table: RatioTable) -> DataFrame:
             gaps, sums = _unpack(data, 2)
             totals[np.cumsum(gaps)] += sums.view(np.float64)
         keys = [halves.tobytes() for halves in own[:2].T]
-        yield pa.record_batch({"key": keys, "log_ratio": totals / np.maximum(own[3], 1)})
+        means = (totals + counted.unseen * own[3]) / np.maximum(own[3], 1)
+        yield pa.record_batch({"key": keys, "log_ratio": means})
 
     schema = "shard BIGINT, data BINARY, slice BINARY"
-    asked = docs.select(text_key(), or_empty("text").alias("text")).mapInArrow(ask, schema)
-    with_shards = asked.unionByName(table.shards, allowMissingColumns=True)
-    answered = _per_group(with_shards, ["shard", "slice"], answer, schema)
-    means = _per_group(answered, ["slice", "shard"], average, "key BINARY, log_ratio DOUBLE")
+    # Sorted, a repeated task cuts the same slices, in whatever order it gets its rows.
+    texts = docs.select(text_key(), or_empty("text").alias("text")).sortWithinPartitions("key")
+    n_lanes = F.lit(_n_lanes(docs, buckets))
+    asked = texts.mapInArrow(ask, schema).withColumn("lane", F.pmod(F.xxhash64("slice"), n_lanes))
+    shards = table.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    with_shards = asked.unionByName(shards, allowMissingColumns=True)
+    schema += ", lane BIGINT"
+    answered = _per_group(with_shards, ["shard", "lane"], ["slice"], answer, schema)
+    means = _per_group(answered, ["slice"], ["shard"], average, "key BINARY, log_ratio DOUBLE")
     return materialize(means.groupBy("key").agg(F.min("log_ratio").alias("log_ratio")))
 
 
@@ -216,10 +291,15 @@ def _shard_width(buckets: int) -> int:
     return min(_MAX_SHARD_WIDTH, max(buckets // _MIN_SHARDS, 1))
 
 
-def _read_shard(data: bytes, trusted_share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places of a shard's used buckets, their raw counts and their ratios."""
-    gaps, raw, target = _unpack(data, 3)
-    return np.cumsum(gaps), raw, np.log((target + 1) / (raw * trusted_share + 1))
+def _n_lanes(docs: DataFrame, buckets: int) -> int:
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_partitions * _shard_width(buckets) // buckets, 1)
+
+
+def _read_shard(data: bytes, totals: Totals) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of a shard's used buckets, their raw counts and their gains."""
+    gaps, raw, one, other = _unpack(data, 4)
+    return np.cumsum(gaps), raw, totals.gains(raw, one + other, totals.one_half + totals.other_half)
 
 
 def _by_shard(ascending: np.ndarray, values: np.ndarray, width: int) -> dict[int, bytes]:
@@ -248,13 +328,13 @@ def _rows(batches: _Batches) -> Iterator[dict]:
 
 
 def _per_group(
-    rows: DataFrame, order: list[str], handle: Callable[..., _Batches], schema: str
+    rows: DataFrame, keys: list[str], order: list[str], handle: Callable[..., _Batches], schema: str
 ) -> DataFrame:
-    """Stream each group of the first column in ``order`` through ``handle``, sorted by the rest."""
+    """Stream each group through ``handle``, after its key and with its rows in ``order``."""
 
     @releasing_memory
     def run(batches: _Batches) -> _Batches:
-        for key, group in groupby(_rows(batches), itemgetter(order[0])):
+        for key, group in groupby(_rows(batches), itemgetter(*keys)):
             yield from handle(key, group)
 
-    return rows.repartition(order[0]).sortWithinPartitions(*order).mapInArrow(run, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)

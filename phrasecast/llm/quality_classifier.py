@@ -1,5 +1,6 @@
 """A learned quality score: boosted trees over statistics of the text, and of nothing else."""
 
+import math
 import string
 
 import numpy as np
@@ -12,6 +13,7 @@ from phrasecast.llm.batches import Columns, Words, annotate, as_lists, to_numpy
 from phrasecast.llm.boosting import Forest, fit_forest
 from phrasecast.llm.columns import with_fields
 from phrasecast.llm.text_statistics import basic_counts, character_counts, ids_within_texts
+from phrasecast.scaling.scratch import materialize
 
 STATISTICS = (
     "words",
@@ -34,7 +36,11 @@ STATISTICS = (
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """Add ``statistics``, the figures of ``STATISTICS``; all are 0 for a null or empty text."""
+    """Add ``statistics``, the figures of ``STATISTICS``; all are 0 for a null or empty text.
+
+    Every row stays, repeated ones too. Other columns pass through whatever they hold, unless they
+    have that name. A very long text needs about 30 bytes of memory per byte.
+    """
     return annotate(docs, "statistics ARRAY<DOUBLE>", _statistics)
 
 
@@ -48,16 +54,19 @@ def fit_quality_model(
     """Fit the classifier to ``labels`` (``doc_id``, ``quality``) on ``with_statistics`` rows.
 
     At most ``max_rows`` labelled rows reach the fit, chosen by a hash of their ids so that reruns
-    agree. Labels other than 0 and 1, null ids and unknown ids are ignored, and a repeated label
-    counts once. Without any label the model scores everything 0.5.
+    agree, and before any statistics are shuffled. Labels other than 0 and 1, null ids and unknown
+    ids are ignored. A repeated label counts once, and of several rows with one id the wordiest
+    does. Without any label the model scores everything 0.5.
     """
     known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).distinct()
+    chosen = _lowest_hashes(materialize(known.join(measured, "doc_id", "left_semi")), max_rows)
     sample = (
         measured.select("doc_id", "statistics")
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "quality", "statistics")
-        .limit(max_rows)
+        .join(F.broadcast(chosen), "doc_id")  # at most max_rows rows
+        .groupBy("doc_id", "quality")
+        .agg(F.max("statistics").alias("statistics"))
         .toArrow()
+        .sort_by([("doc_id", "ascending"), ("quality", "ascending")])
     )
     rows = _as_matrix(sample["statistics"].combine_chunks())
     return fit_forest(rows, sample["quality"].to_numpy(), n_trees, depth)
@@ -66,7 +75,8 @@ def fit_quality_model(
 def score_quality(measured: DataFrame, model: Forest) -> DataFrame:
     """Add ``score``, the probability of good quality, to every ``with_statistics`` row.
 
-    Equal texts get equal scores, null and empty texts too, and an empty table stays empty.
+    Equal texts get equal scores, null and empty texts too, and an empty table stays empty. An
+    earlier column ``score`` is replaced.
     """
 
     @F.arrow_udf("double")
@@ -76,6 +86,13 @@ def score_quality(measured: DataFrame, model: Forest) -> DataFrame:
     return with_fields(measured, F.struct(probability("statistics").alias("score")))
 
 
+def _lowest_hashes(labels: DataFrame, count: int) -> DataFrame:
+    """So many labels, by the hashes of their ids. A cut-off first leaves only a few more."""
+    share = (count + 10 * math.sqrt(count) + 30) / max(labels.count(), 1)
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    return labels.where(place <= share).orderBy(place, "doc_id", "quality").limit(count)
+
+
 def _as_matrix(statistics: pa.ListArray) -> np.ndarray:
     return to_numpy(statistics.flatten()).reshape(-1, len(STATISTICS))
 

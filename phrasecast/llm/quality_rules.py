@@ -2,10 +2,12 @@
 
 Two multinomials over hashed n-grams are counted: one on the trusted documents and one on the whole
 raw corpus. A document's score is its mean log-likelihood ratio per n-gram, so it does not depend on
-length. Text like the trusted documents scores near or above 0, and menus, shouting and symbol
-noise score far below.
+length. The threshold lies halfway between what held-out trusted text and random words score, so it
+follows the amount of trusted text. Keyword spam, menus, shouting and symbol noise fall below it.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +19,8 @@ from phrasecast.llm.ngram_ratios import (
     RatioTable,
     count_ngrams,
     enough_buckets,
-    frequent_ratios,
+    fair_threshold,
+    frequent_gains,
     hashed_ngrams,
     mean_log_ratios,
     text_key,
@@ -35,17 +38,21 @@ _RULES = (
 _VERDICT = f"{_RULES}, kept BOOLEAN, log_ratio DOUBLE"
 
 
-def fit_log_ratios(
-    docs: DataFrame, trusted: DataFrame, buckets: int | None = None
-) -> np.ndarray | RatioTable:
-    """The log of each bucket's probability in trusted documents over that in all of ``docs``.
+class LogRatios(NamedTuple):
+    """The log ratio of each bucket, and the least mean of them that a document needs."""
+
+    by_bucket: np.ndarray | RatioTable
+    """An array if that is small enough to broadcast; else the ratios stay in Spark."""
+    threshold: float
 
-    ``trusted`` lists ``doc_id`` values; nulls, repeats and unknown ids in it have no effect. Every
-    document is counted. Both multinomials get the same smoothing mass, so a bucket with little
-    evidence has a ratio near 0, and without trusted text all ratios are 0.
 
-    Collisions pull ratios towards 0, so by default ``buckets`` grows with the distinct n-grams.
-    The ratios come as an array if that is small enough to broadcast, and else stay in Spark.
+def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int | None = None) -> LogRatios:
+    """The log of each bucket's probability in trusted documents over that in all of ``docs``.
+
+    ``trusted`` lists ``doc_id`` values; nulls, repeats and unknown ids in it have no effect. It
+    needs documents of every language that is to be kept. Every document is counted, repeated rows
+    again. Without trusted text, all ratios and the threshold are 0. By default ``buckets`` grows
+    with the trusted texts' distinct n-grams, and not with the raw corpus.
     """
     use_small_batches(docs.sparkSession)
     marks = trusted.select("doc_id", F.lit(True).alias("mark")).distinct()
@@ -54,26 +61,28 @@ def fit_log_ratios(
         .join(broadcast_if_small(marks, row_bytes=16), "doc_id", "left")
         .select("text", F.col("mark").isNotNull().alias("trusted"))
     )
-    table = count_ngrams(texts, buckets or enough_buckets(docs))
+    table = count_ngrams(texts, buckets or enough_buckets(texts.where("trusted")))
     if 8 * table.buckets > broadcast_limit(docs.sparkSession):
-        return table
-    used, ratios = frequent_ratios(table, min_count=1)
-    log_ratios = np.zeros(table.buckets)
-    log_ratios[used] = ratios
-    return log_ratios
+        return LogRatios(table, fair_threshold(table))
+    used, gains = frequent_gains(table, min_count=1)
+    by_bucket = np.full(table.buckets, table.totals.unseen)
+    by_bucket[used] += gains
+    return LogRatios(by_bucket, fair_threshold(table))
 
 
-def judge_quality(
-    docs: DataFrame, log_ratios: np.ndarray | RatioTable, threshold: float = -0.5
-) -> DataFrame:
+def judge_quality(docs: DataFrame, model: LogRatios, threshold: float | None = None) -> DataFrame:
     """Add a verdict to every document, with the figures behind it.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` are counts
     over the whole text. ``base_failed`` holds below 20 words, or if over 30% of the words lie in
     repeated eight-word windows. ``kept`` holds for the others if their ``log_ratio`` is at least
-    ``threshold``; a tie is kept. A null or empty text has all figures 0 and fails. Equal texts get
-    equal verdicts, and an empty table stays empty.
+    ``threshold``, by default the model's; a tie is kept.
+
+    A null or empty text has all figures 0 and fails. Every row stays, equal texts get equal
+    verdicts, and an empty table stays empty. Other columns pass through whatever they hold, unless
+    they have the name of an added one. A very long text needs about 50 bytes of memory per byte.
     """
+    log_ratios, threshold = model.by_bucket, model.threshold if threshold is None else threshold
     if isinstance(log_ratios, RatioTable):
         return _judge_by_join(docs, log_ratios, threshold)
 

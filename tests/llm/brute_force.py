@@ -5,7 +5,7 @@ import re
 import string
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import chain, combinations, groupby, pairwise
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -195,3 +195,54 @@ def top_scores(queries: list[tuple], corpus: list[tuple], k: int, scale: float)
         best = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in others)[:k]
         found += [(query_id, rank, i, -loss) for rank, (loss, i) in enumerate(best, 1)]
     return found
+
+
+def log_ratios(texts: list[str | None], n_trusted: int) -> list[float]:
+    """Each text's mean log ratio of unhashed n-grams, the first texts against all."""
+
+    def ngrams(text: str | None) -> list:
+        words = words_of(text)
+        ends = [(b"a" + word.encode())[-2:].decode("latin-1") for word in words]
+        marks = ["".join(x if x in string.punctuation else "a" for x in end) for end in ends]
+        shapes = [(word.isupper(), mark) for word, mark in zip(words, marks)]
+        return [*words, *pairwise(words), *shapes, *pairwise(shapes)]
+
+    listed = list(map(ngrams, texts))
+    raw, trusted = (Counter(chain(*some)) for some in (listed, listed[:n_trusted]))
+
+    def log_ratio(ngram: object) -> float:
+        in_raw = raw[ngram] / raw.total()
+        return math.log((0.98 * trusted[ngram] / trusted.total() + 0.02 * in_raw) / in_raw)
+
+    return [sum(map(log_ratio, text)) / max(len(text), 1) for text in listed]
+
+
+def document_statistics(text: str | None) -> list[float]:
+    """The figures that the quality classifier reads, in its order."""
+    words, n_lines = words_of(text), (text or "").count("\n") + 1
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, _ = rule_counts(text)
+    per_word = [
+        word_chars,
+        n_symbols,
+        *(sum(x in marks for x in text or "") for marks in (string.digits, "!?", ".", ",;")),
+        sum(map(str.isupper, words)),
+        sum(map(str.isalpha, words)),
+        sum(len(word) <= 3 for word in words),
+        len(set(words)),
+        max(Counter(words).values(), default=0),
+        sum(a == b for a, b in pairwise(words)),
+        n_repeat_words,
+    ]
+    shares = [count / max(n_words, 1) for count in per_word]
+    return [n_words, n_words / n_lines, n_dup_lines / n_lines, *shares]
+
+
+def walk_trees(forest: tuple, row: list[float]) -> float:
+    """A forest's probability for one row, tree by tree and node by node."""
+    *arrays, margin = forest
+    for features, thresholds, leaves in zip(*arrays):
+        node = 0
+        while node < len(features):
+            node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
+        margin += leaves[node - len(features)]
+    return 1 / (1 + math.exp(-margin))

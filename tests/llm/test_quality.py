@@ -1,13 +1,14 @@
+import string
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from phrasecast.llm import queries
+from phrasecast.llm import ngram_ratios, queries
 from phrasecast.llm.boosting import fit_forest
 from phrasecast.llm.quality_classifier import fit_quality_model, score_quality, with_statistics
-from phrasecast.llm.quality_rules import fit_log_ratios, judge_quality
+from phrasecast.llm.quality_rules import LogRatios, fit_log_ratios, judge_quality
 from phrasecast.scaling.joins import BROADCAST_SETTING
 from tests.llm import brute_force
 from tests.llm.support import (
@@ -20,10 +21,10 @@ from tests.llm.support import (
     scribbles,
     write_dataset,
 )
-from tests.support import frame, sample_dir
+from tests.support import frame, rows_of, sample_dir
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-NO_EVIDENCE = np.zeros(16)
+NO_EVIDENCE = LogRatios(np.zeros(16), 0.0)
 
 
 def test_rule_counts_equal_brute_force(spark):
@@ -54,10 +55,10 @@ def test_the_ratio_depends_neither_on_length_nor_on_partitioning(spark):
     docs = documents(spark, [junk(1), " ".join([junk(1)] * 20), *map(prose, range(50))])
     trusted = docs.where("doc_id > 1")
     log_ratios = fit_log_ratios(docs, trusted)
-    assert np.array_equal(log_ratios, fit_log_ratios(docs.repartition(7), trusted))
+    assert all(map(np.array_equal, log_ratios, fit_log_ratios(docs.repartition(7), trusted)))
     once, twenty_times, *_ = in_id_order(judge_quality(docs, log_ratios), "log_ratio")
     assert once == pytest.approx(twenty_times, rel=0.02)
-    assert not fit_log_ratios(docs, trusted.limit(0)).any()
+    assert not fit_log_ratios(docs, trusted.limit(0)).by_bucket.any()
 
 
 @pytest.mark.parametrize("n_texts", [100, 5000])
@@ -73,8 +74,44 @@ def test_the_same_spam_is_rejected_in_a_small_and_a_large_corpus(spark, n_texts)
     assert in_id_order(judged, "kept") == [True] * n_texts + [False] * 20
 
 
-@pytest.mark.parametrize("limit", [0, 20_000])
-def test_ratios_that_stay_in_spark_score_like_broadcast_ones(spark, configure, limit):
+@pytest.mark.parametrize("n_trusted", [1000, 100, 10])
+def test_spam_and_random_letters_go_however_little_is_trusted(spark, n_trusted):
+    # The keyword spam and the strings of letters are made up for the test.
+    spam = [" ".join(scribbles(n, ["buy", "cheap", "offer", "kalo"], 400, 2)) for n in range(20)]
+    letters = [" ".join(scribbles(n, string.ascii_lowercase, 400, 9)) for n in range(20)]
+    docs = documents(spark, [*map(prose, range(3300)), *spam, *letters])
+    judged = judge_quality(docs, fit_log_ratios(docs, docs.where(f"doc_id < {n_trusted}")))
+    assert in_id_order(judged, "base_failed", "kept") == [(False, n < 3300) for n in range(3340)]
+
+
+@pytest.mark.parametrize("buckets", [1 << 21, 1 << 23])
+def test_ratios_equal_brute_force_in_tables_of_any_size(spark, buckets):
+    texts = [*(prose(n, 20) for n in range(6)), junk(1)[:60], "É! «x» 1.5%", "", None, prose(0, 20)]
+    docs = documents(spark, texts)
+    judged = judge_quality(docs, fit_log_ratios(docs, docs.where("doc_id < 3"), buckets))
+    assert in_id_order(judged, "log_ratio") == pytest.approx(brute_force.log_ratios(texts, 3))
+
+
+def test_a_task_asks_the_same_whatever_order_its_rows_come_in(spark, configure, monkeypatch):
+    configure({BROADCAST_SETTING: 0, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    texts, sent, per_group = list(map(prose, range(30))), [], ngram_ratios._per_group
+    table = fit_log_ratios(documents(spark, texts), documents(spark, texts[:9])).by_bucket
+
+    def record(rows, keys, *others):
+        if keys == ["shard", "lane"]:
+            sent.append(rows_of(rows))
+        return per_group(rows, keys, *others)
+
+    monkeypatch.setattr(ngram_ratios, "_per_group", record)
+    for order in (texts, texts[::-1]):
+        ngram_ratios.mean_log_ratios(documents(spark, order).coalesce(1), table)
+    assert sent[0] == sent[1]
+
+
+@pytest.mark.parametrize("limit, lanes", [(0, 1), (20_000, 3)])
+def test_ratios_that_stay_in_spark_score_like_broadcast_ones(
+    spark, configure, monkeypatch, limit, lanes
+):
     texts = [*map(prose, range(40)), *map(junk, range(6)), *ODD_TEXTS]
     docs = documents(spark, texts)
     trusted = docs.where("doc_id < 20")
@@ -82,8 +119,9 @@ def test_ratios_that_stay_in_spark_score_like_broadcast_ones(spark, configure, l
     judged = judged.union(judged)
     expected = in_id_order(judge_quality(judged, fit_log_ratios(docs, trusted)), "log_ratio")
     configure({BROADCAST_SETTING: limit})
+    monkeypatch.setattr(ngram_ratios, "_n_lanes", lambda docs, buckets: lanes)
     table = fit_log_ratios(docs, trusted)
-    assert not isinstance(table, np.ndarray)
+    assert not isinstance(table.by_bucket, np.ndarray)
     assert in_id_order(judge_quality(judged, table), "log_ratio") == pytest.approx(expected)
     assert judge_quality(docs.limit(0), fit_log_ratios(docs.limit(0), trusted)).isEmpty()
 
@@ -105,12 +143,20 @@ def test_trees_learn_an_interaction_and_score_alike_in_numpy_and_sql(spark):
     forest = fit_forest(rows[:2000], labels[:2000], n_trees=20, depth=3)
     held_out = forest.probabilities(rows[2000:])
     assert np.mean((held_out > 0.5) == labels[2000:]) > 0.96
+    assert held_out == pytest.approx([brute_force.walk_trees(forest, row) for row in rows[2000:]])
 
     table = frame(spark, "doc_id BIGINT, x ARRAY<DOUBLE>", enumerate(rows[2000:].tolist()))
     scored = table.withColumn("p", F.expr(forest.probability_sql(["x[0]", "x[1]", "x[2]"])))
     assert in_id_order(scored, "p") == pytest.approx(held_out.tolist())
 
 
+def test_statistics_equal_brute_force(spark):
+    pieces = ["a ", "a ", "AB! ", "é, ", "1.5\n", "#x? ", "longer; ", "\n"]
+    texts = [*ODD_TEXTS, junk(0), junk(1), *scribbles(3, pieces, 200, 60)]
+    found = in_id_order(with_statistics(documents(spark, texts)), "statistics")
+    assert np.allclose(found, [brute_force.document_statistics(text) for text in texts])
+
+
 def test_held_out_documents_are_classified_right(spark):
     data_dir = sample_dir("sf0.1")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
