@@ -54,9 +54,10 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_digests() -> list[Column]:
     """The length and hash of ``ids``, and the hash of the ``text`` that they decode to."""
+    listed = F.btrim(F.to_json("ids"), F.lit("[]"))  # far quicker than a string for each id
     return [
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     ]
 
@@ -144,16 +145,21 @@ FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY ALL
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the training mix takes from each document, and when it first and last does."""
+    """The words that the training mix takes from each document, and when it first and last does.
+
+    The mix is sorted and stored; ``first_place`` is the row of it, from 0, with the first copy.
+    """
     docs = table(spark, data_dir, "documents", "doc_id", "text", "source")
     mix = curriculum.mix_sources(docs, curriculum.in_turn(*SCHEDULES), keep_unused=True)
+    in_order = curriculum.with_sequence(materialize(mix.drop("text")))
     # Repeated rows without words share an offset, so their group is unfolded again.
     return (
-        mix.groupBy("doc_id", "size", "source_size", "target", "source", "offset")
+        in_order.groupBy("doc_id", "size", "source_size", "target", "source", "offset")
         .agg(
             (F.count("position") * F.col("size")).alias("taken"),
             F.min("position").alias("first_position"),
             F.max("position").alias("last_position"),
+            F.min(F.when(F.col("position").isNotNull(), F.col("sequence"))).alias("first_place"),
             F.count_if(F.zeroifnull("epoch") == 0).alias("rows"),
         )
         .withColumn("rows", F.explode(F.sequence(F.lit(1), "rows")))

@@ -7,7 +7,7 @@ import pytest
 from phrasecast.llm import queries
 from phrasecast.llm.curriculum import by_source, in_turn, mix_sources
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS
+from tests.llm.support import ODD_TEXTS, write_dataset
 from tests.support import frame, physical_plan, rows_of, write_table
 
 SOURCED = "doc_id BIGINT, text STRING, source STRING"
@@ -82,6 +82,15 @@ def test_no_python_runs_and_no_window_holds_a_whole_source(spark):
     assert all("slice" in line for line in plan.splitlines() if "Window" in line)
 
 
+def test_the_query_runs_the_range_sort_and_reports_its_places(spark, tmp_path, written_plans):
+    data_dir = write_dataset(tmp_path, [None, *("word " * n for n in range(1, 40))])
+    found = queries.source_mix(spark, data_dir).select("doc_id", "first_place").collect()
+    assert any("rangepartitioning(position" in plan for plan in written_plans)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    order = [row.doc_id for row in mix_sources(docs, in_turn(*queries.SCHEDULES)).collect()]
+    assert dict(found) == {n: order.index(n) if n in order else None for n in range(40)}
+
+
 @pytest.mark.parametrize("weights", [[], [-1], [float("nan")]])
 def test_bad_schedules_are_refused(spark, weights):
     with pytest.raises(ValueError, match="schedule"):
