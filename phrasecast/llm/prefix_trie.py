@@ -158,7 +158,7 @@ def _chars_before(place: Column) -> Column:
 
 
 def _linked(stretches: DataFrame) -> DataFrame:
-    """Add the ``parent_conv_id`` of each stretch's first node and the ``n_children`` of its last."""
+    """Add ``parent_conv_id`` for each stretch's first node and ``n_children`` for its last."""
     parents = stretches.select("key", "conv_id").toDF("stem", "parent_conv_id")
     children = stretches.groupBy("stem").count().toDF("key", "n_children")
     linked = lookup(stretches, parents, ["stem"]).join(children, "key", "left")

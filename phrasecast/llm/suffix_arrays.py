@@ -127,7 +127,7 @@ def _agreement(tokens: np.ndarray, left: np.ndarray, right: np.ndarray, step: in
     while len(going):
         width = min(matched, max(_TESTS_AT_ONCE // len(going), 1))
         window = step * np.arange(matched, matched + width)
-        one, other = (tokens.take(side[going, None] + window, mode="clip") for side in (left, right))
+        one, other = (tokens.take(x[going, None] + window, mode="clip") for x in (left, right))
         more = np.logical_and.accumulate(one == other, axis=1).sum(axis=1)
         lengths[going] += more
         going, matched = going[more == width], matched + width

@@ -53,7 +53,8 @@ def test_repetitions_do_not_depend_on_the_size_of_batches(monkeypatch, at_once):
     monkeypatch.setattr(suffix_arrays, "_TESTS_AT_ONCE", at_once)
     for text in [fibonacci_words(150), *scribbles(1, ["a ", "b ", "a b ", "a a c " * 3], 40, 20)]:
         starts, ends, periods = maximal_repetitions(np.array([0, *map(ord, text.split()), 1]))
-        assert [*zip(starts - 1, ends - starts, periods)] == brute_force.periodic_runs(text, 2, 2)[0]
+        expected, _ = brute_force.periodic_runs(text, 2, 2)
+        assert [*zip(starts - 1, ends - starts, periods)] == expected
 
 
 @pytest.mark.parametrize("limits", [(6, 4), (0, 2), (12, 3)])

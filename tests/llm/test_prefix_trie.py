@@ -15,7 +15,7 @@ TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
 
 def branching_turns(seed, n_conversations):
-    """Each conversation goes on from some opening of an earlier one; a third are one and the same."""
+    """Each conversation goes on from some opening of an earlier one; a third are equal."""
     dice, grown = random.Random(seed), [[("system", "Be brief.")] * 6]
     for number in range(n_conversations):
         opening = dice.choice(grown)[: dice.randint(0, 12)]
