@@ -41,23 +41,35 @@ def train_detector(
 ) -> Detector:
     """Learn from rows of ``text`` and ``spans``, an array of ``kind``, ``start`` and ``end``.
 
-    A candidate is positive if it equals an annotated span. At most ``max_candidates`` of them,
-    chosen by hash, are used. Those of three texts in four fit the trees, and the others set each
-    kind's threshold to the lowest that keeps ``precision``. A kind without evidence is never
-    selected, so a detector trained on nothing finds just the well-formed spans.
+    A candidate is positive if it starts with a whole annotated span of its kind. A mere fragment
+    of a span teaches nothing, since it would be redacted anyway. At most ``max_candidates``, chosen
+    by hash, are used.
+
+    Texts that are alike can share a column ``family``; else each is its own. Three families in four
+    fit the trees, and the others, which the fit never saw, set each kind's threshold to the lowest
+    that keeps ``precision``. A kind without evidence is never selected, so a detector trained on
+    nothing finds just the well-formed spans.
     """
+    family = F.xxhash64("family" if "family" in examples.columns else "text").alias("lot")
     found = F.col("found")
     is_annotated = F.exists(
         "spans",
         lambda span: (span["kind"] == found["kind"])
         & (span["start"] == found["start"])
-        & (span["end"] == found["end"]),
+        & (span["end"] <= found["end"]),
+    )
+    is_fragment = F.exists(
+        "spans",
+        lambda span: (span["start"] <= found["start"])
+        & (found["end"] <= span["end"])
+        & (F.length(found["value"]) < span["end"] - span["start"]),
     )
     sample = (
-        examples.select(or_empty("text").alias("text"), "spans")
+        examples.select(or_empty("text").alias("text"), "spans", family)
         .withColumn("found", F.explode(candidate_spans(F.col("text"))))
-        .select(F.xxhash64("text").alias("lot"), "found.*", is_annotated.alias("label"))
-        .orderBy("lot", "kind", "start", "end", "label")
+        .where(is_annotated | ~is_fragment)
+        .select("lot", F.xxhash64("text").alias("draw"), "found.*", is_annotated.alias("label"))
+        .orderBy("draw", "lot", "kind", "start", "end", "label")
         .select("lot", "kind", "features", "label")
         .take(max_candidates)
     )
@@ -90,7 +102,9 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     A span has ``start`` and ``end`` in code points, a ``kind`` from ``KINDS``, ``certain`` for the
     well-formed ones and a ``score``. Certain spans all stay, even where they overlap. A learned
     span goes if it lies within another; of equal ones, the best scored stays. A null or empty text
-    has no spans, and an empty table stays empty.
+    has no spans, and an empty table stays empty. Every row stays, repeated ones too. Other columns
+    pass through whatever they hold, unless they are named ``spans``. A very long text needs about
+    20 bytes of heap per character.
     """
     text = F.col("text")
     searched = F.when(or_empty(text).rlike(TRIGGER), or_empty(text))

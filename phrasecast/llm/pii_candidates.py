@@ -67,14 +67,22 @@ _CUES = {
     "email": "mail|contact|write|reach",
     "ip": "ip|ipv6|host|address|client|server|from",
     "card": "card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta",
-    "phone": "call|phone|tel|telefon|telephone|mobile|cell|fax|dial",
+    "phone": "call|phone|tel|telefon|telephone|mobile|cell|fax|dial|ring|hotline|landline|reach",
     "national_id": "ssn|security|taxpayer|tin",
     "iban": "iban|account|bank|transfer|konto",
     "secret": "token|key|apikey|secret|password|passwd|bearer|auth",
 }
 _HARMLESS_CUES = (
     "order|invoice|tracking|isbn|ean|sku|serial|part|ticket|reference|version|build|commit|sha|"
-    "md|checksum|digest|timestamp|date|since|total|population|pages|price"
+    "md|checksum|digest|timestamp|date|since|total|population|pages|price|revenue|sales|scores"
+)
+# What may stand between a cue and the value that it introduces, as in "call me on".
+_LINKS = r"(?:[^a-z0-9]|(?:address|at|her|him|id|is|me|no|number|on|them|to|us)(?![a-z]))*+\z"
+
+_YEAR = r"(?:1[5-9]|20)\d\d"
+_CALENDAR = (
+    rf"^(?:{_YEAR}[./-][01]?\d[./-][0-3]?\d\b|[0-3]?\d[./-][0-3]?\d[./-]{_YEAR}\b"
+    rf"|{_YEAR}[01]\d[0-3]\d$|{_YEAR}(?:[ ./-]{_YEAR})++$|{_YEAR}[/-]\d\d$)"
 )
 
 
@@ -138,10 +146,12 @@ def _features(span: Column, wide: Column) -> Column:
         return F.regexp_count(value, F.lit(f"[{characters}]"))
 
     def figures(context: Column) -> Column:
-        def cued(words: str) -> Column:
-            return context[0].rlike(f"(?i)(?<![a-z])(?:{words})(?![a-z])")
+        def cued(words: str, then: str = "") -> Column:
+            return context[0].rlike(f"(?i)(?<![a-z])(?:{words})(?![a-z]){then}")
+
+        def own_cue(then: str = "") -> Column:
+            return F.coalesce(*[F.when(kind == x, cued(words, then)) for x, words in _CUES.items()])
 
-        own_cue = F.coalesce(*[F.when(kind == name, cued(words)) for name, words in _CUES.items()])
         listed = [
             *(kind == name for name in KINDS),
             F.length(value),
@@ -150,12 +160,15 @@ def _features(span: Column, wide: Column) -> Column:
             F.length(F.regexp_extract(value, "([0-9]++)", 1)),
             F.length(F.regexp_extract(F.reverse(value), "([0-9]++)", 1)),
             value.rlike("^[+(0]"),
-            value.rlike(r"^(?:(?:19|20)\d\d[ ./-]|\d\d[./-]\d\d[./-](?:19|20)\d\d)"),
+            value.rlike(_CALENDAR),
+            value.rlike(r"^[1-9]\d{0,2}(?:[ .]\d{3})++$"),
+            value.rlike(r"^[23fF]\p{XDigit}{3}:"),
             value.rlike(r"\pL\pL$"),
             value.rlike("^(?:AKIA|AIza|gh[pos]_|sk[-_]|xox[abp]-)"),
             value.contains("::"),
             F.call_function("luhn_check", _digits(value)),
-            own_cue,
+            own_cue(),
+            own_cue(_LINKS),
             cued(_HARMLESS_CUES),
             context[0].rlike(r"""[=:] ?["']?\z"""),
             context[0].rlike(r"\d[.,/-]\z|\) ?\z"),

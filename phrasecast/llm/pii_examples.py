@@ -1,7 +1,8 @@
 """Made-up annotated sentences, on which a detector can be trained where no annotations exist.
 
 Each sentence holds one value, drawn from a mask, between a lead-in and a tail. Personal values are
-annotated; their look-alikes are not. No value belongs to anyone.
+annotated; their look-alikes are not, and they also follow every word that hints at personal data.
+No value belongs to anyone.
 """
 
 import string
@@ -25,10 +26,19 @@ _TAILS = ("", ".", " ~~~ ~~~~~.", ", ~~~~ ~~", "\n^~~~ ~~~", " ~~~~~~~ ~~ ~~~",
 _TAILS_WITH_NUMBER = (*_TAILS, *_TAILS, " !#### ~~~~")
 _GOODS = ("order ", "Invoice no. ", "tracking number ", "serial: ", "SKU ", "ticket ", "reference ")
 _CHECKSUMS = ("commit ", "sha1: ", "md5 ", 'checksum = "', "digest ", "build ")
-_PHONE_LEADS = ("call ", "Tel. ", "phone: ", "Fax ", "my mobile is ", "Telefon ", "dial ")
+_PHONE_LEADS = (
+    *("call ", "Tel. ", "phone: ", "Fax ", "my mobile is ", "Telefon ", "dial ", "Cell: "),
+    *("ring us on ", "call me at ", "phone number ", "Hotline ", "reach her on "),
+)
 _CARD_LEADS = ("card ", "Visa ", "credit card number: ", "paid by debit card ")
 _SECRET_LEADS = ('token = "', "api_key: ", "password=", "Bearer ", "secret ", 'AUTH_TOKEN="')
 _ID_LEADS = ("SSN ", "ssn: ", "social security number ", "taxpayer id ")
+_ADDRESS_LEADS = ("client ", "IP address ", "from ", "host: ")
+# Lead-ins that only mention something personal, and go on to another matter.
+_TOPICS = ("the call", "mobile", "phone", "a ring", "card", "credit", "security", "server", "key")
+_MENTIONS = tuple(f"{x} {y}" for x in _TOPICS for y in ("~~~~~ in ", "~~~~ ~~~~ ", "~~~~ of "))
+_ELSEWHERE = (*_NEUTRAL * 3, *_MENTIONS)
+_ANYWHERE = (*_ELSEWHERE, *_PHONE_LEADS, *_CARD_LEADS, *_ID_LEADS, *_ADDRESS_LEADS)
 _HEX = ("%" * 32, "%" * 40, "%" * 64)
 
 # Rows of kind (None for a look-alike), masks and lead-ins.
@@ -47,9 +57,10 @@ _FAMILIES = (
     (
         "ip",
         ("2%%%" + ":%%%%" * 7, "2%%%:%%%::%%%%:%%%", "fe80::%%%%", "2%%%:%%::#"),
-        (*_NEUTRAL, "client ", "IP address "),
+        (*_NEUTRAL, *_ADDRESS_LEADS),
     ),
-    (None, ("1#:3#:4#", "#:2#:5#", "#:#:#", "0#:1#:2#:###"), (*_NEUTRAL, "at ", "from ")),
+    (None, ("1#:3#:4#", "#:2#:5#", "#:#:#", "0#:1#:2#:###"), ("at ", *_ANYWHERE)),
+    (None, ("~[#::#]", "~~~[::#]", "~[##:###:#]", "%::%", "%%::%%%", "::add"), _ANYWHERE),
     (
         "card",
         ("################", "!### #### #### ####", "!###-####-####-####", "3### ###### #####"),
@@ -58,19 +69,23 @@ _FAMILIES = (
     ("card", ("################",), (*_NEUTRAL, *_AFTER_NUMBER)),
     ("card", ("3##############", "4############", "!###.####.####.####"), _CARD_LEADS),
     (None, ("################", "####-####-####-####", "#############", "#" * 18), _GOODS),
-    (None, ("1############", "978##########", "#" * 14, "#" * 19, "#.################"), _NEUTRAL),
+    (None, ("1############", "978##########", "#" * 14, "#" * 19, "#." + "#" * 16), _ELSEWHERE),
+    (None, ("20## 20## 20## 20##", "19## 19## 20## 20##", "18##-19##-19##-20##"), _ANYWHERE),
     (
         "phone",
         ("+1 (!##) !##-####", "(!##) !##-####", "!##-!##-####", "!##.!##.####", "+## ### ### ####"),
         (*_NEUTRAL, *_AFTER_NUMBER, *_PHONE_LEADS),
     ),
     ("phone", ("+# (###) ###-####", "(0##) #### ####", "0# ## ## ## ##"), _NEUTRAL),
-    ("phone", ("!#########", "0### ######", "!##-####"), _PHONE_LEADS),
-    ("phone", ("0##/#######", "### ### ###"), _PHONE_LEADS),
-    (None, ("20##-0#-1#", "1#.0#.20##", "19##-20##", "19## 19## 20##", "20##0#1#"), _NEUTRAL),
-    (None, ("!# ### ###", "!##.###.###", "!####.##", "##.######"), _NEUTRAL),
-    (None, ("## ## ## ##", "###-###"), _NEUTRAL),
-    (None, ("!#####", "!#######", "!########", "!#########", "!###########"), _NEUTRAL),
+    ("phone", ("!#########", "0### ######", "!##-####", "0##########"), _PHONE_LEADS),
+    ("phone", ("0##/#######", "### ### ###", "0#### ######", "0## #### ####"), _PHONE_LEADS),
+    ("phone", ("0### ### ####", "0### ### ###", "(0#) #### ####", "0# ## ## ## ##"), _PHONE_LEADS),
+    (None, ("20##-0#-1#", "1#.0#.20##", "0#/2#/19##", "20##0#1#", "20##-1#-0# 1#:3#"), _ANYWHERE),
+    (None, ("19##-20##", "20##/##", "19## 19## 20##", "20##-0#-2#", "0#.1#.20##"), _ANYWHERE),
+    (None, ("19##-20##", "20##-0#-2#", "0#.1#.20##", "1#/0#/20##"), _PHONE_LEADS),
+    (None, ("!# ### ###", "!##.###.###", "!## ### ###", "!####.##", "##.######"), _ELSEWHERE),
+    (None, ("!# ## ## ##", "!##-###", "!###-####", "!## !## !## !##"), _ELSEWHERE),
+    (None, ("!#####", "!#######", "!########", "!#########", "!###########"), _ELSEWHERE),
     (None, ("!##-!##-####", "!#########", "###-##-####", "#########", "978-#-###-#####-#"), _GOODS),
     ("national_id", ("###-##-####",), (*_NEUTRAL, *_ID_LEADS)),
     ("national_id", ("#########", "### ## ####"), _ID_LEADS),
@@ -91,8 +106,11 @@ _FAMILIES = (
 )
 
 
-def synthetic_examples(spark: SparkSession, n_examples: int = 6000, seed: int = 0) -> DataFrame:
-    """Rows of ``text`` and its annotated ``spans``, the same for the same seed."""
+def synthetic_examples(spark: SparkSession, n_examples: int = 8000, seed: int = 0) -> DataFrame:
+    """Rows of ``text`` and its annotated ``spans``, the same for the same seed.
+
+    Sentences from the same lead-in and mask have the same ``family``.
+    """
 
     def draw(n_choices: Column, *salts: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), "id", *salts), n_choices).cast("int")
@@ -106,7 +124,8 @@ def synthetic_examples(spark: SparkSession, n_examples: int = 6000, seed: int =
 
         mask = masks[draw(F.size(masks), F.lit(purpose))]
         marks = F.regexp_extract_all(mask, F.lit("(?s)."), 0)
-        return F.array_join(F.transform(marks, character), "").alias(purpose)
+        text = F.array_join(F.transform(marks, character), "")
+        return F.struct(mask.alias("mask"), text.alias("text")).alias(purpose)
 
     def of_family(choices: Sequence[Sequence[str]]) -> Column:
         family = (F.col("id") % len(choices)).cast("int")
@@ -119,7 +138,8 @@ def synthetic_examples(spark: SparkSession, n_examples: int = 6000, seed: int =
         filled(of_family(masks), "value"),
         filled(of_family([_TAILS_WITH_NUMBER]), "tail"),
     )
-    start, end = F.length("lead"), F.length("lead") + F.length("value")
+    start, end = F.length("lead.text"), F.length("lead.text") + F.length("value.text")
     spans = F.array(F.struct("kind", start.alias("start"), end.alias("end")))
     annotated = F.filter(spans, lambda span: span["kind"] != "").alias("spans")
-    return parts.select(F.concat("lead", "value", "tail").alias("text"), annotated)
+    text = F.concat("lead.text", "value.text", "tail.text").alias("text")
+    return parts.select(text, annotated, F.concat("lead.mask", "value.mask").alias("family"))

@@ -1,6 +1,7 @@
 """All addresses, numbers and credentials here are made up for the tests."""
 
 import hashlib
+import re
 from collections import Counter
 
 import numpy as np
@@ -71,6 +72,71 @@ def test_held_out_precision_and_recall(spark, detector):
     assert np.mean(right) > 0.97 and np.mean(caught) > 0.97
 
 
+# Written by hand, apart from the masks. Braces mark what should be redacted.
+HANDWRITTEN = """
+Mobile: {07700 900123}
+Ring me on {020 7946 0958}
+You can reach me at {415-555-0132} after six.
+Our office: {(312) 555-0188}, closed on Sundays
+Tel: {0161 496 0753}
+Telefon: {030/2312534}
+Appelez le {01 99 00 42 17} demain
+Her cell is {646.555.0110}
+Fax {0113 496 0021} or write to us
+For bookings phone {(02) 5550 1234}.
+WhatsApp {0491 570 156}
+Ask for Sam on {202-555-0173}
+Charged to Visa {4000 1234 5678 9011} yesterday
+Card no. {5100-1234-5678-9012}
+amex {3400 123456 78901}
+SSN: {000-12-3456}
+His social security number is {987654320}.
+Pay into {GB00 TEST 1234 5612 3456 78} by Friday
+The gateway is {2001:db8:85a3::8a2e:370:7334}.
+ping {fe80::1ff:fe23:4567:890a} first
+contact {sam(at)example(dot)com} for details
+Schreib an {jürgen@beispiel.example}
+export API_KEY={q7Zt2Lw9Xk4Rb8Nc1Vm5Hs3J}
+Authorization: Bearer {a1B2c3D4e5F6g7H8i9J0k1L2m3N4}
+He got the call on 2024-03-15
+The mobile market grew in 2019-2020
+Revenue: 2019 2020 2021 2022
+x = a[1::2]
+Phone sales reached 1 250 000 units
+The phone was released on 09.11.2007
+They will call in 2025/26 at the latest
+Credit fell to 350 000 000 euros
+The card index covers 1914-1918
+Cell counts were 120 340 560 per plate
+Olympic years: 1996 2000 2004 2008
+return std::vector<int>(a::b);
+odd = values[::2]
+The server restarted at 23:59:58
+Logged from 2023-11-02 14:05 onwards
+ISBN 9780000000003 is out of print
+Order 123-456-7890 left the warehouse
+See pages 1021-1044 of the report
+The population rose to 8336817 by then
+Pi is about 3.14159265358979
+Timestamp 1700000000 is in November
+The lottery drew 12 19 23 41
+Security spending was 741.25 million
+A key result appeared in docs/2021/annual-report_v2
+The object id is 123e4567-e89b-12d3-a456-426614174000
+Merged as 3f786850e387550fdab836ed7e6dc881de23001b last week
+""".strip().split("\n")
+
+
+def test_precision_and_recall_on_handwritten_sentences(spark, detector):
+    texts = [re.sub("[{}]", "", line) for line in HANDWRITTEN]
+    found = [re.sub(r"\[[A-Z_]+\]", "#", text) for text in redacted(spark, detector, texts)]
+    right = [text == re.sub("{.*}", "#", line) for text, line in zip(found, HANDWRITTEN)]
+    recall = np.mean([x for x, line in zip(right, HANDWRITTEN) if "{" in line])
+    precision = np.mean([x for x, text in zip(right, found) if "#" in text])
+    assert precision >= 0.9 and recall >= 0.9
+    assert all(right[:2]) and all(right[24:28])
+
+
 def test_overlapping_spans_become_one_mark_and_the_rest_is_untouched(spark, detector):
     texts = ["😀 a@10.0.0.1\ufeffb@c.de", "\ufeff1.2.3.4 x 1.2.3.4", "a@b.c_d@e.f"]
     expected = ["😀 [EMAIL]\ufeff[EMAIL]", "\ufeff[IP] x [IP]", "[EMAIL][EMAIL]"]
