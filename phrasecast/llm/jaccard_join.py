@@ -3,11 +3,14 @@
 1. A screen sets aside documents that can have no partner, and equal sets become one.
 2. The remaining sets are put into blocks by their rarest tokens.
 3. Blocks are cut into tiles of bounded size, and each tile is joined in a signature tree.
+4. A large block that one round of tiles leaves unconnected is first joined on bitmaps alone, a
+   byte or less per shingle. Only sets that those cannot tell apart are brought together again.
 
 Shingles are compared by 64-bit hashes. All functions here ignore columns other than ``doc_id`` and
 ``text``, and rows without an id link with nothing. A null or wordless text has the empty set and
 links with nothing either. Of several rows with one id, that with the largest set stands for it. A
-similarity exactly at the threshold links, and an empty table gives empty results.
+similarity exactly at the threshold links, and an empty table gives empty results. A very long text
+needs about 20 bytes of memory per byte.
 """
 
 from collections.abc import Callable
@@ -20,16 +23,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasecast.llm import shingles
+from phrasecast.llm.batches import to_numpy
 from phrasecast.llm.components import smallest_reachable
-from phrasecast.llm.signature_trees import SignatureTree
+from phrasecast.llm.signature_trees import SignatureTree, hashed_bitmap, possible_groups
 from phrasecast.scaling.joins import broadcast_if_small, lookup
 from phrasecast.scaling.scratch import materialize, materialize_result
+from phrasecast.scaling.sizes import never_broadcast
 
 CHUNK_TOKENS = 400_000
 """A tile joins two chunks of about this many tokens. The size does not affect any result."""
 
 # A set counts as at least this many tokens, which bounds the number of pairs in a tile.
 _LEAST_TOKENS = 400
+# Up to so many chunks, a ring of tiles brings all of a block's sets together.
+_RING_CHUNKS = 3
+# A tile of bitmaps holds this many times the sets of a tile of whole ones.
+_BITMAPS_PER_SET = 8
+_LINKS = "node BIGINT, root BIGINT"
 
 
 class SimilarPairs(NamedTuple):
@@ -67,17 +77,23 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, and ``component_id``, the smallest id that links lead to.
 
-    Sets that are known to be connected are not compared again. A large block is first joined along
-    a ring of its chunks, which connects a group of near copies in linear work. After that, only the
-    sets outside its largest component have to meet all the others.
+    Sets that are known to be connected are not compared again. Large blocks with mostly the same
+    members become one. Each is first joined along a ring of its chunks, which connects a group of
+    near copies in linear work. After that, only the bitmaps of the sets outside its largest
+    component have to meet all the others.
     """
 
     def compute() -> DataFrame:
         join = _Join.prepare(docs, width, threshold, chunk_tokens)
-        members = _with_chunks(join.members, chunks=_chunk_count(F.lit(True), chunk_tokens))
+        chunks, is_large = _chunk_count(F.lit(True), chunk_tokens), F.col("chunks") > _RING_CHUNKS
+        members = _with_chunks(join.members, chunks=chunks)
+        if not members.where(is_large).isEmpty():
+            members = _with_chunks(_united(join.members, members.where(is_large)), chunks=chunks)
         ring = members.withColumns({"group": F.col("doc_id"), "tile": F.explode(_ring_tiles())})
         roots = smallest_reachable(join.links(ring))
-        open_blocks = _open_blocks(members.where("chunks > 3").drop("chunks"), roots)
+        open_blocks = _open_blocks(members.where(is_large).drop("chunks"), roots)
+        if open_blocks is not None:
+            open_blocks = _open_blocks(join.split_by_bitmaps(open_blocks), roots)
         if open_blocks is not None:
             roots = smallest_reachable(roots.union(join.links(join.all_tiles(open_blocks))))
         merged = join.sets.join(roots.toDF("doc_id", "root"), "doc_id", "left")
@@ -164,10 +180,35 @@ class _Join(NamedTuple):
             ids, tree = _tree_of(tile)
             before = tree.groups.copy()
             tree.merge_matching_groups(threshold)
-            moved = before != tree.groups
-            return pa.table({"node": ids[before[moved]], "root": ids[tree.groups[moved]]})
+            return _moves(ids[before], ids[tree.groups])
+
+        return self.in_tiles(tiles, links_in, _LINKS)
+
+    def split_by_bitmaps(self, members: DataFrame) -> DataFrame:
+        """Divide blocks into those of groups that may be connected, going by hashed bitmaps."""
+        threshold = self.threshold
 
-        return self.in_tiles(tiles, links_in, "node BIGINT, root BIGINT")
+        @F.arrow_udf("binary")
+        def bitmap(sets: pa.Array) -> pa.Array:
+            return pa.array([hashed_bitmap(x).tobytes() for x in to_numpy(sets)], pa.binary())
+
+        def possible_links(tile: pa.Table) -> pa.Table:
+            tile = tile.sort_by([("first", "ascending"), ("size", "ascending")])
+            ids, groups = np.unique(tile["group"].to_numpy(), return_inverse=True)
+            bitmaps = [np.frombuffer(x, np.uint64) for x in tile["bitmap"].to_pylist()]
+            merged = possible_groups(bitmaps, tile["size"].to_numpy(), groups, threshold)
+            return _moves(ids[groups], ids[merged])
+
+        wanted = broadcast_if_small(members.select("doc_id").distinct(), row_bytes=8)
+        bitmaps = self.sets.join(wanted, "doc_id", "left_semi").select(
+            "doc_id", F.col("shingles")[0].alias("first"), bitmap("shingles").alias("bitmap")
+        )
+        tiles = self._replace(chunk_tokens=_BITMAPS_PER_SET * self.chunk_tokens).all_tiles(members)
+        filled = tiles.join(never_broadcast(bitmaps), "doc_id").groupBy("block", "tile")
+        roots = smallest_reachable(filled.applyInArrow(possible_links, _LINKS))
+        part = F.xxhash64("block", F.coalesce("root", "group")).alias("block")
+        rooted = lookup(members, roots.toDF("group", "root"), ["group"])
+        return rooted.select(part, "doc_id", "size")
 
     def per_document(self, classes: DataFrame, name: str) -> DataFrame:
         """Give each document the ``class_id`` of its fingerprint, or else its own id."""
@@ -187,6 +228,27 @@ def _tree_of(tile: pa.Table) -> tuple[np.ndarray, SignatureTree]:
     return ids, SignatureTree(list(sets[order]), groups)
 
 
+def _moves(before: np.ndarray, after: np.ndarray) -> pa.Table:
+    return pa.table({"node": before, "root": after}).filter(before != after)
+
+
+def _united(members: DataFrame, large: DataFrame) -> DataFrame:
+    """Unite large blocks that have members in common, wherever that leaves fewer pairs."""
+    home = F.min("block").over(Window.partitionBy("doc_id"))
+    blocks = materialize(
+        large.withColumn("home", home)
+        .groupBy("block")
+        .agg(F.min("home").alias("family"), F.pow(F.count("*"), 2).alias("pairs"))
+    )
+    families = lookup(members, blocks, ["block"], "inner").groupBy("family")
+    together = families.agg(F.pow(F.count_distinct("doc_id"), 2).alias("together"))
+    apart = blocks.groupBy("family").agg(F.sum("pairs").alias("apart"))
+    cheaper = together.join(apart, "family").where("together < apart")
+    united = lookup(members, materialize(blocks.join(cheaper, "family", "left_semi")), ["block"])
+    block = F.coalesce("family", "block").alias("block")
+    return materialize(united.select(block, "doc_id", "size").distinct())
+
+
 def _chunk_count(counted: Column, chunk_tokens: int) -> Column:
     tokens = F.when(counted, F.greatest("size", F.lit(_LEAST_TOKENS))).otherwise(0)
     return F.ceil(F.sum(F.least(tokens, F.lit(chunk_tokens))) / chunk_tokens)

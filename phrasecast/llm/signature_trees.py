@@ -41,13 +41,16 @@ class _Level(NamedTuple):
 class SignatureTree:
     """A tree over non-empty sets, each an array of distinct tokens. Like sets should be adjacent.
 
-    ``groups`` gives each set a number from 0; sets with the same number are not compared.
+    ``groups`` gives each set a number from 0; sets with the same number are not compared. Given
+    ready leaves in place of sets, the tree matches all pairs that their bitmaps cannot rule out.
     """
 
-    def __init__(self, sets: list[np.ndarray], groups: np.ndarray, max_bits: int = _MAX_BITS):
+    def __init__(
+        self, sets: list[np.ndarray] | _Level, groups: np.ndarray, max_bits: int = _MAX_BITS
+    ):
         self.groups = groups.copy()
-        self._sets = sets
-        leaves, self._is_exact = _leaves(sets, max_bits)
+        leaves, are_final = (sets, True) if isinstance(sets, _Level) else _leaves(sets, max_bits)
+        self._sets = None if are_final else sets
         self._levels = [leaves]
         while len(self._levels[-1].smallest) > 1:
             self._levels.append(self._levels[-1].parents())
@@ -96,7 +99,7 @@ class SignatureTree:
         sizes_fit = whole * level.largest[pairs].min(0) >= part * level.smallest[pairs].max(0)
         pairs = pairs[:, sizes_fit]
         pairs, overlap = sufficient(pairs, level.max_overlap(*pairs))
-        if depth > 0 or self._is_exact:
+        if depth > 0 or self._sets is None:
             return pairs, overlap
         sets = self._sets
         common = [len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in pairs.T]
@@ -112,6 +115,34 @@ class SignatureTree:
         return levels
 
 
+def hashed_bitmap(tokens: np.ndarray) -> np.ndarray:
+    """A set of hashes by their low bits, in a power of two of bits, four to eight for each."""
+    bits = np.zeros(max(1 << (4 * len(tokens) - 1).bit_length(), 64), bool)
+    bits[tokens & (len(bits) - 1)] = True
+    return np.packbits(bits).view(np.uint64)
+
+
+def possible_groups(
+    bitmaps: list[np.ndarray], sizes: np.ndarray, groups: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """Unite the groups of all sets that may match, going by their sizes and hashed bitmaps.
+
+    There is one tree per width of bitmap. Wider ones of a fitting size are folded into it.
+    """
+    widths, groups = np.array([len(bitmap) for bitmap in bitmaps]), groups.copy()
+    for width in np.unique(widths):
+        largest = sizes[widths == width].max() * threshold.denominator // threshold.numerator
+        chosen = np.flatnonzero((widths >= width) & (sizes <= largest))
+        folded = np.stack([np.bitwise_or.reduce(bitmaps[i].reshape(-1, width)) for i in chosen])
+        size, n_bits = sizes[chosen], np.bitwise_count(folded).sum(axis=1, dtype=np.int64)
+        tree = SignatureTree(_Level(folded, size, size, size, size - n_bits), groups[chosen])
+        tree.merge_matching_groups(threshold)
+        renamed = np.arange(groups.max() + 1)
+        renamed[groups[chosen]] = tree.groups
+        groups = renamed[groups]
+    return groups
+
+
 def _leaves(sets: list[np.ndarray], max_bits: int) -> tuple[_Level, bool]:
     """Only tokens of several sets get bits. Returns whether each got a bit of its own."""
     sizes = np.array([len(tokens) for tokens in sets])

@@ -1,13 +1,14 @@
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from phrasecast.llm import queries, shingles
+from phrasecast.llm import jaccard_join, queries, shingles
 from phrasecast.llm.components import smallest_reachable
 from phrasecast.llm.jaccard_join import near_duplicate_groups, similar_pairs
-from phrasecast.llm.signature_trees import SignatureTree
+from phrasecast.llm.signature_trees import SignatureTree, hashed_bitmap, possible_groups
 from tests.llm import brute_force
 from tests.llm.support import (
     ODD_TEXTS,
@@ -102,3 +103,37 @@ def test_components_of_long_chains_and_stars(spark):
 def test_the_query_matches_its_sql(spark):
     found = queries.jaccard_components(spark, sample_dir("sf0.01"))
     assert_matches_sql(found, sample_dir("sf0.01"), "documents", queries.JACCARD_COMPONENTS_SQL)
+
+
+def form_letters(count, n_slots=66):
+    """Made-up letters from one template, in which every sixth word is one of two."""
+    choices = np.random.default_rng(0).integers(2, size=(count, n_slots)).tolist()
+    slots = ([f"s{n}-{x} a{n} b{n} c{n} d{n} e{n}" for n, x in enumerate(row)] for row in choices)
+    return [" ".join(letter) for letter in slots]
+
+
+def test_bitmaps_never_part_sets_that_match():
+    dice = np.random.default_rng(1)
+    pools = dice.integers(-(2**62), 2**62, (8, 80))
+    sets = [pool[dice.integers(3) : size] for pool in pools for size in dice.integers(9, 80, 12)]
+    sizes, bitmaps = np.array([*map(len, sets)]), [*map(hashed_bitmap, sets)]
+    groups = possible_groups(bitmaps, sizes, np.arange(len(sets)), Fraction(4, 5))
+    for (i, one), (j, other) in combinations(enumerate(map(set, sets)), 2):
+        assert groups[i] == groups[j] or 5 * len(one & other) < 4 * len(one | other)
+    assert len(set(groups)) >= len(pools)
+
+
+def test_letters_from_one_template_are_not_copied_once_per_chunk(spark, monkeypatch):
+    texts = form_letters(300)
+    texts += [f"{text} yours" for text in texts[:10]]
+    copies, in_tiles = [], jaccard_join._Join.in_tiles
+
+    def counted(join, tiles, *others):
+        copies.append(tiles.count())
+        return in_tiles(join, tiles, *others)
+
+    monkeypatch.setattr(jaccard_join._Join, "in_tiles", counted)
+    found = near_duplicate_groups(documents(spark, texts), 3, 0.9, chunk_tokens=4000)
+    assert in_id_order(found, "component_id") == [*range(300), *range(10)]
+    ring, survivors = copies
+    assert ring <= 5 * len(texts) and survivors <= 60
