@@ -56,7 +56,9 @@ def mix_sources(
     A null source is a source of its own. Documents without words are never taken, and rows with a
     null or repeated ``doc_id`` are documents like any other. Equal positions are ordered by source.
     With ``keep_unused``, each document that is not taken comes last, without epoch and position.
-    The result depends on ``seed`` but not on partitioning, and an empty table stays empty.
+    The result depends on ``seed`` but not on partitioning, and an empty table stays empty. Other
+    columns pass through whatever they hold, unless they have the name of an added one. A very long
+    text is moved as one row, and needs a few times its size in the heap.
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("the budget must not be negative, and one epoch must be allowed")

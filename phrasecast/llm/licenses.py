@@ -58,7 +58,9 @@ def scan_licenses(
     inserted, dropped or replaced. Both are sorted and distinct. ``score`` is the best match's share
     of unaltered words, at least ``MENTION_SCORE`` for a base phrase, and otherwise 0.
 
-    A null or empty text has no words, places or labels, and an empty table stays empty.
+    A null or empty text has no words, places or labels, and an empty table stays empty. Every row
+    stays, repeated ones too. Other columns pass through whatever they hold, unless they have the
+    name of an added one. A very long text needs memory in proportion to its length.
     """
     phrases = [text for t in templates for text in (t.text, *t.key_phrases)]
     vocabulary = _split(pa.array([*BASE_PHRASES, *phrases])).distinct

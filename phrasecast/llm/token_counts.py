@@ -41,7 +41,9 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
     The columns are ``n_bytes``, ``n_tokens``, ``over_limit`` and ``fitting_chars``, the length in
     code points of the longest prefix within the limit. A text of exactly ``limit`` tokens is not
     over it. No begin or end token is counted, and the names of special tokens are ordinary text.
-    A null text counts as empty, with all figures 0, and an empty table stays empty.
+    A null text counts as empty, with all figures 0, and an empty table stays empty. Every row
+    stays, repeated ones too. Other columns pass through whatever they hold, unless they have the
+    name of an added one. A very long text needs memory in proportion to its length.
     """
     if limit < 0:
         raise ValueError("the limit must not be negative")

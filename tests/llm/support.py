@@ -64,7 +64,7 @@ ODD_ROWS = [
 # Names that the operators use for their results or on the way to them.
 CLASHING = (
     "row key size ids spans Score kept labels n_words n_tokens position statistics words "
-    "input0 mark trusted place found group block source_size certain candidates"
+    "input0 mark trusted place found group block source_size certain candidates runs ranks lane"
 ).split()
 
 

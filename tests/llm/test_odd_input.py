@@ -1,4 +1,4 @@
-"""Every operator on documents, with nulls, repeated rows, clashing columns and no rows at all."""
+"""Every operator on documents, with nulls, repeated rows, hot keys, odd columns and no rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from phrasecast.llm import bpe, curriculum, pii
 from phrasecast.llm.jaccard_join import drop_near_duplicates
 from phrasecast.llm.licenses import scan_licenses
+from phrasecast.llm.periodic_runs import find_runs
 from phrasecast.llm.quality_classifier import fit_quality_model, score_quality, with_statistics
 from phrasecast.llm.quality_rules import fit_log_ratios, judge_quality
 from phrasecast.llm.token_counts import count_tokens
+from phrasecast.scaling.hot_keys import ROWS_PER_TASK_SETTING
 from tests.llm.support import BYTE_BPE, CLASHING, DOCUMENTS, ODD_ROWS, PIECE_BPE
-from tests.support import frame
+from tests.support import AS_IF_LARGE, frame
 
 
 def classify(docs, detector):
@@ -29,18 +31,24 @@ OPERATORS = {
     "bpe": round_trip,
     "token_counts": lambda docs, _: count_tokens(docs, PIECE_BPE),
     "licenses": lambda docs, _: scan_licenses(docs),
+    "runs": lambda docs, _: find_runs(docs),
     "pii": lambda docs, detector: pii.redact(pii.find_personal_data(docs, detector)),
     "near_duplicates": lambda docs, _: drop_near_duplicates(docs),
     "mix": lambda docs, _: curriculum.mix_sources(docs, curriculum.in_turn([1]), budget=2),
 }
+WITH_JOINS = ("rules", "classifier", "bpe", "near_duplicates", "mix")
 IDS_LEFT = {"near_duplicates": [0, 1, 2, 3], "mix": [0, 0, 1, 1, 1, 1, 1, 1]}
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_odd_rows_and_clashing_columns(spark, detector, name):
+@pytest.mark.parametrize(
+    "name, settings", [*((x, {}) for x in OPERATORS), *((x, AS_IF_LARGE) for x in WITH_JOINS)]
+)
+def test_odd_rows_and_clashing_columns(spark, detector, configure, name, settings):
+    configure(settings and settings | {ROWS_PER_TASK_SETTING: 1})
     extras = {column: F.lit("extra") for column in [*CLASHING, "dotted.name"]}
     docs = frame(spark, DOCUMENTS, ODD_ROWS).withColumns(extras)
-    result = OPERATORS[name](docs, detector).toArrow()
+    result = OPERATORS[name](docs.withColumn("headers", F.expr("map('a', 1)")), detector).toArrow()
+    assert all(headers == [("a", 1)] for headers in result["headers"].to_pylist())
     ids = sorted(doc_id or 0 for doc_id in result["doc_id"].to_pylist())
     assert ids == IDS_LEFT.get(name, [0, 1, 1, 1, 2, 3])
     assert len({column.lower() for column in result.column_names}) == result.num_columns

@@ -34,15 +34,19 @@ def test_the_tokens_keep_the_training_order_of_the_mix(spark, configure, tmp_pat
     assert found == list(enumerate(row.doc_id for row in mix.collect()))
 
 
-@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
+LONG_ROW = (4, prose(4, 200_000), "xx", "long", None)
+
+
+@pytest.mark.parametrize("rows", [[*ODD_ROWS, LONG_ROW], []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_returns_its_columns(spark, tmp_path, name, stage, rows):
-    docs = frame(spark, DOCUMENTS, rows).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    extras = dict.fromkeys(CLASHING, F.lit("extra")) | {"headers": F.expr("map('a', 1)")}
+    docs = frame(spark, DOCUMENTS, rows).withColumns(extras)
     result = stage(spark, docs, write_dataset(tmp_path, []))
     found = result.collect()
-    expected = {"quality_rules": 4, "near_duplicates": 4, "personal_data": 6, "bpe": 6}
-    assert bool(found) == bool(rows)
-    assert not rows or len(found) == expected.get(name, len(found))
+    # In the mix, the long text takes so much of the budget that the four short ones come twice.
+    expected = {"quality_rules": 5, "near_duplicates": 5, "personal_data": 7, "source_mix": 9}
+    assert len(found) == ((expected | {"bpe": 7})[name] if rows else 0)
     if name != "bpe":
         assert result.dtypes == docs.dtypes
         assert all(row[column] == "extra" for row in found for column in CLASHING)
