@@ -1,7 +1,9 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the dataset's folder.
-All but the last return the columns that they were given. An empty table stays empty in every stage.
+All but the last return the columns that they were given, whatever those are named or hold. An empty
+table stays empty in every stage. A very long text is processed whole by one task, in memory that is
+in proportion to it; each operator's docstring says how much.
 
     python corpus_pipeline.py DATA_DIR OUTPUT
 """
