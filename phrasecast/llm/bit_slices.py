@@ -1,16 +1,30 @@
 """A bit-sliced index over one block of integer vectors (Rinfret, O'Neil and O'Neil, 2001).
 
 A slice is a bitmap with one bit of one number for every row, 64 rows to a word. A column of numbers
-is a stack of slices from the least significant up, and columns are added with AND, OR and XOR alone.
+is a stack of slices from the least significant up, and columns are added with AND, OR and XOR.
 Sums get as many slices as they need, so nothing is ever rounded.
+
+Each bit of a query's weights picks a subset of the attributes to add. The sums of all subsets of a
+few attributes at a time are made once per block, and shared by all queries.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 _WORD = np.dtype("<u8")
-_ALL_ROWS = ~np.uint64(0)
+_SUBSET_WORDS = 1 << 22
+_TERM_WORDS_AT_ONCE = 1 << 19
+
+
+class Matches(NamedTuple):
+    """Rows of an index that some queries, numbered from 0, have found."""
+
+    queries: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+    """Python integers where 64 bits might not hold them."""
 
 
 class BitSlicedIndex(NamedTuple):
@@ -20,90 +34,127 @@ class BitSlicedIndex(NamedTuple):
     floors: np.ndarray
     """The least value of each attribute."""
     slices: np.ndarray
-    """By attribute, bit and word: how far each row lies above the floor."""
+    """By bit, attribute and word: how far each row lies above the floor."""
 
     @classmethod
     def of(cls, ids: np.ndarray, values: np.ndarray) -> "BitSlicedIndex":
         """Index a matrix of 64-bit integers that has a row for each id."""
         order, floors = np.argsort(ids), values.min(axis=0)
-        heights = (values[order] - floors).view(np.uint64).T
+        heights = np.ascontiguousarray((values[order] - floors).view(np.uint64).T)
         n_bits = max(int(heights.max(initial=0)).bit_length(), 1)
         slices = [_bitmaps(heights & np.uint64(1 << bit) != 0) for bit in range(n_bits)]
-        return cls(ids[order], floors, np.stack(slices, axis=1))
+        return cls(ids[order], floors, np.stack(slices))
 
-    def top(self, weights: np.ndarray, k: int, without_id: int) -> list[tuple[int, int]]:
-        """The ``(score, id)`` of the ``k`` rows with the highest weighted sums, in no order.
+    def best(self, weights: np.ndarray, own_ids: np.ndarray, k: int) -> Iterator[Matches]:
+        """For each row of weights, the ``k`` rows with the highest weighted sums but its own id.
 
         Ties go to the smaller id. Attributes and weights without a counterpart count for nothing.
         """
-        sums, offset = self._weighted_sums(weights[: len(self.floors)])
-        rows = _top_rows(sums, _bitmaps(self.ids != without_id), k)
-        return list(zip((offset + x for x in _numbers(sums, rows)), self.ids[rows].tolist()))
-
-    def _weighted_sums(self, weights: np.ndarray) -> tuple[np.ndarray, int]:
-        """The slices of all rows' scores, and what has to be added to each of them.
-
-        Every set bit of a weight gives a shifted copy of its attribute's slices. A negative weight
-        takes their complements, which measure the distance from the attribute's ceiling.
-        """
-        _, n_bits, n_words = self.slices.shape
-        span, listed = (1 << n_bits) - 1, weights.tolist()
-        offset = sum(w * (floor + span * (w < 0)) for w, floor in zip(listed, self.floors.tolist()))
-        all_weight = sum(map(abs, listed))
-
-        powers = np.arange(min(all_weight.bit_length(), 64), dtype=np.uint64)
-        attributes, shifts = np.nonzero(np.abs(weights).view(np.uint64)[:, None] >> powers & 1)
-        flips = (weights[attributes] < 0) * _ALL_ROWS
-        terms = np.zeros((len(shifts) + 2, (span * (all_weight or 1)).bit_length(), n_words), _WORD)
-        places = np.arange(len(shifts))[:, None], shifts[:, None] + np.arange(n_bits)
-        terms[places] = self.slices[attributes] ^ flips[:, None, None]
-        return _add_up(terms), offset
-
-
-def _add_up(terms: np.ndarray) -> np.ndarray:
-    """The sum of two or more columns, which are used up: three become two until two are left."""
-    while len(terms) > 2:
-        third = len(terms) // 3
-        a, b, c = terms[:third], terms[third : 2 * third], terms[2 * third : 3 * third]
-        carries = _full_add(a, b, c)
-        b[:, 0], b[:, 1:] = 0, carries[:, :-1]
-        terms = terms[third:]
-    carries = np.zeros(terms.shape[2], _WORD)
-    for addend, total in zip(*terms):
-        carries = _full_add(carries, addend, total)
-    return terms[1]
-
-
-def _full_add(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Leave the sum bits of three bitmaps in ``c`` and return the carry bits; ``a`` is spoilt."""
-    carries = a & b
-    a ^= b
-    carries |= a & c
-    c ^= a
-    return carries
+        subsets, everyone = _subset_sums(self.slices), _bitmaps(np.ones(len(self.ids), bool))
+        weights = weights[:, : len(self.floors)]
+        own_rows = np.searchsorted(self.ids[:-1], own_ids)
+        own_bits = (self.ids[own_rows] == own_ids).astype(_WORD) << (own_rows & 63).astype(_WORD)
+        step = max(_TERM_WORDS_AT_ONCE // (subsets[:, :, 0].size * _signed_width(weights)), 1)
+        for first in range(0, len(weights), step):
+            some = slice(first, first + step)
+            sums, bias = _weighted_sums(subsets, weights[some])
+            candidates = np.tile(everyone, (sums.shape[1], 1))
+            candidates[np.arange(len(candidates)), own_rows[some] >> 6] ^= own_bits[some]
+            queries, rows = _top_rows(sums, candidates, k)
+
+            kind = np.int64 if len(sums) + _signed_width(self.floors) < 63 else object
+            offsets = weights[some].astype(kind) @ self.floors[: weights.shape[1]].astype(kind)
+            bits = sums.view(np.uint8)[:, queries, rows >> 3] >> (rows & 7) & 1
+            heights = (1 << np.arange(len(sums)).astype(kind)) @ bits.astype(kind)
+            yield Matches(first + queries, self.ids[rows], heights - bias + offsets[queries])
+
+
+def _subset_sums(slices: np.ndarray) -> np.ndarray:
+    """By bit, group of up to eight attributes, subset of the group and word: the subset's sum."""
+    sums = np.stack([np.zeros_like(slices), slices], axis=2)
+    while sums.shape[2] < 256 and sums.size * sums.shape[2] // 2 <= _SUBSET_WORDS:
+        earlier, later = _pairs(sums)
+        joint = _add(*np.broadcast_arrays(earlier[:, :, None], later[:, :, :, None]))
+        sums = joint.reshape(*joint.shape[:2], -1, joint.shape[-1])
+    return sums
+
+
+def _weighted_sums(subsets: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, int]:
+    """By bit, query and word, the slices of all rows' weighted sums; and how much too high.
+
+    The sign bit of the weights counts negatively, so the sum that it picks is complemented.
+    """
+    n_bits, n_groups, n_subsets, n_words = subsets.shape
+    group, n_planes = n_subsets.bit_length() - 1, _signed_width(weights)
+    padded = np.zeros((len(weights), n_groups * group), np.int64)
+    padded[:, : weights.shape[1]] = weights
+    planes = padded.reshape(-1, n_groups, group) >> np.arange(n_planes)[:, None, None, None] & 1
+    picked = planes @ (1 << np.arange(group)) + n_subsets * np.arange(n_groups)
+
+    terms = subsets.reshape(n_bits, -1, n_words).take(picked.transpose(2, 0, 1), axis=1)
+    while terms.shape[1] > 1:
+        terms = _add(*np.split(_evened(terms), 2, axis=1))
+    terms, shift = terms[:, 0], 1
+    terms[:, -1] = ~terms[:, -1]
+    bias = (1 << len(terms)) - 1 << n_planes - 1
+    while terms.shape[1] > 1:
+        terms, shift = _add(*_pairs(terms), shift), 2 * shift
+    return terms[:, 0], bias
+
+
+def _add(low: np.ndarray, high: np.ndarray, shift: int = 0) -> np.ndarray:
+    """Ripple-carry addition of equally wide columns, the second moved up by some slices."""
+    total = np.empty((len(low) + shift + 1, *low.shape[1:]), _WORD)
+    carry, odd, zero = total[-1], np.empty_like(total[0]), np.uint64(0)
+    carry[...] = 0
+    for place in range(len(total) - 1):
+        own = low[place] if place < len(low) else zero
+        if place < shift:
+            total[place] = own
+            continue
+        np.bitwise_xor(own, high[place - shift], out=odd)
+        np.bitwise_xor(odd, carry, out=total[place])
+        carry &= odd
+        carry |= np.bitwise_and(own, high[place - shift], out=odd)
+    return total
+
+
+def _evened(columns: np.ndarray) -> np.ndarray:
+    """With zeros added on the second axis until it has a positive, even length."""
+    n_missing = columns.shape[1] % 2 if columns.shape[1] else 2
+    zeros = np.zeros((len(columns), n_missing, *columns.shape[2:]), _WORD)
+    return np.concatenate([columns, zeros], axis=1) if n_missing else columns
+
+
+def _pairs(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    even = _evened(columns)
+    return even[:, ::2], even[:, 1::2]
 
 
 def _top_rows(sums: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
-    """Narrow the candidates down from the most significant slice, to the ``k`` highest.
+    """Narrow each query's candidates down from the most significant slice, to the ``k`` highest.
 
     What is left on the boundary ties exactly, and its first rows have the smallest ids.
     """
-    chosen, boundary, open_places = np.zeros_like(candidates), candidates, k
+    chosen, boundary = np.zeros_like(candidates), candidates
+    open_places = np.full((len(candidates), 1), k)
     for bits in sums[::-1]:
         higher = boundary & bits
-        n_higher = int(np.bitwise_count(higher).sum())
-        if n_higher > open_places:
-            boundary = higher
-        else:
-            chosen, boundary = chosen | higher, boundary ^ higher
-            open_places -= n_higher
-    return np.concatenate([_rows(chosen), _rows(boundary)[:open_places]])
+        n_higher = np.bitwise_count(higher).sum(axis=1, dtype=np.int64, keepdims=True)
+        all_fit = n_higher <= open_places
+        chosen |= higher * all_fit
+        boundary = higher ^ boundary * all_fit
+        open_places -= n_higher * all_fit
+    tied = _set_bits(boundary)
+    places = np.arange(tied.shape[1]) - np.searchsorted(tied[0], tied[0])
+    return np.hstack([_set_bits(chosen), tied[:, places < open_places[tied[0], 0]]])
 
 
-def _numbers(slices: np.ndarray, rows: np.ndarray) -> list[int]:
-    """Read some rows of a column back as integers."""
-    bits = slices.view(np.uint8)[:, rows >> 3] >> (rows & 7) & 1
-    return [int.from_bytes(x, "little") for x in np.packbits(bits.T, axis=1, bitorder="little")]
+def _set_bits(bitmaps: np.ndarray) -> np.ndarray:
+    """The number of the bitmap and the row of each set bit, in that order."""
+    numbers, words = np.nonzero(bitmaps)
+    bits = np.flatnonzero(np.unpackbits(bitmaps[numbers, words].view(np.uint8), bitorder="little"))
+    return np.stack([numbers[bits >> 6], words[bits >> 6] << 6 | bits & 63])
 
 
 def _bitmaps(flags: np.ndarray) -> np.ndarray:
@@ -113,5 +164,6 @@ def _bitmaps(flags: np.ndarray) -> np.ndarray:
     return np.packbits(padded, axis=-1, bitorder="little").view(_WORD)
 
 
-def _rows(bitmap: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool))
+def _signed_width(numbers: np.ndarray) -> int:
+    """The bits that all of some numbers fit into, in two's complement."""
+    return int(np.maximum(numbers, ~numbers).max(initial=0)).bit_length() + 1

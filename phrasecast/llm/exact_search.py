@@ -6,25 +6,26 @@ task takes one lot of the queries through one band of the blocks, and hands on `
 Nothing is broadcast, and no score of a pair leaves its task unless it is among those.
 """
 
-import heapq
 import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.defaults import require_int
 from phrasecast.llm.batches import as_lists, to_numpy
-from phrasecast.llm.bit_slices import BitSlicedIndex
+from phrasecast.llm.bit_slices import BitSlicedIndex, Matches
 from phrasecast.scaling.groups import top_per_group
-from phrasecast.scaling.scratch import materialize, materialize_result
+from phrasecast.scaling.scratch import materialize
 
 _INDEX = "block INT, ids ARRAY<BIGINT>, floors ARRAY<BIGINT>, n_bits INT, slices BINARY"
 _MATCHES = "query_id BIGINT, vec_id BIGINT, score BIGINT"
+_NO_MATCHES = Matches(*np.zeros((3, 0), np.int64))
 
 
-def build_index(corpus: DataFrame, scale: float = 64, block_values: int = 1 << 19) -> DataFrame:
+def build_index(corpus: DataFrame, scale: float = 64, block_values: int = 1 << 18) -> DataFrame:
     """Index every ``vec_id`` and ``embedding``, with each component x as ``floor(scale * x)``.
 
     Rows without an id take no part, nor do vectors that are null or hold a null or non-finite
@@ -34,18 +35,14 @@ def build_index(corpus: DataFrame, scale: float = 64, block_values: int = 1 << 1
     """
 
     def index_block(rows: pa.Table) -> pa.Table:
-        values = to_numpy(rows["values"].combine_chunks().flatten()).reshape(len(rows), -1)
-        ids, floors, slices = BitSlicedIndex.of(rows["id"].to_numpy(), values)
+        ids, floors, slices = BitSlicedIndex.of(rows["id"].to_numpy(), _quantised(rows, scale))
         lists = {"ids": as_lists(ids, [0, len(ids)]), "floors": as_lists(floors, [0, len(floors)])}
-        bitmaps = {"n_bits": pa.array([slices.shape[1]], pa.int32()), "slices": [slices.tobytes()]}
+        bitmaps = {"n_bits": pa.array([len(slices)], pa.int32()), "slices": [slices.tobytes()]}
         return pa.table({"block": rows["block"][:1], **lists, **bitmaps})
 
-    def compute() -> DataFrame:
-        vectors = materialize(_quantised(corpus, scale))
-        dealt = vectors.withColumn("block", _dealt(_n_parts(vectors, block_values, overhead=1)))
-        return dealt.groupBy("block", "dimensions").applyInArrow(index_block, _INDEX)
-
-    return materialize_result(corpus.sparkSession, compute)
+    n_blocks = _n_parts(corpus, block_values, overhead=1)
+    dealt = _usable(corpus).withColumn("block", _dealt(n_blocks))
+    return materialize(dealt.groupBy("block", "dimensions").applyInArrow(index_block, _INDEX))
 
 
 def search_index(
@@ -54,12 +51,12 @@ def search_index(
     k: int = 20,
     scale: float = 64,
     lot_values: int = 1 << 19,
-    band_blocks: int = 32,
+    band_blocks: int = 64,
 ) -> DataFrame:
     """Each query's ``k`` highest scores as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries are read and quantised as ``build_index`` reads its corpus. A score is the exact inner
-    product of two quantised vectors, the shorter one padded with zeros; one of a task's best that
+    product of two quantised vectors, the shorter one padded with zeros; one of a block's best that
     passes 64 bits fails the search. Ties go to the smaller ``vec_id``, a query never finds its own
     id, and with fewer than ``k`` candidates it gets all. An empty side gives an empty result.
 
@@ -68,16 +65,15 @@ def search_index(
     """
     require_int("k", k, minimum=1)
     spark = index.sparkSession
-    asked = materialize(_quantised(queries, scale))
     n_bands = (index.agg(F.max("block")).first()[0] or 0) // band_blocks + 1
     cores = spark.sparkContext.defaultParallelism
-    n_lots = max(_n_parts(asked, lot_values, overhead=3 * k), cores // n_bands)
+    n_lots = max(_n_parts(queries, lot_values, overhead=3 * k), cores // n_bands)
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     blocks = index.withColumn("band", F.col("block") % n_bands).withColumn("lot", every(n_lots))
-    lots = asked.withColumn("lot", _dealt(n_lots)).withColumn("band", every(n_bands))
+    lots = _usable(queries).withColumn("lot", _dealt(n_lots)).withColumn("band", every(n_bands))
     # Cells are dealt in turn, since by their bytes Spark would merge hours of work into one task.
     n_tasks = min(n_lots * n_bands, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     task = (F.col("lot").cast("long") * n_bands + F.col("band")) % n_tasks
@@ -86,26 +82,37 @@ def search_index(
         .withColumn("task", task.cast("int"))
         .repartitionById(n_tasks, "task")
         .groupBy("task", "lot", "band")
-        .applyInArrow(lambda cell: _search_cell(cell, k), _MATCHES)
+        .applyInArrow(lambda cell: _search_cell(cell, k, scale), _MATCHES)
     )
     best = top_per_group(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
-def _quantised(table: DataFrame, scale: float) -> DataFrame:
-    """One row of integer ``values`` and their ``dimensions`` per usable ``id``."""
+def _usable(table: DataFrame) -> DataFrame:
+    """One finite ``vector`` and its ``dimensions`` per ``id``."""
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    steps = F.transform(F.max("embedding"), lambda x: F.floor(x.cast("double") * scale))
     return (
         table.where(F.col("vec_id").isNotNull() & is_finite)
         .groupBy(F.col("vec_id").cast("long").alias("id"))
-        .agg(steps.alias("values"))
-        .withColumn("dimensions", F.size("values"))
+        .agg(F.max("embedding").alias("vector"))
+        .withColumn("dimensions", F.size("vector"))
     )
 
 
-def _n_parts(vectors: DataFrame, values_per_part: int, overhead: int) -> int:
-    n_values = vectors.agg(F.sum(F.col("dimensions") + overhead)).first()[0]
+def _quantised(rows: pa.Table, scale: float) -> np.ndarray:
+    """Equally long vectors as a matrix of integers."""
+    values = to_numpy(rows["vector"].combine_chunks().flatten()).astype(np.float64)
+    return _as_longs(np.floor(values * scale)).reshape(len(rows), -1)
+
+
+def _as_longs(numbers: np.ndarray) -> np.ndarray:
+    if np.abs(numbers).max(initial=0) >= 2**63:
+        raise OverflowError("a value or score needs more than 64 bits; choose a smaller scale")
+    return numbers.astype(np.int64)
+
+
+def _n_parts(table: DataFrame, values_per_part: int, overhead: int) -> int:
+    n_values = table.agg(F.sum(F.array_size("embedding") + overhead)).first()[0]
     return math.ceil((n_values or 1) / values_per_part)
 
 
@@ -113,26 +120,30 @@ def _dealt(n_parts: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(n_parts)).cast("int")
 
 
-def _search_cell(cell: pa.Table, k: int) -> pa.Table:
+def _search_cell(cell: pa.Table, k: int, scale: float) -> pa.Table:
     """The best ``k`` matches of each query of a lot in the blocks of a band."""
     stored = cell.select(["ids", "floors", "n_bits", "slices"]).drop_null()
-    blocks = [_read_block(*row) for row in zip(*stored.columns)]
-    queries = cell.select(["id", "values"]).drop_null()
-    matches = []
-    for query_id, values in zip(queries["id"].to_pylist(), queries["values"]):
-        weights = to_numpy(values.values)
-        found = (match for block in blocks for match in block.top(weights, k, query_id))
-        best = heapq.nsmallest(k, found, key=lambda match: (-match[0], match[1]))
-        matches += [(query_id, vec_id, score) for score, vec_id in best]
-    if any(score.bit_length() > 63 for *_, score in matches):
-        raise OverflowError("a score needs more than 64 bits; choose a smaller scale")
-    columns = np.array(matches, np.int64).reshape(-1, 3).T
-    return pa.table(list(columns), ["query_id", "vec_id", "score"])
+    lot, found = cell.select(["id", "vector", "dimensions"]).drop_null(), [_NO_MATCHES]
+    for dimensions in pc.unique(lot["dimensions"]):
+        queries = lot.filter(pc.equal(lot["dimensions"], dimensions))
+        query_ids, weights, best = queries["id"].to_numpy(), _quantised(queries, scale), _NO_MATCHES
+        for block in zip(*stored.columns):
+            best = _merged([best, *_read_block(*block).best(weights, query_ids, k)], k)
+        found.append(best._replace(queries=query_ids[best.queries]))
+    return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
+
+
+def _merged(parts: list[Matches], k: int) -> Matches:
+    queries, ids, scores = map(np.concatenate, zip(*parts))
+    scores = _as_longs(scores)
+    order = np.lexsort((ids, -scores, queries))
+    kept = order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
+    return Matches(queries[kept], ids[kept], scores[kept])
 
 
 def _read_block(
     ids: pa.ListScalar, floors: pa.ListScalar, n_bits: pa.Scalar, slices: pa.BinaryScalar
 ) -> BitSlicedIndex:
-    shape = len(floors), n_bits.as_py(), math.ceil(len(ids) / 64)
+    shape = n_bits.as_py(), len(floors), math.ceil(len(ids) / 64)
     words = np.frombuffer(slices.as_py(), "<u8").reshape(shape)
     return BitSlicedIndex(to_numpy(ids.values), to_numpy(floors.values), words)

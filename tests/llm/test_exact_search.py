@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from phrasecast.llm import queries
+from phrasecast.llm import bit_slices, queries
 from phrasecast.llm.bit_slices import BitSlicedIndex
 from phrasecast.llm.exact_search import build_index, search_index
 from tests.llm import brute_force
@@ -19,14 +19,26 @@ VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 _TRIPLES = st.lists(st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1), min_size=3, max_size=3)
 
 
-@given(st.lists(_TRIPLES, min_size=1, max_size=70), _TRIPLES, st.integers(1, 9))
+@given(st.lists(_TRIPLES, min_size=1, max_size=70), _TRIPLES, _TRIPLES, st.integers(1, 9))
 @settings(deadline=None, database=None, max_examples=300)
-def test_bitmap_arithmetic_is_exact_at_any_width(rows, weights, k):
-    ids = list(range(len(rows), 0, -1))
-    scores = [sum(a * b for a, b in zip(row, weights)) for row in rows]
-    expected = sorted((-score, i) for score, i in zip(scores, ids) if i != 2)[:k]
+def test_bitmap_arithmetic_is_exact_at_any_width(rows, one, other, k):
+    ids, own_ids = list(range(len(rows), 0, -1)), [2, 66]
     index = BitSlicedIndex.of(np.array(ids), np.array(rows, np.int64))
-    assert sorted((-score, i) for score, i in index.top(np.array(weights), k, 2)) == expected
+    batches = index.best(np.array([one, other]), np.array(own_ids), k)
+    found = sorted((query, -score, i) for batch in batches for query, i, score in zip(*batch))
+    expected = []
+    for query, weights in enumerate([one, other]):
+        scores = [sum(a * b for a, b in zip(row, weights)) for row in rows]
+        expected += sorted((query, -x, i) for x, i in zip(scores, ids) if i != own_ids[query])[:k]
+    assert found == expected
+
+
+@pytest.mark.parametrize("subset_words", [0, 200, 1000, 1 << 22])
+def test_sums_do_not_depend_on_how_many_attributes_are_grouped(monkeypatch, subset_words):
+    monkeypatch.setattr(bit_slices, "_SUBSET_WORDS", subset_words)
+    values, ids = np.random.default_rng(1).integers(-40, 40, (30, 21)), np.arange(30)
+    for found in BitSlicedIndex.of(ids, values).best(values, ids, k=29):
+        assert np.array_equal(found.scores, (values @ values.T)[found.queries, found.ids])
 
 
 @pytest.mark.parametrize(
