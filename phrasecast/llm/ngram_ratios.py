@@ -17,6 +17,7 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -24,7 +25,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasecast.llm.batches import Words, raw_bytes, releasing_memory, scramble, sliced, to_numpy
+from phrasecast.llm.batches import (
+    Words,
+    hash_strings,
+    raw_bytes,
+    releasing_memory,
+    scramble,
+    sliced,
+    to_numpy,
+)
 from phrasecast.llm.columns import or_empty
 from phrasecast.scaling.joins import broadcast_limit
 from phrasecast.scaling.scratch import materialize
@@ -38,6 +47,9 @@ _MAX_BUCKETS = 1 << 34
 _MIN_SHARDS = 64
 _MAX_SHARD_WIDTH = 1 << 22
 _SKETCH_SIZE = 4096
+_FEW_HASHES = 4096
+# A bucket without trusted n-grams has no gain. It is stored only if it may be worth broadcasting.
+_LEAST_UNTRUSTED_COUNT = 32
 _PUNCTUATION_OR_ZERO = np.array([b * (chr(b) in string.punctuation) for b in range(256)], np.uint64)
 
 _Batches = Iterator[pa.RecordBatch]
@@ -65,7 +77,7 @@ class RatioTable(NamedTuple):
     """The counts behind the ratios, stored in Spark."""
 
     shards: DataFrame
-    """Per ``shard``, ``data``: its used buckets, with counts as in ``Totals``."""
+    """Per ``shard``, ``data``: its trusted or frequent buckets, with counts as in ``Totals``."""
     buckets: int
     totals: Totals
 
@@ -81,7 +93,7 @@ def enough_buckets(docs: DataFrame) -> int:
     def smallest_hashes(batches: _Batches) -> _Batches:
         smallest = np.zeros(0, np.uint64)
         for batch in sliced(batches, "text"):
-            for _, hashes in _ngram_hashes(Words.split(batch["text"])):
+            for *_, hashes in _ngrams(Words.split(batch["text"])):
                 if len(smallest) == _SKETCH_SIZE:
                     hashes = hashes[hashes < smallest[-1]]
                 smallest = np.union1d(smallest, hashes)[:_SKETCH_SIZE]
@@ -105,29 +117,31 @@ def count_ngrams(texts: DataFrame, buckets: int) -> RatioTable:
     @releasing_memory
     def count(batches: _Batches) -> _Batches:
         for batch in sliced(batches, "text"):
-            kinds = to_numpy(batch["kind"])
             ngrams = hashed_ngrams(Words.split(batch["text"]), buckets)
-            cells = np.concatenate([n_kinds * found + kinds[rows] for rows, found in ngrams])
-            if pieces := _by_shard(*np.unique(cells, return_counts=True), n_kinds * width):
+            if pieces := _by_shard(*_cell_counts(ngrams, to_numpy(batch["kind"])), n_kinds * width):
                 yield pa.record_batch({"shard": [*pieces], "data": [*pieces.values()]})
 
     def summed(pieces: Iterator[dict]) -> np.ndarray:
-        counts = np.zeros(n_kinds * width, np.int64)
+        counts, bound = np.zeros(n_kinds * width, np.int32), 0
         for piece in pieces:
             gaps, more = _unpack(piece["data"], 2)
-            counts[np.cumsum(gaps)] += more
+            if (bound := bound + more.sum()) > np.iinfo(counts.dtype).max:
+                counts = counts.astype(np.int64)
+            np.add.at(counts, np.cumsum(gaps), more.astype(counts.dtype))
         return counts
 
     def add_up_lane(key: tuple[int, int], pieces: Iterator[dict]) -> _Batches:
         used = np.flatnonzero(counts := summed(pieces))
-        data = _pack(np.diff(used, prepend=0), counts[used])
+        data = _pack(np.diff(used, prepend=0), counts[used].astype(np.int64))
         yield pa.record_batch({"shard": key[:1], "data": [data]})
 
     def add_up_shard(shard: int, pieces: Iterator[dict]) -> _Batches:
-        untrusted, *halves = summed(pieces).reshape(-1, n_kinds).T
-        used = np.flatnonzero(raw := untrusted + sum(halves))
-        counts = [column[used] for column in (raw, *halves)]
-        totals = {name: [column.sum()] for name, column in zip(Totals._fields, counts)}
+        cells = summed(pieces).reshape(-1, n_kinds)
+        untrusted, one, other = cells.T
+        used = np.flatnonzero((untrusted >= _LEAST_UNTRUSTED_COUNT) | (one > 0) | (other > 0))
+        counts = cells[used].T.astype(np.int64, order="C")
+        counts[0] += counts[1] + counts[2]
+        totals = {name: [x.sum()] for name, x in zip(Totals._fields, (cells, *counts[1:]))}
         data = _pack(np.diff(used, prepend=0), *counts)
         yield pa.record_batch({"shard": [shard], "data": [data], **totals})
 
@@ -168,7 +182,7 @@ def fair_threshold(table: RatioTable) -> float:
 
 
 def frequent_gains(table: RatioTable, min_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that were counted at least so often, in ascending order, and their gains."""
+    """The stored buckets with at least such a count, in ascending order, and their gains."""
     width, totals = _shard_width(table.buckets), table.totals
 
     @releasing_memory
@@ -199,17 +213,18 @@ def mean_log_ratios(docs: DataFrame, table: RatioTable) -> DataFrame:
 
     @releasing_memory
     def ask(batches: _Batches) -> _Batches:
+        index, gains = pd.Index(frequent), np.append(their_gains, 0)
         for batch in sliced(batches, "text"):
             keys = batch["key"].to_pylist()
             name = xxhash.xxh3_128_digest(b"".join(keys))
             totals, n_ngrams = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
             rare = []
-            for rows, found in hashed_ngrams(Words.split(batch["text"]), buckets):
-                places = to_numpy(pc.index_in(found, pa.array(frequent)).fill_null(-1))
-                known = places >= 0
-                totals += np.bincount(rows[known], their_gains[places[known]], len(keys))
-                n_ngrams += np.bincount(rows, minlength=len(keys))
-                rare.append(found[~known] * len(keys) + rows[~known])
+            for rows, codes, found in hashed_ngrams(Words.split(batch["text"]), buckets):
+                places = index.get_indexer(found)
+                totals += np.bincount(rows, gains[places][codes], len(keys))
+                n_ngrams += np.diff(np.searchsorted(rows, np.arange(len(keys) + 1)))
+                unknown = np.flatnonzero((places < 0)[codes])
+                rare.append(found[codes[unknown]] * len(keys) + rows[unknown])
             pieces = _by_shard(*np.divmod(np.sort(np.concatenate(rare)), len(keys)), width)
             # The slice's own sums travel under a negative shard, so they sort before its answers.
             halves = np.frombuffer(b"".join(keys), np.int64).reshape(-1, 2).T
@@ -236,13 +251,13 @@ def mean_log_ratios(docs: DataFrame, table: RatioTable) -> DataFrame:
     def average(name: bytes, pieces: Iterator[dict]) -> _Batches:
         by_shard = {piece["shard"]: piece["data"] for piece in pieces}  # equal slices count once
         own, *answers = by_shard.values()
-        if min(by_shard) >= 0 or (own := _unpack(own, 5))[4, 0] != len(answers):
+        if min(by_shard) >= 0 or (own := _unpack(own, 5))[4][0] != len(answers):
             raise RuntimeError("a repeated task read other texts, so some sums are incomplete")
         totals = own[2].view(np.float64).copy()
         for data in answers:
             gaps, sums = _unpack(data, 2)
             totals[np.cumsum(gaps)] += sums.view(np.float64)
-        keys = [halves.tobytes() for halves in own[:2].T]
+        keys = [halves.tobytes() for halves in np.column_stack(own[:2])]
         means = (totals + counted.unseen * own[3]) / np.maximum(own[3], 1)
         yield pa.record_batch({"key": keys, "log_ratio": means})
 
@@ -259,22 +274,62 @@ def mean_log_ratios(docs: DataFrame, table: RatioTable) -> DataFrame:
     return materialize(means.groupBy("key").agg(F.min("log_ratio").alias("log_ratio")))
 
 
-def hashed_ngrams(words: Words, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text and bucket of each unigram and bigram, first of words and then of their shapes."""
-    for rows, hashes in _ngram_hashes(words):
-        yield rows, (hashes % np.uint64(buckets)).view(np.int64)
+class Ngrams(NamedTuple):
+    """One kind of n-grams in a slice of texts. What is done per hash is spared for its repeats."""
 
+    rows: np.ndarray
+    """The text of each occurrence."""
+    codes: np.ndarray
+    """The place of each occurrence in ``hashes``."""
+    hashes: np.ndarray
+
+
+def hashed_ngrams(words: Words, buckets: int) -> list[Ngrams]:
+    """The unigrams and bigrams of words and then of their shapes, with buckets for hashes."""
+    size = np.uint64(buckets)
+    return [kind._replace(hashes=(kind.hashes % size).view(np.int64)) for kind in _ngrams(words)]
+
+
+def _ngrams(words: Words) -> list[Ngrams]:
+    def paired(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        return scramble(earlier * np.uint64(3) + later)
 
-def _ngram_hashes(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     adjacent = words.rows[1:] == words.rows[:-1]
-    for unigrams in (words.hashes(), _shape_hashes(words)):
-        bigrams = scramble(unigrams[:-1] * np.uint64(3) + unigrams[1:])[adjacent]
-        yield words.rows, unigrams
-        yield words.rows[1:][adjacent], bigrams
+    codes = words.codes.astype(np.intp)
+    rows, firsts, seconds = words.rows[1:][adjacent], codes[:-1][adjacent], codes[1:][adjacent]
+    hashes, (shape_of, shapes) = hash_strings(words.distinct), pd.factorize(_shape_hashes(words))
+    pair_codes, pairs = pd.factorize(shape_of[firsts] * len(shapes) + shape_of[seconds])
+    return [
+        Ngrams(words.rows, codes, hashes),
+        Ngrams(rows, np.arange(len(rows)), paired(hashes[firsts], hashes[seconds])),
+        Ngrams(words.rows, shape_of[codes], shapes),
+        Ngrams(rows, pair_codes, paired(shapes[pairs // len(shapes)], shapes[pairs % len(shapes)])),
+    ]
+
+
+def _cell_counts(ngrams: list[Ngrams], kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending cells, of which a bucket has one per kind of text, and their counts.
+
+    A cell may be listed more than once.
+    """
+    n_kinds, listed, tallies = len(Totals._fields), [np.zeros(0, np.int64)], []
+    for rows, codes, found in ngrams:
+        if len(found) > _FEW_HASHES:
+            listed.append((n_kinds * found)[codes] + kinds[rows])
+        else:
+            used = np.flatnonzero(counts := np.bincount(n_kinds * codes + kinds[rows]))
+            tallies.append((n_kinds * found[used // n_kinds] + used % n_kinds, counts[used]))
+    cells, counts = np.unique(np.concatenate(listed), return_counts=True)
+    for more_cells, more_counts in tallies:
+        order = np.argsort(more_cells)
+        places = np.searchsorted(cells, more_cells[order])
+        cells = np.insert(cells, places, more_cells[order])
+        counts = np.insert(counts, places, more_counts[order])
+    return cells, counts
 
 
 def _shape_hashes(words: Words) -> np.ndarray:
-    """A shape is whether a word is in capitals, and the punctuation in its last two bytes.
+    """A distinct word's shape is whether it is in capitals, and the marks in its last two bytes.
 
     Noise is spread over countless rare words but over only a few shapes, which are well counted.
     """
@@ -284,7 +339,7 @@ def _shape_hashes(words: Words) -> np.ndarray:
         long_enough = np.diff(offsets) >= back
         shapes <<= np.uint64(8)
         shapes[long_enough] += _PUNCTUATION_OR_ZERO[data[offsets[1:][long_enough] - back]]
-    return scramble(shapes)[words.codes]
+    return scramble(shapes)
 
 
 def _shard_width(buckets: int) -> int:
@@ -304,23 +359,36 @@ def _read_shard(data: bytes, totals: Totals) -> tuple[np.ndarray, np.ndarray, np
 
 def _by_shard(ascending: np.ndarray, values: np.ndarray, width: int) -> dict[int, bytes]:
     """Per shard, the gaps between the places that fall into it, packed with their values."""
-    shards, places = np.divmod(ascending, width)
+    shards, gaps = ascending // width, np.diff(ascending, prepend=0)
     starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    gaps[starts] = ascending[starts] % width
     return {
-        int(shards[start]): _pack(np.diff(places[start:stop], prepend=0), values[start:stop])
+        int(shards[start]): _pack(gaps[start:stop], values[start:stop])
         for start, stop in pairwise([*starts, len(shards)])
     }
 
 
 def _pack(*columns: np.ndarray) -> bytes:
-    """Compress equally long arrays of 64-bit values, with bytes of equal rank side by side."""
-    planes = (np.ascontiguousarray(x).view(np.uint8).reshape(-1, 8).T.tobytes() for x in columns)
-    return zstandard.compress(b"".join(planes), 1)
-
+    """Compress equally long arrays of 64-bit values, with bytes of equal rank side by side.
 
-def _unpack(data: bytes, n_columns: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(n_columns, 8, -1)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+    High bytes that are 0 in all of an array's values are left out.
+    """
+    widths, planes = [], []
+    for column in (np.ascontiguousarray(x).view("<u8") for x in columns):
+        widths.append((int(column.max(initial=1)).bit_length() + 7) // 8)
+        planes += [column.view(np.uint8)[rank::8].copy() for rank in range(widths[-1])]
+    return bytes(widths) + zstandard.compress(b"".join(planes), 1)
+
+
+def _unpack(data: bytes, n_columns: int) -> list[np.ndarray]:
+    widths, values = data[:n_columns], zstandard.decompress(data[n_columns:])
+    planes = iter(np.frombuffer(values, np.uint8).reshape(sum(widths), len(values) // sum(widths)))
+    columns = []
+    for width in widths:
+        columns.append(column := next(planes).astype("<i8"))
+        for rank in range(1, width):
+            column.view(np.uint8)[rank::8] = next(planes)
+    return columns
 
 
 def _rows(batches: _Batches) -> Iterator[dict]:

@@ -114,7 +114,7 @@ def _apply_rules(texts: pa.Array, words: Words) -> Columns:
 def _mean_log_ratio(words: Words, log_ratios: np.ndarray) -> np.ndarray:
     n_texts = len(words.counts)
     total, n_ngrams = np.zeros((2, n_texts))
-    for rows, found in hashed_ngrams(words, len(log_ratios)):
-        total += np.bincount(rows, log_ratios[found], n_texts)
+    for rows, codes, found in hashed_ngrams(words, len(log_ratios)):
+        total += np.bincount(rows, log_ratios[found][codes], n_texts)
         n_ngrams += np.bincount(rows, minlength=n_texts)
     return total / np.maximum(n_ngrams, 1)
