@@ -10,11 +10,12 @@ Decoding joins each id with its piece.
 The broadcast joins run on Arrow lists, which spares a Spark row for every word and token.
 """
 
+import io
 import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -47,6 +48,7 @@ from phrasecast.scaling.scratch import materialize, scratch_folder, scratch_scop
 from phrasecast.scaling.sizes import before_fan_out, never_broadcast
 
 _MAX_COMMON_WORD_BYTES = 32
+_PACKED_AT_ONCE = 1 << 16
 _GAP = 0
 """The rank that stands for any word that is not common."""
 
@@ -162,7 +164,7 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 class _Lexicon(NamedTuple):
-    """The common words in the order of their hashes, and a last row that all others share."""
+    """The common words in the order of their hashes. The empty word stands for the gap."""
 
     hashes: pa.Array
     words: pa.Array
@@ -179,30 +181,38 @@ class _Lexicon(NamedTuple):
 
 
 def _pack(common: DataFrame) -> tuple[bytes, bytes]:
-    """The lexicon, and the ids of each rank. Only a running task holds them unpacked."""
-    table = common.select("word", "cnt", "ids").toArrow().sort_by([("cnt", "descending")])
-    packed_ids = [pa.array([b""]), *(batch["ids"] for batch in table.to_batches(1 << 16))]
-    lists = (as_lists(*_from_varints(some)) for some in packed_ids)
-    by_rank = _packed(pa.table({"ids": pa.chunked_array(lists)}))
-    words = table["word"].combine_chunks()
+    """The lexicon, and the ids of each rank. Only a running task holds them whole and unpacked."""
+    table = common.select("word", "cnt", "ids").toArrow()
+    gap = pa.table([[""], [np.iinfo(np.int64).max], [b""]], schema=table.schema)
+    words, counts, ids = (x.combine_chunks() for x in pa.concat_tables([gap, table]).columns)
     del table
-    hashes = pa.chunked_array([hash_strings(words[x]) for x in slices(words)], pa.uint64())
-    ranks = np.arange(1, len(words) + 1, dtype=np.uint32)
-    rows = pa.table([hashes, words, ranks], _Lexicon._fields).sort_by("hashes")
-    last = pa.table([[0], [""], [_GAP]], schema=rows.schema)
-    return _packed(pa.concat_tables([rows, last])), by_rank
+    release_memory()
+    by_count, ranks = np.argsort(to_numpy(counts))[::-1], np.empty(len(words), np.uint32)
+    ranks[by_count] = np.arange(len(words), dtype=np.uint32)
+    parts = [slice(i, i + _PACKED_AT_ONCE) for i in range(0, len(words), _PACKED_AT_ONCE)]
+    hashes = np.concatenate([hash_strings(words[part]) for part in parts])
+    by_hash = map(np.argsort(hashes).__getitem__, parts)
+    return (
+        _packed([hashes[rows], words.take(rows), ranks[rows]] for rows in by_hash),
+        _packed([as_lists(*_from_varints(ids.take(by_count[part])))] for part in parts),
+    )
 
 
-def _packed(table: pa.Table) -> bytes:
-    packed, zstd = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-    with pa.ipc.new_stream(packed, table.schema, options=zstd) as writer:
-        writer.write_table(table.combine_chunks())
-    return packed.getvalue().to_pybytes()
+def _packed(parts: Iterator[list]) -> bytes:
+    """Consecutive parts of some columns, compressed."""
+    batches = (pa.record_batch(part, [*map(str, range(len(part)))]) for part in parts)
+    first, packed = next(batches), io.BytesIO()
+    zstd = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(packed, first.schema, options=zstd) as writer:
+        for batch in chain([first], batches):
+            writer.write_batch(batch)
+    return packed.getvalue()
 
 
 def _unpacked(packed: bytes) -> list[pa.Array]:
     one_thread = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(packed, options=one_thread).read_next_batch().columns
+    table = pa.ipc.open_stream(packed, options=one_thread).read_all()
+    return [column.combine_chunks() for column in table.columns]
 
 
 def _is_common(table: DataFrame, limit: int) -> Column:
