@@ -103,14 +103,15 @@ def _store_query(spark: SparkSession, store: str) -> str:
     """The sums over the folders that a count table's newest list of contents names.
 
     The query reads paths and not external tables, whose listings each session would keep. Folders
-    that were compacted away are skipped by the statistics of their ``batch``.
+    that were compacted away are skipped by the statistics of their ``batch``. A large folder keeps
+    its files in buckets, so a file's folder is the one below its shelf and need not be its parent.
     """
     folders = _qualified(spark, store).replace("`", "``") + "/shelf-*/*"
     return f"""
         WITH contents AS (SELECT split(max(value), ' ') AS entries FROM text.`{folders}/{CONTENTS}`)
-        SELECT phrase, sum(cnt) AS cnt FROM parquet.`{folders}`
+        SELECT phrase, sum(cnt) AS cnt FROM parquet.`{folders}` WITH (recursiveFileLookup = true)
         WHERE batch >= (SELECT bigint(entries[1]) FROM contents)
-          AND substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)
+          AND split_part(substring_index(_metadata.file_path, '/shelf-', -1), '/', 2)
               IN (SELECT explode(entries) FROM contents)
         GROUP BY phrase"""
 

@@ -1,13 +1,16 @@
 """No count is lost on its way into a reader or a SQL table, whichever job wrote it."""
 
 import shutil
+from collections import Counter
 
 import pytest
 
 from phrasecast import files
 from phrasecast.jobs import counting, modeling
 from phrasecast.plans import upkeep
+from phrasecast.scaling.sizes import SMALL_INPUT_SETTING
 from phrasecast.sources import catalog, schemas
+from phrasecast.sources.buckets import BUCKET_ROWS_SETTING
 from phrasecast.sources.count_files import WIDE_COUNTS_MARKER, write_counts
 from phrasecast.sources.counts import count_records, read_counts, stored_counts
 from phrasecast.sources.models import read_model
@@ -85,6 +88,26 @@ def test_a_declared_count_table_follows_its_batches_and_compactions(spark, comma
     assert rows_of(table.read()) == [("", 0), ("a", WIDE + 9)]
 
 
+def test_a_declared_count_table_reads_any_number_of_buckets(spark, configure, tmp_path):
+    configure({SMALL_INPUT_SETTING: 0, BUCKET_ROWS_SETTING: 50})
+    store = tmp_path / "shelf-life"
+    table, expected = stored_counts(spark, str(store)), Counter()
+
+    def append(batch, size):
+        counts = {f"p{number}": WIDE + batch for number in range(size)}
+        table.append(batch, frame(spark, COUNTS, counts.items()))
+        expected.update(counts)
+
+    append(0, 200)
+    with catalog.temporary_counts_table(spark, str(store)) as name:
+        assert dict(rows_of(spark.table(name))) == expected
+        for batch, size in enumerate([10, 400, 0, 1, 1, 1, 1, 100], start=1):
+            append(batch, size)
+            if batch in (3, 8):
+                assert dict(rows_of(spark.newSession().table(name))) == expected
+    assert any(store.glob("*/compacted-*/bucket_of_8=*")) and any(store.glob("*/*/bucket_of_2=*"))
+
+
 def test_a_repeated_append_shows_a_batch_whose_listing_was_stopped(spark, tmp_path, monkeypatch):
     table, write = stored_counts(spark, str(tmp_path)), files.write_small_file
     one = frame(spark, COUNTS, [("a", 1)])
