@@ -59,6 +59,16 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text that ``write_small_file`` stored."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def starts_with(spark: SparkSession, uri: str, prefix: bytes) -> bool:
     """Whether a file, named by a URI as ``inputFiles`` gives it, starts with some bytes."""
     file_system, location = hadoop_path(spark, unquote(uri))

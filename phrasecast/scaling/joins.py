@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, NumericType, StringType, TimestampType
 
 from phrasecast.scaling.hot_keys import hot_keys
-from phrasecast.scaling.sizes import is_broadcast, is_small
+from phrasecast.scaling.sizes import is_broadcast, is_literal, is_small
 
 PREFILTER_SETTING = "spark.phrasecast.prefilterWords"
 _PREFILTER_WORDS = 2_000_000
@@ -122,6 +122,13 @@ def prefilter(rows: DataFrame, key: Column | str, wanted: DataFrame) -> DataFram
     return rows.join(F.broadcast(bloom), passes, "left_semi")
 
 
+def literal_keys(wanted: DataFrame) -> list | None:
+    """The values of a one-column table, if they are few and known without a job, as one term is."""
+    if is_literal(wanted) and len(rows := wanted.take(_MAX_LISTED_KEYS + 1)) <= _MAX_LISTED_KEYS:
+        return [key for (key,) in rows]
+    return None
+
+
 def only_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Exactly the rows whose key is in ``wanted``, whose one column names the key.
 
@@ -130,6 +137,8 @@ def only_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     rows that pass a Bloom filter are.
     """
     (key,) = wanted.columns
+    if (listed := literal_keys(wanted)) is not None:
+        return rows.where(F.col(key).isin(listed))
     keys = wanted.distinct()
     if not is_small(rows):
         key_bytes = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_KEY

@@ -51,6 +51,11 @@ def is_broadcast(rows: DataFrame) -> bool:
     return top.nodeName() == "ResolvedHint" and "broadcast" in top.hints().toString()
 
 
+def is_literal(rows: DataFrame) -> bool:
+    """Whether the plan itself holds all rows, so that collecting them takes no job."""
+    return rows.select("*")._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that is derived from expanded text.
 

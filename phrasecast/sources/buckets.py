@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from phrasecast import files
-from phrasecast.scaling.joins import only_keys
+from phrasecast.scaling.joins import literal_keys, only_keys
 from phrasecast.scaling.sizes import is_small
 from phrasecast.sources.tables import BUCKET_COLUMN, write_parquet
 
@@ -27,14 +27,15 @@ MAX_BUCKETS = 1 << 18
 """Beyond this many, buckets grow instead. It also bounds the numbers that a lookup collects."""
 
 
-def write_buckets(rows: DataFrame, folder: str, sort_by: Sequence[str]) -> None:
+def write_buckets(rows: DataFrame, folder: str, sort_by: Sequence[str]) -> int:
     """Write a folder that never changes afterwards, bucketed by the first column of ``sort_by``.
 
     Tasks take ranges of the buckets' sorted rows, so a hot key is written by several of them.
+    Returns the number of buckets.
     """
     if is_small(rows):
         write_parquet(rows.sortWithinPartitions(*sort_by), folder)
-        return
+        return 1
     bucket_rows = int(rows.sparkSession.conf.get(BUCKET_ROWS_SETTING, str(_BUCKET_ROWS)))
     hashed = rows.withColumn("_finest", _bucket(sort_by[0], MAX_BUCKETS)).persist()
     try:
@@ -45,6 +46,7 @@ def write_buckets(rows: DataFrame, folder: str, sort_by: Sequence[str]) -> None:
         write_parquet(hashed.withColumns(bucket).drop("_finest"), folder, sort_by, list(bucket))
     finally:
         hashed.unpersist()
+    return n_buckets
 
 
 def read_buckets(
@@ -76,7 +78,8 @@ def _paths_of_keys(folders: Sequence[str], wanted: DataFrame) -> list[str]:
     finest = max((len(_filled_buckets(folder)) for folder in folders), default=1)
     if finest == 1:
         return list(folders)
-    numbers = wanted.select(_bucket(*wanted.columns, finest)).distinct().toArrow()[0].to_numpy()
+    buckets = wanted.select(_bucket(*wanted.columns, finest))
+    numbers = np.array(literal_keys(buckets) or buckets.distinct().toArrow()[0], np.int64)
     return [path for folder in folders for path in _paths(folder, numbers)]
 
 

@@ -8,6 +8,7 @@ A published model is a whole version and the loads that were appended to it. A l
 own cells, and a lookup reads only the buckets of its own prefixes.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
@@ -39,6 +40,9 @@ from phrasecast.sources.tables import (
 
 MODEL_COLUMNS = (*CELL, "probability", "written_at")
 
+# A version with several buckets notes its latest date in this file, so that no load has to seek it.
+_LATEST_WRITE = "_latest_write"
+
 _FOLDER_MODELS = (
     "folder STRING, prefix STRING, word STRING, cnt BIGINT, total BIGINT, probability DOUBLE, "
     "rank BIGINT, shelf STRING"
@@ -68,7 +72,7 @@ def write_model(
     require_columns(model.columns, MODEL_COLUMNS, path)
 
     def write(folder: str) -> None:
-        write_buckets(model, f"{folder}/{MAIN_PART}", CELL)
+        _write_version(model, folder)
         write_side_tables(side_tables, folder)
 
     publish(model.sparkSession, path, write, after=published_number(model.sparkSession, path))
@@ -96,7 +100,7 @@ def append_load(
         publish(spark, f"{version}/{LOAD_REPORTS}", write)
 
     def copy_and_load(version: str) -> None:
-        write_buckets(onto.select(*MODEL_COLUMNS), f"{version}/{MAIN_PART}", CELL)
+        _write_version(onto.select(*MODEL_COLUMNS), version)
         load(version)
 
     if onto is not None:
@@ -114,15 +118,19 @@ def published_number(spark: SparkSession, path: str) -> int:
 
 
 def latest_write(spark: SparkSession, path: str) -> int | None:
-    """A stored model's latest ``written_at`` in microseconds. After a load, only that is read."""
-
-    def latest(cells: DataFrame) -> int | None:
-        return cells.agg(F.max(F.unix_micros("written_at"))).first()[0]
+    """A stored model's latest ``written_at`` in microseconds; none if it has no cell.
 
-    version = current_version(spark, path)
-    is_loaded = version and _loads(spark, version.folder).last_number()
-    of_load = latest(_loads(spark, version.folder).last_batch()) if is_loaded else None
-    return latest(read_cells(spark, path)) if of_load is None else of_load
+    Of a published model, only the loads are read, or without any at most one bucket.
+    """
+    if version := current_version(spark, path):
+        loads, note = _loads(spark, version.folder), f"{version.folder}/{_LATEST_WRITE}"
+        if loads.last_number() is not None:
+            for read in (loads.last_batch, loads.unmerged):  # the last load may be empty
+                if (latest := _latest(read())) is not None:
+                    return latest
+        if files.exists(spark, note):
+            return json.loads(files.read_small_file(spark, note))
+    return _latest(read_cells(spark, path))
 
 
 def cell_table(spark: SparkSession, path: str) -> BatchTable:
@@ -182,6 +190,17 @@ def require_columns(present: Sequence[str], needed: Sequence[str], path: str) ->
         raise UnknownLayout(f"the model at {path} has no {' or '.join(missing)}")
 
 
+def _write_version(cells: DataFrame, version: str) -> None:
+    spark, folder = cells.sparkSession, f"{version}/{MAIN_PART}"
+    if write_buckets(cells, folder, CELL) > 1:
+        latest = _latest(read_buckets(spark, [folder], "written_at TIMESTAMP"))
+        files.write_small_file(spark, f"{version}/{_LATEST_WRITE}", json.dumps(latest))
+
+
+def _latest(cells: DataFrame) -> int | None:
+    return cells.agg(F.max(F.unix_micros("written_at"))).first()[0]
+
+
 def _loads(spark: SparkSession, version: str) -> BatchTable:
     return cell_table(spark, f"{version}/{LOADS}")
 

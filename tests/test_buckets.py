@@ -97,6 +97,17 @@ def test_one_term_reads_one_bucket(spark, model, batch):
         serving.reply_to_term(spark, model, None)
 
 
+def test_finding_the_bucket_of_a_term_takes_no_job(spark, model, configure):
+    configure({SMALL_INPUT_SETTING: 1 << 20})
+    read_model(spark, model)  # the first reader of a version learns its columns
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    found = serving.look_up_term(spark, model, "P7 ")
+    assert scheduler.numTotalJobs() == before
+    assert len(set(map(bucket_of, found.inputFiles()))) == 1 and "Join" not in physical_plan(found)
+    assert rows_of(found) == [("x", 0.75, 1), ("y", 0.25, 2)]
+
+
 def test_request_jobs_and_streams_open_no_other_bucket(spark, tmp_path, model, batch):
     ruin_other_buckets(model)
     log = [(number, 1, at(), at(), term, None) for number, term in enumerate(batch)]
@@ -172,6 +183,14 @@ def test_a_load_writes_its_own_cells_and_reads_only_their_buckets(spark, tmp_pat
     ]
 
 
+def test_neither_a_first_load_nor_one_after_an_empty_load_scans(spark, tmp_path, model, batch):
+    ruin_other_buckets(model)
+    for number, lines in enumerate(["", f"{batch[0]} v\t3\n", "", f"{batch[0]} w\t3\n"]):
+        modeling.load_into_model(spark, write_text(tmp_path / f"load{number}", a=lines), model)
+    found = read_model(spark, model, prefix_frame(spark, batch[:1])).select("word", "written_at")
+    assert dict(rows_of(found)) == {"v": at(seconds=1), "w": at(seconds=2), "x": at(), "y": at()}
+
+
 def test_loads_count_as_versions_and_a_stopped_one_leaves_no_trace(spark, tmp_path, monkeypatch):
     model, counts = str(tmp_path / "model"), write_text(tmp_path / "counts", a="a z\t3\n")
 
