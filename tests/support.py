@@ -17,13 +17,15 @@ from phrasecast.scaling.hot_keys import ROWS_PER_TASK_SETTING
 from phrasecast.scaling.joins import BROADCAST_SETTING, PREFILTER_SETTING
 from phrasecast.scaling.sizes import SMALL_INPUT_SETTING
 from phrasecast.sources import schemas
+from phrasecast.sources.buckets import BUCKET_ROWS_SETTING
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
-# Settings that make tiny inputs take the paths of huge ones: salting and slicing, no broadcasts.
+# Settings that make tiny inputs take the paths of huge ones: salts, slices, buckets, no broadcasts.
 AS_IF_LARGE = {
     SMALL_INPUT_SETTING: 0,
     ROWS_PER_TASK_SETTING: 4,
+    BUCKET_ROWS_SETTING: 32,
     PREFILTER_SETTING: 0,
     BROADCAST_SETTING: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
