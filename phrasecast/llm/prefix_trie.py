@@ -74,6 +74,21 @@ def prefix_trie(
     return PrefixTrie(_nodes(stretches.join(totals.select("key", *sums), "key")), conversations)
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Add the ``role`` and ``text`` that lead to each of some nodes; those of the root are null.
+
+    With all nodes, this is the corpus with every shared opening stored once: a conversation is the
+    way from its end up through the parents. ``turns`` are those that the trie was built from, read
+    by the same rules. Other columns of ``nodes`` pass through, unless they have those two names.
+    """
+    said = [or_empty(name).alias(name) for name in ("role", "text")]
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", *said)
+    owners = broadcast_if_small(materialize(nodes.select("conv_id").distinct()), row_bytes=8)
+    owned = reusable(lookup(rows, owners, ["conv_id"], "left_semi"))
+    placed = with_rank(owned, ["conv_id"], ["turn", "role", "text"], "depth").drop("turn")
+    return nodes.drop("role", "text").join(placed, ["conv_id", "depth"], "left")
+
+
 def _digested_turns(turns: DataFrame) -> DataFrame:
     """Each turn's ``depth``, ``digest`` and ``chars``. Only texts that break a tie are shuffled."""
     slot = F.struct(F.col("conv_id").cast("long").alias("conv_id"), "turn").alias("slot")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from phrasecast.llm import prefix_trie as module
 from phrasecast.llm import queries
-from phrasecast.llm.prefix_trie import prefix_trie
+from phrasecast.llm.prefix_trie import prefix_trie, with_last_turns
 from tests.llm import brute_force
-from tests.support import frame, ordered, rows_of, sample_dir
+from tests.support import AS_IF_LARGE, frame, ordered, rows_of, sample_dir
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
@@ -65,6 +65,28 @@ def test_each_conversation_learns_where_it_ends_and_what_it_shares(spark):
     ]
 
 
+def test_the_nodes_with_their_last_turns_give_back_every_conversation(spark, configure):
+    rows = [
+        *branching_turns(5, 30),
+        *[(2000, 1, "b", "tie"), (2000, 1, "a", "z"), (2000, None, None, None)] * 2,
+        *[(2001, 0, "user", "long " * 50_000), (None, 0, "user", "nobody's")],
+    ]
+    turns = frame(spark, TURNS, rows).withColumn("depth", F.create_map())
+    trie = prefix_trie(turns)
+    configure(AS_IF_LARGE)
+    told = with_last_turns(trie.nodes.withColumn("text", F.lit(0)), turns).collect()
+    nodes = {(node.conv_id, node.depth): node for node in told}
+
+    def way_to(conv_id, depth):
+        node = nodes[conv_id, depth]
+        return (*way_to(node.parent_conv_id, depth - 1), (node.role, node.text)) if depth else ()
+
+    restored = {x.conv_id: way_to(x.end_conv_id, x.depth) for x in trie.conversations.collect()}
+    assert restored == brute_force.turn_sequences(rows)
+    assert len(told) == len(nodes) and [x.depth for x in told if x.text is None] == [0]
+    assert rows_of(with_last_turns(trie.nodes.limit(0), turns.limit(0))) == []
+
+
 def test_only_blocks_with_siblings_are_taken_apart(spark, monkeypatch):
     rows = [(c, t, "user", "same" if t < 9 else f"own {c}") for c in (1, 2) for t in range(16)]
     stretches, linked = [], module._linked
