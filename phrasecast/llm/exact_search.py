@@ -19,6 +19,7 @@ from phrasecast.llm.batches import as_lists, to_numpy
 from phrasecast.llm.bit_slices import BitSlicedIndex, Matches
 from phrasecast.scaling.groups import top_per_group
 from phrasecast.scaling.scratch import materialize
+from phrasecast.scaling.sizes import never_broadcast
 
 _INDEX = "block INT, ids ARRAY<BIGINT>, floors ARRAY<BIGINT>, n_bits INT, slices BINARY"
 _MATCHES = "query_id BIGINT, vec_id BIGINT, score BIGINT"
@@ -45,6 +46,22 @@ def build_index(corpus: DataFrame, scale: float = 64, block_values: int = 1 << 1
     return materialize(dealt.groupBy("block", "dimensions").applyInArrow(index_block, _INDEX))
 
 
+def further_blocks(
+    index: DataFrame, corpus: DataFrame, scale: float = 64, block_values: int = 1 << 18
+) -> DataFrame:
+    """The rows to append to an index of the same ``scale``, so that it also covers ``corpus``.
+
+    Vectors are read as by ``build_index``, and an id that is indexed already keeps its vector, so
+    a repeated call adds nothing. Of the old blocks only the ids are read. The new ones are numbered
+    after them, which keeps a search's bands bounded however often the index grows.
+    """
+    indexed = never_broadcast(index.select(F.explode("ids").alias("id")))
+    fresh = _usable(corpus).join(indexed, "id", "left_anti").select("id", "vector")
+    added = build_index(materialize(fresh.toDF("vec_id", "embedding")), scale, block_values)
+    first_free = index.agg(F.max("block") + 1).first()[0] or 0
+    return added.withColumn("block", F.col("block") + first_free)
+
+
 def search_index(
     index: DataFrame,
     queries: DataFrame,

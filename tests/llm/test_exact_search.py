@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from phrasecast.llm import bit_slices, queries
 from phrasecast.llm.bit_slices import BitSlicedIndex
-from phrasecast.llm.exact_search import build_index, search_index
+from phrasecast.llm.exact_search import build_index, further_blocks, search_index
 from tests.llm import brute_force
 from tests.llm.support import assert_matches_sql
 from tests.support import frame, ordered, physical_plan, rows_of, sample_dir
@@ -65,6 +65,25 @@ def test_odd_vectors_repeated_ids_and_clashing_columns(spark):
     assert rows_of(found) == ordered(brute_force.top_scores(rows, rows, 2000, 10))
 
 
+def test_a_stored_index_grows_by_appended_blocks(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(2).normal(0, 0.05, (90, 4)).tolist()))
+    path = str(tmp_path / "index")
+    build_index(frame(spark, VECTORS, [])).write.parquet(path)
+
+    def append(arrived):
+        added = further_blocks(spark.read.parquet(path), frame(spark, VECTORS, arrived), 64, 100)
+        added.write.parquet(path, mode="append")
+        return sorted(vec_id for block in added.collect() for vec_id in block.ids)
+
+    assert append(rows[:50]) == [*range(50)]
+    assert append([*rows[40:] * 2, (0, [9.0] * 4), (None, [1.0]), (99, None)]) == [*range(50, 90)]
+    assert append(rows) == []
+    index = spark.read.parquet(path)
+    assert rows_of(index.select("block")) == [(number,) for number in range(5)]
+    found = search_index(index, frame(spark, VECTORS, rows[::20]), k=20, band_blocks=2)
+    assert rows_of(found) == ordered(brute_force.top_scores(rows[::20], rows, 20, 64))
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = frame(spark, VECTORS, [(1, [1.0])]), frame(spark, VECTORS, [])
     for corpus, asked in [(some, none), (none, some), (some, some)]:
