@@ -1,0 +1,37 @@
+"""Working once on a text that many rows share, as the epochs of a training mix do."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from phrasecast.llm.columns import or_empty, restore, set_aside
+from phrasecast.scaling.hot_keys import hot_keys
+from phrasecast.scaling.scratch import materialize
+from phrasecast.scaling.sizes import spread
+
+
+def once_per_text(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace ``text`` by the columns that ``operator`` derives from it, once for equal texts.
+
+    The operator gets rows of ``text`` and ``copies``, and must pass ``copies`` on. That list holds
+    the other columns of the rows with this text, so results reach their rows without a join. A hot
+    text is gathered per input partition, which keeps every list within what one task may hold.
+
+    Each input row gives one row, repeated ones too, and an empty table stays empty. A null text is
+    the empty one. Other columns pass through, unless they have the name of a derived one. A very
+    long text is shuffled as one row, and needs a few times its size in the heap.
+    """
+    others = docs.drop("text")
+    # Parquet cannot store a struct without fields, which a table of bare texts would give.
+    copy = F.struct(F.lit(True).alias("present"), *set_aside(others))
+    rows = docs.select(or_empty("text").alias("text"), copy.alias("copy"))
+    is_hot = F.xxhash64("text").isin(list(hot_keys(rows, ["text"])))
+    gathered = (
+        rows.withColumn("lot", F.when(is_hot, F.spark_partition_id()))
+        .groupBy("text", "lot")
+        .agg(F.collect_list("copy").alias("copies"))
+    )
+    results = operator(spread(materialize(gathered.drop("lot"))))
+    derived = results.drop("copies").columns
+    return restore(results.select(*derived, F.inline("copies")), others, *derived)

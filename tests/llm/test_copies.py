@@ -1,0 +1,41 @@
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from phrasecast.llm.copies import once_per_text
+from phrasecast.scaling.hot_keys import ROWS_PER_TASK_SETTING
+from tests.support import frame
+
+
+def measured(texts):
+    return texts.select("copies", F.length("text").alias("size"), F.size("copies").alias("served"))
+
+
+def test_equal_texts_share_one_result(spark):
+    rows = [(1, "same"), (1, "same"), (None, "same"), (2, "other"), (3, None), (4, "")]
+    found = once_per_text(frame(spark, "doc_id BIGINT, text STRING", rows), measured)
+    assert found.columns == ["doc_id", "size", "served"]
+    expected = [(1, 4, 3), (1, 4, 3), (None, 4, 3), (2, 5, 1), (3, 0, 2), (4, 0, 2)]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
+def test_a_hot_text_is_gathered_per_partition(spark, as_if_large, configure):
+    configure({ROWS_PER_TASK_SETTING: 50})
+    text = F.expr("if(id % 2 = 0, 'hot', format_string('cold %02d', id % 100))")
+    docs = spark.range(400, numPartitions=4).withColumn("text", text)
+    found = sorted(map(tuple, once_per_text(docs, measured).collect()))
+    assert found == [(i, 7, 4) if i % 2 else (i, 3, 50) for i in range(400)]
+
+
+@pytest.mark.parametrize("texts", [["a", "a", "b" * 1_000_000], []], ids=["long", "empty"])
+def test_a_table_of_bare_texts_keeps_its_rows(spark, texts):
+    docs = frame(spark, "text STRING", [(text,) for text in texts])
+    assert sorted(row.size for row in once_per_text(docs, measured).collect()) == [*map(len, texts)]
+
+
+def test_other_columns_pass_through_whatever_their_names_and_types(spark):
+    extras = {"copies": F.lit("mine"), "lot": F.expr("map('a', 1)"), "size": F.lit("replaced")}
+    docs = frame(spark, "text STRING", [("abc",), ("abc",)]).withColumns(extras)
+    expected = {"copies": "mine", "lot": {"a": 1}, "size": 3, "served": 2}
+    assert [row.asDict() for row in once_per_text(docs, measured).collect()] == [expected] * 2
