@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasecast.llm import bpe, curriculum, pii, queries
+from phrasecast.llm.copies import once_per_text
 from phrasecast.llm.jaccard_join import drop_near_duplicates
 from phrasecast.llm.pii_examples import synthetic_examples
 from phrasecast.llm.quality_rules import fit_log_ratios, judge_quality
@@ -72,12 +73,17 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Per row, its token ``ids`` with their digests and that of the text that they decode to.
 
     ``sequence`` is the row's place in the stored mix, from 0; it is null for rows that were never
-    stored. Repeated rows stay repeated, and a null text has no ids.
+    stored. Repeated rows stay repeated, but share one encoding. A null text has no ids.
     """
     tokenizer = queries.tokenizer_file(queries.BYTE_BPE_FILE)
-    texts = spread(curriculum.with_sequence(docs).select("doc_id", "text", "sequence"))
-    decoded = bpe.decode(bpe.encode(texts, tokenizer), tokenizer)
-    return decoded.select("doc_id", *queries.round_trip_digests(), "ids", "sequence")
+
+    def round_trip(texts: DataFrame) -> DataFrame:
+        decoded = bpe.decode(bpe.encode(texts, tokenizer), tokenizer)
+        return decoded.select("copies", *queries.round_trip_digests(), "ids")
+
+    rows = curriculum.with_sequence(docs).select("doc_id", "text", "sequence")
+    tokens = once_per_text(rows, round_trip)
+    return tokens.select(*tokens.drop("sequence").columns, "sequence")
 
 
 STAGES = [
