@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from itertools import dropwhile
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -50,8 +51,8 @@ _IMPLIED_ENDS = {
 # Words that sites use in classes, ids and ARIA roles for what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent "
-    "contentinfo cookie cookies footer masthead nav navbar newsletter pagination popup promo "
-    "sidebar sponsored subscribe".split()
+    "contentinfo cookie cookies disqus footer masthead nav navbar newsletter pagination popup "
+    "promo sidebar sponsored subscribe".split()
 )
 # More of them, which an article may just as well be about.
 _EVERYDAY_WORDS = frozenset(
@@ -65,6 +66,12 @@ _LAYOUT_WORDS = frozenset(
     "privacy right section site stories this tools top wrap wrapper".split()
 )
 _CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+# Words with which furniture titles itself, as in "Leave a comment" and "Our weekly newsletter".
+_INVITING_WORDS = frozenset(
+    "a add all daily for get join latest leave now our policy reader readers recent settings sign "
+    "signup the to up user visitor weekly write your".split()
+)
+_NO_SUBJECT = _FURNITURE_WORDS | _EVERYDAY_WORDS | _LAYOUT_WORDS | _CONTENT_NAMES | _INVITING_WORDS
 # A class with one of these describes the page, as "has-sidebar" and "comments-open" do.
 _QUALIFIERS = frozenset(
     "category closed disabled enabled has is layout no open tag with without".split()
@@ -110,6 +117,8 @@ class _Open(NamedTuple):
     children: list[Node]
     pieces: list[tuple[str, bool]]
     """The text since the last block tag, each piece with whether it lies in a link."""
+    role: str = PLAIN
+    attributes: str = ""
 
 
 class _Builder:
@@ -136,19 +145,21 @@ class _Builder:
             node = Node(*_label_and_role(tag, attributes, self._n_open["article"] > 0), [])
             if node.role != HIDDEN:
                 self._open[-1].children.append(node)
-            self._enter(tag, node.children)
+            self._enter(_Open(tag, node.children, [], node.role, attributes))
         elif tag not in _VOID and not attributes.endswith("/"):
             # Inline furniture swallows its content without breaking the text around it.
             # In a listing, a class such as "comment" only tells how to colour the code.
             _, role = _label_and_role(tag, "" if self._in_code else attributes)
-            if self._n_open[tag] or role in (NAMED, HIDDEN):
-                self._enter(tag, [])
+            if role in (NAMED, HIDDEN):
+                self._enter(_Open(tag, [], [], role))
+            elif self._n_open[tag]:  # tracked only so that its end tag does not end the outer one
+                self._enter(_Open(tag, self._open[-1].children, self._open[-1].pieces))
 
     def end(self, tag: str) -> None:
         self._in_link &= tag != "a" and tag not in _BLOCKS
         self._in_code &= tag != "code" and tag not in _BLOCKS
         if self._n_open[tag]:
-            while self._close() != tag:
+            while self._close(end_tag=tag) != tag:
                 pass
         elif tag in _BLOCKS or tag in _BREAKS:
             self._end_text()
@@ -165,18 +176,32 @@ class _Builder:
         is_inline = inner != "" and inner not in _BLOCKS and inner not in _FURNITURE_TAGS
         return is_inline and tag in ("p", *_IMPLIED_ENDS) and self._open[-2].tag == tag
 
-    def _enter(self, tag: str, children: list[Node]) -> None:
-        self._open.append(_Open(tag, children, []))
-        self._n_open[tag] += 1
+    def _enter(self, element: _Open) -> None:
+        self._open.append(element)
+        self._n_open[element.tag] += 1
 
-    def _close(self) -> str:
-        self._end_text()
-        tag = self._open.pop().tag
+    def _close(self, end_tag: str | None = None) -> str:
+        tag, children, _, role, attributes = self._open[-1]
+        if tag in _BLOCKS or role != PLAIN or not tag:
+            self._end_text()
+        self._open.pop()
         self._n_open[tag] -= 1
+        if role == NAMED and tag in _BLOCKS:
+            if _is_chapter(tag, attributes, children):
+                siblings = self._open[-1].children
+                siblings[-1] = siblings[-1]._replace(role=PLAIN)
+        elif role == NAMED and tag != end_tag:
+            self._release_blocks(tag, children)
         return tag
 
+    def _release_blocks(self, tag: str, swallowed: list[Node]) -> None:
+        """Inline furniture that lacks its end tag is taken to end before its first block."""
+        if blocks := list(dropwhile(lambda node: node.label == TEXT, swallowed)):
+            self._end_text()
+            self._open[-1].children.append(Node(tag, PLAIN, blocks))
+
     def _end_text(self) -> None:
-        _, children, pieces = self._open[-1]
+        _, children, pieces, _, _ = self._open[-1]
         if not pieces:
             return
         texts, in_link = zip(*pieces)
@@ -230,12 +255,28 @@ def _label_and_role(tag: str, attributes: str, in_article: bool = False) -> tupl
     return label, PLAIN if claims <= {PLAIN} or tag == "section" else DOUBTFUL
 
 
+def _is_chapter(tag: str, attributes: str, children: list[Node]) -> bool:
+    """Whether a section's only name is an id that spells its heading's subject: http-cookies."""
+    if not children or children[0].label.partition(".")[0] not in _HEADINGS:
+        return False
+    values = _attribute_values(attributes)
+    if values.get("class", tag) != "section" or "role" in values or tag in _FURNITURE_TAGS:
+        return False
+    anchor = _words(values.get("id", "").lower())
+    heading = _words(" ".join(node.text for node in preorder(children[0])).lower())
+    return anchor == heading and not _NO_SUBJECT.issuperset(anchor)
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
+
+
 def _claim(name: str, in_article: bool) -> str:
     """The first word can tell, or the last, or all together: ad-slot, mainNav, SideBar.
 
     An everyday word is sure only among words for layout: related-posts, but not related-work.
     """
-    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    words = _words(name)
     telling = {*words[:1], *words[-1:], "".join(words)} - {"header" if in_article else None}
     if not _QUALIFIERS.isdisjoint(words):
         return PLAIN

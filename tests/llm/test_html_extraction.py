@@ -259,6 +259,12 @@ MISLEADING_LAYOUTS = [
     "<article>{story}</article><div class=comments><h2>{line}</h2>{chatter}</div>",
     "<article>{story}</article><div class=voices>{chatter}</div>",
     "<div class=x><h2>{title}</h2>{body}</div><section id=comments>{posts}</section>",
+    "<article>{story}<div id=disqus_thread>{chatter}</div></article>",
+    "<label>Search<div>{story}</div>",
+    "<div><a class=nav-link href=x>Home<div>{story}</div></div>",
+    "<article><h1>{title}</h1>{first}<button>Share{second}{third}</article>",
+    "<article>{story}<a class=promo href=x><h3>Offer</h3><p>{line}</p></a></article>",
+    "<article>{story}<span hidden><p>{line}</p></article>",
     *("<div>" * n + "<form><article>{story}</article><p>{line}</p></form>" for n in (59, 70, 500)),
 ]
 
@@ -291,6 +297,30 @@ def test_the_wrapper_alone_finds_a_story_under_a_furnitures_name(layout):
     assert_site_reads(layout)
 
 
+def test_an_unclosed_icon_costs_no_word_of_later_markup_with_its_tag():
+    page = "<i class=icon-nav>Menu<article><h1>Title</h1><p>An <i>emphatic</i> line</p></article>"
+    assert alone(page) == ["Title", "An emphatic line"]
+
+
+@pytest.mark.parametrize(
+    "element, heading, is_chapter",
+    [
+        ("section id=http-cookies", "2. HTTP cookies", True),
+        ("section id=ad-hoc-networks", "Ad hoc networks", True),
+        ("div class=section id=comments-in-javascript", "Comments in JavaScript", True),
+        ("section id=comments", "Comments", False),
+        ("section id=reader-comments", "Reader comments", False),
+        ("section id=leave-a-comment", "Leave a comment", False),
+        ("section id=forum-comments", "What you say", False),
+        ("section class=promo id=summer-sale", "Summer sale", False),
+    ],
+)
+def test_a_section_that_is_named_after_its_subject_is_read(element, heading, is_chapter):
+    section = f"<{element}><h2>{heading}</h2><p>More</p></{element.split()[0]}>"
+    found = alone(f"<article><h1>Title</h1>{section}<p>End</p></article>")
+    assert found == ["Title", *([heading, "More"] if is_chapter else []), "End"]
+
+
 def test_repeats_of_any_width_are_folded():
     record = "<h3>a{0}</h3><p>b{0}</p><pre>c{0}</pre><h4>d{0}</h4><div>e{0}</div>"
     wrapper = infer_wrapper([parse("".join(map(record.format, range(3))))])
