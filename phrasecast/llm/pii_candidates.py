@@ -67,7 +67,8 @@ _CUES = {
     "email": "mail|contact|write|reach",
     "ip": "ip|ipv6|host|address|client|server|from",
     "card": "card|visa|mastercard|amex|credit|debit|karte|carte|tarjeta",
-    "phone": "call|phone|tel|telefon|telephone|mobile|cell|fax|dial|ring|hotline|landline|reach",
+    "phone": "call|phone|tel|telefon|telephone|mobile|cell|fax|dial|ring|hotline|landline|reach"
+    "|sms|text me|(?:my|our|his|her) number",
     "national_id": "ssn|security|taxpayer|tin",
     "iban": "iban|account|bank|transfer|konto",
     "secret": "token|key|apikey|secret|password|passwd|bearer|auth",
@@ -85,6 +86,15 @@ _CALENDAR = (
     rf"|{_YEAR}[01]\d[0-3]\d$|{_YEAR}(?:[ ./-]{_YEAR})++$|{_YEAR}[/-]\d\d$)"
 )
 
+_SYLLABLES = "(?<![A-Z0-9])[A-Z]?[a-z]{3,}+|_[a-z]{1,2}+(?=_)"
+# The first digits of the major payment cards, and the codes of the countries that issue IBANs.
+_CARD_ISSUER = "^(?:2[2-7]|3[04-8]|4|5[0-8]|6)"
+_IBAN_COUNTRIES = (
+    "AD AE AL AT AZ BA BE BG BH BI BR BY CH CR CY CZ DE DJ DK DO EE EG ES FI FK FO FR GB GE GI GL "
+    "GR GT HN HR HU IE IL IQ IS IT JO KW KZ LB LC LI LT LU LV LY MC MD ME MK MN MR MT MU NI NL NO "
+    "OM PK PL PS PT QA RO RS RU SA SC SD SE SI SK SM SO ST SV TL TN TR UA VA VG XK YE"
+).split()
+
 
 def matches(text: Column, kind: str, pattern: str) -> Column:
     """The leftmost matches that do not overlap, as spans."""
@@ -166,9 +176,15 @@ def _features(span: Column, wide: Column) -> Column:
             value.rlike(r"\pL\pL$"),
             value.rlike("^(?:AKIA|AIza|gh[pos]_|sk[-_]|xox[abp]-)"),
             value.contains("::"),
+            value.rlike(_CARD_ISSUER),
+            F.left(value, F.lit(2)).isin(_IBAN_COUNTRIES),
+            # Quantities tend to be round, and names are made of syllables; random values are not.
+            F.regexp_count(value, F.lit(r"[05]0\b")),
+            F.length(F.regexp_replace(value, _SYLLABLES, "")) / F.length(value),
             F.call_function("luhn_check", _digits(value)),
             own_cue(),
             own_cue(_LINKS),
+            cued("password|passwd|passphrase", _LINKS),
             cued(_HARMLESS_CUES),
             context[0].rlike(r"""[=:] ?["']?\z"""),
             context[0].rlike(r"\d[.,/-]\z|\) ?\z"),

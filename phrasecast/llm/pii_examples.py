@@ -29,6 +29,7 @@ _CHECKSUMS = ("commit ", "sha1: ", "md5 ", 'checksum = "', "digest ", "build ")
 _PHONE_LEADS = (
     *("call ", "Tel. ", "phone: ", "Fax ", "my mobile is ", "Telefon ", "dial ", "Cell: "),
     *("ring us on ", "call me at ", "phone number ", "Hotline ", "reach her on "),
+    *("her number is ", "SMS to ", "text me at "),
 )
 _CARD_LEADS = ("card ", "Visa ", "credit card number: ", "paid by debit card ")
 _SECRET_LEADS = ('token = "', "api_key: ", "password=", "Bearer ", "secret ", 'AUTH_TOKEN="')
@@ -40,6 +41,10 @@ _MENTIONS = tuple(f"{x} {y}" for x in _TOPICS for y in ("~~~~~ in ", "~~~~ ~~~~
 _ELSEWHERE = (*_NEUTRAL * 3, *_MENTIONS)
 _ANYWHERE = (*_ELSEWHERE, *_PHONE_LEADS, *_CARD_LEADS, *_ID_LEADS, *_ADDRESS_LEADS)
 _HEX = ("%" * 32, "%" * 40, "%" * 64)
+_IDENTIFIERS = (
+    *("~~~~/20##/~~~~~-~~~-~~~~~", "~~~~~_~~~~~~_v#_~~~~", "^~~~~^~~~~~##^~~~~~~"),
+    *("~~~~~~~_~~~~~_~~~~_#", "~~~~_~~_~~~~~~~~_~~~~~##", "~~~~-~~~~~~-~~~~~-20##"),
+)
 
 # Rows of kind (None for a look-alike), masks and lead-ins.
 _FAMILIES = (
@@ -60,12 +65,15 @@ _FAMILIES = (
         (*_NEUTRAL, *_ADDRESS_LEADS),
     ),
     (None, ("1#:3#:4#", "#:2#:5#", "#:#:#", "0#:1#:2#:###"), ("at ", *_ANYWHERE)),
+    (None, (":".join(["%%"] * 6), "0#:" + ":".join(["%%"] * 5)), _ANYWHERE),
     (None, ("~[#::#]", "~~~[::#]", "~[##:###:#]", "%::%", "%%::%%%", "::add"), _ANYWHERE),
     (
         "card",
-        ("################", "!### #### #### ####", "!###-####-####-####", "3### ###### #####"),
+        ("4### #### #### ####", "52## #### #### ####", "4###-####-####-####", "37## ###### #####"),
         (*_NEUTRAL, *_CARD_LEADS),
     ),
+    ("card", ("################", "!### #### #### ####", "!###-####-####-####"), _CARD_LEADS),
+    (None, (*(f"{n}### #### #### ####" for n in "1789"), "!#00 !#00 !#50 !#00"), _ELSEWHERE),
     ("card", ("################",), (*_NEUTRAL, *_AFTER_NUMBER)),
     ("card", ("3##############", "4############", "!###.####.####.####"), _CARD_LEADS),
     (None, ("################", "####-####-####-####", "#############", "#" * 18), _GOODS),
@@ -77,6 +85,8 @@ _FAMILIES = (
         (*_NEUTRAL, *_AFTER_NUMBER, *_PHONE_LEADS),
     ),
     ("phone", ("+# (###) ###-####", "(0##) #### ####", "0# ## ## ## ##"), _NEUTRAL),
+    ("phone", ("07### ######", "01## #######", "0## #### ####", "0### ### ####"), _NEUTRAL),
+    (None, ("!00 !00 1#00", "1#0 !50 !#00", "!50-!00 !000", "1## 1## 1###"), _ELSEWHERE),
     ("phone", ("!#########", "0### ######", "!##-####", "0##########"), _PHONE_LEADS),
     ("phone", ("0##/#######", "### ### ###", "0#### ######", "0## #### ####"), _PHONE_LEADS),
     ("phone", ("0### ### ####", "0### ### ###", "(0#) #### ####", "0# ## ## ## ##"), _PHONE_LEADS),
@@ -89,12 +99,15 @@ _FAMILIES = (
     (None, ("!##-!##-####", "!#########", "###-##-####", "#########", "978-#-###-#####-#"), _GOODS),
     ("national_id", ("###-##-####",), (*_NEUTRAL, *_ID_LEADS)),
     ("national_id", ("#########", "### ## ####"), _ID_LEADS),
+    (None, ("#####-####",), (*_NEUTRAL, "^~~~~~, ^^ ", "postal code ")),
     (
         "iban",
-        ("^^## #### #### #### #### ##", "^^" + "#" * 20, "^^## ^^^^ #### #### ##", "^^" + "#" * 25),
+        ("DE## #### #### #### #### ##", "ES" + "#" * 22, "NL## ^^^^ #### #### ##", "FR" + "#" * 25),
         (*_NEUTRAL, "IBAN ", "bank account "),
     ),
+    ("iban", ("BE## #### #### ####", "NO" + "#" * 13), (*_NEUTRAL, "IBAN ", "bank account ")),
     (None, ("^^##########", "^^##^^^^####", "^^###########"), (*_NEUTRAL, *_GOODS)),
+    (None, ("W^## ^^^^ #### ####", "Z^##^^^^########", "Z^## #### ^^^^"), (*_NEUTRAL, *_GOODS)),
     ("secret", (*_HEX, "#" + "*" * 19, "#" + "*" * 31, "*" * 43 + "#"), _SECRET_LEADS),
     (
         "secret",
@@ -102,11 +115,12 @@ _FAMILIES = (
         (*_NEUTRAL, *_SECRET_LEADS),
     ),
     (None, (*_HEX, "%%%%%%%%-%%%%-4%%%-%%%%-%%%%%%%%%%%%"), (*_NEUTRAL, *_CHECKSUMS)),
-    (None, ("~~~~/20##/~~~~~-~~~-~~~~~", "~~~~~_~~~~~~_v#_~~~~", "^~~~~^~~~~~##^~~~~~~"), _NEUTRAL),
+    (None, _IDENTIFIERS, (*_NEUTRAL, "sort key ", "the token is ", "key: ", "auth ")),
+    ("secret", ("~~~~~~~~##~~~~~~~#", "^~~~~~^~~~~~^~~~####"), ("password: ", "passwd=")),
 )
 
 
-def synthetic_examples(spark: SparkSession, n_examples: int = 8000, seed: int = 0) -> DataFrame:
+def synthetic_examples(spark: SparkSession, n_examples: int = 10_000, seed: int = 0) -> DataFrame:
     """Rows of ``text`` and its annotated ``spans``, the same for the same seed.
 
     Sentences from the same lead-in and mask have the same ``family``.

@@ -137,6 +137,26 @@ def test_precision_and_recall_on_handwritten_sentences(spark, detector):
     assert all(right[:2]) and all(right[24:28])
 
 
+def test_codes_quantities_and_names_that_look_personal_are_left_alone(spark, detector):
+    # All values are made up for the test.
+    harmless = [
+        "ZIP 94103-1234 is in the city",
+        "The matrix has 1024 2048 4096 8192 rows",
+        "Ports 8080 8081 8082 8083 are open",
+        "primary key customer_address_line_1",
+        "token count_of_tokens_in_batch_2",
+        "MAC 00:1a:2b:3c:4d:5e is the device",
+        "They ran 100 200 1500 metres",
+        "Product AB12 CDEF 3456 7890 is sold out",
+    ]
+    changed = {
+        "My number is 07700 900456": "My number is [PHONE]",
+        "Sprich mit mir: 0171 3920042": "Sprich mit mir: [PHONE]",
+        "password: hunter2hunter2hunter2": "password: [SECRET]",
+    }
+    assert redacted(spark, detector, [*harmless, *changed]) == [*harmless, *changed.values()]
+
+
 def test_overlapping_spans_become_one_mark_and_the_rest_is_untouched(spark, detector):
     texts = ["😀 a@10.0.0.1\ufeffb@c.de", "\ufeff1.2.3.4 x 1.2.3.4", "a@b.c_d@e.f"]
     expected = ["😀 [EMAIL]\ufeff[EMAIL]", "\ufeff[IP] x [IP]", "[EMAIL][EMAIL]"]
