@@ -30,9 +30,11 @@ def decode_cells(dumps: DataFrame, family: str = FAMILY) -> DataFrame:
     In place of ``body`` come ``cell_no``, then ``prefix``, ``word`` and ``probability``, each null
     where it cannot be decoded, and the ``reason`` why the row is unusable, null if it is fine.
     """
-    cells = _decode_bodies(dumps, family).select(
-        "*", F.posexplode_outer("cells").alias("index", "cell")
-    )
+    # Cells are decoded as rows, since Spark neither compiles a lambda nor shares work inside it.
+    listed = _parse_bodies(dumps).select("*", F.posexplode_outer("cells").alias("index", "cell"))
+    decoded = listed.withColumn("cell", _decode_cell(F.col("cell"), family))
+    # A later filter cannot pass a generator, so it will not decode each cell over again.
+    cells = decoded.withColumn("cell", F.explode(F.array("cell")))
     cell_fault = (
         F.when(F.isnull("prefix"), "bad_key")
         .when(F.isnull("index"), "no_cells")
@@ -50,39 +52,44 @@ def decode_cells(dumps: DataFrame, family: str = FAMILY) -> DataFrame:
     )
 
 
-def _decode_bodies(dumps: DataFrame, family: str) -> DataFrame:
-    """Add ``body_fault``, ``prefix``, and the array ``cells`` of ``word`` and ``value``."""
+def _decode_cell(cell: Column, family: str) -> Column:
+    """A cell's ``word`` and ``value``, each null where it cannot be decoded."""
+    word = F.replace(from_base64(_json_string(cell, "$.column")), F.lit(f"{family}:"))
+    value = from_base64(_json_string(cell, "$['$']"))
+    return F.struct(word.alias("word"), value.alias("value"))
 
-    def decode(cell: Column) -> Column:
-        word = F.replace(from_base64(_json_string(cell, "$.column")), F.lit(f"{family}:"))
-        value = from_base64(_json_string(cell, "$['$']"))
-        return F.struct(word.alias("word"), value.alias("value"))
 
+def _parse_bodies(dumps: DataFrame) -> DataFrame:
+    """Add ``body_fault``, ``prefix``, and the array ``cells`` with the JSON of each."""
     # The parser stops after the first value. Only a mark behind the body shows nothing trails it.
     # The mark is the body's hash, which the body cannot hold itself.
     mark = F.hex(F.xxhash64("body"))
-    text = F.format_string('[%s,"%s"]', "body", mark)
+    text = _marked(F.col("body"), mark)
     wrapped = F.coalesce(F.try_parse_json(text), F.try_parse_json(_without_repeated_keys(text)))
     complete = _json_string(F.col("json"), "$[1]").eqNullSafe(mark)
     listed = F.try_variant_get("json", "$[0].Row[0].Cell", "array<variant>")
-    single = F.array_compact(F.array(F.try_variant_get("json", "$[0].Row[0].Cell", "variant")))
-    cells = F.transform(F.coalesce(listed, single), decode)
+    only_cell = F.try_variant_get("json", "$[0].Row[0].Cell", "variant")
+    single = F.when(only_cell.isNotNull(), F.array(only_cell)).otherwise(F.array())
     return dumps.withColumn("json", wrapped).withColumns(
         {
             "body_fault": F.when(F.isnull("body"), "no_body").when(~complete, "not_json"),
             "prefix": from_base64(_json_string(F.col("json"), "$[0].Row[0].key")),
-            "cells": F.when(complete, cells).otherwise(F.array()),
+            "cells": F.when(complete, F.coalesce(listed, single)).otherwise(F.array()),
         }
     )
 
 
+def _marked(body: Column, mark: Column) -> Column:
+    return F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]'))
+
+
 def _without_repeated_keys(wrapped: Column) -> Column:
     """A wrapped body reduced to the known fields. Variants refuse a repeated key; JSON does not."""
     body, mark = (F.get(F.from_json(wrapped, "ARRAY<STRING>", _STRICT_JSON), i) for i in (0, 1))
     rows = F.from_json(body, "Row ARRAY<STRUCT<key: STRING, Cell: STRING>>")["Row"]
     cells = "ARRAY<STRUCT<column: STRING, `$`: STRING>>"
     known = F.transform(rows, lambda row: row.withField("Cell", F.from_json(row["Cell"], cells)))
-    rewritten = F.format_string('[%s,"%s"]', F.to_json(F.struct(known.alias("Row"))), mark)
+    rewritten = _marked(F.to_json(F.struct(known.alias("Row"))), mark)
     return F.when(wrapped.rlike(r"\A\[\s*\{"), rewritten)
 
 
@@ -116,8 +123,9 @@ def dump_replies(dumps: DataFrame, family: str = FAMILY) -> DataFrame:
         usable = cell["word"].isNotNull() & probability.isNotNull()
         return F.when(usable, reply_entry(cell["word"], probability, cell["value"]))
 
-    reply = reply_json(F.array_compact(F.transform("cells", entry)))
-    return _decode_bodies(dumps, family).select("dump_id", reply.alias("reply"))
+    cells = F.transform("cells", lambda cell: _decode_cell(cell, family))
+    reply = reply_json(F.array_compact(F.transform(cells, entry)))
+    return _parse_bodies(dumps).select("dump_id", reply.alias("reply"))
 
 
 def cell_column(family: str) -> Column:
