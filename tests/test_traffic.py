@@ -61,3 +61,9 @@ def test_katz_estimates_share_a_shuffle_and_scoring_moves_only_what_it_needs(spa
     unseen = lines_frame(spark, ["a b"])
     assert backoff.perplexity(backoff.backoff_model(estimates, unseen), unseen) > 1
     assert traffic() < 0.2
+
+
+def test_an_arpa_export_joins_and_sorts_in_one_shuffle(lines, traffic, tmp_path):
+    modeling.export_katz_model(lines, str(tmp_path / "arpa"))
+    assert traffic() < 5.5
+    assert (tmp_path / "arpa" / "_SUCCESS").exists()
