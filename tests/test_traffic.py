@@ -67,3 +67,13 @@ def test_an_arpa_export_joins_and_sorts_in_one_shuffle(lines, traffic, tmp_path)
     modeling.export_katz_model(lines, str(tmp_path / "arpa"))
     assert traffic() < 5.5
     assert (tmp_path / "arpa" / "_SUCCESS").exists()
+
+
+def test_a_kneser_ney_model_is_stored_in_sorted_files_with_few_shuffles(
+    spark, lines, traffic, tmp_path
+):
+    modeling.store_kneser_ney_model(lines, str(tmp_path))
+    assert traffic() < 5.5
+    for part in tmp_path.rglob("*.parquet"):
+        phrases = brute_force.column(part.parent, part.stem, "phrase")
+        assert phrases == sorted(phrases)
