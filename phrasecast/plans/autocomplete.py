@@ -116,7 +116,8 @@ QUALIFY size = max(size) OVER (PARTITION BY request_id)
 
 def complete_partial_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each term's half-typed last word with the corpus's most frequent phrases."""
-    counts, requests = dataset.corpus_counts(spark, data_dir), dataset.requests(spark, data_dir)
+    counts = dataset.corpus_counts(spark, data_dir, selective=True)
+    requests = dataset.requests(spark, data_dir)
     return term_repair.complete_partial_words(counts, requests)
 
 

@@ -9,7 +9,8 @@ from phrasecast.scaling.sizes import spread
 
 def next_word_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the corpus's model suggests the true next word, by context length."""
-    counts, lines = dataset.corpus_counts(spark, data_dir), dataset.fresh_lines(spark, data_dir)
+    counts = dataset.corpus_counts(spark, data_dir, selective=True)
+    lines = dataset.fresh_lines(spark, data_dir)
     return evaluation.next_word_accuracy(counts, lines)
 
 
@@ -48,7 +49,8 @@ GROUP BY text_id
 
 def unseen_phrase_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per folder and phrase length, how much fresh text the corpus has never seen."""
-    counts, lines = dataset.corpus_counts(spark, data_dir), dataset.fresh_lines(spark, data_dir)
+    counts = dataset.corpus_counts(spark, data_dir, selective=True)
+    lines = dataset.fresh_lines(spark, data_dir)
     return evaluation.unseen_phrase_rates(counts, lines, "folder")
 
 

@@ -54,7 +54,7 @@ def top_missed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_reports.top_missed_terms(
         dataset.table(spark, data_dir, "model_cells"),
         dataset.requests(spark, data_dir),
-        dataset.corpus_counts(spark, data_dir),
+        dataset.corpus_counts(spark, data_dir, selective=True),
     )
 
 

@@ -77,3 +77,22 @@ def test_a_kneser_ney_model_is_stored_in_sorted_files_with_few_shuffles(
     for part in tmp_path.rglob("*.parquet"):
         phrases = brute_force.column(part.parent, part.stem, "phrase")
         assert phrases == sorted(phrases)
+
+
+def test_phrase_spread_is_gathered_where_the_phrase_is_counted(lines, traffic):
+    run(corpus_reports.phrase_spread(lines))
+    assert traffic() < 1.6
+
+
+def test_phrase_spread_counts_copies_and_files_in_two_folders_once(spark, at_both_scales):
+    rows = [(1, 0, "x", at(days=1), "a a")] * 2 + [(1, 9, "y", None, "a"), (2, 0, None, at(), "a")]
+    spread = corpus_reports.phrase_spread(frame(spark, LINES, rows))
+    assert rows_of(spread) == [("a", 6, 3, 2, 2, at(), at(days=1))]
+
+
+@pytest.mark.parametrize("min_n", [1, 3])
+def test_counts_are_exact_whichever_phrases_are_hot(spark, as_if_large, min_n):
+    texts = ["a a a a a a a a a a a b", None, "", "c", *["a b c d e f"] * 5, "a b c x y z", "q r"]
+    found = count_ngrams(lines_frame(spark, texts), min_n=min_n)
+    expected = brute_force.count_runs(texts, range(min_n, 6))
+    assert rows_of(found) == sorted((" ".join(words), cnt) for words, cnt in expected.items())
