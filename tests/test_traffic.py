@@ -96,3 +96,8 @@ def test_counts_are_exact_whichever_phrases_are_hot(spark, as_if_large, min_n):
     found = count_ngrams(lines_frame(spark, texts), min_n=min_n)
     expected = brute_force.count_runs(texts, range(min_n, 6))
     assert rows_of(found) == sorted((" ".join(words), cnt) for words, cnt in expected.items())
+
+
+def test_trends_count_the_corpus_once(lines, traffic):
+    run(corpus_reports.rising_phrases(lines))
+    assert traffic() < 0.8
