@@ -101,3 +101,8 @@ def test_counts_are_exact_whichever_phrases_are_hot(spark, as_if_large, min_n):
 def test_trends_count_the_corpus_once(lines, traffic):
     run(corpus_reports.rising_phrases(lines))
     assert traffic() < 0.8
+
+
+def test_folder_models_shuffle_one_row_per_word(lines, traffic):
+    run(model.model_from_lines(lines, by=["folder"]))
+    assert traffic() < 0.8
