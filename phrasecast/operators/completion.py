@@ -4,24 +4,26 @@ A text's context is the longest run of its last words that is a prefix of the mo
 advance together, one join per step.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.defaults import MAX_CONTEXT_WORDS, require_int
 from phrasecast.functions.numbers import uniform_hash
-from phrasecast.functions.phrases import heads
+from phrasecast.functions.phrases import heads, last_words, tails
 from phrasecast.operators.cells import CELL, of_likeliest
 from phrasecast.operators.requests import term_demand
 from phrasecast.operators.suggest import longest_context
 from phrasecast.scaling.groups import sum_before, top_per_group, with_running, with_totals
-from phrasecast.scaling.joins import lookup
-from phrasecast.scaling.scratch import materialize, reusable
-from phrasecast.scaling.sizes import before_fan_out
+from phrasecast.scaling.joins import broadcast_if_small, lookup, prefilter
+from phrasecast.scaling.scratch import materialize, materialize_result, reusable
+from phrasecast.scaling.sizes import before_fan_out, is_broadcast, is_small
 
 # Two probabilities closer than this ratio can give the same product in double precision.
 _NEAR_TIE = 1 - 2.0**-50
+# The bytes that a broadcast row takes besides its text.
+_ROW_OVERHEAD = 64
 
 
 def greedy_completions(model: DataFrame, max_words: int = 10) -> DataFrame:
@@ -128,17 +130,8 @@ def random_completions(model: DataFrame, max_words: int = 10, seed: int = 1) ->
         )
     ]
     for step in range(1, max_words + 1):
-        spin = uniform_hash(F.lit(seed), "start", F.lit(step)) * F.col("slots")
-        spun = (
-            longest_context(walks[-1], "text", contexts)
-            .select("start", "text", "prefix", spin.alias("spin"))
-            .withColumn("slot", F.floor("spin"))
-        )
-        drawn = lookup(reusable(spun), wheel, ["prefix", "slot"], "inner").where(
-            (F.col("low") <= F.col("spin")) & (F.col("spin") < F.col("high"))
-        )
-        text = F.concat_ws(" ", "text", "word").alias("text")
-        walks.append(materialize(drawn.select("start", text, F.lit(step).alias("n_words"))))
+        draw = partial(_draw_words, walks[-1], contexts, wheel, seed, step)
+        walks.append(materialize_result(model.sparkSession, draw))
     return (
         reduce(DataFrame.union, walks)
         .groupBy(F.col("start").alias("prefix"))
@@ -147,6 +140,36 @@ def random_completions(model: DataFrame, max_words: int = 10, seed: int = 1) ->
     )
 
 
+def _draw_words(
+    walks: DataFrame, contexts: DataFrame, wheel: DataFrame, seed: int, step: int
+) -> DataFrame:
+    """The walks that have a context, each one word longer.
+
+    Walks soon run into the same common words. In a large model a context is therefore sought once
+    per distinct ending, and only the part of the model that is in use takes part in the joins.
+    """
+    if is_small(wheel):
+        placed = longest_context(walks, "text", contexts)
+    else:
+        walks = walks.withColumn("ending", last_words("text", MAX_CONTEXT_WORDS))
+        endings = materialize(walks.select("ending").distinct())
+        possible = endings.select(F.explode(tails("ending", MAX_CONTEXT_WORDS)))
+        contexts = prefilter(contexts, "prefix", possible)
+        found = materialize(longest_context(endings, "ending", contexts))
+        wheel = prefilter(wheel, "prefix", found.select("prefix")).drop("slots")
+        wheel = broadcast_if_small(wheel, F.octet_length(F.concat(*CELL)) + _ROW_OVERHEAD)
+        found = broadcast_if_small(found, 2 * F.octet_length("ending") + _ROW_OVERHEAD)
+        placed = lookup(walks, found, ["ending"], "inner")
+    spin = uniform_hash(F.lit(seed), "start", F.lit(step)) * F.col("slots")
+    spun = placed.select("start", "text", "prefix", spin.alias("spin"), F.floor(spin).alias("slot"))
+    spun = spun if is_broadcast(wheel) else reusable(spun)
+    drawn = lookup(spun, wheel, ["prefix", "slot"], "inner").where(
+        (F.col("low") <= F.col("spin")) & (F.col("spin") < F.col("high"))
+    )
+    text = F.concat_ws(" ", "text", "word").alias("text")
+    return drawn.select("start", text, F.lit(step).alias("n_words"))
+
+
 def _wheel(model: DataFrame) -> DataFrame:
     """Lay each prefix's words out on a line from 0 to its number of words, its ``slots``.
 

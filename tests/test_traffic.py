@@ -106,3 +106,17 @@ def test_trends_count_the_corpus_once(lines, traffic):
 def test_folder_models_shuffle_one_row_per_word(lines, traffic):
     run(model.model_from_lines(lines, by=["folder"]))
     assert traffic() < 0.8
+
+
+def test_further_random_words_do_not_shuffle_the_model_again(spark, configure, tmp_path):
+    cells = [(f"w{i} w{i // 7}", f"w{j}", 0.1 * j) for i in range(3000) for j in (1, 2, 3)]
+    cells += [(f"w{i}", f"w{j}", 0.5) for i in (1, 2) for j in (1, 2, 3)]
+    schema = "prefix STRING, word STRING, probability DOUBLE"
+    stored = spark.read.parquet(write_table(tmp_path / "cells.parquet", schema, cells))
+    drawn, marks = [], [shuffled_bytes(spark)]
+    for settings in ({"spark.sql.autoBroadcastJoinThreshold": -1}, LARGE):
+        configure(settings)
+        drawn.append(rows_of(completion.random_completions(stored, max_words=7)))
+        marks.append(shuffled_bytes(spark))
+    assert drawn[0] == drawn[1]
+    assert marks[2] - marks[1] < 0.75 * (marks[1] - marks[0])
