@@ -120,3 +120,8 @@ def test_further_random_words_do_not_shuffle_the_model_again(spark, configure, t
         marks.append(shuffled_bytes(spark))
     assert drawn[0] == drawn[1]
     assert marks[2] - marks[1] < 0.75 * (marks[1] - marks[0])
+
+
+def test_rankings_per_group_count_long_phrases_only_after_leading_pairs(lines, traffic):
+    run(corpus_reports.top_ngrams_per_group(lines, "folder", k=10))
+    assert traffic() < 0.6
