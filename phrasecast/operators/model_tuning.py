@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.defaults import THRESHOLD, WORDS_PER_PREFIX
-from phrasecast.functions.numbers import sum_if
+from phrasecast.functions.numbers import count_up, sum_if
 from phrasecast.operators.model import continuations, top_per_prefix
 from phrasecast.scaling.sizes import never_broadcast
 
@@ -18,11 +18,29 @@ def sweep_settings(
 ) -> DataFrame:
     """The ``prefixes``, ``cells`` and text ``coverage`` of the model for each pair of settings.
 
-    A word's rank does not depend on the threshold, so one ranking serves the whole grid.
+    A word's rank does not depend on the threshold, so one ranking serves the whole grid. Most
+    phrases occur once and are not ranked: they fill the places that the others leave.
     """
-    pairs = continuations(counts, threshold=0)
-    ranked = top_per_prefix(pairs, max(top_ns))
-    tally = ranked.groupBy("rank", "cnt").agg(F.count("*").alias("size"))
+    deepest, size = max(top_ns), F.col("size")
+    # Every place of a prefix is first tallied as if its phrase occurred once.
+    places = (
+        continuations(counts, threshold=0)
+        .groupBy("prefix")
+        .agg(F.count("*").alias("next_words"), F.sum("cnt").alias("total"))
+        .groupBy(F.least("next_words", F.lit(deepest)).alias("places"))
+        .agg(F.count("*").alias("size"), F.sum("total").alias("total"))
+        .withColumn("rank", F.explode(count_up(1, F.col("places"))))
+        .withColumn("total", F.when(F.col("rank") == 1, F.col("total")))
+        .select("rank", F.lit(1).alias("cnt"), "size", "total")
+    )
+    moved = F.explode(F.create_map(F.col("cnt"), size, F.lit(1), -size)).alias("cnt", "size")
+    corrections = (
+        top_per_prefix(continuations(counts, threshold=1), deepest)
+        .groupBy("rank", "cnt")
+        .agg(F.count("*").alias("size"))
+        .select("rank", moved)
+    )
+    tally = places.unionByName(corrections, allowMissingColumns=True)
     # A row of zeros makes every setting appear, even when there are no phrases.
     zeros = counts.sparkSession.range(1).select(*[F.lit(0).alias(name) for name in tally.columns])
     frequent = F.col("cnt") > F.col("threshold")
@@ -35,10 +53,8 @@ def sweep_settings(
         .agg(
             sum_if(frequent & (F.col("rank") == 1), "size").alias("prefixes"),
             sum_if(kept, "size").alias("cells"),
-            sum_if(kept, F.col("size") * F.col("cnt")).alias("covered"),
+            F.try_divide(sum_if(kept, size * F.col("cnt")), F.sum("total")).alias("coverage"),
         )
-        .withColumn("coverage", F.col("covered") / pairs.select(F.sum("cnt")).scalar())
-        .drop("covered")
     )
 
 

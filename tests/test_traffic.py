@@ -125,3 +125,8 @@ def test_further_random_words_do_not_shuffle_the_model_again(spark, configure, t
 def test_rankings_per_group_count_long_phrases_only_after_leading_pairs(lines, traffic):
     run(corpus_reports.top_ngrams_per_group(lines, "folder", k=10))
     assert traffic() < 0.6
+
+
+def test_a_sweep_ranks_only_the_repeated_phrases(lines, traffic):
+    run(model_tuning.sweep_settings(count_ngrams(lines)))
+    assert traffic() < 1.4
