@@ -130,3 +130,8 @@ def test_rankings_per_group_count_long_phrases_only_after_leading_pairs(lines, t
 def test_a_sweep_ranks_only_the_repeated_phrases(lines, traffic):
     run(model_tuning.sweep_settings(count_ngrams(lines)))
     assert traffic() < 1.4
+
+
+def test_counting_shuffles_one_row_per_word(lines, traffic):
+    run(count_ngrams(lines))
+    assert traffic() < 0.6
