@@ -135,3 +135,8 @@ def test_a_sweep_ranks_only_the_repeated_phrases(lines, traffic):
 def test_counting_shuffles_one_row_per_word(lines, traffic):
     run(count_ngrams(lines))
     assert traffic() < 0.6
+
+
+def test_counts_of_counts_are_tallied_where_the_phrases_are_counted(lines, traffic):
+    run(counts.count_of_counts(count_ngrams(lines)))
+    assert traffic() < 0.6
