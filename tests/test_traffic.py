@@ -108,6 +108,11 @@ def test_folder_models_shuffle_one_row_per_word(lines, traffic):
     assert traffic() < 0.8
 
 
+def test_a_model_of_texts_shuffles_one_row_per_word(lines, traffic):
+    run(model.model_from_texts(lines.select(F.col("line").alias("text")), "text"))
+    assert traffic() < 0.8
+
+
 def test_further_random_words_do_not_shuffle_the_model_again(spark, configure, tmp_path):
     cells = [(f"w{i} w{i // 7}", f"w{j}", 0.1 * j) for i in range(3000) for j in (1, 2, 3)]
     cells += [(f"w{i}", f"w{j}", 0.5) for i in (1, 2) for j in (1, 2, 3)]
