@@ -8,7 +8,7 @@ from phrasecast.operators import cells
 from phrasecast.operators.model import language_model, model_from_lines
 from phrasecast.operators.ngrams import count_ngrams
 from phrasecast.plans import dataset, sql
-from phrasecast.scaling.scratch import materialize
+from phrasecast.scaling.scratch import COMPACT, materialize
 from phrasecast.scaling.sizes import spread
 from phrasecast.sources import row_dumps
 from phrasecast.sources.models import read_model, write_model
@@ -64,7 +64,7 @@ FROM live FULL JOIN built USING (prefix, word) GROUP BY prefix
 def incremental_model_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the corpus's stored model with the fresh texts, and read the change set back."""
     stored = dataset.new_output(spark, "model")
-    old_counts = materialize(count_ngrams(dataset.corpus(spark, data_dir), min_n=2))
+    old_counts = materialize(count_ngrams(dataset.corpus(spark, data_dir), min_n=2), COMPACT)
     write_model(language_model(old_counts), stored)
     modeling.update_model(spark, stored, old_counts, dataset.fresh_lines(spark, data_dir))
     return read_table(spark, stored, modeling.CHANGES)
