@@ -142,6 +142,11 @@ def test_counting_shuffles_one_row_per_word(lines, traffic):
     assert traffic() < 0.6
 
 
+def test_prefix_entropy_shuffles_each_word_and_each_prefix_once(lines, traffic):
+    run(model_tuning.prefix_entropy(count_ngrams(lines)))
+    assert traffic() < 1.4
+
+
 def test_counts_of_counts_are_tallied_where_the_phrases_are_counted(lines, traffic):
     run(counts.count_of_counts(count_ngrams(lines)))
     assert traffic() < 0.6
