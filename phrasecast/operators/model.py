@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from phrasecast.defaults import THRESHOLD, WORDS_PER_PREFIX, require_int
 from phrasecast.functions.phrases import drop_last_word, last_words
 from phrasecast.functions.times import micros_between, whole_periods
-from phrasecast.operators.ngrams import count_ngrams, expand_ngrams, text_lines
+from phrasecast.operators.ngrams import count_ngrams, summarize_ngrams, text_lines
 from phrasecast.scaling.groups import heaviest_per_group, top_per_group, with_totals
 from phrasecast.scaling.scratch import reusable
 
@@ -109,12 +109,12 @@ def recency_weighted_model(
     half_lives = whole_periods(micros_between("written_at", latest), half_life)
     age = F.least(half_lives, F.lit(max_halvings))
     dated = lines.where(F.col("written_at").isNotNull()).withColumn("weight", F.pow(0.5, age))
-    weighted = (
-        expand_ngrams(dated, ["weight"], min_n=2)
-        .groupBy("phrase")
-        .agg(F.count("*").alias("cnt"), F.sum("weight").alias("weight"))
-    )
-    pairs = continuations(weighted, threshold)
+
+    def weigh(occurrences: DataFrame, phrase: list[str]) -> DataFrame:
+        figures = F.count("*").alias("cnt"), F.sum("weight").alias("weight")
+        return occurrences.groupBy(*phrase).agg(*figures)
+
+    pairs = continuations(summarize_ngrams(dated, weigh, ["weight"], min_n=2), threshold)
     top = heaviest_per_group(pairs, ["prefix"], "word", "weight", top_n)
     probability = (F.col("weight") / F.col("total")).alias("probability")
     return top.select("prefix", "word", "weight", probability, "rank")

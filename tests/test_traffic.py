@@ -150,3 +150,8 @@ def test_prefix_entropy_shuffles_each_word_and_each_prefix_once(lines, traffic):
 def test_counts_of_counts_are_tallied_where_the_phrases_are_counted(lines, traffic):
     run(counts.count_of_counts(count_ngrams(lines)))
     assert traffic() < 0.6
+
+
+def test_recency_weights_shuffle_one_row_per_word(lines, traffic):
+    run(model.recency_weighted_model(lines))
+    assert traffic() < 0.8
