@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from phrasecast.defaults import MAX_WORDS, TOP_PHRASES
 from phrasecast.functions.text import tokenize_letters
-from phrasecast.operators.counts import merge_counts
+from phrasecast.operators.counts import merge_counts, top_contenders
 from phrasecast.operators.ngrams import count_ngrams
 from phrasecast.operators.words import count_words
 from phrasecast.scaling.sizes import spread
@@ -88,7 +88,8 @@ def merge_count_files(spark: SparkSession, inputs: Sequence[str], output: str) -
 def export_top_phrases(spark: SparkSession, counts: str, output: str, k: int = TOP_PHRASES) -> None:
     """Rank the phrases in count files or a count table, and save the first ``k`` as one file."""
     if stored := find_table(spark, counts, PHRASE_COUNTS):
-        export_top(stored_counts(spark, stored).read(), output, k)
+        contenders = top_contenders(stored_counts(spark, stored).unmerged(), k)
+        export_top(merge_counts(contenders), output, k)
     else:
         with temporary_counts_table(spark, counts) as name:
             export_top(summed_counts(spark, name), output, k)
@@ -114,7 +115,7 @@ def add_to_counts(spark: SparkSession, path: str, batch: int, lines: DataFrame)
     ``batch`` must rise from one call to the next. A batch that is in already is not added again,
     and False is returned.
     """
-    return stored_counts(spark, path).append(batch, count_ngrams(lines))
+    return stored_counts(spark, path, bucket_batches=False).append(batch, count_ngrams(lines))
 
 
 def _observed(observation: Observation, name: str) -> int:

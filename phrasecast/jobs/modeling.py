@@ -11,7 +11,7 @@ from phrasecast.defaults import THRESHOLD, WORDS_PER_PREFIX, require_int
 from phrasecast.functions.phrases import drop_last_word
 from phrasecast.functions.times import micros
 from phrasecast.operators import backoff, cells, reranking
-from phrasecast.operators.counts import merge_counts
+from phrasecast.operators.counts import merge_counts, merge_stored_counts
 from phrasecast.operators.heldout import ORDERS
 from phrasecast.operators.kneser_ney import kneser_ney_model
 from phrasecast.operators.model import language_model, model_from_texts
@@ -21,7 +21,8 @@ from phrasecast.scaling.scratch import materialize, scratch_scope
 from phrasecast.scaling.sizes import spread
 from phrasecast.sources import schemas
 from phrasecast.sources.arpa import write_arpa
-from phrasecast.sources.counts import count_records, malformed_records
+from phrasecast.sources.batch_tables import find_table
+from phrasecast.sources.counts import PHRASE_COUNTS, count_records, malformed_records
 from phrasecast.sources.models import (
     append_load,
     latest_write,
@@ -99,7 +100,8 @@ def _model_of_counts(
     require_int("threshold", threshold)
     require_int("top_n", top_n, minimum=1)
     records = count_records(spark, counts, strict)
-    built = language_model(merge_counts(records.where("cnt IS NOT NULL")), threshold, top_n)
+    merge = merge_stored_counts if find_table(spark, counts, PHRASE_COUNTS) else merge_counts
+    built = language_model(merge(records.where("cnt IS NOT NULL")), threshold, top_n)
     return built, malformed_records(records)
 
 

@@ -4,15 +4,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from phrasecast.defaults import MAX_WORDS, require_int
 from phrasecast.functions.numbers import count_up
 from phrasecast.functions.phrases import word_run
 from phrasecast.functions.text import split_lines, tokenize_letters
+from phrasecast.operators.sorted_runs import count_sorted_runs
 from phrasecast.scaling.hot_keys import hot_keys
 from phrasecast.scaling.joins import prefilter
 from phrasecast.scaling.scratch import materialize
-from phrasecast.scaling.sizes import never_broadcast, tasks_for
+from phrasecast.scaling.sizes import is_small, never_broadcast, tasks_for
 
 _LEAST_BYTES_PER_TASK = 64 << 10
 
@@ -143,20 +145,32 @@ def count_ngrams(
     max_n: int = MAX_WORDS,
     words: Column | None = None,
     selective: bool = False,
+    needed_above: int = 0,
+    prefix_needed_above: int = 0,
 ) -> DataFrame:
     """How often each phrase occurs, as ``phrase`` and ``cnt``, separately for each ``by`` group.
 
     Each task sums its own occurrences of common phrases, so they cause no skew. With ``selective``
     it does so for all phrases. That suits a caller who keeps few of them, because a filter on the
     phrase then runs before the shuffle.
+
+    A caller who goes on to apply a threshold can say so, and a large corpus then spares it most
+    rare phrases: those counted at most ``needed_above`` times, and all continuations of a prefix
+    that is continued at most ``prefix_needed_above`` times. The counts that come out are whole.
     """
+    require_int("min_n", min_n, minimum=1)
+    require_int("max_n", max_n, minimum=min_n)
 
     def count(occurrences: DataFrame, phrase: list[str]) -> DataFrame:
         return occurrences.groupBy(*by, *phrase).agg(F.count("*").alias("cnt"))
 
     if selective:
         return count(expand_ngrams(lines, by, min_n, max_n, words), ["phrase"])
-    return summarize_ngrams(lines, count, by, min_n, max_n, words)
+    group_types = [field.dataType for field in lines.select(*by).schema]
+    if is_small(lines) or group_types not in ([], [StringType()]):
+        return summarize_ngrams(lines, count, by, min_n, max_n, words)
+    words, group = tokenize_letters("line") if words is None else words, by[0] if by else None
+    return count_sorted_runs(lines, words, group, min_n, max_n, needed_above, prefix_needed_above)
 
 
 def count_word_pairs(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.scaling.sizes import is_small
@@ -25,17 +25,30 @@ def hot_keys(
     The figures are estimates from one narrow pass over the keys. They only steer where rows go,
     never which rows come out. With ``expand``, the keys are those of the expanded rows.
     """
+    hot = hot_hashes(rows, F.xxhash64(*keys), expand)
+    rows_per_task = _rows_per_task(rows)
+    return {key: math.ceil(n_rows / rows_per_task) for key, n_rows in hot.items()}
+
+
+def hot_hashes(
+    rows: DataFrame, key_hash: Column, expand: Callable[[DataFrame], DataFrame] | None = None
+) -> dict[int, int]:
+    """As ``hot_keys`` for any hash of a key, but with the estimated number of its rows."""
     if is_small(rows):
         return {}
-    rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+    rows_per_task = _rows_per_task(rows)
     fraction = min(1.0, _SIGHTINGS_PER_TASK / rows_per_task)
     sample = rows.sample(fraction, seed=0)
     hottest = (
         (expand(sample) if expand else sample)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg((F.count("*") / (fraction * rows_per_task)).alias("tasks"))
-        .where(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
+        .groupBy(key_hash.alias("key_hash"))
+        .agg((F.count("*") / fraction).alias("n_rows"))
+        .where(F.col("n_rows") > rows_per_task)
+        .orderBy(F.desc("n_rows"))
         .take(MAX_HOT_KEYS)
     )
-    return {key.key_hash: math.ceil(key.tasks) for key in hottest}
+    return {key.key_hash: math.ceil(key.n_rows) for key in hottest}
+
+
+def _rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from phrasecast import files
 from phrasecast.defaults import require_int
+from phrasecast.scaling.scratch import COMPACT, freeing_shuffles
 from phrasecast.sources.buckets import read_buckets, write_buckets
 from phrasecast.sources.tables import Version, commit, finished_versions, write_parquet
 
@@ -33,6 +34,8 @@ class BatchTable:
     the table is just its batches, and those of a full shelf are packed together once. ``merge``
     sees the batch number in the column ``batch``. Files are in the order of ``sort_by`` and in
     buckets of its first column, and ``find_table`` knows the table by the name ``content``.
+    Without ``bucket_batches``, a batch is written by the tasks that made it, and its rows get into
+    buckets only when they are compacted.
     """
 
     spark: SparkSession
@@ -41,6 +44,7 @@ class BatchTable:
     merge: Merge | None = None
     sort_by: Sequence[str] = ()
     content: str | None = None
+    bucket_batches: bool = True
 
     def append(self, batch: int, rows: DataFrame) -> bool:
         """Store a batch unless it is stored already; tells whether it was new."""
@@ -111,9 +115,15 @@ class BatchTable:
         rows = rows.to(StructType.fromDDL(self.schema))
         stamped = rows.withColumn("batch", F.lit(batch).cast("long"))
         write = partial(write_buckets, sort_by=self.sort_by) if self.sort_by else write_parquet
+        if kind == "batch" and not self.bucket_batches:
+            write = self._write_in_place
         shelf = f"{self.path}/shelf-{batch // _BATCHES_PER_SHELF:06d}"
         commit(self.spark, shelf, kind, batch, partial(write, stamped))
 
+    def _write_in_place(self, rows: DataFrame, folder: str) -> None:
+        with freeing_shuffles(rows.sparkSession):
+            write_parquet(rows.sortWithinPartitions(*self.sort_by), folder, compression=COMPACT)
+
     def _pack_last_full_shelf(self) -> None:
         for shelf in self._shelves()[1:2]:
             if len(parts := self._on_shelf(shelf)) > 1:

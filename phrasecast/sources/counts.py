@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phrasecast import files
-from phrasecast.sources.batch_tables import BatchTable, find_table, summing
+from phrasecast.operators.counts import merge_stored_counts
+from phrasecast.sources.batch_tables import BatchTable, find_table
 from phrasecast.sources.count_files import count_by_origin, parse_count_lines
 from phrasecast.sources.tables import UnknownLayout, current_version, is_parquet
 from phrasecast.sources.text import read_lines
@@ -32,10 +33,10 @@ class CountTable(BatchTable):
         return is_new
 
 
-def stored_counts(spark: SparkSession, path: str) -> CountTable:
+def stored_counts(spark: SparkSession, path: str, bucket_batches: bool = True) -> CountTable:
     """A count table that grows by batches of new text."""
-    schema = "phrase STRING, cnt BIGINT"
-    return CountTable(spark, path, schema, summing("phrase"), ["phrase"], PHRASE_COUNTS)
+    schema, merge = "phrase STRING, cnt BIGINT", merge_stored_counts
+    return CountTable(spark, path, schema, merge, ["phrase"], PHRASE_COUNTS, bucket_batches)
 
 
 def count_records(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:

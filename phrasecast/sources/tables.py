@@ -81,7 +81,11 @@ def publish(
 
 
 def write_parquet(
-    rows: DataFrame, folder: str, sort_by: Sequence[str] = (), folder_per: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    sort_by: Sequence[str] = (),
+    folder_per: Sequence[str] = (),
+    compression: str | None = None,
 ) -> None:
     """Write one part of a version, without a success marker of its own.
 
@@ -91,6 +95,8 @@ def write_parquet(
     if order := [*folder_per, *sort_by]:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = rows.write.option(SUCCESS_MARKER_OPTION, False)
+    if compression:
+        writer = writer.option("compression", compression)
     writer.partitionBy(list(folder_per)).parquet(folder)
 
 

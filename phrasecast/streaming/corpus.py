@@ -17,7 +17,7 @@ from phrasecast.streaming.batches import for_each_batch, thin_copies
 
 def phrase_counts(spark: SparkSession, output: str) -> BatchTable:
     """The table that ``keep_phrase_counts`` keeps."""
-    return stored_counts(spark, f"{output}/counts")
+    return stored_counts(spark, f"{output}/counts", bucket_batches=False)
 
 
 def keep_phrase_counts(
