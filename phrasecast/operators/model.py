@@ -82,7 +82,9 @@ def model_from_lines(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Count the phrases of corpus lines and build their model, with no files in between."""
-    return language_model(count_ngrams(lines, by, min_n=2), threshold, top_n, by)
+    require_int("threshold", threshold)
+    counts = count_ngrams(lines, by, min_n=2, needed_above=threshold)
+    return language_model(counts, threshold, top_n, by)
 
 
 def model_from_texts(

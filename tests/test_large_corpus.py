@@ -118,3 +118,17 @@ def test_a_phrase_that_leads_in_no_batch_can_lead_overall(spark, as_if_large):
     contenders = counts.top_contenders(frame(spark, COUNTS, rows), k=2)
     top = counts.top_ngrams(counts.merge_counts(contenders), k=2)
     assert rows_of(top) == [(1, "c", 20), (2, "a", 17)]
+
+
+def test_folder_models_shuffle_parcels(lines, traffic):
+    assert model.model_from_lines(lines, by=["folder"]).collect()
+    assert traffic() < 0.35
+
+
+def test_groups_with_odd_names_are_counted_apart(spark, configure, as_if_large):
+    configure({"spark.phrasecast.parcelRows": 20})
+    texts = ["a a a a a a a b", "a b c", "", None]
+    rows = [(name, text) for name in (None, "", "-", "a b", "É\n") for text in texts]
+    found = count_ngrams(frame(spark, "folder STRING, line STRING", rows), by=["folder"])
+    expected = [(name, *entry) for name in dict(rows) for entry in phrases_of(texts).items()]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
