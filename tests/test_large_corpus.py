@@ -132,3 +132,11 @@ def test_groups_with_odd_names_are_counted_apart(spark, configure, as_if_large):
     found = count_ngrams(frame(spark, "folder STRING, line STRING", rows), by=["folder"])
     expected = [(name, *entry) for name in dict(rows) for entry in phrases_of(texts).items()]
     assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
+def test_a_model_of_texts_drops_rare_phrases_where_they_are_counted(lines, traffic):
+    built = rows_of(model.model_from_texts(lines.select(F.col("line").alias("text")), "text"))
+    assert traffic() < 0.35
+    assert built == rows_of(model.language_model(count_ngrams(lines, selective=True)))
+    frequent = {phrase: cnt for phrase, cnt in phrases_of(TEXTS).items() if cnt > 2}
+    assert rows_of(count_ngrams(lines, needed_above=2)) == sorted(frequent.items())
