@@ -140,3 +140,8 @@ def test_a_model_of_texts_drops_rare_phrases_where_they_are_counted(lines, traff
     assert built == rows_of(model.language_model(count_ngrams(lines, selective=True)))
     frequent = {phrase: cnt for phrase, cnt in phrases_of(TEXTS).items() if cnt > 2}
     assert rows_of(count_ngrams(lines, needed_above=2)) == sorted(frequent.items())
+
+
+def test_streamed_counts_are_stored_where_they_are_counted(spark, tables, traffic):
+    assert rows_of(streams.stream_ngram_counts(spark, tables)) == sorted(phrases_of(TEXTS).items())
+    assert traffic() < 1.2
