@@ -118,7 +118,11 @@ def read_written_counts(spark: SparkSession, folder: str, key: str = "phrase") -
 
 def _written_count() -> Column:
     complaint = F.raise_error(F.concat(F.lit("damaged count line: "), "line"))
-    return F.coalesce(F.expr(count_value(BIGINT_DIGITS)), complaint).alias("cnt")
+    # A line that can be put together again from its key and a number needs no pattern match.
+    number = F.substring_index("line", "\t", -1).try_cast("long")
+    as_written = F.concat_ws("\t", F.expr(PHRASE_FIELD), F.greatest(number, F.lit(0)))
+    intact = F.when(F.col("line") == as_written, number)
+    return F.coalesce(intact, F.expr(count_value(BIGINT_DIGITS)), complaint).alias("cnt")
 
 
 def write_counts(

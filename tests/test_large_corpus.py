@@ -145,3 +145,8 @@ def test_a_model_of_texts_drops_rare_phrases_where_they_are_counted(lines, traff
 def test_streamed_counts_are_stored_where_they_are_counted(spark, tables, traffic):
     assert rows_of(streams.stream_ngram_counts(spark, tables)) == sorted(phrases_of(TEXTS).items())
     assert traffic() < 1.2
+
+
+def test_count_files_are_made_from_parcels(spark, tables, traffic):
+    assert rows_of(corpus.ngram_count_job(spark, tables)) == sorted(phrases_of(TEXTS).items())
+    assert traffic() < 0.3
