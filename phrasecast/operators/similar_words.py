@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from phrasecast.defaults import require_int
 from phrasecast.functions.numbers import uniform_hash
 from phrasecast.operators.ngrams import count_word_pairs
-from phrasecast.scaling.groups import top_per_group, with_rank, with_totals
+from phrasecast.operators.share_lists import ShareLists
+from phrasecast.scaling.groups import top_per_group, with_rank
 from phrasecast.scaling.joins import lookup
 from phrasecast.scaling.scratch import materialize, reusable
-from phrasecast.scaling.sizes import before_fan_out
 
 log = logging.getLogger(__name__)
 
@@ -51,23 +51,31 @@ def similar_words(
 
 
 def _common_shares(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """The ``share`` of each ``next_word`` after each ``id``, if it also follows another word."""
+    """The ``share`` of each ``next_word`` after each ``id``, if it also follows another word.
+
+    ``next_id`` is a number for the next word.
+    """
     shares = lookup(pairs, words, ["word"], "inner").select(
         "id", "next_word", (F.col("cnt") / F.col("total")).alias("share")
     )
-    counted = with_totals(reusable(shares), ["next_word"], followed=F.count("*"))
-    return counted.where(F.col("followed") > 1).drop("followed")
+    shares = reusable(shares)
+    common = shares.groupBy("next_word").count().where(F.col("count") > 1)
+    numbered = common.select("next_word", F.monotonically_increasing_id().alias("next_id"))
+    return lookup(shares, materialize(numbered), ["next_word"], "inner")
 
 
 def _search(shares: DataFrame, k: int, target_recall: float) -> DataFrame:
     """The ``k`` best ``other`` words that can be found for each ``id``."""
-    ids = shares.select("id").distinct()
+    lists = ShareLists.of(shares)
+    ids = lists.places.select("id")
     n_probes = min(max(_MIN_PROBE_WORDS, 2 * math.isqrt(ids.count())), _MAX_PROBE_WORDS)
     probes = ids.orderBy(F.xxhash64("id")).take(n_probes)
     is_probe = F.col("id").isin([probe.id for probe in probes])
-    attainable = _summed(_best(_compare_with_all(shares, is_probe), k))
+    attainable = _summed(_best(lists.nearest(is_probe, k), k))
 
-    compared = materialize(_compare(_hash_neighbours(shares, seed=0), shares))
+    keenest = top_per_group(shares, ["next_id"], [F.desc("share"), "id"], _LEADERS_PER_BUCKET)
+    keenest = materialize(keenest.select("next_word", "id"))
+    compared = materialize(_compare(_hash_neighbours(shares, keenest, seed=0), lists))
     width, previous_recall, fruitless = k, 0.0, 0
     for number in count(1):
         recall = _summed(_best(_links(compared).where(is_probe), k)) / attainable if probes else 1.0
@@ -81,14 +89,14 @@ def _search(shares: DataFrame, k: int, target_recall: float) -> DataFrame:
         width, previous_recall = width + k * stalled, recall
         candidates = _two_steps(materialize(_best(_links(compared), width)))
         if stalled:
-            candidates = candidates.union(_hash_neighbours(shares, seed=number))
+            candidates = candidates.union(_hash_neighbours(shares, keenest, seed=number))
         untried = candidates.subtract(compared.select("rarer", "commoner"))
-        compared = compared.union(materialize(_compare(untried, shares)))
+        compared = compared.union(materialize(_compare(untried, lists)))
     log.info("estimated neighbour recall after %d passes: %.3f", number, recall)
     return materialize(_best(_links(compared), k))
 
 
-def _hash_neighbours(shares: DataFrame, seed: int) -> DataFrame:
+def _hash_neighbours(shares: DataFrame, keenest: DataFrame, seed: int) -> DataFrame:
     """Candidate pairs: each word with the commonest words that drew the same next word.
 
     A signature draws one next word in proportion to its share, by the same lots for all words, so
@@ -107,7 +115,6 @@ def _hash_neighbours(shares: DataFrame, seed: int) -> DataFrame:
     )
     commonest = top_per_group(members, bucket, ["id"], _LEADERS_PER_BUCKET).select(*bucket, "id")
     # A word can be alone in all its buckets, so the first also gets its next word's keenest users.
-    keenest = top_per_group(shares, ["next_word"], [F.desc("share"), "id"], _LEADERS_PER_BUCKET)
     keenest = keenest.select(F.lit(0), F.xxhash64("next_word"), "id")
     leaders = commonest.union(keenest).withColumnRenamed("id", "other")
     return _as_pairs(lookup(members, leaders, bucket, "inner"))
@@ -131,24 +138,10 @@ def _links(compared: DataFrame) -> DataFrame:
     return compared.select(both_ways.alias("id", "other"), "similarity")
 
 
-def _compare(candidates: DataFrame, shares: DataFrame) -> DataFrame:
+def _compare(candidates: DataFrame, lists: ShareLists) -> DataFrame:
     """Each pair's exact ``similarity``, if positive, from the rarer word's shorter list."""
-    own = shares.withColumnRenamed("id", "rarer")
-    own = lookup(own, before_fan_out(reusable(candidates)), ["rarer"], "inner")
-    theirs = shares.withColumnsRenamed({"id": "commoner", "share": "their_share"})
-    matches = lookup(own, theirs, ["commoner", "next_word"], "inner")
-    return matches.groupBy("rarer", "commoner").agg(_similarity())
-
-
-def _compare_with_all(shares: DataFrame, is_probe: Column) -> DataFrame:
-    """The ``similarity`` of each probe ``id`` to every ``other`` word."""
-    theirs = before_fan_out(shares).withColumnsRenamed({"id": "other", "share": "their_share"})
-    matches = lookup(theirs, shares.where(is_probe), ["next_word"], "inner")
-    return matches.where(F.col("id") != F.col("other")).groupBy("id", "other").agg(_similarity())
-
-
-def _similarity() -> Column:
-    return F.sum(F.sqrt(F.col("share") * F.col("their_share"))).alias("similarity")
+    compared = lists.compare(reusable(candidates).toDF("id", "other"))
+    return compared.toDF("rarer", "commoner", "similarity")
 
 
 def _best(links: DataFrame, k: int) -> DataFrame:

@@ -150,3 +150,17 @@ def test_streamed_counts_are_stored_where_they_are_counted(spark, tables, traffi
 def test_count_files_are_made_from_parcels(spark, tables, traffic):
     assert rows_of(corpus.ngram_count_job(spark, tables)) == sorted(phrases_of(TEXTS).items())
     assert traffic() < 0.3
+
+
+def test_similar_words_shuffle_lists_and_not_their_single_shares(lines, configure, traffic):
+    configure({"spark.phrasecast.parcelRows": 2000})
+    found = rows_of(similar_words(lines))
+    assert traffic() < 0.75
+    pairs, totals = brute_force.count_runs(TEXTS, [2]), Counter()
+    for (word, _), cnt in pairs.items():
+        totals[word] += cnt
+    assert Counter(row[0] for row in found) == {word: 5 for word in totals if totals[word] >= 50}
+    next_words = {second for _, second in pairs}
+    for word, _, other, similarity in found:
+        overlap = sum((pairs[word, x] * pairs[other, x]) ** 0.5 for x in next_words)
+        assert similarity == pytest.approx(overlap / (totals[word] * totals[other]) ** 0.5)
