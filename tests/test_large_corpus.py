@@ -164,3 +164,13 @@ def test_similar_words_shuffle_lists_and_not_their_single_shares(lines, configur
     for word, _, other, similarity in found:
         overlap = sum((pairs[word, x] * pairs[other, x]) ** 0.5 for x in next_words)
         assert similarity == pytest.approx(overlap / (totals[word] * totals[other]) ** 0.5)
+
+
+def test_held_out_windows_are_shuffled_once_for_their_long_endings(
+    spark, configure, lines, traffic
+):
+    unseen = lines_frame(spark, [*random_texts(2, 600), "q", "q r s", None, TEXTS[0]])
+    found = rows_of(heldout.witten_bell_perplexity(count_ngrams(lines), unseen))
+    assert traffic() < 1.5
+    configure({SMALL_INPUT_SETTING: str(2**64)})
+    assert_same_rows(heldout.witten_bell_perplexity(count_ngrams(lines), unseen), found)
