@@ -82,7 +82,7 @@ FROM term_requests LEFT JOIN ({SUGGESTIONS_JSON_SQL}) ON prefix = {sql.typed('te
 
 def text_to_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the resumable chain from text files to the suggestions for every requested term."""
-    corpus = dataset.as_text_files(dataset.corpus(spark, data_dir))
+    corpus = dataset.corpus_files(spark, data_dir)
     requests = dataset.path(data_dir, "term_requests")
     return text_to_suggestions(spark, corpus, requests, dataset.new_output(spark, "stages"))
 

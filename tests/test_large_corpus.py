@@ -174,3 +174,18 @@ def test_held_out_windows_are_shuffled_once_for_their_long_endings(
     assert traffic() < 1.5
     configure({SMALL_INPUT_SETTING: str(2**64)})
     assert_same_rows(heldout.witten_bell_perplexity(count_ngrams(lines), unseen), found)
+
+
+def test_the_chain_to_suggestions_shuffles_parcels(spark, tables, traffic):
+    assert autocomplete.text_to_suggestions_job(spark, tables).count() == 1
+    assert traffic() < 0.45
+
+
+@pytest.mark.parametrize("damage", ["a\t-1", "a\t+1", "a\t 1", "a\t", "7", "a\tb\t0"])
+def test_written_counts_are_read_strictly(spark, tmp_path, damage):
+    intact = write_text(tmp_path / "intact", a="a\t0\n\t12\nb\t007\nc\t3\t4\n")
+    expected = [("", 12), ("a", 0), ("b", 7), ("c", 3)]
+    assert rows_of(count_files.read_written_counts(spark, intact)) == expected
+    # A damaged line, made up for the test.
+    with pytest.raises(PySparkException, match="damaged count line"):
+        count_files.read_written_counts(spark, write_text(tmp_path / "bad", a=damage)).collect()
