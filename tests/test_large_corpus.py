@@ -189,3 +189,8 @@ def test_written_counts_are_read_strictly(spark, tmp_path, damage):
     # A damaged line, made up for the test.
     with pytest.raises(PySparkException, match="damaged count line"):
         count_files.read_written_counts(spark, write_text(tmp_path / "bad", a=damage)).collect()
+
+
+def test_counting_in_parcels_is_exact(lines, traffic):
+    assert rows_of(count_ngrams(lines)) == sorted(phrases_of(TEXTS).items())
+    assert traffic() < 0.3
