@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from phrasecast.jobs import modeling
-from phrasecast.operators import model, model_tuning
+from phrasecast.defaults import THRESHOLD
+from phrasecast.operators import model, model_tuning, ngrams
 from phrasecast.plans import dataset, sql
 from phrasecast.scaling.sizes import spread
 from phrasecast.sources import models
@@ -160,7 +161,8 @@ FROM grid LEFT JOIN pairs ON cnt > threshold AND rank <= top_n GROUP BY threshol
 
 def prefix_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how predictable each prefix's next word is, and what five suggestions cover."""
-    return model_tuning.prefix_entropy(dataset.corpus_counts(spark, data_dir))
+    counts = ngrams.count_ngrams(dataset.corpus(spark, data_dir), prefix_needed_above=THRESHOLD)
+    return model_tuning.prefix_entropy(counts, THRESHOLD)
 
 
 PREFIX_ENTROPY_SQL = f"""{_ALL_CONTINUATIONS}

@@ -194,3 +194,9 @@ def test_written_counts_are_read_strictly(spark, tmp_path, damage):
 def test_counting_in_parcels_is_exact(lines, traffic):
     assert rows_of(count_ngrams(lines)) == sorted(phrases_of(TEXTS).items())
     assert traffic() < 0.3
+
+
+def test_prefix_entropy_does_not_shuffle_rare_prefixes(spark, tables, lines, traffic):
+    found = rows_of(models.prefix_entropy(spark, tables))
+    assert traffic() < 0.45
+    assert_same_rows(model_tuning.prefix_entropy(count_ngrams(lines, selective=True)), found)
