@@ -200,3 +200,8 @@ def test_prefix_entropy_does_not_shuffle_rare_prefixes(spark, tables, lines, tra
     found = rows_of(models.prefix_entropy(spark, tables))
     assert traffic() < 0.45
     assert_same_rows(model_tuning.prefix_entropy(count_ngrams(lines, selective=True)), found)
+
+
+def test_an_upsert_counts_its_corpus_in_parcels(spark, tables, traffic):
+    assert {row.action for row in store.upsert_model(spark, tables).collect()} == {"inserted"}
+    assert traffic() < 0.35
