@@ -205,3 +205,9 @@ def test_prefix_entropy_does_not_shuffle_rare_prefixes(spark, tables, lines, tra
 def test_an_upsert_counts_its_corpus_in_parcels(spark, tables, traffic):
     assert {row.action for row in store.upsert_model(spark, tables).collect()} == {"inserted"}
     assert traffic() < 0.35
+
+
+def test_counts_of_counts_come_from_parcels(spark, tables, traffic):
+    found = {row[:2]: row.phrases for row in corpus.count_of_counts(spark, tables).collect()}
+    assert found == Counter((x.count(" ") + 1, cnt) for x, cnt in phrases_of(TEXTS).items())
+    assert traffic() < 0.3
