@@ -1,16 +1,23 @@
 """Recurring phrases of any length, in work that grows about linearly with it."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasecast.defaults import MAX_WORDS, THRESHOLD, require_int
 from phrasecast.functions.numbers import count_up
-from phrasecast.functions.phrases import word_run
+from phrasecast.functions.phrases import phrase_length, word_run
 from phrasecast.functions.text import normalize_letters
 from phrasecast.operators.branch_points import END, branch_points
-from phrasecast.scaling.joins import lookup
-from phrasecast.scaling.scratch import materialize
-from phrasecast.scaling.sizes import before_fan_out
+from phrasecast.scaling.joins import lookup, prefilter
+from phrasecast.scaling.parcels import Batches, gathered, regroup, rows_at_once, tasks_for_rows
+from phrasecast.scaling.scratch import COMPACT, materialize
+from phrasecast.scaling.sizes import before_fan_out, is_small
+
+_SEED_BITS = 48
 
 
 def long_repeated_phrases(
@@ -30,15 +37,13 @@ def long_repeated_phrases(
     """
     require_int("min_words", min_words, minimum=1)
     worded = lines.select(normalize_letters("line").alias("text"), "file_id").dropna()
-    holders = materialize(worded.distinct().withColumn("text_id", _digest("text")))
-    texts = materialize(
-        holders.groupBy("text_id", "text")
-        .agg(F.count("*").alias("files"))
-        .withColumn("text_no", F.monotonically_increasing_id())
-    )
+    most_files = F.when(F.min("file_id") == F.max("file_id"), 1).otherwise(F.count("*"))
+    texts = worded.groupBy("text").agg(most_files.alias("files"))
+    texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()), COMPACT)
     cuts = materialize(_cut_passages(texts, min_words, threshold))
     hashes = F.transform(F.split("passage", " "), lambda word: F.xxhash64(word))
     passages = materialize(cuts.drop("text_id").distinct().withColumn("hashes", hashes))
+    holders = materialize(worded.select(_digest("text").alias("text_id"), "file_id").distinct())
     carriers = materialize(
         lookup(holders, cuts, ["text_id"], "inner").select("passage_id", "file_id").distinct()
     )
@@ -74,14 +79,16 @@ def _seeds(texts: DataFrame, column: str, min_words: int) -> DataFrame:
 def _cut_passages(texts: DataFrame, min_words: int, threshold: int) -> DataFrame:
     """Each ``text_id`` with its longest stretches of recurring seeds, as ``passage``.
 
-    Seeds are counted by hash, and a file once per text. Both can only overcount, which lengthens
-    a passage but loses no phrase.
+    Seeds are counted by hash, and a file up to once per line. Both can only overcount, which
+    lengthens a passage but loses no phrase.
     """
-    seeds = _seeds(before_fan_out(texts), "text", min_words).select(
-        "text_no", "files", "start", F.xxhash64("seed").alias("seed")
-    )
-    recurring = seeds.groupBy("seed").agg(F.sum("files").alias("files"))
-    recurring = materialize(recurring.where(F.col("files") > threshold).select("seed"))
+    hashed = F.shiftrightunsigned(F.xxhash64("seed"), 64 - _SEED_BITS).alias("seed")
+    seeds = _seeds(before_fan_out(texts), "text", min_words)
+    seeds = seeds.select("text_no", "files", "start", hashed)
+    n_words = texts.agg(F.sum(phrase_length("text"))).first()[0] or 0
+    recurring = materialize(_recurring(seeds, n_words, threshold))
+    if not is_small(texts):
+        seeds = materialize(prefilter(seeds.drop("files"), "seed", recurring), COMPACT)
     stretch = F.col("start") - F.row_number().over(Window.partitionBy("text_no").orderBy("start"))
     passage = word_run("words", F.col("start"), F.col("seeds") + min_words - 1)
     return (
@@ -92,13 +99,38 @@ def _cut_passages(texts: DataFrame, min_words: int, threshold: int) -> DataFrame
         .groupBy("text_no")
         .agg(F.collect_list(F.struct("start", "seeds")).alias("stretches"))
         .join(texts, "text_no", "left")
-        .withColumn("words", F.split("text", " "))
+        .withColumns({"text_id": _digest("text"), "words": F.split("text", " ")})
         .select("text_id", "words", F.inline("stretches"))
         .select("text_id", passage.alias("passage"))
         .withColumn("passage_id", _digest("passage"))
     )
 
 
+def _recurring(seeds: DataFrame, n_rows: int, threshold: int) -> DataFrame:
+    """Each ``seed`` whose ``files`` add up to more than ``threshold``.
+
+    Nearly all seeds occur once, so a table of a whole task's seeds would only spill. They are
+    summed in lots of bounded size instead, which is enough to thin out the hot ones.
+    """
+    limit = rows_at_once(seeds.sparkSession)
+
+    def summed(rows: pa.Table) -> pa.Table:
+        sums = rows.group_by("key", use_threads=False).aggregate([("files", "sum")])
+        return sums.rename_columns({"files_sum": "files"})
+
+    def send(batches: Batches) -> Iterator[pa.Table]:
+        for sums in map(summed, gathered(batches, limit)):
+            yield sums.append_column("text", pa.repeat(b"", sums.num_rows))
+
+    def receive(rows: pa.Table) -> Iterator[pa.Table]:
+        sums = summed(rows)
+        yield pa.table({"seed": sums["key"].filter(pc.greater(sums["files"], threshold))})
+
+    keyed = seeds.select(F.col("seed").alias("key"), "files")
+    n_tasks = tasks_for_rows(seeds.sparkSession, n_rows)
+    return regroup(keyed, ["key", "files"], n_tasks, receive, "seed BIGINT", send)
+
+
 def _open_suffixes(passages: DataFrame, min_words: int) -> DataFrame:
     """The places where a result could start: no single word precedes all uses of their seed."""
     seeds = _seeds(passages.drop("hashes"), "passage", min_words).select(

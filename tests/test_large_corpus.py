@@ -211,3 +211,11 @@ def test_counts_of_counts_come_from_parcels(spark, tables, traffic):
     found = {row[:2]: row.phrases for row in corpus.count_of_counts(spark, tables).collect()}
     assert found == Counter((x.count(" ") + 1, cnt) for x, cnt in phrases_of(TEXTS).items())
     assert traffic() < 0.3
+
+
+def test_seeds_that_occur_once_are_not_joined(spark, lines, traffic):
+    copies = [(100, TEXTS[0]), (101, TEXTS[0]), *[(100, TEXTS[1])] * 5]
+    more = frame(spark, "file_id BIGINT, line STRING", copies)
+    found = long_repeated_phrases(lines.select("file_id", "line").union(more))
+    assert rows_of(found) == [(TEXTS[0], 20, 3)]
+    assert traffic() < 0.45
