@@ -3,10 +3,11 @@
 Only the longest run from each word is shuffled, equal ones once. Where they arrive they are sorted,
 so that all runs that begin with a phrase lie side by side (Berberich and Bedathur, 2013). A run
 goes by its shortest beginning that is not hot; hot beginnings are summed where they are read.
-Both sides work on a bounded number of runs at a time, so nothing spills.
+Common words travel as numbers. Both sides work on a bounded number of runs at a time, so nothing
+spills.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -17,9 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phrasecast.scaling.hot_keys import hot_hashes
+from phrasecast.scaling.hot_keys import hot_in_sample, key_sample_fraction
 from phrasecast.scaling.parcels import Batches, gathered, regroup, rows_at_once, tasks_for_rows
 from phrasecast.scaling.sizes import tasks_for
+from phrasecast.scaling.word_codes import (
+    code_columns,
+    common_words,
+    decode_words,
+    encode_words,
+    number_words,
+    word_sample_fraction,
+)
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -39,8 +48,8 @@ class _Runs(NamedTuple):
             key = key << bits | ids
         return np.argsort(key)
 
-    def take(self, chosen: np.ndarray, n_words: int | None = None) -> "_Runs":
-        return _Runs(self.vocabulary, self.ids[:n_words].take(chosen, axis=1))
+    def take(self, chosen: np.ndarray) -> "_Runs":
+        return _Runs(self.vocabulary, self.ids.take(chosen, axis=1))
 
     def stretches(self) -> Iterator[np.ndarray]:
         """For 1, 2, ... words: where each stretch of sorted runs that begin alike starts."""
@@ -65,6 +74,14 @@ class _Runs(NamedTuple):
         return pc.binary_join(runs, pa.scalar(b" ", words.type))
 
 
+class _Profile(NamedTuple):
+    """What a sample tells of all runs. It steers how they travel, never what is counted."""
+
+    common: pa.Array
+    hot: np.ndarray
+    n_runs: int
+
+
 def count_sorted_runs(
     lines: DataFrame,
     words: Column,
@@ -79,29 +96,15 @@ def count_sorted_runs(
     label = [F.coalesce(F.hex(group), F.lit("-")).alias("label")] if group else []
     spark, lead = lines.sparkSession, len(label)
     read = partial(_read_runs, limit=rows_at_once(spark), min_n=min_n, max_n=max_n)
-
-    def worded(part: DataFrame) -> DataFrame:
-        return part.select(words.alias("words"), *label)
-
-    def beginnings(batches: Batches) -> Batches:
-        for runs in read(batches):
-            yield pa.record_batch({"key": np.zeros(runs.ids.shape[1], np.int64)})
-            for ids, hashes in zip(runs.ids, runs.hashes()):
-                yield pa.record_batch({"key": hashes[ids > 0]})
-
-    def sampled(sample: DataFrame) -> DataFrame:
-        return worded(sample).mapInArrow(beginnings, "key BIGINT")
-
-    hot = hot_hashes(lines, F.col("key"), sampled)
-    listed = np.array(list(hot), np.int64)
+    columns, first, last = [words.alias("words"), *label], min_n + lead, max_n + lead
+    common, hot, n_runs = _profile(lines, columns, read)
     counts = regroup(
-        worded(lines),
-        ["cnt", "shortest"],
-        # Every run has the empty beginning, whose hash is 0.
-        max(tasks_for_rows(spark, hot.get(0, 0)), tasks_for(lines)),
-        partial(_count, first=min_n + lead, last=max_n + lead, above=(above, prefix_above)),
+        lines.select(columns),
+        ["cnt", "shortest", *code_columns(last)],
+        max(tasks_for_rows(spark, n_runs), tasks_for(lines)),
+        partial(_count, common=common, first=first, last=last, above=(above, prefix_above)),
         "text BINARY, cnt BIGINT",
-        lambda batches: (_address(runs, listed, min_n + lead) for runs in read(batches)),
+        lambda batches: (_address(runs, common, hot, first) for runs in read(batches)),
     )
     if not group:
         return counts.select(F.col("text").cast("string").alias("phrase"), "cnt")
@@ -113,11 +116,29 @@ def count_sorted_runs(
     )
 
 
-def _number(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The sorted vocabulary, and each word's place in it from 1."""
-    encoded = words.cast(pa.large_binary()).dictionary_encode()
-    places = pc.rank(encoded.dictionary).to_numpy().astype(np.int32)
-    return encoded.dictionary.sort(), places[encoded.indices.to_numpy()]
+def _profile(
+    rows: DataFrame, columns: list[Column], read: Callable[[Batches], Iterator[_Runs]]
+) -> _Profile:
+    """Sample the rows once. ``read`` makes runs of the ``columns``, one of which is ``words``."""
+
+    def beginnings(batches: Batches) -> Batches:
+        for runs in read(batches):
+            yield pa.record_batch({"key": np.zeros(runs.ids.shape[1], np.int64)})
+            for ids, hashes in zip(runs.ids, runs.hashes()):
+                yield pa.record_batch({"key": hashes[ids > 0]})
+
+    for_keys = key_sample_fraction(rows)
+    fraction = max(for_keys, word_sample_fraction(rows))
+    sample = rows.sample(fraction, seed=0).select(columns).persist()
+    try:
+        keys = sample.sample(for_keys / fraction, seed=1 << 40).mapInArrow(beginnings, "key BIGINT")
+        hot = hot_in_sample(keys, F.col("key"), for_keys)
+        words = F.array_append("words", F.col("label")) if "label" in sample.columns else "words"
+        common = common_words(sample.select(F.explode(words).alias("word")))
+    finally:
+        sample.unpersist()
+    # Every run has the empty beginning, whose hash is 0.
+    return _Profile(common, np.array(list(hot), np.int64), hot.get(0, 0))
 
 
 def _cut(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int) -> np.ndarray:
@@ -131,7 +152,7 @@ def _read_runs(batches: Batches, limit: int, min_n: int, max_n: int) -> Iterator
         lists = lines["words"].combine_chunks()
         words, sizes = lists.flatten(), lists.value_lengths().fill_null(0).to_numpy()
         labels = lines["label"].chunks if "label" in lines.column_names else []
-        vocabulary, ids = _number(pa.concat_arrays([words, *labels]))
+        vocabulary, ids = number_words(pa.concat_arrays([words, *labels]))
         line, ends = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), np.cumsum(sizes)
         usable = np.flatnonzero(ends[line] - np.arange(len(words)) >= min_n)
         if not len(usable):
@@ -143,7 +164,7 @@ def _read_runs(batches: Batches, limit: int, min_n: int, max_n: int) -> Iterator
             yield _Runs(vocabulary, runs)
 
 
-def _address(runs: _Runs, hot: np.ndarray, first: int) -> pa.Table:
+def _address(runs: _Runs, common: pa.Array, hot: np.ndarray, first: int) -> pa.Table:
     """Distinct runs and hot beginnings, each with the ``shortest`` phrase that it counts for."""
     runs = runs.take(runs.order())
     *_, distinct = runs.stretches()
@@ -157,17 +178,21 @@ def _address(runs: _Runs, hot: np.ndarray, first: int) -> pa.Table:
         still_hot &= (ids > 0) & (shortest == 0)
         if n >= first:
             at, sums = starts[still_hot[starts]], np.add.reduceat(copies, starts)[still_hot[starts]]
-            parts.append([hashes[at], runs.take(at, n).texts(), sums, np.full(len(at), n)])
+            beginnings = runs.take(at).ids
+            beginnings[n:] = 0
+            parts.append([hashes[at], beginnings, sums, np.full(len(at), n)])
     at = np.flatnonzero(shortest)
-    parts.append([key[at], runs.take(at).texts(), copies[at], shortest[at]])
-    return pa.concat_tables(pa.table(part, ["key", "text", "cnt", "shortest"]) for part in parts)
+    parts.append([key[at], runs.take(at).ids, copies[at], shortest[at]])
+    key, ids, copies, shortest = (np.concatenate(column, axis=-1) for column in zip(*parts))
+    words = encode_words(runs.vocabulary, ids, common)
+    return pa.table({"key": key, "cnt": copies, "shortest": shortest, **words})
 
 
-def _count(arrived: pa.Table, first: int, last: int, above: tuple[int, int]) -> Iterator[pa.Table]:
+def _count(
+    arrived: pa.Table, common: pa.Array, first: int, last: int, above: tuple[int, int]
+) -> Iterator[pa.Table]:
     """The counts of the phrases that the runs begin with, in alphabetical order."""
-    lists = pc.split_pattern(arrived["text"].chunk(0), " ")
-    (vocabulary, ids), bounds = _number(lists.flatten()), lists.offsets.to_numpy()
-    runs = _Runs(vocabulary, _cut(ids, bounds[:-1], bounds[1:], last))
+    runs = _Runs(*decode_words(arrived, last, common))
     order = runs.order()
     copies, shortest = (arrived[name].to_numpy()[order] for name in ("cnt", "shortest"))
     runs, (phrase_above, prefix_above) = runs.take(order), above

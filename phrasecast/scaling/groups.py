@@ -3,12 +3,17 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from phrasecast.scaling.hot_keys import hot_keys
+from phrasecast.scaling.parcels import Batches, gathered, rows_at_once
 from phrasecast.scaling.scratch import COMPACT, materialize
-from phrasecast.scaling.sizes import tasks_for
+from phrasecast.scaling.sizes import is_small, tasks_for
+from phrasecast.scaling.sums import stretch_sums
 
 Order = Sequence[Column | str]
 
@@ -43,25 +48,65 @@ def heaviest_per_group(
 ) -> DataFrame:
     """The ``k`` heaviest items of each group, with their ``rank`` and the whole group's ``total``.
 
-    Groups are first salted by item; each part passes on its subtotal and its ``k`` best. Unlike
+    Groups are first cut into parts, each of which passes on its subtotal and its ``k`` best. Unlike
     joining a total to a top-k, this reads ``rows`` once. Ties go to the first item in order.
     """
-    order = [F.desc(weight), item]
-    part = Window.partitionBy(*keys, "_salt")
-    group = Window.partitionBy(*keys)
-    finalists = (
-        rows.withColumn("_salt", F.pmod(F.xxhash64(item), F.lit(_SALTS_PER_GROUP)))
-        .withColumns(_place_and_sum(part.orderBy(*order), F.col(weight), "_place", "_subtotal"))
-        .where(F.col("_place") <= k)
-    )
-    subtotal_once = F.when(F.col("_place") == 1, F.col("_subtotal"))
+    types = dict(rows.dtypes)
+    are_counted_texts = types.pop(weight) == "bigint" and set(types.values()) == {"string"}
+    cut = _finalists_in_place if are_counted_texts and not is_small(rows) else _salted_finalists
+    ranked = Window.partitionBy(*keys).orderBy(F.desc(weight), item)
     return (
-        finalists.withColumns(_place_and_sum(group.orderBy(*order), subtotal_once, "rank", "total"))
+        cut(rows, keys, item, weight, k)
+        .withColumns(_place_and_sum(ranked, F.col("_subtotal"), "rank", "total"))
         .where(F.col("rank") <= k)
-        .drop("_salt", "_place", "_subtotal")
+        .drop("_subtotal")
     )
 
 
+def _salted_finalists(
+    rows: DataFrame, keys: Sequence[str], item: str, weight: str, k: int
+) -> DataFrame:
+    """The ``k`` best rows of each salted part of a group, the first with its ``_subtotal``."""
+    part = Window.partitionBy(*keys, "_salt").orderBy(F.desc(weight), item)
+    return (
+        rows.withColumn("_salt", F.pmod(F.xxhash64(item), F.lit(_SALTS_PER_GROUP)))
+        .withColumns(_place_and_sum(part, F.col(weight), "_place", "_subtotal"))
+        .where(F.col("_place") <= k)
+        .withColumn("_subtotal", F.when(F.col("_place") == 1, F.col("_subtotal")))
+        .drop("_salt", "_place")
+    )
+
+
+def _finalists_in_place(
+    rows: DataFrame, keys: Sequence[str], item: str, weight: str, k: int
+) -> DataFrame:
+    """As ``_salted_finalists`` without a shuffle: a part is what one lot holds of a group."""
+    limit = rows_at_once(rows.sparkSession)
+
+    def finalists(lot: pa.Table) -> pa.Table:
+        groups = np.array([_numbered(lot[key]).indices for key in keys]).reshape(-1, len(lot))
+        items = _numbered(lot[item])
+        by_item = pc.rank(items.dictionary, null_placement="at_start").take(items.indices)
+        weights, is_weighed = lot[weight].fill_null(0).to_numpy(), lot[weight].is_valid().to_numpy()
+        order = np.lexsort([by_item.to_numpy(), ~weights, ~is_weighed, *groups])
+        starts = np.flatnonzero(np.append(True, np.diff(groups[:, order]).any(axis=0)))
+        place = np.arange(len(lot)) - np.repeat(starts, np.diff(starts, append=len(lot)))
+        subtotals = np.zeros(len(lot), np.int64)
+        subtotals[starts] = stretch_sums(weights[order], starts)
+        once = pa.array(subtotals, mask=(place > 0) | ~is_weighed[order])
+        return lot.take(order).append_column("_subtotal", once).filter(place < k)
+
+    def cut(batches: Batches) -> Batches:
+        for lot in filter(len, gathered(batches, limit)):
+            yield from finalists(lot).to_batches(max_chunksize=50_000)
+
+    return rows.mapInArrow(cut, rows.withColumn("_subtotal", F.lit(None).cast("long")).schema)
+
+
+def _numbered(column: pa.ChunkedArray) -> pa.DictionaryArray:
+    return column.combine_chunks().dictionary_encode(null_encoding="encode")
+
+
 def _place_and_sum(
     window: WindowSpec, value: Column, place_name: str, sum_name: str
 ) -> dict[str, Column]:

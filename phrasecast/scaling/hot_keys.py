@@ -36,14 +36,22 @@ def hot_hashes(
     """As ``hot_keys`` for any hash of a key, but with the estimated number of its rows."""
     if is_small(rows):
         return {}
-    rows_per_task = _rows_per_task(rows)
-    fraction = min(1.0, _SIGHTINGS_PER_TASK / rows_per_task)
+    fraction = key_sample_fraction(rows)
     sample = rows.sample(fraction, seed=0)
+    return hot_in_sample(expand(sample) if expand else sample, key_hash, fraction)
+
+
+def key_sample_fraction(rows: DataFrame) -> float:
+    """The share of the rows that is enough to find the hot keys."""
+    return min(1.0, _SIGHTINGS_PER_TASK / _rows_per_task(rows))
+
+
+def hot_in_sample(sample: DataFrame, key_hash: Column, fraction: float) -> dict[int, int]:
+    """As ``hot_hashes``, from a ``fraction`` of the rows that was drawn already."""
     hottest = (
-        (expand(sample) if expand else sample)
-        .groupBy(key_hash.alias("key_hash"))
+        sample.groupBy(key_hash.alias("key_hash"))
         .agg((F.count("*") / fraction).alias("n_rows"))
-        .where(F.col("n_rows") > rows_per_task)
+        .where(F.col("n_rows") > _rows_per_task(sample))
         .orderBy(F.desc("n_rows"))
         .take(MAX_HOT_KEYS)
     )

@@ -66,10 +66,9 @@ def regroup(
             yield from _pack(table, numbers, n_tasks)
 
     def unpack(batches: Batches) -> Batches:
-        parts = [_unpack(parcel, numbers) for batch in batches for parcel in batch.to_pylist()]
-        if parts:
-            table = pa.concat_tables(parts).combine_chunks()
-            parts.clear()
+        if arrived := [parcel for batch in batches for parcel in batch.to_pylist()]:
+            table = _unpack(arrived, numbers)
+            arrived.clear()
             for result in receive(table):
                 yield from result.to_batches(max_chunksize=50_000)
 
@@ -89,12 +88,14 @@ def _pack(table: pa.Table, numbers: list[str], n_tasks: int) -> Batches:
     lengths = pc.binary_length(texts).to_numpy()
     by_task = pa.LargeListArray.from_arrays(bounds, texts)
     joined = pc.binary_join(by_task, pa.scalar(b"", texts.type))
-    columns = [lengths, *(table[name].to_numpy()[order] for name in numbers)]
-    # Most bytes of a number are zero, so all first bytes go together, then all second ones.
-    planes = [column.astype("<i8").view(np.uint8).reshape(-1, 8) for column in columns]
+    columns = np.stack([lengths, *(table[name].to_numpy()[order] for name in numbers)])
+    # Sorted rows repeat most numbers of the row before them, so only the changes travel.
+    changes = np.ones(columns.shape, bool)
+    np.not_equal(columns[:, 1:], columns[:, :-1], out=changes[:, 1:])
+    changes[:, bounds[:-1]] = True
     codec = pa.Codec("zstd", compression_level=3)
     packed = [
-        [codec.compress(plane[start:stop].T.tobytes(), asbytes=True) for plane in planes]
+        _pack_numbers(columns[:, start:stop], changes[:, start:stop], codec)
         for start, stop in zip(bounds, bounds[1:])
     ]
     yield pa.record_batch(
@@ -108,11 +109,30 @@ def _pack(table: pa.Table, numbers: list[str], n_tasks: int) -> Batches:
     )
 
 
-def _unpack(parcel: dict, numbers: list[str]) -> pa.Table:
-    codec, n_rows = pa.Codec("zstd"), parcel["rows"]
-    planes = [np.frombuffer(codec.decompress(x, 8 * n_rows), np.uint8) for x in parcel["numbers"]]
-    lengths, *columns = (plane.reshape(8, -1).T.copy().view("<i8").ravel() for plane in planes)
-    offsets = pa.py_buffer(np.append(0, np.cumsum(lengths)))
-    buffers = [None, offsets, codec.decompress(parcel["texts"], parcel["size"])]
-    texts = pa.Array.from_buffers(pa.large_binary(), n_rows, buffers)
-    return pa.table([texts, *columns], ["text", *numbers])
+def _pack_numbers(columns: np.ndarray, changes: np.ndarray, codec: pa.Codec) -> list[bytes]:
+    values = columns[changes].astype("<u8")
+    # Most bytes of a number are zero, so all first bytes go together, then all second ones.
+    planes = values.view(np.uint8).reshape(-1, 8).T[: -(-int(values.max()).bit_length() // 8)]
+    return [codec.compress(x.tobytes(), asbytes=True) for x in (np.packbits(changes), *planes)]
+
+
+def _unpack(parcels: list[dict], numbers: list[str]) -> pa.Table:
+    """The rows of all parcels, with each column in one piece."""
+    codec, bounds = pa.Codec("zstd"), np.cumsum([0, *(parcel["rows"] for parcel in parcels)])
+    columns = np.empty((len(numbers) + 1, bounds[-1]), np.int64)
+    for parcel, start, stop in zip(parcels, bounds, bounds[1:]):
+        values = _unpack_numbers(parcel["numbers"], len(columns) * parcel["rows"], codec)
+        columns[:, start:stop] = values.reshape(len(columns), -1)
+    joined = b"".join(codec.decompress(parcel["texts"], parcel["size"]) for parcel in parcels)
+    buffers = [None, pa.py_buffer(np.append(0, np.cumsum(columns[0]))), pa.py_buffer(joined)]
+    texts = pa.Array.from_buffers(pa.large_binary(), int(bounds[-1]), buffers)
+    return pa.table([texts, *columns[1:]], ["text", *numbers])
+
+
+def _unpack_numbers(packed: list[bytes], count: int, codec: pa.Codec) -> np.ndarray:
+    changes = np.frombuffer(codec.decompress(packed[0], -(-count // 8)), np.uint8)
+    latest = np.cumsum(np.unpackbits(changes, count=count), dtype=np.int64)
+    values = np.zeros((latest[-1] + 1, 8), np.uint8)
+    for place, plane in enumerate(packed[1:]):
+        values[1:, place] = np.frombuffer(codec.decompress(plane, len(values) - 1), np.uint8)
+    return values.view("<i8").ravel()[latest]
