@@ -1,22 +1,19 @@
 """Merging, ranking, checking and sizing count tables."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phrasecast.defaults import THRESHOLD, TOP_PHRASES, require_int
 from phrasecast.functions.phrases import drop_first_word, drop_last_word, phrase_length
+from phrasecast.operators.sorted_runs import sum_sorted_phrases
 from phrasecast.scaling.groups import top_overall
-from phrasecast.scaling.hot_keys import hot_keys
 from phrasecast.scaling.joins import lookup
-from phrasecast.scaling.parcels import regroup, tasks_for_rows
 from phrasecast.scaling.scratch import reusable
 from phrasecast.scaling.sizes import is_small
 
-_SHARED_WORDS = 3
 _TALLY_MARGIN = 8
 _MAX_TALLIES = 1 << 20
 _LEADING_ROWS_PER_PLACE = (16, 512)
@@ -32,35 +29,9 @@ def merge_counts(*counts: DataFrame, key: str = "phrase", by: Sequence[str] = ()
 def merge_stored_counts(partials: DataFrame) -> DataFrame:
     """``merge_counts`` for a stored table, which is cheap to read more than once.
 
-    A large one is shuffled in parcels. Phrases that begin alike travel together, where they
-    compress well, unless their beginning is hot.
+    A large one is shuffled in parcels, where phrases that begin alike travel together.
     """
-    if is_small(partials):
-        return merge_counts(partials)
-    beginning = F.substring_index("phrase", " ", _SHARED_WORDS)
-    hot = list(hot_keys(partials.select(beginning.alias("beginning")), ["beginning"]))
-    route = F.when(F.xxhash64(beginning).isin(hot), F.col("phrase")).otherwise(beginning)
-    keyed = partials.select(
-        F.xxhash64(route).alias("key"),
-        F.coalesce("phrase", F.lit("")).cast("binary").alias("text"),
-        F.zeroifnull("cnt").alias("cnt"),
-        *[F.isnotnull(name).cast("byte").alias(f"has_{name}") for name in ("phrase", "cnt")],
-    )
-    n_tasks = tasks_for_rows(partials.sparkSession, partials.count())
-    schema = "text BINARY, has_phrase BIGINT, has_cnt BIGINT, cnt BIGINT"
-    return regroup(keyed, ["has_phrase", "has_cnt", "cnt"], n_tasks, _add_up, schema).select(
-        F.when(F.col("has_phrase") == 1, F.col("text").cast("string")).alias("phrase"),
-        F.when(F.col("has_cnt") == 1, F.col("cnt")).alias("cnt"),
-    )
-
-
-def _add_up(rows: pa.Table) -> Iterator[pa.Table]:
-    # Arrow's integer sums wrap around silently; decimal ones fail when they are cast back.
-    wide = rows.append_column("wide", rows["cnt"].cast(pa.decimal128(38)))
-    phrases = wide.group_by(["text", "has_phrase"], use_threads=False)
-    sums = phrases.aggregate([("has_cnt", "max"), ("wide", "sum")])
-    figures = [sums["has_cnt_max"], sums["wide_sum"].cast(pa.int64())]
-    yield pa.table([sums["text"], sums["has_phrase"], *figures], rows.column_names)
+    return merge_counts(partials) if is_small(partials) else sum_sorted_phrases(partials)
 
 
 def top_contenders(partials: DataFrame, k: int = TOP_PHRASES) -> DataFrame:

@@ -4,7 +4,7 @@ Only the longest run from each word is shuffled, equal ones once. Where they arr
 so that all runs that begin with a phrase lie side by side (Berberich and Bedathur, 2013). A run
 goes by its shortest beginning that is not hot; hot beginnings are summed where they are read.
 Common words travel as numbers. Both sides work on a bounded number of runs at a time, so nothing
-spills.
+spills. Stored partial counts are added up along the same routes.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,9 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phrasecast.defaults import MAX_WORDS
 from phrasecast.scaling.hot_keys import hot_in_sample, key_sample_fraction
 from phrasecast.scaling.parcels import Batches, gathered, regroup, rows_at_once, tasks_for_rows
 from phrasecast.scaling.sizes import tasks_for
+from phrasecast.scaling.sums import stretch_sums
 from phrasecast.scaling.word_codes import (
     code_columns,
     common_words,
@@ -31,6 +33,7 @@ from phrasecast.scaling.word_codes import (
 )
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_TEXTS_AT_ONCE = 200_000
 
 
 class _Runs(NamedTuple):
@@ -116,6 +119,26 @@ def count_sorted_runs(
     )
 
 
+def sum_sorted_phrases(partials: DataFrame) -> DataFrame:
+    """The summed ``cnt`` of each ``phrase``. A sorted phrase travels as about one word."""
+    spark = partials.sparkSession
+    limit = rows_at_once(spark)
+
+    def read(batches: Batches) -> Iterator[_Runs]:
+        return (_whole_runs(batch["words"]) for batch in batches)
+
+    common, hot, _ = _profile(partials, [F.split("phrase", " ", MAX_WORDS).alias("words")], read)
+    sums = regroup(
+        partials.select(F.col("phrase").cast("binary"), F.col("cnt").cast("long")),
+        ["cnt", "has_cnt", *code_columns(MAX_WORDS)],
+        tasks_for_rows(spark, partials.count()),
+        partial(_add_up, common=common),
+        "text BINARY, cnt BIGINT",
+        lambda batches: (_address_phrases(lot, common, hot) for lot in gathered(batches, limit)),
+    )
+    return sums.select(F.col("text").cast("string").alias("phrase"), "cnt")
+
+
 def _profile(
     rows: DataFrame, columns: list[Column], read: Callable[[Batches], Iterator[_Runs]]
 ) -> _Profile:
@@ -205,7 +228,43 @@ def _count(
             weights[np.repeat(is_rare, np.diff(prefixes, append=len(order))) & (shortest < n)] = 0
         counts[starts, n - 1], prefixes = np.add.reduceat(weights, starts), starts
     at, place = np.nonzero(counts > max(phrase_above, 0))
-    for lot in (slice(start, start + 200_000) for start in range(0, len(at), 200_000)):
+    for lot in _lots(len(at)):
         phrases = runs.take(at[lot])
         phrases.ids[np.arange(last)[:, None] > place[lot]] = 0
         yield pa.table({"text": phrases.texts(), "cnt": counts[at[lot], place[lot]]})
+
+
+def _lots(size: int) -> Iterator[slice]:
+    return (slice(start, start + _TEXTS_AT_ONCE) for start in range(0, size, _TEXTS_AT_ONCE))
+
+
+def _whole_runs(lists: pa.Array) -> _Runs:
+    """One run per list of words. That of a null list has no word, not even the empty one."""
+    vocabulary, ids = number_words(lists.flatten())
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    ends = np.cumsum(sizes)
+    return _Runs(vocabulary, _cut(np.append(ids, np.int32(0)), ends - sizes, ends, MAX_WORDS))
+
+
+def _address_phrases(partials: pa.Table, common: pa.Array, hot: np.ndarray) -> pa.Table:
+    """Partial counts, each keyed by the shortest beginning of its phrase that is not hot."""
+    phrases = partials["phrase"].combine_chunks()
+    runs = _whole_runs(pc.split_pattern(phrases, " ", max_splits=MAX_WORDS - 1))
+    key, going_on = np.zeros(len(phrases), np.int64), np.arange(len(phrases))
+    for hashes in runs.hashes():
+        key[going_on] = hashes[going_on]
+        going_on = going_on[pd.Series(key[going_on]).isin(hot).to_numpy()]
+    cnt, words = partials["cnt"], encode_words(runs.vocabulary, runs.ids, common)
+    return pa.table({"key": key, "cnt": cnt.fill_null(0), "has_cnt": cnt.is_valid(), **words})
+
+
+def _add_up(arrived: pa.Table, common: pa.Array) -> Iterator[pa.Table]:
+    """The sums of the partial counts, in alphabetical order; null where all of them are."""
+    runs = _Runs(*decode_words(arrived, MAX_WORDS, common))
+    order = runs.order()
+    *_, starts = runs.take(order).stretches()
+    sums, known = (stretch_sums(arrived[x].to_numpy()[order], starts) for x in ("cnt", "has_cnt"))
+    for lot in _lots(len(starts)):
+        phrases = runs.take(order[starts[lot]])
+        texts = pc.if_else(phrases.ids[0] > 0, phrases.texts(), None)
+        yield pa.table({"text": texts, "cnt": pa.array(sums[lot], mask=known[lot] == 0)})

@@ -122,7 +122,8 @@ class BatchTable:
 
     def _write_in_place(self, rows: DataFrame, folder: str) -> None:
         with freeing_shuffles(rows.sparkSession):
-            write_parquet(rows.sortWithinPartitions(*self.sort_by), folder, compression=COMPACT)
+            ordered = rows.sortWithinPartitions(*self.sort_by)
+            write_parquet(ordered, folder, compression=COMPACT, front_coded=True)
 
     def _pack_last_full_shelf(self) -> None:
         for shelf in self._shelves()[1:2]:

@@ -86,17 +86,21 @@ def write_parquet(
     sort_by: Sequence[str] = (),
     folder_per: Sequence[str] = (),
     compression: str | None = None,
+    front_coded: bool = False,
 ) -> None:
     """Write one part of a version, without a success marker of its own.
 
     With ``sort_by`` the files hold disjoint key ranges, so that a lookup skips the others by their
-    statistics. Sorting by the whole key lets a hot leading column span several files.
+    statistics. Sorting by the whole key lets a hot leading column span several files. With
+    ``front_coded``, a text is stored as its difference from the one before, as suits sorted ones.
     """
     if order := [*folder_per, *sort_by]:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = rows.write.option(SUCCESS_MARKER_OPTION, False)
     if compression:
         writer = writer.option("compression", compression)
+    if front_coded:
+        writer = writer.option("parquet.writer.version", "v2")
     writer.partitionBy(list(folder_per)).parquet(folder)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from phrasecast import files
-from phrasecast.scaling.scratch import scratch_folder
+from phrasecast.scaling.scratch import COMPACT, scratch_folder
 from phrasecast.streaming.batches import read_inbox
 
 DELIVERIES = 3
@@ -22,7 +22,7 @@ def arrival_periods(table: DataFrame, arrival: Column, count: int) -> Iterator[t
 
 def deliver(rows: DataFrame, inbox: str) -> None:
     """Add rows to an inbox as new files."""
-    rows.write.mode("append").parquet(inbox)
+    rows.write.mode("append").option("compression", COMPACT).parquet(inbox)
 
 
 def catch_up(query: StreamingQuery) -> None:

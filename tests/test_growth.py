@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from phrasecast.operators import model
+from phrasecast.operators import counts, model
 from phrasecast.operators.ngrams import count_ngrams
+from phrasecast.plans import streams
 from phrasecast.scaling import groups, word_codes
 from phrasecast.scaling.parcels import PARCEL_ROWS_SETTING
 from phrasecast.scaling.sizes import SMALL_INPUT_SETTING
@@ -76,3 +77,15 @@ def test_groups_cut_in_place_rank_like_salted_ones(spark, configure):
 def test_counts_are_exact_when_most_words_are_spelled(lines, monkeypatch):
     monkeypatch.setattr(word_codes, "MAX_COMMON_WORDS", 3)
     assert dict(rows_of(count_ngrams(lines))) == phrases_of(TEXTS)
+
+
+def test_streamed_counts_are_merged_in_few_bytes(spark, tables, bytes_per_word):
+    assert dict(rows_of(streams.stream_ngram_counts(spark, tables))) == phrases_of(TEXTS)
+    assert bytes_per_word() < 24
+
+
+@pytest.mark.parametrize("phrases", [[], [None], [None, "", " ", "a ", "a", " a  b", "a " * 9]])
+def test_stored_phrases_keep_their_spaces_when_merged(spark, as_if_large, phrases):
+    rows = [(phrase, cnt) for phrase in phrases for cnt in (1, None, -4, 2**40, 0, 1)]
+    partials = frame(spark, "phrase STRING, cnt BIGINT", rows)
+    assert rows_of(counts.merge_stored_counts(partials)) == rows_of(counts.merge_counts(partials))
