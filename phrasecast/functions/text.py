@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 # The character rules that decide what a line, a word and a term are.
 LINE_END = r"\r\n|\r|\n"
-NON_LETTERS = "[^a-zA-Z]+"
 SPACED_WORD = r"[^ \t\n\r\f]+"
 TERM_PADDING = " \t\n\r\0\x0b"
 
+# Any run of non-letters except a lone space, which is the commonest and needs no replacing.
+_UNTIDY_GAP = "[^a-zA-Z](?:[^a-zA-Z]+|(?<! ))"
+
 # Expressions nested much deeper than this overflow the stack when Spark analyses them.
 _MAX_NESTED_PATTERNS = 50
 
@@ -34,7 +36,7 @@ def normalize_letters(text: Column | str, lower_first: bool = False) -> Column:
     sign and the dotted capital I, whose lowercase forms hold ASCII letters.
     """
     source = F.lower(text) if lower_first else text
-    return F.lower(F.trim(F.regexp_replace(source, NON_LETTERS, " ")))
+    return F.lower(F.trim(F.regexp_replace(source, _UNTIDY_GAP, " ")))
 
 
 def tokenize_letters(

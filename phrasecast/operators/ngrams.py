@@ -169,7 +169,7 @@ def count_ngrams(
     group_types = [field.dataType for field in lines.select(*by).schema]
     if is_small(lines) or group_types not in ([], [StringType()]):
         return summarize_ngrams(lines, count, by, min_n, max_n, words)
-    words, group = tokenize_letters("line") if words is None else words, by[0] if by else None
+    group = by[0] if by else None
     return count_sorted_runs(lines, words, group, min_n, max_n, needed_above, prefix_needed_above)
 
 

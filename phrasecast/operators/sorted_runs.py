@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phrasecast.defaults import MAX_WORDS
+from phrasecast.functions.text import normalize_letters, tokenize_letters
 from phrasecast.scaling.hot_keys import hot_in_sample, key_sample_fraction
 from phrasecast.scaling.parcels import Batches, gathered, regroup, rows_at_once, tasks_for_rows
 from phrasecast.scaling.sizes import tasks_for
@@ -87,7 +88,7 @@ class _Profile(NamedTuple):
 
 def count_sorted_runs(
     lines: DataFrame,
-    words: Column,
+    words: Column | None,
     group: str | None,
     min_n: int,
     max_n: int,
@@ -99,15 +100,22 @@ def count_sorted_runs(
     label = [F.coalesce(F.hex(group), F.lit("-")).alias("label")] if group else []
     spark, lead = lines.sparkSession, len(label)
     read = partial(_read_runs, limit=rows_at_once(spark), min_n=min_n, max_n=max_n)
-    columns, first, last = [words.alias("words"), *label], min_n + lead, max_n + lead
-    common, hot, n_runs = _profile(lines, columns, read)
+    listed = tokenize_letters("line") if words is None else words
+    common, hot, n_runs = _profile(lines, [listed.alias("words"), *label], read)
+    first, last, as_text = min_n + lead, max_n + lead, words is None
+
+    def send(batches: Batches) -> Iterator[pa.Table]:
+        for runs in read(map(_split_words, batches) if as_text else batches):
+            yield _address(runs, common, hot, first)
+
     counts = regroup(
-        lines.select(columns),
+        # Spark hands over one text per line much faster than a list of its words.
+        lines.select((normalize_letters("line") if as_text else words).alias("words"), *label),
         ["cnt", "shortest", *code_columns(last)],
         max(tasks_for_rows(spark, n_runs), tasks_for(lines)),
         partial(_count, common=common, first=first, last=last, above=(above, prefix_above)),
         "text BINARY, cnt BIGINT",
-        lambda batches: (_address(runs, common, hot, first) for runs in read(batches)),
+        send,
     )
     if not group:
         return counts.select(F.col("text").cast("string").alias("phrase"), "cnt")
@@ -164,6 +172,11 @@ def _profile(
     return _Profile(common, np.array(list(hot), np.int64), hot.get(0, 0))
 
 
+def _split_words(lines: pa.RecordBatch) -> pa.RecordBatch:
+    lines = lines.filter(pc.not_equal(lines["words"], ""))
+    return lines.set_column(0, "words", pc.split_pattern(lines["words"], " "))
+
+
 def _cut(ids: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int) -> np.ndarray:
     places = (starts + offset for offset in range(width))
     return np.stack([np.where(at < stops, ids.take(at, mode="clip"), 0) for at in places])

@@ -1,10 +1,13 @@
 """Bytes per word and work per task stay low as a corpus grows, and the rows stay exact."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from phrasecast.functions.text import normalize_letters
 from phrasecast.operators import counts, model
 from phrasecast.operators.ngrams import count_ngrams
 from phrasecast.plans import streams
@@ -12,7 +15,15 @@ from phrasecast.scaling import groups, word_codes
 from phrasecast.scaling.parcels import PARCEL_ROWS_SETTING
 from phrasecast.scaling.sizes import SMALL_INPUT_SETTING
 from phrasecast.sources import schemas
-from tests.support import at, frame, physical_plan, rows_of, shuffled_bytes, write_table
+from tests.support import (
+    at,
+    frame,
+    lines_frame,
+    physical_plan,
+    rows_of,
+    shuffled_bytes,
+    write_table,
+)
 from tests.test_large_corpus import phrases_of, random_texts
 
 TEXTS = random_texts(3, 6000)
@@ -89,3 +100,14 @@ def test_stored_phrases_keep_their_spaces_when_merged(spark, as_if_large, phrase
     rows = [(phrase, cnt) for phrase in phrases for cnt in (1, None, -4, 2**40, 0, 1)]
     partials = frame(spark, "phrase STRING, cnt BIGINT", rows)
     assert rows_of(counts.merge_stored_counts(partials)) == rows_of(counts.merge_counts(partials))
+
+
+def test_lines_reach_the_counting_tasks_as_whole_texts(spark, as_if_large):
+    gaps = ["", " ", "  ", "\t", ",", "\n", "é", "\u212a", "\u0130", "\U0001f600"]
+    texts = [f"{left}Ab{left}{right}c d{right}" for left in gaps for right in gaps] + gaps
+    lines = lines_frame(spark, [*texts, None]).repartition(2)
+    found = count_ngrams(lines)
+    assert "split(" not in physical_plan(found)
+    assert dict(rows_of(found)) == phrases_of(texts)
+    tidy = {text: " ".join(re.findall("[a-zA-Z]+", text)).lower() for text in texts}
+    assert dict(rows_of(lines.select("line", normalize_letters("line")))) == {**tidy, None: None}
