@@ -44,13 +44,24 @@ class _Runs(NamedTuple):
     ids: np.ndarray
 
     def order(self) -> np.ndarray:
-        """The runs in alphabetical order. As many words as fit are sorted as one number."""
-        bits, key = len(self.vocabulary).bit_length(), np.zeros(self.ids.shape[1], np.int64)
-        for ids in self.ids:
-            if int(key.max()).bit_length() + bits > 63:
-                key = np.unique(key, return_inverse=True)[1]
-            key = key << bits | ids
-        return np.argsort(key)
+        """The runs in alphabetical order; equal ones keep theirs.
+
+        From the last words to the first, as many as fit are sorted as one number that ends in the
+        run's place so far. Sorting numbers is several times faster than sorting indices by them.
+        """
+        order = places = np.arange(self.ids.shape[1])
+        bits, place_bits = max(len(self.vocabulary).bit_length(), 1), len(places).bit_length()
+        step = (63 - place_bits) // bits
+        for stop in range(len(self.ids), 0, -step):
+            key = np.zeros(len(places), np.int64)
+            for ids in self.ids[max(stop - step, 0) : stop]:
+                key <<= bits
+                key |= ids
+            key = key[order] << place_bits | places
+            key.sort()
+            key &= (1 << place_bits) - 1
+            order = order[key]
+        return order
 
     def take(self, chosen: np.ndarray) -> "_Runs":
         return _Runs(self.vocabulary, self.ids.take(chosen, axis=1))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from phrasecast.functions.text import normalize_letters
-from phrasecast.operators import counts, model
+from phrasecast.operators import counts, model, sorted_runs
 from phrasecast.operators.ngrams import count_ngrams
 from phrasecast.plans import streams
 from phrasecast.scaling import groups, word_codes
@@ -111,3 +111,10 @@ def test_lines_reach_the_counting_tasks_as_whole_texts(spark, as_if_large):
     assert dict(rows_of(found)) == phrases_of(texts)
     tidy = {text: " ".join(re.findall("[a-zA-Z]+", text)).lower() for text in texts}
     assert dict(rows_of(lines.select("line", normalize_letters("line")))) == {**tidy, None: None}
+
+
+@pytest.mark.parametrize("n_words", [3, 2**17, 2**30])
+def test_runs_are_ordered_stably_whatever_the_size_of_the_vocabulary(n_words):
+    ids = np.random.default_rng(1).choice([0, 1, n_words - 1, n_words], (6, 20_000))
+    runs = sorted_runs._Runs(range(n_words), ids.astype(np.int32))
+    assert np.array_equal(runs.order(), np.lexsort(ids[::-1]))
