@@ -26,7 +26,7 @@ WITH {sql.LIVE} SELECT word AS label, probability, rank FROM live WHERE prefix =
 
 def suggest(spark: SparkSession, data_dir: str, term: str = SAMPLE_TERM) -> DataFrame:
     """Preview one term's suggestions in the corpus's model, counting only that term's phrases."""
-    return answering.suggest(model_from_lines(dataset.corpus(spark, data_dir)), term)
+    return answering.suggest(model_from_lines(dataset.text_to_count(spark, data_dir)), term)
 
 
 SUGGEST_SQL = f"""

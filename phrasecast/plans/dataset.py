@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phrasecast.operators.cells import live_model
 from phrasecast.operators.ngrams import count_ngrams, text_lines
+from phrasecast.scaling.scans import read_in_short_tasks
 from phrasecast.scaling.scratch import scratch_folder
 from phrasecast.scaling.sizes import spread
 from phrasecast.sources import schemas
@@ -25,9 +26,15 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "corpus_lines"))
 
 
+def text_to_count(spark: SparkSession, data_dir: str, name: str = "corpus_lines") -> DataFrame:
+    """The corpus or another table of text, in tasks that are sized for counting all its phrases."""
+    return read_in_short_tasks(spark, path(data_dir, name), schemas.BY_TABLE[name])
+
+
 def corpus_counts(spark: SparkSession, data_dir: str, selective: bool = False) -> DataFrame:
     """The count of every phrase in the corpus; ``selective`` is as for ``count_ngrams``."""
-    return count_ngrams(corpus(spark, data_dir), selective=selective)
+    lines = corpus(spark, data_dir) if selective else text_to_count(spark, data_dir)
+    return count_ngrams(lines, selective=selective)
 
 
 def fresh_lines(spark: SparkSession, data_dir: str) -> DataFrame:

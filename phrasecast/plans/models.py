@@ -6,7 +6,6 @@ from phrasecast.jobs import modeling
 from phrasecast.defaults import THRESHOLD
 from phrasecast.operators import model, model_tuning, ngrams
 from phrasecast.plans import dataset, sql
-from phrasecast.scaling.sizes import spread
 from phrasecast.sources import models
 
 _MODEL_COLUMNS = "prefix, word, cnt, total, probability, rank"
@@ -14,7 +13,7 @@ _MODEL_COLUMNS = "prefix, word, cnt, total, probability, rank"
 
 def language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the five likeliest next words of each phrase straight from the documents' text."""
-    return model.model_from_texts(spread(dataset.table(spark, data_dir, "documents")), "text")
+    return model.model_from_texts(dataset.text_to_count(spark, data_dir, "documents"), "text")
 
 
 LANGUAGE_MODEL_SQL = f"""
@@ -40,7 +39,7 @@ WITH {sql.MERGED_COUNTS} SELECT {_MODEL_COLUMNS} FROM ({sql.model_of('merged')})
 def write_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the corpus's model for lookup by prefix, and read it back."""
     output = dataset.new_output(spark, "model")
-    models.write_model(model.model_from_lines(dataset.corpus(spark, data_dir)), output)
+    models.write_model(model.model_from_lines(dataset.text_to_count(spark, data_dir)), output)
     return models.read_model(spark, output).drop("written_at")
 
 
@@ -103,7 +102,7 @@ TOP_PER_PREFIX_SQL = f"""
 def folder_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store a separate model for every corpus folder, and read them all back."""
     output = dataset.new_output(spark, "models")
-    built = model.model_from_lines(dataset.corpus(spark, data_dir), by=["folder"])
+    built = model.model_from_lines(dataset.text_to_count(spark, data_dir), by=["folder"])
     models.write_folder_models(built, output)
     return models.read_folder_models(spark, output).drop("total")
 
@@ -161,7 +160,8 @@ FROM grid LEFT JOIN pairs ON cnt > threshold AND rank <= top_n GROUP BY threshol
 
 def prefix_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how predictable each prefix's next word is, and what five suggestions cover."""
-    counts = ngrams.count_ngrams(dataset.corpus(spark, data_dir), prefix_needed_above=THRESHOLD)
+    lines = dataset.text_to_count(spark, data_dir)
+    counts = ngrams.count_ngrams(lines, prefix_needed_above=THRESHOLD)
     return model_tuning.prefix_entropy(counts, THRESHOLD)
 
 

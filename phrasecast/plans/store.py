@@ -39,7 +39,7 @@ WITH {sql.LIVE}, {sql.MERGED_COUNTS}, built AS ({sql.model_of('merged')}) {_UPSE
 
 def upsert_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what loading the corpus's model into the live model would leave."""
-    built = model_from_lines(dataset.corpus(spark, data_dir))
+    built = model_from_lines(dataset.text_to_count(spark, data_dir))
     return cells.upsert_model(dataset.model(spark, data_dir), built)
 
 
@@ -49,7 +49,7 @@ UPSERT_MODEL_SQL = f"{_LIVE_AND_REBUILT} {_UPSERTED}"
 
 def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the live model with one rebuilt from the corpus, prefix by prefix."""
-    built = model_from_lines(dataset.corpus(spark, data_dir))
+    built = model_from_lines(dataset.text_to_count(spark, data_dir))
     return cells.model_drift(dataset.model(spark, data_dir), built)
 
 
@@ -64,7 +64,7 @@ FROM live FULL JOIN built USING (prefix, word) GROUP BY prefix
 def incremental_model_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the corpus's stored model with the fresh texts, and read the change set back."""
     stored = dataset.new_output(spark, "model")
-    old_counts = materialize(count_ngrams(dataset.corpus(spark, data_dir), min_n=2), COMPACT)
+    old_counts = materialize(count_ngrams(dataset.text_to_count(spark, data_dir), min_n=2), COMPACT)
     write_model(language_model(old_counts), stored)
     modeling.update_model(spark, stored, old_counts, dataset.fresh_lines(spark, data_dir))
     return read_table(spark, stored, modeling.CHANGES)

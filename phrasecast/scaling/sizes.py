@@ -36,15 +36,15 @@ def tasks_for(rows: DataFrame, bytes_per_task: int = _STORED_BYTES_PER_TASK) ->
     return max(cores, min(size // bytes_per_task, _MAX_TASKS))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits to occupy them.
+def spread(rows: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """Deal a scan out to all cores, or to ``n_tasks``, if it has too few splits to occupy them.
 
     Text grows about twentyfold when it is expanded into phrases, so moving a few files first pays
     off. A corpus with enough splits of its own is left where it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if input_bytes(rows) < cores * _BYTES_PER_SCAN_TASK and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores)
+        return rows.repartition(n_tasks or cores)
     return rows
 
 

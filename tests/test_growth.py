@@ -4,13 +4,14 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from phrasecast.functions.text import normalize_letters
 from phrasecast.operators import counts, model, sorted_runs
 from phrasecast.operators.ngrams import count_ngrams
-from phrasecast.plans import streams
+from phrasecast.plans import dataset, streams
 from phrasecast.scaling import groups, word_codes
 from phrasecast.scaling.parcels import PARCEL_ROWS_SETTING
 from phrasecast.scaling.sizes import SMALL_INPUT_SETTING
@@ -118,3 +119,18 @@ def test_runs_are_ordered_stably_whatever_the_size_of_the_vocabulary(n_words):
     ids = np.random.default_rng(1).choice([0, 1, n_words - 1, n_words], (6, 20_000))
     runs = sorted_runs._Runs(range(n_words), ids.astype(np.int32))
     assert np.array_equal(runs.order(), np.lexsort(ids[::-1]))
+
+
+@pytest.mark.parametrize("n_files", [1, 12])
+def test_a_larger_corpus_is_read_in_more_tasks_and_not_in_longer_ones(spark, tmp_path, n_files):
+    n_lines = 96_000 // n_files
+    for number in range(n_files):
+        folder = tmp_path / "corpus_lines.parquet" / f"folder=topic{number % 2}"
+        folder.mkdir(parents=True, exist_ok=True)
+        rows = pa.table({"file_id": [number] * n_lines, "line": ["a b" + "." * 1000] * n_lines})
+        plain = {"compression": "none", "use_dictionary": False, "row_group_size": 1000}
+        pq.write_table(rows, folder / f"part [{number}] 5%.parquet", **plain)
+    lines = dataset.text_to_count(spark, str(tmp_path))
+    assert max(dict(rows_of(lines.groupBy(F.spark_partition_id()).count())).values()) <= 16_000
+    by_file = {(n, f"topic{n % 2}", n_lines) for n in range(n_files)}
+    assert set(rows_of(lines.groupBy("file_id", "folder").count())) == by_file
